@@ -3,14 +3,67 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.schema import FEED_SCHEMAS
 
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "boolean": pa.bool_(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+_NEVER_NULL = {"received_at": datetime(2025, 1, 1), "file_path": "detalles/dia/Tienda.csv"}
+
+
+def write_feeds(folder: Path, tables: Mapping[str, list[dict]], part: int = 0) -> str:
+    """Add one Parquet file to each feed table of a folder. Fields left out are null."""
+    for table, ddl in FEED_SCHEMAS.items():
+        fields = (column.split() for column in ddl.split(", "))
+        schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in fields)
+        rows = [{**_NEVER_NULL, **row} for row in tables.get(table, [])]
+        (folder / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{table}.parquet/{part}.parquet")
+    return str(folder)
+
+
+def write_files(folder: Path, archive_rows: Iterable[dict]) -> str:
+    """Write the rows of a file archive out as real files."""
+    for row in archive_rows:
+        path = folder / row["file_path"]
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(row["file_text"].encode())
+    return str(folder)
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
+    """A small DataFrame, spread over three partitions."""
+    return spark.createDataFrame(list(rows), ddl).repartition(3)
+
+
+def evaluate(spark: SparkSession, function: Callable[..., Column], inputs: list, ddl: str) -> list:
+    """Apply a column function to each input, which is a value or a tuple of arguments."""
+    rows = [value if isinstance(value, tuple) else (value,) for value in inputs]
+    df = spark.createDataFrame(rows, ddl)
+    return [row[0] for row in df.select(function(*map(F.col, df.columns))).collect()]
+
+
+def start_selected(request, run: Callable[[str], object]) -> dict[str, Future]:
+    """Run a step for each ``name`` that the selected tests using a fixture have, four at a time."""
+    items = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = dict.fromkeys(item.callspec.params["name"] for item in items)
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """Run DuckDB SQL over the feed tables of a folder."""

@@ -14,13 +14,15 @@ SALT = "_salt"
 # Keys with this share of a table are salted, so there are at most about a hundred of them.
 # Lighter skew is left to adaptive execution, which can split what this module shuffles.
 HOT_SHARE = 0.01
-# A table that Spark estimates below this size is not searched for hot keys.
-SMALL_TABLE_BYTES = 16 * 2**20
 
 
-def estimated_bytes(df: DataFrame) -> int:
-    """Spark's estimate of a table's size, as ``explain("cost")`` shows it. Runs no job."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def is_small(df: DataFrame) -> bool:
+    """Whether the size that ``explain("cost")`` shows is within Spark's broadcast threshold.
+
+    A join with such a table is either broadcast or too small for skew to matter. Runs no job.
+    """
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def hot_keys(df: DataFrame, key: str) -> list:
@@ -54,16 +56,6 @@ def with_salt(
     return salted.withColumn(SALT, F.explode(salts_of_row))
 
 
-def _is_large(df: DataFrame) -> bool:
-    return estimated_bytes(df) >= SMALL_TABLE_BYTES
-
-
-def _fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark will broadcast a table of its own accord, so that nothing is shuffled."""
-    settings = df.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(df) <= settings.autoBroadcastJoinThreshold()
-
-
 def _salted_join(
     left: DataFrame, right: DataFrame, key: str, how: str, hot_left: list, hot_right: list
 ) -> DataFrame:
@@ -82,7 +74,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be a {how} join")
-    if not _is_large(rows) or _fits_broadcast(lookup):
+    if is_small(lookup) or is_small(rows):
         return rows.join(lookup, key, how)
     return _salted_join(rows, lookup, key, how, hot_keys(rows, key), [])
 
@@ -92,9 +84,8 @@ def join_header_lines(headers: DataFrame, lines: DataFrame, key: str) -> DataFra
 
     Null keys and rows without a partner vanish, and repeated keys multiply.
     """
-    hot_headers, hot_lines = (hot_keys(df, key) if _is_large(df) else [] for df in (headers, lines))
-    if not hot_headers and not hot_lines:
+    if is_small(headers) or is_small(lines):
         return headers.join(lines, key)
-    joined = _salted_join(lines, headers, key, "inner", hot_lines, hot_headers)
+    joined = _salted_join(lines, headers, key, "inner", hot_keys(lines, key), hot_keys(headers, key))
     others = [name for name in (*headers.columns, *lines.columns) if name != key]
     return joined.select(*(column_named(name) for name in (key, *others)))

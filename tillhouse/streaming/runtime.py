@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
@@ -21,6 +22,7 @@ _STATE_SETTINGS = {
 }
 # By default Spark ignores files that are a week older than the newest one.
 _ANY_AGE = "36500d"
+_STARTING = Lock()
 
 
 def file_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
@@ -82,7 +84,7 @@ class Streams:
     def _start(self, writer: DataStreamWriter, table: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", f"{self.root}/_checkpoints/{table}")
-        with _state_settings(self.spark):
+        with _STARTING, _state_settings(self.spark):
             return writer.trigger(**trigger).start()
 
 
