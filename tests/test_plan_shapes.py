@@ -21,7 +21,7 @@ def plan_of(capsys):
 
 
 def columns_read(plan: str) -> set[str]:
-    return set(re.findall(r"(\w+):", "".join(re.findall(r"ReadSchema: struct<(.*)>", plan))))
+    return set(re.findall(r"(\w+):", ",".join(re.findall(r"ReadSchema: struct<(.*)>", plan))))
 
 
 def test_bronze_and_silver_neither_shuffle_nor_call_python(spark, sample_dir, plan_of):

@@ -98,9 +98,20 @@ def _list_jobs() -> None:
             print(f"      {inspect.getdoc(job).splitlines()[0]}")
 
 
+def _parse(arguments: Sequence[str] | None) -> argparse.Namespace:
+    """A job's settings may stand anywhere, but argparse finds only those next to its name."""
+    parser = _parser()
+    args, others = parser.parse_known_args(arguments)
+    if args.command == "run" and not any(other.startswith("-") for other in others):
+        args.settings = [*args.settings, *others]
+    elif others:
+        parser.error(f"unrecognized arguments: {' '.join(others)}")
+    return args
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
-    args = _parser().parse_args(arguments)
+    args = _parse(arguments)
     if args.command == "list":
         _list_jobs()
         return

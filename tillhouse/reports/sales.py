@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,12 +12,16 @@ from tillhouse.functions.dates import month_start
 from tillhouse.functions.labels import first_label
 from tillhouse.functions.numbers import MONEY, sum_money
 from tillhouse.operators.daily import fill_days
-from tillhouse.operators.ordered import OrderedGroups
+from tillhouse.operators.ordered import OrderedGroups, exact_quantiles
 from tillhouse.plans.gold import not_cancelled, weighted_fact
 from tillhouse.schema import CANCELLED, INVOICE
+from tillhouse.sources.storage import checkpoint
 
 # The shares of all sales, in percent, at which classes A and B end.
 _ABC_LIMITS = {"A": 80, "B": 95}
+_QUANTILES = {"p50": Fraction(1, 2), "p90": Fraction(9, 10), "p99": Fraction(99, 100)}
+# A double keeps fifteen digits, two of which are cents.
+_MAX_AMOUNT_IN_DOUBLE = 10**13
 
 
 def _monthly_sales(purchases: DataFrame) -> DataFrame:
@@ -143,14 +148,20 @@ def product_abc(purchases: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def invoice_quantiles(invoices: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """The median, 90th and 99th percentile of invoice amounts, to a rank of 1 / ``accuracy``."""
-    percents = (50, 90, 99)
-    estimates = F.percentile_approx("amount", [percent / 100 for percent in percents], accuracy)
-    return (
-        not_cancelled(invoices)
-        .groupBy("tipo_compra", "departamento")
-        .agg(
+    """The median, 90th and 99th percentile of invoice amounts, to a rank of 1 / ``accuracy``.
+
+    The sketch holds doubles. Should an estimate be too large for a double to keep its cents, it
+    would be no invoice's amount, so the exact quantiles are computed instead.
+    """
+    groups = ["tipo_compra", "departamento"]
+    sales = not_cancelled(invoices)
+    sketch = F.percentile_approx("amount", [float(part) for part in _QUANTILES.values()], accuracy)
+    estimates = checkpoint(
+        sales.groupBy(*groups).agg(
             F.count("*").alias("invoices"),
-            *(estimates[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
+            *(sketch[index].alias(name) for index, name in enumerate(_QUANTILES)),
         )
     )
+    if estimates.where(F.greatest(*map(F.abs, _QUANTILES)) >= _MAX_AMOUNT_IN_DOUBLE).isEmpty():
+        return estimates
+    return exact_quantiles(sales, groups, "amount", _QUANTILES).withColumnRenamed("n", "invoices")

@@ -63,8 +63,8 @@ class KeyedTable:
     def patch(self, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
         """Give each key in ``rows`` exactly these rows, and drop the other ``removed_keys``.
 
-        The write is as large as the change. Once ``max_patches`` have gathered, they are folded
-        into a new snapshot to keep reading cheap.
+        The write is as large as the change. Once more than ``max_patches`` have gathered, they are
+        folded into a new snapshot to keep reading cheap.
         """
         if not self.exists():
             self.replace(rows)
@@ -75,7 +75,7 @@ class KeyedTable:
             removals = removed_keys.select(self.key).withColumns(_patch_columns(number, removed=True))
             patch = union_feeds(patch, removals)
         self._commit(patch, _PATCH, number)
-        if len(self._current_versions()) > self.max_patches:
+        if len(self._current_versions()[1:]) > self.max_patches:
             self.replace(self.read())
 
     def _commit(self, rows: DataFrame, kind: str, number: int) -> None:
