@@ -50,3 +50,8 @@ def days_open(
 def month_start(moment: Column | str) -> Column:
     """The first day of the month of a date or timestamp."""
     return F.trunc(F.to_date(moment), "month")
+
+
+def month_text(day: Column | str) -> Column:
+    """The month of a date as ``yyyy-MM``."""
+    return F.substring(F.to_date(day).cast("string"), 1, 7)

@@ -35,7 +35,7 @@ def without_byte_order_mark(text: Column) -> Column:
 
 def has_content(text: Column) -> Column:
     """True unless the text is empty or only ASCII white space."""
-    return F.btrim(text, F.lit(" \t\n\x0b\f\r")) != ""
+    return F.ltrim(text, F.lit(" \t\n\x0b\f\r")) != ""
 
 
 def text_lines(text: Column) -> Column:
@@ -53,18 +53,22 @@ def split_fields(line: Column, separator: str) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, sep))
 
 
-def _objects(document: Column) -> Column:
-    """Parse to an array of maps that is null unless the whole text is objects and nothing else."""
+def _objects(document: Column, rewritten: Column) -> Column:
+    """Parse a rewritten document to an array of maps; null unless it holds only objects."""
     is_array = document.rlike(r"\A\s*+\[")
-    array = F.when(is_array, document).otherwise(F.concat(F.lit("["), document, F.lit("]")))
-    closed = F.concat(F.lit("["), array, F.lit(f',[{{"{_END_KEY}":"end"}}]]'))
+    closed = F.concat(
+        F.when(is_array, "[").otherwise("[["),
+        rewritten,
+        F.when(is_array, "").otherwise("]"),
+        F.lit(f',[{{"{_END_KEY}":"end"}}]]'),
+    )
     parsed = F.from_json(closed, "array<array<map<string,string>>>", _STRICT_JSON)
 
     def if_whole(parts: Column) -> Column:
         objects = F.get(parts, 0)
         ends = (F.size(parts) == 2) & (F.get(F.get(parts, 1), 0)[_END_KEY] == "end")
         no_nulls = ~F.exists(objects, lambda entry: entry.isNull())
-        return F.when(ends & no_nulls & (is_array | (F.size(objects) == 1)), objects)
+        return F.when(ends & no_nulls & ((F.size(objects) == 1) | is_array), objects)
 
     # The one-element array names the parse result, so that the document is parsed only once.
     return F.get(F.transform(F.array(parsed), if_whole), 0)
@@ -76,13 +80,13 @@ def json_objects(document: Column) -> Column:
     Numbers are put in quotes first, since the parser would turn ``12.50`` into ``12.5``. A key
     that an object repeats occurs twice in its map.
     """
-    return _objects(F.regexp_replace(document, _NEXT_NUMBER, '$1"$2"'))
+    return _objects(document, F.regexp_replace(document, _NEXT_NUMBER, '$1"$2"'))
 
 
 def tagged_json_objects(document: Column) -> Column:
     """Like ``json_objects``, but strings and keys start with ``s`` and numbers with ``n``."""
     strings_tagged = F.regexp_replace(document, rf'\G([^"]*+)"({_STRING_BODY})"', '$1"s$2"')
-    return _objects(F.regexp_replace(strings_tagged, _NEXT_NUMBER, '$1"n$2"'))
+    return _objects(document, F.regexp_replace(strings_tagged, _NEXT_NUMBER, '$1"n$2"'))
 
 
 def json_type(tagged: Column) -> Column:

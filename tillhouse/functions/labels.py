@@ -8,24 +8,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def first_label(cases: Iterable[tuple[str, Column]]) -> Column:
-    """The label of the first condition that is true, or null."""
+def first_label(cases: Iterable[tuple[str, Column]], default: str | Column | None = None) -> Column:
+    """The label of the first condition that is true, or else ``default``."""
     (label, condition), *others = cases
     chosen = F.when(condition, label)
     for label, condition in others:
         chosen = chosen.when(condition, label)
-    return chosen
+    return chosen if default is None else chosen.otherwise(default)
 
 
 def all_labels(cases: Mapping[str, Column]) -> Column:
     """The labels of all conditions that are true, in order. A null condition is not true."""
-    return F.array_compact(F.array(*(F.when(holds, label) for label, holds in cases.items())))
+    labels = (F.when(holds, label).otherwise("") for label, holds in cases.items())
+    return F.array_remove(F.array(*labels), "")
+
+
+def look_up(key: Column, table: Mapping) -> Column:
+    """A key's value in a small table of literals, or null."""
+    entries = F.create_map(*(F.lit(item) for pair in table.items() for item in pair))
+    return F.try_element_at(entries, key)
 
 
 def decode_labels(code: Column, labels: Mapping[int | str, str], default: str) -> Column:
     """Look a code up, giving ``default`` for unknown and null codes."""
-    lookup = F.create_map(*(F.lit(item) for pair in labels.items() for item in pair))
-    return F.coalesce(F.try_element_at(lookup, code), F.lit(default))
+    return F.coalesce(look_up(code, labels), F.lit(default))
 
 
 def classify_identifier(identifier: Column, rules: Sequence[tuple[str, int, str]]) -> Column:

@@ -18,6 +18,11 @@ def normalize_code(text: Column) -> Column:
     return F.upper(F.trim(text))
 
 
+def plain_label(text: Column | str) -> Column:
+    """Strip outer white space of every kind and upper-case, so that one label has one spelling."""
+    return F.upper(F.regexp_replace(text, r"\A[\h\v]+|[\h\v]+\z", ""))
+
+
 def title_case(text: Column) -> Column:
     """Strip outer spaces and capitalise each space-separated word: ``Ana-maría O'brien``."""
     return F.initcap(F.trim(text))

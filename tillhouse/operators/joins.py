@@ -1,91 +1,146 @@
-"""Equi-joins that stay balanced when one key holds a large share of the rows."""
+"""Equi-joins that stay balanced when one key holds a large share of the rows.
+
+Adaptive execution splits a skewed partition only where a shuffle feeds the join directly, and not
+when the next step needs the join's partitioning. So these joins find their hot keys first, cut
+each into pieces by a salt, and copy the key's rows on the other side to every piece.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.labels import look_up
 from tillhouse.functions.names import column_named
 from tillhouse.operators.frequent import frequent_values
+from tillhouse.session import broadcast_limit, estimated_bytes, shuffle_partitions
 
-SALT = "_salt"
 # Keys with this share of a table are salted, so there are at most about a hundred of them.
 # Lighter skew is left to adaptive execution, which can split what this module shuffles.
 HOT_SHARE = 0.01
 
+_SALT = "_salt"
+# With several pieces per shuffle partition, the pieces that fall into one partition even out.
+_PIECES_PER_PARTITION = 8
+# Hot keys are looked for in about this many bytes of keys, but in no less than this share of them.
+_SAMPLE_BYTES = 2**18
+_MIN_SAMPLE_SHARE = 0.01
 
-def is_small(df: DataFrame) -> bool:
-    """Whether the size that ``explain("cost")`` shows is within Spark's broadcast threshold.
 
-    A join with such a table is either broadcast or too small for skew to matter. Runs no job.
-    """
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, where a key may be hot, to a ``lookup`` with few rows per key.
 
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Select the columns you need
+    first: the salt reads them all.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a salted join cannot be a {how} join")
+    keys = _key_columns(on, rows, lookup)
+    if _is_small(lookup) or _is_small(rows):
+        return rows.join(lookup, keys, how)
+    return _salted_join(rows, lookup, keys, how, hot_keys(rows, keys), {})
 
-def hot_keys(df: DataFrame, key: str) -> list:
-    """The values of ``key`` that hold at least ``HOT_SHARE`` of the rows, and more than one."""
-    frequent = frequent_values(df.select(key), [key], HOT_SHARE, HOT_SHARE / 4)
-    return sorted(row.value for row in frequent.where(F.col("estimated_rows") > 1).collect())
 
+def join_header_lines(headers: DataFrame, lines: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """Inner join in which either side may have hot keys. The key comes first, and only once.
 
-def salt_count(spark: SparkSession) -> int:
-    """Into how many pieces a hot key is cut: enough to fill every shuffle partition evenly."""
-    return 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    Null keys and rows without a partner vanish, and repeated keys multiply.
+    """
+    keys = _key_columns(on, headers, lines)
+    if _is_small(headers) or _is_small(lines):
+        return headers.join(lines, keys)
+    hot_lines, hot_headers = hot_keys(lines, keys), hot_keys(headers, keys)
+    joined = _salted_join(lines, headers, keys, "inner", hot_lines, hot_headers)
+    others = [name for name in (*headers.columns, *lines.columns) if name not in keys]
+    return joined.select(*map(column_named, (*keys, *others)))
 
 
-def with_salt(
-    df: DataFrame, key: str, salts: int, spread: Sequence, copy: Sequence = ()
-) -> DataFrame:
-    """Add ``SALT``: rows of ``spread`` keys get one salt each, rows of ``copy`` keys get all.
+def hot_keys(df: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The hashes of the keys that hold about ``HOT_SHARE`` of the rows or more, and their shares.
 
-    The salt comes from the row and its input partition, never from chance, so a task that is
-    run again sends each row to the same place. Null keys match nothing and are spread too.
+    They are estimated from a sample. That affects how evenly a join is spread, never its rows.
     """
-    value = column_named(key)
-    identity = F.xxhash64(F.spark_partition_id(), *(column_named(name) for name in df.columns))
-    is_spread = value.isNull() | value.isin(list(spread))
-    salt = F.when(is_spread, F.pmod(identity, F.lit(salts)).cast("int")).otherwise(0)
-    salted = df.withColumn(SALT, salt)
-    if not copy:
-        return salted
-    every_salt = F.sequence(F.lit(0), F.lit(salts - 1))
-    salts_of_row = F.when(value.isin(list(copy)), every_salt).otherwise(F.array(SALT))
-    return salted.withColumn(SALT, F.explode(salts_of_row))
+    only_keys = df.select(*map(column_named, keys))
+    share = _SAMPLE_BYTES / max(estimated_bytes(only_keys), _SAMPLE_BYTES)
+    sample = only_keys.sample(max(share, _MIN_SAMPLE_SHARE), seed=0)
+    hashes = sample.select(F.when(~_has_null(keys), _hash_of(keys)).alias("key"))
+    frequent = frequent_values(hashes, ["key"], HOT_SHARE, HOT_SHARE / 4)
+    repeated = frequent.where(F.col("estimated_rows") > 1).collect()
+    return {row.value: row.estimated_rows / row.total_rows for row in repeated}
+
+
+def _key_columns(on: str | Sequence[str], left: DataFrame, right: DataFrame) -> list[str]:
+    """Keys must have one type on both sides, since equal numbers of two types hash differently."""
+    keys = [on] if isinstance(on, str) else list(on)
+    for key in keys:
+        types = [table.schema[key].dataType.simpleString() for table in (left, right)]
+        if types[0] != types[1]:
+            raise ValueError(f"{key} must have one type on both sides, not {types}")
+    return keys
+
+
+def _is_small(df: DataFrame) -> bool:
+    """A join with such a table is either broadcast by Spark or too small for skew to matter."""
+    return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
+
+
+def _hash_of(columns: Sequence[str]) -> Column:
+    return F.hash(*map(column_named, columns))
+
+
+def _has_null(columns: Sequence[str]) -> Column:
+    return reduce(lambda a, b: a | b, (column_named(name).isNull() for name in columns))
 
 
 def _salted_join(
-    left: DataFrame, right: DataFrame, key: str, how: str, hot_left: list, hot_right: list
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot_left: Mapping[int, float],
+    hot_right: Mapping[int, float],
 ) -> DataFrame:
-    salts = salt_count(left.sparkSession)
-    hot_right = [value for value in hot_right if value not in hot_left]
-    salted_left = with_salt(left, key, salts, spread=hot_left, copy=hot_right)
-    salted_right = with_salt(right, key, salts, spread=hot_right, copy=hot_left)
-    return salted_left.join(salted_right, [key, SALT], how).drop(SALT)
+    """A key that is hot on both sides is cut on the left, which should be the longer table."""
+    partitions = shuffle_partitions(left.sparkSession)
 
+    def pieces(shares: Mapping[int, float]) -> dict[int, int]:
+        most = partitions * _PIECES_PER_PARTITION
+        return {key: math.ceil(share * most) for key, share in shares.items()}
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows``, where a key may be hot, to a ``lookup`` with few rows per key.
+    cut_left = pieces(hot_left)
+    cut_right = pieces({key: share for key, share in hot_right.items() if key not in hot_left})
+    salted_left = _with_salt(left, keys, cut=cut_left, copy=cut_right)
+    salted_right = _with_salt(right, keys, cut=cut_right, copy=cut_left)
 
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Select the columns you need
-    first: the salt reads them all.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a salted join cannot be a {how} join")
-    if is_small(lookup) or is_small(rows):
-        return rows.join(lookup, key, how)
-    return _salted_join(rows, lookup, key, how, hot_keys(rows, key), [])
+    # Hashing is cheaper than sorting but cannot spill, so every partition must be a small one.
+    if not hot_right and estimated_bytes(right) <= broadcast_limit(left.sparkSession) * partitions:
+        salted_right = salted_right.hint("shuffle_hash")
+    return salted_left.join(salted_right, [_SALT, *keys], how).drop(_SALT)
 
 
-def join_header_lines(headers: DataFrame, lines: DataFrame, key: str) -> DataFrame:
-    """Inner join in which either side may have hot keys. The key comes first, and only once.
+def _with_salt(
+    df: DataFrame, keys: Sequence[str], cut: Mapping[int, int], copy: Mapping[int, int]
+) -> DataFrame:
+    """Put each row of a ``cut`` key in one of its pieces, and each row of a ``copy`` key in all.
 
-    Null keys and rows without a partner vanish, and repeated keys multiply.
+    The piece depends on the row and its input partition, never on chance, so a task that is run
+    again sends each row to the same place. Null keys match nothing and are spread as well. Other
+    keys get their own hash, which sorts faster than texts that all begin alike.
     """
-    if is_small(headers) or is_small(lines):
-        return headers.join(lines, key)
-    joined = _salted_join(lines, headers, key, "inner", hot_keys(lines, key), hot_keys(headers, key))
-    others = [name for name in (*headers.columns, *lines.columns) if name != key]
-    return joined.select(*(column_named(name) for name in (key, *others)))
+    key = _hash_of(keys)
+    identity = F.hash(F.spark_partition_id(), _hash_of(df.columns))
+    salt = F.when(_has_null(keys), identity)
+    if cut:
+        salt = salt.when(key.isin(*cut), F.pmod(identity, look_up(key, cut)))
+    salted = df.withColumn(_SALT, salt.otherwise(key))
+    if not copy:
+        return salted
+    every_piece = F.sequence(F.lit(0), look_up(key, copy) - 1)
+    salts = F.when(key.isin(*copy) & ~_has_null(keys), every_piece).otherwise(F.array(_SALT))
+    return salted.withColumn(_SALT, F.explode(salts))

@@ -10,10 +10,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import Feeds
-from tillhouse.operators.joins import hot_keys
-from tillhouse.schema import BRONZE_PURCHASE_COLUMNS, DEFAULT_AS_OF, INVOICE, LOAD_TIME
+from tillhouse.schema import BRONZE_PURCHASE_COLUMNS, DEFAULT_AS_OF, LOAD_TIME
 from tillhouse.sources.landing import DETAIL_FILES, ONLINE_FILES, STORE_FILES
-from tillhouse.sources.storage import output_folder, read_table
+from tillhouse.sources.storage import output_folder
 from tillhouse.streaming import layers, monitors
 from tillhouse.streaming.runtime import Streams, read_feed, wait_for
 
@@ -34,16 +33,18 @@ def stream_bronze_purchases(
 ) -> DataFrame:
     """Append each new in-store CSV file and online JSON document to bronze exactly once."""
     feeds, streams = FeedStreams(spark, data_dir), _streams(spark, output)
-    wait_for(*layers.start_bronze_purchases(streams, feeds.texts(STORE_FILES), feeds.texts(ONLINE_FILES)))
-    stored = read_table(spark, streams.path("bronze_purchases"))
-    return stored.select(*BRONZE_PURCHASE_COLUMNS, LOAD_TIME)
+    store, online = feeds.texts(STORE_FILES), feeds.texts(ONLINE_FILES)
+    wait_for(*layers.start_bronze_purchases(streams, store, online))
+    return streams.read("bronze_purchases").select(*BRONZE_PURCHASE_COLUMNS, LOAD_TIME)
 
 
-def stream_bronze_details(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_bronze_details(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Append each new retailer file to bronze exactly once."""
     feeds, streams = FeedStreams(spark, data_dir), _streams(spark, output)
     wait_for(*layers.start_bronze_details(streams, feeds.texts(DETAIL_FILES)))
-    return read_table(spark, streams.path("bronze_details"))
+    return streams.read("bronze_details")
 
 
 def stream_silver_purchases(
@@ -52,30 +53,25 @@ def stream_silver_purchases(
     """Clean both purchase feeds continuously into one silver table."""
     feeds, streams = FeedStreams(spark, data_dir, as_of), _streams(spark, output)
     wait_for(layers.start_silver_purchases(streams, feeds.raw_purchases, feeds.as_of))
-    return read_table(spark, streams.path("silver_purchases"))
+    return streams.read("silver_purchases")
 
 
-def stream_dedup_details(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_dedup_details(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Clean the line stream into silver, dropping lines that exactly repeat an earlier one."""
     feeds, streams = FeedStreams(spark, data_dir), _streams(spark, output)
     wait_for(layers.start_distinct_details(streams, feeds.raw_details))
-    return read_table(spark, streams.path("distinct_details")).drop("batch")
+    return streams.read("distinct_details")
 
 
 def stream_gold_join(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: date | str = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Grow the fact by joining the purchase streams to the line stream, whichever comes first.
-
-    The lines that have landed by the first start tell which invoices are hot.
-    """
+    """Grow the fact by joining the purchase streams to the line stream, whichever comes first."""
     feeds, streams = FeedStreams(spark, data_dir, as_of), _streams(spark, output)
-
-    def hot_invoices() -> list[str]:
-        return hot_keys(Feeds(spark, data_dir).details, INVOICE)
-
-    wait_for(layers.start_gold_fact(streams, feeds.purchases, feeds.details, hot_invoices))
-    return read_table(spark, streams.path("gold_fact"))
+    wait_for(layers.start_gold_fact(streams, feeds.purchases, feeds.details))
+    return streams.read("gold_fact")
 
 
 def stream_orphan_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

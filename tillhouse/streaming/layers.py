@@ -2,30 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.frames import stamp_load_time
-from tillhouse.operators.joins import SALT, salt_count, with_salt
+from tillhouse.operators.frames import stamp_load_time, union_feeds
+from tillhouse.operators.joins import join_lookup
 from tillhouse.plans.bronze import intake_report, landed_details, landed_purchases
+from tillhouse.plans.gold import fact_rows
 from tillhouse.plans.silver import clean_details, silver_purchases
-from tillhouse.schema import (
-    FACT_COLUMNS,
-    FACT_LINE_COLUMNS,
-    FACT_PURCHASE_COLUMNS,
-    INVOICE,
-    LOAD_TIME,
+from tillhouse.schema import FACT_LINE_COLUMNS, FACT_PURCHASE_COLUMNS, INVOICE, LOAD_TIME
+from tillhouse.sources.landing import (
+    DETAIL_FILES,
+    OK,
+    ONLINE_FILES,
+    STORE_FILES,
+    LandedFiles,
+    open_texts,
 )
-from tillhouse.sources.landing import DETAIL_FILES, OK, ONLINE_FILES, STORE_FILES, open_texts
-from tillhouse.sources.storage import overwrite_table, path_exists
-from tillhouse.streaming.runtime import Streams
+from tillhouse.streaming.runtime import BATCH, Streams
 
 
-def _rejected(*deliveries) -> DataFrame:
+def _rejected(*deliveries: LandedFiles) -> DataFrame:
     return intake_report(*deliveries).where(F.col("status") != OK).drop("bronze_rows")
 
 
@@ -52,7 +52,9 @@ def start_bronze_details(streams: Streams, texts: DataFrame) -> list[StreamingQu
     ]
 
 
-def start_silver_purchases(streams: Streams, bronze: DataFrame, as_of: date | str) -> StreamingQuery:
+def start_silver_purchases(
+    streams: Streams, bronze: DataFrame, as_of: date | str
+) -> StreamingQuery:
     """Clean a stream of raw purchases into ``silver_purchases``."""
     return streams.append(silver_purchases(bronze, as_of), "silver_purchases")
 
@@ -60,48 +62,61 @@ def start_silver_purchases(streams: Streams, bronze: DataFrame, as_of: date | st
 def start_distinct_details(streams: Streams, raw_details: DataFrame) -> StreamingQuery:
     """Clean each distinct raw line into ``distinct_details`` once, in the batch that first has it.
 
-    ``dropDuplicates`` would send all copies of a line to one task. An aggregate merges them before
-    the shuffle, and a line is new if the first and the last batch that saw it are the same.
+    A batch merges its own copies before the shuffle, stores them in ``delivered_lines``, and drops
+    those that an earlier batch stored. Copies share their ``received_at``, so Parquet can skip all
+    earlier lines that were received on other days.
     """
-    seen = (
-        raw_details.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*raw_details.columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-    )
-
-    def write(lines: DataFrame, batch_id: int) -> None:
-        cleaned = clean_details(lines.where("is_new"), keep=["received_at"])
+    day = F.col("received_on")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        distinct = batch.distinct().withColumn("received_on", F.to_date("received_at"))
+        lines = streams.store_batch(distinct, "delivered_lines", batch_id)
+        if batch_id > 0:
+            first_day, last_day = lines.agg(F.min(day), F.max(day)).first()
+            earlier = streams.batches_before(lines, "delivered_lines", batch_id)
+            earlier = earlier.where(day.between(first_day, last_day))
+            same_line = [lines[name].eqNullSafe(earlier[name]) for name in batch.columns]
+            lines = lines.join(earlier, same_line, "left_anti")
+        cleaned = clean_details(lines, keep=["received_at"])
         streams.store_batch(cleaned, "distinct_details", batch_id)
 
-    return streams.on_updates(seen, "distinct_details", write)
+    return streams.on_batches(raw_details, "distinct_details", write)
 
 
-def start_gold_fact(
-    streams: Streams,
-    purchases: DataFrame,
-    details: DataFrame,
-    find_hot_invoices: Callable[[], Sequence[str]] = list,
-) -> StreamingQuery:
+def start_gold_fact(streams: Streams, purchases: DataFrame, details: DataFrame) -> StreamingQuery:
     """Append each pair of a purchase and a line to ``gold_fact`` when the later of them arrives.
 
-    The lines of hot invoices are spread over many state partitions, and their purchases copied
-    to each. The state depends on that layout, so ``find_hot_invoices`` is asked only at the first
-    start and its answer is kept with the checkpoint.
+    A partner may come at any time, so every row is kept in ``fact_arrivals``. A batch adds the
+    pairs of its lines with its own and all earlier purchases, and of its purchases with earlier
+    lines. These are batch joins, which split whichever invoices are hot by then.
     """
-    hot, salts = _pinned_salting(streams, find_hot_invoices)
-    headers = purchases.select(*FACT_PURCHASE_COLUMNS).dropna(subset=[INVOICE])
-    lines = details.select(INVOICE, *FACT_LINE_COLUMNS).dropna(subset=[INVOICE])
-    fact = with_salt(headers, INVOICE, salts, spread=[], copy=hot).join(
-        with_salt(lines, INVOICE, salts, spread=hot), [INVOICE, SALT]
-    )
-    return streams.append(stamp_load_time(fact.select(*FACT_COLUMNS), LOAD_TIME), "gold_fact")
-
-
-def _pinned_salting(streams: Streams, find_hot: Callable[[], Sequence[str]]) -> tuple[list, int]:
-    spark, path = streams.spark, streams.path("_checkpoints/gold_fact_salting")
-    if path_exists(spark, streams.path("_checkpoints/gold_fact")):
-        return tuple(spark.read.parquet(path).first())
-    hot, salts = list(find_hot()), salt_count(spark)
-    layout = F.lit(hot).cast("array<string>").alias("hot"), F.lit(salts).alias("salts")
-    overwrite_table(spark.range(0, 1, 1, 1).select(*layout), path)
-    return hot, salts
+    is_purchase = F.col("is_purchase")
+    arrivals = union_feeds(
+        purchases.select(*FACT_PURCHASE_COLUMNS, F.lit(True).alias("is_purchase")),
+        details.select(INVOICE, *FACT_LINE_COLUMNS, F.lit(False).alias("is_purchase")),
+    ).dropna(subset=[INVOICE])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = streams.store_batch(batch, "fact_arrivals", batch_id)
+        new_purchases, new_lines = new.where(is_purchase), new.where(~is_purchase)
+        if batch_id == 0:
+            pairs = fact_rows(new_purchases, new_lines)
+        else:
+            earlier = streams.batches_before(new, "fact_arrivals", batch_id)
+            old_purchases = _batches_with_partners(earlier.where(is_purchase), new_lines)
+            old_lines = _batches_with_partners(earlier.where(~is_purchase), new_purchases)
+            pairs = union_feeds(
+                fact_rows(union_feeds(new_purchases, old_purchases), new_lines),
+                fact_rows(new_purchases, old_lines),
+            )
+        streams.store_batch(stamp_load_time(pairs, LOAD_TIME), "gold_fact", batch_id)
+
+    return streams.on_batches(arrivals, "gold_fact", write)
+
+
+def _batches_with_partners(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """The earlier batches that share an invoice with ``new``. Finding them reads one column."""
+    invoices = new.select(INVOICE).distinct()
+    partners = join_lookup(earlier.select(INVOICE, BATCH), invoices, INVOICE, "left_semi")
+    batch_ids = [row[BATCH] for row in partners.select(BATCH).distinct().collect()]
+    return earlier.where(F.col(BATCH).isin(batch_ids))

@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.numbers import sum_money, sum_or_zero, to_money
 from tillhouse.operators.frames import union_feeds
 from tillhouse.operators.joins import join_lookup
-from tillhouse.plans.current import clean_changes, last_changes
+from tillhouse.plans.current import CHANGE_ORDER, clean_changes, last_changes
 from tillhouse.schema import INVOICE
 from tillhouse.sources.keyed_table import KeyedTable
-from tillhouse.sources.storage import materialize, read_table
+from tillhouse.sources.storage import materialize
 from tillhouse.streaming.runtime import Streams
 
-_STATUS_COLUMNS = (
-    INVOICE, "estado", "fecha_orden", "dias_abierto", "grupo_dias_abierto", "change_id", "changed_at",
-)
+_STATUS_COLUMNS = (INVOICE, "estado", "fecha_orden", "dias_abierto", "grupo_dias_abierto")
+# The grouping ids of the rollup behind the alerts.
+_PER_ARRIVAL, _PER_INVOICE, _OVERALL = 0, 1, 3
 
 
 def order_status_table(streams: Streams) -> KeyedTable:
@@ -27,13 +27,15 @@ def order_status_table(streams: Streams) -> KeyedTable:
     return KeyedTable(streams.spark, streams.path("order_status"), INVOICE)
 
 
-def start_order_status(streams: Streams, raw_changes: DataFrame, as_of: date | str) -> StreamingQuery:
+def start_order_status(
+    streams: Streams, raw_changes: DataFrame, as_of: date | str
+) -> StreamingQuery:
     """Keep ``order_status_table`` current. The state remembers deletes, so none is undone."""
-    changes = clean_changes(raw_changes, as_of).select(*_STATUS_COLUMNS, "deleted")
+    changes = clean_changes(raw_changes, as_of).select(*_STATUS_COLUMNS, *CHANGE_ORDER, "deleted")
 
     def write(decided: DataFrame, batch_id: int) -> None:
         decided = materialize(decided)
-        live = decided.where(~F.col("deleted")).drop("deleted")
+        live = decided.where(~F.col("deleted")).select(*_STATUS_COLUMNS, "change_id", "changed_at")
         order_status_table(streams).patch(live, removed_keys=decided.where("deleted"))
 
     return streams.on_updates(last_changes(changes), "order_status", write)
@@ -48,10 +50,11 @@ def start_category_windows(
     streams: Streams, details: DataFrame, length: str = "24 hours", slide: str = "6 hours"
 ) -> StreamingQuery:
     """Keep ``category_windows_table`` current. A late line updates the windows it fell into."""
-    totals = details.groupBy(F.window("received_at", length, slide), "categoria").agg(
+    lines = details.withColumn("amount", to_money(F.col("subtotal")))
+    totals = lines.groupBy(F.window("received_at", length, slide), "categoria").agg(
         F.count("*").alias("lines"),
         sum_or_zero(F.col("unidades")).alias("units"),
-        sum_money(to_money(F.col("subtotal"))).alias("amount"),
+        sum_money(F.col("amount")).alias("amount"),
     )
     keyed = totals.select(
         F.to_json(F.struct("window.start", "categoria")).alias("window_key"),
@@ -62,9 +65,11 @@ def start_category_windows(
         "units",
         "amount",
     )
-    return streams.on_updates(
-        keyed, "category_windows", lambda rows, batch_id: category_windows_table(streams).patch(rows)
-    )
+
+    def write(changed: DataFrame, batch_id: int) -> None:
+        category_windows_table(streams).patch(changed)
+
+    return streams.on_updates(keyed, "category_windows", write)
 
 
 def orphan_alerts_table(streams: Streams) -> KeyedTable:
@@ -73,12 +78,16 @@ def orphan_alerts_table(streams: Streams) -> KeyedTable:
 
 
 def start_orphan_alerts(
-    streams: Streams, purchases: DataFrame, details: DataFrame, patience: timedelta = timedelta(14)
+    streams: Streams,
+    purchases: DataFrame,
+    details: DataFrame,
+    patience: timedelta = timedelta(days=14),
 ) -> StreamingQuery:
     """Keep ``orphan_alerts_table`` current, telling time by ``received_at`` alone.
 
     One rollup keeps three kinds of state, each a few numbers however hot the invoice: the lines
     per invoice and arrival time, each invoice's first line and first purchase, and the clock.
+    A batch judges anew the invoices that it touches, and raises the others that are now overdue.
     """
     arrivals = union_feeds(
         purchases.select(INVOICE, "received_at", F.col("received_at").alias("purchase_at")),
@@ -91,52 +100,48 @@ def start_orphan_alerts(
         F.min("purchase_at").alias("resolved_at"),
         F.max("received_at").alias("clock"),
     )
+    level = F.col("level")
 
     def write(changed: DataFrame, batch_id: int) -> None:
+        changed = changed.withColumn("arrival_day", F.to_date("arrival"))
         changed = streams.store_batch(changed, "orphan_arrivals", batch_id)
-        history = read_table(streams.spark, streams.path("orphan_arrivals"), changed.schema)
-        _update_alerts(orphan_alerts_table(streams), changed, history, patience)
+        history = union_feeds(changed, streams.batches_before(changed, "orphan_arrivals", batch_id))
+        touched = changed.where((level == _PER_INVOICE) & F.col(INVOICE).isNotNull())
+        rows = _with_lines_by_deadline(_waiting(touched, patience), history)
+
+        alerts = orphan_alerts_table(streams)
+        clock = changed.where(level == _OVERALL).select("clock").scalar()
+        is_overdue = F.col("deadline") < clock
+        if alerts.exists():
+            newly_overdue = alerts.read().where(~F.col("raised") & is_overdue).drop("raised")
+            rows = union_feeds(rows, newly_overdue.join(touched, INVOICE, "left_anti"))
+        alerts.patch(rows.withColumn("raised", is_overdue), removed_keys=touched)
 
     return streams.on_updates(totals, "orphan_alerts", write)
 
 
-# The rollup's grouping ids.
-_PER_ARRIVAL, _PER_INVOICE, _OVERALL = 0, 1, 3
-
-
-def _moment(text: str | None) -> Column:
-    return F.lit(text).cast("timestamp_ntz")
-
-
-def _update_alerts(
-    alerts: KeyedTable, changed: DataFrame, history: DataFrame, patience: timedelta
-) -> None:
-    """Judge the invoices that a batch touched anew, and raise the others that became overdue."""
-    level, deadline = F.col("level"), F.col("deadline")
-    touched = changed.where((level == _PER_INVOICE) & F.col(INVOICE).isNotNull())
-    waiting = (
-        touched.dropna(subset=["first_line_at"])
+def _waiting(invoices: DataFrame, patience: timedelta) -> DataFrame:
+    """The invoices that have lines, and no purchase that came by their deadline."""
+    resolved_at = F.col("resolved_at")
+    return (
+        invoices.dropna(subset=["first_line_at"])
         .withColumn("deadline", F.col("first_line_at") + patience)
-        .where(F.col("resolved_at").isNull() | (F.col("resolved_at") > deadline))
+        .where(resolved_at.isNull() | (resolved_at > F.col("deadline")))
         .select(INVOICE, "first_line_at", "deadline", "resolved_at")
     )
-    clock, start, end = union_feeds(changed.where(level == _OVERALL).select("clock"), waiting).agg(
-        F.max("clock").cast("string"), F.min("first_line_at").cast("string"), F.max(deadline).cast("string")
-    ).first()
-
-    # The time bounds let Parquet skip the batches from before these invoices' first lines.
-    arrivals = history.where((level == _PER_ARRIVAL) & F.col("arrival").between(_moment(start), _moment(end)))
-    rows = (
-        join_lookup(arrivals.select(INVOICE, "arrival", "lines"), waiting, INVOICE)
-        .where(F.col("arrival") <= deadline)
-        .groupBy(*waiting.columns, "arrival")
-        .agg(F.max("lines").alias("lines"))
+
+
+def _with_lines_by_deadline(waiting: DataFrame, history: DataFrame) -> DataFrame:
+    """Count each invoice's lines up to its deadline. Parquet skips the arrivals of other days."""
+    span = F.to_date(F.min("first_line_at")), F.to_date(F.max("deadline"))
+    in_span = F.col("arrival_day").between(*waiting.agg(*span).first())
+    arrivals = history.where((F.col("level") == _PER_ARRIVAL) & in_span)
+    # Several batches may have stored a count for one arrival time; the latest is the greatest.
+    counts = arrivals.groupBy(INVOICE, "arrival").agg(F.max("lines").alias("lines"))
+    return (
+        join_lookup(counts, waiting, INVOICE)
+        .where(F.col("arrival") <= F.col("deadline"))
         .groupBy(*waiting.columns)
         .agg(F.sum("lines").alias("lines"))
         .select(INVOICE, "first_line_at", "deadline", "lines", "resolved_at")
     )
-    is_overdue = deadline < _moment(clock)
-    if alerts.exists():
-        newly_overdue = alerts.read().where(~F.col("raised") & is_overdue).drop("raised")
-        rows = union_feeds(rows, newly_overdue.join(touched, INVOICE, "left_anti"))
-    alerts.patch(rows.withColumn("raised", is_overdue), removed_keys=touched)

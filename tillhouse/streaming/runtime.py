@@ -8,10 +8,14 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tillhouse.schema import FEED_SCHEMAS
-from tillhouse.sources.storage import is_file, overwrite_table
+from tillhouse.sources.storage import is_file, overwrite_table, read_table
+
+# The partition column of a table that is written batch by batch.
+BATCH = "batch"
 
 # Settings for the state of a new stream, where the session has none of its own.
 _STATE_SETTINGS = {
@@ -24,6 +28,8 @@ _STATE_SETTINGS = {
 _ANY_AGE = "36500d"
 _STARTING = Lock()
 
+BatchWriter = Callable[[DataFrame, int], None]
+
 
 def file_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
     """A reader that takes files of any age, at most ``max_files`` of them per micro-batch."""
@@ -31,7 +37,9 @@ def file_reader(spark: SparkSession, max_files: int | None = None) -> DataStream
     return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
 
 
-def read_feed(spark: SparkSession, path: str, table: str, max_files: int | None = None) -> DataFrame:
+def read_feed(
+    spark: SparkSession, path: str, table: str, max_files: int | None = None
+) -> DataFrame:
     """Stream a feed table's Parquet files with the table's declared schema."""
     # A stream can watch a folder or a pattern, so a lone file is named by a pattern.
     watched = f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path
@@ -67,19 +75,31 @@ class Streams:
         """Where a table lies."""
         return f"{self.root}/{table}"
 
+    def read(self, table: str) -> DataFrame:
+        """What the streams have written to a table so far."""
+        return read_table(self.spark, self.path(table)).drop(BATCH)
+
     def append(self, rows: DataFrame, table: str) -> StreamingQuery:
         """Append to a Parquet table, whose own log shows readers each batch exactly once."""
-        return self._start(rows.writeStream.format("parquet").option("path", self.path(table)), table)
+        sink = rows.writeStream.format("parquet").option("path", self.path(table))
+        return self._start(sink, table)
 
-    def on_updates(
-        self, aggregate: DataFrame, table: str, write: Callable[[DataFrame, int], None]
-    ) -> StreamingQuery:
+    def on_batches(self, rows: DataFrame, table: str, write: BatchWriter) -> StreamingQuery:
+        """Hand each batch of rows to ``write``, which must be safe to repeat."""
+        return self._start(rows.writeStream.foreachBatch(write), table)
+
+    def on_updates(self, aggregate: DataFrame, table: str, write: BatchWriter) -> StreamingQuery:
         """Hand the groups that each batch changes to ``write``, which must be safe to repeat."""
         return self._start(aggregate.writeStream.outputMode("update").foreachBatch(write), table)
 
     def store_batch(self, rows: DataFrame, table: str, batch_id: int) -> DataFrame:
         """Write a batch to a folder of its own, so that a repeat of the batch replaces it."""
-        return overwrite_table(rows, f"{self.path(table)}/batch={batch_id}")
+        return overwrite_table(rows, f"{self.path(table)}/{BATCH}={batch_id}")
+
+    def batches_before(self, stored: DataFrame, table: str, batch_id: int) -> DataFrame:
+        """The rows of the batches that came before the ``stored`` one, with their ``BATCH``."""
+        batches = read_table(stored.sparkSession, self.path(table), stored.schema)
+        return batches.where(F.col(BATCH) < batch_id)
 
     def _start(self, writer: DataStreamWriter, table: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
@@ -89,10 +109,11 @@ class Streams:
 
 
 def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until the streams end. If one fails, stop the others and raise its error."""
+    """Wait until the streams end. As soon as one fails, stop the others and raise its error."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
     finally:
         for query in queries:
             query.stop()
