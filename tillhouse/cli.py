@@ -24,7 +24,7 @@ from tillhouse.streaming.runtime import Streams, file_reader, wait_for
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillhouse", description="Retail purchase feeds on Spark.")
+    parser = argparse.ArgumentParser("tillhouse", description="Retail purchase feeds on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
 
     refresh = commands.add_parser("refresh", help="rebuild bronze, silver and gold from raw files")
@@ -58,13 +58,11 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     streams = Streams(spark, args.output, args.interval)
-    store, online, details = (
-        read_texts(file_reader(spark), folder, feed)
-        for folder, feed in (
-            (args.store, STORE_FILES), (args.online, ONLINE_FILES), (args.details, DETAIL_FILES)
-        )
-    )
-    wait_for(*start_bronze_purchases(streams, store, online), *start_bronze_details(streams, details))
+    store = read_texts(file_reader(spark), args.store, STORE_FILES)
+    online = read_texts(file_reader(spark), args.online, ONLINE_FILES)
+    details = read_texts(file_reader(spark), args.details, DETAIL_FILES)
+    queries = start_bronze_purchases(streams, store, online)
+    wait_for(*queries, *start_bronze_details(streams, details))
 
 
 def _job_settings(job, settings: Sequence[str]) -> dict[str, int | str]:
@@ -74,7 +72,8 @@ def _job_settings(job, settings: Sequence[str]) -> dict[str, int | str]:
     unknown = sorted(given.keys() - defaults.keys())
     if unknown:
         raise ValueError(f"{job.__name__} takes {sorted(defaults)}, not {unknown}")
-    return {name: int(text) if isinstance(defaults[name], int) else text for name, text in given.items()}
+    numbers = {name: int(text) for name, text in given.items() if isinstance(defaults[name], int)}
+    return {**given, **numbers}
 
 
 def _optional_parameters(job) -> dict[str, inspect.Parameter]:

@@ -89,7 +89,6 @@ class Feeds:
         """One current purchase per invoice."""
         return current.latest_purchases(self.purchases)
 
-    @cached_property
-    def invoices(self) -> DataFrame:
-        """One row per invoice with its current purchase and the sums of its lines."""
-        return current.invoice_totals(self.purchases, self.details)
+    def invoices(self, through: str = "metodo_pago") -> DataFrame:
+        """One row per invoice: its current purchase, up to that column, and its lines' sums."""
+        return current.invoice_totals(self.purchases, self.details, through)

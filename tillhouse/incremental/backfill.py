@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import month_text
 from tillhouse.functions.numbers import sum_or_zero
 from tillhouse.operators.frames import union_feeds
 from tillhouse.operators.joins import join_lookup
@@ -20,7 +21,7 @@ NO_MONTH = "sin_fecha"
 
 def order_month() -> Column:
     """The order date as ``yyyy-MM``, or ``NO_MONTH``."""
-    return F.coalesce(F.substring(F.col("fecha_orden").cast("string"), 1, 7), F.lit(NO_MONTH))
+    return F.coalesce(month_text("fecha_orden"), F.lit(NO_MONTH))
 
 
 def received_since(moment: datetime) -> Column:
@@ -42,7 +43,8 @@ def affected_months(purchases: DataFrame, details: DataFrame, is_late: Column) -
     """The months with a fact row whose purchase or line is late. The calendar bounds the list."""
     invoices = details.groupBy(INVOICE).agg(F.bool_or(is_late).alias("has_late_line"))
     orders = purchases.select(INVOICE, order_month().alias(MONTH), is_late.alias("is_late"))
-    affected = join_lookup(orders, invoices, INVOICE).where(F.col("is_late") | F.col("has_late_line"))
+    matched = join_lookup(orders, invoices, INVOICE)
+    affected = matched.where(F.col("is_late") | F.col("has_late_line"))
     return sorted(row[MONTH] for row in affected.select(MONTH).distinct().collect())
 
 

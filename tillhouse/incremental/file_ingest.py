@@ -11,9 +11,11 @@ from tillhouse.functions.labels import first_label
 from tillhouse.operators.frames import union_feeds
 from tillhouse.operators.joins import join_lookup
 from tillhouse.plans.bronze import landed_details
+from tillhouse.sources.copies import file_digests, original_files
 from tillhouse.sources.landing import DETAIL_FILES, OK, open_texts
 from tillhouse.sources.storage import create_marker, list_names, materialize, overwrite_table
 
+LOADED, DUPLICATE, REJECTED = "loaded", "duplicate", "rejected"
 _MANIFEST = "file_path string, digest string, status string, duplicate_of string, rows_loaded long"
 
 
@@ -21,9 +23,9 @@ _MANIFEST = "file_path string, digest string, status string, duplicate_of string
 class DetailLoader:
     """A bronze details table under ``root``, and the manifest of the files offered to it.
 
-    Load n writes its rows and its manifest entries to folders named ``load=n``, and then a
-    marker. A load that dies before the marker is redone under the same number, which replaces
-    what it left behind.
+    Load n writes its rows and its manifest entries to folders named ``load=n``, and then a marker
+    that makes both count. A load that dies before the marker is redone under the same number,
+    which replaces what it left behind.
     """
 
     spark: SparkSession
@@ -31,64 +33,55 @@ class DetailLoader:
 
     def manifest(self) -> DataFrame:
         """Every file of the finished loads: ``loaded``, ``duplicate`` or ``rejected``."""
-        folders = [f"{self.root}/manifest/load={number}" for number in self._finished_loads()]
+        folders = [self._folder("manifest", number) for number in range(self._finished_loads())]
         if not folders:
             return self.spark.createDataFrame([], _MANIFEST).limit(0)
         return self.spark.read.schema(_MANIFEST).parquet(*folders)
 
     def bronze(self) -> DataFrame:
         """The rows of the finished loads."""
-        folders = (f"{self.root}/bronze_details/load={number}" for number in self._finished_loads())
-        return self.spark.read.parquet(*folders)
+        numbers = range(self._finished_loads())
+        return self.spark.read.parquet(*(self._folder("bronze_details", n) for n in numbers))
 
     def load(self, texts: DataFrame) -> None:
         """Load the offered files that the manifest does not know. Without any, write nothing."""
-        known = self.manifest()
-        unknown = texts.join(known, "file_path", "left_anti")
-        earliest = unknown.agg(F.min("received_at").cast("string")).first()[0]
-        if earliest is None:
+        number, known = self._finished_loads(), self.manifest()
+        new_paths = materialize(texts.select("file_path").join(known, "file_path", "left_anti"))
+        first, last = new_paths.agg(F.min("file_path"), F.max("file_path")).first()
+        if first is None:
             return
-        # The bound lets Parquet skip the text of files that earlier runs have dealt with.
-        new = unknown.where(F.col("received_at") >= F.lit(earliest).cast("timestamp_ntz"))
-
-        number = len(self._finished_loads())
-        entries = materialize(_judge(new, known))
-        accepted = new.join(entries.where(F.col("status") == "loaded"), "file_path", "left_semi")
-        rows = landed_details(open_texts(accepted, DETAIL_FILES))
-        overwrite_table(rows, f"{self.root}/bronze_details/load={number}")
-        overwrite_table(entries, f"{self.root}/manifest/load={number}")
+        # Where paths follow the batches, these bounds let the scan skip the older files' text.
+        in_range = texts.where(F.col("file_path").between(first, last))
+        new = in_range.join(new_paths, "file_path", "left_semi") if number else texts
+
+        entries = overwrite_table(_judge(new, known), self._folder("manifest", number))
+        loaded_paths = entries.where(F.col("status") == LOADED).select("file_path")
+        files = open_texts(in_range.join(loaded_paths, "file_path", "left_semi"), DETAIL_FILES)
+        overwrite_table(landed_details(files), self._folder("bronze_details", number))
         create_marker(self.spark, f"{self.root}/_finished/{number}")
 
-    def _finished_loads(self) -> list[str]:
-        return list_names(self.spark, f"{self.root}/_finished")
+    def _folder(self, table: str, number: int) -> str:
+        return f"{self.root}/{table}/load={number}"
+
+    def _finished_loads(self) -> int:
+        return len(list_names(self.spark, f"{self.root}/_finished"))
 
 
 def _judge(new: DataFrame, known: DataFrame) -> DataFrame:
-    """Manifest entries for new files. Texts are compared by their SHA-256, never shuffled."""
-    with_digest = new.withColumn("digest", F.sha2("file_text", 256))
-    files = materialize(
-        open_texts(with_digest, DETAIL_FILES).whole.select(
-            "file_path", "received_at", "digest", "status", "record_count"
-        )
-    )
+    """Manifest entries for new files."""
+    files = materialize(file_digests(new, DETAIL_FILES))
     # Files loaded earlier have no received_at here, which sorts them first.
-    loaded = known.where(F.col("status") == "loaded").select("file_path", "digest")
-    originals = (
-        union_feeds(loaded, files.select("file_path", "digest", "received_at"))
-        .groupBy("digest")
-        .agg(F.min(F.struct("received_at", "file_path"))["file_path"].alias("original"))
-    )
-    status = first_label(
-        [
-            ("rejected", F.col("status") != OK),
-            ("duplicate", F.col("original") != F.col("file_path")),
-            ("loaded", F.lit(True)),
-        ]
-    )
+    loaded = known.where(F.col("status") == LOADED).select("file_path", "digest")
+    originals = original_files(union_feeds(loaded, files))
+    faults = [
+        (REJECTED, F.col("status") != OK),
+        (DUPLICATE, F.col("original") != F.col("file_path")),
+    ]
+    status = first_label(faults, default=LOADED)
     return join_lookup(files, originals, "digest").select(
         "file_path",
         "digest",
         status.alias("status"),
-        F.when(status == "duplicate", F.col("original")).alias("duplicate_of"),
-        F.when(status == "loaded", F.col("record_count")).otherwise(0).alias("rows_loaded"),
+        F.when(status == DUPLICATE, F.col("original")).alias("duplicate_of"),
+        F.when(status == LOADED, F.col("record_count")).otherwise(0).alias("rows_loaded"),
     )

@@ -84,9 +84,10 @@ def gold_month_backfill(
     path = f"{output_folder(spark, output)}/gold_fact_by_month"
     since = datetime.combine(require_date(late_from), time())
     on_time = ~backfill.received_since(since)
-    first = backfill.store_by_month(feeds.purchases.where(on_time), feeds.details.where(on_time), path)
+    purchases, details = feeds.purchases, feeds.details
+    first = backfill.store_by_month(purchases.where(on_time), details.where(on_time), path)
     before = checkpoint(backfill.rows_by_month(first, "rows_before"))
-    final = backfill.backfill(feeds.purchases, feeds.details, path, since)
+    final = backfill.backfill(purchases, details, path, since)
     return backfill.backfill_report(before, backfill.rows_by_month(final, "rows_after"))
 
 

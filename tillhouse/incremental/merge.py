@@ -100,6 +100,7 @@ def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     differing = all_labels(
         {name: ~F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in compared}
     )
+    is_changed = F.col("difference") == "changed"
     return (
         before.join(after, INVOICE, "full")
         .withColumn("difference", difference)
@@ -107,7 +108,7 @@ def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
         .select(
             INVOICE,
             "difference",
-            F.when(F.col("difference") == "changed", differing).otherwise(F.array()).alias("changed_columns"),
+            F.when(is_changed, differing).otherwise(F.array()).alias("changed_columns"),
             F.col("old.estado").alias("old_estado"),
             F.col("new.estado").alias("new_estado"),
         )

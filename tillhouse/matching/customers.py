@@ -35,9 +35,8 @@ def similar_names(purchases: DataFrame) -> DataFrame:
     )
     pairs = union_feeds(shared, one_edit_apart(names.drop("count"), "departamento", "name"))
     for side in ("a", "b"):
-        pairs = pairs.join(
-            bearers.toDF("departamento", f"text_{side}", f"id_{side}"), ["departamento", f"text_{side}"]
-        )
+        ids = bearers.toDF("departamento", f"text_{side}", f"id_{side}")
+        pairs = pairs.join(ids, ["departamento", f"text_{side}"])
     return (
         pairs.where(F.col("id_a") != F.col("id_b"))
         .groupBy(
@@ -55,9 +54,8 @@ def identity_clusters(purchases: DataFrame) -> DataFrame:
     links rather than all their pairs. Missing and all-zero documents link nothing.
     """
     document = F.when(F.col("num_documento").rlike("[^0]"), F.col("num_documento"))
-    uses = materialize(
-        purchases.select("cliente_id", document.alias("document")).distinct().dropna(subset=["cliente_id"])
-    )
+    uses = purchases.select("cliente_id", document.alias("document")).distinct()
+    uses = materialize(uses.dropna(subset=["cliente_id"]))
     documented = uses.dropna(subset=["document"])
     owners = materialize(documented.groupBy("document").agg(F.min("cliente_id").alias("owner")))
     links = join_lookup(documented, owners, "document").select("cliente_id", "owner")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import fold_text, is_filled
 from tillhouse.operators.frames import union_feeds
+from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.near_match import one_edit_apart
 from tillhouse.sources.storage import materialize
 
@@ -42,20 +43,20 @@ def consolidate_names(details: DataFrame) -> DataFrame:
     )
     candidates = union_feeds(_lengthened(names), _misspelt(names))
     best = F.max(F.struct(F.length("parent"), "parent_lines", "parent", "match"))
-    parents = candidates.groupBy("name").agg(best["parent"].alias("parent"), best["match"].alias("match"))
+    parents = candidates.groupBy("name").agg(
+        best["parent"].alias("parent"), best["match"].alias("match")
+    )
 
-    canonical = names.select(F.col("name").alias("parent"), F.col("spelling").alias("canonical_producto"))
-    is_canonical = F.col("producto") == F.col("canonical_producto")
-    return (
-        spellings.join(_follow_to_roots(parents), "name", "left")
-        .withColumn("parent", F.coalesce("parent", "name"))
-        .join(canonical, "parent")
-        .select(
-            "producto",
-            "canonical_producto",
-            F.coalesce("match", F.when(is_canonical, "canonical").otherwise("restyled")).alias("match"),
-            "lines",
-        )
+    roots = _follow_to_roots(parents)
+    rooted = join_lookup(spellings, roots, "name", "left")
+    canonical = names.select(F.col("name").alias("root"), F.col("spelling").alias("canonical"))
+    named = join_lookup(rooted.withColumn("root", F.coalesce("parent", "name")), canonical, "root")
+    style = F.when(F.col("producto") == F.col("canonical"), "canonical").otherwise("restyled")
+    return named.select(
+        "producto",
+        F.col("canonical").alias("canonical_producto"),
+        F.coalesce("match", style).alias("match"),
+        "lines",
     )
 
 
@@ -76,14 +77,15 @@ def _as_parents(names: DataFrame) -> DataFrame:
 def _lengthened(names: DataFrame) -> DataFrame:
     """Each name offers its leading words, however many; a stem joins by its hash."""
     words = F.size(F.split("name", " "))
+    first_words = F.expr("substring_index(name, ' ', words)")
     stems = (
         names.where(words > _MIN_STEM_WORDS)
         .withColumn("words", F.explode(F.sequence(F.lit(_MIN_STEM_WORDS), words - 1)))
-        .select("name", "lines", F.xxhash64(F.expr("substring_index(name, ' ', words)")).alias("stem"))
+        .select("name", "lines", F.xxhash64(first_words).alias("stem"))
     )
     parents = _as_parents(names).withColumn("stem", F.xxhash64("parent"))
     return (
-        stems.join(parents.hint("shuffle_hash"), "stem")
+        join_lookup(stems, parents, "stem")
         .where(F.col("name").startswith(F.col("parent")))
         .where(F.col("parent_lines") >= F.col("lines") * _LENGTHENED_RATIO)
         .select("name", "parent", "parent_lines", F.lit("lengthened").alias("match"))
@@ -111,7 +113,8 @@ def _follow_to_roots(parents: DataFrame) -> DataFrame:
     while True:
         parents = materialize(parents)
         above = parents.select(F.col("name").alias("parent"), F.col("parent").alias("grandparent"))
-        jumped = parents.join(above, "parent", "left")
+        jumped = join_lookup(parents, above, "parent", "left")
         if jumped.dropna(subset=["grandparent"]).isEmpty():
             return parents
-        parents = jumped.select("name", F.coalesce("grandparent", "parent").alias("parent"), "match")
+        parent = F.coalesce("grandparent", "parent").alias("parent")
+        parents = jumped.select("name", parent, "match")

@@ -16,7 +16,7 @@ _PRIOR_WEIGHT = 0.5
 
 
 def _words(products: DataFrame) -> DataFrame:
-    """One row per word of ``producto``. Names lead with what the thing is, so early words weigh more."""
+    """One row per word of ``producto``. Names lead with the thing, so early words weigh more."""
     words = F.regexp_extract_all(F.lower("producto"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     return (
         products.select("*", F.posexplode(words).alias("place", "word"))
@@ -40,7 +40,8 @@ def predict_categories(details: DataFrame, cutoff: date) -> DataFrame:
     """
     category = F.nullif(F.col("categoria"), F.lit("")).alias("categoria")
     is_known = (F.to_date("received_at") < cutoff).alias("is_known")
-    stated = details.groupBy("producto", category, is_known).count().where(is_filled(F.col("producto")))
+    named = details.where(is_filled(F.col("producto")))
+    stated = named.groupBy("producto", category, is_known).count()
     count = F.col("count")
     products = materialize(
         stated.groupBy("producto").agg(
@@ -53,11 +54,12 @@ def predict_categories(details: DataFrame, cutoff: date) -> DataFrame:
     new = products.where(~F.col("is_known")).select("producto", "stated_categoria")
 
     evidence = F.sum("weight").over(Window.partitionBy("word"))
+    vote = F.pow(F.col("weight") / (evidence + _PRIOR_WEIGHT), 2)
     votes = (
         _words(examples)
         .groupBy("word", "categoria")
         .agg(F.sum("emphasis").alias("weight"))
-        .select("word", "categoria", F.pow(F.col("weight") / (evidence + _PRIOR_WEIGHT), 2).alias("vote"))
+        .select("word", "categoria", vote.alias("vote"))
     )
     cast = join_lookup(_words(new.select("producto")), votes, "word")
     elected = (
@@ -67,6 +69,5 @@ def predict_categories(details: DataFrame, cutoff: date) -> DataFrame:
         .agg(_category_with_most(F.col("score")).alias("elected"))
     )
     commonest = examples.groupBy("categoria").count().agg(_category_with_most(count)).first()[0]
-    return new.join(elected, "producto", "left").select(
-        "producto", "stated_categoria", F.coalesce("elected", F.lit(commonest).cast("string")).alias("predicted_categoria")
-    )
+    predicted = F.coalesce("elected", F.lit(commonest).cast("string")).alias("predicted_categoria")
+    return new.join(elected, "producto", "left").select("producto", "stated_categoria", predicted)

@@ -59,7 +59,9 @@ def forecast_demand(
     )
 
 
-def _shared_pattern(history: DataFrame, first_day: date, last_day: date) -> tuple[list[float], float]:
+def _shared_pattern(
+    history: DataFrame, first_day: date, last_day: date
+) -> tuple[list[float], float]:
     """The seven weekday factors and the daily growth rate of all categories together.
 
     The totals are one number per day of the calendar, so they are fitted locally.

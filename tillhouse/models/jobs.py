@@ -34,7 +34,8 @@ def customer_segments(
 ) -> DataFrame:
     """Group customers into five segments of similar recency, frequency and spend."""
     feeds = Feeds(spark, data_dir, as_of)
-    return segments.customer_segments(customer_value(feeds.invoices, feeds.as_of))
+    customers = customer_value(feeds.invoices(through="cliente_id"), feeds.as_of)
+    return segments.customer_segments(customers)
 
 
 def product_recommendations(
@@ -66,6 +67,6 @@ def demand_forecast(
 
 
 def suspicious_purchase_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score invoices by how unusual their amount, units, offers, payment and seller are together."""
+    """Score invoices by how unusual their amount, units, offers, payment and seller are."""
     feeds = Feeds(spark, data_dir)
     return suspicious.suspicion_scores(feeds.latest_purchases, feeds.details)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
@@ -12,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.text import plain_label
 from tillhouse.schema import CANCELLED, DELIVERED, INVOICE
 from tillhouse.sources.storage import materialize
 
@@ -25,7 +26,7 @@ _PRIOR_ORDERS = 20
 def _traits() -> Column:
     """An order's traits as tokens like ``metodo_pago=EFECTIVO``, with case and padding undone."""
     named = ("tipo_compra", "tipo_cliente", "departamento", "metodo_pago", "vendedor")
-    values = {name: F.upper(F.regexp_replace(name, r"\A[\h\v]+|[\h\v]+\z", "")) for name in named}
+    values = {name: plain_label(name) for name in named}
     values["weekday"] = F.dayofweek("fecha_orden").cast("string")
     return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items()))
 
@@ -33,7 +34,9 @@ def _traits() -> Column:
 def _split(invoices: DataFrame, label: Column, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """Training examples, with equal ones merged into a ``weight``, and the orders to score."""
     is_later = (F.col("fecha_orden") >= cutoff).alias("is_later")
-    orders = materialize(invoices.select(INVOICE, label.alias("outcome"), _traits().alias("traits"), is_later))
+    orders = materialize(
+        invoices.select(INVOICE, label.alias("outcome"), _traits().alias("traits"), is_later)
+    )
     examples = (
         orders.where(~F.col("is_later") & F.col("outcome").isNotNull())
         .groupBy("traits", F.col("outcome").cast("double").alias("label"))
@@ -47,7 +50,7 @@ def _count_and_sum(examples: DataFrame) -> tuple[float, float]:
     return count or 0.0, total or 0.0
 
 
-def _fit(learner, examples: DataFrame):
+def _fit(learner: Estimator, examples: DataFrame) -> PipelineModel:
     encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
     return Pipeline(stages=[encoder, learner]).fit(examples)
 
@@ -75,7 +78,7 @@ def cancellation_risk(invoices: DataFrame, cutoff: date) -> DataFrame:
         probability = vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit((cancelled + 1) / (closed + 2))
-    return scored.select(INVOICE, F.col("outcome").alias("cancelled"), probability.alias("probability"))
+    return scored.select(INVOICE, "outcome", probability).toDF(INVOICE, "cancelled", "probability")
 
 
 def delivery_days(invoices: DataFrame, cutoff: date) -> DataFrame:
@@ -89,10 +92,14 @@ def delivery_days(invoices: DataFrame, cutoff: date) -> DataFrame:
     delivered, total_days = _count_and_sum(examples)
     if examples.select("label").distinct().limit(2).count() == 2:
         learner = LinearRegression(
-            weightCol="weight", regParam=_PRIOR_ORDERS / delivered, standardization=False, solver="normal"
+            weightCol="weight",
+            regParam=_PRIOR_ORDERS / delivered,
+            standardization=False,
+            solver="normal",
         )
         scored = _fit(learner, examples).transform(scored)
         estimate = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(float(MAX_DELIVERY_DAYS)))
     else:
         estimate = F.lit(total_days / delivered if delivered else 0.0)
-    return scored.select(INVOICE, F.col("outcome").alias("actual_days"), estimate.alias("predicted_days"))
+    estimates = scored.select(INVOICE, "outcome", estimate)
+    return estimates.toDF(INVOICE, "actual_days", "predicted_days")

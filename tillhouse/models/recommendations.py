@@ -30,26 +30,22 @@ def recommend_products(
     """
     bought = materialize(_history(purchases, details, cutoff))
     catalogue = _catalogue(bought)
-    owned = materialize(
-        join_lookup(bought.select("cliente_id", "producto").distinct(), catalogue.select("producto", "shelf"), "producto")
-    )
+    shelves = catalogue.select("producto", "shelf")
+    owned = materialize(join_lookup(bought.drop("shelf").distinct(), shelves, "producto"))
     tastes = materialize(owned.groupBy("cliente_id", "shelf").agg(F.count("*").alias("owned")))
 
-    # Among the best n + owned products of a list, at least n are new to the customer.
-    def best_of(lists: DataFrame, place: str) -> DataFrame:
-        return lists.withColumn(place, F.explode(F.sequence(F.lit(1).cast("long"), F.col("owned") + n)))
+    def best_of(lists: DataFrame, *place: str) -> DataFrame:
+        """Among the best n + owned products of a list, at least n are new to the customer."""
+        places = F.explode(F.sequence(F.lit(1).cast("long"), F.col("owned") + n))
+        return join_lookup(lists.withColumn(place[-1], places), catalogue, place)
 
     overall = tastes.groupBy("cliente_id").agg(F.sum("owned").alias("owned"))
     from_everyone = _PRIOR_PRODUCTS * F.col("overall_share")
     from_taste = F.col("owned") * F.col("shelf_share")
     candidates = union_feeds(
-        best_of(tastes, "shelf_place")
-        .join(catalogue, ["shelf", "shelf_place"])
-        .select("cliente_id", "producto", (from_taste + from_everyone).alias("score")),
-        best_of(overall, "overall_place")
-        .join(catalogue, "overall_place")
-        .select("cliente_id", "producto", from_everyone.alias("score")),
-        owned.select("cliente_id", "producto"),
+        best_of(tastes, "shelf", "shelf_place").withColumn("score", from_taste + from_everyone),
+        best_of(overall, "overall_place").withColumn("score", from_everyone),
+        owned,
     )
     best_first = Window.partitionBy("cliente_id").orderBy(F.desc("score"), "producto")
     return (
@@ -64,19 +60,21 @@ def recommend_products(
 
 def _history(purchases: DataFrame, details: DataFrame, cutoff: date) -> DataFrame:
     """Who bought which product under which shelf name, each combination once."""
-    orders = not_cancelled(purchases).where(F.col("fecha_orden") < cutoff).select(INVOICE, "cliente_id")
+    earlier = not_cancelled(purchases).where(F.col("fecha_orden") < cutoff)
+    orders = earlier.select(INVOICE, "cliente_id").dropna().distinct()
     shelf = F.lower(F.concat_ws("/", "categoria", "subcategoria")).alias("shelf")
     lines = details.where(is_filled(F.col("producto"))).select(INVOICE, "producto", shelf)
-    return join_header_lines(orders.dropna(), lines, INVOICE).drop(INVOICE).distinct()
+    return join_header_lines(orders, lines, INVOICE).drop(INVOICE).distinct()
 
 
 def _catalogue(bought: DataFrame) -> DataFrame:
     """Each product's usual shelf, and its place and share of buyers there and overall."""
+    usual_shelf = F.max(F.struct("count", "shelf"))["shelf"]
     products = (
         bought.groupBy("producto", "shelf")
         .count()
         .groupBy("producto")
-        .agg(F.max(F.struct("count", "shelf"))["shelf"].alias("shelf"), F.sum("count").alias("buyers"))
+        .agg(usual_shelf.alias("shelf"), F.sum("count").alias("buyers"))
         .withColumn("descending", -F.col("buyers"))
     )
     for scope, keys in (("shelf", ["shelf"]), ("overall", [])):

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import sum_money, sum_or_zero, to_money
+from tillhouse.functions.text import plain_label
+from tillhouse.operators.joins import join_lookup
 from tillhouse.schema import INVOICE
 from tillhouse.sources.storage import materialize
 
@@ -26,15 +28,12 @@ def _band(number: str) -> Column:
 
 
 def _traits() -> dict[str, Column]:
-    def plain(name: str) -> Column:
-        return F.upper(F.regexp_replace(name, r"\A[\h\v]+|[\h\v]+\z", ""))
-
     return {
         "channel": F.col("tipo_compra"),
-        "segment": plain("tipo_cliente"),
-        "department": plain("departamento"),
-        "payment": plain("metodo_pago"),
-        "seller": plain("vendedor"),
+        "segment": plain_label("tipo_cliente"),
+        "department": plain_label("departamento"),
+        "payment": plain_label("metodo_pago"),
+        "seller": plain_label("vendedor"),
         "amount": _band("amount"),
         "units": _band("units"),
         "lines": _band("lines"),
@@ -81,10 +80,13 @@ def suspicion_scores(latest_purchases: DataFrame, details: DataFrame) -> DataFra
         .select("cell", F.log(commonest / F.col("count")).alias("surprise"))
     )
     for trait in cells:
-        invoices = invoices.join(surprises.toDF(f"{trait}_cell", f"{trait}_surprise"), f"{trait}_cell", "left")
+        known = surprises.toDF(f"{trait}_cell", f"{trait}_surprise")
+        invoices = join_lookup(invoices, known, f"{trait}_cell", "left")
 
     surprise = {trait: F.coalesce(f"{trait}_surprise", F.lit(0.0)) for trait in cells}
-    worst = F.greatest(*(F.struct(value.alias("size"), F.lit(trait).alias("trait")) for trait, value in surprise.items()))
+    worst = F.greatest(
+        *(F.struct(surprise[trait].alias("size"), F.lit(trait).alias("trait")) for trait in cells)
+    )
     return invoices.select(
         *shown,
         sum(surprise.values()).alias("score"),

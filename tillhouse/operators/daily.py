@@ -8,6 +8,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.numbers import sum_or_zero
+
 
 def fill_days(daily: DataFrame, keys: Sequence[str], first: date, last: date) -> DataFrame:
     """Give each group a row for every day from ``first`` to ``last``, with zeros on the new ones.
@@ -27,3 +29,22 @@ def fill_days(daily: DataFrame, keys: Sequence[str], first: date, last: date) ->
     return days.select(
         *keys, "day", *(F.when(is_own, F.col(name)).otherwise(0).alias(name) for name in measures)
     )
+
+
+def daily_balance(events: DataFrame, keys: Sequence[str], first: date, last: date) -> DataFrame:
+    """Per group and day, how many things were ``added`` and ``removed``, and the ``balance``.
+
+    ``events`` has the keys, a date ``on`` and a signed ``change``. Events before the span count
+    towards its first balance; later and undated ones count for nothing. As the balance is a
+    running sum, nothing is joined to all the days that it lasts.
+    """
+    on, change = F.col("on"), F.col("change")
+    in_span = on.between(first, last)
+    nearest_day_in_span = F.greatest(F.least(on, F.lit(last)), F.lit(first))
+    daily = events.groupBy(*keys, nearest_day_in_span.alias("day")).agg(
+        sum_or_zero(F.when(in_span & (change > 0), change)).alias("added"),
+        sum_or_zero(F.when(in_span & (change < 0), -change)).alias("removed"),
+        sum_or_zero(F.when(on <= last, change)).alias("balance"),
+    )
+    so_far = Window.partitionBy(*keys).orderBy("day")
+    return fill_days(daily, keys, first, last).withColumn("balance", F.sum("balance").over(so_far))

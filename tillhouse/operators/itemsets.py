@@ -68,7 +68,8 @@ def _pairs_within(blocks: DataFrame) -> DataFrame:
     firsts = blocks.select(F.array_sort("items").alias("items")).select(
         "items", F.posexplode("items").alias("place", "a")
     )
-    return firsts.select("a", F.explode(F.slice("items", F.col("place") + 2, F.size("items"))).alias("b"))
+    later_items = F.slice("items", F.col("place") + 2, F.size("items"))
+    return firsts.select("a", F.explode(later_items).alias("b"))
 
 
 def _pairs_by_tile(entries: DataFrame, block_size: int) -> DataFrame:
@@ -81,7 +82,10 @@ def _pairs_by_tile(entries: DataFrame, block_size: int) -> DataFrame:
     tiles = blocks.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     lower = tiles.where(F.col("block") < F.col("partner"))
     upper = tiles.where(F.col("block") > F.col("partner")).select(
-        "basket", F.col("partner").alias("block"), F.col("block").alias("partner"), F.col("items").alias("others")
+        "basket",
+        F.col("partner").alias("block"),
+        F.col("block").alias("partner"),
+        F.col("items").alias("others"),
     )
     across = (
         lower.join(upper.hint("merge"), ["basket", "block", "partner"])
@@ -103,10 +107,12 @@ def _add_held_back(
         "a", "b", "baskets", F.explode_outer(unchecked).alias("basket")
     )
     for side in ("a", "b"):
-        members = in_large.select("basket", F.col("item").alias(side), F.lit(True).alias(f"has_{side}"))
-        checks = checks.join(members, ["basket", side], "left")
+        members = in_large.select("basket", F.col("item").alias(side))
+        marked = members.withColumn(f"has_{side}", F.lit(True))
+        checks = checks.join(marked, ["basket", side], "left")
     shared = F.max("baskets") + F.count_if(F.col("has_a") & F.col("has_b"))
-    return checks.groupBy("a", "b").agg(shared.alias("baskets")).where(F.col("baskets") >= min_baskets)
+    counted = checks.groupBy("a", "b").agg(shared.alias("baskets"))
+    return counted.where(F.col("baskets") >= min_baskets)
 
 
 def frequent_sets(baskets: Baskets, max_size: int) -> DataFrame:
@@ -156,5 +162,6 @@ def _candidates(smaller: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
 
 def _extend(holders: DataFrame, extensions: DataFrame, entries: DataFrame) -> DataFrame:
     """From the baskets that hold ``items`` to those that hold a further ``item`` as well."""
-    wanted = holders.join(extensions, "items").join(entries, ["basket", "item"], "left_semi")
-    return wanted.select("basket", _grown().alias("items"))
+    wanted = join_lookup(holders, extensions, "items")
+    held = wanted.join(entries, ["basket", "item"], "left_semi")
+    return held.select("basket", _grown().alias("items"))

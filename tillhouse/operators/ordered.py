@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.storage import checkpoint
 
+MEDIAN = Fraction(1, 2)
+
 _CHUNK = "_chunk"
 
 
@@ -44,7 +46,7 @@ class OrderedGroups:
         return replace(self, chunked=self.chunked.where(condition))
 
     def running_total(self, value: Column, name: str, total_as: str | None = None) -> OrderedGroups:
-        """Add the sum of a non-null ``value`` up to each row, and optionally over its whole group."""
+        """Add the sum of a non-null ``value`` up to each row, and optionally over its group."""
         up_to_row = self._within_chunk().rowsBetween(Window.unboundedPreceding, 0)
         columns = {name: F.sum(value).over(up_to_row)}
         if total_as:

@@ -46,8 +46,9 @@ def stack_purchase_feeds(in_store: DataFrame, online: DataFrame) -> DataFrame:
     """Name both feeds' columns alike, make them text, tag the channel and stack them by name."""
     in_store = rename_columns(normalize_headers(in_store), STORE_FILES.renames)
     online = rename_columns(snake_case_headers(online), ONLINE_FILES.renames)
+    not_text = ("received_at", OTHER_FIELDS)
     tagged = (
-        tag_source(stringify_columns(feed, keep=("received_at", OTHER_FIELDS)), "tipo_compra", channel)
+        tag_source(stringify_columns(feed, keep=not_text), "tipo_compra", channel)
         for feed, channel in ((in_store, IN_STORE), (online, ONLINE))
     )
     return union_feeds(*tagged)

@@ -8,9 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import is_priced, sum_money, sum_or_zero, to_money
+from tillhouse.operators.frames import union_feeds
+from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.latest import latest_rows
 from tillhouse.plans.silver import clean_purchases
-from tillhouse.schema import DELETE, INVOICE, SILVER_DETAIL_COLUMNS, SILVER_PURCHASE_COLUMNS
+from tillhouse.schema import (
+    DELETE,
+    FACT_COLUMNS,
+    FACT_LINE_COLUMNS,
+    FACT_PURCHASE_COLUMNS,
+    INVOICE,
+    SILVER_DETAIL_COLUMNS,
+    SILVER_PURCHASE_COLUMNS,
+)
+from tillhouse.sources.storage import materialize
 
 # The order in which the changes of one invoice happened.
 CHANGE_ORDER = ("changed_at", "change_id")
@@ -21,10 +32,15 @@ _INVOICE_HEADER = (
 )
 
 
-def latest_purchases(purchases: DataFrame) -> DataFrame:
-    """The last received row of each invoice, and in ``versions`` how many rows it had."""
-    rows = purchases.select(*SILVER_PURCHASE_COLUMNS, "received_at")
-    return latest_rows(rows.dropna(subset=[INVOICE]), [INVOICE], ["received_at"], "versions")
+def latest_purchases(purchases: DataFrame, through: str = SILVER_PURCHASE_COLUMNS[-1]) -> DataFrame:
+    """The last received row of each invoice, and in ``versions`` how many rows it had.
+
+    Ties are settled column by column from the left. So a caller that needs only the columns up to
+    ``through`` gets the same values, and the others are neither cleaned nor shuffled.
+    """
+    columns = SILVER_PURCHASE_COLUMNS[: SILVER_PURCHASE_COLUMNS.index(through) + 1]
+    rows = purchases.select(*columns, "received_at").dropna(subset=[INVOICE])
+    return latest_rows(rows, [INVOICE], ["received_at"], "versions")
 
 
 def latest_details(details: DataFrame) -> DataFrame:
@@ -34,6 +50,18 @@ def latest_details(details: DataFrame) -> DataFrame:
     return latest_rows(rows.dropna(subset=key), key, ["received_at"], "versions")
 
 
+def current_fact(purchases: DataFrame, details: DataFrame) -> DataFrame:
+    """The fact with every line once: its last version, joined to its invoice's last purchase.
+
+    Lines without a readable id cannot be told from their corrections, so they all stay.
+    """
+    without_id = details.where(F.col("detalle_id").isNull())
+    lines = union_feeds(latest_details(details), without_id).select(INVOICE, *FACT_LINE_COLUMNS)
+    headers = latest_purchases(purchases).select(*FACT_PURCHASE_COLUMNS)
+    # Stored first, or the search for hot invoices would pick the last versions a second time.
+    return join_lookup(materialize(lines), headers, INVOICE).select(*FACT_COLUMNS)
+
+
 def clean_changes(changes: DataFrame, as_of: date | str) -> DataFrame:
     """The changes that name an invoice, as silver purchases with their order and ``deleted``."""
     marked = changes.withColumn("deleted", F.col("change_type") == DELETE)
@@ -45,18 +73,25 @@ def last_changes(changes: DataFrame) -> DataFrame:
     return latest_rows(changes, [INVOICE], CHANGE_ORDER)
 
 
-def invoice_totals(purchases: DataFrame, details: DataFrame) -> DataFrame:
-    """One row per invoice that has both a purchase and lines: its current purchase and sums.
-
-    Both sides are reduced to one row per invoice first, so the join has no hot key and reuses
-    their shuffles.
-    """
+def line_totals(details: DataFrame) -> DataFrame:
+    """One row per invoice with the counts and sums of its lines. Spark skips the unused ones."""
     subtotal = F.col("subtotal")
-    sums = details.groupBy(INVOICE).agg(
+    return details.groupBy(INVOICE).agg(
         F.count("*").alias("lines"),
         F.count_distinct("producto").alias("products"),
         sum_or_zero(F.col("unidades")).alias("units"),
         sum_money(to_money(subtotal)).alias("amount"),
         F.count_if(~is_priced(subtotal)).alias("unpriced_lines"),
     )
-    return latest_purchases(purchases).select(*_INVOICE_HEADER).join(sums, INVOICE)
+
+
+def invoice_totals(
+    purchases: DataFrame, details: DataFrame, through: str = _INVOICE_HEADER[-1]
+) -> DataFrame:
+    """One row per invoice that has both a purchase and lines: its current purchase and sums.
+
+    Both sides are reduced to one row per invoice first, so the join has no hot key and reuses
+    their shuffles. The purchase's columns end with ``through``.
+    """
+    header = _INVOICE_HEADER[: _INVOICE_HEADER.index(through) + 1]
+    return latest_purchases(purchases, through).select(*header).join(line_totals(details), INVOICE)

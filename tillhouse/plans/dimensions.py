@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_filled
+from tillhouse.operators.frames import union_feeds
+from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.plans.current import CHANGE_ORDER
 from tillhouse.schema import DELETED_STATUS, INVOICE, SOURCE_FILE
@@ -29,12 +31,13 @@ def customer_dimension(purchases: DataFrame) -> DataFrame:
     )
     by_day = Window.partitionBy("cliente_id").orderBy("fecha_orden")
     starts_run = ~F.lag("state").over(by_day).eqNullSafe(F.col("state"))
+    attributes = F.struct("state.*", "nombre_cliente", "num_documento")
     runs = (
         days.withColumn("starts_run", starts_run)
         .withColumn("version", F.count_if("starts_run").over(by_day).cast("int"))
         .groupBy("cliente_id", "version")
         .agg(
-            F.max_by(F.struct("state.*", "nombre_cliente", "num_documento"), "fecha_orden").alias("last"),
+            F.max_by(attributes, "fecha_orden").alias("last"),
             F.min("fecha_orden").alias("valid_from"),
             F.sum("purchases").alias("purchases"),
         )
@@ -45,6 +48,24 @@ def customer_dimension(purchases: DataFrame) -> DataFrame:
     )
 
 
+def with_customer_version(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Add the ``version`` of ``customer_dimension`` that held on each order's date, or null.
+
+    The version is looked up once per customer and day, by sorting the order days in among the
+    versions' first days. So the walk-in customer's orders are not paired with all its versions.
+    """
+    key = ["cliente_id", "fecha_orden"]
+    starts = customers.select("cliente_id", F.col("valid_from").alias("fecha_orden"), "version")
+    days = union_feeds(starts, orders.select(*key).dropna())
+    so_far = Window.partitionBy("cliente_id").orderBy("fecha_orden")
+    versions = (
+        days.groupBy(*key)
+        .agg(F.max("version").alias("version"))
+        .withColumn("version", F.max("version").over(so_far))
+    )
+    return join_lookup(orders, versions, key, "left").select(*orders.columns, "version")
+
+
 def product_dimension(details: DataFrame) -> DataFrame:
     """One row per product, with the category and subcategory that most of its lines state."""
     pair = ("categoria", "subcategoria")

@@ -45,12 +45,27 @@ def gold_fact(
     return stamp_load_time(fact_rows(purchases, details), LOAD_TIME, loaded_at)
 
 
+def fact_preview(purchases: DataFrame, details: DataFrame, n: int = 10) -> DataFrame:
+    """Any ``n`` rows of the fact, or all if it has fewer, without forming the others.
+
+    Only invoice numbers are shuffled, to find ``n`` that both sides have. Each of their lines
+    gives at least one fact row, so ``n`` such lines are enough.
+    """
+    on_both_sides = F.least("purchase_rows", "line_rows") > 0
+    matched = invoice_presence(purchases, details).where(on_both_sides)
+    invoices = matched.select(INVOICE).dropna().limit(n)
+    lines = details.join(F.broadcast(invoices), INVOICE, "left_semi").limit(n)
+    pairs = purchases.join(F.broadcast(lines.select(INVOICE, *FACT_LINE_COLUMNS)), INVOICE)
+    return stamp_load_time(preview_rows(pairs.select(*FACT_COLUMNS), n), LOAD_TIME)
+
+
 def store_gold_fact(spark: SparkSession, root: str, loaded_at: datetime | None = None) -> DataFrame:
     """Replace ``root/gold_fact`` from the stored silver tables, and log counts and ten rows.
 
     The join runs once: the counts and the preview read what was stored.
     """
-    tables = {name: read_table(spark, f"{root}/{name}") for name in ("silver_purchases", "silver_details")}
+    names = ("silver_purchases", "silver_details")
+    tables = {name: read_table(spark, f"{root}/{name}") for name in names}
     fact = overwrite_table(gold_fact(*tables.values(), loaded_at), f"{root}/gold_fact")
     for name, count in row_counts({**tables, "gold_fact": fact}).collect():
         log.info("%s has %d rows", name, count)

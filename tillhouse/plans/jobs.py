@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import Feeds
 from tillhouse.functions.dates import require_date
-from tillhouse.operators.frames import preview_rows
 from tillhouse.plans import bronze, current, dimensions, gold, refresh, silver
-from tillhouse.schema import BRONZE_PURCHASE_COLUMNS, DEFAULT_AS_OF, LOAD_TIME
+from tillhouse.schema import BRONZE_PURCHASE_COLUMNS, DEFAULT_AS_OF, INVOICE, LOAD_TIME
 from tillhouse.session import run_together
 from tillhouse.sources.landing import DETAIL_FILES, ONLINE_FILES, STORE_FILES
-from tillhouse.sources.storage import output_folder, overwrite_table
+from tillhouse.sources.storage import materialize, output_folder, overwrite_table
 
 
 def bronze_purchases(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -90,10 +89,12 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.layer_row_counts(feeds.purchases, feeds.details)
 
 
-def fact_preview(spark: SparkSession, data_dir: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
+def fact_preview(
+    spark: SparkSession, data_dir: str, as_of: date | str = DEFAULT_AS_OF
+) -> DataFrame:
     """Any ten fact rows, with their values in full."""
     feeds = Feeds(spark, data_dir, as_of)
-    return preview_rows(gold.gold_fact(feeds.purchases, feeds.details))
+    return gold.fact_preview(feeds.purchases, feeds.details)
 
 
 def latest_purchases(
@@ -108,9 +109,18 @@ def latest_details(spark: SparkSession, data_dir: str) -> DataFrame:
     return current.latest_details(Feeds(spark, data_dir).details)
 
 
+def deduplicated_fact(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date | str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Store a fact in which repeated and re-sent purchases and lines count only once."""
+    feeds = Feeds(spark, data_dir, as_of)
+    fact = current.current_fact(feeds.purchases, feeds.details)
+    return overwrite_table(fact, f"{output_folder(spark, output)}/deduplicated_fact")
+
+
 def invoice_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each invoice's current purchase with its line count, units and amount."""
-    invoices = Feeds(spark, data_dir).invoices
+    invoices = Feeds(spark, data_dir).invoices()
     return overwrite_table(invoices, f"{output_folder(spark, output)}/invoice_totals")
 
 
@@ -120,6 +130,16 @@ def customer_dimension(spark: SparkSession, data_dir: str, output: str | None =
     return overwrite_table(customers, f"{output_folder(spark, output)}/customer_dimension")
 
 
+def invoice_customer_versions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Link each invoice to the version of its customer that held when the order was placed."""
+    customers = customer_dimension(spark, data_dir, output)
+    invoices = current.latest_purchases(Feeds(spark, data_dir).purchases, through="cliente_id")
+    orders = materialize(invoices.select(INVOICE, "cliente_id", "fecha_orden"))
+    return dimensions.with_customer_version(orders, customers)
+
+
 def product_dimension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each product with the category that most of its lines give it."""
     products = dimensions.product_dimension(Feeds(spark, data_dir).details)

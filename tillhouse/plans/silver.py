@@ -65,17 +65,22 @@ def _purchase_rules(as_of: date) -> tuple[dict[str, Column], ...]:
     typed = purchase_conversions()
     document = pad_to_min_width(customer_code_pieces()[1], schema.DOCUMENT_MIN_LENGTH, "0")
     from_raw = {
-        **{name: typed[name] for name in ("venta_id", "fecha_orden", "fecha_entrega", "fecha_envio")},
-        **{name: normalize_code(F.col(name)) for name in ("factura", "tipo_cliente")},
-        **{name: trim_text(F.col(name)) for name in ("vendedor", "departamento", "metodo_pago")},
+        "venta_id": typed["venta_id"],
+        "factura": normalize_code(F.col("factura")),
+        "fecha_orden": typed["fecha_orden"],
+        "fecha_entrega": typed["fecha_entrega"],
+        "fecha_envio": typed["fecha_envio"],
         "estado": decode_labels(typed["estado"], schema.STATUS_LABELS, schema.UNKNOWN_STATUS),
         "cliente_id": typed["cliente_code"],
         "num_documento": document,
         "nombre_cliente": full_name(title_case(F.col("nombres")), title_case(F.col("apellidos"))),
+        "tipo_cliente": normalize_code(F.col("tipo_cliente")),
+        **{name: trim_text(F.col(name)) for name in ("vendedor", "departamento", "metodo_pago")},
     }
+    age = days_open(F.col("estado"), F.col("fecha_orden"), as_of, schema.OPEN_STATUSES)
     from_typed = {
         "tipo_documento": classify_identifier(F.col("num_documento"), schema.DOCUMENT_TYPES),
-        "dias_abierto": days_open(F.col("estado"), F.col("fecha_orden"), as_of, schema.OPEN_STATUSES),
+        "dias_abierto": age,
     }
     return from_raw, from_typed, {"grupo_dias_abierto": age_bucket(F.col("dias_abierto"))}
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
-from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from tillhouse.functions.text import is_filled
 from tillhouse.operators.daily import fill_days
 from tillhouse.operators.frames import one_row_each, union_feeds
 from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.ordered import OrderedGroups, exact_quantiles
+from tillhouse.operators.ordered import MEDIAN, OrderedGroups, exact_quantiles
 from tillhouse.schema import IN_STORE, INVOICE, ONLINE
 from tillhouse.sources.storage import materialize
 
@@ -39,7 +38,8 @@ def volume_anomalies(purchases: DataFrame, first_day: date, last_day: date) -> D
         .agg(F.count("purchases").alias("purchases"))
     )
     by_day = Window.partitionBy("tipo_compra").orderBy("day")
-    earlier = F.sort_array(F.array(*(F.lag("purchases", lag).over(by_day) for lag in _BASELINE_DAYS)))
+    same_weekdays = (F.lag("purchases", days).over(by_day) for days in _BASELINE_DAYS)
+    earlier = F.sort_array(F.array(*same_weekdays))
     count, baseline = F.col("purchases"), F.col("baseline")
     flags = [
         ("normal", baseline < _MIN_BASELINE),
@@ -50,14 +50,14 @@ def volume_anomalies(purchases: DataFrame, first_day: date, last_day: date) -> D
         fill_days(daily, ["tipo_compra"], first_day, last_day)
         .withColumn("baseline", (earlier[1] + earlier[2]) / 2)
         .where(F.col("day") >= first_day + timedelta(max(_BASELINE_DAYS)))
-        .withColumn("flag", F.coalesce(first_label(flags), F.lit("normal")))
+        .withColumn("flag", first_label(flags, default="normal"))
     )
 
 
 def median_prices(details: DataFrame) -> DataFrame:
     """The exact ``median_price`` of each product that has enough priced lines to judge by."""
     priced = details.where(is_filled(F.col("producto")) & is_positive(F.col("precio_unitario")))
-    medians = exact_quantiles(priced, ["producto"], "precio_unitario", {"median_price": Fraction(1, 2)})
+    medians = exact_quantiles(priced, ["producto"], "precio_unitario", {"median_price": MEDIAN})
     return materialize(medians.where(F.col("n") >= _MIN_PRICED_LINES).drop("n"))
 
 
@@ -74,8 +74,9 @@ def mark_price_outliers(details: DataFrame, columns: list[str]) -> DataFrame:
 def price_outliers(details: DataFrame) -> DataFrame:
     """Lines at over four times or under a quarter of their product's median price."""
     outliers = mark_price_outliers(details, ["detalle_id", INVOICE]).where("is_outlier")
-    ratio = (F.col("precio_unitario") / F.col("median_price")).alias("ratio")
-    return outliers.select("detalle_id", INVOICE, "producto", "precio_unitario", "median_price", ratio)
+    price, median = F.col("precio_unitario"), F.col("median_price")
+    ratio = (price / median).alias("ratio")
+    return outliers.select("detalle_id", INVOICE, "producto", price, median, ratio)
 
 
 def audit_sample(invoices: DataFrame, one_in: int = 50, seed: int = 42) -> DataFrame:

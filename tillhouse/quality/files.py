@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +17,11 @@ from tillhouse.functions.file_text import (
     without_byte_order_mark,
 )
 from tillhouse.operators.frames import evaluate_once, union_feeds
+from tillhouse.operators.joins import join_lookup
 from tillhouse.schema import DETAIL_FIELDS, INVOICE
-from tillhouse.sources.landing import FileFeed, LandedFiles
+from tillhouse.sources.copies import file_digests, original_files
+from tillhouse.sources.landing import OK, FileFeed, LandedFiles
+from tillhouse.sources.storage import materialize
 
 
 def header_names(*deliveries: LandedFiles) -> DataFrame:
@@ -24,8 +29,10 @@ def header_names(*deliveries: LandedFiles) -> DataFrame:
 
     def spellings(landed: LandedFiles) -> DataFrame:
         names = F.array_distinct(F.arrays_zip("raw_names", "names"))
-        return landed.files.select(F.inline(names).alias("raw_name", "column_name")).withColumns(
-            {"feed": F.lit(landed.feed.name), "expected": F.col("column_name").isin(*landed.feed.fields)}
+        return (
+            landed.files.select(F.inline(names).alias("raw_name", "column_name"))
+            .withColumn("feed", F.lit(landed.feed.name))
+            .withColumn("expected", F.col("column_name").isin(*landed.feed.fields))
         )
 
     return (
@@ -36,16 +43,18 @@ def header_names(*deliveries: LandedFiles) -> DataFrame:
 
 
 def ragged_lines(texts: DataFrame, feed: FileFeed) -> DataFrame:
-    """The CSV lines that loading pads or cuts, because they have not as many fields as the header."""
+    """The CSV lines that loading pads or cuts, since their field count is not the header's."""
     files = evaluate_once(texts, lines=text_lines(without_byte_order_mark(F.col("file_text"))))
     header = F.get(F.filter("lines", has_content), 0)
-    lines = evaluate_once(files, header=header).select(
-        "file_path",
-        F.size(split_fields(F.col("header"), feed.separator)).alias("header_fields"),
-        "lines",
-    ).select("file_path", "header_fields", F.posexplode("lines").alias("index", "line_text"))
+    header_fields = F.size(split_fields(F.col("header"), feed.separator))
+    lines = (
+        evaluate_once(files, header=header)
+        .select("file_path", header_fields.alias("header_fields"), "lines")
+        .select("file_path", "header_fields", F.posexplode("lines").alias("index", "line_text"))
+    )
     line_fields = F.size(split_fields(F.col("line_text"), feed.separator))
-    return lines.where(has_content(F.col("line_text")) & (line_fields != F.col("header_fields"))).select(
+    is_ragged = has_content(F.col("line_text")) & (line_fields != F.col("header_fields"))
+    return lines.where(is_ragged).select(
         F.lit(feed.name).alias("feed"),
         "file_path",
         (F.col("index") + 1).cast("long").alias("line_no"),
@@ -91,3 +100,17 @@ def recover_drifted_details(details: LandedFiles) -> DataFrame:
     """
     drifted = (F.col("status") == "header_mismatch") & F.array_contains("names", INVOICE)
     return details.records(DETAIL_FIELDS, accept=drifted)
+
+
+def resent_files(archives: Iterable[tuple[FileFeed, DataFrame]]) -> DataFrame:
+    """Files that repeat an earlier file of their feed, and the rows that a refresh loads again."""
+    digests = (
+        file_digests(texts, feed).withColumn("feed", F.lit(feed.name)) for feed, texts in archives
+    )
+    files, same_text = materialize(union_feeds(*digests)), ["feed", "digest"]
+    repeated_rows = F.when(F.col("status") == OK, F.col("record_count")).otherwise(0)
+    return (
+        join_lookup(files, original_files(files, same_text), same_text)
+        .where(F.col("file_path") != F.col("original"))
+        .select("feed", "file_path", "original", repeated_rows.alias("repeated_rows"))
+    )

@@ -10,8 +10,9 @@ from tillhouse.feeds import Feeds
 from tillhouse.functions.dates import require_date
 from tillhouse.operators.frames import stringify_columns, union_feeds
 from tillhouse.plans.bronze import intake_report
+from tillhouse.plans.current import latest_purchases
 from tillhouse.plans.silver import detail_conversions, purchase_conversions
-from tillhouse.quality import anomalies, files, profiles, quarantine, reconciliation
+from tillhouse.quality import anomalies, files, profiles, quarantine, reconciliation, repairs
 from tillhouse.schema import DEFAULT_AS_OF, DEFAULT_FIRST_DAY, DETAIL_FIELDS, INVOICE
 from tillhouse.sources.landing import DETAIL_FILES, FILE_FEEDS, ONLINE_FILES, STORE_FILES
 from tillhouse.sources.storage import output_folder
@@ -23,7 +24,7 @@ def file_header_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_intake_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say of every landed file whether it loads, which columns it lacks and how many rows it has."""
+    """Say of every landed file whether it loads, which columns it lacks and its row count."""
     return intake_report(*map(Feeds(spark, data_dir).landed, FILE_FEEDS))
 
 
@@ -45,6 +46,12 @@ def drifted_detail_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.recover_drifted_details(Feeds(spark, data_dir).landed(DETAIL_FILES))
 
 
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the files that were sent again under a new path, whose rows a refresh loads twice."""
+    feeds = Feeds(spark, data_dir)
+    return files.resent_files((feed, feeds.texts(feed)) for feed in FILE_FEEDS)
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing, blank, padded and distinct values of every raw text field."""
     feeds = Feeds(spark, data_dir)
@@ -89,7 +96,8 @@ def purchases_quarantine(
     root = output_folder(spark, output)
     split = quarantine.split_purchases(Feeds(spark, data_dir).raw_purchases, as_of)
     stored = split.store(f"{root}/valid_purchases", f"{root}/quarantined_purchases")
-    return stored.quarantined.select("tipo_compra", "venta_id", INVOICE, "raw.received_at", "reasons")
+    shown = ("tipo_compra", "venta_id", INVOICE, "raw.received_at", "reasons")
+    return stored.quarantined.select(*shown)
 
 
 def details_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -106,6 +114,17 @@ def unmatched_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.unmatched_invoices(feeds.purchases, feeds.details)
 
 
+def invoice_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the purchase of lines that the fact join drops only because an invoice is misspelt."""
+    feeds = Feeds(spark, data_dir)
+    return repairs.invoice_key_repairs(feeds.purchases, feeds.details)
+
+
+def line_value_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the prices and units that silver loses to a decimal comma, a currency or a word."""
+    return repairs.repaired_lines(Feeds(spark, data_dir).raw_details)
+
+
 def duplicate_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the invoices whose lines the fact join multiplies, and say why."""
     feeds = Feeds(spark, data_dir)
@@ -147,4 +166,5 @@ def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw a repeatable 2% of the invoices of every channel and status for a manual audit."""
-    return anomalies.audit_sample(Feeds(spark, data_dir).latest_purchases)
+    invoices = latest_purchases(Feeds(spark, data_dir).purchases, through="estado")
+    return anomalies.audit_sample(invoices)

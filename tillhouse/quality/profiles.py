@@ -46,7 +46,9 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def conversion_losses(table_name: str, raw: DataFrame, conversions: Mapping[str, Column]) -> DataFrame:
+def conversion_losses(
+    table_name: str, raw: DataFrame, conversions: Mapping[str, Column]
+) -> DataFrame:
     """Per column, how many values are missing, converted or turned into null, and the worst one.
 
     Only the lost values are grouped by their text, so the shuffle stays small.

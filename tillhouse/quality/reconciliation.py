@@ -11,9 +11,7 @@ from tillhouse.functions.numbers import is_priced, nth_smallest, sum_money, to_m
 from tillhouse.operators.frames import union_feeds
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ordered import OrderedGroups
-from tillhouse.schema import INVOICE, SILVER_PURCHASE_COLUMNS, SOURCE_FILE
-
-_NUMBERED_INVOICE = r"\A[A-Za-z0-9]+-[0-9]{1,18}\z"
+from tillhouse.schema import INVOICE, NUMBERED_INVOICE, SILVER_PURCHASE_COLUMNS, SOURCE_FILE
 
 
 def unmatched_invoices(purchases: DataFrame, details: DataFrame) -> DataFrame:
@@ -56,7 +54,7 @@ def duplicate_invoices(purchases: DataFrame, details: DataFrame) -> DataFrame:
         .groupBy(INVOICE)
         .agg(
             F.count("*").alias("purchase_rows"),
-            F.coalesce(first_label(causes), F.lit("repeated")).alias("cause"),
+            first_label(causes, default="repeated").alias("cause"),
         )
         .where(F.col("purchase_rows") > 1)
     )
@@ -93,7 +91,7 @@ def amount_reconciliation(purchases: DataFrame, details: DataFrame) -> DataFrame
 
 def invoice_number_gaps(purchases: DataFrame) -> DataFrame:
     """The runs of numbers that are absent between two present invoices of one series."""
-    numbers = purchases.where(F.col(INVOICE).rlike(_NUMBERED_INVOICE)).select(
+    numbers = purchases.where(F.col(INVOICE).rlike(NUMBERED_INVOICE)).select(
         F.substring_index(INVOICE, "-", 1).alias("series"),
         F.substring_index(INVOICE, "-", -1).try_cast("long").alias("number"),
     )

@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_start
+from tillhouse.functions.dates import month_start, month_text
 from tillhouse.functions.numbers import MONEY, sum_money
 from tillhouse.operators.ordered import exact_quantiles
 from tillhouse.plans.gold import not_cancelled
@@ -22,7 +22,7 @@ _ALL = "ALL"
 
 
 def _customer_sales(orders: DataFrame, as_of: date) -> DataFrame:
-    return not_cancelled(orders).where(F.col("cliente_id").isNotNull() & (F.col("fecha_orden") <= as_of))
+    return not_cancelled(orders).dropna(subset=["cliente_id"]).where(F.col("fecha_orden") <= as_of)
 
 
 def customer_value(invoices: DataFrame, as_of: date) -> DataFrame:
@@ -45,7 +45,11 @@ def rfm_scores(invoices: DataFrame, as_of: date) -> DataFrame:
     cut points thus replace three rankings of the whole table.
     """
     customers = checkpoint(customer_value(invoices, as_of))
-    merits = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}
+    merits = {
+        "r_score": -F.col("recency_days"),
+        "f_score": F.col("frequency"),
+        "m_score": F.col("monetary"),
+    }
     stacked = customers.unpivot(
         [], [merit.cast(MONEY).alias(score) for score, merit in merits.items()], "score", "merit"
     )
@@ -105,7 +109,7 @@ def buyer_sketches(purchases: DataFrame) -> DataFrame:
     """One mergeable HyperLogLog sketch of the customer ids per month and channel."""
     return (
         purchases.dropna(subset=["cliente_id", "fecha_orden"])
-        .groupBy(F.substring(F.col("fecha_orden").cast("string"), 1, 7).alias("month"), "tipo_compra")
+        .groupBy(month_text("fecha_orden").alias("month"), "tipo_compra")
         .agg(
             F.count("*").alias("purchases"),
             F.hll_sketch_agg("cliente_id", _SKETCH_BITS).alias("buyers"),

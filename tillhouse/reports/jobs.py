@@ -21,7 +21,7 @@ def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def channel_payment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give sales and cancellation rates for every mix of channel, segment and payment method."""
-    return sales.channel_payment_cube(Feeds(spark, data_dir).invoices)
+    return sales.channel_payment_cube(Feeds(spark, data_dir).invoices())
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seller_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the sellers of each department by their monthly sales."""
-    return sales.seller_ranking(Feeds(spark, data_dir).invoices)
+    return sales.seller_ranking(Feeds(spark, data_dir).invoices(through="departamento"))
 
 
 def daily_sales_trend(
@@ -52,9 +52,14 @@ def product_abc(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.product_abc(feeds.purchases, feeds.details)
 
 
+def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set each product's returned units and refunds beside the units that it sold."""
+    return sales.product_returns(Feeds(spark, data_dir).details)
+
+
 def approx_invoice_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median and upper quantiles of invoice amounts per channel and department."""
-    return sales.invoice_quantiles(Feeds(spark, data_dir).invoices)
+    return sales.invoice_quantiles(Feeds(spark, data_dir).invoices(through="departamento"))
 
 
 def order_age_by_as_of(
@@ -62,7 +67,8 @@ def order_age_by_as_of(
 ) -> DataFrame:
     """Show how the backlog would age from ``as_of`` on if no order closed."""
     feeds = Feeds(spark, data_dir, as_of)
-    return orders.backlog_by_as_of(feeds.purchases, feeds.as_of, feeds.as_of + timedelta(days_ahead))
+    last = feeds.as_of + timedelta(days_ahead)
+    return orders.backlog_by_as_of(feeds.purchases, feeds.as_of, last)
 
 
 def open_order_aging(
@@ -94,15 +100,28 @@ def orders_in_transit(
     return orders.orders_in_transit(feeds.purchases, require_date(first_day), feeds.as_of)
 
 
+def daily_status_counts(
+    spark: SparkSession,
+    data_dir: str,
+    first_day: date | str = DEFAULT_FIRST_DAY,
+    as_of: date | str = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Count from the change log how many invoices were in each status at the end of every day."""
+    feeds = Feeds(spark, data_dir, as_of)
+    return orders.daily_status_counts(feeds.changes, require_date(first_day), feeds.as_of)
+
+
 def status_transition_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the moves between order statuses and measure the wait before them."""
     return orders.status_transitions(Feeds(spark, data_dir).changes)
 
 
-def customer_rfm(spark: SparkSession, data_dir: str, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
+def customer_rfm(
+    spark: SparkSession, data_dir: str, as_of: date | str = DEFAULT_AS_OF
+) -> DataFrame:
     """Score each customer on how recently, how often and for how much they buy."""
     feeds = Feeds(spark, data_dir, as_of)
-    return customers.rfm_scores(feeds.invoices, feeds.as_of)
+    return customers.rfm_scores(feeds.invoices(through="cliente_id"), feeds.as_of)
 
 
 def cohort_retention(

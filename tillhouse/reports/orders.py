@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import require_date
 from tillhouse.functions.names import spaced_name
-from tillhouse.functions.numbers import nth_smallest, sum_money, sum_or_zero, to_money
-from tillhouse.operators.daily import fill_days
+from tillhouse.functions.numbers import nth_smallest, sum_money, sum_or_zero
+from tillhouse.operators.daily import daily_balance
+from tillhouse.plans.current import line_totals
 from tillhouse.plans.dimensions import status_runs
 from tillhouse.plans.silver import age_bucket
 from tillhouse.schema import (
@@ -32,7 +33,7 @@ def backlog_by_as_of(purchases: DataFrame, first: date | str, last: date | str)
     first, last = require_date(first), require_date(last)
     if first > last:
         raise ValueError(f"the span from {first} to {last} ends before it starts")
-    per_order_date = _open_orders(purchases).dropna(subset=["fecha_orden"]).groupBy("fecha_orden").count()
+    per_order_date = _open_orders(purchases).groupBy("fecha_orden").count().dropna()
     return (
         per_order_date.withColumn("as_of", F.explode(F.sequence(F.lit(first), F.lit(last))))
         .withColumn("days", F.datediff("as_of", "fecha_orden"))
@@ -56,14 +57,9 @@ def open_order_aging(purchases: DataFrame, details: DataFrame) -> DataFrame:
         .groupBy(INVOICE, *groups)
         .agg(F.count("*").alias("copies"), F.min("fecha_orden").alias("oldest_order"))
     )
-    lines = details.groupBy(INVOICE).agg(
-        F.count("*").alias("lines"),
-        sum_or_zero(F.col("unidades")).alias("units"),
-        sum_money(to_money(F.col("subtotal"))).alias("amount"),
-    )
     copies = F.col("copies")
     return (
-        orders.join(lines, INVOICE)
+        orders.join(line_totals(details), INVOICE)
         .groupBy(*groups)
         .agg(
             F.count("*").alias("invoices"),
@@ -113,35 +109,30 @@ def delivery_lead_times(purchases: DataFrame) -> DataFrame:
 
 
 def orders_in_transit(purchases: DataFrame, first_day: date, last_day: date) -> DataFrame:
-    """Per department and day: orders shipped, delivered, and still on their way that evening.
-
-    A shipment counts +1 and a delivery -1, and the running sum gives the orders in transit, so no
-    order is joined to the days that it travels.
-    """
+    """Per department and day: orders shipped, delivered, and still on their way that evening."""
     status, shipped, delivered = map(F.col, ("estado", "fecha_envio", "fecha_entrega"))
     trips = purchases.groupBy("departamento", status, shipped, delivered).count()
     is_travelling = (status == SCHEDULED) & shipped.isNotNull() & delivered.isNull()
     has_arrived = (status == DELIVERED) & (delivered >= shipped)
     orders = F.col("count")
-    events = F.array(
+    ends_of_trip = F.array(
         F.struct(shipped.alias("on"), orders.alias("change")),
         F.struct(delivered.alias("on"), (-orders).alias("change")),
     )
-    on, change = F.col("on"), F.col("change")
-    in_span = on.between(first_day, last_day)
-    daily = (
-        trips.where(is_travelling | has_arrived)
-        .select("departamento", F.inline(events))
-        .groupBy("departamento", F.greatest(F.least(on, F.lit(last_day)), F.lit(first_day)).alias("day"))
-        .agg(
-            sum_or_zero(F.when(in_span & (change > 0), change)).alias("shipped"),
-            sum_or_zero(F.when(in_span & (change < 0), -change)).alias("delivered"),
-            sum_or_zero(F.when(on <= last_day, change)).alias("in_transit"),
-        )
+    events = trips.where(is_travelling | has_arrived).select("departamento", F.inline(ends_of_trip))
+    daily = daily_balance(events, ["departamento"], first_day, last_day)
+    return daily.toDF("departamento", "day", "shipped", "delivered", "in_transit")
+
+
+def daily_status_counts(changes: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """Per status and day: the invoices that entered it, left it, and were in it that evening."""
+    move = F.array(
+        F.struct("estado", F.lit(1).alias("change")),
+        F.struct(F.col("previous_status").alias("estado"), F.lit(-1).alias("change")),
     )
-    so_far = Window.partitionBy("departamento").orderBy("day")
-    every_day = fill_days(daily, ["departamento"], first_day, last_day)
-    return every_day.withColumn("in_transit", F.sum("in_transit").over(so_far))
+    events = status_runs(changes).rows.select(F.to_date("changed_at").alias("on"), F.inline(move))
+    daily = daily_balance(events.dropna(), ["estado"], first_day, last_day)
+    return daily.toDF("estado", "day", "entered", "exited", "invoices")
 
 
 def status_transitions(changes: DataFrame) -> DataFrame:

@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
+from tillhouse.functions.labels import look_up
 from tillhouse.functions.numbers import is_positive
 from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.ordered import exact_quantiles
+from tillhouse.operators.ordered import MEDIAN, exact_quantiles
 from tillhouse.quality.anomalies import mark_price_outliers
 from tillhouse.schema import SOURCE_FILE
 from tillhouse.sources.storage import checkpoint, materialize
@@ -20,19 +19,23 @@ from tillhouse.sources.storage import checkpoint, materialize
 MAX_MATRIX_MONTHS = 120
 
 
-def _sold_lines(details: DataFrame) -> DataFrame:
-    return details.where(
-        F.col("producto").isNotNull() & (F.col("unidades") > 0) & is_positive(F.col("subtotal"))
+def _product_sales(details: DataFrame, by: Column | str) -> DataFrame:
+    """The ``lines``, ``units`` and money ``paid`` per product and ``by``, without returns."""
+    is_sale = (F.col("unidades") > 0) & is_positive(F.col("subtotal"))
+    return (
+        details.where(F.col("producto").isNotNull() & is_sale)
+        .groupBy("producto", by)
+        .agg(
+            F.count("*").alias("lines"),
+            F.sum("unidades").alias("units"),
+            F.sum("subtotal").alias("paid"),
+        )
     )
 
 
 def offer_performance(details: DataFrame) -> DataFrame:
     """Each offer's prices and quantities, as an index of the same products' sales without offer."""
-    sales = (
-        _sold_lines(details)
-        .groupBy("producto", "oferta_id")
-        .agg(F.count("*").alias("lines"), F.sum("unidades").alias("units"), F.sum("subtotal").alias("paid"))
-    )
+    sales = _product_sales(details, by="oferta_id")
     lines, units, paid, offer = map(F.col, ("lines", "units", "paid", "oferta_id"))
     product = Window.partitionBy("producto")
     regular = {
@@ -40,6 +43,8 @@ def offer_performance(details: DataFrame) -> DataFrame:
         "regular_quantity": F.max(F.when(offer.isNull(), units / lines)).over(product),
     }
     is_compared = F.col("regular_price").isNotNull()
+    compared_paid = F.sum(F.when(is_compared, paid))
+    compared_units = F.sum(F.when(is_compared, units))
     at_regular_price = F.sum(units * F.col("regular_price"))
     at_regular_quantity = F.sum(lines * F.col("regular_quantity"))
     return (
@@ -51,19 +56,21 @@ def offer_performance(details: DataFrame) -> DataFrame:
             F.count("*").alias("products"),
             F.sum(units).alias("units"),
             F.sum(F.when(is_compared, lines).otherwise(0)).alias("compared_lines"),
-            F.try_divide(F.sum(F.when(is_compared, paid)), at_regular_price).alias("price_index"),
-            F.try_divide(F.sum(F.when(is_compared, units)), at_regular_quantity).alias("units_index"),
+            F.try_divide(compared_paid, at_regular_price).alias("price_index"),
+            F.try_divide(compared_units, at_regular_quantity).alias("units_index"),
         )
     )
 
 
 def retailer_prices(details: DataFrame) -> DataFrame:
     """The lowest and highest of the retailers' median regular prices per product and month."""
-    regular = details.where(
-        F.col("producto").isNotNull() & F.col("oferta_id").isNull() & is_positive(F.col("precio_unitario"))
-    ).withColumn("month", month_start("received_at"))
+    is_regular = F.col("oferta_id").isNull() & is_positive(F.col("precio_unitario"))
+    regular = details.where(F.col("producto").isNotNull() & is_regular)
     medians = exact_quantiles(
-        regular, ["producto", "month", SOURCE_FILE], "precio_unitario", {"price": Fraction(1, 2)}
+        regular.withColumn("month", month_start("received_at")),
+        ["producto", "month", SOURCE_FILE],
+        "precio_unitario",
+        {"price": MEDIAN},
     )
     return (
         medians.groupBy("producto", "month")
@@ -87,14 +94,13 @@ def price_index(
     levels, and a month's level is its sales over what they would have cost at base prices.
     """
     lines = mark_price_outliers(details, ["unidades", "subtotal", "received_at"])
-    sales = checkpoint(
-        _sold_lines(lines.where(~F.col("is_outlier")))
-        .groupBy("producto", month_start("received_at").alias("month"))
-        .agg(F.count("*").alias("lines"), F.sum("unidades").alias("units"), F.sum("subtotal").alias("paid"))
-    )
+    month = month_start("received_at").alias("month")
+    sales = checkpoint(_product_sales(lines.where(~F.col("is_outlier")), by=month))
     months = checkpoint(
         sales.groupBy("month").agg(
-            F.sum("lines").alias("lines"), F.count("*").alias("products"), F.sum("paid").alias("paid")
+            F.sum("lines").alias("lines"),
+            F.count("*").alias("products"),
+            F.sum("paid").alias("paid"),
         )
     )
     calendar = months.select("month", "paid").orderBy("month").take(max_matrix_months + 1)
@@ -105,10 +111,11 @@ def price_index(
     else:
         leveled = months.join(_levels_by_joins(sales, iterations), "month")
     first_level = leveled.where(F.col("month") == calendar[0].month).select("level").scalar()
-    return leveled.select("month", "lines", "products", (F.col("level") / first_level).alias("price_index"))
+    index = (F.col("level") / first_level).alias("price_index")
+    return leveled.select("month", "lines", "products", index)
 
 
-def _levels_by_matrix(sales: DataFrame, calendar: list, iterations: int):
+def _levels_by_matrix(sales: DataFrame, calendar: list[Row], iterations: int) -> Column:
     """Both steps are linear in 1 / level, so one pass over the products serves all iterations.
 
     Entry (m, k) of the matrix is what month k's sales add to month m's cost at base prices.
@@ -132,7 +139,7 @@ def _levels_by_matrix(sales: DataFrame, calendar: list, iterations: int):
     levels = np.ones(len(place))
     for _ in range(iterations):
         levels = paid / (matrix @ (1 / levels))
-    return F.get(F.lit(levels.tolist()), F.array_position(F.lit(list(place)), F.col("month")).cast("int") - 1)
+    return look_up(F.col("month"), dict(zip(place, levels.tolist())))
 
 
 def _levels_by_joins(sales: DataFrame, iterations: int) -> DataFrame:
@@ -145,5 +152,6 @@ def _levels_by_joins(sales: DataFrame, iterations: int) -> DataFrame:
             .agg((F.sum(F.col("paid") / F.col("level")) / F.sum("units")).alias("base_price"))
         )
         level = F.sum("paid") / F.sum(F.col("units") * F.col("base_price"))
-        levels = materialize(sales.join(base_prices, "producto").groupBy("month").agg(level.alias("level")))
+        priced = sales.join(base_prices, "producto")
+        levels = materialize(priced.groupBy("month").agg(level.alias("level")))
     return levels

@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.labels import first_label
-from tillhouse.functions.numbers import MONEY, sum_money
+from tillhouse.functions.numbers import MONEY, sum_money, sum_or_zero, to_money
+from tillhouse.functions.text import is_filled
 from tillhouse.operators.daily import fill_days
-from tillhouse.operators.ordered import OrderedGroups, exact_quantiles
+from tillhouse.operators.ordered import MEDIAN, OrderedGroups, exact_quantiles
 from tillhouse.plans.gold import not_cancelled, weighted_fact
 from tillhouse.schema import CANCELLED, INVOICE
 from tillhouse.sources.storage import checkpoint
 
 # The shares of all sales, in percent, at which classes A and B end.
 _ABC_LIMITS = {"A": 80, "B": 95}
-_QUANTILES = {"p50": Fraction(1, 2), "p90": Fraction(9, 10), "p99": Fraction(99, 100)}
+_QUANTILES = {"p50": MEDIAN, "p90": Fraction(9, 10), "p99": Fraction(99, 100)}
 # A double keeps fifteen digits, two of which are cents.
 _MAX_AMOUNT_IN_DOUBLE = 10**13
 
@@ -53,11 +54,17 @@ def channel_payment_cube(invoices: DataFrame) -> DataFrame:
     """
     groups = ("tipo_compra", "tipo_cliente", "metodo_pago")
     is_cancelled = F.col("estado") == CANCELLED
-    totals = invoices.cube(*groups).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
+    # The cube copies each row eight times, so a customer's invoices are summed before that.
+    customers = invoices.groupBy(*groups, "cliente_id").agg(
         F.count("*").alias("invoices"),
         F.count_if(is_cancelled).alias("cancelled"),
         sum_money(F.when(~is_cancelled, F.col("amount"))).alias("amount"),
+    )
+    totals = customers.cube(*groups).agg(
+        F.grouping_id().cast("int").alias("rolled_up"),
+        F.sum("invoices").alias("invoices"),
+        F.sum("cancelled").alias("cancelled"),
+        _total_amount(),
         F.count_distinct("cliente_id").alias("customers"),
     )
     rate = (F.col("cancelled") / F.col("invoices")).alias("cancel_rate")
@@ -95,11 +102,12 @@ def seller_ranking(invoices: DataFrame) -> DataFrame:
     peers = Window.partitionBy("month", "departamento")
     career = Window.partitionBy("departamento", "vendedor").orderBy("month")
     sold_last_month = F.lag("month").over(career) == F.add_months("month", -1)
+    change = amount - F.lag(amount).over(career)
     return sellers.withColumns(
         {
             "seller_rank": F.rank().over(peers.orderBy(amount.desc())),
             "share": F.try_divide(amount.cast("double"), F.sum(amount).over(peers).cast("double")),
-            "amount_change": F.when(sold_last_month, amount - F.lag(amount).over(career)).cast(MONEY),
+            "amount_change": F.when(sold_last_month, change).cast(MONEY),
         }
     )
 
@@ -129,7 +137,8 @@ def daily_trend(
 
 def product_abc(purchases: DataFrame, details: DataFrame) -> DataFrame:
     """Class the products with positive sales as A, B or C by the share sold ahead of them."""
-    sales = weighted_fact(not_cancelled(purchases), details.dropna(subset=["producto"]), [], ["producto"])
+    lines = details.dropna(subset=["producto"])
+    sales = weighted_fact(not_cancelled(purchases), lines, [], ["producto"])
     amount, so_far, total = map(F.col, ("amount", "so_far", "total"))
     products = sales.groupBy("producto").agg(_total_amount()).where(amount > 0)
     ranked = (
@@ -137,13 +146,31 @@ def product_abc(purchases: DataFrame, details: DataFrame) -> DataFrame:
         .numbered("position")
         .running_total(amount, "so_far", total_as="total")
     )
-    classes = [(name, (so_far - amount) * 100 < total * limit) for name, limit in _ABC_LIMITS.items()]
+    ahead = so_far - amount
+    classes = [(name, ahead * 100 < total * limit) for name, limit in _ABC_LIMITS.items()]
     return ranked.rows.select(
         "producto",
         "position",
         "amount",
         (so_far.cast("double") / total.cast("double")).alias("cumulative_share"),
-        F.coalesce(first_label(classes), F.lit("C")).alias("abc_class"),
+        first_label(classes, default="C").alias("abc_class"),
+    )
+
+
+def product_returns(details: DataFrame) -> DataFrame:
+    """The units sold and returned of each product that has returns, which are negative lines."""
+    units, amount = F.col("unidades").cast("long"), to_money(F.col("subtotal"))
+    return (
+        details.where(is_filled(F.col("producto")))
+        .groupBy("producto")
+        .agg(
+            sum_or_zero(F.when(units > 0, units)).alias("sold_units"),
+            sum_or_zero(F.when(units < 0, -units)).alias("returned_units"),
+            F.count_if(units < 0).alias("return_lines"),
+            sum_money(F.when(units < 0, -amount)).alias("refunds"),
+        )
+        .where(F.col("return_lines") > 0)
+        .withColumn("return_rate", F.try_divide("returned_units", "sold_units"))
     )
 
 

@@ -11,6 +11,9 @@ INVOICE = "factura"
 LOAD_TIME = "fecha_carga"
 SOURCE_FILE = "nombre_archivo"
 
+# A well-formed invoice: a series, a dash and a number.
+NUMBERED_INVOICE = r"\A[A-Za-z0-9]+-[0-9]{1,18}\z"
+
 # Sales channels, as stored in tipo_compra.
 IN_STORE = "Presencial"
 ONLINE = "Online"

@@ -50,10 +50,12 @@ class KeyedTable:
         columns = snapshot.columns
         patch_schema = snapshot.withColumns(_patch_columns(0, removed=False)).schema
         patches = self.spark.read.schema(patch_schema).parquet(*map(self._folder, versions[1:]))
-        untouched = join_lookup(snapshot, patches.select(self.key).distinct(), self.key, "left_anti")
+        patched_keys = patches.select(self.key).distinct()
+        untouched = join_lookup(snapshot, patched_keys, self.key, "left_anti")
         if len(versions) > 2:
             newest = patches.groupBy(self.key).agg(F.max(_VERSION).alias("_newest"))
-            patches = join_lookup(patches, newest, self.key).where(F.col(_VERSION) == F.col("_newest"))
+            is_newest = F.col(_VERSION) == F.col("_newest")
+            patches = join_lookup(patches, newest, self.key).where(is_newest)
         return union_feeds(untouched, patches.where(~F.col(_REMOVED))).select(*columns)
 
     def replace(self, rows: DataFrame) -> None:
@@ -72,8 +74,8 @@ class KeyedTable:
         number = self._next_number()
         patch = rows.withColumns(_patch_columns(number, removed=False))
         if removed_keys is not None:
-            removals = removed_keys.select(self.key).withColumns(_patch_columns(number, removed=True))
-            patch = union_feeds(patch, removals)
+            removals = removed_keys.select(self.key)
+            patch = union_feeds(patch, removals.withColumns(_patch_columns(number, removed=True)))
         self._commit(patch, _PATCH, number)
         if len(self._current_versions()[1:]) > self.max_patches:
             self.replace(self.read())

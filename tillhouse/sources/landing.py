@@ -53,7 +53,7 @@ class FileFeed:
         """The column that a header field or key fills."""
         name = spaced_name_column(raw_name) if self.separator else camel_name_column(raw_name)
         renamed = [(new, name == old) for old, new in self.renames.items()]
-        return F.coalesce(first_label(renamed), name) if renamed else name
+        return first_label(renamed, default=name) if renamed else name
 
 
 # The naming rules mangle the sale id's acronym, each in its own way.
@@ -148,7 +148,7 @@ def _with_status(files: DataFrame, feed: FileFeed) -> DataFrame:
     if feed.exact_header:
         faults.append(("header_mismatch", names != F.lit(list(feed.fields))))
     named = evaluate_once(files, names=F.transform("raw_names", feed.column_name))
-    return named.withColumn("status", F.coalesce(first_label(faults), F.lit(OK)))
+    return named.withColumn("status", first_label(faults, default=OK))
 
 
 def _with_header(files: DataFrame, header: Column, feed: FileFeed) -> DataFrame:

@@ -54,7 +54,8 @@ def trace_parse_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_parse_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every raw ship and delivery date becomes."""
-    values = _distinct_values(Feeds(spark, data_dir).raw_purchases, ["fecha_envio", "fecha_entrega"])
+    purchases = Feeds(spark, data_dir).raw_purchases
+    values = _distinct_values(purchases, ["fecha_envio", "fecha_entrega"])
     parsed = dates.parse_date_formats(F.col(_RAW), schema.LOGISTICS_DATE_FORMATS)
     return values.withColumn("cleaned", parsed)
 
@@ -100,7 +101,8 @@ def trace_pad_to_min_width(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document number before and after its leading zeros are restored."""
     document = text.split_code(F.col("cliente_code"), "-")[1].alias("document")
     padded = text.pad_to_min_width(F.col("document"), schema.DOCUMENT_MIN_LENGTH, "0")
-    return _distinct_rows(Feeds(spark, data_dir).raw_purchases, document).withColumn("padded", padded)
+    documents = _distinct_rows(Feeds(spark, data_dir).raw_purchases, document)
+    return documents.withColumn("padded", padded)
 
 
 def trace_classify_identifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +149,9 @@ def trace_read_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.read_table(spark, Feeds(spark, data_dir).path("purchase_details"))
 
 
-def trace_overwrite_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def trace_overwrite_table(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """A copy of the in-store feed under ``output``, which replaces any earlier copy."""
     path = f"{storage.output_folder(spark, output)}/store_purchases"
     return storage.overwrite_table(Feeds(spark, data_dir).table("store_purchases"), path)
@@ -155,7 +159,8 @@ def trace_overwrite_table(spark: SparkSession, data_dir: str, output: str | None
 
 def trace_stringify_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed online feed as text."""
-    return frames.stringify_columns(Feeds(spark, data_dir).table("online_purchases"), ["received_at"])
+    online = Feeds(spark, data_dir).table("online_purchases")
+    return frames.stringify_columns(online, keep=["received_at"])
 
 
 def trace_tag_source(spark: SparkSession, data_dir: str) -> DataFrame:
