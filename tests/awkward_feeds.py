@@ -9,31 +9,51 @@ import json
 import random
 from datetime import date, datetime, timedelta
 
+from tillhouse.functions.file_text import BYTE_ORDER_MARK
+
 STORE_HEADER = (
     "VentaID;Factura;Fecha Orden;Fecha Entrega;Fecha Envio;Estado;Cliente Code;Tipo Cliente;"
     "Nombres;Apellidos;Vendedor;Departamento;Metodo Pago"
 )
-DETAIL_HEADER = "Detalle ID|Factura|Oferta ID|Categoria|Subcategoria|Producto|Unidades|Precio Unitario"
+DETAIL_HEADER = (
+    "Detalle ID|Factura|Oferta ID|Categoria|Subcategoria|Producto|Unidades|Precio Unitario"
+)
 STORE_LINE = "1;F1-1;2025-06-10;12/06/2025;11-06-25;2;7-123;minorista;ana;paz;Luis;Lima;Efectivo"
 DETAIL_LINE = "1|F1-1||Hogar|Cocina|Olla A1|2|10.50"
 
 _INVOICES = [f"F{series}-{number}" for series in (1, 2) for number in range(1, 120, 2)]
-_ODD_INVOICES = [None, "", "  ", " f1-1 ", "F1-001", "\tF1-3", "F1-", "F3-999999999999999999", "F3-0"]
-_INTEGERS = [None, "", "n/a", " 2 ", "3.9", "-1", "0", "007", ".5", "1e3", "2147483647", "2147483648"]
+_ODD_INVOICES = [
+    None, "", "  ", " f1-1 ", "F1-001", "\tF1-3", "F1-", "F3-999999999999999999", "F3-0",
+]
+_INTEGERS = [
+    None, "", "n/a", " 2 ", "3.9", "-1", "0", "007", ".5", "1e3", "2147483647", "2147483648",
+]
+_USUAL_PRICES = ["10.50", "10.5", "12.345", "9.99"]
 _PRICES = [
-    None, "", "19,90", "$5", "0.00", "-2.5", "1e3", "NaN", "Infinity", "2.675", "1.005", "1e15", "1e300",
-    "0.004", " 7.5\t",
+    None, "", "19,90", "$5", "0.00", "-2.5", "1e3", "NaN", "Infinity", "2.675", "1.005", "1e15",
+    "1e300", "0.004", " 7.5\t",
 ]
 _PRODUCTS = [f"Olla A{number}" for number in range(12)]
 _ODD_PRODUCTS = [None, "", " ", " Olla A1 ", "OLLA A1", "Ñandú 🎁", "Olla A1 " + "y tapa " * 400]
 _SURNAMES = ["Núñez Paredes", "NUÑEZ PAREDES ", "Núñez Parede", "Nunez  Paredez", "O'brien-paz"]
 _CODES = [
-    None, "", "7", "7-", "x-1", "-5", " 8 - 123 -z", "9-10123456789", "10-20123456789", "11-30123456789",
-    "12-ABCDEFGH", "1-0", "1-0", "1-0",
+    None, "", "7", "7-", "x-1", "-5", " 8 - 123 -z", "9-10123456789", "10-20123456789",
+    "11-30123456789", "12-ABCDEFGH", "1-0", "1-0", "1-0",
 ]
-_DAYS = [date(2023, 12, 30), date(2024, 1, 1), date(2024, 3, 5), date(2025, 1, 31), date(2025, 6, 8)]
+_DAYS = [
+    date(2023, 12, 30), date(2024, 1, 1), date(2024, 3, 5), date(2025, 1, 31), date(2025, 6, 8),
+]
+_ODD_LATER_DATES = [None, None, None, "", "31/02/2025", "2025-06-01", "05-06-98", "1/6/2025"]
 _MOMENTS = [datetime(2024, 12, 31, 18), datetime(2025, 3, 9, 2, 30), datetime(2025, 5, 18)]
 
+# Invoices that are spelt differently on the two sides, and lines whose values can be repaired.
+_MISSPELT_PURCHASES = [{"factura": invoice} for invoice in ("F7-1\xa0", "F72", "F7-11")]
+_MISSPELT_LINES = [
+    {"factura": "F7-1", "unidades": "2 und", "precio_unitario": "S/. 4.50"},
+    {"factura": "F7-2", "unidades": "-1 UNIDAD", "precio_unitario": "1,000"},
+    {"factura": "F71-1", "unidades": "1", "precio_unitario": "1,5"},
+]
+
 
 class _Maker(random.Random):
     def mostly(self, usual, odd: list):
@@ -48,19 +68,34 @@ class _Maker(random.Random):
     def later_date(self, day: date) -> str | None:
         later = day + timedelta(self.randint(-1, 12))
         text = later.strftime(self.choice(["%d/%m/%Y", " %d-%m-%y "]))
-        return self.mostly(text, [None, None, None, "", "31/02/2025", "2025-06-01", "05-06-98", "1/6/2025"])
+        return self.mostly(text, _ODD_LATER_DATES)
+
+    def customer_code(self, customer: int) -> str:
+        """Now and then a customer shows the next customer's document."""
+        return f"{customer}-{customer + self.choice([0] * 9 + [1])}"
+
+    def line_invoice(self) -> str | None:
+        usual = "F0-0" if self.random() < 0.35 else self.invoice()
+        return self.mostly(usual, ["F9-1", "F9-2", "F2-1"])
+
+    def changed_invoice(self) -> str | None:
+        return self.mostly(self.choice(_INVOICES[:40]), [*_ODD_INVOICES, "F9-1"])
+
+    def file_path(self) -> str:
+        return f"detalles/{self.choice('ab')}/{self.choice(['Norte', 'Sur', 'Año Uno'])}.csv"
 
     def purchase(self) -> dict:
         day = self.choice(_DAYS) + timedelta(self.choice([0, 0, 1, 2, 7, 14, 21, 28, 35]))
+        odd_days = [None, "", "2025-02-31", "2025-6-1", f" {day}", "1900-01-01"]
         customer = self.randint(20, 60)
         return {
             "venta_id": self.mostly(str(self.randint(1, 2)), _INTEGERS),
             "factura": self.invoice(),
-            "fecha_orden": self.mostly(str(day), [None, "", "2025-02-31", "2025-6-1", f" {day}", "1900-01-01"]),
+            "fecha_orden": self.mostly(str(day), odd_days),
             "fecha_entrega": self.later_date(day),
             "fecha_envio": self.later_date(day),
             "estado": self.mostly(self.choice("1233455555"), _INTEGERS),
-            "cliente_code": self.mostly(f"{customer}-{customer + self.choice([0] * 9 + [1])}", _CODES),
+            "cliente_code": self.mostly(self.customer_code(customer), _CODES),
             "tipo_cliente": self.mostly("Minorista", [None, "", " mayorista", "MINORISTA"]),
             "nombres": self.mostly("ana maría", [None, "", " ", "ANA-LUCÍA "]),
             "apellidos": self.mostly(self.choice(_SURNAMES), [None, ""]),
@@ -82,21 +117,21 @@ class _Maker(random.Random):
     def line(self) -> dict:
         return {
             "detalle_id": self.mostly(str(self.randint(1, 6)), _INTEGERS),
-            "factura": self.mostly("F0-0" if self.random() < 0.35 else self.invoice(), ["F9-1", "F9-2", "F2-1"]),
+            "factura": self.line_invoice(),
             "oferta_id": self.choice([None] * 8 + ["1", "2.0", "N/A"]),
             "categoria": self.mostly(self.choice(["Hogar", "Moda"]), [None, "", " Hogar", "HOGAR"]),
             "subcategoria": self.mostly("Cocina", [None, "", "Baño "]),
             "producto": self.mostly(self.choice(_PRODUCTS), _ODD_PRODUCTS),
             "unidades": self.mostly(self.choice("123"), _INTEGERS),
-            "precio_unitario": self.mostly(self.choice(["10.50", "10.5", "12.345", "9.99"]), _PRICES),
-            "file_path": f"detalles/{self.choice('ab')}/{self.choice(['Norte', 'Sur', 'Año Uno'])}.csv",
+            "precio_unitario": self.mostly(self.choice(_USUAL_PRICES), _PRICES),
+            "file_path": self.file_path(),
             "received_at": self.moment(),
         }
 
     def change(self, change_id: int) -> dict:
         return {
             **self.purchase(),
-            "factura": "F0-0" if change_id % 3 == 0 else self.mostly(self.choice(_INVOICES[:40]), _ODD_INVOICES + ["F9-1"]),
+            "factura": "F0-0" if change_id % 3 == 0 else self.changed_invoice(),
             "change_id": change_id + self.choice([0, 2**33]),
             "change_type": self.choice("IUUUUDDd"),
             "changed_at": self.moment() + timedelta(seconds=self.choice([0, 0, 59, 61])),
@@ -118,11 +153,13 @@ def csv_texts(header: str, line: str, separator: str) -> list[str]:
     names, fields = header.split(separator), line.split(separator)
     quoted = separator.join(f'"{field}"' for field in [f"a{separator}b", "", *fields[2:]])
     swapped = [separator.join([*row[:-2], row[-1], row[-2]]) for row in (names, fields)]
-    plain = _lines(header, line, line, " \t", "", separator.join(fields[:2]), line + separator * 2, quoted)
+    short, long = separator.join(fields[:2]), line + separator * 2
+    plain = _lines(header, line, line, " \t", "", short, long, quoted)
+    windows = _lines("", header.upper(), line, "", f" {line} ", separator * 3, header, end="\r\n")
     return [
         plain,
         plain,
-        "﻿" + _lines("", header.upper(), line, "", f" {line} ", separator * 3, header, end="\r\n"),
+        BYTE_ORDER_MARK + windows,
         _lines(separator.join(f'"{name}"' for name in names)) + line,
         _lines(*swapped),
         _lines(header + separator + "Nro. Caja", line + separator + "4", line),
@@ -133,20 +170,27 @@ def csv_texts(header: str, line: str, separator: str) -> list[str]:
         _lines(header.replace(separator, ","), line.replace(separator, ",")),
         _lines(header),
         "",
-        "﻿ \r\n\n",
+        BYTE_ORDER_MARK + " \r\n\n",
     ]
 
 
 def json_texts() -> list[str]:
     """Documents of every kind that the online feed can hold."""
-    order = {"VentaID": 2, "Factura": " f1-1", "FechaOrden": "2025-06-14", "Estado": 1, "Nombres": 'é "1" \\'}
-    rich = {**order, "Estado": "5", "Apellidos": "", "Nombres": None, "Cupones": [1], "Recojo": {"Piso": 2}}
+    order = {
+        "VentaID": 2, "Factura": " f1-1", "FechaOrden": "2025-06-14", "Estado": 1,
+        "Nombres": 'é "1" \\',
+    }
+    rich = {
+        **order, "Estado": "5", "Apellidos": "", "Nombres": None, "Cupones": [1],
+        "Recojo": {"Piso": 2},
+    }
+    respelt = {"VentaId": 3.5, "factura": "F1-1", "Fecha_Envio": "01/06/2025", "EsRegalo": True}
     whole = json.dumps([order, rich, {}, order], indent=2)
     return [
         whole,
         whole,
-        "﻿" + json.dumps(order, ensure_ascii=False),
-        json.dumps([{"VentaId": 3.5, "factura": "F1-1", "Fecha_Envio": "01/06/2025", "EsRegalo": True}]),
+        BYTE_ORDER_MARK + json.dumps(order, ensure_ascii=False),
+        json.dumps([respelt]),
         json.dumps([order, {"fechaOrden": "2025-01-01"}]),
         "[]",
         whole[:-20],
@@ -176,10 +220,13 @@ def awkward_tables() -> dict[str, list[dict]]:
     """The same seven tables on every call."""
     make = _Maker(7)
     detail_texts = csv_texts(DETAIL_HEADER, DETAIL_LINE, "|")
+    in_store = make.with_repeats([make.purchase() for _ in range(160)])
+    online = make.with_repeats([make.online_purchase() for _ in range(100)])
+    lines = make.with_repeats([make.line() for _ in range(1200)])
     return {
-        "store_purchases": make.with_repeats([make.purchase() for _ in range(160)]),
-        "online_purchases": make.with_repeats([make.online_purchase() for _ in range(100)]),
-        "purchase_details": make.with_repeats([make.line() for _ in range(1200)]),
+        "store_purchases": in_store + _MISSPELT_PURCHASES,
+        "online_purchases": online,
+        "purchase_details": lines + _MISSPELT_LINES,
         "purchase_changes": make.with_repeats([make.change(number) for number in range(200)]),
         "store_files": file_rows(csv_texts(STORE_HEADER, STORE_LINE, ";"), "Presencial.csv"),
         "online_files": file_rows(json_texts(), "Online.json"),

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -31,8 +33,9 @@ def write_feeds(folder: Path, tables: Mapping[str, list[dict]], part: int = 0) -
         fields = (column.split() for column in ddl.split(", "))
         schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in fields)
         rows = [{**_NEVER_NULL, **row} for row in tables.get(table, [])]
-        (folder / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{table}.parquet/{part}.parquet")
+        table_folder = folder / f"{table}.parquet"
+        table_folder.mkdir(parents=True, exist_ok=True)
+        pq.write_table(pa.Table.from_pylist(rows, schema), table_folder / f"{part}.parquet")
     return str(folder)
 
 
@@ -115,3 +118,10 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str | Path) -> Non
 def rows_of(df: DataFrame) -> list[tuple]:
     """A result as plain tuples in a fixed order."""
     return sorted(map(tuple, df.collect()), key=_sort_key)
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan, as ``explain("formatted")`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()

@@ -26,12 +26,12 @@ def exact(sql: str, data_dir: str) -> list[tuple]:
 
 
 def test_heavy_keys(spark, data_dir):
-    counts = {
-        (column, value): count
-        for column, value, count in exact(
-            "SELECT c, v, count(*) FROM {{lines}} UNPIVOT (v FOR c IN (factura, producto)) GROUP BY ALL", data_dir
-        )
-    }
+    counted = exact(
+        """SELECT name, value, count(*)
+        FROM {{lines}} UNPIVOT (value FOR name IN (factura, producto)) GROUP BY ALL""",
+        data_dir,
+    )
+    counts = {(column, value): count for column, value, count in counted}
     total = Feeds(spark, data_dir).raw_details.count()
     found = {(row[0], row[1]): row for row in quality.heavy_join_keys(spark, data_dir).collect()}
     assert {key for key, count in counts.items() if count >= 0.005 * total} <= found.keys()
@@ -42,7 +42,8 @@ def test_heavy_keys(spark, data_dir):
 
 def test_distinct_customers(spark, data_dir):
     truth = exact(
-        """SELECT coalesce(month, 'ALL') m, coalesce(tipo_compra, 'ALL') t, count(*), count(DISTINCT cliente_id)
+        """SELECT coalesce(month, 'ALL') m, coalesce(tipo_compra, 'ALL') t,
+            count(*), count(DISTINCT cliente_id)
         FROM (SELECT *, strftime(fecha_orden, '%Y-%m') AS month FROM {{purchases}})
         WHERE cliente_id IS NOT NULL AND month IS NOT NULL GROUP BY CUBE (month, tipo_compra)""",
         data_dir,
@@ -56,28 +57,34 @@ def test_distinct_customers(spark, data_dir):
 def test_invoice_quantiles(spark, data_dir):
     amounts = defaultdict(list)
     for *group, amount in exact(
-        "SELECT tipo_compra, departamento, amount FROM {{invoice_totals}} WHERE estado <> 'Cancelado' ORDER BY amount",
+        """SELECT tipo_compra, departamento, amount FROM {{invoice_totals}}
+        WHERE estado <> 'Cancelado' ORDER BY amount""",
         data_dir,
     ):
         amounts[tuple(group)].append(amount)
     result = reports.approx_invoice_quantiles(spark, data_dir).collect()
-    assert {row[:2]: row.invoices for row in result} == {group: len(all_) for group, all_ in amounts.items()}
+    sizes = {group: len(members) for group, members in amounts.items()}
+    assert {row[:2]: row.invoices for row in result} == sizes
     for row in result:
         for fraction, estimate in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             first = max(1, math.floor((fraction - 0.01) * row.invoices))
-            assert estimate in amounts[row[:2]][first - 1 : math.ceil((fraction + 0.01) * row.invoices)]
+            last = math.ceil((fraction + 0.01) * row.invoices)
+            assert estimate in amounts[row[:2]][first - 1 : last]
 
 
 def test_audit_sample_is_exact_in_size_even_and_repeatable(spark, spread_spark, data_dir):
     strata = defaultdict(list)
-    for *stratum, invoice in exact("SELECT tipo_compra, estado, factura FROM {{latest_purchases}} ORDER BY 3", data_dir):
+    for *stratum, invoice in exact(
+        "SELECT tipo_compra, estado, factura FROM {{latest_purchases}} ORDER BY factura", data_dir
+    ):
         strata[tuple(stratum)].append(invoice)
     sample = rows_of(quality.stratified_audit_sample(spark, data_dir))
     for stratum, invoices in strata.items():
         drawn = {row[0] for row in sample if row[1:3] == stratum and row[4] == len(invoices)}
         assert len(drawn) == math.ceil(len(invoices) / 50) and drawn <= set(invoices)
         if len(drawn) >= 200:
-            assert 0.35 <= len(drawn.intersection(invoices[: len(invoices) // 2])) / len(drawn) <= 0.65
+            from_lower_half = drawn.intersection(invoices[: len(invoices) // 2])
+            assert 0.35 <= len(from_lower_half) / len(drawn) <= 0.65
 
     shuffled = Feeds(spread_spark, data_dir).latest_purchases.repartition(7)
     assert rows_of(audit_sample(shuffled)) == sample

@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import frame, rows_of
 from tillhouse.operators import frames
-from tillhouse.operators.daily import fill_days
+from tillhouse.operators.daily import daily_balance, fill_days
 from tillhouse.operators.latest import latest_rows
 
 
@@ -30,7 +30,8 @@ def test_stringify_keeps_nulls_and_odd_names(spark):
 def test_tag_and_stamp(spark):
     at = datetime(2025, 6, 16, 12)
     tagged = frames.tag_source(frame(spark, [(1,), (2,)], "a int"), "channel", "Online")
-    assert rows_of(frames.stamp_load_time(tagged, "at", at)) == [(1, "Online", at), (2, "Online", at)]
+    stamped = frames.stamp_load_time(tagged, "at", at)
+    assert rows_of(stamped) == [(1, "Online", at), (2, "Online", at)]
     assert frames.stamp_load_time(tagged, "at").select("at").distinct().count() == 1
 
 
@@ -56,13 +57,28 @@ def test_counts_and_previews_of_short_tables(spark):
 
 
 def test_the_latest_row_wins_whole_and_ties_go_to_the_greatest(spark):
-    rows = [("a", 1, "z", 9.0), ("a", 2, None, 1.0), ("b", 1, None, 5.0), ("b", 1, "x", 1.0), ("b", 1, "x", 2.0)]
+    rows = [
+        ("a", 1, "z", 9.0), ("a", 2, None, 1.0),
+        ("b", 1, None, 5.0), ("b", 1, "x", 1.0), ("b", 1, "x", 2.0),
+    ]
     df = frame(spark, rows, "key string, at int, label string, value double")
-    assert rows_of(latest_rows(df, ["key"], ["at"], "n")) == [("a", 2, None, 1.0, 2), ("b", 1, "x", 2.0, 3)]
+    latest = latest_rows(df, ["key"], ["at"], "n")
+    assert rows_of(latest) == [("a", 2, None, 1.0, 2), ("b", 1, "x", 2.0, 3)]
 
 
 def test_fill_days_gives_every_group_the_whole_span(spark):
     day = [date(2024, 2, 27 + offset) for offset in range(3)]
-    daily = frame(spark, [("a", day[1], 5), (None, day[0], 1), (None, day[2], 2)], "key string, day date, n int")
+    rows = [("a", day[1], 5), (None, day[0], 1), (None, day[2], 2)]
+    daily = frame(spark, rows, "key string, day date, n int")
     filled = fill_days(daily, ["key"], day[0], day[2]).orderBy("key", "day")
     assert [row.n for row in filled.collect()] == [1, 0, 2, 0, 5, 0]
+
+
+def test_a_balance_starts_from_earlier_events_and_ignores_later_ones(spark):
+    day = [date(2024, 1, number) for number in range(1, 6)]
+    rows = [("a", day[0], 3), ("a", day[2], 1), ("a", day[2], -2), ("a", day[4], 9), ("b", None, 1)]
+    events = frame(spark, rows, "key string, on date, change int")
+    assert rows_of(daily_balance(events, ["key"], day[1], day[2])) == [
+        ("a", day[1], 0, 0, 3), ("a", day[2], 1, 2, 2),
+        ("b", day[1], 0, 0, 0), ("b", day[2], 0, 0, 0),
+    ]

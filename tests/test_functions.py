@@ -29,16 +29,17 @@ CASES = {
         "1\x00": None, None: None,
     }),
     "lenient_double": (numbers.lenient_double, "a string", {
-        " 19.9 ": 19.9, "1e3": 1000.0, "-.5E+1": -5.0, "5.": 5.0, "Infinity": INF, "-Infinity": -INF,
-        "1e999": INF, "19,90": None, "$5": None, "5d": None, "0x1p3": None, "": None, "e3": None,
-        None: None,
+        " 19.9 ": 19.9, "1e3": 1000.0, "-.5E+1": -5.0, "5.": 5.0, "Infinity": INF,
+        "-Infinity": -INF, "1e999": INF, "19,90": None, "$5": None, "5d": None, "0x1p3": None,
+        "": None, "e3": None, None: None,
     }),
     "line_amount": (numbers.line_amount, "a int, b double", {
         (3, 2.5): 7.5, (-1, 2.5): -2.5, (None, 2.5): None, (3, None): None,
     }),
     "to_money": (numbers.to_money, "a double", {
         2.675: Decimal("2.68"), -2.675: Decimal("-2.68"), 1.005: Decimal("1.01"),
-        1.0049999: Decimal("1.00"), 1e15: Decimal("1e15"), 1.1e15: 0, INF: 0, float("nan"): 0, None: 0,
+        1.0049999: Decimal("1.00"), 1e15: Decimal("1e15"), 1.1e15: 0, INF: 0, float("nan"): 0,
+        None: 0,
     }),
     "parse_date": (lambda a: dates.parse_date(a, schema.ORDER_DATE_FORMAT), "a string", {
         "2025-06-01": date(2025, 6, 1), "1500-02-28": date(1500, 2, 28), "2025-02-31": None,
@@ -63,6 +64,9 @@ CASES = {
     "normalize_code": (text.normalize_code, "a string", {
         " f-1 ": "F-1", "ñ": "Ñ", "  ": "", None: None,
     }),
+    "plain_label": (text.plain_label, "a string", {
+        "\xa0Pago mixto\t ": "PAGO MIXTO", "": "", None: None,
+    }),
     "title_case": (text.title_case, "a string", {
         " mARÍA  josé ": "María  José", "ana-maría": "Ana-maría", "o'brien": "O'brien", None: None,
     }),
@@ -106,7 +110,9 @@ def test_labels_are_spelt_exactly():
     assert schema.AGE_LABELS == ("[0 – 3 días]", "[4 – 7 días]", "[más de 8 días]")
 
 
-@pytest.mark.parametrize("value", ["2025-6-1", "20250616", "2025-02-31", "", None, datetime(2025, 6, 1)])
+@pytest.mark.parametrize(
+    "value", ["2025-6-1", "20250616", "2025-02-31", "", None, datetime(2025, 6, 1)]
+)
 def test_a_date_parameter_must_be_a_real_date(value):
     with pytest.raises(ValueError):
         dates.require_date(value)
@@ -139,10 +145,11 @@ def test_both_forms_of_a_naming_rule_agree(spark, in_python, in_spark, expected)
 def test_split_fields_reads_back_what_a_csv_writer_writes(spark):
     chance = random.Random(1)
     pieces = ["a", " ", "|", '"', "\\", "$1", "é"]
-    rows = [
-        ["".join(chance.choices(pieces, k=chance.randint(0, 4))) for _ in range(chance.randint(2, 5))]
-        for _ in range(500)
-    ]
+
+    def field() -> str:
+        return "".join(chance.choices(pieces, k=chance.randint(0, 4)))
+
+    rows = [[field() for _ in range(chance.randint(2, 5))] for _ in range(500)]
     rows.append(["|" * 100_000, '"' * 100_000])
     written = io.StringIO()
     csv.writer(written, delimiter="|", lineterminator="\n").writerows(rows)
@@ -165,10 +172,12 @@ def python_objects(document: str) -> list[dict] | None:
 def test_json_objects_agrees_with_a_strict_parser_on_damaged_documents(spark):
     # A made-up document, and copies of it corrupted on purpose at every place.
     whole = '[{"a": 12.50, "b": "x \\" 1, \\\\", "c": null}, {"d": -1E+3, "e": "\\u00e9", "f": 0}]'
-    damaged = [whole[:at] + junk + whole[at + cut :] for at in range(len(whole) + 1)
-               for junk, cut in [("", 1), ("0", 0), (",", 0), ('"', 0), ("]", 0), ("}", 1), ("-", 0)]]
+    harms = [("", 1), ("0", 0), (",", 0), ('"', 0), ("]", 0), ("}", 1), ("-", 0)]
+    places = range(len(whole) + 1)
+    damaged = [whole[:at] + junk + whole[at + cut :] for at in places for junk, cut in harms]
     long_text = json.dumps({"a": 'x"' * 200_000, "b": 1})
-    documents = [whole, long_text, '{"a": 1}', '{"a": 1}, {"a": 2}', "{1: 2}", '{"a": NaN}', *damaged]
+    bare_objects = ['{"a": 1}', '{"a": 1}, {"a": 2}', "{1: 2}", '{"a": NaN}']
+    documents = [whole, long_text, *bare_objects, *damaged]
     parsed = evaluate(spark, file_text.json_objects, documents, "a string")
     assert parsed[0][0]["a"] == "12.50"
     assert dict(zip(documents, parsed)) == {text: python_objects(text) for text in documents}

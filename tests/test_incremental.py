@@ -36,11 +36,11 @@ def test_merges_survive_disorder_replays_and_a_crash(spark, awkward_dir, tmp_pat
     store = FactStore(spark, str(tmp_path))
     store.reset(feeds.latest_purchases, details)
 
+    def patch_only_the_fact(table, *args, patch=KeyedTable.patch, **kwargs):
+        (patch if table == store.table else crash)(table, *args, **kwargs)
+
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patch = KeyedTable.patch
-        patched.setattr(
-            KeyedTable, "patch", lambda table, *args, **kwargs: (patch if table == store.table else crash)(table, *args, **kwargs)
-        )
+        patched.setattr(KeyedTable, "patch", patch_only_the_fact)
         store.merge(late, details)
     store.merge(late, details)
     store.merge(early, details)
@@ -54,12 +54,16 @@ def test_merges_survive_disorder_replays_and_a_crash(spark, awkward_dir, tmp_pat
 
 def test_backfill_rewrites_only_the_months_of_late_rows(spark, tmp_path):
     early, late = datetime(2025, 5, 31, 23, 59), datetime(2025, 6, 1)
-    orders = [("A", "2025-01-05", early), ("B", "2025-02-05", early), ("C", None, late), ("D", "2025-04-05", late)]
-    lines = [("A", early), ("B", early), ("B", late), ("C", early), ("E", late)]
-    data_dir = write_feeds(tmp_path / "feeds", {
-        "store_purchases": [dict(zip(("factura", "fecha_orden", "received_at"), row)) for row in orders],
-        "purchase_details": [dict(zip(("factura", "received_at"), row)) for row in lines],
-    })
+    orders = [
+        {"factura": "A", "fecha_orden": "2025-01-05", "received_at": early},
+        {"factura": "B", "fecha_orden": "2025-02-05", "received_at": early},
+        {"factura": "C", "fecha_orden": None, "received_at": late},
+        {"factura": "D", "fecha_orden": "2025-04-05", "received_at": late},
+    ]
+    arrivals = [("A", early), ("B", early), ("B", late), ("C", early), ("E", late)]
+    lines = [{"factura": invoice, "received_at": moment} for invoice, moment in arrivals]
+    tables = {"store_purchases": orders, "purchase_details": lines}
+    data_dir = write_feeds(tmp_path / "feeds", tables)
     feeds, path = Feeds(spark, data_dir), tmp_path / "fact"
     on_time = ~backfill.received_since(late)
     backfill.store_by_month(feeds.purchases.where(on_time), feeds.details.where(on_time), str(path))
@@ -68,7 +72,8 @@ def test_backfill_rewrites_only_the_months_of_late_rows(spark, tmp_path):
     for _ in range(2):
         fact = backfill.backfill(feeds.purchases, feeds.details, str(path), late)
     assert january and files_under(path / "order_month=2025-01") == january
-    assert rows_of(backfill.rows_by_month(fact, "n")) == [("2025-01", 1), ("2025-02", 2), ("sin_fecha", 1)]
+    months = rows_of(backfill.rows_by_month(fact, "n"))
+    assert months == [("2025-01", 1), ("2025-02", 2), ("sin_fecha", 1)]
     assert_matches_sql(fact.drop(LOAD_TIME, backfill.MONTH), statement("gold_fact"), data_dir)
 
 
@@ -87,7 +92,8 @@ def test_no_file_loads_twice_after_a_crash_or_a_repeat(spark, awkward_dir, tmp_p
     manifest = loader.manifest().drop("digest")
     assert_matches_sql(manifest, statement("incremental_file_ingest"), awkward_dir)
     loaded = manifest.agg(F.sum("rows_loaded")).first()[0]
-    assert loader.bronze().count() == read_table(spark, f"{tmp_path}/bronze_details").count() == loaded
+    assert loader.bronze().count() == loaded
+    assert read_table(spark, f"{tmp_path}/bronze_details").count() == loaded
 
 
 def test_valid_and_quarantined_rows_add_up_to_the_input(spark, awkward_dir, tmp_path):

@@ -30,7 +30,8 @@ def data_dir(request) -> str:
 
 def test_cancellation_risk(spark, data_dir):
     invoices = table("SELECT * FROM {{latest_purchases}} WHERE fecha_orden IS NOT NULL", data_dir)
-    earlier = invoices[(invoices.fecha_orden < CUTOFF) & invoices.estado.isin(["Cancelado", "Entregado"])]
+    is_closed = invoices.estado.isin(["Cancelado", "Entregado"])
+    earlier = invoices[(invoices.fecha_orden < CUTOFF) & is_closed]
     scored = jobs.cancellation_risk(spark, data_dir).toPandas()
     assert sorted(scored.factura) == sorted(invoices[invoices.fecha_orden >= CUTOFF].factura)
 
@@ -47,8 +48,9 @@ def test_cancellation_risk(spark, data_dir):
 
 def test_delivery_days(spark, data_dir):
     usual = table(
-        """SELECT median(fecha_entrega - fecha_orden) FROM {{latest_purchases}} WHERE estado = 'Entregado'
-        AND fecha_orden < DATE '2025-03-01' AND fecha_entrega - fecha_orden BETWEEN 0 AND 60""",
+        """SELECT median(fecha_entrega - fecha_orden) FROM {{latest_purchases}}
+        WHERE estado = 'Entregado' AND fecha_orden < DATE '2025-03-01'
+            AND fecha_entrega - fecha_orden BETWEEN 0 AND 60""",
         data_dir,
     ).iloc[0, 0]
     timed = jobs.delivery_days_estimate(spark, data_dir).toPandas().dropna()
@@ -60,7 +62,8 @@ def test_delivery_days(spark, data_dir):
 def test_order_models_ignore_outcomes_and_cope_without_examples(spark, awkward_dir, model, top):
     invoices = Feeds(spark, awkward_dir).latest_purchases
     status = F.when(F.col("fecha_orden") >= CUTOFF, "Creado").otherwise(F.col("estado"))
-    honest, blind = (rows_of(model(df, CUTOFF)) for df in (invoices, invoices.withColumn("estado", status)))
+    honest = rows_of(model(invoices, CUTOFF))
+    blind = rows_of(model(invoices.withColumn("estado", status), CUTOFF))
     assert [row[2] for row in honest] == pytest.approx([row[2] for row in blind], abs=1e-4)
     untrained = rows_of(model(invoices, date(1800, 1, 1)))
     assert honest and all(0 <= row[2] <= top for row in honest + untrained)
@@ -68,25 +71,29 @@ def test_order_models_ignore_outcomes_and_cope_without_examples(spark, awkward_d
 
 def test_segments(spark, data_dir):
     customers = jobs.customer_segments(spark, data_dir).toPandas()
-    points = np.log1p(customers[["recency_days", "frequency", "monetary"]].astype(float).clip(lower=0))
+    measures = customers[["recency_days", "frequency", "monetary"]].astype(float)
+    points = np.log1p(measures.clip(lower=0))
     points = (points - points.mean()) / points.std(ddof=0)
     centres = points.groupby(customers.segment).mean()
     distances = ((points.to_numpy()[:, None] - centres.to_numpy()) ** 2).sum(axis=2)
     assert list(centres.index) == [0, 1, 2, 3, 4] and centres.monetary.is_monotonic_increasing
     assert (distances.argmin(axis=1) == customers.segment).mean() >= 0.95
-    assert distances[np.arange(len(points)), customers.segment].sum() <= 0.45 * (points**2).to_numpy().sum()
+    to_own_centre = distances[np.arange(len(points)), customers.segment]
+    assert to_own_centre.sum() <= 0.45 * (points**2).to_numpy().sum()
 
 
 def test_segments_of_fewer_points_than_segments(spark):
     rows = [(1, 5, 1, -3), (2, 5, 1, 0), (3, 5, 9, 100)]
-    customers = frame(spark, rows, "cliente_id int, recency_days int, frequency long, monetary long")
+    ddl = "cliente_id int, recency_days int, frequency long, monetary long"
+    customers = frame(spark, rows, ddl)
     assert [row[-1] for row in rows_of(segments.customer_segments(customers))] == [0, 0, 1]
     assert rows_of(segments.customer_segments(customers.where("cliente_id = 1"))) == [(*rows[0], 0)]
 
 
 def bought_and_recommended(spark, data_dir):
     sales = table(
-        """SELECT DISTINCT cliente_id, producto, fecha_orden < DATE '2025-03-01' AS is_history FROM {{sales}}
+        """SELECT DISTINCT cliente_id, producto, fecha_orden < DATE '2025-03-01' AS is_history
+        FROM {{sales}}
         WHERE cliente_id IS NOT NULL AND fecha_orden IS NOT NULL AND producto <> ''""",
         data_dir,
     )
@@ -123,19 +130,24 @@ def test_recommendations_run_out_and_ignore_later_orders(spread_spark, awkward_d
     feeds = Feeds(spread_spark, awkward_dir)
     earlier = feeds.purchases.where(F.col("fecha_orden") < CUTOFF)
     blind = recommendations.recommend_products(earlier, feeds.details, CUTOFF)
-    assert set(rows_of(blind)) == {(who, *entry) for who, entries in lists.items() for entry in entries.items()}
+    honest = {(who, *entry) for who, entries in lists.items() for entry in entries.items()}
+    assert set(rows_of(blind)) == honest
 
 
 def test_new_product_categories(spark, data_dir):
     products = jobs.new_product_categories(spark, data_dir).toPandas()
     expected = table(
-        """WITH l AS (SELECT producto, nullif(categoria, '') AS c, received_at FROM {{lines}} WHERE producto <> '')
+        """WITH l AS (
+            SELECT producto, nullif(categoria, '') AS c, received_at
+            FROM {{lines}} WHERE producto <> ''
+        )
         SELECT producto, first(c ORDER BY c IS NULL, n DESC, c) AS stated
         FROM (SELECT producto, c, count(*) AS n, min(received_at) AS seen FROM l GROUP BY ALL)
         GROUP BY producto HAVING min(seen) >= DATE '2025-01-01'""",
         data_dir,
     )
-    assert dict(zip(products.producto, products.stated_categoria)) == dict(zip(expected.producto, expected.stated))
+    found = dict(zip(products.producto, products.stated_categoria))
+    assert found == dict(zip(expected.producto, expected.stated))
     assert products.predicted_categoria.notna().all()
     stated = products.dropna()
     assert (stated.stated_categoria == stated.predicted_categoria).mean() >= 0.9
@@ -143,47 +155,67 @@ def test_new_product_categories(spark, data_dir):
 
 def test_demand_forecast(spark, large_sample_dir):
     demand = table(
-        """SELECT categoria, fecha_orden AS day, CAST(sum(unidades) AS BIGINT) AS units FROM {{sales}}
-        WHERE unidades > 0 AND categoria IS NOT NULL
+        """SELECT categoria, fecha_orden AS day, CAST(sum(unidades) AS BIGINT) AS units
+        FROM {{sales}} WHERE unidades > 0 AND categoria IS NOT NULL
             AND fecha_orden BETWEEN DATE '2024-01-01' AND DATE '2025-06-01' GROUP BY ALL""",
         large_sample_dir,
     )
     history = demand[demand.day <= date(2025, 5, 4)]
     recent_mean = history[history.day > date(2025, 4, 6)].groupby("categoria").units.sum() / 28
-    result = jobs.demand_forecast(spark, large_sample_dir).toPandas().merge(demand, "left", ["categoria", "day"])
+    forecasts = jobs.demand_forecast(spark, large_sample_dir).toPandas()
+    result = forecasts.merge(demand, "left", ["categoria", "day"])
     assert dict(result.groupby("categoria").day.nunique()) == dict.fromkeys(history.categoria, 28)
     assert (result.actual_units == result.units.fillna(0)).all()
     naive = result.categoria.map(recent_mean).fillna(0)
-    assert (result.actual_units - result.forecast_units).abs().sum() < (result.actual_units - naive).abs().sum()
+    error = (result.actual_units - result.forecast_units).abs().sum()
+    assert error < (result.actual_units - naive).abs().sum()
 
 
 def test_the_forecast_ignores_what_came_after_its_history(spark, awkward_dir):
     feeds, end = Feeds(spark, awkward_dir), date(2024, 3, 20)
-    forecasts = [
-        rows_of(forecast.forecast_demand(purchases, feeds.details, date(2024, 1, 1), end, 28).drop("actual_units"))
-        for purchases in (feeds.purchases, feeds.purchases.where(F.col("fecha_orden") <= end))
-    ]
-    assert forecasts[0] == forecasts[1] and all(0 <= row[2] < float("inf") for row in forecasts[0])
+
+    def forecast_from(purchases) -> list[tuple]:
+        days = forecast.forecast_demand(purchases, feeds.details, date(2024, 1, 1), end, 28)
+        return rows_of(days.drop("actual_units"))
+
+    honest = forecast_from(feeds.purchases)
+    assert honest == forecast_from(feeds.purchases.where(F.col("fecha_orden") <= end))
+    assert all(0 <= row[2] < float("inf") for row in honest)
 
 
 def test_planted_oddities_get_the_highest_scores(spark, tmp_path):
-    usual = {"tipo_cliente": "Minorista", "departamento": "Lima", "vendedor": "Eva", "metodo_pago": "Efectivo"}
-    odd_purchases = {"seller": {"vendedor": "Luis"}, "payment": {"metodo_pago": "Vales"}, "gap": {"vendedor": None}}
-    odd_lines = {"amount": {"precio_unitario": "9000"}, "units": {"unidades": "90", "precio_unitario": "0.1"}, "offers": {"oferta_id": "3"}}
+    usual_purchase = {
+        "tipo_cliente": "Minorista",
+        "departamento": "Lima",
+        "vendedor": "Eva",
+        "metodo_pago": "Efectivo",
+    }
+    usual_line = {"unidades": "1", "precio_unitario": "9"}
+    odd_purchases = {
+        "seller": {"vendedor": "Luis"},
+        "payment": {"metodo_pago": "Vales"},
+        "gap": {"vendedor": None},
+    }
+    odd_lines = {
+        "amount": {"precio_unitario": "9000"},
+        "units": {"unidades": "90", "precio_unitario": "0.1"},
+        "offers": {"oferta_id": "3"},
+    }
     invoices = [*odd_purchases, *odd_lines, *map(str, range(200))]
-    data_dir = write_feeds(tmp_path, {
-        "store_purchases": [{**usual, "factura": name, **odd_purchases.get(name, {})} for name in invoices],
-        "purchase_details": [
-            {"factura": name, "unidades": "1", "precio_unitario": "9", **odd_lines.get(name, {})} for name in invoices
-        ],
-    })
+
+    def rows(usual: dict, odd: dict) -> list[dict]:
+        return [{**usual, "factura": name, **odd.get(name, {})} for name in invoices]
+
+    purchases, lines = rows(usual_purchase, odd_purchases), rows(usual_line, odd_lines)
+    data_dir = write_feeds(tmp_path, {"store_purchases": purchases, "purchase_details": lines})
     scores = jobs.suspicious_purchase_scores(spark, data_dir)
     assert scores.count() == len(invoices)
     flagged = scores.where("score > 1").select(F.lower("factura"), "main_reason")
-    assert rows_of(flagged) == [(trait, trait) for trait in ("amount", "offers", "payment", "seller", "units")]
+    traits = ("amount", "offers", "payment", "seller", "units")
+    assert rows_of(flagged) == [(trait, trait) for trait in traits]
 
 
-def test_product_names_are_consolidated_without_merging_products(spark, tmp_path):
+def test_product_names_are_consolidated_without_merging_products(spark, spread_spark, tmp_path):
     kettle, pan = "Tetera Ñandú K10", "Tetera Ñandú K11"
     expected = {
         kettle: (kettle, "canonical", 20),
@@ -201,4 +233,6 @@ def test_product_names_are_consolidated_without_merging_products(spark, tmp_path
     }
     names = [name for name, (*_, lines) in expected.items() for _ in range(lines)] + [None, " "]
     data_dir = write_feeds(tmp_path, {"purchase_details": [{"producto": name} for name in names]})
-    assert {row[0]: row[1:] for row in rows_of(matching.product_name_consolidation(spark, data_dir))} == expected
+    for session in (spark, spread_spark):
+        mapping = rows_of(matching.product_name_consolidation(session, data_dir))
+        assert {row[0]: row[1:] for row in mapping} == expected

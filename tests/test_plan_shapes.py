@@ -6,57 +6,66 @@ import re
 
 import pytest
 
+from tests.support import plan_of
 from tillhouse.catalog import all_jobs
 from tillhouse.feeds import Feeds
 from tillhouse.plans import bronze, gold, silver
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(df) -> str:
-        df.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 def columns_read(plan: str) -> set[str]:
     return set(re.findall(r"(\w+):", ",".join(re.findall(r"ReadSchema: struct<(.*)>", plan))))
 
 
-def test_bronze_and_silver_neither_shuffle_nor_call_python(spark, sample_dir, plan_of):
+def test_bronze_and_silver_neither_shuffle_nor_call_python(spark, sample_dir):
     inputs = Feeds(spark, sample_dir).raw_inputs
-    purchases = silver.silver_purchases(bronze.landed_purchases(inputs.store, inputs.online), "2025-06-16")
+    landed = bronze.landed_purchases(inputs.store, inputs.online)
+    purchases = silver.silver_purchases(landed, "2025-06-16")
     for layer in (purchases, silver.silver_details(bronze.landed_details(inputs.details))):
         assert not re.search("Exchange|Python|Arrow", plan_of(layer))
 
 
-def test_each_document_is_parsed_once(spark, sample_dir, plan_of):
+def test_each_document_is_parsed_once(spark, sample_dir):
     inputs = Feeds(spark, sample_dir).raw_inputs
-    assert plan_of(bronze.landed_purchases(inputs.store, inputs.online)).count("from_json(") == 1
+    plan = plan_of(bronze.landed_purchases(inputs.store, inputs.online))
+    assert plan.count("from_json(") == 1 and plan.count('$1"$2"') == 1
 
 
-def test_the_fact_reads_only_the_columns_it_needs(spread_spark, sample_dir, plan_of):
+def test_the_fact_reads_only_the_columns_it_needs(spread_spark, sample_dir):
     feeds = Feeds(spread_spark, sample_dir)
     plan = plan_of(gold.gold_fact(feeds.purchases, feeds.details))
-    assert not columns_read(plan) & {"nota", "fecha_entrega", "oferta_id", "file_path", "received_at"}
-    assert len(re.findall(r"hashpartitioning\(factura#\d+, _salt", plan)) == 2
+    unused = {"nota", "fecha_entrega", "oferta_id", "file_path", "received_at"}
+    assert not columns_read(plan) & unused
+    assert len(re.findall(r"hashpartitioning\(_salt#\d+, factura", plan)) == 2
 
 
-def test_counting_the_layers_reads_only_invoices_and_joins_nothing(spark, sample_dir, plan_of):
+def test_counting_the_layers_reads_only_invoices_and_joins_nothing(spark, sample_dir):
     plan = plan_of(all_jobs()["layer_row_counts"](spark, sample_dir))
     assert columns_read(plan) == {"factura"} and "Join" not in plan
 
 
 @pytest.mark.parametrize("name", ["latest_purchases", "latest_details", "duplicate_invoices"])
-def test_repeats_are_reduced_before_the_shuffle(spread_spark, sample_dir, plan_of, name):
+def test_repeats_are_reduced_before_the_shuffle(spread_spark, sample_dir, name):
     plan = plan_of(all_jobs()[name](spread_spark, sample_dir))
     assert "partial_max" in plan and "Window" not in plan
 
 
 @pytest.mark.parametrize(
     "name",
-    ["basket_pairs", "similar_customer_names", "daily_sales_trend", "orders_in_transit", "customer_rfm"],
+    [
+        "basket_pairs", "similar_customer_names", "daily_sales_trend", "orders_in_transit",
+        "customer_rfm", "invoice_customer_versions",
+    ],
 )
-def test_no_join_pairs_everything_with_everything(spread_spark, awkward_dir, plan_of, name):
-    assert not re.search("CartesianProduct|NestedLoop", plan_of(all_jobs()[name](spread_spark, awkward_dir)))
+def test_no_join_pairs_everything_with_everything(spread_spark, awkward_dir, name):
+    plan = plan_of(all_jobs()[name](spread_spark, awkward_dir))
+    assert not re.search("CartesianProduct|NestedLoop", plan)
+
+
+def test_the_preview_shuffles_only_counts_per_invoice(spread_spark, sample_dir):
+    plan = plan_of(all_jobs()["fact_preview"](spread_spark, sample_dir))
+    assert plan.count("hashpartitioning(") == 1 and "partial_count" in plan
+
+
+def test_columns_after_the_last_needed_one_are_not_read(spark, sample_dir):
+    plan = plan_of(Feeds(spark, sample_dir).invoices(through="cliente_id"))
+    assert not columns_read(plan) & {"nombres", "apellidos", "vendedor", "departamento"}

@@ -8,7 +8,7 @@ from datetime import datetime
 import pytest
 
 from tests.awkward_feeds import awkward_tables
-from tests.support import assert_matches_sql, rows_of, write_files
+from tests.support import assert_matches_sql, rows_of, write_feeds, write_files
 from tillhouse import cli
 from tillhouse.feeds import Feeds
 from tillhouse.plain_sql import statement
@@ -24,10 +24,11 @@ def landing(tmp_path) -> list[str]:
     """The command-line options that name three landing folders."""
     tables = awkward_tables()
     feeds = {"store": "store_files", "online": "online_files", "details": "detail_files"}
-    return [f"--{name}={write_files(tmp_path / name, tables[table])}" for name, table in feeds.items()]
+    folders = {name: write_files(tmp_path / name, tables[table]) for name, table in feeds.items()}
+    return [f"--{name}={folder}" for name, folder in folders.items()]
 
 
-def test_the_command_line_rebuilds_all_layers_from_files(spark, awkward_dir, landing, tmp_path, caplog):
+def test_the_command_line_rebuilds_all_layers(spark, awkward_dir, landing, tmp_path, caplog):
     lake = tmp_path / "lake"
     with caplog.at_level(logging.INFO, "tillhouse"):
         cli.main(["refresh", *landing, f"--output={lake}", f"--as-of={AS_OF}"])
@@ -78,7 +79,8 @@ def test_a_failed_layer_is_raised_and_stops_the_later_ones(spark, awkward_dir, t
     with pytest.raises(OSError, match="lost the cluster"):
         inputs = Feeds(spark, awkward_dir).raw_inputs
         refresh.run_pipeline(spark, inputs, str(tmp_path), AS_OF, on_stored=fail_halfway)
-    assert [name for name in refresh.TABLES if (tmp_path / name).exists()] == list(refresh.TABLES[:3])
+    stored = tuple(name for name in refresh.TABLES if (tmp_path / name).exists())
+    assert stored == refresh.TABLES[:3]
 
 
 def test_a_write_error_is_raised(spark, awkward_dir, tmp_path):
@@ -104,7 +106,7 @@ def test_silver_requires_every_bronze_column(spark, awkward_dir):
             silver.silver_details(feeds.raw_details.drop(column))
 
 
-def test_further_fields_are_kept_as_columns_or_in_the_map(spark, awkward_dir, tmp_path, monkeypatch):
+def test_further_fields_are_kept_in_columns_or_a_map(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(bronze, "MAX_EXTRA_COLUMNS", 6)
     jobs.bronze_purchases(spark, awkward_dir, str(tmp_path))
     rows = [row.asDict() for row in read_table(spark, f"{tmp_path}/bronze_purchases").collect()]
@@ -112,7 +114,8 @@ def test_further_fields_are_kept_as_columns_or_in_the_map(spark, awkward_dir, tm
     in_columns = {pair for row in rows for pair in list(row.items())[15:-1]}
     assert len(rows[0]) == 15 + 6 + 1 and in_maps
     assert in_maps | in_columns >= {
-        ("nro._caja", "4"), ("método_pago", "Efectivo"), ("es_regalo", "true"), ("fecha__envio", "01/06/2025"),
+        ("nro._caja", "4"), ("método_pago", "Efectivo"), ("es_regalo", "true"),
+        ("fecha__envio", "01/06/2025"),
     }
 
 
@@ -122,3 +125,11 @@ def test_the_preview_holds_ten_whole_fact_rows(spark, awkward_dir):
     assert len(preview) == 10
     for row in preview:
         fact.remove(repr(row))
+
+
+@pytest.mark.parametrize("copies, shown", [(1, 4), (3, 10)])
+def test_the_preview_of_few_invoices_holds_all_rows_up_to_ten(spark, tmp_path, copies, shown):
+    purchases = [{"factura": invoice} for invoice in ["A"] * copies + ["no lines", None]]
+    lines = [{"factura": invoice} for invoice in ["no purchase", None] * 20 + ["a"] * 4]
+    data_dir = write_feeds(tmp_path, {"store_purchases": purchases, "purchase_details": lines})
+    assert rows_of(jobs.fact_preview(spark, data_dir).select("factura")) == [("A",)] * shown

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 from tillhouse.operators import joins
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frequent import frequent_values
@@ -27,8 +27,9 @@ def keyed(spark, keys: list, name: str):
 
 def test_join_multiplies_repeats_and_drops_nulls_and_orphans(spread_spark):
     others = [str(number) for number in range(200)]
-    headers = keyed(spread_spark, ["a"] * 2 + ["b"] * 40 + ["both"] * 9 + ["", None, "lone"] + others, "h")
-    lines = keyed(spread_spark, ["a"] * 150 + ["b"] + ["both"] * 9 + ["", None, "orphan"] + others, "l")
+    shared = ["both"] * 9 + ["", None] + others
+    headers = keyed(spread_spark, ["a"] * 2 + ["b"] * 40 + ["lone"] + shared, "h")
+    lines = keyed(spread_spark, ["a"] * 150 + ["b"] + ["orphan"] + shared, "l")
     joined = joins.join_header_lines(headers, lines, "key")
     assert joined.columns == ["key", "h", "l"]
     assert rows_of(joined) == rows_of(headers.join(lines, "key"))
@@ -39,7 +40,32 @@ def test_join_multiplies_repeats_and_drops_nulls_and_orphans(spread_spark):
 def test_salted_lookup_equals_a_plain_join(spread_spark, how):
     rows = keyed(spread_spark, ["hot"] * 90 + ["lost"] * 90 + [None] * 50 + ["cold", "other"], "r")
     lookup = keyed(spread_spark, ["hot", "hot", "cold", "unused", None], "x")
-    assert rows_of(joins.join_lookup(rows, lookup, "key", how)) == rows_of(rows.join(lookup, "key", how))
+    salted = joins.join_lookup(rows, lookup, "key", how)
+    assert rows_of(salted) == rows_of(rows.join(lookup, "key", how))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_key_may_have_several_columns(spread_spark, how):
+    keys = [("a", 1)] * 60 + [("a", None)] * 40 + [(None, 1), ("a", 2), ("b", 1)]
+    rows = frame(spread_spark, [(*key, n) for n, key in enumerate(keys)], "k string, j int, r int")
+    known = [("a", 1, "hot"), ("a", None, "never"), ("b", 1, "cold")]
+    lookup = frame(spread_spark, known, "k string, j int, x string")
+    salted = joins.join_lookup(rows, lookup, ["k", "j"], how)
+    assert rows_of(salted) == rows_of(rows.join(lookup, ["k", "j"], how))
+
+
+def test_keys_of_two_types_are_refused(spark):
+    with pytest.raises(ValueError, match="one type"):
+        joins.join_lookup(frame(spark, [], "key int"), frame(spark, [], "key long"), "key")
+
+
+def test_a_lookup_is_hashed_only_while_its_partitions_are_small(spark):
+    session = spark.newSession()
+    rows = session.range(30_000).select((F.col("id") % 7).alias("key"), "id")
+    lookup = session.range(1_000).toDF("key")
+    for limit, strategy in [("4000", "ShuffledHashJoin"), ("1000", "SortMergeJoin")]:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+        assert strategy in plan_of(joins.join_lookup(rows, lookup, "key"))
 
 
 def test_a_hot_key_is_spread_over_all_tasks(spread_spark):
@@ -47,13 +73,14 @@ def test_a_hot_key_is_spread_over_all_tasks(spread_spark):
     lines = spread_spark.range(30_000).select(key, "id")
     joined = joins.join_lookup(lines, spread_spark.range(30_000).toDF("key"), "key")
     sizes = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert joins.hot_keys(lines, "key") == [0]
+    assert list(joins.hot_keys(lines, ["key"]).values()) == [pytest.approx(1 / 3, abs=0.02)]
     assert max(sizes) < 1.35 * sum(sizes) / len(sizes)
 
 
 def test_frequent_values_stay_within_their_error_when_the_sketch_overflows(spark):
     n = F.col("id")
-    value = F.when(n % 3 == 0, "third").when(n % 20 == 1, "some").when(n % 20 == 2, None).otherwise(n.cast("string"))
+    common = F.when(n % 3 == 0, "third").when(n % 20 == 1, "some").when(n % 20 == 2, None)
+    value = common.otherwise(n.cast("string"))
     df = spark.range(0, 120_000, 1, 6).select(value.alias("v"))
     found = {row.value: row for row in frequent_values(df, ["v"], 0.02, 0.005).collect()}
     assert found.keys() == {"third", "some"}
@@ -65,8 +92,9 @@ def test_frequent_values_stay_within_their_error_when_the_sketch_overflows(spark
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_chunked_windows_equal_plain_windows(spread_spark, keys):
     chance = random.Random(2)
+    owners = ["hot"] * 12 + [None, None, "a", "z"]
     rows = [
-        (chance.choice(["hot"] * 12 + [None, None, "a", "z"]), at, chance.randint(-3, 3), chance.choice(["x", None]))
+        (chance.choice(owners), at, chance.randint(-3, 3), chance.choice(["x", None]))
         for at in range(300)
     ]
     df = frame(spread_spark, rows, "key string, at int, amount int, label string")
@@ -81,17 +109,20 @@ def test_chunked_windows_equal_plain_windows(spread_spark, keys):
     )
     whole = Window.partitionBy(*keys)
     ordered = whole.orderBy("at")
+    sums = F.sum("amount").over(ordered), F.sum("amount").over(whole)
+    places = F.row_number().over(ordered), F.count("*").over(whole)
     plain = (
-        df.select("*", F.sum("amount").over(ordered), F.sum("amount").over(whole), F.lag("label").over(ordered))
+        df.select("*", *sums, F.lag("label").over(ordered))
         .where(F.col("at").between(0, 20) | F.col("at").between(280, 300))
-        .select("*", F.row_number().over(ordered), F.count("*").over(whole), F.lead("at").over(ordered))
+        .select("*", *places, F.lead("at").over(ordered))
     )
     assert rows_of(chunked.rows) == rows_of(plain)
 
 
 def test_exact_quantiles_pick_the_ceiling_rank(spread_spark):
     chance = random.Random(3)
-    groups = {size: sorted(chance.randint(0, size) for _ in range(size)) for size in (1, 2, 10, 11, 400)}
+    sizes = (1, 2, 10, 11, 400)
+    groups = {size: sorted(chance.randint(0, size) for _ in range(size)) for size in sizes}
     rows = [(size, value) for size, values in groups.items() for value in [*values, None]]
     fractions = {"median": Fraction(1, 2), "p90": Fraction(9, 10)}
     result = exact_quantiles(frame(spread_spark, rows, "key int, v int"), ["key"], "v", fractions)
@@ -105,7 +136,8 @@ def test_components_follow_long_chains_and_hubs(spark):
     chance = random.Random(4)
     chain = chance.sample(range(1000, 2000), 150)
     links = list(zip(chain, chain[1:])) + [(500, leaf) for leaf in range(400, 600)]
-    links += [(chance.randint(-40, 40), chance.randint(-40, 40)) for _ in range(45)] + [(7000, None)]
+    links += [(chance.randint(-40, 40), chance.randint(-40, 40)) for _ in range(45)]
+    links.append((7000, None))
     reach = defaultdict(set)
     for a, b in links[:-1]:
         merged = reach[a] | reach[b] | {a, b}
@@ -124,17 +156,23 @@ def is_one_edit(a: str, b: str) -> bool:
 
 def test_one_edit_apart_finds_every_pair_once(spark):
     chance = random.Random(5)
-    texts = {(chance.choice("xy"), "".join(chance.choices("ab🎁", k=chance.randint(0, 5)))) for _ in range(250)}
-    found = one_edit_apart(frame(spark, texts, "block string, text string"), "block", "text").collect()
-    assert sorted((block, *sorted(pair)) for block, *pair in found) == [
-        (block, a, b) for (block, a), (other, b) in combinations(sorted(texts), 2) if block == other and is_one_edit(a, b)
+    texts = {
+        (chance.choice("xy"), "".join(chance.choices("ab🎁", k=chance.randint(0, 5))))
+        for _ in range(250)
+    }
+    found = one_edit_apart(frame(spark, texts, "block string, text string"), "block", "text")
+    assert sorted((block, *sorted(pair)) for block, *pair in found.collect()) == [
+        (block, a, b)
+        for (block, a), (other, b) in combinations(sorted(texts), 2)
+        if block == other and is_one_edit(a, b)
     ]
 
 
 @pytest.fixture(scope="module")
 def shop(spark):
     chance = random.Random(6)
-    sizes = [chance.randint(1, 5) for _ in range(120)] + [chance.randint(9, 30) for _ in range(14)] + [40]
+    sizes = [chance.randint(1, 5) for _ in range(120)]
+    sizes += [chance.randint(9, 30) for _ in range(14)] + [40]
     contents = [sorted(chance.sample(range(12 if size < 6 else 40), size)) for size in sizes]
     rows = [(f"b{index}", f"p{item:02d}") for index, items in enumerate(contents) for item in items]
     baskets = Baskets.of(frame(spark, rows, "basket string, name string"), 5)
@@ -143,7 +181,9 @@ def shop(spark):
 
 
 def frequent(contents, sizes) -> dict:
-    counts = Counter(subset for items in contents for size in sizes for subset in combinations(items, size))
+    counts = Counter(
+        subset for items in contents for size in sizes for subset in combinations(items, size)
+    )
     return {subset: count for subset, count in counts.items() if count >= 5}
 
 
@@ -151,11 +191,13 @@ def frequent(contents, sizes) -> dict:
 def test_frequent_pairs_are_exact_however_many_baskets_are_large(shop, block_size):
     baskets, numbers, contents = shop
     pairs = frequent_pairs(baskets, block_size).collect()
-    assert {tuple(sorted((numbers[a], numbers[b]))): n for a, b, n in pairs} == frequent(contents, [2])
+    found = {tuple(sorted((numbers[a], numbers[b]))): n for a, b, n in pairs}
+    assert found == frequent(contents, [2])
 
 
 def test_frequent_sets_are_exact(shop):
     baskets, numbers, contents = shop
-    found = {tuple(sorted(map(numbers.get, items))): n for items, n in frequent_sets(baskets, 4).collect()}
+    sets = frequent_sets(baskets, 4).collect()
+    found = {tuple(sorted(map(numbers.get, items))): n for items, n in sets}
     assert found == frequent(contents, [2, 3, 4])
     assert any(len(subset) == 4 for subset in found)

@@ -44,20 +44,25 @@ def test_json_numbers_keep_their_text_unless_types_are_inferred(spark, tmp_path)
 
 
 def test_bronze_from_plain_readers(spark, tmp_path):
-    in_store = readers.read_delimited(spark, write(tmp_path / "p.csv", "VentaID;Fecha Orden\n1;x\n"), ";")
-    online = readers.read_json_document(spark, write(tmp_path / "o.json", '{"VentaID": 2, "EsRegalo": true}'))
-    purchases = bronze.bronze_purchases(in_store, online)
+    csv_path = write(tmp_path / "p.csv", "VentaID;Fecha Orden\n1;x\n")
+    json_path = write(tmp_path / "o.json", '{"VentaID": 2, "EsRegalo": true}')
+    purchases = bronze.bronze_purchases(
+        readers.read_delimited(spark, csv_path, ";"), readers.read_json_document(spark, json_path)
+    )
     assert purchases.columns == ["venta_id", "fecha_orden", "tipo_compra", "es_regalo", LOAD_TIME]
-    assert rows_of(purchases.drop(LOAD_TIME)) == [("1", "x", "Presencial", None), ("2", None, "Online", "true")]
+    assert rows_of(purchases.drop(LOAD_TIME)) == [
+        ("1", "x", "Presencial", None), ("2", None, "Online", "true"),
+    ]
 
-    lines = readers.read_delimited(spark, write(tmp_path / "Norte.csv", "Detalle ID|Factura\n1|F\n"), "|")
-    details = bronze.bronze_details(lines).drop(LOAD_TIME)
-    assert details.first().asDict() == {"detalle_id": "1", "factura": "F", "nombre_archivo": "Norte.csv"}
+    lines_path = write(tmp_path / "Norte.csv", "Detalle ID|Factura\n1|F\n")
+    details = bronze.bronze_details(readers.read_delimited(spark, lines_path, "|")).drop(LOAD_TIME)
+    assert details.columns == ["detalle_id", "factura", "nombre_archivo"]
+    assert rows_of(details) == [("1", "F", "Norte.csv")]
 
 
 @pytest.mark.parametrize("max_whole_bytes", [10**6, 250, 0], ids=["whole", "mixed", "split"])
 @pytest.mark.parametrize("feed", FILE_FEEDS, ids=lambda feed: feed.name)
-def test_a_folder_opens_like_the_archive_of_its_files(spark, awkward_dir, tmp_path, feed, max_whole_bytes):
+def test_a_folder_opens_like_its_archive(spark, awkward_dir, tmp_path, feed, max_whole_bytes):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "200")
     folder = write_files(tmp_path, awkward_tables()[f"{feed.name}_files"])
@@ -76,14 +81,16 @@ def test_a_folder_opens_like_the_archive_of_its_files(spark, awkward_dir, tmp_pa
 def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "20000")
-    write(tmp_path / "big.csv", "\n".join([DETAIL_HEADER, *(f"{n}|F|||||1|2" for n in range(9000))]))
+    data_lines = (f"{number}|F|||||1|2" for number in range(9000))
+    write(tmp_path / "big.csv", "\n".join([DETAIL_HEADER, *data_lines]))
     lines = bronze.landed_details(open_folder(session, str(tmp_path), FILE_FEEDS[2], 1000))
     assert lines.select("detalle_id").distinct().count() == 9000
     assert lines.select(F.spark_partition_id()).distinct().count() > 5
 
 
 def test_the_last_value_of_a_repeated_key_wins(spark):
-    texts = frame(spark, [("a.json", None, '{"Estado": 1, "Estado": 2.50}')], FEED_SCHEMAS["online_files"])
+    file = ("a.json", None, '{"Estado": 1, "Estado": 2.50}')
+    texts = frame(spark, [file], FEED_SCHEMAS["online_files"])
     assert rows_of(open_texts(texts, ONLINE_FILES).records(["estado"])) == [("2.50", "a.json")]
 
 
@@ -92,7 +99,10 @@ class Number(str):
 
 
 def brute_force_profile(texts: list[str]) -> set[tuple]:
-    types = {str: "string", Number: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+    types = {
+        str: "string", Number: "number", bool: "boolean", type(None): "null", list: "array",
+        dict: "object",
+    }
     seen = defaultdict(list)
     for file, text in enumerate(texts):
         try:
@@ -103,7 +113,8 @@ def brute_force_profile(texts: list[str]) -> set[tuple]:
         if all(isinstance(entry, dict) for entry in objects):
             for key, member in (pair for entry in objects for pair in entry.items()):
                 scalar = json.dumps(member) if isinstance(member, bool) else member
-                seen[key, types[type(member)]].append((file, scalar if isinstance(scalar, str) else None))
+                shown = scalar if isinstance(scalar, str) else None
+                seen[key, types[type(member)]].append((file, shown))
     profile = set()
     for group, found in seen.items():
         files, scalars = zip(*found)
@@ -113,7 +124,9 @@ def brute_force_profile(texts: list[str]) -> set[tuple]:
 
 
 def test_json_profile_equals_a_brute_force_one(spark, sample_dir):
-    tricky = '{"A": 12.50, "a": "true", "": "[1]", "b": 1, "b": false, "c": {"d": 1, "d": 2}, "e": ""}'
+    tricky = (
+        '{"A": 12.50, "a": "true", "": "[1]", "b": 1, "b": false, "c": {"d": 1, "d": 2}, "e": ""}'
+    )
     sample = [row.file_text for row in Feeds(spark, sample_dir).texts(ONLINE_FILES).collect()]
     texts = [tricky, *json_texts(), *sample]
     table = spark.createDataFrame(file_rows(texts, "Online.json"), FEED_SCHEMAS["online_files"])

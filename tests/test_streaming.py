@@ -12,10 +12,11 @@ from tests.awkward_feeds import awkward_tables
 from tests.support import assert_same_table, rows_of, run_sql, start_selected, write_feeds
 from tests.test_jobs_match_sql import BATCH_TWINS
 from tillhouse.catalog import jobs_of
-from tillhouse.plain_sql import statement
+from tillhouse.plain_sql import expand, statement
 from tillhouse.schema import LOAD_TIME
 from tillhouse.sources.storage import read_table
 from tillhouse.streaming import jobs
+from tillhouse.streaming.runtime import Streams, file_reader, wait_for
 
 STREAMS = jobs_of("streaming")
 DELIVERIES = 3
@@ -24,9 +25,9 @@ DELIVERIES = 3
 def forget_last_commits(output: Path) -> None:
     """Make it look as if each stream died after writing a batch but before recording that."""
     for commits in output.glob("_checkpoints/*/commits"):
-        last = max((path for path in commits.iterdir() if path.name.isdigit()), key=lambda path: int(path.name))
-        last.unlink()
-        (commits / f".{last.name}.crc").unlink(missing_ok=True)
+        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
 @pytest.fixture(scope="module")
@@ -36,7 +37,8 @@ def after_restarts(request, spark, tmp_path_factory):
     def run(name: str):
         data, output = root / name / "feeds", root / name / "tables"
         for part in range(DELIVERIES):
-            write_feeds(data, {table: rows[part::DELIVERIES] for table, rows in awkward_tables().items()}, part)
+            delivery = {table: rows[part::DELIVERIES] for table, rows in awkward_tables().items()}
+            write_feeds(data, delivery, part)
             for file in data.glob(f"*/{part}.parquet"):
                 month_older = (datetime.now() - timedelta(30 * part)).timestamp()
                 os.utime(file, (month_older, month_older))
@@ -57,7 +59,10 @@ def test_restarts_and_a_replayed_batch_change_nothing(name, after_restarts, awkw
 def test_rejected_files_are_reported(spark, awkward_dir, tmp_path):
     jobs.stream_bronze_details(spark, awkward_dir, str(tmp_path))
     rejected = read_table(spark, f"{tmp_path}/rejected_detail_files").select("file_path", "status")
-    expected = f"SELECT file_path, status FROM ({statement('file_intake_check')}) WHERE feed = 'detail' AND status <> 'ok'"
+    expected = expand(
+        """SELECT file_path, status FROM {{file_intake_check}}
+        WHERE feed = 'detail' AND status <> 'ok'"""
+    )
     assert_same_table(rejected.toArrow(), run_sql(expected, awkward_dir))
 
 
@@ -77,3 +82,16 @@ def test_alerts_follow_the_clock_and_late_rows(spark, tmp_path):
     assert deliver(0, [("A", 2), ("A", 16), ("B", 9)], [("B", 16)]) == []
     assert deliver(1, [(None, 17)], []) == [("A", 2, None)]
     assert deliver(2, [("B", 1)], [("A", 16)]) == [("B", 2, day(16))]
+
+
+def test_a_failed_stream_stops_the_others_and_is_raised(spark, awkward_dir, tmp_path):
+    def fail(batch, batch_id):
+        raise OSError("disk full")
+
+    streams = Streams(spark, str(tmp_path), interval="1 second")
+    reader = file_reader(spark).schema("factura string")
+    lines = reader.parquet(f"{awkward_dir}/purchase_details.parquet")
+    healthy = streams.append(lines, "healthy")
+    with pytest.raises(Exception, match="disk full"):
+        wait_for(healthy, streams.on_batches(lines, "broken", fail))
+    assert not healthy.isActive
