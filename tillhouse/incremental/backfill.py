@@ -17,6 +17,7 @@ from tillhouse.sources.storage import overwrite_partitions, overwrite_table
 
 MONTH = "order_month"
 NO_MONTH = "sin_fecha"
+_PIECES_PER_MONTH = 16
 
 
 def order_month() -> Column:
@@ -30,8 +31,13 @@ def received_since(moment: datetime) -> Column:
 
 
 def _monthly_fact(purchases: DataFrame, details: DataFrame) -> DataFrame:
-    """Rebalancing gives each month few files, and still spreads a big month over many tasks."""
-    return gold_fact(purchases, details).withColumn(MONTH, order_month()).hint("rebalance", MONTH)
+    """Regroup the fact so that a month has few files, yet no month is left to a single task.
+
+    Adaptive execution then merges the small pieces and cuts the large ones further.
+    """
+    piece = F.spark_partition_id() % _PIECES_PER_MONTH
+    fact = gold_fact(purchases, details).withColumns({MONTH: order_month(), "_piece": piece})
+    return fact.hint("rebalance", MONTH, "_piece").drop("_piece")
 
 
 def store_by_month(purchases: DataFrame, details: DataFrame, path: str) -> DataFrame:

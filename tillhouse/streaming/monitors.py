@@ -11,13 +11,15 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.numbers import sum_money, sum_or_zero, to_money
 from tillhouse.operators.frames import union_feeds
 from tillhouse.operators.joins import join_lookup
-from tillhouse.plans.current import CHANGE_ORDER, clean_changes, last_changes
+from tillhouse.plans.current import clean_changes, last_changes
 from tillhouse.schema import INVOICE
 from tillhouse.sources.keyed_table import KeyedTable
-from tillhouse.sources.storage import materialize
 from tillhouse.streaming.runtime import Streams
 
-_STATUS_COLUMNS = (INVOICE, "estado", "fecha_orden", "dias_abierto", "grupo_dias_abierto")
+_STATUS_COLUMNS = (
+    INVOICE, "estado", "fecha_orden", "dias_abierto", "grupo_dias_abierto", "change_id",
+    "changed_at",
+)
 # The grouping ids of the rollup behind the alerts.
 _PER_ARRIVAL, _PER_INVOICE, _OVERALL = 0, 1, 3
 
@@ -31,12 +33,16 @@ def start_order_status(
     streams: Streams, raw_changes: DataFrame, as_of: date | str
 ) -> StreamingQuery:
     """Keep ``order_status_table`` current. The state remembers deletes, so none is undone."""
-    changes = clean_changes(raw_changes, as_of).select(*_STATUS_COLUMNS, *CHANGE_ORDER, "deleted")
+    changes = clean_changes(raw_changes, as_of).select(*_STATUS_COLUMNS, "deleted")
 
     def write(decided: DataFrame, batch_id: int) -> None:
-        decided = materialize(decided)
-        live = decided.where(~F.col("deleted")).select(*_STATUS_COLUMNS, "change_id", "changed_at")
-        order_status_table(streams).patch(live, removed_keys=decided.where("deleted"))
+        # Cached, or Spark would run the batch once for its upserts and again for its deletes.
+        decided.persist()
+        try:
+            live = decided.where(~F.col("deleted")).drop("deleted")
+            order_status_table(streams).patch(live, removed_keys=decided.where("deleted"))
+        finally:
+            decided.unpersist()
 
     return streams.on_updates(last_changes(changes), "order_status", write)
 
