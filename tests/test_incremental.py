@@ -8,9 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward_feeds import awkward_tables
 from tests.support import assert_matches_sql, rows_of, write_feeds
 from tillhouse.feeds import Feeds
-from tillhouse.incremental import backfill, file_ingest
+from tillhouse.incremental import file_ingest, jobs
+from tillhouse.incremental.backfill import MONTH, MonthlyFact
 from tillhouse.incremental.file_ingest import DetailLoader
 from tillhouse.incremental.merge import FactStore
 from tillhouse.plain_sql import statement
@@ -64,17 +66,38 @@ def test_backfill_rewrites_only_the_months_of_late_rows(spark, tmp_path):
     lines = [{"factura": invoice, "received_at": moment} for invoice, moment in arrivals]
     tables = {"store_purchases": orders, "purchase_details": lines}
     data_dir = write_feeds(tmp_path / "feeds", tables)
-    feeds, path = Feeds(spark, data_dir), tmp_path / "fact"
-    on_time = ~backfill.received_since(late)
-    backfill.store_by_month(feeds.purchases.where(on_time), feeds.details.where(on_time), str(path))
+    feeds, path = Feeds(spark, data_dir), tmp_path / "gold_fact_by_month"
+    on_time = "received_at < '2025-06-01'"
+    fact = MonthlyFact(spark, str(path))
+    fact.reset(feeds.purchases.where(on_time), feeds.details.where(on_time))
     january = files_under(path / "order_month=2025-01")
 
-    for _ in range(2):
-        fact = backfill.backfill(feeds.purchases, feeds.details, str(path), late)
+    def run() -> list[tuple]:
+        return rows_of(jobs.gold_month_backfill(spark, data_dir, str(tmp_path)))
+
+    assert run() == [("2025-01", 1, 1, False), ("2025-02", 1, 2, True), ("sin_fecha", 0, 1, True)]
+    assert run() == [("2025-01", 1, 1, False), ("2025-02", 2, 2, False), ("sin_fecha", 1, 1, False)]
     assert january and files_under(path / "order_month=2025-01") == january
-    months = rows_of(backfill.rows_by_month(fact, "n"))
-    assert months == [("2025-01", 1), ("2025-02", 2), ("sin_fecha", 1)]
-    assert_matches_sql(fact.drop(LOAD_TIME, backfill.MONTH), statement("gold_fact"), data_dir)
+    stored = read_table(spark, str(path)).drop(LOAD_TIME, MONTH)
+    assert_matches_sql(stored, statement("gold_fact"), data_dir)
+
+
+@pytest.mark.parametrize("name", ["purchases_upsert", "gold_merge_changes"])
+def test_a_merge_job_resumes_from_its_output(spark, awkward_dir, tmp_path, name):
+    job, tables = getattr(jobs, name), awkward_tables()
+    changes, output = tables["purchase_changes"], tmp_path / "tables"
+    data_dir = write_feeds(tmp_path / "feeds", {**tables, "purchase_changes": changes[::2]})
+    job(spark, data_dir, str(output), batches=1)
+    first_run = files_under(output)
+
+    write_feeds(tmp_path / "feeds", {"purchase_changes": changes[1::2]}, part=1)
+    assert_matches_sql(job(spark, data_dir, str(output), batches=3), statement(name), awkward_dir)
+    second_run = files_under(output)
+    assert first_run.items() < second_run.items()
+    assert all("-patch-" in str(path) for path in second_run.keys() - first_run.keys())
+
+    job(spark, data_dir, str(output), batches=1)
+    assert files_under(output) == second_run
 
 
 def test_no_file_loads_twice_after_a_crash_or_a_repeat(spark, awkward_dir, tmp_path, monkeypatch):

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_text
@@ -13,66 +13,77 @@ from tillhouse.operators.frames import union_feeds
 from tillhouse.operators.joins import join_lookup
 from tillhouse.plans.gold import gold_fact
 from tillhouse.schema import INVOICE
-from tillhouse.sources.storage import overwrite_partitions, overwrite_table
+from tillhouse.sources.storage import (
+    create_marker,
+    overwrite_partitions,
+    overwrite_table,
+    path_exists,
+    read_table,
+)
 
 MONTH = "order_month"
 NO_MONTH = "sin_fecha"
 _PIECES_PER_MONTH = 16
 
 
-def order_month() -> Column:
-    """The order date as ``yyyy-MM``, or ``NO_MONTH``."""
-    return F.coalesce(month_text("fecha_orden"), F.lit(NO_MONTH))
-
+@dataclass(frozen=True)
+class MonthlyFact:
+    """The gold fact at ``path``, with one folder per order month."""
 
-def received_since(moment: datetime) -> Column:
-    """Whether a row landed at or after a moment given, like ``received_at``, without a zone."""
-    return F.col("received_at") >= F.lit(moment.isoformat()).cast("timestamp_ntz")
+    spark: SparkSession
+    path: str
 
+    def exists(self) -> bool:
+        """Whether a first build has been completed."""
+        return path_exists(self.spark, f"{self.path}/_built")
 
-def _monthly_fact(purchases: DataFrame, details: DataFrame) -> DataFrame:
-    """Regroup the fact so that a month has few files, yet no month is left to a single task.
+    def reset(self, purchases: DataFrame, details: DataFrame) -> None:
+        """Replace the whole fact."""
+        overwrite_table(_fact_by_month(purchases, details), self.path, [MONTH])
+        create_marker(self.spark, f"{self.path}/_built")
 
-    Adaptive execution then merges the small pieces and cuts the large ones further.
-    """
-    piece = F.spark_partition_id() % _PIECES_PER_MONTH
-    fact = gold_fact(purchases, details).withColumns({MONTH: order_month(), "_piece": piece})
-    return fact.hint("rebalance", MONTH, "_piece").drop("_piece")
+    def backfill(self, purchases: DataFrame, details: DataFrame, is_late: Column) -> None:
+        """Rebuild the months that late purchases or lines affect, and touch no other.
 
+        A month is rebuilt from all its rows and swapped in whole, so a repeat adds nothing.
+        """
+        months = affected_months(purchases, details, is_late)
+        if months:
+            in_months = purchases.where(_order_month().isin(months))
+            overwrite_partitions(_fact_by_month(in_months, details), self.path, [MONTH])
 
-def store_by_month(purchases: DataFrame, details: DataFrame, path: str) -> DataFrame:
-    """Replace the whole fact, with one folder per order month."""
-    return overwrite_table(_monthly_fact(purchases, details), path, [MONTH])
+    def rows_by_month(self) -> DataFrame:
+        """The number of stored ``rows`` in each month."""
+        months = read_table(self.spark, self.path, f"{INVOICE} string, {MONTH} string")
+        return months.groupBy(MONTH).agg(F.count("*").alias("rows"))
 
 
 def affected_months(purchases: DataFrame, details: DataFrame, is_late: Column) -> list[str]:
     """The months with a fact row whose purchase or line is late. The calendar bounds the list."""
     invoices = details.groupBy(INVOICE).agg(F.bool_or(is_late).alias("has_late_line"))
-    orders = purchases.select(INVOICE, order_month().alias(MONTH), is_late.alias("is_late"))
+    orders = purchases.select(INVOICE, _order_month().alias(MONTH), is_late.alias("is_late"))
     matched = join_lookup(orders, invoices, INVOICE)
     affected = matched.where(F.col("is_late") | F.col("has_late_line"))
     return sorted(row[MONTH] for row in affected.select(MONTH).distinct().collect())
 
 
-def backfill(purchases: DataFrame, details: DataFrame, path: str, since: datetime) -> DataFrame:
-    """Rebuild the months that rows received from ``since`` on affect; return the stored fact.
+def backfill_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Set the months' row counts from before a backfill beside those after it."""
+    sides = ("rows_before", "rows_after")
+    counts = union_feeds(before.toDF(MONTH, sides[0]), after.toDF(MONTH, sides[1]))
+    months = counts.groupBy(MONTH).agg(*(sum_or_zero(F.col(side)).alias(side) for side in sides))
+    return months.withColumn("rewritten", F.col("rows_before") != F.col("rows_after"))
 
-    A month is rebuilt from all its rows and swapped in whole, so a repeat adds nothing. The other
-    months' files are not touched.
-    """
-    months = affected_months(purchases, details, received_since(since))
-    in_months = purchases.where(order_month().isin(months))
-    return overwrite_partitions(_monthly_fact(in_months, details), path, [MONTH])
 
+def _order_month() -> Column:
+    return F.coalesce(month_text("fecha_orden"), F.lit(NO_MONTH))
 
-def rows_by_month(fact: DataFrame, name: str) -> DataFrame:
-    """The number of fact rows in each month, as column ``name``."""
-    return fact.groupBy(MONTH).agg(F.count("*").alias(name))
 
+def _fact_by_month(purchases: DataFrame, details: DataFrame) -> DataFrame:
+    """Regroup the fact so that a month has few files, yet no month is left to a single task.
 
-def backfill_report(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Set the months' ``rows_before`` beside their ``rows_after``."""
-    counts = union_feeds(before, after).groupBy(MONTH).agg(
-        *(sum_or_zero(F.col(name)).alias(name) for name in ("rows_before", "rows_after"))
-    )
-    return counts.withColumn("rewritten", F.col("rows_before") != F.col("rows_after"))
+    Adaptive execution then merges the small pieces and cuts the large ones further.
+    """
+    piece = F.spark_partition_id() % _PIECES_PER_MONTH
+    fact = gold_fact(purchases, details).withColumns({MONTH: _order_month(), "_piece": piece})
+    return fact.hint("rebalance", MONTH, "_piece").drop("_piece")

@@ -1,12 +1,13 @@
-"""Jobs that replay the history in ``data_dir`` through the incremental loaders.
+"""Jobs that bring the tables under ``output`` up to date with the feeds in ``data_dir``.
 
-Each builds its starting tables under ``output``, feeds in what came later, and returns the
-stored result. In production, call the loaders themselves with each new batch.
+The first run builds the starting tables. Later runs with the same ``output`` apply only what is
+new, and change nothing if nothing is. A backlog is taken in several ``batches``, oldest first, so
+that a failure loses only the batch that it hits.
 """
 
 from __future__ import annotations
 
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,57 +17,72 @@ from tillhouse.functions.dates import require_date
 from tillhouse.incremental import backfill
 from tillhouse.incremental.file_ingest import DetailLoader
 from tillhouse.incremental.merge import FactStore, PurchaseStore, snapshot_diff
-from tillhouse.plans.silver import silver_details
 from tillhouse.schema import DEFAULT_AS_OF
 from tillhouse.sources.landing import DETAIL_FILES
-from tillhouse.sources.storage import checkpoint, output_folder, overwrite_table
+from tillhouse.sources.storage import checkpoint, output_folder
 
 
-def _in_first_half(table: DataFrame, moment: str) -> Column:
-    """Whether a row lies in the first half of the period that the table covers."""
-    first, last = F.min(moment), F.max(moment)
-    middle = table.agg((first + (last - first) / 2).cast("string")).first()[0]
-    return F.col(moment) <= F.lit(middle).cast("timestamp_ntz")
+def _batch_number(table: DataFrame, moment: str, batches: int) -> Column:
+    """In which of so many equal parts of the table's period a row lies, counted from 1."""
+    if batches < 1:
+        raise ValueError(f"expected at least one batch, got {batches}")
+    second = F.timestamp_diff("second", F.lit("1970-01-01").cast("timestamp_ntz"), moment)
+    first, last = table.agg(F.min(second), F.max(second)).first()
+    if first is None:
+        return F.lit(1)
+    return F.width_bucket(second, F.lit(first), F.lit(last + 1), batches)
 
 
-def _change_batches(feeds: Feeds) -> list[DataFrame]:
-    is_early = _in_first_half(feeds.table("purchase_changes"), "changed_at")
-    return [feeds.changes.where(is_early), feeds.changes.where(~is_early)]
+def _change_batches(feeds: Feeds, batches: int) -> list[DataFrame]:
+    number = _batch_number(feeds.changes, "changed_at", batches)
+    return [feeds.changes.where(number == batch + 1) for batch in range(batches)]
+
+
+def _purchase_store(feeds: Feeds, output: str | None) -> PurchaseStore:
+    store = PurchaseStore(feeds.spark, f"{output_folder(feeds.spark, output)}/current_purchases")
+    if not store.exists():
+        store.reset(feeds.latest_purchases)
+    return store
 
 
 def purchases_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date | str = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: date | str = DEFAULT_AS_OF,
+    batches: int = 2,
 ) -> DataFrame:
-    """Store the current purchases and merge the change log into them, in two batches."""
+    """Merge the change log into the stored purchases, which start as the latest delivered ones."""
     feeds = Feeds(spark, data_dir, as_of)
-    store = PurchaseStore(spark, f"{output_folder(spark, output)}/current_purchases")
-    store.reset(feeds.latest_purchases)
-    for batch in _change_batches(feeds):
+    store = _purchase_store(feeds, output)
+    for batch in _change_batches(feeds, batches):
         store.merge(batch)
     return store.read()
 
 
 def gold_merge_changes(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date | str = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: date | str = DEFAULT_AS_OF,
+    batches: int = 2,
 ) -> DataFrame:
-    """Store the fact of current purchases and replace only the invoices that changes touch."""
+    """Keep the stored fact current by replacing only the invoices that the change log touches."""
     feeds = Feeds(spark, data_dir, as_of)
-    root = output_folder(spark, output)
-    details = overwrite_table(silver_details(feeds.raw_details), f"{root}/silver_details")
-    store = FactStore(spark, root)
-    store.reset(feeds.latest_purchases, details)
-    for batch in _change_batches(feeds):
-        store.merge(batch, details)
+    store = FactStore(spark, f"{output_folder(spark, output)}/current_fact")
+    if not store.exists():
+        store.reset(feeds.latest_purchases, feeds.details)
+    for batch in _change_batches(feeds, batches):
+        store.merge(batch, feeds.details)
     return store.read()
 
 
 def purchase_snapshot_diff(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: date | str = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Say which invoices a merge of the change log adds, removes or changes, and how."""
+    """Merge the change log, and say which invoices that added, removed or changed, and how."""
     feeds = Feeds(spark, data_dir, as_of)
-    store = PurchaseStore(spark, f"{output_folder(spark, output)}/current_purchases")
-    store.reset(feeds.latest_purchases)
+    store = _purchase_store(feeds, output)
     before = store.read()
     store.merge(feeds.changes)
     return snapshot_diff(before, store.read())
@@ -79,24 +95,27 @@ def gold_month_backfill(
     as_of: date | str = DEFAULT_AS_OF,
     late_from: date | str = "2025-06-01",
 ) -> DataFrame:
-    """Store the fact by month as it stood before ``late_from``, then backfill the later rows."""
+    """Rewrite the months of the stored fact that rows received from ``late_from`` on affect.
+
+    Without a stored fact, it is first built from the rows received before that day.
+    """
     feeds = Feeds(spark, data_dir, as_of)
-    path = f"{output_folder(spark, output)}/gold_fact_by_month"
-    since = datetime.combine(require_date(late_from), time())
-    on_time = ~backfill.received_since(since)
-    purchases, details = feeds.purchases, feeds.details
-    first = backfill.store_by_month(purchases.where(on_time), details.where(on_time), path)
-    before = checkpoint(backfill.rows_by_month(first, "rows_before"))
-    final = backfill.backfill(purchases, details, path, since)
-    return backfill.backfill_report(before, backfill.rows_by_month(final, "rows_after"))
+    fact = backfill.MonthlyFact(spark, f"{output_folder(spark, output)}/gold_fact_by_month")
+    is_late = F.to_date("received_at") >= require_date(late_from)
+    if not fact.exists():
+        fact.reset(feeds.purchases.where(~is_late), feeds.details.where(~is_late))
+    before = checkpoint(fact.rows_by_month())
+    fact.backfill(feeds.purchases, feeds.details, is_late)
+    return backfill.backfill_report(before, fact.rows_by_month())
 
 
 def incremental_file_ingest(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 2
 ) -> DataFrame:
-    """Offer the earlier detail files to bronze, then all of them, and return the manifest."""
+    """Load each detail file into bronze unless it or its text is known; return the manifest."""
     texts = Feeds(spark, data_dir).texts(DETAIL_FILES)
-    loader = DetailLoader(spark, output_folder(spark, output))
-    loader.load(texts.where(_in_first_half(texts, "received_at")))
-    loader.load(texts)
+    loader = DetailLoader(spark, f"{output_folder(spark, output)}/detail_loads")
+    number = _batch_number(texts, "received_at", batches)
+    for batch in range(batches):
+        loader.load(texts.where(number <= batch + 1))
     return loader.manifest().drop("digest")

@@ -23,6 +23,10 @@ class PurchaseStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = KeyedTable(spark, path, INVOICE)
 
+    def exists(self) -> bool:
+        """Whether there are starting rows to merge into."""
+        return self.table.exists()
+
     def reset(self, latest_purchases: DataFrame) -> None:
         """Start over from one purchase per invoice. Any change outranks these rows."""
         unchanged = {
@@ -59,8 +63,12 @@ class FactStore:
     """The stored fact of current purchases, beside the purchases that it was made from."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.purchases = PurchaseStore(spark, f"{root}/current_purchases")
-        self.table = KeyedTable(spark, f"{root}/current_fact", INVOICE)
+        self.purchases = PurchaseStore(spark, f"{root}/purchases")
+        self.table = KeyedTable(spark, f"{root}/fact", INVOICE)
+
+    def exists(self) -> bool:
+        """Whether there is a starting fact to merge into."""
+        return self.table.exists()
 
     def reset(self, latest_purchases: DataFrame, details: DataFrame) -> None:
         """Start over from one purchase per invoice and all lines."""

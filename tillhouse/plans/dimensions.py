@@ -105,25 +105,26 @@ def product_dimension(details: DataFrame) -> DataFrame:
     )
 
 
-def status_runs(changes: DataFrame) -> OrderedGroups:
-    """The first change of each unbroken run of equal status, with its ``position`` in the log.
+def status_log(changes: DataFrame) -> OrderedGroups:
+    """Each invoice's changes in order, each once, with the status that it leaves the invoice in.
 
     An invoice may have any number of changes: its log is scanned in chunks, never by one task.
     """
     status = F.when(F.col("deleted"), DELETED_STATUS).otherwise(F.col("estado"))
     log = changes.select(INVOICE, *CHANGE_ORDER, status.alias("estado")).distinct()
-    return (
-        OrderedGroups.of(log, [INVOICE], CHANGE_ORDER)
-        .numbered("position", size_as="log_size")
-        .previous({"previous_status": "estado"})
-        .where(~F.col("estado").eqNullSafe(F.col("previous_status")))
-    )
+    return OrderedGroups.of(log, [INVOICE], CHANGE_ORDER)
+
+
+def status_moves(log: OrderedGroups) -> OrderedGroups:
+    """The changes that start a run of equal status, with the ``previous_status``, if any."""
+    with_previous = log.previous({"previous_status": "estado"})
+    return with_previous.where(~F.col("estado").eqNullSafe(F.col("previous_status")))
 
 
 def order_status_history(changes: DataFrame) -> DataFrame:
     """One period per invoice and run of equal status, without overlaps or gaps between them."""
     runs = (
-        status_runs(changes)
+        status_moves(status_log(changes).numbered("position", size_as="log_size"))
         .numbered("version")
         .following({"valid_to": "changed_at", "next_position": "position"})
     )

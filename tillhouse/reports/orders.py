@@ -12,7 +12,7 @@ from tillhouse.functions.names import spaced_name
 from tillhouse.functions.numbers import nth_smallest, sum_money, sum_or_zero
 from tillhouse.operators.daily import daily_balance
 from tillhouse.plans.current import line_totals
-from tillhouse.plans.dimensions import status_runs
+from tillhouse.plans.dimensions import status_log, status_moves
 from tillhouse.plans.silver import age_bucket
 from tillhouse.schema import (
     DELIVERED,
@@ -130,15 +130,17 @@ def daily_status_counts(changes: DataFrame, first_day: date, last_day: date) ->
         F.struct("estado", F.lit(1).alias("change")),
         F.struct(F.col("previous_status").alias("estado"), F.lit(-1).alias("change")),
     )
-    events = status_runs(changes).rows.select(F.to_date("changed_at").alias("on"), F.inline(move))
+    moves = status_moves(status_log(changes)).rows
+    events = moves.select(F.to_date("changed_at").alias("on"), F.inline(move))
     daily = daily_balance(events.dropna(), ["estado"], first_day, last_day)
     return daily.toDF("estado", "day", "entered", "exited", "invoices")
 
 
 def status_transitions(changes: DataFrame) -> DataFrame:
     """How often orders move from each status to each other, and how long they wait before."""
-    runs = status_runs(changes).following({"to_estado": "estado", "moved_at": "changed_at"})
-    moves = runs.rows.dropna(subset=["to_estado"])
+    runs = status_moves(status_log(changes))
+    with_next = runs.following({"to_estado": "estado", "moved_at": "changed_at"})
+    moves = with_next.rows.dropna(subset=["to_estado"])
     seconds = (F.col("moved_at") - F.col("changed_at")).cast("long")
     leaving = Window.partitionBy("from_estado")
     return (

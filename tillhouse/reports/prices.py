@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
@@ -35,21 +35,18 @@ def _product_sales(details: DataFrame, by: Column | str) -> DataFrame:
 
 def offer_performance(details: DataFrame) -> DataFrame:
     """Each offer's prices and quantities, as an index of the same products' sales without offer."""
-    sales = _product_sales(details, by="oferta_id")
+    sales = materialize(_product_sales(details, by="oferta_id"))
     lines, units, paid, offer = map(F.col, ("lines", "units", "paid", "oferta_id"))
-    product = Window.partitionBy("producto")
-    regular = {
-        "regular_price": F.max(F.when(offer.isNull(), paid / units)).over(product),
-        "regular_quantity": F.max(F.when(offer.isNull(), units / lines)).over(product),
-    }
+    regular = sales.where(offer.isNull()).select(
+        "producto", (paid / units).alias("regular_price"), (units / lines).alias("regular_quantity")
+    )
     is_compared = F.col("regular_price").isNotNull()
     compared_paid = F.sum(F.when(is_compared, paid))
     compared_units = F.sum(F.when(is_compared, units))
     at_regular_price = F.sum(units * F.col("regular_price"))
     at_regular_quantity = F.sum(lines * F.col("regular_quantity"))
     return (
-        sales.withColumns(regular)
-        .where(offer.isNotNull())
+        join_lookup(sales.where(offer.isNotNull()), regular, "producto", "left")
         .groupBy("oferta_id")
         .agg(
             F.sum(lines).alias("lines"),

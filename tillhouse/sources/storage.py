@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Scan a Parquet table. A known schema saves the job that reads it from the files."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(path)
@@ -25,11 +25,10 @@ def overwrite_table(df: DataFrame, path: str, partition_by: Sequence[str] = ())
     return read_table(df.sparkSession, path, df.schema)
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    """Replace only the partitions that ``df`` has rows for, and return the whole stored table."""
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace only the partitions that ``df`` has rows for."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*partition_by).parquet(path)
-    return read_table(df.sparkSession, path, df.schema)
 
 
 def shared_folder(spark: SparkSession) -> str:
