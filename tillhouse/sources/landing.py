@@ -32,6 +32,13 @@ OK = "ok"
 MAX_WHOLE_FILE_BYTES = 64 * 2**20
 
 _FILE_COLUMNS = ("file_path", "received_at", "raw_names", "names", "status", "record_count")
+# A record's value in a slot, which is a place in a CSV line or a key as a JSON document spells it.
+# CSV cannot tell an empty field from a missing one.
+_CSV_VALUE = "nullif(get(cells, {}), '')"
+_JSON_VALUE = "get(cells, int(array_position(keys, {})) - 1)"
+_OTHER_VALUES = (
+    "if(size(others) > 0, map_from_arrays(others, transform(other_slots, slot -> {})), null)"
+)
 
 
 @dataclass(frozen=True)
@@ -91,50 +98,43 @@ class LandedFiles:
         ``others_as`` names a map column for the values of all further fields.
         """
         accepted = F.col("status") == OK if accept is None else accept
-        entries = self.whole.where(accepted).select(
-            "file_path", "raw_names", "names", F.explode("entries").alias("entry")
+        layout = self._layout(columns)
+        entries = (
+            self.whole.where(accepted)
+            .withColumns(layout)
+            .select("file_path", *layout, F.explode("entries").alias("entry"))
         )
         if self.feed.separator:
-            cells = split_fields(F.col("entry"), self.feed.separator)
-            records = entries.select("file_path", "names", cells.alias("cells"))
+            records = entries.withColumn("cells", split_fields(F.col("entry"), self.feed.separator))
         else:
-            records = _json_cells(entries)
+            # Last first, so that the last value of a repeated key is the one that is found.
+            members = {"keys": F.map_keys("entry"), "cells": F.map_values("entry")}
+            records = entries.withColumns({name: F.reverse(part) for name, part in members.items()})
         if self.large is not None:
-            layouts = self.large.where(accepted).select("file_path", "names")
-            records = records.unionByName(join_lookup(self.large_lines, layouts, "file_path"))
+            layouts = self.large.where(accepted).withColumns(layout).select("file_path", *layout)
+            large_records = join_lookup(self.large_lines, layouts, "file_path")
+            records = records.drop("entry").unionByName(large_records)
 
-        selected = [self._field(F.lit(name)).alias(name) for name in columns]
+        value = _CSV_VALUE if self.feed.separator else _JSON_VALUE
+        values = {name: value.format(f"slots[{index}]") for index, name in enumerate(columns)}
         if others_as:
-            selected.append(self._other_fields(columns).alias(others_as))
-        return records.select(*selected, "file_path")
-
-    def _field(self, name: Column) -> Column:
-        """A record's value under a name. CSV cannot tell an empty field from a missing one."""
-        value = _at_place_of(name, among="names", take="cells")
-        return F.nullif(value, F.lit("")) if self.feed.separator else value
-
-    def _other_fields(self, columns: Sequence[str]) -> Column:
-        others = F.array_except("names", F.lit(list(columns)))
-        values = F.transform(others, self._field)
-        return F.when(F.size(others) > 0, F.map_from_arrays(others, values))
-
-
-def _at_place_of(item: Column, among: str, take: str) -> Column:
-    """The element of array ``take`` at the first place of ``item`` in ``among``, or null."""
-    return F.get(take, F.array_position(among, item).cast("int") - 1)
-
-
-def _json_cells(entries: DataFrame) -> DataFrame:
-    """An object's column names and values, last first, so that a repeated key's last value wins."""
-
-    def column_of(key: Column) -> Column:
-        return _at_place_of(key, among="raw_names", take="names")
-
-    return entries.select(
-        "file_path",
-        F.transform(F.reverse(F.map_keys("entry")), column_of).alias("names"),
-        F.reverse(F.map_values("entry")).alias("cells"),
-    )
+            values[others_as] = _OTHER_VALUES.format(value.format("slot"))
+        return records.selectExpr(*values.values(), "file_path").toDF(*values, "file_path")
+
+    def _layout(self, columns: Sequence[str]) -> dict[str, Column]:
+        """Per file, the slot of each wanted column, and the names and slots of all others."""
+
+        def slot(name: Column) -> Column:
+            place = F.array_position("names", name).cast("int") - 1
+            return place if self.feed.separator else F.get("raw_names", place)
+
+        wanted = F.lit(list(columns))
+        others = F.array_except("names", wanted)
+        return {
+            "slots": F.transform(wanted, slot),
+            "others": others,
+            "other_slots": F.transform(others, slot),
+        }
 
 
 def _with_status(files: DataFrame, feed: FileFeed) -> DataFrame:
