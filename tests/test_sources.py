@@ -15,8 +15,9 @@ from tillhouse.plans import bronze
 from tillhouse.quality.files import json_schema_profile
 from tillhouse.schema import FEED_SCHEMAS, LOAD_TIME
 from tillhouse.sources import readers, storage
+from tillhouse.sources.folders import open_folder
 from tillhouse.sources.keyed_table import KeyedTable
-from tillhouse.sources.landing import FILE_FEEDS, ONLINE_FILES, open_folder, open_texts
+from tillhouse.sources.landing import FILE_FEEDS, ONLINE_FILES, open_texts
 
 
 def write(path: Path, text: str) -> str:
@@ -88,6 +89,35 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
     assert lines.select(F.spark_partition_id()).distinct().count() > 5
 
 
+def test_a_large_document_is_read_by_many_tasks(spread_spark, tmp_path):
+    session = spread_spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    orders = [{"VentaID": n, "Nombres": '}],"[{\\', "Cupones": [{}, {}]} for n in range(3000)]
+    write(tmp_path / "big.json", json.dumps(orders, indent=1))
+    landed = open_folder(session, str(tmp_path), ONLINE_FILES, 1000)
+    records = landed.records(["venta_id", "nombres"]).drop("file_path")
+    assert sorted(rows_of(records)) == sorted((str(n), '}],"[{\\') for n in range(3000))
+    assert rows_of(landed.files.select("status", "record_count")) == [("ok", 3000)]
+    assert records.select(F.spark_partition_id()).distinct().count() > 2
+
+
+def test_splitting_a_damaged_document_changes_no_verdict(spread_spark, tmp_path):
+    # A made-up document, and copies of it corrupted on purpose at every place.
+    whole = '[\n{"A": [1,\n2]},\n{"B": "],"}, {},\r\n{\n"A": 3,\n"C": {}\n}\n]'
+    harms = [("", 1), (",\n", 0), ("]", 0), ('"', 0), ("\n", 0)]
+    places = range(len(whole) + 1)
+    damaged = {whole[:at] + junk + whole[at + cut :] for at in places for junk, cut in harms}
+    others = ['{\n"A": 1,\n"B": 2\n}', '[{"A": 1},\n{"a": 2}]', f"{whole}\n{whole}", "[{},\n{}]"]
+    folder = write_files(tmp_path, file_rows([whole, *others, *sorted(damaged)], "Online.json"))
+    unsplit, split = (open_folder(spread_spark, folder, ONLINE_FILES, size) for size in (999, 0))
+
+    verdicts = rows_of(bronze.intake_report(unsplit))
+    assert {row[2] for row in verdicts} == {"ok", "invalid_json", "name_collision"}
+    assert rows_of(bronze.intake_report(split)) == verdicts
+    assert rows_of(split.records(["a", "b", "c"])) == rows_of(unsplit.records(["a", "b", "c"]))
+
+
 def test_the_last_value_of_a_repeated_key_wins(spark):
     file = ("a.json", None, '{"Estado": 1, "Estado": 2.50}')
     texts = frame(spark, [file], FEED_SCHEMAS["online_files"])

@@ -17,7 +17,8 @@ from tillhouse.functions.dates import require_date
 from tillhouse.operators.frames import preview_rows
 from tillhouse.plans.refresh import RawInputs, run_pipeline
 from tillhouse.session import build_session
-from tillhouse.sources.landing import DETAIL_FILES, ONLINE_FILES, STORE_FILES, read_texts
+from tillhouse.sources.folders import read_texts
+from tillhouse.sources.landing import DETAIL_FILES, ONLINE_FILES, STORE_FILES
 from tillhouse.sources.storage import overwrite_table
 from tillhouse.streaming.layers import start_bronze_details, start_bronze_purchases
 from tillhouse.streaming.runtime import Streams, file_reader, wait_for

@@ -89,6 +89,16 @@ def tagged_json_objects(document: Column) -> Column:
     return _objects(document, F.regexp_replace(strings_tagged, _NEXT_NUMBER, '$1"n$2"'))
 
 
+def json_nesting_change(line: Column) -> Column:
+    """How much deeper a line of JSON ends than it starts. An array is 1 deep, and an object 2."""
+    brackets = F.regexp_replace(line, rf'"{_STRING_BODY}"|[^"\[\]{{}}]++', "")
+
+    def count(bracket: str) -> Column:
+        return F.length(brackets) - F.length(F.replace(brackets, F.lit(bracket)))
+
+    return count("[") - count("]") + 2 * (count("{") - count("}"))
+
+
 def json_type(tagged: Column) -> Column:
     """The JSON type of a value from ``tagged_json_objects``."""
     return decode_labels(F.substring(tagged, 1, 1), _TYPE_BY_TAG, "null")

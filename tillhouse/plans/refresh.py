@@ -16,13 +16,8 @@ from tillhouse.plans.gold import store_gold_fact
 from tillhouse.plans.silver import silver_details, silver_purchases
 from tillhouse.schema import INVOICE
 from tillhouse.session import run_together
-from tillhouse.sources.landing import (
-    DETAIL_FILES,
-    ONLINE_FILES,
-    STORE_FILES,
-    LandedFiles,
-    open_folder,
-)
+from tillhouse.sources.folders import open_folder
+from tillhouse.sources.landing import DETAIL_FILES, ONLINE_FILES, STORE_FILES, LandedFiles
 from tillhouse.sources.storage import overwrite_table, read_table
 
 TABLES = ("bronze_purchases", "bronze_details", "silver_purchases", "silver_details", "gold_fact")

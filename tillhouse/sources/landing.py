@@ -1,7 +1,7 @@
 """Landed CSV and JSON files, opened file by file so that one odd header spoils nothing else.
 
-Files come either from a folder or from an archive table with one row per file (``file_path``,
-``received_at``, ``file_text``). Both give the same ``LandedFiles``.
+This module opens an archive table with one row per file (``file_path``, ``received_at``,
+``file_text``). ``tillhouse.sources.folders`` gives the same ``LandedFiles`` for a folder.
 """
 
 from __future__ import annotations
@@ -9,9 +9,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.functions.file_text import (
     has_content,
@@ -25,11 +24,8 @@ from tillhouse.functions.names import camel_name_column, spaced_name_column
 from tillhouse.operators.frames import evaluate_once
 from tillhouse.operators.joins import join_lookup
 from tillhouse.schema import DETAIL_FIELDS, PURCHASE_FIELDS
-from tillhouse.sources.storage import materialize
 
 OK = "ok"
-# CSV files above this size are split over many tasks instead of being read as one value.
-MAX_WHOLE_FILE_BYTES = 64 * 2**20
 
 _FILE_COLUMNS = ("file_path", "received_at", "raw_names", "names", "status", "record_count")
 # A record's value in a slot, which is a place in a CSV line or a key as a JSON document spells it.
@@ -74,14 +70,14 @@ FILE_FEEDS = (STORE_FILES, ONLINE_FILES, DETAIL_FILES)
 class LandedFiles:
     """The files of one feed, and their records.
 
-    ``whole`` has a row per file that holds its ``entries``: data lines or JSON objects. CSV files
-    too large for that are in ``large``, and their parsed lines in ``large_lines``.
+    ``whole`` has a row per file that holds its ``entries``: data lines or JSON objects. Files too
+    large for that are in ``large``, and their parsed records in ``large_records``.
     """
 
     feed: FileFeed
     whole: DataFrame
     large: DataFrame | None = None
-    large_lines: DataFrame | None = None
+    large_records: DataFrame | None = None
 
     @property
     def files(self) -> DataFrame:
@@ -105,15 +101,13 @@ class LandedFiles:
             .select("file_path", *layout, F.explode("entries").alias("entry"))
         )
         if self.feed.separator:
-            records = entries.withColumn("cells", split_fields(F.col("entry"), self.feed.separator))
+            cells = split_fields(F.col("entry"), self.feed.separator)
+            records = entries.withColumn("cells", cells).drop("entry")
         else:
-            # Last first, so that the last value of a repeated key is the one that is found.
-            members = {"keys": F.map_keys("entry"), "cells": F.map_values("entry")}
-            records = entries.withColumns({name: F.reverse(part) for name, part in members.items()})
+            records = json_members(entries)
         if self.large is not None:
             layouts = self.large.where(accepted).withColumns(layout).select("file_path", *layout)
-            large_records = join_lookup(self.large_lines, layouts, "file_path")
-            records = records.drop("entry").unionByName(large_records)
+            records = records.unionByName(join_lookup(self.large_records, layouts, "file_path"))
 
         value = _CSV_VALUE if self.feed.separator else _JSON_VALUE
         values = {name: value.format(f"slots[{index}]") for index, name in enumerate(columns)}
@@ -137,7 +131,13 @@ class LandedFiles:
         }
 
 
-def _with_status(files: DataFrame, feed: FileFeed) -> DataFrame:
+def json_members(entries: DataFrame) -> DataFrame:
+    """Turn each ``entry`` into ``keys`` and ``cells``, last first: a repeated key's last wins."""
+    members = {"keys": F.reverse(F.map_keys("entry")), "cells": F.reverse(F.map_values("entry"))}
+    return entries.withColumns(members).drop("entry")
+
+
+def with_status(files: DataFrame, feed: FileFeed) -> DataFrame:
     """Add ``names`` and ``status`` to files that have ``raw_names`` and ``is_empty``."""
     names = F.col("names")
     faults = [
@@ -151,9 +151,10 @@ def _with_status(files: DataFrame, feed: FileFeed) -> DataFrame:
     return named.withColumn("status", first_label(faults, default=OK))
 
 
-def _with_header(files: DataFrame, header: Column, feed: FileFeed) -> DataFrame:
+def with_header(files: DataFrame, header: Column, feed: FileFeed) -> DataFrame:
+    """Add the names and the status of CSV files, whose ``header`` is null if they are empty."""
     columns = {"raw_names": split_fields(header, feed.separator), "is_empty": header.isNull()}
-    return _with_status(files.withColumns(columns), feed)
+    return with_status(files.withColumns(columns), feed)
 
 
 def open_texts(texts: DataFrame, feed: FileFeed) -> LandedFiles:
@@ -162,82 +163,9 @@ def open_texts(texts: DataFrame, feed: FileFeed) -> LandedFiles:
     if feed.separator:
         lines = evaluate_once(texts, lines=F.filter(text_lines(text), has_content))
         data_lines = F.slice("lines", 2, F.size("lines"))
-        files = _with_header(lines.withColumn("entries", data_lines), F.get("lines", 0), feed)
+        files = with_header(lines.withColumn("entries", data_lines), F.get("lines", 0), feed)
     else:
         parsed = evaluate_once(texts, entries=json_objects(text), is_empty=~has_content(text))
         keys = F.array_distinct(F.flatten(F.transform("entries", F.map_keys)))
-        files = _with_status(evaluate_once(parsed, raw_names=keys), feed)
+        files = with_status(evaluate_once(parsed, raw_names=keys), feed)
     return LandedFiles(feed, files.withColumn("record_count", F.size("entries").cast("long")))
-
-
-def _in_folder(reader: DataFrameReader | DataStreamReader, feed: FileFeed):
-    return reader.options(recursiveFileLookup=True, pathGlobFilter=feed.pattern)
-
-
-def _file_identity() -> tuple[Column, Column]:
-    path = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
-    landed = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    return F.url_decode(path).alias("file_path"), landed.alias("received_at")
-
-
-def read_texts(
-    reader: DataFrameReader | DataStreamReader,
-    path: str | list[str],
-    feed: FileFeed,
-    max_bytes: int | None = None,
-) -> DataFrame:
-    """A feed's files under ``path`` as rows of an archive table, from a batch or stream reader."""
-    files = _in_folder(reader, feed).text(path, wholetext=True)
-    if max_bytes is not None:
-        files = files.where(F.col("_metadata.file_size") <= max_bytes)
-    return files.select(*_file_identity(), F.col("value").alias("file_text"))
-
-
-def open_folder(
-    spark: SparkSession,
-    path: str | Sequence[str],
-    feed: FileFeed,
-    max_whole_bytes: int = MAX_WHOLE_FILE_BYTES,
-) -> LandedFiles:
-    """Open a feed's files under one or more folders, files or glob patterns.
-
-    Small files take one pass and no shuffle. Large CSV files are split: one pass finds their
-    headers, and Spark's CSV reader parses their lines by position. A JSON document cannot be
-    split, so send many of them rather than a huge one.
-    """
-    paths = [path] if isinstance(path, str) else list(path)
-    if not feed.separator:
-        return open_texts(read_texts(spark.read, paths, feed), feed)
-
-    small = open_texts(read_texts(spark.read, paths, feed, max_whole_bytes), feed)
-    is_large = F.col("_metadata.file_size") > max_whole_bytes
-    lines = _in_folder(spark.read, feed).text(paths).where(is_large)
-    if lines.isEmpty():
-        return small
-
-    large = materialize(_with_header(_first_lines(lines), F.col("header"), feed))
-    width = large.agg(F.max(F.size("names"))).first()[0] or 1
-    positions = [f"_c{index}" for index in range(width)]
-    parsed = _in_folder(spark.read, feed).csv(
-        paths,
-        schema=", ".join(f"{name} string" for name in positions),
-        sep=feed.separator,
-        header=True,
-        escape='"',
-    )
-    cells = parsed.where(is_large).select(_file_identity()[0], F.array(*positions).alias("cells"))
-    return LandedFiles(feed, small.whole, large, cells)
-
-
-def _first_lines(lines: DataFrame) -> DataFrame:
-    """Each file's first line that is not blank, and the number of such lines after it."""
-    filled = has_content(F.col("value"))
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    return (
-        lines.select(*_file_identity(), "value", F.when(filled, position).alias("position"))
-        .groupBy("file_path", "received_at")
-        .agg(
-            F.min_by("value", "position").alias("header"),
-            F.greatest(F.count("position") - 1, F.lit(0)).alias("record_count"),
-        )
-    )
