@@ -89,8 +89,8 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
     assert lines.select(F.spark_partition_id()).distinct().count() > 5
 
 
-def test_a_large_document_is_read_by_many_tasks(spread_spark, tmp_path):
-    session = spread_spark.newSession()
+def test_a_large_document_is_read_by_many_tasks(spark, tmp_path):
+    session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "20000")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     orders = [{"VentaID": n, "Nombres": '}],"[{\\', "Cupones": [{}, {}]} for n in range(3000)]
@@ -102,7 +102,11 @@ def test_a_large_document_is_read_by_many_tasks(spread_spark, tmp_path):
     assert records.select(F.spark_partition_id()).distinct().count() > 2
 
 
-def test_splitting_a_damaged_document_changes_no_verdict(spread_spark, tmp_path):
+@pytest.mark.parametrize("lines_per_batch", [1, 5])
+def test_splitting_a_damaged_document_changes_no_verdict(spark, tmp_path, lines_per_batch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", lines_per_batch)
     # A made-up document, and copies of it corrupted on purpose at every place.
     whole = '[\n{"A": [1,\n2]},\n{"B": "],"}, {},\r\n{\n"A": 3,\n"C": {}\n}\n]'
     harms = [("", 1), (",\n", 0), ("]", 0), ('"', 0), ("\n", 0)]
@@ -110,7 +114,7 @@ def test_splitting_a_damaged_document_changes_no_verdict(spread_spark, tmp_path)
     damaged = {whole[:at] + junk + whole[at + cut :] for at in places for junk, cut in harms}
     others = ['{\n"A": 1,\n"B": 2\n}', '[{"A": 1},\n{"a": 2}]', f"{whole}\n{whole}", "[{},\n{}]"]
     folder = write_files(tmp_path, file_rows([whole, *others, *sorted(damaged)], "Online.json"))
-    unsplit, split = (open_folder(spread_spark, folder, ONLINE_FILES, size) for size in (999, 0))
+    unsplit, split = (open_folder(session, folder, ONLINE_FILES, size) for size in (999, 0))
 
     verdicts = rows_of(bronze.intake_report(unsplit))
     assert {row[2] for row in verdicts} == {"ok", "invalid_json", "name_collision"}

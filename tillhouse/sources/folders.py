@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tillhouse.functions.file_text import has_content, json_nesting_change
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.sources.landing import (
+    FILE_URI,
     FileFeed,
     LandedFiles,
     json_members,
@@ -20,12 +21,13 @@ from tillhouse.sources.landing import (
     with_header,
     with_status,
 )
-from tillhouse.sources.storage import materialize
+from tillhouse.sources.storage import checkpoint, materialize
 
 # Files above this size are split over many tasks instead of being read as one value.
 MAX_WHOLE_FILE_BYTES = 32 * 2**20
 
-_FILE = ("file_path", "received_at")
+# Where a line stands in its file.
+_POSITION = ("block", "row")
 _LAST_COMMA = r",\s*+\z"
 
 Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
@@ -41,7 +43,11 @@ def read_texts(
     files = _in_folder(reader, feed).text(path, wholetext=True)
     if max_bytes is not None:
         files = files.where(F.col("_metadata.file_size") <= max_bytes)
-    return files.select(_file_path(), _received_at(), F.col("value").alias("file_text"))
+    return files.select(
+        _path_of("_metadata.file_path"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        F.col("value").alias("file_text"),
+    )
 
 
 def open_folder(
@@ -62,34 +68,33 @@ def open_folder(
     if text.isEmpty():
         return small
 
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    lines = text.select(_file_path(), _received_at(), position.alias("position"), "value")
+    lines = text.select(
+        F.col("_metadata.file_path").alias(FILE_URI),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"),
+        "value",
+    )
     if feed.separator:
         files = _csv_files(lines, feed)
         records = _csv_records(_in_folder(spark.read, feed), paths, is_large, files, feed)
     else:
         files, records = _open_documents(lines, feed)
-    return replace(small, large=files, large_records=records)
+    return replace(small, large=files.select("*", _path_of(FILE_URI)), large_records=records)
 
 
 def _in_folder(reader: Reader, feed: FileFeed) -> Reader:
     return reader.options(recursiveFileLookup=True, pathGlobFilter=feed.pattern)
 
 
-def _file_path() -> Column:
-    """Spark gives a URI, in which a plus sign is itself rather than a space."""
-    uri = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
-    return F.url_decode(uri).alias("file_path")
-
-
-def _received_at() -> Column:
-    return F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at")
+def _path_of(uri: str) -> Column:
+    """Spark names files by URIs, in which a plus sign is itself rather than a space."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("file_path")
 
 
 def _csv_files(lines: DataFrame, feed: FileFeed) -> DataFrame:
     """A file's header is its first line that is not blank, and its records are the later ones."""
-    position = F.when(has_content(F.col("value")), F.col("position"))
-    files = lines.groupBy(*_FILE).agg(
+    position = F.when(has_content(F.col("value")), F.struct(*_POSITION))
+    files = lines.groupBy(FILE_URI).agg(
         F.min_by("value", position).alias("header"),
         F.greatest(F.count(position) - 1, F.lit(0)).alias("record_count"),
     )
@@ -104,54 +109,83 @@ def _csv_records(
     positions = [f"_c{index}" for index in range(width)]
     schema = ", ".join(f"{name} string" for name in positions)
     parsed = reader.csv(paths, schema=schema, sep=feed.separator, header=True, escape='"')
-    return parsed.where(is_large).select(_file_path(), F.array(*positions).alias("cells"))
+    return parsed.where(is_large).select(
+        F.col("_metadata.file_path").alias(FILE_URI), F.array(*positions).alias("cells")
+    )
 
 
 def _open_documents(lines: DataFrame, feed: FileFeed) -> tuple[DataFrame, DataFrame]:
     """The files and records of large JSON documents. A document is valid if all its parts are."""
-    opened = open_texts(_document_parts(lines), feed).whole
+    opened = open_texts(_document_parts(_stretches(lines)), feed).whole
     is_valid = (F.col("record_count") > 0) | (F.col("is_whole") & F.col("entries").isNotNull())
     parts = materialize(
         opened.withColumn("is_valid", F.coalesce(is_valid, F.lit(False))).select(
-            *_FILE, "is_empty", "is_valid", "raw_names", "record_count", "entries"
+            FILE_URI, "is_empty", "is_valid", "raw_names", "record_count", "entries"
         )
     )
     keys = parts.select("*", F.posexplode_outer("raw_names").alias("place", "key"))
     once_per_part = F.coalesce("place", F.lit(0)) == 0
-    files = keys.groupBy(*_FILE).agg(
+    files = keys.groupBy(FILE_URI).agg(
         F.bool_and("is_empty").alias("is_empty"),
         F.when(F.bool_and("is_valid"), F.collect_set("key")).alias("raw_names"),
         F.sum(F.when(once_per_part, F.col("record_count"))).alias("record_count"),
     )
-    records = json_members(parts.select("file_path", F.explode("entries").alias("entry")))
+    records = json_members(parts.select(FILE_URI, F.explode("entries").alias("entry")))
     return materialize(with_status(files, feed)), records
 
 
-def _document_parts(lines: DataFrame) -> DataFrame:
-    """Cut each document into small arrays, wherever a line ends in a comma of its outer array.
+def _stretches(lines: DataFrame) -> DataFrame:
+    """Merge each batch of JSON lines into two texts that meet at its least nested comma.
+
+    A JSON string never spans lines, so each line's brackets can be counted on their own.
+    """
+    counted = lines.withColumns(
+        {
+            "nesting_change": json_nesting_change(F.col("value")).cast("long"),
+            "ends_in_comma": F.col("value").rlike(_LAST_COMMA),
+        }
+    )
+    merged = {
+        **dict.fromkeys((FILE_URI, *_POSITION), "first"),
+        "value": "\n".join,
+        "nesting_change": "sum",
+        "ends_in_comma": "last",
+    }
+
+    def merge(batches):
+        for batch in batches:
+            for _, run in batch.groupby([FILE_URI, "block"]):
+                commas = run["nesting_change"].cumsum()[run["ends_in_comma"]]
+                cut = commas.idxmin() if len(commas) else -1
+                yield run.groupby(run.index > cut).agg(merged)
+
+    return counted.mapInPandas(merge, counted.schema)
+
+
+def _document_parts(stretches: DataFrame) -> DataFrame:
+    """Cut each document into small arrays, wherever a stretch ends in a comma of its outer array.
 
-    A JSON string never spans lines, so each line's brackets can be counted on their own, and their
-    running total tells how deep a line ends. A document whose brackets do not add up may have no
-    such commas, so its lines are not gathered at all; a lone bracket stands in for it.
+    A document whose brackets do not add up may have no such commas, so its text is not gathered at
+    all; a lone bracket, which is just as invalid, stands in for it.
     """
-    ends_part = ((F.col("depth") == 1) & F.col("value").rlike(_LAST_COMMA)).cast("int")
+    ends_part = ((F.col("depth") == 1) & F.col("ends_in_comma")).cast("int")
     numbered = (
-        OrderedGroups.of(lines, ["file_path"], ["position"])
-        .running_total(json_nesting_change(F.col("value")), "depth", total_as="last_depth")
+        OrderedGroups.of(checkpoint(stretches), [FILE_URI], _POSITION)
+        .running_total(F.col("nesting_change"), "depth", total_as="last_depth")
         .running_total(ends_part, "cuts", total_as="last_part")
         .rows.withColumn("part", F.col("cuts") - ends_part)
     )
     part, last_part = F.col("part"), F.col("last_part")
     is_balanced = F.col("last_depth") == 0
-    gathered = F.collect_list(F.when(is_balanced, F.struct("position", "value")))
-    parts = numbered.groupBy(*_FILE, "part", "last_part", "last_depth").agg(
+    gathered = F.collect_list(F.when(is_balanced, F.struct(*_POSITION, "value")))
+    parts = numbered.groupBy(FILE_URI, "part", "last_part", "last_depth").agg(
         F.array_join(F.sort_array(gathered)["value"], "\n").alias("text")
     )
     text = F.col("text")
     closed = F.when(part < last_part, F.regexp_replace(text, _LAST_COMMA, "]")).otherwise(text)
     array = F.concat(F.when(part > 0, "[").otherwise(""), closed)
     return parts.select(
-        *_FILE,
+        FILE_URI,
         (last_part == 0).alias("is_whole"),
         F.when(is_balanced, array).otherwise("[").alias("file_text"),
     )

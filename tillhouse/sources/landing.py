@@ -26,8 +26,9 @@ from tillhouse.operators.joins import join_lookup
 from tillhouse.schema import DETAIL_FIELDS, PURCHASE_FIELDS
 
 OK = "ok"
+FILE_URI = "file_uri"
 
-_FILE_COLUMNS = ("file_path", "received_at", "raw_names", "names", "status", "record_count")
+_FILE_COLUMNS = ("file_path", "raw_names", "names", "status", "record_count")
 # A record's value in a slot, which is a place in a CSV line or a key as a JSON document spells it.
 # CSV cannot tell an empty field from a missing one.
 _CSV_VALUE = "nullif(get(cells, {}), '')"
@@ -71,7 +72,7 @@ class LandedFiles:
     """The files of one feed, and their records.
 
     ``whole`` has a row per file that holds its ``entries``: data lines or JSON objects. Files too
-    large for that are in ``large``, and their parsed records in ``large_records``.
+    large for that are in ``large``, and their records in ``large_records``, by ``FILE_URI``.
     """
 
     feed: FileFeed
@@ -106,8 +107,10 @@ class LandedFiles:
         else:
             records = json_members(entries)
         if self.large is not None:
-            layouts = self.large.where(accepted).withColumns(layout).select("file_path", *layout)
-            records = records.unionByName(join_lookup(self.large_records, layouts, "file_path"))
+            large = self.large.where(accepted).withColumns(layout)
+            layouts = large.select(FILE_URI, "file_path", *layout)
+            joined = join_lookup(self.large_records, layouts, FILE_URI)
+            records = records.unionByName(joined.drop(FILE_URI))
 
         value = _CSV_VALUE if self.feed.separator else _JSON_VALUE
         values = {name: value.format(f"slots[{index}]") for index, name in enumerate(columns)}
