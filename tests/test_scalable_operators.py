@@ -13,6 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import frame, plan_of, rows_of
+from tillhouse.matching.customers import similar_names
 from tillhouse.operators import joins
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frequent import frequent_values
@@ -77,6 +78,17 @@ def test_a_hot_key_is_spread_over_all_tasks(spread_spark):
     assert max(sizes) < 1.35 * sum(sizes) / len(sizes)
 
 
+def test_the_bearers_of_a_common_name_are_paired_in_pieces(spread_spark):
+    # The names are made up for the test.
+    names = ["Cliente Varios"] * 60 + ["Clientes Varios"] * 3 + ["Rosa Quispe Mamani", None]
+    bearers = [("Lima", name, number) for number, name in enumerate(names)]
+    ddl = "departamento string, nombre_cliente string, cliente_id int"
+    pairs = similar_names(frame(spread_spark, bearers * 2, ddl))
+    expected = {(a, b, int(names[a] != names[b])) for a, b in combinations(range(63), 2)}
+    assert Counter(rows_of(pairs)) == Counter(expected)
+    assert "pmod(hash(" in plan_of(pairs)
+
+
 def test_frequent_values_stay_within_their_error_when_the_sketch_overflows(spark):
     n = F.col("id")
     common = F.when(n % 3 == 0, "third").when(n % 20 == 1, "some").when(n % 20 == 2, None)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import fold_text
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import evaluate_once, union_feeds
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import join_header_lines, join_lookup
 from tillhouse.operators.near_match import one_edit_apart
 from tillhouse.sources.storage import materialize
 
@@ -20,7 +20,7 @@ def similar_names(purchases: DataFrame) -> DataFrame:
     """Pairs of ids with names at most one edit apart in one department, and the least distance.
 
     Names are matched first and ids attached afterwards, so a name that many orders or ids share
-    is compared only once.
+    is compared only once. The pairs of such a name's ids are spread over many tasks.
     """
     spellings = purchases.select("departamento", "nombre_cliente", "cliente_id").distinct().dropna()
     folded = evaluate_once(spellings, name=fold_text(F.col("nombre_cliente")))
@@ -34,11 +34,11 @@ def similar_names(purchases: DataFrame) -> DataFrame:
         "departamento", F.col("name").alias("text_a"), F.col("name").alias("text_b")
     )
     pairs = union_feeds(shared, one_edit_apart(names.drop("count"), "departamento", "name"))
-    for side in ("a", "b"):
-        ids = bearers.toDF("departamento", f"text_{side}", f"id_{side}")
-        pairs = pairs.join(ids, ["departamento", f"text_{side}"])
+    ids_a, ids_b = (bearers.toDF("departamento", f"text_{side}", f"id_{side}") for side in "ab")
+    halves = materialize(join_lookup(ids_a, pairs, ["departamento", "text_a"]))
     return (
-        pairs.where(F.col("id_a") != F.col("id_b"))
+        join_header_lines(ids_b, halves, ["departamento", "text_b"])
+        .where(F.col("id_a") != F.col("id_b"))
         .groupBy(
             F.least("id_a", "id_b").alias("cliente_id_a"),
             F.greatest("id_a", "id_b").alias("cliente_id_b"),
