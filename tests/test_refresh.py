@@ -15,6 +15,7 @@ from tillhouse.plain_sql import statement
 from tillhouse.plans import bronze, jobs, refresh, silver
 from tillhouse.schema import BRONZE_PURCHASE_COLUMNS, DETAIL_FIELDS, LOAD_TIME
 from tillhouse.sources.storage import read_table
+from tillhouse.streaming.runtime import BATCH
 
 AS_OF = "2025-06-16"
 
@@ -51,6 +52,16 @@ def test_the_command_line_watches_landing_folders(spark, awkward_dir, landing, t
     assert_matches_sql(details, statement("bronze_details"), awkward_dir)
 
 
+def test_watching_goes_on_from_bronze_to_the_fact(spark, awkward_dir, landing, tmp_path):
+    watch = ["watch", *landing, f"--output={tmp_path}/lake"]
+    cli.main(watch)
+    assert not (tmp_path / "lake" / "gold_fact").exists()
+    for _ in range(2):
+        cli.main([*watch, f"--as-of={AS_OF}"])
+    fact = read_table(spark, f"{tmp_path}/lake/gold_fact").drop(LOAD_TIME, BATCH)
+    assert_matches_sql(fact, statement("full_refresh"), awkward_dir)
+
+
 def test_the_command_line_runs_and_lists_jobs(spark, awkward_dir, tmp_path, capsys):
     run = ["run", "order_age_by_as_of", "--data", awkward_dir, "--save", str(tmp_path / "ages")]
     cli.main([*run, "as_of=2025-07-01", "days_ahead=1"])

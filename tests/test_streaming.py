@@ -14,8 +14,9 @@ from tests.test_jobs_match_sql import BATCH_TWINS
 from tillhouse.catalog import jobs_of
 from tillhouse.plain_sql import expand, statement
 from tillhouse.schema import LOAD_TIME
+from tillhouse.sources.landing import FILE_FEEDS
 from tillhouse.sources.storage import read_table
-from tillhouse.streaming import jobs
+from tillhouse.streaming import jobs, layers
 from tillhouse.streaming.runtime import Streams, file_reader, wait_for
 
 STREAMS = jobs_of("streaming")
@@ -56,6 +57,34 @@ def test_restarts_and_a_replayed_batch_change_nothing(name, after_restarts, awkw
     assert_same_table(after_restarts[name].result(), expected)
 
 
+def test_layers_that_run_side_by_side_reach_the_fact(spark, awkward_dir, tmp_path):
+    feeds, streams = jobs.FeedStreams(spark, awkward_dir), Streams(spark, str(tmp_path), "1 second")
+    stages = layers.start_all_layers(streams, *map(feeds.texts, FILE_FEEDS), feeds.as_of)
+    running = [query for stage in stages for query in stage]
+    try:
+        for query in running:
+            query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    fact = streams.read("gold_fact").drop(LOAD_TIME)
+    assert_same_table(fact.toArrow(), run_sql(statement("full_refresh"), awkward_dir))
+
+
+def test_a_stage_that_cannot_start_stops_the_earlier_ones(spark, awkward_dir, tmp_path):
+    streams, earlier = Streams(spark, str(tmp_path), interval="1 second"), []
+
+    def stages():
+        purchases = jobs.FeedStreams(spark, awkward_dir).table("store_purchases")
+        earlier.append(streams.append(purchases, "purchases"))
+        yield earlier
+        raise OSError("no such folder")
+
+    with pytest.raises(OSError, match="no such folder"):
+        streams.run_chain(stages())
+    assert not earlier[0].isActive
+
+
 def test_rejected_files_are_reported(spark, awkward_dir, tmp_path):
     jobs.stream_bronze_details(spark, awkward_dir, str(tmp_path))
     rejected = read_table(spark, f"{tmp_path}/rejected_detail_files").select("file_path", "status")

@@ -20,7 +20,7 @@ from tillhouse.session import build_session
 from tillhouse.sources.folders import read_texts
 from tillhouse.sources.landing import DETAIL_FILES, ONLINE_FILES, STORE_FILES
 from tillhouse.sources.storage import overwrite_table
-from tillhouse.streaming.layers import start_bronze_details, start_bronze_purchases
+from tillhouse.streaming import layers
 from tillhouse.streaming.runtime import Streams, file_reader, wait_for
 
 
@@ -35,12 +35,13 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--output", required=True, help="folder for the tables")
     refresh.add_argument("--as-of", type=require_date, required=True, help="yyyy-MM-dd")
 
-    watch = commands.add_parser("watch", help="append newly landed raw files to bronze")
+    watch = commands.add_parser("watch", help="append newly landed raw files to the layers")
     watch.add_argument("--store", required=True, help="landing folder of the ';' CSV files")
     watch.add_argument("--online", required=True, help="landing folder of the JSON documents")
     watch.add_argument("--details", required=True, help="landing folder of the '|' CSV files")
     watch.add_argument("--output", required=True, help="folder for the tables and checkpoints")
     watch.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
+    watch.add_argument("--as-of", type=require_date, help="yyyy-MM-dd; without it, stop at bronze")
 
     run = commands.add_parser("run", help="run one job over a folder of feed tables")
     run.add_argument("job", choices=all_jobs(), metavar="job", help="see the list command")
@@ -62,8 +63,11 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     store = read_texts(file_reader(spark), args.store, STORE_FILES)
     online = read_texts(file_reader(spark), args.online, ONLINE_FILES)
     details = read_texts(file_reader(spark), args.details, DETAIL_FILES)
-    queries = start_bronze_purchases(streams, store, online)
-    wait_for(*queries, *start_bronze_details(streams, details))
+    if args.as_of:
+        streams.run_chain(layers.start_all_layers(streams, store, online, details, args.as_of))
+    else:
+        queries = layers.start_bronze_purchases(streams, store, online)
+        wait_for(*queries, *layers.start_bronze_details(streams, details))
 
 
 def _job_settings(job, settings: Sequence[str]) -> dict[str, int | str]:

@@ -78,6 +78,12 @@ def _ddl(names: tuple[str, ...], **other_types: str) -> str:
 _ONLINE_FIELDS = (*(name for name in PURCHASE_FIELDS if name != "vendedor"), "es_regalo", "nota")
 _FILES = "file_path string, received_at timestamp_ntz, file_text string"
 
+# The bronze columns that silver reads, which streams must declare.
+BRONZE_SCHEMAS = {
+    "bronze_purchases": _ddl(BRONZE_PURCHASE_COLUMNS),
+    "bronze_details": _ddl(DETAIL_FIELDS),
+}
+
 # The schemas of the feed tables, which streams must declare.
 FEED_SCHEMAS = {
     "store_purchases": f"{_ddl(PURCHASE_FIELDS)}, received_at timestamp_ntz",

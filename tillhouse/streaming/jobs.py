@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import Feeds
 from tillhouse.schema import BRONZE_PURCHASE_COLUMNS, DEFAULT_AS_OF, LOAD_TIME
-from tillhouse.sources.landing import DETAIL_FILES, ONLINE_FILES, STORE_FILES
+from tillhouse.sources.landing import DETAIL_FILES, FILE_FEEDS, ONLINE_FILES, STORE_FILES
 from tillhouse.sources.storage import output_folder
 from tillhouse.streaming import layers, monitors
 from tillhouse.streaming.runtime import Streams, read_feed, wait_for
@@ -74,6 +74,15 @@ def stream_gold_join(
     return streams.read("gold_fact")
 
 
+def stream_all_layers(
+    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date | str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Carry each newly landed file through bronze and silver into the fact, exactly once."""
+    feeds, streams = FeedStreams(spark, data_dir, as_of), _streams(spark, output)
+    streams.run_chain(layers.start_all_layers(streams, *map(feeds.texts, FILE_FEEDS), feeds.as_of))
+    return streams.read("gold_fact")
+
+
 def stream_orphan_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Raise an alert for each invoice whose purchase is not there 14 days after its first line."""
     feeds, streams = FeedStreams(spark, data_dir), _streams(spark, output)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,14 @@ from tillhouse.operators.frames import stamp_load_time, union_feeds
 from tillhouse.operators.joins import join_lookup
 from tillhouse.plans.bronze import intake_report, landed_details, landed_purchases
 from tillhouse.plans.gold import fact_rows
-from tillhouse.plans.silver import clean_details, silver_purchases
-from tillhouse.schema import FACT_LINE_COLUMNS, FACT_PURCHASE_COLUMNS, INVOICE, LOAD_TIME
+from tillhouse.plans.silver import clean_details, silver_details, silver_purchases
+from tillhouse.schema import (
+    BRONZE_SCHEMAS,
+    FACT_LINE_COLUMNS,
+    FACT_PURCHASE_COLUMNS,
+    INVOICE,
+    LOAD_TIME,
+)
 from tillhouse.sources.landing import (
     DETAIL_FILES,
     OK,
@@ -114,6 +121,32 @@ def start_gold_fact(streams: Streams, purchases: DataFrame, details: DataFrame)
     return streams.on_batches(arrivals, "gold_fact", write)
 
 
+def start_all_layers(
+    streams: Streams,
+    store_texts: DataFrame,
+    online_texts: DataFrame,
+    detail_texts: DataFrame,
+    as_of: date | str,
+) -> Iterator[list[StreamingQuery]]:
+    """The stages, for ``Streams.run_chain``, that carry new files through all layers to the fact.
+
+    Each layer follows the stored tables of the one before, with a checkpoint of its own. So a file
+    is parsed for its rows only once, and a layer that fails catches up without the earlier ones.
+    """
+    yield [
+        *start_bronze_purchases(streams, store_texts, online_texts),
+        *start_bronze_details(streams, detail_texts),
+    ]
+    bronze = {table: streams.follow(table, schema) for table, schema in BRONZE_SCHEMAS.items()}
+    silver = {
+        "silver_purchases": silver_purchases(bronze["bronze_purchases"], as_of),
+        "silver_details": silver_details(bronze["bronze_details"]),
+    }
+    yield [streams.append(rows, table) for table, rows in silver.items()]
+    purchases, details = (streams.follow(table, rows.schema) for table, rows in silver.items())
+    yield [start_gold_fact(streams, purchases, details)]
+
+
 def _batches_with_partners(earlier: DataFrame, new: DataFrame) -> DataFrame:
     """The earlier batches that share an invoice with ``new``. Finding them reads one column."""
     invoices = new.select(INVOICE).distinct()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
@@ -10,6 +10,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillhouse.schema import FEED_SCHEMAS
 from tillhouse.sources.storage import is_file, overwrite_table, read_table
@@ -84,6 +85,27 @@ class Streams:
         sink = rows.writeStream.format("parquet").option("path", self.path(table))
         return self._start(sink, table)
 
+    def follow(self, table: str, schema: StructType | str) -> DataFrame:
+        """Stream a table that ``append`` writes. Its log hides the files of unfinished batches."""
+        return file_reader(self.spark).schema(schema).parquet(self.path(table))
+
+    def run_chain(self, stages: Iterable[Sequence[StreamingQuery]]) -> None:
+        """Wait for stages of streams, each of which follows the tables of the one before.
+
+        ``stages`` starts a stage as it is asked for it. With an interval they all run side by side.
+        Without one, a stage is started only when the one before has caught up.
+        """
+        started: list[StreamingQuery] = []
+        try:
+            for stage in stages:
+                started.extend(stage)
+                if not self.interval:
+                    wait_for(*stage)
+            wait_for(*started)
+        finally:
+            for query in started:
+                query.stop()
+
     def on_batches(self, rows: DataFrame, table: str, write: BatchWriter) -> StreamingQuery:
         """Hand each batch of rows to ``write``, which must be safe to repeat."""
         return self._start(rows.writeStream.foreachBatch(write), table)
