@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import gzip
 import json
 from collections import defaultdict
 from pathlib import Path
@@ -44,6 +45,30 @@ def test_json_numbers_keep_their_text_unless_types_are_inferred(spark, tmp_path)
     assert readers.read_json_document(spark, path, infer_types=True).dtypes == [("A", "double")]
 
 
+def test_a_json_document_is_read_once_however_it_is_split_or_packed(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    numbers = [f"{number}.50" for number in range(50)]
+    document = "[\r\n" + ",\r\n".join(f'{{"A":\n{number}}}' for number in numbers) + "\r\n]\r\n"
+    (tmp_path / "plain.json").write_bytes(document.encode("utf-8-sig"))
+    (tmp_path / "packed.json.gz").write_bytes(gzip.compress(document.encode()))
+    rows = readers.read_json_document(session, str(tmp_path)).collect()
+    assert sorted(row.A for row in rows) == sorted(numbers * 2)
+
+
+# These documents are damaged or wrongly encoded on purpose.
+@pytest.mark.parametrize(
+    "content",
+    [b'[{"A": 1},\n{"A"', *('[{"A": 1}]'.encode(name) for name in ("utf-16", "utf-16-be"))],
+    ids=["cut", "utf-16", "utf-16-be"],
+)
+@pytest.mark.parametrize("schema", [None, "A string"])
+def test_an_unreadable_json_document_fails_the_scan(spark, tmp_path, content, schema):
+    (tmp_path / "a.json").write_bytes(content)
+    with pytest.raises(Exception, match="(?i)malformed"):
+        readers.read_json_document(spark, str(tmp_path), schema).collect()
+
+
 def test_bronze_from_plain_readers(spark, tmp_path):
     csv_path = write(tmp_path / "p.csv", "VentaID;Fecha Orden\n1;x\n")
     json_path = write(tmp_path / "o.json", '{"VentaID": 2, "EsRegalo": true}')

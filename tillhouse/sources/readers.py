@@ -10,6 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# No UTF-8 JSON holds this character, so with it as line separator each document is one record.
+# Spark's multiLine mode goes back to the file for the text of every number, which is far slower.
+_NO_LINE_BREAK = "\0"
+
 
 def read_delimited(spark: SparkSession, path: str, separator: str) -> DataFrame:
     """Read a CSV file with a header as text. Short lines are null-padded and long ones cut."""
@@ -30,12 +34,11 @@ def read_json_document(
     schema: StructType | str | None = None,
     infer_types: bool = False,
 ) -> DataFrame:
-    """Read multi-line JSON documents, one row per top-level object; a broken one fails the scan.
+    """Read multi-line UTF-8 JSON documents, one row per top-level object.
 
-    Scalars keep their text (``1.50`` stays ``1.50``) unless ``infer_types`` is set. Passing a
-    schema saves the pass over the files that finds the keys.
+    A broken document fails the scan. Scalars keep their text (``1.50`` stays ``1.50``) unless
+    ``infer_types`` is set. Passing a schema saves the pass over the files that finds the keys.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    return spark.read.json(
-        paths, schema=schema, multiLine=True, primitivesAsString=not infer_types, mode="FAILFAST"
-    )
+    reader = spark.read.options(lineSep=_NO_LINE_BREAK, mode="FAILFAST")
+    return reader.json(paths, schema=schema, primitivesAsString=not infer_types)
