@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import date
+from decimal import Decimal
 from fractions import Fraction
 from itertools import combinations
 
@@ -20,6 +22,7 @@ from tillhouse.operators.frequent import frequent_values
 from tillhouse.operators.itemsets import Baskets, frequent_pairs, frequent_sets
 from tillhouse.operators.near_match import one_edit_apart
 from tillhouse.operators.ordered import OrderedGroups, exact_quantiles
+from tillhouse.reports.sales import seller_ranking
 
 
 def keyed(spark, keys: list, name: str):
@@ -131,6 +134,18 @@ def test_chunked_windows_equal_plain_windows(spread_spark, keys):
     assert rows_of(chunked.rows) == rows_of(plain)
 
 
+def test_sellers_of_one_department_are_ranked_across_chunks(spread_spark):
+    amounts = [Decimal(number % 37 - 5) for number in range(200)]
+    sale = (date(2025, 1, 9), "Entregado", "Lima")
+    rows = [(*sale, str(number), amount) for number, amount in enumerate(amounts)]
+    ddl = "fecha_orden date, estado string, departamento string, vendedor string, amount decimal"
+    ranking = seller_ranking(frame(spread_spark, rows, ddl)).collect()
+    assert len(ranking) == len(amounts)
+    for row in ranking:
+        assert row.seller_rank == 1 + sum(amount > row.amount for amount in amounts)
+        assert row.share == pytest.approx(float(row.amount / sum(amounts)))
+
+
 def test_exact_quantiles_pick_the_ceiling_rank(spread_spark):
     chance = random.Random(3)
     sizes = (1, 2, 10, 11, 400)

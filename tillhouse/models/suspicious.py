@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import sum_money, sum_or_zero, to_money
@@ -71,14 +71,16 @@ def suspicion_scores(latest_purchases: DataFrame, details: DataFrame) -> DataFra
         )
     )
 
-    commonest = F.max("count").over(Window.partitionBy("cell.trait", "cell.context"))
-    surprises = materialize(
+    counts = materialize(
         invoices.select(F.explode(F.array(*(f"{trait}_cell" for trait in cells))).alias("cell"))
         .where(F.col("cell.value").isNotNull())
         .groupBy("cell")
         .count()
-        .select("cell", F.log(commonest / F.col("count")).alias("surprise"))
+        .withColumn("peers", F.struct("cell.trait", "cell.context"))
     )
+    commonest = counts.groupBy("peers").agg(F.max("count").alias("commonest"))
+    rarity = F.log(F.col("commonest") / F.col("count")).alias("surprise")
+    surprises = materialize(join_lookup(counts, commonest, "peers").select("cell", rarity))
     for trait in cells:
         known = surprises.toDF(f"{trait}_cell", f"{trait}_surprise")
         invoices = join_lookup(invoices, known, f"{trait}_cell", "left")

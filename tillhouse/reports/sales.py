@@ -13,10 +13,11 @@ from tillhouse.functions.labels import first_label
 from tillhouse.functions.numbers import MONEY, sum_money, sum_or_zero, to_money
 from tillhouse.functions.text import is_filled
 from tillhouse.operators.daily import fill_days
+from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ordered import MEDIAN, OrderedGroups, exact_quantiles
 from tillhouse.plans.gold import not_cancelled, weighted_fact
 from tillhouse.schema import CANCELLED, INVOICE
-from tillhouse.sources.storage import checkpoint
+from tillhouse.sources.storage import checkpoint, materialize
 
 # The shares of all sales, in percent, at which classes A and B end.
 _ABC_LIMITS = {"A": 80, "B": 95}
@@ -91,24 +92,39 @@ def top_products(purchases: DataFrame, details: DataFrame, n: int = 5) -> DataFr
 
 def seller_ranking(invoices: DataFrame) -> DataFrame:
     """Each seller's monthly sales, rank and share in their department, and change on last month."""
-    groups = ["month", "departamento", "vendedor"]
-    sellers = (
+    peers = ["month", "departamento"]
+    groups = [*peers, "vendedor"]
+    sellers = materialize(
         _monthly_sales(invoices)
         .dropna(subset=groups)
         .groupBy(*groups)
         .agg(F.count("*").alias("invoices"), _total_amount())
     )
-    amount = F.col("amount")
-    peers = Window.partitionBy("month", "departamento")
     career = Window.partitionBy("departamento", "vendedor").orderBy("month")
     sold_last_month = F.lag("month").over(career) == F.add_months("month", -1)
-    change = amount - F.lag(amount).over(career)
-    return sellers.withColumns(
-        {
-            "seller_rank": F.rank().over(peers.orderBy(amount.desc())),
-            "share": F.try_divide(amount.cast("double"), F.sum(amount).over(peers).cast("double")),
-            "amount_change": F.when(sold_last_month, change).cast(MONEY),
-        }
+    change = F.when(sold_last_month, F.col("amount") - F.lag("amount").over(career))
+    ranked = join_lookup(sellers, _standings(sellers, peers), [*peers, "amount"])
+    return ranked.select(
+        *sellers.columns, "seller_rank", "share", change.cast(MONEY).alias("amount_change")
+    )
+
+
+def _standings(sellers: DataFrame, peers: list[str]) -> DataFrame:
+    """The rank and share of each amount among any number of peers. Equal amounts share a rank."""
+    amount, tied = F.col("amount"), F.col("tied")
+    levels = sellers.groupBy(*peers, "amount").agg(
+        F.count("*").alias("tied"), F.sum(amount).alias("sold")
+    )
+    ranked = (
+        OrderedGroups.of(levels.withColumn("descending", -amount), peers, ["descending"])
+        .running_total(tied, "reached")
+        .running_total(F.col("sold"), "so_far", total_as="total")
+    )
+    return ranked.rows.select(
+        *peers,
+        amount,
+        (F.col("reached") - tied + 1).cast("int").alias("seller_rank"),
+        F.try_divide(amount.cast("double"), F.col("total").cast("double")).alias("share"),
     )
 
 
