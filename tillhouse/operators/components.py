@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_lookup
-from tillhouse.sources.storage import materialize
+from tillhouse.sources.storage import materialize, scratch_tables
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -23,10 +23,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root")
     )
-    edges = materialize(edges.distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
-    return edges
+    with scratch_tables(links.sparkSession) as store:
+        edges = store(edges.distinct())
+        while not _are_stars(edges):
+            edges = store(_small_star(store(_large_star(edges))))
+        return materialize(edges)
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -64,7 +66,40 @@ def materialize(df: DataFrame) -> DataFrame:
     Use it for the side of a join that is probably small. Spark then broadcasts it if its
     measured size allows, and shuffles it otherwise.
     """
-    return overwrite_table(df, output_folder(df.sparkSession))
+    return _store(df, output_folder(df.sparkSession))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for tables that nothing reads after the block, which then removes them."""
+    folder = output_folder(spark)
+    try:
+        yield lambda df: _store(df, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate table and free the shuffle files behind it, which it replaces."""
+    spark = df.sparkSession
+    with _session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        df.write.option("compression", "zstd").parquet(path)
+    return read_table(spark, path, df.schema)
+
+
+@contextmanager
+def _session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting for a while. Of overlapping blocks, only the first one changes it back."""
+    before = spark.conf.get(name)
+    if before == value:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -96,3 +131,11 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which is atomic on object stores too. Fail if it exists."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
+
+
+def rename_file(spark: SparkSession, path: str, new_name: str) -> None:
+    """Give a file another name in its folder."""
+    file_system, location = _locate(spark, path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(location.getParent(), new_name)
+    if not file_system.rename(location, target):
+        raise OSError(f"cannot rename {path} to {new_name}")
