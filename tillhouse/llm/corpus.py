@@ -79,7 +79,7 @@ class Corpus:
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
-    """The Arrow form of a Spark schema."""
+    """The Arrow form of a Spark schema. Only the driver can parse one."""
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
@@ -126,6 +126,11 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return [text or b"" for text in texts.cast(pa.binary()).to_pylist()]
 
 
+def row_columns(chunk: pa.RecordBatch, names: Sequence[str], row: np.ndarray) -> dict:
+    """Some columns of a chunk, with one value for each number in ``row``."""
+    return {name: chunk[name].take(row) for name in names}
+
+
 def list_array(counts: Sequence[int] | np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """Consecutive runs of ``values`` as one list each."""
     offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)

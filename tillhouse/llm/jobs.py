@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from tillhouse.llm.decontamination import find_benchmark_text
 from tillhouse.llm.exact_duplicates import mark_copies, squeeze_spaces
 from tillhouse.llm.language import identify_language, learn_profiles
+from tillhouse.llm.near_duplicates import group_near_duplicates
+from tillhouse.llm.repeated_lines import remove_repeated_lines
+from tillhouse.llm.repeated_passages import remove_repeats
 from tillhouse.llm.sentence_pieces import decode_pieces, encode_pieces
-from tillhouse.sources.storage import read_table
+from tillhouse.llm.toxicity import learn_toxicity, score_toxicity
+from tillhouse.llm.warc import full_payload_bytes, page_id_in, payload_digest, read_warc, write_warc
+from tillhouse.sources.storage import output_folder, read_table
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -26,6 +31,12 @@ def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its group among those that share 80% of their four-word shingles."""
+    groups = group_near_duplicates(load(spark, data_dir, "documents"), shingle_words=4)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document into SentencePiece ids and decode them again."""
     return decode_pieces(encode_pieces(load(spark, data_dir, "documents"))).select(
@@ -43,6 +54,21 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_language(docs, profiles).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive all pages, with revisits for repeated payloads, and describe what is read back."""
+    folder = f"{output_folder(spark, output)}/warc"
+    write_warc(load(spark, data_dir, "pages"), folder)
+    declared = F.substring_index("declared_digest", ":", -1)
+    digest = F.when(F.col("record_type") == "revisit", declared)
+    return read_warc(spark, folder).select(
+        page_id_in("record_id").alias("page_id"),
+        full_payload_bytes().alias("payload_bytes"),
+        digest.otherwise(payload_digest(F.col("payload"))).alias("payload_digest"),
+        "record_type",
+        page_id_in("refers_to").alias("refers_to"),
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of those with the same text."""
     docs = load(spark, data_dir, "documents")
@@ -50,6 +76,20 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return mark_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the lines that repeat an earlier line with at most one word changed."""
+    return remove_repeated_lines(load(spark, data_dir, "documents")).select(
+        "doc_id", "n_lines", "n_removed", "removed_lines", _sha256("kept_text").alias("kept_sha256")
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, what is left without the 13-word passages of earlier documents."""
+    return remove_repeats(load(spark, data_dir, "documents"), window=13).select(
+        "doc_id", "n_words", "n_removed", _sha256("kept_text").alias("kept_sha256")
+    )
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the words and items that it shares with the benchmark."""
     docs, benchmark = (load(spark, data_dir, table) for table in ("documents", "benchmark"))
@@ -61,3 +101,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         _sha256(F.concat_ws(",", "item_ids")).alias("items_sha256"),
         "contaminated",
     )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a model learnt from the labels of two thirds of them."""
+    docs = load(spark, data_dir, "documents").withColumn("held_out", is_held_out(3, 1))
+    model = learn_toxicity(docs, load(spark, data_dir, "labels").where(~is_held_out(3, 1)))
+    return score_toxicity(docs, model, threshold=0.7).select(
+        "doc_id", "held_out", "score", "predicted", F.size("passages").alias("n_passages")
+    )
