@@ -60,6 +60,14 @@ class Corpus:
         """``rows`` with the columns of ``notes``, which has at most one row for a ``ROW_KEY``."""
         return join_lookup(self.rows, notes, ROW_KEY, "left")
 
+    def joined(self, notes: DataFrame, how: str = "left") -> DataFrame:
+        """``rows`` with the columns of ``notes``, which has at most one row for a ``ROW_KEY``.
+
+        Notes grow with the corpus, so they are never broadcast. They are far smaller than the
+        texts, so they are hashed and the texts need no sort.
+        """
+        return self.rows.join(notes.hint("shuffle_hash"), ROW_KEY, how)
+
     def result(self, rows: DataFrame, **results: Column | str) -> DataFrame:
         """The table's own columns, under their names again, followed by the results."""
         taken = {name.lower() for name in results}

@@ -63,7 +63,7 @@ def find_benchmark_text(
         near = {(item["item_id"], item["text"]) for item in chunk["items"].flatten().to_pylist()}
         return _ItemIndex(list(near), window).search(chunk["text"])
 
-    rows = corpus.with_notes(_candidate_items(corpus, items, window))
+    rows = corpus.joined(_candidate_items(corpus, items, window))
     return corpus.annotated(rows, per_chunk(search, _RESULT, "text", "items"))
 
 

@@ -71,13 +71,13 @@ def group_near_duplicates(
 
         members = store(_meetings(sets.where("row_id = first"), store))
         wanted = members.select(*ROW_KEY).distinct()
-        texts = store(corpus.rows.select(*ROW_KEY, "text").join(wanted, ROW_KEY).distinct())
+        texts = store(corpus.joined(wanted, "inner").select(*ROW_KEY, "text").distinct())
         links = _link_meetings(members, texts, shingle_words, least, store)
         roots = connected_components(links.union(copies)).toDF("doc_id", "root")
         sizes = sketches.select(*ROW_KEY, "doc_id", "n_shingles").distinct()
         notes = materialize(join_lookup(sizes, roots, "doc_id", "left").drop("doc_id"))
     return corpus.result(
-        corpus.with_notes(notes),
+        corpus.joined(notes),
         n_shingles="n_shingles",
         component_id=F.coalesce("root", "doc_id"),
         kept=F.col("root").isNull(),

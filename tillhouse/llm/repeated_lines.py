@@ -68,7 +68,7 @@ def remove_repeated_lines(
         notes = materialize(notes.join(suspects.groupBy(*ROW_KEY).agg(witnesses), ROW_KEY, "full"))
     ddl = "n_lines long, n_removed long, removed_lines array<int>, kept_text string"
     return corpus.annotated(
-        corpus.with_notes(notes), per_chunk(_remove, ddl, "text", "copies", "near")
+        corpus.joined(notes), per_chunk(_remove, ddl, "text", "copies", "near")
     )
 
 
@@ -171,9 +171,9 @@ def _near_lines(texts: DataFrame, copies: DataFrame, min_words: int | None, stor
     # All joins are on the id alone, so that both passes read one shuffle of the texts.
     texts = texts.where("doc_id IS NOT NULL")
     listed = F.map_from_entries(F.collect_list(F.struct("row_hash", "copies"))).alias("copies")
-    texts = texts.join(copies.groupBy("row_id").agg(listed), "row_id", "left")
+    texts = texts.join(copies.groupBy("row_id").agg(listed).hint("merge"), "row_id", "left")
     texts = texts.withColumn("copies", F.try_element_at("copies", F.col("row_hash")))
-    marked = texts.join(shared_keys(texts, emit), "row_id", "left")
+    marked = texts.join(shared_keys(texts, emit).hint("merge"), "row_id", "left")
     suspects = store(map_chunks(marked, cut_out, f"{_NEAR}, offers array<long>, asks array<long>"))
 
     place = F.struct(*_LINE)

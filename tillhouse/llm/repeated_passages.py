@@ -47,13 +47,13 @@ def remove_repeats(
     with scratch_tables(corpus.spark) as store:
         hits = store(shared_keys(texts, probe))
         spans = regroup(
-            texts.join(hits, "row_id"),
+            texts.join(hits.hint("merge"), "row_id"),
             lambda chunk: _cut_out_hits(chunk, block, window),
             lambda bucket: _extend_hits(bucket, window),
             "row_id long, row_hash long, span long",
         )
         spans = materialize(spans.groupBy(*ROW_KEY).agg(F.collect_set("span").alias("spans")))
-    return corpus.annotated(corpus.with_notes(spans), per_chunk(_remove, _RESULT, "text", "spans"))
+    return corpus.annotated(corpus.joined(spans), per_chunk(_remove, _RESULT, "text", "spans"))
 
 
 def _cut_out_hits(chunk: pa.RecordBatch, block: int, window: int) -> Keyed:
