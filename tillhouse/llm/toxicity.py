@@ -30,9 +30,9 @@ MAX_TOKENS = 200_000
 # A word's prior is centred on its stem, the first bytes, and a stem's on the corpus. The masses
 # are in documents.
 _STEM_BYTES = 5
-_STEM_PRIOR, _WORD_PRIOR = 4.0, 4.0
+_STEM_PRIOR, _WORD_PRIOR = 4.0, 2.0
 # Log-odds up to the margin count as noise, and every word costs a little.
-_MARGIN, _WORD_COST = 1.0, 0.04
+_MARGIN, _WORD_COST = 2.5, 0.01
 # A passage is significant if clean text of that length has fewer such passages than this.
 _MAX_EXPECTED = 1.0
 _RIDGE = 0.01
