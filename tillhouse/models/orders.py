@@ -2,31 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import plain_label
+from tillhouse.operators.joins import join_lookup
 from tillhouse.schema import CANCELLED, DELIVERED, INVOICE
 from tillhouse.sources.storage import materialize
 
 MAX_DELIVERY_DAYS = 60
-# Only the commonest traits get a weight, which bounds the model whatever the feeds hold.
-_MAX_TRAITS = 512
-# The penalty on the weights, in orders: a trait seen on about this many is half believed.
+_LABELS = ("tipo_compra", "tipo_cliente", "departamento", "metodo_pago", "vendedor")
+# The weight of the overall mean, in orders: a trait seen on this many is half believed.
 _PRIOR_ORDERS = 20
 
 
 def _traits() -> Column:
     """An order's traits as tokens like ``metodo_pago=EFECTIVO``, with case and padding undone."""
-    named = ("tipo_compra", "tipo_cliente", "departamento", "metodo_pago", "vendedor")
-    values = {name: plain_label(name) for name in named}
+    values = {name: plain_label(name) for name in _LABELS}
     values["weekday"] = F.dayofweek("fecha_orden").cast("string")
     return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items()))
 
@@ -50,9 +49,33 @@ def _count_and_sum(examples: DataFrame) -> tuple[float, float]:
     return count or 0.0, total or 0.0
 
 
-def _fit(learner: Estimator, examples: DataFrame) -> PipelineModel:
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_MAX_TRAITS)
-    return Pipeline(stages=[encoder, learner]).fit(examples)
+def _predict(
+    learner: Estimator,
+    examples: DataFrame,
+    scored: DataFrame,
+    mean: float,
+    link: Callable[[Column], Column] = lambda value: value,
+) -> DataFrame:
+    """Fit on the smoothed mean outcome of each of an order's traits, and apply that to ``scored``.
+
+    The means are a table with a row for every trait, however many there are, and the learner has
+    one weight for each kind of trait. An example's own outcome is left out of its means.
+    """
+    sums = F.sum("weight").alias("orders"), F.sum(F.col("weight") * F.col("label")).alias("total")
+    seen = materialize(examples.withColumn("trait", F.explode("traits")).groupBy("trait").agg(*sums))
+
+    def with_features(rows: DataFrame, own_orders: int, own_total: Column) -> DataFrame:
+        kinds = [f"effect_{kind}" for kind in range(len(_LABELS) + 1)]
+        total = F.col("total") - own_total + _PRIOR_ORDERS * mean
+        effect = link(total / (F.col("orders") - own_orders + _PRIOR_ORDERS)) - link(F.lit(mean))
+        for kind, name in enumerate(kinds):
+            rows = rows.withColumn("trait", F.col("traits")[kind])
+            rows = join_lookup(rows, seen, "trait", "left")
+            rows = rows.withColumn(name, F.coalesce(effect, F.lit(0.0))).drop(*seen.columns)
+        return materialize(rows).withColumn("features", array_to_vector(F.array(*kinds)))
+
+    model = learner.fit(with_features(examples, 1, F.col("label")))
+    return model.transform(with_features(scored, 0, F.lit(0.0)))
 
 
 def cancellation_risk(invoices: DataFrame, cutoff: date) -> DataFrame:
@@ -66,15 +89,10 @@ def cancellation_risk(invoices: DataFrame, cutoff: date) -> DataFrame:
     examples, scored = _split(invoices, outcome, cutoff)
     closed, cancelled = _count_and_sum(examples)
     if 0 < cancelled < closed:
-        rate = cancelled / closed
         learner = LogisticRegression(
-            weightCol="weight",
-            regParam=_PRIOR_ORDERS * rate * (1 - rate) / closed,
-            standardization=False,
-            maxIter=40,
-            tol=1e-4,
+            weightCol="weight", regParam=1 / closed, standardization=False, maxIter=40, tol=1e-4
         )
-        scored = _fit(learner, examples).transform(scored)
+        scored = _predict(learner, examples, scored, cancelled / closed, lambda p: F.log(p / (1 - p)))
         probability = vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit((cancelled + 1) / (closed + 2))
@@ -97,7 +115,7 @@ def delivery_days(invoices: DataFrame, cutoff: date) -> DataFrame:
             standardization=False,
             solver="normal",
         )
-        scored = _fit(learner, examples).transform(scored)
+        scored = _predict(learner, examples, scored, total_days / delivered)
         estimate = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(float(MAX_DELIVERY_DAYS)))
     else:
         estimate = F.lit(total_days / delivered if delivered else 0.0)
