@@ -117,19 +117,25 @@ def test_silver_requires_every_bronze_column(spark, awkward_dir):
             silver.silver_details(feeds.raw_details.drop(column))
 
 
-def test_further_fields_are_kept_in_columns_or_a_map(spark, awkward_dir, tmp_path, monkeypatch):
-    monkeypatch.setattr(bronze, "MAX_EXTRA_COLUMNS", 6)
+def test_further_fields_are_kept_in_columns(spark, awkward_dir, tmp_path):
     jobs.bronze_purchases(spark, awkward_dir, str(tmp_path))
     rows = [row.asDict() for row in read_table(spark, f"{tmp_path}/bronze_purchases").collect()]
-    in_maps = {pair for row in rows for pair in (row[bronze.OTHER_FIELDS] or {}).items()}
-    in_columns = {pair for row in rows for pair in list(row.items())[15:-1]}
-    assert len(rows[0]) == 15 + 6 + 1 and in_maps
-    assert in_maps | in_columns >= {
+    assert {pair for row in rows for pair in list(row.items())[15:-1]} >= {
         ("nro._caja", "4"), ("método_pago", "Efectivo"), ("es_regalo", "true"),
         ("fecha__envio", "01/06/2025"),
     }
 
 
+def test_any_number_of_further_fields_become_columns(spark, tmp_path):
+    names = [f"campo{number:03d}" for number in range(150)]
+    text = "\n".join(";".join(["Factura", *names, last]) for last in ("Tipo Compra", "x"))
+    files = {"store_files": [{"file_path": "compras/1/Presencial.csv", "file_text": text}]}
+    jobs.bronze_purchases(spark, write_feeds(tmp_path / "feeds", files), str(tmp_path))
+    row = read_table(spark, f"{tmp_path}/bronze_purchases").first()
+    assert list(row.asDict().items())[15:-1] == list(zip(names, names))
+    assert row[bronze.OTHER_FIELDS] == {"tipo_compra": "x"}
+
+
 def test_the_preview_holds_ten_whole_fact_rows(spark, awkward_dir):
     preview = rows_of(jobs.fact_preview(spark, awkward_dir).drop(LOAD_TIME))
     fact = list(map(repr, rows_of(jobs.gold_fact(spark, awkward_dir).drop(LOAD_TIME))))

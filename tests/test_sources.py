@@ -232,3 +232,37 @@ def test_keyed_table_patches_compacts_and_survives_a_failed_write(spark, tmp_pat
     assert rows_of(table.read()) == [*expected, ("e", 1)]
     assert all("-snapshot-" in file for file in table.read().inputFiles())
     assert first.count() == 4
+
+
+@pytest.mark.parametrize("max_whole_bytes", [10**6, 0], ids=["whole", "split"])
+def test_odd_lines_give_the_same_rows_at_any_size(spark, tmp_path, max_whole_bytes):
+    # Deliberately corrupted: an unclosed quote, a lone carriage return and a repeated header.
+    lines = ['2|F1||H|C|"TV 32|2|10.5', "3|F1||H|C|a\rb|1|7", DETAIL_HEADER, "4|F2||H|C|d|1|8\r"]
+    (tmp_path / "a.csv").write_bytes("\r\n".join(["\ufeff", DETAIL_HEADER, *lines]).encode())
+    landed = open_folder(spark, str(tmp_path), FILE_FEEDS[2], max_whole_bytes)
+    assert rows_of(bronze.landed_details(landed).select("producto", "precio_unitario")) == [
+        ('"TV 32', "10.5"), ("Producto", "Precio Unitario"), ("a\rb", "7"), ("d", "8"),
+    ]
+
+
+@pytest.mark.parametrize("max_whole_bytes", [10**7, 1000], ids=["whole", "split"])
+def test_a_json_document_is_read_once_whatever_the_split_size(spark, tmp_path, max_whole_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    write(tmp_path / "big.json", json.dumps([{"id": n, "a": [n]} for n in range(20_000)], indent=1))
+
+    def bytes_read() -> int:
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(entry.getBytesRead() for entry in statistics)
+
+    before = bytes_read()
+    orders = readers.read_json_document(session, str(tmp_path), "id string", False, max_whole_bytes)
+    assert sorted(int(row.id) for row in orders.collect()) == list(range(20_000))
+    # Reading on to the end from each of the 43 splits would come to over 20 times the size.
+    assert bytes_read() - before < 15 * (tmp_path / "big.json").stat().st_size
+
+
+def test_file_names_are_decoded(spark, tmp_path):
+    write(tmp_path / "Uno y+dos.csv", f"{DETAIL_HEADER}\n1|F|||||1|2")
+    lines = bronze.bronze_details(readers.read_delimited_files(spark, [str(tmp_path)], "|"))
+    assert lines.first().nombre_archivo == "Uno y+dos.csv"

@@ -44,6 +44,11 @@ def pad_to_min_width(text: Column, width: int, fill: str) -> Column:
     return F.lpad(text, F.greatest(F.length(text), F.lit(width)), F.lit(fill))
 
 
+def decode_uri(uri: Column | str) -> Column:
+    """A file's URI, or a part of it, as plain text. A plus sign is itself rather than a space."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
 def base_name(path: Column | str) -> Column:
     """The text after a path's last ``/``."""
     return F.substring_index(path, "/", -1)

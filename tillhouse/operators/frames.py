@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.names import camel_name, column_named, spaced_name
+from tillhouse.functions.text import decode_uri
 
 
 def _rename_all(df: DataFrame, rule: Callable[[str], str]) -> DataFrame:
@@ -53,8 +54,8 @@ def stamp_load_time(df: DataFrame, name: str, at: datetime | None = None) -> Dat
 
 
 def add_source_file(df: DataFrame, name: str) -> DataFrame:
-    """Add the base name of each row's file, URL-encoded. Apply it before any union or join."""
-    return df.withColumn(name, F.col("_metadata.file_name"))
+    """Add the base name of each row's file. Apply it before any union or join."""
+    return df.withColumn(name, decode_uri("_metadata.file_name"))
 
 
 def require_columns(df: DataFrame, columns: Sequence[str]) -> None:

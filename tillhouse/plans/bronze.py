@@ -31,13 +31,12 @@ from tillhouse.schema import (
     SOURCE_FILE,
 )
 from tillhouse.sources.landing import OK, ONLINE_FILES, STORE_FILES, LandedFiles
-from tillhouse.sources.storage import overwrite_table
+from tillhouse.sources.storage import overwrite_table, scratch_tables
 
 log = logging.getLogger(__name__)
 
-# The commonest further fields of a feed become columns; any others go into this map column.
+# Further fields become columns. This map takes those whose name is taken or empty.
 OTHER_FIELDS = "otros_campos"
-MAX_EXTRA_COLUMNS = 100
 _RESERVED_NAMES = ("", "tipo_compra", "file_path", LOAD_TIME, OTHER_FIELDS)
 _REJECTS_IN_LOG = 20
 
@@ -115,25 +114,29 @@ def store_intake_report(path: str, *deliveries: LandedFiles) -> DataFrame:
     """Store every file's verdict, and point to the rejected files in the log."""
     report = overwrite_table(intake_report(*deliveries), path)
     rejected = report.where(F.col("status") != OK).select("file_path", "status")
-    for file in rejected.take(_REJECTS_IN_LOG):
+    shown = rejected.take(_REJECTS_IN_LOG)
+    for file in shown:
         log.warning("rejected %s as %s (all verdicts are in %s)", file.file_path, file.status, path)
+    if len(shown) == _REJECTS_IN_LOG:
+        log.warning("rejected %d files in all", rejected.count())
     return report
 
 
-def _common_extra_columns(report: DataFrame) -> list[str]:
+def _extra_columns(report: DataFrame) -> list[str]:
     names = report.where(F.col("status") == OK).select(F.explode("extra_columns").alias("name"))
-    counted = names.where(~F.col("name").isin(*_RESERVED_NAMES)).groupBy("name").count()
-    commonest = counted.orderBy(F.desc("count"), "name").take(MAX_EXTRA_COLUMNS)
-    return sorted(row.name for row in commonest)
+    names = names.where(~F.col("name").isin(*_RESERVED_NAMES)).distinct()
+    return sorted(row.name for row in names.collect())
 
 
 def store_bronze_purchases(
     store: LandedFiles, online: LandedFiles, root: str, loaded_at: datetime | None = None
 ) -> DataFrame:
     """Replace ``root/bronze_purchases`` and the verdicts in ``root/purchase_intake``."""
-    report = store_intake_report(f"{root}/purchase_intake", store, online)
-    purchases = landed_purchases(store, online, _common_extra_columns(report), loaded_at)
-    return overwrite_table(purchases, f"{root}/bronze_purchases")
+    with scratch_tables(store.whole.sparkSession) as keep:
+        store, online = store.parsed_once(keep), online.parsed_once(keep)
+        report = store_intake_report(f"{root}/purchase_intake", store, online)
+        purchases = landed_purchases(store, online, _extra_columns(report), loaded_at)
+        return overwrite_table(purchases, f"{root}/bronze_purchases")
 
 
 def store_bronze_details(

@@ -10,7 +10,15 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillhouse.functions.file_text import has_content, json_nesting_change
+from tillhouse.functions.file_text import (
+    has_content,
+    json_nesting_change,
+    split_fields,
+    text_lines,
+    without_byte_order_mark,
+)
+from tillhouse.functions.text import decode_uri
+from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.sources.landing import (
     FILE_URI,
@@ -63,23 +71,39 @@ def open_folder(
     """
     paths = [path] if isinstance(path, str) else list(path)
     small = open_texts(read_texts(spark.read, paths, feed, max_whole_bytes), feed)
-    is_large = F.col("_metadata.file_size") > max_whole_bytes
-    text = _in_folder(spark.read, feed).text(paths).where(is_large)
-    if text.isEmpty():
+    lines = _lines_of_large_files(_in_folder(spark.read, feed), paths, max_whole_bytes)
+    if lines is None:
         return small
+    files, records = (_open_tables if feed.separator else _open_documents)(lines, feed)
+    return replace(small, large=files.select("*", _path_of(FILE_URI)), large_records=records)
+
 
-    lines = text.select(
+def json_texts(
+    spark: SparkSession, paths: list[str], max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+) -> DataFrame:
+    """JSON documents in one text column, each read once: small ones whole, large ones in parts."""
+    whole = spark.read.text(paths, wholetext=True)
+    whole = whole.where(F.col("_metadata.file_size") <= max_whole_bytes)
+    texts = whole.select(without_byte_order_mark(F.col("value")))
+    lines = _lines_of_large_files(spark.read, paths, max_whole_bytes)
+    if lines is None:
+        return texts
+    return texts.union(_document_parts(_stretches(lines)).select("file_text"))
+
+
+def _lines_of_large_files(
+    reader: DataFrameReader, paths: list[str], max_whole_bytes: int
+) -> DataFrame | None:
+    """The lines, cut at line feeds alone, with their file and position; None without such files."""
+    text = reader.text(paths, lineSep="\n").where(F.col("_metadata.file_size") > max_whole_bytes)
+    if text.isEmpty():
+        return None
+    return text.select(
         F.col("_metadata.file_path").alias(FILE_URI),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
         "value",
     )
-    if feed.separator:
-        files = _csv_files(lines, feed)
-        records = _csv_records(_in_folder(spark.read, feed), paths, is_large, files, feed)
-    else:
-        files, records = _open_documents(lines, feed)
-    return replace(small, large=files.select("*", _path_of(FILE_URI)), large_records=records)
 
 
 def _in_folder(reader: Reader, feed: FileFeed) -> Reader:
@@ -87,31 +111,27 @@ def _in_folder(reader: Reader, feed: FileFeed) -> Reader:
 
 
 def _path_of(uri: str) -> Column:
-    """Spark names files by URIs, in which a plus sign is itself rather than a space."""
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))).alias("file_path")
+    return decode_uri(uri).alias("file_path")
 
 
-def _csv_files(lines: DataFrame, feed: FileFeed) -> DataFrame:
-    """A file's header is its first line that is not blank, and its records are the later ones."""
-    position = F.when(has_content(F.col("value")), F.struct(*_POSITION))
+def _open_tables(lines: DataFrame, feed: FileFeed) -> tuple[DataFrame, DataFrame]:
+    """The files and records of large CSV files, by the same rules as those of small ones.
+
+    The lines are stored first, which fixes their positions and reads the files only once.
+    """
+    line = F.get(text_lines(F.concat("value", F.lit("\n"))), 0)
+    lines = lines.select(FILE_URI, F.struct(*_POSITION).alias("position"), line.alias("line"))
+    lines = materialize(lines)
+    position = F.when(has_content(F.col("line")), F.col("position"))
     files = lines.groupBy(FILE_URI).agg(
-        F.min_by("value", position).alias("header"),
+        F.min_by("line", position).alias("header"),
+        F.min(position).alias("header_position"),
         F.greatest(F.count(position) - 1, F.lit(0)).alias("record_count"),
     )
-    return materialize(with_header(files, F.col("header"), feed))
-
-
-def _csv_records(
-    reader: DataFrameReader, paths: list[str], is_large: Column, files: DataFrame, feed: FileFeed
-) -> DataFrame:
-    """Spark's CSV reader parses the lines by position, as wide as the widest header."""
-    width = files.agg(F.max(F.size("names"))).first()[0] or 1
-    positions = [f"_c{index}" for index in range(width)]
-    schema = ", ".join(f"{name} string" for name in positions)
-    parsed = reader.csv(paths, schema=schema, sep=feed.separator, header=True, escape='"')
-    return parsed.where(is_large).select(
-        F.col("_metadata.file_path").alias(FILE_URI), F.array(*positions).alias("cells")
-    )
+    files = materialize(with_header(files, F.col("header"), feed))
+    records = join_lookup(lines, files.select(FILE_URI, "header_position"), FILE_URI)
+    cells = split_fields(F.col("line"), feed.separator).alias("cells")
+    return files, records.where(position > F.col("header_position")).select(FILE_URI, cells)
 
 
 def _open_documents(lines: DataFrame, feed: FileFeed) -> tuple[DataFrame, DataFrame]:

@@ -6,8 +6,8 @@ This module opens an archive table with one row per file (``file_path``, ``recei
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,6 +86,12 @@ class LandedFiles:
         files = self.whole.select(*_FILE_COLUMNS)
         return files if self.large is None else files.unionByName(self.large.select(*_FILE_COLUMNS))
 
+    def parsed_once(self, store: Callable[[DataFrame], DataFrame]) -> LandedFiles:
+        """The same files, for use in several passes. A CSV file's verdict parses only its header."""
+        if self.feed.separator:
+            return self
+        return replace(self, whole=store(self.whole.select(*_FILE_COLUMNS, "entries")))
+
     def records(
         self, columns: Sequence[str], accept: Column | None = None, others_as: str | None = None
     ) -> DataFrame:
@@ -164,7 +170,8 @@ def open_texts(texts: DataFrame, feed: FileFeed) -> LandedFiles:
     """Open a table or stream of whole files."""
     text = without_byte_order_mark(F.col("file_text"))
     if feed.separator:
-        lines = evaluate_once(texts, lines=F.filter(text_lines(text), has_content))
+        all_lines = text_lines(F.concat(text, F.lit("\n")))
+        lines = evaluate_once(texts, lines=F.filter(all_lines, has_content))
         data_lines = F.slice("lines", 2, F.size("lines"))
         files = with_header(lines.withColumn("entries", data_lines), F.get("lines", 0), feed)
     else:

@@ -8,11 +8,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# No UTF-8 JSON holds this character, so with it as line separator each document is one record.
-# Spark's multiLine mode goes back to the file for the text of every number, which is far slower.
-_NO_LINE_BREAK = "\0"
+from tillhouse.sources.folders import MAX_WHOLE_FILE_BYTES, json_texts
+from tillhouse.sources.storage import output_folder
 
 
 def read_delimited(spark: SparkSession, path: str, separator: str) -> DataFrame:
@@ -33,12 +33,22 @@ def read_json_document(
     path: str | Sequence[str],
     schema: StructType | str | None = None,
     infer_types: bool = False,
+    max_whole_bytes: int = MAX_WHOLE_FILE_BYTES,
 ) -> DataFrame:
     """Read multi-line UTF-8 JSON documents, one row per top-level object.
 
     A broken document fails the scan. Scalars keep their text (``1.50`` stays ``1.50``) unless
     ``infer_types`` is set. Passing a schema saves the pass over the files that finds the keys.
+
+    The documents are read once, those above ``max_whole_bytes`` by many tasks each, and copied to
+    the shared folder as JSON lines. Spark's multiLine mode would give a document to one task, and
+    go back to the file for the text of every number.
     """
-    paths = [path] if isinstance(path, str) else list(path)
-    reader = spark.read.options(lineSep=_NO_LINE_BREAK, mode="FAILFAST")
-    return reader.json(paths, schema=schema, primitivesAsString=not infer_types)
+    texts = json_texts(spark, [path] if isinstance(path, str) else list(path), max_whole_bytes)
+    lines = output_folder(spark)
+    # A tab is white space wherever a line break is, and as invalid inside a string. It also takes
+    # the place of the zero bytes of other encodings. Compressed files are never split mid-line.
+    one_line = F.translate(texts[0], "\r\n\0", "\t\t\t")
+    texts.select(one_line).write.text(lines, compression="lz4")
+    reader = spark.read.options(mode="FAILFAST")
+    return reader.json(lines, schema=schema, primitivesAsString=not infer_types)
