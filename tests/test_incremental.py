@@ -128,3 +128,31 @@ def test_valid_and_quarantined_rows_add_up_to_the_input(spark, awkward_dir, tmp_
         quarantined = job(spark, awkward_dir, str(tmp_path)).count()
         valid = read_table(spark, f"{tmp_path}/valid_{name}").count()
         assert valid > 0 and valid + quarantined == raw.count()
+
+
+@pytest.mark.parametrize("name", ["purchases_upsert", "gold_merge_changes"])
+def test_a_resumed_merge_takes_new_rows_of_every_feed(spark, awkward_dir, tmp_path, name):
+    job, output = getattr(jobs, name), str(tmp_path / "tables")
+    for part in range(2):
+        delivery = {table: rows[part::2] for table, rows in awkward_tables().items()}
+        data_dir = write_feeds(tmp_path / "feeds", delivery, part)
+        result = job(spark, data_dir, output, batches=1)
+    assert_matches_sql(result, statement(name), awkward_dir)
+
+
+def test_a_merge_opens_no_feed_file_of_an_earlier_run(spark, tmp_path):
+    first = {"store_purchases": [{"factura": "A"}], "purchase_details": [{"factura": "B"}]}
+    data_dir, output = write_feeds(tmp_path / "feeds", first, 1), str(tmp_path / "tables")
+    assert jobs.gold_merge_changes(spark, data_dir, output).count() == 0
+
+    # Deliberately corrupted, so that any scan of an old file would fail.
+    for file in (tmp_path / "feeds").glob("*/1.parquet"):
+        file.write_bytes(b"x" * file.stat().st_size)
+    second = {"store_purchases": [{"factura": "B"}], "purchase_details": [{"factura": "A"}] * 2}
+    write_feeds(tmp_path / "feeds", second, 0)
+    fact = jobs.gold_merge_changes(spark, data_dir, output).select("factura")
+    assert rows_of(fact) == [("A",), ("A",), ("B",)]
+
+    (tmp_path / "feeds/purchase_details.parquet/1.parquet").write_bytes(b"longer or shorter")
+    with pytest.raises(ValueError, match="has changed"):
+        jobs.gold_merge_changes(spark, data_dir, output)

@@ -1,8 +1,9 @@
 """Jobs that bring the tables under ``output`` up to date with the feeds in ``data_dir``.
 
 The first run builds the starting tables. Later runs with the same ``output`` apply only what is
-new, and change nothing if nothing is. A backlog is taken in several ``batches``, oldest first, so
-that a failure loses only the batch that it hits.
+new, and change nothing if nothing is; the merges do not even open the feed files of earlier runs.
+A backlog is taken in several ``batches``, oldest first, so that a failure loses only the batch
+that it hits.
 """
 
 from __future__ import annotations
@@ -15,34 +16,46 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import Feeds
 from tillhouse.functions.dates import require_date
 from tillhouse.incremental import backfill
+from tillhouse.incremental.deliveries import Deliveries
 from tillhouse.incremental.file_ingest import DetailLoader
 from tillhouse.incremental.merge import FactStore, PurchaseStore, snapshot_diff
-from tillhouse.schema import DEFAULT_AS_OF
+from tillhouse.schema import DEFAULT_AS_OF, FACT_LINE_COLUMNS, INVOICE
 from tillhouse.sources.landing import DETAIL_FILES
-from tillhouse.sources.storage import checkpoint, output_folder
+from tillhouse.sources.storage import checkpoint, output_folder, overwrite_table, read_table
 
+_PURCHASES = ("store_purchases", "online_purchases")
+_DETAILS, _CHANGES = "purchase_details", "purchase_changes"
 
-def _batch_number(table: DataFrame, moment: str, batches: int) -> Column:
-    """In which of so many equal parts of the table's period a row lies, counted from 1."""
+
+def _period_ends(table: DataFrame, moment: str, batches: int) -> list[Column]:
+    """The last moments of so many equal parts of the table's period; none for an empty table."""
     if batches < 1:
         raise ValueError(f"expected at least one batch, got {batches}")
-    second = F.timestamp_diff("second", F.lit("1970-01-01").cast("timestamp_ntz"), moment)
-    first, last = table.agg(F.min(second), F.max(second)).first()
+    first, last = table.agg(F.min(moment), F.max(moment)).first()
     if first is None:
-        return F.lit(1)
-    return F.width_bucket(second, F.lit(first), F.lit(last + 1), batches)
+        return []
+    ends = (last - (last - first) * later / batches for later in reversed(range(batches)))
+    return [F.lit(end.isoformat()).cast("timestamp_ntz") for end in ends]
 
 
-def _change_batches(feeds: Feeds, batches: int) -> list[DataFrame]:
-    number = _batch_number(feeds.changes, "changed_at", batches)
-    return [feeds.changes.where(number == batch + 1) for batch in range(batches)]
+def _change_batches(deliveries: Deliveries, batches: int) -> list[DataFrame]:
+    """The new changes in plain ranges of time, which the Parquet scan can skip by."""
+    changes, moment = deliveries.new.changes, F.col("changed_at")
+    ends = _period_ends(deliveries.new.table(_CHANGES), "changed_at", batches)
+    later = ((moment > start) & (moment <= end) for start, end in zip(ends, ends[1:]))
+    return [changes.where(part) for part in (*(moment <= end for end in ends[:1]), *later)]
 
 
-def _purchase_store(feeds: Feeds, output: str | None) -> PurchaseStore:
-    store = PurchaseStore(feeds.spark, f"{output_folder(feeds.spark, output)}/current_purchases")
+def _purchase_store(feeds: Feeds, output: str | None) -> tuple[PurchaseStore, Deliveries]:
+    """The stored purchases with all delivered ones in them, and the changes still to merge."""
+    root = output_folder(feeds.spark, output)
+    store = PurchaseStore(feeds.spark, f"{root}/current_purchases")
+    deliveries = Deliveries(feeds, (*_PURCHASES, _CHANGES), f"{root}/current_purchases_files")
     if not store.exists():
-        store.reset(feeds.latest_purchases)
-    return store
+        store.reset(deliveries.new.latest_purchases)
+    elif deliveries.has(*_PURCHASES):
+        store.merge_deliveries(deliveries.new.latest_purchases)
+    return store, deliveries
 
 
 def purchases_upsert(
@@ -53,10 +66,10 @@ def purchases_upsert(
     batches: int = 2,
 ) -> DataFrame:
     """Merge the change log into the stored purchases, which start as the latest delivered ones."""
-    feeds = Feeds(spark, data_dir, as_of)
-    store = _purchase_store(feeds, output)
-    for batch in _change_batches(feeds, batches):
+    store, deliveries = _purchase_store(Feeds(spark, data_dir, as_of), output)
+    for batch in _change_batches(deliveries, batches):
         store.merge(batch)
+    deliveries.record()
     return store.read()
 
 
@@ -67,13 +80,32 @@ def gold_merge_changes(
     as_of: date | str = DEFAULT_AS_OF,
     batches: int = 2,
 ) -> DataFrame:
-    """Keep the stored fact current by replacing only the invoices that the change log touches."""
-    feeds = Feeds(spark, data_dir, as_of)
-    store = FactStore(spark, f"{output_folder(spark, output)}/current_fact")
+    """Keep the stored fact current by replacing only the invoices that new rows touch.
+
+    Lines are cleaned once, by the run that first sees them, and kept beside the fact.
+    """
+    root = f"{output_folder(spark, output)}/current_fact"
+    tables = (*_PURCHASES, _DETAILS, _CHANGES)
+    deliveries = Deliveries(Feeds(spark, data_dir, as_of), tables, f"{root}/files")
+    store, new = FactStore(spark, root), deliveries.new
+
+    new_lines = new.details.select(INVOICE, *FACT_LINE_COLUMNS).dropna(subset=[INVOICE])
+    has_new_lines = deliveries.run == 0 or not new_lines.isEmpty()
+    if has_new_lines:
+        by_invoice = new_lines.sortWithinPartitions(INVOICE)
+        new_lines = overwrite_table(by_invoice, f"{root}/lines/run={deliveries.run}")
+    lines = read_table(spark, f"{root}/lines", new_lines.schema)
+
     if not store.exists():
-        store.reset(feeds.latest_purchases, feeds.details)
-    for batch in _change_batches(feeds, batches):
-        store.merge(batch, feeds.details)
+        store.reset(new.latest_purchases, lines)
+    else:
+        if deliveries.has(*_PURCHASES):
+            store.merge_deliveries(new.latest_purchases, lines)
+        if has_new_lines:
+            store.merge_lines(new_lines, lines)
+    for batch in _change_batches(deliveries, batches):
+        store.merge(batch, lines)
+    deliveries.record()
     return store.read()
 
 
@@ -81,10 +113,10 @@ def purchase_snapshot_diff(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: date | str = DEFAULT_AS_OF
 ) -> DataFrame:
     """Merge the change log, and say which invoices that added, removed or changed, and how."""
-    feeds = Feeds(spark, data_dir, as_of)
-    store = _purchase_store(feeds, output)
+    store, deliveries = _purchase_store(Feeds(spark, data_dir, as_of), output)
     before = store.read()
-    store.merge(feeds.changes)
+    store.merge(deliveries.new.changes)
+    deliveries.record()
     return snapshot_diff(before, store.read())
 
 
@@ -99,13 +131,16 @@ def gold_month_backfill(
 
     Without a stored fact, it is first built from the rows received before that day.
     """
-    feeds = Feeds(spark, data_dir, as_of)
-    fact = backfill.MonthlyFact(spark, f"{output_folder(spark, output)}/gold_fact_by_month")
+    feeds, root = Feeds(spark, data_dir, as_of), output_folder(spark, output)
+    fact = backfill.MonthlyFact(spark, f"{root}/gold_fact_by_month")
+    deliveries = Deliveries(feeds, (*_PURCHASES, _DETAILS), f"{root}/gold_fact_by_month_files")
     is_late = F.to_date("received_at") >= require_date(late_from)
     if not fact.exists():
         fact.reset(feeds.purchases.where(~is_late), feeds.details.where(~is_late))
     before = checkpoint(fact.rows_by_month())
-    fact.backfill(feeds.purchases, feeds.details, is_late)
+    if deliveries.has(*_PURCHASES, _DETAILS):
+        fact.backfill(feeds.purchases, feeds.details, is_late)
+    deliveries.record()
     return backfill.backfill_report(before, fact.rows_by_month())
 
 
@@ -115,7 +150,7 @@ def incremental_file_ingest(
     """Load each detail file into bronze unless it or its text is known; return the manifest."""
     texts = Feeds(spark, data_dir).texts(DETAIL_FILES)
     loader = DetailLoader(spark, f"{output_folder(spark, output)}/detail_loads")
-    number = _batch_number(texts, "received_at", batches)
-    for batch in range(batches):
-        loader.load(texts.where(number <= batch + 1))
+    for end in _period_ends(texts, "received_at", batches)[:-1]:
+        loader.load(texts.where(F.col("received_at") <= end))
+    loader.load(texts)
     return loader.manifest().drop("digest")

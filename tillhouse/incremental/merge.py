@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import all_labels, first_label
+from tillhouse.operators.joins import join_lookup
 from tillhouse.plans.current import CHANGE_ORDER, last_changes
-from tillhouse.plans.gold import fact_rows
-from tillhouse.schema import INVOICE, SILVER_PURCHASE_COLUMNS
+from tillhouse.schema import (
+    FACT_COLUMNS,
+    FACT_LINE_COLUMNS,
+    FACT_PURCHASE_COLUMNS,
+    INVOICE,
+    SILVER_PURCHASE_COLUMNS,
+)
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.storage import materialize
 
+_STORED_COLUMNS = (*SILVER_PURCHASE_COLUMNS, "received_at", *CHANGE_ORDER, "deleted")
+
 
 class PurchaseStore:
     """One stored row per invoice, with the change that last decided it.
@@ -29,12 +37,7 @@ class PurchaseStore:
 
     def reset(self, latest_purchases: DataFrame) -> None:
         """Start over from one purchase per invoice. Any change outranks these rows."""
-        unchanged = {
-            "changed_at": F.lit(None).cast("timestamp_ntz"),
-            "change_id": F.lit(None).cast("long"),
-            "deleted": F.lit(False),
-        }
-        self.table.replace(latest_purchases.select(*SILVER_PURCHASE_COLUMNS).withColumns(unchanged))
+        self.table.replace(_as_unchanged(latest_purchases))
 
     def read(self) -> DataFrame:
         """The purchases that exist, with ``last_change_id``; null if no change touched them."""
@@ -49,16 +52,45 @@ class PurchaseStore:
             applied.select(INVOICE, order.alias("applied")), INVOICE, "left"
         )
         is_news = F.col("applied").isNull() | (order > F.col("applied"))
-        news = materialize(compared.where(is_news).select(*changes.columns))
-        return None if news.isEmpty() else news
+        news = compared.where(is_news).withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+        return _if_any(news.select(*_STORED_COLUMNS))
+
+    def later_deliveries(self, latest_purchases: DataFrame) -> DataFrame | None:
+        """The delivered purchases that outrank the stored ones, which no changed purchase does."""
+        rank = F.struct("change_id", "received_at", *SILVER_PURCHASE_COLUMNS)
+        delivered = _as_unchanged(latest_purchases)
+        stored = self.table.read().select(INVOICE, rank.alias("stored"))
+        compared = delivered.join(stored, INVOICE, "left")
+        is_news = F.col("stored").isNull() | (rank > F.col("stored"))
+        return _if_any(compared.where(is_news).select(*_STORED_COLUMNS))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a batch of cleaned changes in one atomic step."""
-        news = self.news_in(changes)
+        self._apply(self.news_in(changes))
+
+    def merge_deliveries(self, latest_purchases: DataFrame) -> None:
+        """Apply newly delivered purchases, one per invoice, in one atomic step."""
+        self._apply(self.later_deliveries(latest_purchases))
+
+    def _apply(self, news: DataFrame | None) -> None:
         if news is not None:
             self.table.patch(news)
 
 
+def _as_unchanged(purchases: DataFrame) -> DataFrame:
+    unchanged = {
+        "changed_at": F.lit(None).cast("timestamp_ntz"),
+        "change_id": F.lit(None).cast("long"),
+        "deleted": F.lit(False),
+    }
+    return purchases.withColumns(unchanged).select(*_STORED_COLUMNS)
+
+
+def _if_any(rows: DataFrame) -> DataFrame | None:
+    stored = materialize(rows)
+    return None if stored.isEmpty() else stored
+
+
 class FactStore:
     """The stored fact of current purchases, beside the purchases that it was made from."""
 
@@ -73,7 +105,7 @@ class FactStore:
     def reset(self, latest_purchases: DataFrame, details: DataFrame) -> None:
         """Start over from one purchase per invoice and all lines."""
         self.purchases.reset(latest_purchases)
-        self.table.replace(fact_rows(self.purchases.read(), details))
+        self.table.replace(_fact_rows(self.purchases.read(), details))
 
     def read(self) -> DataFrame:
         """The fact rows of the last complete merge."""
@@ -85,12 +117,31 @@ class FactStore:
         The purchases record the batch last. If the merge dies before that, a replay finds the
         same news and writes the same fact rows again.
         """
-        news = self.purchases.news_in(changes)
+        self._apply(self.purchases.news_in(changes), details)
+
+    def merge_deliveries(self, latest_purchases: DataFrame, details: DataFrame) -> None:
+        """Replace the fact rows of the invoices that newly delivered purchases decide."""
+        self._apply(self.purchases.later_deliveries(latest_purchases), details)
+
+    def merge_lines(self, new_lines: DataFrame, details: DataFrame) -> None:
+        """Rebuild the fact rows of the invoices that have new lines, from all their ``details``."""
+        invoices = new_lines.select(INVOICE).distinct()
+        touched = _if_any(self.purchases.read().join(invoices, INVOICE, "left_semi"))
+        if touched is not None:
+            self.table.patch(_fact_rows(touched, details))
+
+    def _apply(self, news: DataFrame | None, details: DataFrame) -> None:
         if news is not None:
-            self.table.patch(fact_rows(news.where(~F.col("deleted")), details), removed_keys=news)
+            self.table.patch(_fact_rows(news.where(~F.col("deleted")), details), removed_keys=news)
             self.purchases.table.patch(news)
 
 
+def _fact_rows(purchases: DataFrame, details: DataFrame) -> DataFrame:
+    """The fact of purchases that are one per invoice, so that only the lines can have hot keys."""
+    lines = details.select(INVOICE, *FACT_LINE_COLUMNS)
+    return join_lookup(lines, purchases.select(*FACT_PURCHASE_COLUMNS), INVOICE).select(*FACT_COLUMNS)
+
+
 def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """The invoices added, removed or changed between two tables with one row per invoice."""
     compared = sorted(name for name in SILVER_PURCHASE_COLUMNS if name != INVOICE)
