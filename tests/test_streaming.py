@@ -9,7 +9,14 @@ from pathlib import Path
 import pytest
 
 from tests.awkward_feeds import awkward_tables
-from tests.support import assert_same_table, rows_of, run_sql, start_selected, write_feeds
+from tests.support import (
+    assert_same_table,
+    plan_of,
+    rows_of,
+    run_sql,
+    start_selected,
+    write_feeds,
+)
 from tests.test_jobs_match_sql import BATCH_TWINS
 from tillhouse.catalog import jobs_of
 from tillhouse.plain_sql import expand, statement
@@ -17,7 +24,7 @@ from tillhouse.schema import LOAD_TIME
 from tillhouse.sources.landing import FILE_FEEDS
 from tillhouse.sources.storage import read_table
 from tillhouse.streaming import jobs, layers
-from tillhouse.streaming.runtime import Streams, file_reader, wait_for
+from tillhouse.streaming.runtime import Streams, file_reader, near_invoices_of, wait_for
 
 STREAMS = jobs_of("streaming")
 DELIVERIES = 3
@@ -85,16 +92,35 @@ def test_a_stage_that_cannot_start_stops_the_earlier_ones(spark, awkward_dir, tm
     assert not earlier[0].isActive
 
 
-def test_rejected_files_are_reported(spark, awkward_dir, tmp_path):
-    jobs.stream_bronze_details(spark, awkward_dir, str(tmp_path))
-    rejected = read_table(spark, f"{tmp_path}/rejected_detail_files").select("file_path", "status")
+@pytest.mark.parametrize("kind, feeds", [("detail", "'detail'"), ("purchase", "'store', 'online'")])
+def test_rejected_files_are_reported(spark, awkward_dir, tmp_path, kind, feeds):
+    STREAMS[f"stream_bronze_{kind}s"](spark, awkward_dir, str(tmp_path))
+    rejected = read_table(spark, f"{tmp_path}/rejected_{kind}_files").select("file_path", "status")
     expected = expand(
-        """SELECT file_path, status FROM {{file_intake_check}}
-        WHERE feed = 'detail' AND status <> 'ok'"""
+        "SELECT file_path, status FROM {{file_intake_check}}"
+        f" WHERE feed IN ({feeds}) AND status <> 'ok'"
     )
     assert_same_table(rejected.toArrow(), run_sql(expected, awkward_dir))
 
 
+def test_a_backlog_runs_as_several_batches(spark, awkward_dir, tmp_path):
+    for part in range(DELIVERIES):
+        delivery = {table: rows[part::DELIVERIES] for table, rows in awkward_tables().items()}
+        data_dir = write_feeds(tmp_path / "feeds", delivery, part)
+    fact = jobs.stream_gold_join(spark, data_dir, str(tmp_path), max_files=1).drop(LOAD_TIME)
+    assert len(list(tmp_path.glob("gold_fact/batch=*"))) == DELIVERIES
+    assert_same_table(fact.toArrow(), run_sql(statement("gold_fact"), awkward_dir))
+
+
+def test_a_small_batch_skips_most_of_the_history(spark, tmp_path):
+    invoice = "concat('F00', id % 3, '-', lpad(id, 7, '0')) AS factura"
+    spark.range(9000).selectExpr(invoice).write.parquet(str(tmp_path / "history"))
+    batch = spark.range(8970, 9000).selectExpr(invoice)
+    near = read_table(spark, str(tmp_path / "history")).where(near_invoices_of(batch))
+    assert rows_of(near) == rows_of(batch)
+    assert "PushedFilters: [Or(" in plan_of(near)
+
+
 def test_alerts_follow_the_clock_and_late_rows(spark, tmp_path):
     def day(number: int) -> datetime:
         return datetime(2025, 1, number)

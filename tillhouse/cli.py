@@ -21,7 +21,7 @@ from tillhouse.sources.folders import read_texts
 from tillhouse.sources.landing import DETAIL_FILES, ONLINE_FILES, STORE_FILES
 from tillhouse.sources.storage import overwrite_table
 from tillhouse.streaming import layers
-from tillhouse.streaming.runtime import Streams, file_reader, wait_for
+from tillhouse.streaming.runtime import MAX_FILES, Streams, file_reader, wait_for
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -42,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--output", required=True, help="folder for the tables and checkpoints")
     watch.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
     watch.add_argument("--as-of", type=require_date, help="yyyy-MM-dd; without it, stop at bronze")
+    watch.add_argument("--max-files", type=int, default=MAX_FILES, help="of a feed in one batch")
 
     run = commands.add_parser("run", help="run one job over a folder of feed tables")
     run.add_argument("job", choices=all_jobs(), metavar="job", help="see the list command")
@@ -60,9 +61,9 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     streams = Streams(spark, args.output, args.interval)
-    store = read_texts(file_reader(spark), args.store, STORE_FILES)
-    online = read_texts(file_reader(spark), args.online, ONLINE_FILES)
-    details = read_texts(file_reader(spark), args.details, DETAIL_FILES)
+    store = read_texts(file_reader(spark, args.max_files), args.store, STORE_FILES)
+    online = read_texts(file_reader(spark, args.max_files), args.online, ONLINE_FILES)
+    details = read_texts(file_reader(spark, args.max_files), args.details, DETAIL_FILES)
     if args.as_of:
         streams.run_chain(layers.start_all_layers(streams, store, online, details, args.as_of))
     else:

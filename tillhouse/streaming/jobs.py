@@ -1,10 +1,12 @@
 """Jobs that stream whatever has landed in ``data_dir`` and return the stored table.
 
 Run one again with the same ``output`` and it resumes from its checkpoint, taking only new files.
+A backlog is taken in micro-batches of at most ``max_files`` files of each table.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +16,17 @@ from tillhouse.schema import BRONZE_PURCHASE_COLUMNS, DEFAULT_AS_OF, LOAD_TIME
 from tillhouse.sources.landing import DETAIL_FILES, FILE_FEEDS, ONLINE_FILES, STORE_FILES
 from tillhouse.sources.storage import output_folder
 from tillhouse.streaming import layers, monitors
-from tillhouse.streaming.runtime import Streams, read_feed, wait_for
+from tillhouse.streaming.runtime import MAX_FILES, Streams, read_feed, wait_for
 
 
+@dataclass
 class FeedStreams(Feeds):
     """The same views as ``Feeds``, over streams of the tables' files."""
 
+    max_files: int = MAX_FILES
+
     def table(self, name: str) -> DataFrame:
-        return read_feed(self.spark, self.path(name), name)
+        return read_feed(self.spark, self.path(name), name, self.max_files)
 
 
 def _streams(spark: SparkSession, output: str | None) -> Streams:
@@ -29,80 +34,98 @@ def _streams(spark: SparkSession, output: str | None) -> Streams:
 
 
 def stream_bronze_purchases(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int = MAX_FILES
 ) -> DataFrame:
     """Append each new in-store CSV file and online JSON document to bronze exactly once."""
-    feeds, streams = FeedStreams(spark, data_dir), _streams(spark, output)
+    feeds, streams = FeedStreams(spark, data_dir, max_files=max_files), _streams(spark, output)
     store, online = feeds.texts(STORE_FILES), feeds.texts(ONLINE_FILES)
     wait_for(*layers.start_bronze_purchases(streams, store, online))
     return streams.read("bronze_purchases").select(*BRONZE_PURCHASE_COLUMNS, LOAD_TIME)
 
 
 def stream_bronze_details(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int = MAX_FILES
 ) -> DataFrame:
     """Append each new retailer file to bronze exactly once."""
-    feeds, streams = FeedStreams(spark, data_dir), _streams(spark, output)
+    feeds, streams = FeedStreams(spark, data_dir, max_files=max_files), _streams(spark, output)
     wait_for(*layers.start_bronze_details(streams, feeds.texts(DETAIL_FILES)))
     return streams.read("bronze_details")
 
 
 def stream_silver_purchases(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date | str = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: date | str = DEFAULT_AS_OF,
+    max_files: int = MAX_FILES,
 ) -> DataFrame:
     """Clean both purchase feeds continuously into one silver table."""
-    feeds, streams = FeedStreams(spark, data_dir, as_of), _streams(spark, output)
+    feeds, streams = FeedStreams(spark, data_dir, as_of, max_files), _streams(spark, output)
     wait_for(layers.start_silver_purchases(streams, feeds.raw_purchases, feeds.as_of))
     return streams.read("silver_purchases")
 
 
 def stream_dedup_details(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int = MAX_FILES
 ) -> DataFrame:
     """Clean the line stream into silver, dropping lines that exactly repeat an earlier one."""
-    feeds, streams = FeedStreams(spark, data_dir), _streams(spark, output)
+    feeds, streams = FeedStreams(spark, data_dir, max_files=max_files), _streams(spark, output)
     wait_for(layers.start_distinct_details(streams, feeds.raw_details))
     return streams.read("distinct_details")
 
 
 def stream_gold_join(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date | str = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: date | str = DEFAULT_AS_OF,
+    max_files: int = MAX_FILES,
 ) -> DataFrame:
     """Grow the fact by joining the purchase streams to the line stream, whichever comes first."""
-    feeds, streams = FeedStreams(spark, data_dir, as_of), _streams(spark, output)
+    feeds, streams = FeedStreams(spark, data_dir, as_of, max_files), _streams(spark, output)
     wait_for(layers.start_gold_fact(streams, feeds.purchases, feeds.details))
     return streams.read("gold_fact")
 
 
 def stream_all_layers(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date | str = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: date | str = DEFAULT_AS_OF,
+    max_files: int = MAX_FILES,
 ) -> DataFrame:
     """Carry each newly landed file through bronze and silver into the fact, exactly once."""
-    feeds, streams = FeedStreams(spark, data_dir, as_of), _streams(spark, output)
+    feeds, streams = FeedStreams(spark, data_dir, as_of, max_files), _streams(spark, output)
     streams.run_chain(layers.start_all_layers(streams, *map(feeds.texts, FILE_FEEDS), feeds.as_of))
     return streams.read("gold_fact")
 
 
-def stream_orphan_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_orphan_lines(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int = MAX_FILES
+) -> DataFrame:
     """Raise an alert for each invoice whose purchase is not there 14 days after its first line."""
-    feeds, streams = FeedStreams(spark, data_dir), _streams(spark, output)
+    feeds, streams = FeedStreams(spark, data_dir, max_files=max_files), _streams(spark, output)
     wait_for(monitors.start_orphan_alerts(streams, feeds.purchases, feeds.details))
     return monitors.orphan_alerts_table(streams).read().where("raised").drop("raised")
 
 
 def stream_category_windows(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int = MAX_FILES
 ) -> DataFrame:
     """Keep 24-hour totals of the arriving lines per category, moving every six hours."""
-    feeds, streams = FeedStreams(spark, data_dir), _streams(spark, output)
+    feeds, streams = FeedStreams(spark, data_dir, max_files=max_files), _streams(spark, output)
     wait_for(monitors.start_category_windows(streams, feeds.details))
     return monitors.category_windows_table(streams).read().drop("window_key")
 
 
 def stream_order_status(
-    spark: SparkSession, data_dir: str, output: str | None = None, as_of: date | str = "2025-06-30"
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    as_of: date | str = "2025-06-30",
+    max_files: int = MAX_FILES,
 ) -> DataFrame:
     """Keep each changed invoice's status and age current from the out-of-order change stream."""
-    feeds, streams = FeedStreams(spark, data_dir, as_of), _streams(spark, output)
+    feeds, streams = FeedStreams(spark, data_dir, as_of, max_files), _streams(spark, output)
     wait_for(monitors.start_order_status(streams, feeds.table("purchase_changes"), feeds.as_of))
     return monitors.order_status_table(streams).read()

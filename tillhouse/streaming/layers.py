@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.frames import stamp_load_time, union_feeds
-from tillhouse.operators.joins import join_lookup
 from tillhouse.plans.bronze import intake_report, landed_details, landed_purchases
 from tillhouse.plans.gold import fact_rows
 from tillhouse.plans.silver import clean_details, silver_details, silver_purchases
@@ -29,7 +28,7 @@ from tillhouse.sources.landing import (
     LandedFiles,
     open_texts,
 )
-from tillhouse.streaming.runtime import BATCH, Streams
+from tillhouse.streaming.runtime import Streams, near_invoices_of
 
 
 def _rejected(*deliveries: LandedFiles) -> DataFrame:
@@ -95,7 +94,8 @@ def start_gold_fact(streams: Streams, purchases: DataFrame, details: DataFrame)
 
     A partner may come at any time, so every row is kept in ``fact_arrivals``. A batch adds the
     pairs of its lines with its own and all earlier purchases, and of its purchases with earlier
-    lines. These are batch joins, which split whichever invoices are hot by then.
+    lines. These are batch joins, which split whichever invoices are hot by then. Arrivals are kept
+    in invoice order, so a batch reads only the parts of the history that its invoices lie in.
     """
     is_purchase = F.col("is_purchase")
     arrivals = union_feeds(
@@ -104,14 +104,15 @@ def start_gold_fact(streams: Streams, purchases: DataFrame, details: DataFrame)
     ).dropna(subset=[INVOICE])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = streams.store_batch(batch, "fact_arrivals", batch_id)
+        by_invoice = batch.sortWithinPartitions("is_purchase", INVOICE)
+        new = streams.store_batch(by_invoice, "fact_arrivals", batch_id)
         new_purchases, new_lines = new.where(is_purchase), new.where(~is_purchase)
         if batch_id == 0:
             pairs = fact_rows(new_purchases, new_lines)
         else:
             earlier = streams.batches_before(new, "fact_arrivals", batch_id)
-            old_purchases = _batches_with_partners(earlier.where(is_purchase), new_lines)
-            old_lines = _batches_with_partners(earlier.where(~is_purchase), new_purchases)
+            old_purchases = earlier.where(is_purchase & near_invoices_of(new_lines))
+            old_lines = earlier.where(~is_purchase & near_invoices_of(new_purchases))
             pairs = union_feeds(
                 fact_rows(union_feeds(new_purchases, old_purchases), new_lines),
                 fact_rows(new_purchases, old_lines),
@@ -145,11 +146,3 @@ def start_all_layers(
     yield [streams.append(rows, table) for table, rows in silver.items()]
     purchases, details = (streams.follow(table, rows.schema) for table, rows in silver.items())
     yield [start_gold_fact(streams, purchases, details)]
-
-
-def _batches_with_partners(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    """The earlier batches that share an invoice with ``new``. Finding them reads one column."""
-    invoices = new.select(INVOICE).distinct()
-    partners = join_lookup(earlier.select(INVOICE, BATCH), invoices, INVOICE, "left_semi")
-    batch_ids = [row[BATCH] for row in partners.select(BATCH).distinct().collect()]
-    return earlier.where(F.col(BATCH).isin(batch_ids))

@@ -14,14 +14,13 @@ from tillhouse.operators.joins import join_lookup
 from tillhouse.plans.current import clean_changes, last_changes
 from tillhouse.schema import INVOICE
 from tillhouse.sources.keyed_table import KeyedTable
-from tillhouse.streaming.runtime import Streams
+from tillhouse.sources.storage import checkpoint
+from tillhouse.streaming.runtime import BATCH, Streams, near_invoices_of
 
 _STATUS_COLUMNS = (
     INVOICE, "estado", "fecha_orden", "dias_abierto", "grupo_dias_abierto", "change_id",
     "changed_at",
 )
-# The grouping ids of the rollup behind the alerts.
-_PER_ARRIVAL, _PER_INVOICE, _OVERALL = 0, 1, 3
 
 
 def order_status_table(streams: Streams) -> KeyedTable:
@@ -91,39 +90,49 @@ def start_orphan_alerts(
 ) -> StreamingQuery:
     """Keep ``orphan_alerts_table`` current, telling time by ``received_at`` alone.
 
-    One rollup keeps three kinds of state, each a few numbers however hot the invoice: the lines
-    per invoice and arrival time, each invoice's first line and first purchase, and the clock.
-    A batch judges anew the invoices that it touches, and raises the others that are now overdue.
+    The only state is each invoice's first line and first purchase, and the clock. Lines are counted
+    from the stored batches. A batch judges anew the invoices that it touches, and raises the
+    others that are now overdue.
     """
     arrivals = union_feeds(
         purchases.select(INVOICE, "received_at", F.col("received_at").alias("purchase_at")),
-        details.select(INVOICE, "received_at", F.col("received_at").alias("line_at")),
-    ).withColumn("arrival", F.col("line_at"))
-    totals = arrivals.rollup(INVOICE, "arrival").agg(
-        F.grouping_id().alias("level"),
-        F.count("line_at").alias("lines"),
-        F.min("line_at").alias("first_line_at"),
-        F.min("purchase_at").alias("resolved_at"),
-        F.max("received_at").alias("clock"),
+        details.select(INVOICE, "received_at", F.col("received_at").alias("arrival")),
     )
-    level = F.col("level")
-
-    def write(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.withColumn("arrival_day", F.to_date("arrival"))
-        changed = streams.store_batch(changed, "orphan_arrivals", batch_id)
-        history = union_feeds(changed, streams.batches_before(changed, "orphan_arrivals", batch_id))
-        touched = changed.where((level == _PER_INVOICE) & F.col(INVOICE).isNotNull())
+    firsts = [F.min(name).alias(name) for name in ("first_line_at", "resolved_at")]
+    invoices = KeyedTable(streams.spark, streams.path("orphan_invoices"), INVOICE)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(INVOICE, "arrival").agg(
+            F.count("arrival").alias("lines"),
+            F.min("purchase_at").alias("resolved_at"),
+            F.max("received_at").alias("clock"),
+        )
+        counts = counts.withColumn("arrival_day", F.to_date("arrival"))
+        counts = streams.store_batch(counts, "orphan_arrivals", batch_id)
+        history = union_feeds(counts, streams.batches_before(counts, "orphan_arrivals", batch_id))
+
+        clocks = counts.select("clock")
+        if batch_id > 0:
+            clocks = clocks.union(streams.read(f"orphan_clock/{BATCH}={batch_id - 1}"))
+        clocks = streams.store_batch(clocks.agg(F.max("clock").alias("clock")), "orphan_clock", batch_id)
+
+        # Minima are the same if a batch is applied twice, so a replay needs no care.
+        seen = counts.dropna(subset=[INVOICE]).withColumnRenamed("arrival", "first_line_at")
+        if invoices.exists():
+            known = invoices.read().where(near_invoices_of(seen))
+            seen = union_feeds(seen, known.join(seen.select(INVOICE).distinct(), INVOICE, "left_semi"))
+        touched = checkpoint(seen.groupBy(INVOICE).agg(*firsts))
+        invoices.patch(touched.sortWithinPartitions(INVOICE))
         rows = _with_lines_by_deadline(_waiting(touched, patience), history)
 
         alerts = orphan_alerts_table(streams)
-        clock = changed.where(level == _OVERALL).select("clock").scalar()
-        is_overdue = F.col("deadline") < clock
+        is_overdue = F.col("deadline") < clocks.scalar()
         if alerts.exists():
             newly_overdue = alerts.read().where(~F.col("raised") & is_overdue).drop("raised")
             rows = union_feeds(rows, newly_overdue.join(touched, INVOICE, "left_anti"))
         alerts.patch(rows.withColumn("raised", is_overdue), removed_keys=touched)
 
-    return streams.on_updates(totals, "orphan_alerts", write)
+    return streams.on_batches(arrivals, "orphan_alerts", write)
 
 
 def _waiting(invoices: DataFrame, patience: timedelta) -> DataFrame:
@@ -141,9 +150,7 @@ def _with_lines_by_deadline(waiting: DataFrame, history: DataFrame) -> DataFrame
     """Count each invoice's lines up to its deadline. Parquet skips the arrivals of other days."""
     span = F.to_date(F.min("first_line_at")), F.to_date(F.max("deadline"))
     in_span = F.col("arrival_day").between(*waiting.agg(*span).first())
-    arrivals = history.where((F.col("level") == _PER_ARRIVAL) & in_span)
-    # Several batches may have stored a count for one arrival time; the latest is the greatest.
-    counts = arrivals.groupBy(INVOICE, "arrival").agg(F.max("lines").alias("lines"))
+    counts = history.where(in_span).select(INVOICE, "arrival", "lines")
     return (
         join_lookup(counts, waiting, INVOICE)
         .where(F.col("arrival") <= F.col("deadline"))

@@ -5,14 +5,16 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillhouse.schema import FEED_SCHEMAS
+from tillhouse.schema import FEED_SCHEMAS, INVOICE
 from tillhouse.sources.storage import is_file, overwrite_table, read_table
 
 # The partition column of a table that is written batch by batch.
@@ -28,25 +30,39 @@ _STATE_SETTINGS = {
 # By default Spark ignores files that are a week older than the newest one.
 _ANY_AGE = "36500d"
 _STARTING = Lock()
+# A backlog is taken in micro-batches of at most this many files, so that a failure redoes little.
+MAX_FILES = 1000
+# A batch describes its invoices by at most this many ranges when it looks for their history.
+_MAX_RANGES = 64
 
 BatchWriter = Callable[[DataFrame, int], None]
 
 
-def file_reader(spark: SparkSession, max_files: int | None = None) -> DataStreamReader:
+def file_reader(spark: SparkSession, max_files: int = MAX_FILES) -> DataStreamReader:
     """A reader that takes files of any age, at most ``max_files`` of them per micro-batch."""
-    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
-    return reader if max_files is None else reader.option("maxFilesPerTrigger", max_files)
+    return spark.readStream.options(maxFileAge=_ANY_AGE, maxFilesPerTrigger=max_files)
 
 
-def read_feed(
-    spark: SparkSession, path: str, table: str, max_files: int | None = None
-) -> DataFrame:
+def read_feed(spark: SparkSession, path: str, table: str, max_files: int = MAX_FILES) -> DataFrame:
     """Stream a feed table's Parquet files with the table's declared schema."""
     # A stream can watch a folder or a pattern, so a lone file is named by a pattern.
     watched = f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path
     return file_reader(spark, max_files).schema(FEED_SCHEMAS[table]).parquet(watched)
 
 
+def near_invoices_of(batch: DataFrame) -> Column:
+    """A filter that passes the invoices of a batch, and lets Parquet skip most of the others.
+
+    Invoices are numbered in order within a series, so a batch has a narrow range of each. With too
+    many series, neighbouring ones share a range.
+    """
+    series = batch.dropna(subset=[INVOICE]).groupBy(F.substring_index(INVOICE, "-", 1))
+    spans = series.agg(F.min(INVOICE).alias("low"), F.max(INVOICE).alias("high"))
+    spans = spans.repartitionByRange(_MAX_RANGES, "low").groupBy(F.spark_partition_id())
+    ranges = spans.agg(F.min("low").alias("low"), F.max("high").alias("high")).collect()
+    return reduce(or_, (F.col(INVOICE).between(row.low, row.high) for row in ranges), F.lit(False))
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A stream copies its session's settings as it starts, so they are needed only that long."""
