@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.text import fold_text
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.frames import evaluate_once, union_feeds
-from tillhouse.operators.joins import join_header_lines, join_lookup
+from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.near_match import one_edit_apart
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.storage import materialize
 
 # Shorter names are too common to say anything about who their bearer is.
 MIN_NAME_LENGTH = 12
+BEARERS_PER_PIECE = 32
 
 
 def similar_names(purchases: DataFrame) -> DataFrame:
@@ -34,10 +36,8 @@ def similar_names(purchases: DataFrame) -> DataFrame:
         "departamento", F.col("name").alias("text_a"), F.col("name").alias("text_b")
     )
     pairs = union_feeds(shared, one_edit_apart(names.drop("count"), "departamento", "name"))
-    ids_a, ids_b = (bearers.toDF("departamento", f"text_{side}", f"id_{side}") for side in "ab")
-    halves = materialize(join_lookup(ids_a, pairs, ["departamento", "text_a"]))
     return (
-        join_header_lines(ids_b, halves, ["departamento", "text_b"])
+        _bearer_pairs(bearers, names, pairs)
         .where(F.col("id_a") != F.col("id_b"))
         .groupBy(
             F.least("id_a", "id_b").alias("cliente_id_a"),
@@ -47,6 +47,26 @@ def similar_names(purchases: DataFrame) -> DataFrame:
     )
 
 
+def _bearer_pairs(bearers: DataFrame, names: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Every bearer of ``text_a`` with every bearer of ``text_b``, for each pair of names.
+
+    The work grows with the pairs made, not with the rows read. So the second name's bearers are
+    cut into pieces of a fixed size, and the pieces are dealt out however few bytes they have.
+    """
+    name_b = ["departamento", "text_b"]
+    pieces = F.ceil(F.col("count") / BEARERS_PER_PIECE).cast("int")
+    pieces = materialize(names.select("departamento", "name", pieces).toDF(*name_b, "pieces"))
+    ids_b = join_lookup(bearers.toDF(*name_b, "id_b"), pieces, name_b)
+    ids_b = ids_b.withColumn("piece", F.pmod(F.hash("id_b"), "pieces"))
+
+    ids_a = bearers.toDF("departamento", "text_a", "id_a")
+    halves = join_lookup(ids_a, materialize(pairs.join(pieces, name_b)), ["departamento", "text_a"])
+    halves = halves.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    keys, partitions = [*name_b, "piece"], shuffle_partitions(bearers.sparkSession)
+    left, right = (side.drop("pieces").repartition(partitions, *keys) for side in (halves, ids_b))
+    return left.join(right.hint("merge"), keys)
+
+
 def identity_clusters(purchases: DataFrame) -> DataFrame:
     """Group ids that share a document, directly or through any chain of other ids.
 

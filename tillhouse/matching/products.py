@@ -12,8 +12,7 @@ from tillhouse.operators.near_match import one_edit_apart
 from tillhouse.sources.storage import materialize
 
 # A name is a variant of another only if that one is on at least this many times as many lines.
-_LENGTHENED_RATIO = 1
-_MISSPELT_RATIO = 3
+_COMMONER_RATIO = 3
 # A single word, such as "Mesa", is a kind of product rather than a name that was lengthened.
 _MIN_STEM_WORDS = 2
 
@@ -23,7 +22,8 @@ def consolidate_names(details: DataFrame) -> DataFrame:
 
     - ``canonical``: the name is its product's commonest spelling.
     - ``restyled``: it differs from that only in case, accents, punctuation or symbols.
-    - ``lengthened``: it is a name that is at least as common, with words added at the end.
+    - ``lengthened``: it is a far commoner name with words added at the end. Those may hold a model
+      code only if the shorter name has one too.
     - ``misspelt``: it is one edit from a far commoner name with the same model codes.
 
     A name points at one other at most, always a better established one. So variants form trees
@@ -87,7 +87,8 @@ def _lengthened(names: DataFrame) -> DataFrame:
     return (
         join_lookup(stems, parents, "stem")
         .where(F.col("name").startswith(F.col("parent")))
-        .where(F.col("parent_lines") >= F.col("lines") * _LENGTHENED_RATIO)
+        .where((F.size(_model_codes("parent")) > 0) | (F.size(_model_codes("name")) == 0))
+        .where(F.col("parent_lines") >= F.col("lines") * _COMMONER_RATIO)
         .select("name", "parent", "parent_lines", F.lit("lengthened").alias("match"))
     )
 
@@ -103,7 +104,7 @@ def _misspelt(names: DataFrame) -> DataFrame:
         close.select(F.inline(both_ways))
         .join(names.select("name", "lines"), "name")
         .join(_as_parents(names), "parent")
-        .where(F.col("parent_lines") >= F.col("lines") * _MISSPELT_RATIO)
+        .where(F.col("parent_lines") >= F.col("lines") * _COMMONER_RATIO)
         .select("name", "parent", "parent_lines", F.lit("misspelt").alias("match"))
     )
 

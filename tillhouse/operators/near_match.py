@@ -12,23 +12,30 @@ def one_edit_apart(texts: DataFrame, block: str, text: str) -> DataFrame:
     ``texts`` must be distinct. Each text is keyed by itself and by what is left when one of its
     characters is cut out. Two texts differ by a replacement if the same cut leaves the same rest,
     and by an insertion if one is a rest of the other. So only true matches meet in the join, and
-    the alphabet bounds how many texts can share a key, however common a first name is.
+    the alphabet bounds how many texts can share a key, however common a first name is. Only hashes
+    are shuffled with the cuts, so a text costs bytes in proportion to its length.
     """
     cut = F.col("cut")
+    texts = texts.select(F.xxhash64(block, text).alias("id"), block, text)
     rest = F.when(cut == 0, F.col(text)).otherwise(F.overlay(text, F.lit(""), cut, F.lit(1)))
     keyed = (
-        texts.select(block, text, F.explode(F.sequence(F.lit(0), F.length(text))).alias("cut"))
-        .select(F.xxhash64(block, rest).alias("key"), "cut", block, text)
+        texts.withColumn("cut", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .select(F.xxhash64(block, rest).alias("key"), "cut", "id")
+        .groupBy("key", "id")
+        .agg(F.min("cut").alias("first"), F.max("cut").alias("last"))
         .hint("merge")
     )
-    a, b = keyed.alias("a"), keyed.alias("b")
-    text_a, text_b = F.col(f"a.{text}"), F.col(f"b.{text}")
-    replaced = (F.col("a.cut") == F.col("b.cut")) & (text_a < text_b)
-    inserted = (F.col("a.cut") == 0) & (F.col("b.cut") > 0)
+    # Cutting anywhere in a run of equal characters leaves the same rest: one row holds the run.
+    a, b = keyed.toDF("key", "a", "first_a", "last_a"), keyed.toDF("key", "b", "first_b", "last_b")
+    replaced = F.expr("a < b AND first_a <= last_b AND first_b <= last_a")
+    inserted = F.expr("first_a = 0 AND first_b > 0")
     return (
-        a.join(b, ["key", block])
+        a.join(b, "key")
         .where(replaced | inserted)
-        .select(block, text_a.alias("text_a"), text_b.alias("text_b"))
+        .select("a", "b")
         .distinct()
+        .join(texts.toDF("a", block, "text_a"), "a")
+        .join(texts.toDF("b", block, "text_b"), ["b", block])
         .where(F.levenshtein("text_a", "text_b", 1) == 1)
+        .select(block, "text_a", "text_b")
     )
