@@ -2,11 +2,13 @@
 
 A plain window sends a whole group to one task. Here the rows are first cut into sorted chunks
 of even size, the window runs inside each chunk, and one row per chunk boundary carries the rest.
+Each step works out its carries at once, from only the groups that cross a boundary. So the final
+plan scans and shuffles the rows once, however many steps there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 
@@ -28,13 +30,17 @@ class OrderedGroups:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     chunks: int
+    # The part of ``chunked`` that belongs to groups in several chunks; None with a single chunk.
+    crossing: DataFrame | None
 
     @classmethod
     def of(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
         """Cut ``df`` into chunks. The checkpoint fixes the sampled boundaries for all readers."""
         ranged = checkpoint(df.repartitionByRange(*keys, *order))
         chunked = ranged.withColumn(_CHUNK, F.spark_partition_id())
-        return cls(chunked, tuple(keys), tuple(order), ranged.rdd.getNumPartitions())
+        chunks = ranged.rdd.getNumPartitions()
+        crossing = _crossing_groups(chunked, keys) if chunks > 1 else None
+        return cls(chunked, tuple(keys), tuple(order), chunks, crossing)
 
     @property
     def rows(self) -> DataFrame:
@@ -43,7 +49,7 @@ class OrderedGroups:
 
     def where(self, condition: Column) -> OrderedGroups:
         """Keep some rows; later steps see only these."""
-        return replace(self, chunked=self.chunked.where(condition))
+        return self._each(lambda rows: rows.where(condition))
 
     def running_total(self, value: Column, name: str, total_as: str | None = None) -> OrderedGroups:
         """Add the sum of a non-null ``value`` up to each row, and optionally over its group."""
@@ -51,15 +57,15 @@ class OrderedGroups:
         columns = {name: F.sum(value).over(up_to_row)}
         if total_as:
             columns[total_as] = F.sum(value).over(Window.partitionBy(_CHUNK, *self.keys))
-        local = self.chunked.withColumns(columns)
-        if self.chunks <= 1:
-            return replace(self, chunked=local)
+        local = self._each(lambda rows: rows.withColumns(columns))
+        if self.crossing is None:
+            return local
 
         across = self._across_chunks()
         earlier = F.sum("_sum").over(across.rowsBetween(Window.unboundedPreceding, -1))
         whole = F.sum("_sum").over(Window.partitionBy(*self.keys))
         carries = (
-            self.chunked.groupBy(_CHUNK, *self.keys)
+            self.crossing.groupBy(_CHUNK, *self.keys)
             .agg(F.sum(value).alias("_sum"))
             .withColumns({"_earlier": earlier, "_elsewhere": whole - F.col("_sum")})
             .where(F.col("_earlier").isNotNull() | (F.col("_elsewhere") != 0))
@@ -68,8 +74,7 @@ class OrderedGroups:
         carried = {name: F.col(name) + F.coalesce("_earlier", F.lit(0))}
         if total_as:
             carried[total_as] = F.col(total_as) + F.coalesce("_elsewhere", F.lit(0))
-        whole_rows = self._with_carries(local, carries).withColumns(carried)
-        return replace(self, chunked=whole_rows.drop("_earlier", "_elsewhere"))
+        return local._with_carries(carries, carried, ["_earlier", "_elsewhere"])
 
     def numbered(self, name: str, size_as: str | None = None) -> OrderedGroups:
         """Number each group's rows from 1, and optionally add the size of the group."""
@@ -85,17 +90,22 @@ class OrderedGroups:
 
     def _neighbour(self, columns: Mapping[str, str], shift, edge_of_chunk) -> OrderedGroups:
         values = F.struct(*(F.col(source).alias(name) for name, source in columns.items()))
-        rows = self.chunked.withColumn("_next_door", shift(values).over(self._within_chunk()))
-        if self.chunks > 1:
+        next_door = shift(values).over(self._within_chunk())
+        groups = self._each(lambda rows: rows.withColumn("_next_door", next_door))
+        if self.crossing is not None:
             carries = (
-                self.chunked.groupBy(_CHUNK, *self.keys)
+                self.crossing.groupBy(_CHUNK, *self.keys)
                 .agg(edge_of_chunk(values, F.struct(*self.order)).alias("_edge"))
                 .withColumn("_edge", shift("_edge").over(self._across_chunks()))
                 .where(F.col("_edge").isNotNull())
             )
-            rows = self._with_carries(rows, carries)
-            rows = rows.withColumn("_next_door", F.coalesce("_next_door", "_edge")).drop("_edge")
-        return replace(self, chunked=rows.select("*", "_next_door.*").drop("_next_door"))
+            carried = {"_next_door": F.coalesce("_next_door", "_edge")}
+            groups = groups._with_carries(carries, carried, ["_edge"])
+        return groups._each(lambda rows: rows.select("*", "_next_door.*").drop("_next_door"))
+
+    def _each(self, step: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
+        crossing = None if self.crossing is None else step(self.crossing)
+        return replace(self, chunked=step(self.chunked), crossing=crossing)
 
     def _within_chunk(self) -> WindowSpec:
         return Window.partitionBy(_CHUNK, *self.keys).orderBy(*self.order)
@@ -103,12 +113,29 @@ class OrderedGroups:
     def _across_chunks(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(_CHUNK)
 
-    def _with_carries(self, rows: DataFrame, carries: DataFrame) -> DataFrame:
+    def _with_carries(
+        self, carries: DataFrame, carried: Mapping[str, Column], used: Sequence[str]
+    ) -> OrderedGroups:
         """Only a chunk's first and last group can reach into others: two carries per chunk."""
         names = {key: f"_carry_{key}" for key in (_CHUNK, *self.keys)}
         matches = [F.col(key).eqNullSafe(F.col(name)) for key, name in names.items()]
-        joined = rows.join(F.broadcast(carries.withColumnsRenamed(names)), matches, "left")
-        return joined.drop(*names.values())
+        small = F.broadcast(checkpoint(carries.withColumnsRenamed(names)))
+        return self._each(
+            lambda rows: rows.join(small, matches, "left")
+            .withColumns(dict(carried))
+            .drop(*names.values(), *used)
+        )
+
+
+def _crossing_groups(chunked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of the groups that are at an end of more than one chunk."""
+    if not keys:
+        return chunked
+    group = F.struct(*keys)
+    ends = chunked.groupBy(_CHUNK).agg(F.array(F.min(group), F.max(group)).alias("_ends"))
+    ends = ends.select(F.explode(F.array_distinct("_ends")).alias("_end")).groupBy("_end").count()
+    crossing = checkpoint(ends.where(F.col("count") > 1).select("_end"))
+    return chunked.join(F.broadcast(crossing), group == F.col("_end"), "left_semi")
 
 
 def exact_quantiles(

@@ -13,7 +13,7 @@ from tillhouse.functions.text import is_filled
 from tillhouse.operators.daily import fill_days
 from tillhouse.operators.frames import one_row_each, union_feeds
 from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.ordered import MEDIAN, OrderedGroups, exact_quantiles
+from tillhouse.operators.ordered import MEDIAN, exact_quantiles
 from tillhouse.schema import IN_STORE, INVOICE, ONLINE
 from tillhouse.sources.storage import materialize
 
@@ -82,12 +82,26 @@ def price_outliers(details: DataFrame) -> DataFrame:
 def audit_sample(invoices: DataFrame, one_in: int = 50, seed: int = 42) -> DataFrame:
     """Draw exactly ``ceil(n / one_in)`` of the n invoices of each channel and status.
 
-    Invoices are ranked by a seeded hash, so the draw is the same for any row order or layout.
+    Invoices are ranked by a seeded hash, so the draw is the same for any row order or layout. They
+    are counted in narrow ranges of that hash, and only those of the first ranges are ever sorted.
     """
-    stratum = ["tipo_compra", "estado"]
-    lots = invoices.select(
-        INVOICE, *stratum, "fecha_orden", F.xxhash64(F.lit(seed), INVOICE).alias("lot")
+    stratum = F.struct("tipo_compra", "estado").alias("stratum")
+    lot = F.xxhash64(F.lit(seed), INVOICE)
+    cell = ["stratum", "range"]
+    lots = invoices.select(INVOICE, stratum, "fecha_orden", F.shiftright(lot, 48).alias("range"))
+    lots = materialize(lots)
+
+    whole = Window.partitionBy("stratum")
+    sizes = {
+        "ahead": F.sum("count").over(whole.orderBy("range")) - F.col("count"),
+        "stratum_size": F.sum("count").over(whole),
+    }
+    ranges = lots.groupBy(*cell).count().withColumns(sizes)
+    first_ranges = materialize(ranges.where(F.col("ahead") * one_in < F.col("stratum_size")))
+    place = F.col("ahead") + F.row_number().over(Window.partitionBy(*cell).orderBy(lot, INVOICE))
+    return (
+        join_lookup(lots, first_ranges, cell)
+        .withColumn("place", place)
+        .where((F.col("place") - 1) * one_in < F.col("stratum_size"))
+        .select(INVOICE, "stratum.*", "fecha_orden", "stratum_size")
     )
-    ranked = OrderedGroups.of(lots, stratum, ["lot", INVOICE]).numbered("place", "stratum_size")
-    is_drawn = (F.col("place") - 1) * one_in < F.col("stratum_size")
-    return ranked.rows.where(is_drawn).select(INVOICE, *stratum, "fecha_orden", "stratum_size")
