@@ -11,7 +11,7 @@ from tillhouse.functions.numbers import is_priced, sum_money, sum_or_zero, to_mo
 from tillhouse.operators.frames import union_feeds
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.latest import latest_rows
-from tillhouse.plans.silver import clean_purchases
+from tillhouse.plans.silver import clean_details, clean_purchases, detail_conversions
 from tillhouse.schema import (
     DELETE,
     FACT_COLUMNS,
@@ -50,12 +50,15 @@ def latest_details(details: DataFrame) -> DataFrame:
     return latest_rows(rows.dropna(subset=key), key, ["received_at"], "versions")
 
 
-def current_fact(purchases: DataFrame, details: DataFrame) -> DataFrame:
+def current_fact(purchases: DataFrame, raw_details: DataFrame) -> DataFrame:
     """The fact with every line once: its last version, joined to its invoice's last purchase.
 
-    Lines without a readable id cannot be told from their corrections, so they all stay.
+    Lines without a readable id cannot be told from their corrections, so of those only the exact
+    repeats of a delivered row go.
     """
-    without_id = details.where(F.col("detalle_id").isNull())
+    details = clean_details(raw_details, keep=["received_at"])
+    unreadable = raw_details.where(detail_conversions()["detalle_id"].isNull())
+    without_id = clean_details(unreadable.distinct())
     lines = union_feeds(latest_details(details), without_id).select(INVOICE, *FACT_LINE_COLUMNS)
     headers = latest_purchases(purchases).select(*FACT_PURCHASE_COLUMNS)
     # Stored first, or the search for hot invoices would pick the last versions a second time.

@@ -114,7 +114,7 @@ def deduplicated_fact(
 ) -> DataFrame:
     """Store a fact in which repeated and re-sent purchases and lines count only once."""
     feeds = Feeds(spark, data_dir, as_of)
-    fact = current.current_fact(feeds.purchases, feeds.details)
+    fact = current.current_fact(feeds.purchases, feeds.raw_details)
     return overwrite_table(fact, f"{output_folder(spark, output)}/deduplicated_fact")
 
 

@@ -1,6 +1,6 @@
 WITH p AS {{latest_purchases}}, l AS (
     SELECT * FROM {{latest_details}}
     UNION ALL BY NAME
-    SELECT * FROM {{lines}} WHERE detalle_id IS NULL
+    SELECT * FROM {{stream_dedup_details}} WHERE detalle_id IS NULL
 )
 SELECT * FROM {{fact_join}}

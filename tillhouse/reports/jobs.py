@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.feeds import Feeds
 from tillhouse.functions.dates import require_date
@@ -54,7 +55,8 @@ def product_abc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each product's returned units and refunds beside the units that it sold."""
-    return sales.product_returns(Feeds(spark, data_dir).details)
+    feeds = Feeds(spark, data_dir)
+    return sales.product_returns(feeds.purchases, feeds.details)
 
 
 def approx_invoice_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,12 +105,14 @@ def orders_in_transit(
 def daily_status_counts(
     spark: SparkSession,
     data_dir: str,
-    first_day: date | str = DEFAULT_FIRST_DAY,
-    as_of: date | str = DEFAULT_AS_OF,
+    first_day: date | str | None = None,
+    last_day: date | str | None = None,
 ) -> DataFrame:
-    """Count from the change log how many invoices were in each status at the end of every day."""
-    feeds = Feeds(spark, data_dir, as_of)
-    return orders.daily_status_counts(feeds.changes, require_date(first_day), feeds.as_of)
+    """Count how many invoices were in each status at the end of every day of the change log."""
+    changes, day = Feeds(spark, data_dir).changes, F.to_date("changed_at")
+    first, last = changes.agg(F.min(day), F.max(day)).first()
+    first = require_date(first_day or first or last_day or DEFAULT_FIRST_DAY)
+    return orders.daily_status_counts(changes, first, require_date(last_day or last or first))
 
 
 def status_transition_times(spark: SparkSession, data_dir: str) -> DataFrame:

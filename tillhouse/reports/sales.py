@@ -14,16 +14,15 @@ from tillhouse.functions.numbers import MONEY, sum_money, sum_or_zero, to_money
 from tillhouse.functions.text import is_filled
 from tillhouse.operators.daily import fill_days
 from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.ordered import MEDIAN, OrderedGroups, exact_quantiles
+from tillhouse.operators.ordered import MEDIAN, OrderedGroups
+from tillhouse.plans.current import latest_purchases
 from tillhouse.plans.gold import not_cancelled, weighted_fact
 from tillhouse.schema import CANCELLED, INVOICE
-from tillhouse.sources.storage import checkpoint, materialize
+from tillhouse.sources.storage import materialize
 
 # The shares of all sales, in percent, at which classes A and B end.
 _ABC_LIMITS = {"A": 80, "B": 95}
 _QUANTILES = {"p50": MEDIAN, "p90": Fraction(9, 10), "p99": Fraction(99, 100)}
-# A double keeps fifteen digits, two of which are cents.
-_MAX_AMOUNT_IN_DOUBLE = 10**13
 
 
 def _monthly_sales(purchases: DataFrame) -> DataFrame:
@@ -173,11 +172,17 @@ def product_abc(purchases: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-def product_returns(details: DataFrame) -> DataFrame:
-    """The units sold and returned of each product that has returns, which are negative lines."""
+def product_returns(purchases: DataFrame, details: DataFrame) -> DataFrame:
+    """The units sold and returned of each product that has returns, which are negative lines.
+
+    The lines of an invoice whose current purchase is cancelled count as neither.
+    """
     units, amount = F.col("unidades").cast("long"), to_money(F.col("subtotal"))
+    cancelled = latest_purchases(purchases, "estado").where(F.col("estado") == CANCELLED)
+    lines = details.select(INVOICE, "producto", "unidades", "subtotal")
     return (
-        details.where(is_filled(F.col("producto")))
+        join_lookup(lines, materialize(cancelled.select(INVOICE)), INVOICE, "left_anti")
+        .where(is_filled(F.col("producto")))
         .groupBy("producto")
         .agg(
             sum_or_zero(F.when(units > 0, units)).alias("sold_units"),
@@ -193,18 +198,19 @@ def product_returns(details: DataFrame) -> DataFrame:
 def invoice_quantiles(invoices: DataFrame, accuracy: int = 1000) -> DataFrame:
     """The median, 90th and 99th percentile of invoice amounts, to a rank of 1 / ``accuracy``.
 
-    The sketch holds doubles. Should an estimate be too large for a double to keep its cents, it
-    would be no invoice's amount, so the exact quantiles are computed instead.
+    The sketch holds doubles, which may lose the cents of a huge amount. So each estimate is then
+    replaced by the least amount of its group that reaches it as a double.
     """
     groups = ["tipo_compra", "departamento"]
-    sales = not_cancelled(invoices)
-    sketch = F.percentile_approx("amount", [float(part) for part in _QUANTILES.values()], accuracy)
-    estimates = checkpoint(
-        sales.groupBy(*groups).agg(
-            F.count("*").alias("invoices"),
-            *(sketch[index].alias(name) for index, name in enumerate(_QUANTILES)),
-        )
+    sales = materialize(not_cancelled(invoices).select(F.struct(*groups).alias("group"), "amount"))
+    rough = F.col("amount").cast("double")
+    sketch = F.percentile_approx(rough, [float(part) for part in _QUANTILES.values()], accuracy)
+    estimates = materialize(sales.groupBy("group").agg(sketch.alias("estimates")))
+    snapped = (
+        F.min(F.when(rough >= F.col("estimates")[index], F.col("amount"))).alias(name)
+        for index, name in enumerate(_QUANTILES)
+    )
+    quantiles = join_lookup(sales, estimates, "group").groupBy("group")
+    return quantiles.agg(F.count("*").alias("invoices"), *snapped).select(
+        "group.*", "invoices", *_QUANTILES
     )
-    if estimates.where(F.greatest(*map(F.abs, _QUANTILES)) >= _MAX_AMOUNT_IN_DOUBLE).isEmpty():
-        return estimates
-    return exact_quantiles(sales, groups, "amount", _QUANTILES).withColumnRenamed("n", "invoices")

@@ -5,6 +5,7 @@ SELECT producto,
     -sum(amount) FILTER (unidades < 0) AS refunds,
     returned_units / nullif(sold_units, 0) AS return_rate
 FROM {{lines}}
+ANTI JOIN (SELECT factura FROM {{latest_purchases}} WHERE estado = 'Cancelado') USING (factura)
 WHERE producto <> ''
 GROUP BY producto
 HAVING min(unidades) < 0

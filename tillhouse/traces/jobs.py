@@ -71,8 +71,13 @@ def trace_trim_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_normalize_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The key that every spelling of an invoice or customer segment becomes."""
-    values = _distinct_values(Feeds(spark, data_dir).raw_purchases, [INVOICE, "tipo_cliente"])
+    """The key that every spelling of an invoice, on purchases or lines, or of a segment becomes."""
+    feeds = Feeds(spark, data_dir)
+    spellings = frames.union_feeds(
+        frames.stack_columns(feeds.raw_purchases, [INVOICE, "tipo_cliente"]),
+        frames.stack_columns(feeds.raw_details, [INVOICE]),
+    )
+    values = _distinct_rows(spellings, "column_name", F.col("value").alias(_RAW))
     return values.withColumn("cleaned", text.normalize_code(F.col(_RAW)))
 
 
