@@ -20,12 +20,13 @@ from tillhouse.traces.jobs import trace_normalize_code
 
 
 def test_the_effect_of_every_one_of_many_sellers_is_learnt(spark):
+    constant = ("tipo_compra", "tipo_cliente", "departamento", "metodo_pago")
     invoices = spark.range(9000).selectExpr(
         "string(id) AS factura",
         "string(id % 900) AS vendedor",
         "if(id < 8100, date'2025-01-06', date'2025-03-03') AS fecha_orden",
         "if(id % 2 = 0, 'Cancelado', 'Entregado') AS estado",
-        *(f"'x' AS {name}" for name in ("tipo_compra", "tipo_cliente", "departamento", "metodo_pago")),
+        *(f"'x' AS {name}" for name in constant),
     )
     risks = orders.cancellation_risk(invoices, date(2025, 3, 1)).collect()
     assert len(risks) == 900
@@ -37,7 +38,8 @@ def test_status_counts_cover_the_whole_log(spark, tmp_path):
         {"change_id": day, "factura": "A", "estado": status, "changed_at": datetime(2025, 6, day)}
         for day, status in ((29, "1"), (30, "5"))
     ]
-    data_dir = write_feeds(tmp_path, {"purchase_changes": [{**c, "change_type": "U"} for c in changes]})
+    updates = [{**change, "change_type": "U"} for change in changes]
+    data_dir = write_feeds(tmp_path, {"purchase_changes": updates})
     counts = reports.daily_status_counts(spark, data_dir).select("estado", F.day("day"), "invoices")
     assert rows_of(counts) == [
         ("Creado", 29, 1), ("Creado", 30, 0), ("Entregado", 29, 0), ("Entregado", 30, 1),
@@ -46,7 +48,8 @@ def test_status_counts_cover_the_whole_log(spark, tmp_path):
 
 def test_quantiles_of_huge_amounts_keep_their_cents(spread_spark):
     huge = Decimal("123456789012345678.91")
-    rows = [("Online", None, "Creado", amount) for amount in (Decimal("0.10"), Decimal("0.30"), huge)]
+    amounts = Decimal("0.10"), Decimal("0.30"), huge
+    rows = [("Online", None, "Creado", amount) for amount in amounts]
     ddl = "tipo_compra string, departamento string, estado string, amount decimal(38,2)"
     quantiles = invoice_quantiles(frame(spread_spark, rows, ddl))
     assert rows_of(quantiles) == [("Online", None, 3, Decimal("0.30"), huge, huge)]
@@ -54,7 +57,7 @@ def test_quantiles_of_huge_amounts_keep_their_cents(spread_spark):
 
 def test_lines_count_as_their_purposes_say(spark, tmp_path):
     purchases = [{"factura": "A", "estado": "5"}, {"factura": "B", "estado": "4"}]
-    lines = [("A", "n/a", "5"), ("A", "n/a", "5"), ("A", "?", "5"), ("a ", "1", "-2"), ("B", "2", "9")]
+    lines = [("A", "n/a", "5")] * 2 + [("A", "?", "5"), ("a ", "1", "-2"), ("B", "2", "9")]
     details = [{"factura": f, "detalle_id": i, "unidades": u, "producto": "P"} for f, i, u in lines]
     data_dir = write_feeds(tmp_path, {"store_purchases": purchases, "purchase_details": details})
 
@@ -70,7 +73,8 @@ def test_lines_count_as_their_purposes_say(spark, tmp_path):
 def test_models_of_one_product_stay_apart(spark, plain_lines):
     names = ["Cable USB"] * plain_lines + ["Cable USB C10"] * 9 + ["Cable USB C20"] * 8
     details = frame(spark, [(name,) for name in (*names, "Cable USB oferta")], "producto string")
-    assert rows_of(products.consolidate_names(details).select("producto", "canonical_producto")) == [
+    mapping = products.consolidate_names(details).select("producto", "canonical_producto")
+    assert rows_of(mapping) == [
         ("Cable USB C10", "Cable USB C10"),
         ("Cable USB C20", "Cable USB C20"),
         ("Cable USB oferta", "Cable USB"),

@@ -139,7 +139,8 @@ class FactStore:
 def _fact_rows(purchases: DataFrame, details: DataFrame) -> DataFrame:
     """The fact of purchases that are one per invoice, so that only the lines can have hot keys."""
     lines = details.select(INVOICE, *FACT_LINE_COLUMNS)
-    return join_lookup(lines, purchases.select(*FACT_PURCHASE_COLUMNS), INVOICE).select(*FACT_COLUMNS)
+    headers = purchases.select(*FACT_PURCHASE_COLUMNS)
+    return join_lookup(lines, headers, INVOICE).select(*FACT_COLUMNS)
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:

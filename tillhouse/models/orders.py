@@ -49,6 +49,10 @@ def _count_and_sum(examples: DataFrame) -> tuple[float, float]:
     return count or 0.0, total or 0.0
 
 
+def _logit(probability: Column) -> Column:
+    return F.log(probability / (1 - probability))
+
+
 def _predict(
     learner: Estimator,
     examples: DataFrame,
@@ -62,7 +66,8 @@ def _predict(
     one weight for each kind of trait. An example's own outcome is left out of its means.
     """
     sums = F.sum("weight").alias("orders"), F.sum(F.col("weight") * F.col("label")).alias("total")
-    seen = materialize(examples.withColumn("trait", F.explode("traits")).groupBy("trait").agg(*sums))
+    seen = examples.withColumn("trait", F.explode("traits")).groupBy("trait").agg(*sums)
+    seen = materialize(seen)
 
     def with_features(rows: DataFrame, own_orders: int, own_total: Column) -> DataFrame:
         kinds = [f"effect_{kind}" for kind in range(len(_LABELS) + 1)]
@@ -92,7 +97,7 @@ def cancellation_risk(invoices: DataFrame, cutoff: date) -> DataFrame:
         learner = LogisticRegression(
             weightCol="weight", regParam=1 / closed, standardization=False, maxIter=40, tol=1e-4
         )
-        scored = _predict(learner, examples, scored, cancelled / closed, lambda p: F.log(p / (1 - p)))
+        scored = _predict(learner, examples, scored, cancelled / closed, _logit)
         probability = vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit((cancelled + 1) / (closed + 2))

@@ -87,7 +87,7 @@ class LandedFiles:
         return files if self.large is None else files.unionByName(self.large.select(*_FILE_COLUMNS))
 
     def parsed_once(self, store: Callable[[DataFrame], DataFrame]) -> LandedFiles:
-        """The same files, for use in several passes. A CSV file's verdict parses only its header."""
+        """The same files, for several passes. A CSV file's verdict parses only its header."""
         if self.feed.separator:
             return self
         return replace(self, whole=store(self.whole.select(*_FILE_COLUMNS, "entries")))

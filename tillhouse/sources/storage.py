@@ -129,8 +129,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which is atomic on object stores too. Fail if it exists."""
+    create_file(spark, path, b"")
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Fail if it exists."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    stream = file_system.create(location, False)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
 
 
 def rename_file(spark: SparkSession, path: str, new_name: str) -> None:

@@ -114,19 +114,21 @@ def start_orphan_alerts(
         clocks = counts.select("clock")
         if batch_id > 0:
             clocks = clocks.union(streams.read(f"orphan_clock/{BATCH}={batch_id - 1}"))
-        clocks = streams.store_batch(clocks.agg(F.max("clock").alias("clock")), "orphan_clock", batch_id)
+        latest = clocks.agg(F.max("clock").alias("clock"))
+        clock = streams.store_batch(latest, "orphan_clock", batch_id).scalar()
 
         # Minima are the same if a batch is applied twice, so a replay needs no care.
         seen = counts.dropna(subset=[INVOICE]).withColumnRenamed("arrival", "first_line_at")
         if invoices.exists():
             known = invoices.read().where(near_invoices_of(seen))
-            seen = union_feeds(seen, known.join(seen.select(INVOICE).distinct(), INVOICE, "left_semi"))
+            known = known.join(seen.select(INVOICE).distinct(), INVOICE, "left_semi")
+            seen = union_feeds(seen, known)
         touched = checkpoint(seen.groupBy(INVOICE).agg(*firsts))
         invoices.patch(touched.sortWithinPartitions(INVOICE))
         rows = _with_lines_by_deadline(_waiting(touched, patience), history)
 
         alerts = orphan_alerts_table(streams)
-        is_overdue = F.col("deadline") < clocks.scalar()
+        is_overdue = F.col("deadline") < clock
         if alerts.exists():
             newly_overdue = alerts.read().where(~F.col("raised") & is_overdue).drop("raised")
             rows = union_feeds(rows, newly_overdue.join(touched, INVOICE, "left_anti"))
