@@ -6,7 +6,7 @@ This module opens an archive table with one row per file (``file_path``, ``recei
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +24,7 @@ from tillhouse.functions.names import camel_name_column, spaced_name_column
 from tillhouse.operators.frames import evaluate_once
 from tillhouse.operators.joins import join_lookup
 from tillhouse.schema import DETAIL_FIELDS, PURCHASE_FIELDS
+from tillhouse.sources.storage import Store
 
 OK = "ok"
 FILE_URI = "file_uri"
@@ -86,7 +87,7 @@ class LandedFiles:
         files = self.whole.select(*_FILE_COLUMNS)
         return files if self.large is None else files.unionByName(self.large.select(*_FILE_COLUMNS))
 
-    def parsed_once(self, store: Callable[[DataFrame], DataFrame]) -> LandedFiles:
+    def parsed_once(self, store: Store) -> LandedFiles:
         """The same files, for several passes. A CSV file's verdict parses only its header."""
         if self.feed.separator:
             return self

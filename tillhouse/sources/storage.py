@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Computes a table once, and returns the stored copy.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Scan a Parquet table. A known schema saves the job that reads it from the files."""
@@ -70,7 +73,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """A ``materialize`` for tables that nothing reads after the block, which then removes them."""
     folder = output_folder(spark)
     try:
