@@ -18,7 +18,7 @@ from tillhouse.llm.toxicity import learn_toxicity, maximal_segments, score_toxic
 
 def plain_profile(texts: list[str], size: int) -> dict[str, int]:
     words = [f" {word} " for text in texts for word in re.findall(r"[^\W\d_]+", text.lower())]
-    grams = Counter(w[at : at + n] for w in words for n in (1, 2, 3) for at in range(len(w) - n + 1))
+    grams = Counter(w[i : i + n] for w in words for n in (1, 2, 3) for i in range(len(w) - n + 1))
     ranked = sorted(grams.keys() - {" "}, key=lambda gram: (-grams[gram], gram))
     return {gram: rank for rank, gram in enumerate(ranked[:size])}
 
@@ -28,7 +28,8 @@ def test_the_distance_is_the_out_of_place_measure(spark):
     ignored = [(None, "zzz"), ("fr", None), ("es", "123")]
     profiles = learn_profiles(frame(spark, training + ignored, "lang string, text string"), size=20)
     texts = ["the hat", "Die Brücke über", "zzz", None, "", "12 + 3"]
-    found = {r.text: r[2:] for r in identify_language(documents(spark, enumerate(texts)), profiles).collect()}
+    identified = identify_language(documents(spark, enumerate(texts)), profiles)
+    found = {row.text: row[2:] for row in identified.collect()}
     for text in texts[:3]:
         own, scores = plain_profile([text], 20), {}
         for lang in ("de", "en"):
@@ -41,7 +42,8 @@ def test_the_distance_is_the_out_of_place_measure(spark):
 
 def test_languages_of_held_out_documents(spark, sample_dir):
     truth = jobs.load(spark, sample_dir, "documents").select("doc_id", "lang")
-    rows = jobs.document_languages(spark, sample_dir).join(truth, "doc_id").where("held_out").collect()
+    held_out = jobs.document_languages(spark, sample_dir).where("held_out")
+    rows = held_out.join(truth, "doc_id").collect()
     assert np.mean([row.lang == row.lang_pred for row in rows]) >= 0.97
 
 

@@ -50,9 +50,8 @@ def test_every_shared_window_is_found(spread_spark, limit):
     rows = [*enumerate(texts), *ODD_ROWS]
     docs, benchmark = documents(spread_spark, rows), frame(spread_spark, items, ITEMS)
     found = find_benchmark_text(docs, benchmark, max_broadcast_bytes=limit).collect()
-    assert in_any_order((r.doc_id, r.n_words, r.n_hit, r.item_ids, r.contaminated) for r in found) == (
-        in_any_order(brute_force(rows, items))
-    )
+    summary = ((r.doc_id, r.n_words, r.n_hit, r.item_ids, r.contaminated) for r in found)
+    assert in_any_order(summary) == in_any_order(brute_force(rows, items))
     assert all(sum(end - start for start, end in row.hits) == row.n_hit for row in found)
 
 

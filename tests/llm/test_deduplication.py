@@ -69,7 +69,8 @@ def test_signatures_vary_less_than_independent_minima():
     pairs, size = 2000, 64
     elements = mix(np.arange(pairs * 30, dtype=np.uint64)).reshape(pairs, 30)
     owner = np.repeat(np.arange(pairs), 20)
-    one, other = (signatures(owner, e.ravel(), pairs, size) for e in (elements[:, :20], elements[:, 10:]))
+    sets = elements[:, :20], elements[:, 10:]
+    one, other = (signatures(owner, members.ravel(), pairs, size) for members in sets)
     estimates = (one == other).mean(axis=1)
     assert estimates.mean() == pytest.approx(1 / 3, abs=0.005)
     assert estimates.var() < 0.7 * (1 / 3) * (2 / 3) / size
@@ -188,7 +189,8 @@ def test_repeated_lines(spread_spark, max_edits):
     expected = []
     for doc_id, text in rows:
         own = text.split("\n") if text else []
-        gone = [n for n, t in enumerate(own) if doc_id is not None and repeats((doc_id, n), words_in(t))]
+        judged = enumerate(own if doc_id is not None else [])
+        gone = [number for number, text in judged if repeats((doc_id, number), words_in(text))]
         kept = text and "\n".join(t for n, t in enumerate(own) if n not in gone)
         expected.append((doc_id, len(own), len(gone), gone, kept))
     found = remove_repeated_lines(documents(spread_spark, rows), max_edits).drop("text")

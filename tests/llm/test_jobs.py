@@ -39,7 +39,7 @@ OPERATORS = {
     "pieces": lambda docs: decode_pieces(encode_pieces(docs)),
     "tokens": lambda docs: apply_edits(build_token_trees(docs).withColumn("edits", F.lit(None))),
 }
-WORKING_NAMES = ["a.b", "_0", "row_id", "row_hash", "found", "hash", "root", "spans", "shared", "near"]
+WORKING_NAMES = "a.b _0 row_id row_hash found hash root spans shared near".split()
 RESULT_NAMES = ["kept", "n_removed", "n_words", "SCORE", "ids", "n_tokens", "tree", "decoded"]
 
 

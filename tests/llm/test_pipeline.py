@@ -17,7 +17,8 @@ from tests.support import frame
 def planted_dir(spark, tmp_path_factory) -> str:
     # All texts are made up; "grumbok" stands for an insult.
     generator, folder = random.Random(0), tmp_path_factory.mktemp("planted")
-    texts = {n: " ".join(prose(generator, 100, 300) + ["grumbok"] * 3 * (n < 20)) for n in range(120)}
+    insults = [["grumbok"] * 3] * 20 + [[]] * 100
+    texts = {n: " ".join(prose(generator, 100, 300) + added) for n, added in enumerate(insults)}
     texts[200] = texts[50]
     texts[201] = texts[51] + "\n" + " ".join(prose(generator, 20, 300))
     texts[202] = texts[52] + " with three more"

@@ -42,7 +42,7 @@ def library():
 def count_tokens():
     pairs = map(bytes.split, Path(default_ranks()).read_bytes().splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    encoding = tiktoken.Encoding("test", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("bpe", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: len(encoding.encode_ordinary(text or ""))
 
 
@@ -117,5 +117,5 @@ def test_odd_edits_and_a_long_text(spark, count_tokens):
     rows = edited(spark, build_token_trees(documents(spark, ODD_ROWS)), edits).collect()
     assert all(row.n_tokens == count_tokens(row.text) for row in rows)
     by_id = {row.doc_id: row for row in rows}
-    assert [by_id[doc_id].text[:8] for doc_id in (901, 902, 903, 905)] == ["new", "", "", "the very"]
+    assert [by_id[n].text[:8] for n in (901, 902, 903, 905)] == ["new", "", "", "the very"]
     assert 0 < by_id[904].reencoded_chars < 1000 < len(by_id[904].text)

@@ -30,7 +30,7 @@ def test_records_inside_payloads_are_not_read(spark, tmp_path, range_bytes):
 
 
 def test_revisits_and_odd_pages(spread_spark, tmp_path):
-    rows = [(4, "a\r\nWARC-Type: x", "same"), (2, None, "same"), (2, None, "same"), (None, "", "same")]
+    rows = [(4, "a\r\nWARC-Type: x", "same"), *[(2, None, "same")] * 2, (None, "", "same")]
     rows += [(-7, "u", None), (8, "u", ""), (9, "u", "ü" * 5_000_000), (None, "u", "alone")]
     pages = frame(spread_spark, rows, PAGES).withColumns({"first": F.lit(1), "sha1": F.lit(2)})
     pages.write.parquet(str(tmp_path / "pages.parquet"))
@@ -47,7 +47,7 @@ def test_small_payloads_need_not_be_revisits(spark, tmp_path):
     rows = [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")]
     write_warc(frame(spark, rows, PAGES), str(tmp_path / "warc"), min_revisit_bytes=3)
     revisits = read_warc(spark, str(tmp_path / "warc")).where("record_type = 'revisit'")
-    assert [tuple(r) for r in revisits.select(page_id_in("record_id"), "payload").collect()] == [(4, b"")]
+    assert revisits.select(page_id_in("record_id"), "payload").collect() == [(4, b"")]
 
 
 def test_no_pages_give_no_records(spark, tmp_path):

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import tempfile
+import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from pathlib import Path
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.joins import join_lookup
+from tillhouse.sources.storage import create_file, output_folder
 
 # Texts are worked on in chunks of about this size, which bounds the memory of a Python worker.
 CHUNK_BYTES = 1 << 20
@@ -27,6 +29,7 @@ ROW_KEY = ["row_id", "row_hash"]
 
 _PACKAGE = Path(__file__).parents[1]
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
+_shipping = Lock()
 
 
 class Corpus:
@@ -154,12 +157,14 @@ def flatten(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
 def ship_package(spark: SparkSession) -> None:
     """Send this library's code to the executors, once, unless it came as an archive already."""
     context = spark.sparkContext
-    if context in _contexts_with_package or not _PACKAGE.is_dir():
-        return
-    _contexts_with_package.add(context)
-    # Only the driver opens this file: executors fetch it from the driver's own file service.
-    archive = Path(tempfile.mkdtemp(dir=context._temp_dir)) / f"{_PACKAGE.name}-code.zip"
-    with zipfile.ZipFile(archive, "w") as packed:
-        for source in _PACKAGE.rglob("*.py"):
-            packed.write(source, source.relative_to(_PACKAGE.parent))
-    context.addPyFile(str(archive))
+    with _shipping:
+        if context in _contexts_with_package or not _PACKAGE.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+            for source in _PACKAGE.rglob("*.py"):
+                archive.write(source, source.relative_to(_PACKAGE.parent))
+        path = f"{output_folder(spark)}/{_PACKAGE.name}-code.zip"
+        create_file(spark, path, content.getvalue())
+        context.addPyFile(path)
+        _contexts_with_package.add(context)

@@ -105,9 +105,9 @@ class _ItemIndex:
         self.ids = [item_id for item_id, _ in items]
         self.words = _words_of([text.encode() for _, text in items])
         everything = np.arange(len(self.words))
-        self.vocabulary: dict[bytes, int] = {}
         spelled = self.words.spans(everything, everything + 1)
-        self.codes = np.array([self.vocabulary.setdefault(w, len(self.vocabulary)) for w in spelled])
+        self.vocabulary = {word: code for code, word in enumerate(spelled)}
+        self.codes = np.array([self.vocabulary[word] for word in spelled])
         self.tables = {}
         for size, positions, hashes in _item_fingerprints(self.words, window):
             order = np.argsort(hashes)

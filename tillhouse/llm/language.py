@@ -88,8 +88,9 @@ def learn_profiles(
                 keys, counts = _count_grams(chunk["text"].to_pylist(), languages.indices.to_numpy())
                 columns = [languages.dictionary.take(keys >> _GRAM_BITS), keys & _GRAM_MASK, counts]
                 parts.append(pa.record_batch(columns, names=schema.names).cast(schema))
-            summed = pa.Table.from_batches(parts, schema).group_by(["lang", "gram"], False)
-            yield from summed.aggregate([("count", "sum")]).rename_columns(schema.names).to_batches()
+            grams = pa.Table.from_batches(parts, schema).group_by(["lang", "gram"], False)
+            summed = grams.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+            yield from summed.select(schema.names).to_batches()
 
     totals = labelled.mapInArrow(count, ddl).groupBy("lang", "gram").agg(F.sum("count").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))

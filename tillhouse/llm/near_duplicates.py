@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -25,7 +26,7 @@ from tillhouse.llm.superminhash import band_keys, signatures
 from tillhouse.llm.words import ODD, Words, mix, run_starts
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import join_lookup
-from tillhouse.sources.storage import materialize, scratch_tables
+from tillhouse.sources.storage import Store, materialize, scratch_tables
 
 # A block has about this many members or this many shingles, whichever comes first.
 BLOCK_MEMBERS = 400
@@ -60,7 +61,7 @@ def group_near_duplicates(
         raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
     corpus = Corpus(docs, id_col, text_col)
     least = Fraction(threshold).limit_denominator(10_000)
-    sketch = per_chunk(lambda chunk: _sketch(chunk, shingle_words, bands, band_rows), _SKETCH, "text")
+    sketch = per_chunk(partial(_sketch, shingle_words, bands, band_rows), _SKETCH, "text")
     with scratch_tables(corpus.spark) as store:
         sketches = corpus.rows.select(*ROW_KEY, "doc_id", sketch.alias("sketch"))
         sketches = store(sketches.select(*ROW_KEY, "doc_id", "sketch.*"))
@@ -99,7 +100,7 @@ def shingle_sets(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]
     return np.concatenate(sets), np.array([len(shingles) for shingles in sets])
 
 
-def _sketch(chunk: pa.RecordBatch, shingle_words: int, bands: int, band_rows: int) -> dict:
+def _sketch(shingle_words: int, bands: int, band_rows: int, chunk: pa.RecordBatch) -> dict:
     shingles, counts = shingle_sets(utf8(chunk["text"]), shingle_words)
     owner = np.repeat(np.arange(len(chunk)), counts)
     keys = band_keys(signatures(owner, shingles, len(chunk), bands * band_rows), bands)
@@ -113,7 +114,7 @@ def _sketch(chunk: pa.RecordBatch, shingle_words: int, bands: int, band_rows: in
     }
 
 
-def _meetings(sets: DataFrame, store) -> DataFrame:
+def _meetings(sets: DataFrame, store: Store) -> DataFrame:
     """Each ``leader``, the smallest id of a bucket with company, and everyone in its buckets."""
     banded = sets.select(*ROW_KEY, "n_shingles", F.explode("bands").alias("band"))
     buckets = banded.groupBy("band").agg(F.min("row_id").alias("leader"), F.count("*").alias("n"))
@@ -122,7 +123,7 @@ def _meetings(sets: DataFrame, store) -> DataFrame:
 
 
 def _link_meetings(
-    members: DataFrame, texts: DataFrame, shingle_words: int, least: Fraction, store
+    members: DataFrame, texts: DataFrame, shingle_words: int, least: Fraction, store: Store
 ) -> DataFrame:
     """Links that connect exactly what all similar pairs within a meeting would connect."""
 
@@ -165,7 +166,7 @@ def _link_meetings(
     return roots.union(compare(large.select("leader", *ROW_KEY, F.inline(_tiles_between()))))
 
 
-def _with_blocks(members: DataFrame, group: list[str], store) -> DataFrame:
+def _with_blocks(members: DataFrame, group: list[str], store: Store) -> DataFrame:
     """Add the number of ``blocks`` that each group needs, and each member's ``block``."""
     share = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_MEMBERS))
     blocks = members.groupBy(*group).agg(F.ceil(F.sum(share)).cast("int").alias("blocks"))

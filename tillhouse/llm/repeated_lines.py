@@ -29,10 +29,11 @@ from tillhouse.llm.corpus import (
 from tillhouse.llm.exchange import Keyed, find_shared, regroup, shared_keys
 from tillhouse.llm.words import ODD, Words, mix, ranges, run_starts
 from tillhouse.operators.joins import join_lookup
-from tillhouse.sources.storage import materialize, scratch_tables
+from tillhouse.sources.storage import Store, materialize, scratch_tables
 
 _LINE = ["row_id", "line", "row_hash"]
-_NEAR = "row_id long, row_hash long, line int, witness string"
+_PLACE = "row_id long, row_hash long, line int"
+_NEAR = f"{_PLACE}, witness string"
 _INVERSE = np.uint64(pow(int(ODD), -1, 1 << 64))
 # Besides the position of the deleted word, a variant can be marked as a whole line, or as what
 # deleting any word leaves.
@@ -61,7 +62,7 @@ def remove_repeated_lines(
     corpus = Corpus(docs, id_col, text_col)
     texts = corpus.rows.select(*ROW_KEY, "doc_id", "text")
     with scratch_tables(corpus.spark) as store:
-        copies = regroup(texts, _line_digests, _later_copies, "row_id long, row_hash long, line int")
+        copies = regroup(texts, _line_digests, _later_copies, _PLACE)
         notes = store(copies.groupBy(*ROW_KEY).agg(F.collect_set("line").alias("copies")))
         suspects = _near_lines(texts, notes, min_words if max_edits else None, store)
         witnesses = F.collect_list(F.struct("line", "witness")).alias("near")
@@ -136,7 +137,9 @@ def _variants(chunk: pa.RecordBatch, min_words: int) -> tuple:
     return lines, line, position, mix(hashes)
 
 
-def _near_lines(texts: DataFrame, copies: DataFrame, min_words: int | None, store) -> DataFrame:
+def _near_lines(
+    texts: DataFrame, copies: DataFrame, min_words: int | None, store: Store
+) -> DataFrame:
     """The lines whose variants meet an earlier line's, with that line's text as ``witness``."""
     if min_words is None:
         return texts.sparkSession.createDataFrame([], _NEAR)

@@ -31,7 +31,7 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 WORDS_PER_LEAF = 32
 
 # Unicode's White_Space characters, which that pattern's \s stands for.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0  -     　"
 _SPACED_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 _TREE = "tree struct<chars: array<int>, tokens: array<int>>"
 _EDITS = "array<struct<seq: long, start: long, length: long, replacement: string>>"
@@ -150,7 +150,8 @@ def apply_edits(
             if row["tree"] and row["tree"]["chars"][1] == len(text or ""):
                 tree = TokenTree(**row["tree"])
             else:
-                tree, reencoded = TokenTree.from_leaves(*_leaves(text or "", count)), len(text or "")
+                tree = TokenTree.from_leaves(*_leaves(text or "", count))
+                reencoded = tree.chars[1]
             for edit in row["edits"] or ():
                 if edit["start"] is not None:
                     start = min(max(edit["start"], 0), tree.chars[1])
@@ -188,5 +189,5 @@ def _word_counter(ranks_file: bytes) -> Callable[[str], int]:
     """The number of tokens in a word with the white space before it."""
     pairs = map(bytes.split, ranks_file.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    encoding = tiktoken.Encoding("ranks", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("bpe", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
     return Memo(lambda word: len(encoding.encode_ordinary(word))).__getitem__

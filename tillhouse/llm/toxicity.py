@@ -13,6 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from heapq import nlargest
 
 import numpy as np
 import pyarrow as pa
@@ -22,10 +23,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import Corpus, arrow_schema, chunks, map_chunks, per_chunk, utf8
 from tillhouse.llm.words import LETTER_OR_DIGIT, HashSet, Words, mix, run_starts
-from tillhouse.sources.storage import scratch_tables
+from tillhouse.sources.storage import Store, scratch_tables
 
 MAX_EXAMPLES = 30_000
-MAX_TOKENS = 200_000
+# The model is broadcast, so fitting fails rather than let it grow beyond this many tokens.
+MAX_TOKENS = 5_000_000
 
 # A word's prior is centred on its stem, the first bytes, and a stem's on the corpus. The masses
 # are in documents.
@@ -35,6 +37,8 @@ _STEM_PRIOR, _WORD_PRIOR = 4.0, 2.0
 _MARGIN, _WORD_COST = 2.5, 0.01
 # A passage is significant if clean text of that length has fewer such passages than this.
 _MAX_EXPECTED = 1.0
+# The calibration looks at so many of the best passages of each example.
+_PEAKS_PER_EXAMPLE = 50
 _RIDGE = 0.01
 
 _PASSAGE = "struct<start: long, end: long, score: double, p_value: double, text: string>"
@@ -44,8 +48,8 @@ _PASSAGE = "struct<start: long, end: long, score: double, p_value: double, text:
 class ToxicityModel:
     """In how many toxic and clean documents each word and stem occurs, and the calibration.
 
-    Clean text has ``rate * exp(-decay * s)`` passages a word that score ``s`` or more. The
-    probability of the label is logistic, by ``intercept`` and ``slope``, in the log of the evidence.
+    Clean text has ``rate * exp(-decay * s)`` passages a word that score ``s`` or more. The label's
+    probability is logistic in the log of the evidence, by ``intercept`` and ``slope``.
     """
 
     tokens: np.ndarray
@@ -101,9 +105,10 @@ def maximal_segments(scores: np.ndarray) -> Iterator[tuple[int, int, float]]:
     if not len(positive):
         return
     highs = np.cumsum(scores)[positive]
+    lows = highs - scores[positive]
     # Each entry: start, end, the running sum before and after, and the last entry that began lower.
     stack: list[tuple[int, int, float, float, int]] = []
-    for at, low, high in zip(positive.tolist(), (highs - scores[positive]).tolist(), highs.tolist()):
+    for at, low, high in zip(positive.tolist(), lows.tolist(), highs.tolist()):
         start, lower = at, len(stack) - 1
         while True:
             while lower >= 0 and stack[lower][2] >= low:
@@ -129,8 +134,8 @@ def learn_toxicity(
 
     Null labels and ids are ignored, and an id with conflicting labels counts as toxic. Near copies
     count once. The calibration scores each example with its own counts left out. The model keeps
-    the ``MAX_TOKENS`` words and stems that the most toxic documents have. Without examples of both
-    kinds, it gives every text the same score.
+    every word and stem of the toxic examples. Without examples of both kinds, it gives every text
+    the same score.
     """
     corpus = Corpus(docs, id_col, text_col)
     labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
@@ -147,7 +152,7 @@ def learn_toxicity(
         def left_out(chunk: pa.RecordBatch) -> dict:
             words = _words_of(chunk["text"])
             found = shared.value.passages(words, chunk["toxic"].to_numpy())
-            scores = [sorted(passage[2] for passage in passages)[-50:] for passages in found]
+            scores = [nlargest(_PEAKS_PER_EXAMPLE, (p[2] for p in passages)) for passages in found]
             return {"toxic": chunk["toxic"], "n_words": words.counts, "scores": scores}
 
         scored = map_chunks(examples, left_out, "toxic int, n_words long, scores array<double>")
@@ -215,7 +220,7 @@ def _family(chunk: pa.RecordBatch) -> dict:
     return {"family": least.view(np.int64)}
 
 
-def _count_tokens(examples: DataFrame, store) -> ToxicityModel:
+def _count_tokens(examples: DataFrame, store: Store) -> ToxicityModel:
     ddl = "token long, toxic long, clean long"
     schema = arrow_schema(ddl)
 
@@ -232,8 +237,10 @@ def _count_tokens(examples: DataFrame, store) -> ToxicityModel:
 
     sums = [F.sum(kind).alias(kind) for kind in ("toxic", "clean")]
     counts = store(examples.mapInArrow(count, ddl).groupBy("token").agg(*sums))
-    toxic, clean = counts.agg(*sums).first()
-    kept = counts.where("toxic > 0").orderBy(F.desc("toxic"), "token").limit(MAX_TOKENS).toArrow()
+    toxic, clean, size = counts.agg(*sums, F.count_if(F.col("toxic") > 0)).first()
+    if size > MAX_TOKENS:
+        raise ValueError(f"the toxic examples have {size} different tokens; lower max_examples")
+    kept = counts.where("toxic > 0").toArrow()
     tokens = kept["token"].to_numpy().view(np.uint64)
     order = np.argsort(tokens)
     toxic_share = ((toxic or 0) + 1) / ((toxic or 0) + (clean or 0) + 2)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from datetime import datetime, timezone
-from urllib.parse import unquote
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ from tillhouse.llm.corpus import arrow_schema, ship_package
 from tillhouse.llm.words import look_up
 from tillhouse.operators.joins import join_lookup
 from tillhouse.session import shuffle_partitions
-from tillhouse.sources.storage import list_names, materialize, rename_file, scratch_tables
+from tillhouse.sources.storage import Store, list_names, materialize, rename_file, scratch_tables
 
 RANGE_BYTES = 8 << 20
 MAX_HEADER_BYTES = 1 << 20
@@ -34,6 +34,7 @@ _MAGIC_BYTES = 10
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
 _RECORD_ID = r"^<urn:x-page:(-?\d+):"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_ARROW_SCHEMES = {"s3a": "s3"}
 _RECORDS = "path string, offset long, header string, http_header string, payload binary"
 
 
@@ -183,7 +184,7 @@ def _field(header: str, name: str) -> Column:
     return F.nullif(F.regexp_extract(header, rf"(?i)\r\n{name}:[ \t]*([^\r\n]*)", 1), F.lit(""))
 
 
-def _reachable(ranges: DataFrame, exits: DataFrame, hops: int, store) -> DataFrame:
+def _reachable(ranges: DataFrame, exits: DataFrame, hops: int, store: Store) -> DataFrame:
     """The offsets at which each file's true chain enters a range. Each pass doubles the reach."""
     reached = ranges.where("start = 0").select("path", F.col("start").alias("offset"))
     landings = exits.select("path", F.col("next").alias("offset")).union(reached)
@@ -205,8 +206,9 @@ class _Range:
         if scheme == "file":
             self._file = pyarrow.fs.LocalFileSystem().open_input_file(rest)
         else:
-            file_system, inner = pyarrow.fs.FileSystem.from_uri(path)
-            self._file = file_system.open_input_file(unquote(inner))
+            uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+            file_system, inner = pyarrow.fs.FileSystem.from_uri(uri)
+            self._file = file_system.open_input_file(inner)
         self.start, self.length = start, length
         self.data = self._file.read_at(min(end + _MAGIC_BYTES - 1, length) - start, start)
 
@@ -248,7 +250,8 @@ def _find_exits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             successors[inner[0]] = successors[inner[1]]
         leaves = (successors >= part["end"]) & (successors < part["length"])
         paths = pa.repeat(part["path"], leaves.sum())
-        yield pa.record_batch([paths, offsets[leaves], successors[leaves]], ["path", "offset", "next"])
+        exits = {"path": paths, "offset": offsets[leaves], "next": successors[leaves]}
+        yield pa.record_batch(exits)
 
 
 def _read_chain(entry: dict, strict: bool) -> Iterator[dict]:
