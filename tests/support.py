@@ -69,12 +69,11 @@ def start_selected(request, run: Callable[[str], object]) -> dict[str, Future]:
 
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
-    """Run DuckDB SQL over the feed tables of a folder."""
+    """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
-        for table in FEED_SCHEMAS:
-            path = Path(data_dir) / f"{table}.parquet"
+        for path in Path(data_dir).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
