@@ -5,10 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Iterable
-from pathlib import Path
 
-import duckdb
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support import frame
@@ -62,12 +59,3 @@ def mutate(generator: random.Random, words: list[str], edits: int) -> list[str]:
 def in_any_order(rows: Iterable[tuple]) -> list[str]:
     """Rows in a form that can be compared, whatever nulls they hold."""
     return sorted(repr(tuple(row)) for row in rows)
-
-
-def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL over the documents and the benchmark of a folder."""
-    with duckdb.connect() as connection:
-        for table in ("documents", "benchmark"):
-            path = Path(data_dir) / f"{table}.parquet"
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
-        return connection.sql(sql).to_arrow_table()

@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_ROWS, documents, in_any_order, run_sql
-from tests.support import assert_same_table, frame, plan_of
+from tests.llm.support import ODD_ROWS, documents, in_any_order
+from tests.support import assert_matches_sql, frame, plan_of
 from tillhouse.llm import jobs
 from tillhouse.llm.decontamination import find_benchmark_text
 from tillhouse.llm.exact_duplicates import mark_copies
@@ -47,8 +47,7 @@ RESULT_NAMES = ["kept", "n_removed", "n_words", "SCORE", "ids", "n_tokens", "tre
     "name", ["exact_copies", "near_duplicate_groups", "repeated_passages", "benchmark_overlap"]
 )
 def test_jobs_match_their_sql(spark, sample_dir, name):
-    result = getattr(jobs, name)(spark, sample_dir).toArrow()
-    assert_same_table(result, run_sql(statement(name), sample_dir))
+    assert_matches_sql(getattr(jobs, name)(spark, sample_dir), statement(name), sample_dir)
 
 
 @pytest.mark.parametrize("name", OPERATORS)
