@@ -6,6 +6,7 @@ import logging
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.awkward_feeds import awkward_tables
 from tests.support import assert_matches_sql, rows_of, write_feeds, write_files
@@ -14,6 +15,7 @@ from tillhouse.feeds import Feeds
 from tillhouse.plain_sql import statement
 from tillhouse.plans import bronze, jobs, refresh, silver
 from tillhouse.schema import BRONZE_PURCHASE_COLUMNS, DETAIL_FIELDS, LOAD_TIME
+from tillhouse.sources.landing import FILE_FEEDS, open_texts
 from tillhouse.sources.storage import read_table
 from tillhouse.streaming.runtime import BATCH
 
@@ -62,6 +64,24 @@ def test_watching_goes_on_from_bronze_to_the_fact(spark, awkward_dir, landing, t
     assert_matches_sql(fact, statement("full_refresh"), awkward_dir)
 
 
+def test_watching_splits_large_files_into_the_same_rows(spark, awkward_dir, landing, tmp_path):
+    for _ in range(2):
+        cli.main(["watch", *landing, f"--output={tmp_path}", "--max-whole-bytes=40"])
+    assert list(tmp_path.glob("*_file_pieces/0/*.parquet"))
+    for table in ("bronze_purchases", "bronze_details"):
+        bronze_rows = read_table(spark, f"{tmp_path}/{table}").drop(LOAD_TIME, bronze.OTHER_FIELDS)
+        assert_matches_sql(bronze_rows, statement(table), awkward_dir)
+
+    def verdicts(report):
+        named = F.substring_index("file_path", "/", -2)
+        return rows_of(report.where("status != 'ok'").select(named, "status", "extra_columns"))
+
+    rejected = spark.read.parquet(*(str(path) for path in tmp_path.glob("rejected_*/*.parquet")))
+    feeds = Feeds(spark, awkward_dir)
+    seen = (open_texts(feeds.texts(feed).where("file_text != ''"), feed) for feed in FILE_FEEDS)
+    assert verdicts(rejected) == verdicts(bronze.intake_report(*seen))
+
+
 def test_the_command_line_runs_and_lists_jobs(spark, awkward_dir, tmp_path, capsys):
     run = ["run", "order_age_by_as_of", "--data", awkward_dir, "--save", str(tmp_path / "ages")]
     cli.main([*run, "as_of=2025-07-01", "days_ahead=1"])

@@ -8,20 +8,22 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.catalog import AREAS, all_jobs, jobs_of
 from tillhouse.functions.dates import require_date
 from tillhouse.operators.frames import preview_rows
 from tillhouse.plans.refresh import RawInputs, run_pipeline
 from tillhouse.session import build_session
-from tillhouse.sources.folders import read_texts
-from tillhouse.sources.landing import DETAIL_FILES, ONLINE_FILES, STORE_FILES
+from tillhouse.sources.folders import MAX_WHOLE_FILE_BYTES
+from tillhouse.sources.landing import FILE_FEEDS
 from tillhouse.sources.storage import overwrite_table
 from tillhouse.streaming import layers
-from tillhouse.streaming.runtime import MAX_FILES, Streams, file_reader, wait_for
+from tillhouse.streaming.landing import LandingFolder
+from tillhouse.streaming.runtime import MAX_FILES, Streams
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -43,6 +45,9 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--interval", help="such as '1 minute'; without it, catch up and stop")
     watch.add_argument("--as-of", type=require_date, help="yyyy-MM-dd; without it, stop at bronze")
     watch.add_argument("--max-files", type=int, default=MAX_FILES, help="of a feed in one batch")
+    watch.add_argument(
+        "--max-whole-bytes", type=int, default=MAX_WHOLE_FILE_BYTES, help="larger files are split"
+    )
 
     run = commands.add_parser("run", help="run one job over a folder of feed tables")
     run.add_argument("job", choices=all_jobs(), metavar="job", help="see the list command")
@@ -61,14 +66,21 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     streams = Streams(spark, args.output, args.interval)
-    store = read_texts(file_reader(spark, args.max_files), args.store, STORE_FILES)
-    online = read_texts(file_reader(spark, args.max_files), args.online, ONLINE_FILES)
-    details = read_texts(file_reader(spark, args.max_files), args.details, DETAIL_FILES)
-    if args.as_of:
-        streams.run_chain(layers.start_all_layers(streams, store, online, details, args.as_of))
-    else:
-        queries = layers.start_bronze_purchases(streams, store, online)
-        wait_for(*queries, *layers.start_bronze_details(streams, details))
+    folders = [
+        LandingFolder(streams, path, feed, args.max_files, args.max_whole_bytes)
+        for path, feed in zip((args.store, args.online, args.details), FILE_FEEDS)
+    ]
+    store, online, details = (folder.texts() for folder in folders)
+
+    def stages() -> Iterator[list[StreamingQuery]]:
+        yield [folder.start_splitting() for folder in folders]
+        if args.as_of:
+            yield from layers.start_all_layers(streams, store, online, details, args.as_of)
+        else:
+            purchases = layers.start_bronze_purchases(streams, store, online)
+            yield [*purchases, *layers.start_bronze_details(streams, details)]
+
+    streams.run_chain(stages())
 
 
 def _job_settings(job, settings: Sequence[str]) -> dict[str, int | str]:

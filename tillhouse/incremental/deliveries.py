@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.feeds import Feeds
 from tillhouse.operators.frames import union_feeds
 from tillhouse.sources.keyed_table import KeyedTable
+from tillhouse.sources.storage import literal_path
 
 
 @dataclass
@@ -48,7 +49,7 @@ class Deliveries:
         for file in self._files:
             if file.asDict().get("taken") is not None:
                 raise ValueError(f"{file.path} has changed since it was loaded")
-            self.new.files.setdefault(file.table, []).append(file.path)
+            self.new.files.setdefault(file.table, []).append(literal_path(file.path))
 
     def has(self, *tables: str) -> bool:
         """Whether any of these tables has a new file."""

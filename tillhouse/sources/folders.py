@@ -22,6 +22,7 @@ from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.sources.landing import (
     FILE_URI,
+    OK,
     FileFeed,
     LandedFiles,
     json_members,
@@ -36,6 +37,7 @@ MAX_WHOLE_FILE_BYTES = 32 * 2**20
 
 # Where a line stands in its file.
 _POSITION = ("block", "row")
+_LINES_PER_PIECE = 10_000
 _LAST_COMMA = r",\s*+\z"
 
 Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
@@ -48,7 +50,7 @@ def read_texts(
     max_bytes: int | None = None,
 ) -> DataFrame:
     """A feed's files under ``path`` as rows of an archive table, from a batch or stream reader."""
-    files = _in_folder(reader, feed).text(path, wholetext=True)
+    files = in_folder(reader, feed).text(path, wholetext=True)
     if max_bytes is not None:
         files = files.where(F.col("_metadata.file_size") <= max_bytes)
     return files.select(
@@ -71,13 +73,41 @@ def open_folder(
     """
     paths = [path] if isinstance(path, str) else list(path)
     small = open_texts(read_texts(spark.read, paths, feed, max_whole_bytes), feed)
-    lines = _lines_of_large_files(_in_folder(spark.read, feed), paths, max_whole_bytes)
+    lines = _lines_of_large_files(in_folder(spark.read, feed), paths, max_whole_bytes)
     if lines is None:
         return small
-    files, records = (_open_tables if feed.separator else _open_documents)(lines, feed)
+    if feed.separator:
+        files, data_lines = _open_tables(lines, feed)
+        cells = split_fields(F.col("line"), feed.separator)
+        records = data_lines.select(FILE_URI, cells.alias("cells"))
+    else:
+        files, records = _open_documents(_document_parts(_stretches(lines)), feed)
     return replace(small, large=files.select("*", _path_of(FILE_URI)), large_records=records)
 
 
+def file_pieces(spark: SparkSession, paths: list[str], feed: FileFeed) -> DataFrame:
+    """Large files as ``file_path`` and ``file_text`` of small ones that give the same rows.
+
+    A file that is rejected becomes one short text that is rejected for the same reason.
+    """
+    lines = _lines_of_large_files(spark.read, paths, 0)
+    if feed.separator:
+        files, data_lines = _open_tables(lines, feed)
+        piece = "position.block", F.floor(F.col("position.row") / _LINES_PER_PIECE)
+        pieces = data_lines.groupBy(FILE_URI, *piece).agg(F.collect_list("line").alias("lines"))
+        text = F.concat_ws("\r\n", "header", "lines", F.lit(""))
+        stand_in = F.concat_ws("\r\n", "header", F.lit(""))
+    else:
+        pieces = materialize(_document_parts(_stretches(lines)))
+        files, _ = _open_documents(pieces, feed)
+        text, only_keys = F.col("file_text"), F.to_json(F.map_from_arrays("raw_names", "raw_names"))
+        stand_in = F.when(F.col("is_empty"), "").otherwise(F.coalesce(only_keys, F.lit("[")))
+    is_ok = F.col("status") == OK
+    accepted = join_lookup(pieces, files.where(is_ok), FILE_URI).select(FILE_URI, text)
+    texts = accepted.union(files.where(~is_ok).select(FILE_URI, stand_in))
+    return texts.toDF(FILE_URI, "file_text").select(_path_of(FILE_URI), "file_text")
+
+
 def json_texts(
     spark: SparkSession, paths: list[str], max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
 ) -> DataFrame:
@@ -106,7 +136,8 @@ def _lines_of_large_files(
     )
 
 
-def _in_folder(reader: Reader, feed: FileFeed) -> Reader:
+def in_folder(reader: Reader, feed: FileFeed) -> Reader:
+    """A reader that takes a feed's files from a folder and all folders below it."""
     return reader.options(recursiveFileLookup=True, pathGlobFilter=feed.pattern)
 
 
@@ -115,7 +146,7 @@ def _path_of(uri: str) -> Column:
 
 
 def _open_tables(lines: DataFrame, feed: FileFeed) -> tuple[DataFrame, DataFrame]:
-    """The files and records of large CSV files, by the same rules as those of small ones.
+    """Large CSV files and their data lines, by the same rules as those of small ones.
 
     The lines are stored first, which fixes their positions and reads the files only once.
     """
@@ -129,14 +160,13 @@ def _open_tables(lines: DataFrame, feed: FileFeed) -> tuple[DataFrame, DataFrame
         F.greatest(F.count(position) - 1, F.lit(0)).alias("record_count"),
     )
     files = materialize(with_header(files, F.col("header"), feed))
-    records = join_lookup(lines, files.select(FILE_URI, "header_position"), FILE_URI)
-    cells = split_fields(F.col("line"), feed.separator).alias("cells")
-    return files, records.where(position > F.col("header_position")).select(FILE_URI, cells)
+    lines = join_lookup(lines, files.select(FILE_URI, "header_position"), FILE_URI)
+    return files, lines.where(position > F.col("header_position"))
 
 
-def _open_documents(lines: DataFrame, feed: FileFeed) -> tuple[DataFrame, DataFrame]:
+def _open_documents(texts: DataFrame, feed: FileFeed) -> tuple[DataFrame, DataFrame]:
     """The files and records of large JSON documents. A document is valid if all its parts are."""
-    opened = open_texts(_document_parts(_stretches(lines)), feed).whole
+    opened = open_texts(texts, feed).whole
     is_valid = (F.col("record_count") > 0) | (F.col("is_whole") & F.col("entries").isNotNull())
     parts = materialize(
         opened.withColumn("is_valid", F.coalesce(is_valid, F.lit(False))).select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -110,6 +111,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def literal_path(path: str) -> str:
+    """A pattern that matches just this path, for readers, which take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
     file_system, location = _locate(spark, path)
@@ -146,7 +152,7 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def rename_file(spark: SparkSession, path: str, new_name: str) -> None:
-    """Give a file another name in its folder."""
+    """Give a file or folder another name in the folder that holds it."""
     file_system, location = _locate(spark, path)
     target = spark._jvm.org.apache.hadoop.fs.Path(location.getParent(), new_name)
     if not file_system.rename(location, target):
