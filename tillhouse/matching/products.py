@@ -22,12 +22,12 @@ def consolidate_names(details: DataFrame) -> DataFrame:
 
     - ``canonical``: the name is its product's commonest spelling.
     - ``restyled``: it differs from that only in case, accents, punctuation or symbols.
-    - ``lengthened``: it is a far commoner name with words added at the end. Those may hold a model
-      code only if the shorter name has one too.
+    - ``lengthened``: it is another name with words added at the end, and is far rarer than that
+      one or seen only once. The words may hold a model code only if the shorter name has one too.
     - ``misspelt``: it is one edit from a far commoner name with the same model codes.
 
-    A name points at one other at most, always a better established one. So variants form trees
-    under their products, and no chain of small differences can merge two products.
+    A name points at one other at most, always a commoner or shorter one. So variants form trees
+    under their products, and two variants are never merged for being like each other.
     """
     spellings = materialize(
         details.groupBy("producto")
@@ -88,7 +88,7 @@ def _lengthened(names: DataFrame) -> DataFrame:
         join_lookup(stems, parents, "stem")
         .where(F.col("name").startswith(F.col("parent")))
         .where((F.size(_model_codes("parent")) > 0) | (F.size(_model_codes("name")) == 0))
-        .where(F.col("parent_lines") >= F.col("lines") * _COMMONER_RATIO)
+        .where((F.col("parent_lines") >= F.col("lines") * _COMMONER_RATIO) | (F.col("lines") == 1))
         .select("name", "parent", "parent_lines", F.lit("lengthened").alias("match"))
     )
 
