@@ -9,7 +9,7 @@ from tillhouse.functions.text import fold_text, is_filled
 from tillhouse.operators.frames import union_feeds
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.near_match import one_edit_apart
-from tillhouse.sources.storage import materialize
+from tillhouse.sources.storage import materialize, scratch_tables
 
 # A name is a variant of another only if that one is on at least this many times as many lines.
 _COMMONER_RATIO = 3
@@ -111,11 +111,12 @@ def _misspelt(names: DataFrame) -> DataFrame:
 
 def _follow_to_roots(parents: DataFrame) -> DataFrame:
     """Replace each parent by its own parent until none has one. Each pass halves the depth."""
-    while True:
-        parents = materialize(parents)
-        above = parents.select(F.col("name").alias("parent"), F.col("parent").alias("grandparent"))
-        jumped = join_lookup(parents, above, "parent", "left")
-        if jumped.dropna(subset=["grandparent"]).isEmpty():
-            return parents
-        parent = F.coalesce("grandparent", "parent").alias("parent")
-        parents = jumped.select("name", parent, "match")
+    with scratch_tables(parents.sparkSession) as store:
+        while True:
+            parents = store(parents)
+            above = parents.select("name", "parent").toDF("parent", "grandparent")
+            jumped = join_lookup(parents, above, "parent", "left")
+            if jumped.dropna(subset=["grandparent"]).isEmpty():
+                return materialize(parents)
+            parent = F.coalesce("grandparent", "parent").alias("parent")
+            parents = jumped.select("name", parent, "match")

@@ -69,7 +69,8 @@ def store_gold_fact(spark: SparkSession, root: str, loaded_at: datetime | None =
     fact = overwrite_table(gold_fact(*tables.values(), loaded_at), f"{root}/gold_fact")
     for name, count in row_counts({**tables, "gold_fact": fact}).collect():
         log.info("%s has %d rows", name, count)
-    for row in preview_rows(fact).select(F.to_json(F.struct("*"))).collect():
+    whole_row = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    for row in preview_rows(fact).select(whole_row).collect():
         log.info("gold_fact row: %s", row[0])
     return fact
 
