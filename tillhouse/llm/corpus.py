@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import join_lookup
 from tillhouse.sources.storage import create_file, output_folder
 
 # Texts are worked on in chunks of about this size, which bounds the memory of a Python worker.
@@ -59,10 +58,6 @@ class Corpus:
             F.xxhash64(doc_id.isNull(), doc_id, text).alias("row_hash"),
         )
 
-    def with_notes(self, notes: DataFrame) -> DataFrame:
-        """``rows`` with the columns of ``notes``, which has at most one row for a ``ROW_KEY``."""
-        return join_lookup(self.rows, notes, ROW_KEY, "left")
-
     def joined(self, notes: DataFrame, how: str = "left") -> DataFrame:
         """``rows`` with the columns of ``notes``, which has at most one row for a ``ROW_KEY``.
 

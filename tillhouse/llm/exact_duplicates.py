@@ -40,7 +40,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         shared = store(hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash"))
         suspects = store(join_lookup(hashed, shared, "hash", "left_semi").distinct())
 
-        texts = join_lookup(corpus.rows.select(*ROW_KEY, "doc_id", "text"), suspects, ROW_KEY)
+        texts = corpus.joined(suspects, "inner")
         texts = store(texts.select(*ROW_KEY, "doc_id", "hash", content.alias("content")))
         groups = texts.groupBy("hash", "content").agg(
             F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
@@ -50,7 +50,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     keep_id = F.coalesce("keep_id", "doc_id")
     return corpus.result(
-        corpus.with_notes(verdicts),
+        corpus.joined(verdicts),
         keep_id=keep_id,
         group_size=F.coalesce("group_size", F.lit(1).cast("long")),
         kept=F.col("doc_id").eqNullSafe(keep_id),
