@@ -102,7 +102,7 @@ def build_token_trees(
     """Add each text's ``n_tokens`` and its ``tree``. Store both to count cheaply after edits.
 
     Special tokens count as ordinary text. Null and empty texts have no tokens. Each row is counted
-    alone, whatever its id. Only the driver opens ``ranks_file``.
+    alone, whatever its id. Executors need no copy of ``ranks_file``.
     """
     corpus, ranks = Corpus(docs, id_col, text_col), Path(ranks_file or default_ranks()).read_bytes()
 
