@@ -85,7 +85,7 @@ class Corpus:
 
 
 def arrow_schema(ddl: str) -> pa.Schema:
-    """The Arrow form of a Spark schema. Only the driver can parse one."""
+    """The Arrow form of a Spark schema. Tasks cannot parse one, so make it beforehand."""
     return to_arrow_schema(StructType.fromDDL(ddl))
 
 
@@ -100,6 +100,13 @@ def chunks(batch: pa.RecordBatch, by: str = "text") -> Iterator[pa.RecordBatch]:
         stop = int(np.clip(stop, start + 1, start + MAX_CHUNK_ROWS))
         yield batch.slice(start, stop - start)
         start = stop
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Workers outlive their tasks, and would otherwise keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def per_chunk(work: Callable[[pa.RecordBatch], dict], ddl: str, *columns: str) -> Column:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import ROW_KEY, arrow_schema, chunks, flatten
+from tillhouse.llm.corpus import ROW_KEY, arrow_schema, chunks, flatten, release_memory
 from tillhouse.llm.words import HashSet, look_up, mix, run_starts
 from tillhouse.session import shuffle_partitions
 
@@ -70,8 +70,9 @@ def regroup(
             yield _pack(np.concatenate(keys), pa.concat_batches(records), buckets)
 
     def gather(blocks: pa.Table) -> pa.Table:
-        records = pa.concat_tables(_unpack(block.as_buffer()) for block in blocks["block"])
-        return pa.table(work(records), schema)
+        result = work(pa.concat_tables(_unpack(block.as_buffer()) for block in blocks["block"]))
+        release_memory()
+        return pa.table(result, schema)
 
     # Sorting also makes the batches, and so the salts, the same when a lost task is run again.
     blocks = rows.sortWithinPartitions(*ROW_KEY).mapInArrow(scatter, _BLOCKS)

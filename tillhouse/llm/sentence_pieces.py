@@ -34,20 +34,27 @@ def default_model() -> str:
 
 
 def encode_pieces(
-    docs: DataFrame, model_file: str | None = None, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    model_file: str | None = None,
+    decode: bool = False,
+    id_col: str = "doc_id",
+    text_col: str = "text",
 ) -> DataFrame:
     """Add ``ids``, each whole text's piece ids without begin or end marks, and ``n_tokens``.
 
-    Null and empty texts have no ids. Each row is encoded alone, whatever its id. Only the driver
-    opens ``model_file``; a model that this encoder cannot reproduce raises ``ValueError``.
+    With ``decode``, the same pass also adds what ``decode_pieces`` would. Null and empty texts
+    have no ids. Each row is encoded alone, whatever its id. Executors need no copy of
+    ``model_file``; a model that this encoder cannot reproduce raises ``ValueError``.
     """
     corpus, model = Corpus(docs, id_col, text_col), _read_model(model_file)
 
     def encode(chunk: pa.RecordBatch) -> dict:
         ids = _codec(model).encode(utf8(chunk["text"]))
-        return {"ids": ids, "n_tokens": ids.value_lengths()}
+        decoded = {"decoded": _codec(model).decode(ids)} if decode else {}
+        return {"ids": ids, "n_tokens": ids.value_lengths(), **decoded}
 
-    return corpus.annotated(corpus.rows, per_chunk(encode, "ids array<int>, n_tokens long", "text"))
+    ddl = "ids array<int>, n_tokens long" + (", decoded string" if decode else "")
+    return corpus.annotated(corpus.rows, per_chunk(encode, ddl, "text"))
 
 
 def decode_pieces(
