@@ -18,7 +18,7 @@ from tillhouse.llm.decontamination import find_benchmark_text
 from tillhouse.llm.jobs import load
 from tillhouse.llm.near_duplicates import group_near_duplicates
 from tillhouse.llm.repeated_lines import remove_repeated_lines
-from tillhouse.llm.sentence_pieces import decode_pieces, encode_pieces
+from tillhouse.llm.sentence_pieces import encode_pieces
 from tillhouse.llm.toxicity import learn_toxicity, score_toxicity
 from tillhouse.sources.storage import materialize, scratch_tables
 
@@ -51,7 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's piece ids, and whether they decode to its text again."""
-    pieces = decode_pieces(encode_pieces(docs.select("doc_id", "text")))
+    pieces = encode_pieces(docs.select("doc_id", "text"), decode=True)
     round_trip = F.col("decoded") == F.coalesce("text", F.lit(""))
     return pieces.select("doc_id", "n_tokens", "ids", round_trip.alias("round_trip"))
 
