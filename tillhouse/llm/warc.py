@@ -146,7 +146,7 @@ def read_warc(
         exits = store(exits.mapInArrow(_find_exits, "path string, offset long, next long"))
         entries = _reachable(ranges, exits, (longest - 1) // range_bytes, store)
         entries = entries.withColumn("start", F.col("offset") - F.col("offset") % range_bytes)
-        entries = materialize(entries.join(ranges, ["path", "start"]))
+        entries = materialize(entries.join(ranges.hint("merge"), ["path", "start"]))
 
     schema = arrow_schema(_RECORDS)
 
@@ -187,14 +187,14 @@ def _field(header: str, name: str) -> Column:
 def _reachable(ranges: DataFrame, exits: DataFrame, hops: int, store: Store) -> DataFrame:
     """The offsets at which each file's true chain enters a range. Each pass doubles the reach."""
     reached = ranges.where("start = 0").select("path", F.col("start").alias("offset"))
-    landings = exits.select("path", F.col("next").alias("offset")).union(reached)
-    jumps = store(exits.join(landings, ["path", "offset"], "left_semi"))
+    landings = exits.select("path", F.col("next").alias("offset")).union(reached).distinct()
+    jumps = store(exits.join(landings.hint("merge"), ["path", "offset"], "left_semi"))
     while hops > 0:
-        onward = reached.join(jumps, ["path", "offset"]).select("path", "next")
+        onward = reached.join(jumps.hint("merge"), ["path", "offset"]).select("path", "next")
         reached, hops = store(reached.union(onward)), hops // 2
         if hops:
-            halves = jumps.toDF("path", "offset", "via"), jumps.toDF("path", "via", "next")
-            jumps = store(halves[0].join(halves[1], ["path", "via"]).drop("via"))
+            first, second = jumps.toDF("path", "offset", "via"), jumps.toDF("path", "via", "next")
+            jumps = store(first.join(second.hint("merge"), ["path", "via"]).drop("via"))
     return reached
 
 
