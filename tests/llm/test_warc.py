@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -62,3 +64,36 @@ def test_a_broken_chain_fails_or_ends_the_file(spark, tmp_path):
     assert read_warc(spark, str(tmp_path), 50, strict=False).count() == 2
     with pytest.raises(Exception, match=f"no whole WARC record at byte {2 * len(record)}"):
         read_warc(spark, str(tmp_path), 50).collect()
+
+
+def _resource(payload: bytes) -> bytes:
+    header = f"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: {len(payload)}\r\n\r\n"
+    return header.encode() + payload + b"\r\n\r\n"
+
+
+@pytest.mark.parametrize("range_bytes", [701, 1 << 20])
+def test_members_inside_compressed_payloads_are_not_read(spark, tmp_path, range_bytes):
+    # Made up: a downloaded archive, stored without compression so that its members stay intact.
+    download = gzip.compress(_resource(b"fake")) * 40
+    payloads = [b"", download, random.Random(0).randbytes(20_000), b"a" * 9_000_000, download, b"z"]
+    members = [gzip.compress(_resource(p), 0 if p is download else 6) for p in payloads]
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members))
+    (tmp_path / "plain.warc").write_bytes(_resource(download))
+    offsets = [sum(map(len, members[:n])) for n in range(len(members))]
+    records = read_warc(spark, str(tmp_path), range_bytes).orderBy("path", "offset").collect()
+    assert [(r.offset, r.payload) for r in records] == [*zip(offsets, payloads), (0, download)]
+
+
+@pytest.mark.parametrize("damage", ["cut off", "wrong checksum", "two records"])
+def test_a_damaged_member_fails_or_ends_the_file(spark, tmp_path, damage):
+    # Deliberately corrupted: the second member is not one whole record.
+    member = gzip.compress(_resource(b"whole"))
+    damaged = {
+        "cut off": member[:-3],
+        "wrong checksum": member[:-8] + bytes(4) + member[-4:] + member,
+        "two records": gzip.compress(2 * _resource(b"whole")),
+    }
+    (tmp_path / "cut.warc.gz").write_bytes(member + damaged[damage])
+    assert read_warc(spark, str(tmp_path), strict=False).count() == 1
+    with pytest.raises(Exception, match=f"no whole WARC record at byte {len(member)}"):
+        read_warc(spark, str(tmp_path)).collect()

@@ -2,14 +2,17 @@
 
 A payload may itself contain what looks like a record, so a task cannot trust the first magic in
 its range. Instead every task lists all candidate records with the offset of their successors, and
-only the chain that pointer jumping reaches from the start of the file is read.
+only the chain that pointer jumping reaches from the start of the file is read. In a compressed
+archive the candidates are gzip members, which a stored payload can quote just as well.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
+from typing import NamedTuple
 from urllib.parse import quote
 
 import numpy as np
@@ -31,6 +34,10 @@ MAX_HEADER_BYTES = 1 << 20
 _BLANK_LINE = b"\r\n\r\n"
 _MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
 _MAGIC_BYTES = 10
+_GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+# Members are inflated in steps, so that a false or oversized one is given up early.
+_INFLATE_BYTES = 8 << 10
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
 _RECORD_ID = r"^<urn:x-page:(-?\d+):"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -127,11 +134,14 @@ def _record(captured_at: datetime) -> Column:
 def read_warc(
     spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES, strict: bool = True
 ) -> DataFrame:
-    """The records of the uncompressed archives at ``path``, which pyarrow must be able to open.
+    """The records of the archives at ``path``, which pyarrow must be able to open.
 
     Returns ``path``, ``offset``, ``record_type``, ``record_id``, ``url``, ``refers_to``,
     ``declared_digest``, ``header``, ``http_header`` and ``payload``. Where the chain of a damaged
     file breaks, reading fails, or skips the rest of that file if ``strict`` is off.
+
+    A file named ``*.gz`` must have one gzip member for each record, as crawlers write it, and
+    ``offset`` is that of the member. Several records in one member count as damage.
     """
     ship_package(spark)
     files = spark.read.format("binaryFile").load(path).select("path", "length").where("length > 0")
@@ -152,7 +162,8 @@ def read_warc(
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for entry in (entry for batch in batches for entry in batch.to_pylist()):
-            yield pa.RecordBatch.from_pylist(list(_read_chain(entry, strict)), schema)
+            for records in _batches(_read_chain(entry, strict)):
+                yield pa.RecordBatch.from_pylist(records, schema)
 
     records = entries.repartition(partitions, "path", "start").mapInArrow(read, _RECORDS)
     return records.select(
@@ -198,9 +209,27 @@ def _reachable(ranges: DataFrame, exits: DataFrame, hops: int, store: Store) ->
     return reached
 
 
+class _Record(NamedTuple):
+    """A well-formed record. Its block is fetched only once the record is known to be real."""
+
+    header: bytes
+    successor: int
+    block: Callable[[], bytes]
+
+
+def _header_and_size(start: bytes) -> tuple[bytes, int] | None:
+    """The WARC header with which some bytes start, and the size that it gives its record."""
+    end = start.find(_BLANK_LINE, 0, MAX_HEADER_BYTES)
+    header = start[: end + len(_BLANK_LINE)]
+    length = end >= 0 and _MAGIC.match(header) and _CONTENT_LENGTH.search(header)
+    return (header, len(header) + int(length[1]) + len(_BLANK_LINE)) if length else None
+
+
 class _Range:
     """A byte range of an archive in memory. Reads that pass its end go to the file."""
 
+    magic = _MAGIC
+
     def __init__(self, path: str, start: int, end: int, length: int) -> None:
         scheme, _, rest = path.partition(":")
         if scheme == "file":
@@ -209,7 +238,7 @@ class _Range:
             uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
             file_system, inner = pyarrow.fs.FileSystem.from_uri(uri)
             self._file = file_system.open_input_file(inner)
-        self.start, self.length = start, length
+        self.start, self.end, self.length = start, end, length
         self.data = self._file.read_at(min(end + _MAGIC_BYTES - 1, length) - start, start)
 
     def __enter__(self) -> _Range:
@@ -224,27 +253,59 @@ class _Range:
             return self.data[start - self.start : end - self.start]
         return self._file.read_at(min(end, self.length) - start, start)
 
-    def record_at(self, offset: int) -> tuple[bytes, int] | None:
-        """The header of a well-formed record at an offset, and the offset of its successor."""
+    def candidates(self) -> Iterator[int]:
+        """The offsets in this range at which a record seems to start."""
+        offsets = (self.start + found.start() for found in self.magic.finditer(self.data))
+        return (offset for offset in offsets if offset < self.end)
+
+    def record_at(self, offset: int) -> _Record | None:
+        """The well-formed record at an offset, if there is one."""
         for size in (2048, MAX_HEADER_BYTES):
-            header, blank, _ = self.read(offset, offset + size).partition(_BLANK_LINE)
-            if blank:
+            if _BLANK_LINE in (start := self.read(offset, offset + size)):
                 break
-        header += blank
-        length = blank and _MAGIC.match(header) and _CONTENT_LENGTH.search(header)
-        if not length:
+        if not (found := _header_and_size(start)):
+            return None
+        header, after = found[0], offset + found[1]
+        block_end = after - len(_BLANK_LINE)
+        if after > self.length or self.read(block_end, after) != _BLANK_LINE:
             return None
-        after = offset + len(header) + int(length[1]) + len(_BLANK_LINE)
-        is_closed = after <= self.length and self.read(after - 4, after) == _BLANK_LINE
-        return (header, after) if is_closed else None
+        return _Record(header, after, lambda: self.read(offset + len(header), block_end))
+
+
+class _GzipRange(_Range):
+    """A byte range of an archive in which each record is a gzip member."""
+
+    magic = _GZIP_MAGIC
+
+    def record_at(self, offset: int) -> _Record | None:
+        inflater, content, found = zlib.decompressobj(_GZIP_FORMAT), bytearray(), None
+        while not inflater.eof:
+            packed = self.read(offset, offset + _INFLATE_BYTES)
+            offset += len(packed)
+            try:
+                content += inflater.decompress(packed)
+            except zlib.error:
+                return None
+            found = found or _header_and_size(content)
+            if not packed or len(content) > (found[1] if found else MAX_HEADER_BYTES):
+                return None
+        if not found or len(content) != found[1] or not content.endswith(_BLANK_LINE):
+            return None
+        header, after = bytes(found[0]), offset - len(inflater.unused_data)
+        return _Record(header, after, lambda: bytes(content[len(header) : -len(_BLANK_LINE)]))
+
+
+def _open_range(part: dict, start: int) -> _Range:
+    kind = _GzipRange if part["path"].endswith(".gz") else _Range
+    return kind(part["path"], start, part["end"], part["length"])
 
 
 def _find_exits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each candidate record of a range, with the first offset beyond it that its chain reaches."""
     for part in (part for batch in batches for part in batch.to_pylist()):
-        with _Range(part["path"], part["start"], part["end"], part["length"]) as archive:
-            magics = (part["start"] + found.start() for found in _MAGIC.finditer(archive.data))
-            links = [(at, record[1]) for at in magics if (record := archive.record_at(at))]
+        with _open_range(part, part["start"]) as archive:
+            records = ((at, archive.record_at(at)) for at in archive.candidates())
+            links = [(at, record.successor) for at, record in records if record]
         offsets, successors = np.array(links, np.int64).reshape(-1, 2).T.copy()
         while len((inner := look_up(successors, offsets))[0]):
             successors[inner[0]] = successors[inner[1]]
@@ -257,22 +318,34 @@ def _find_exits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _read_chain(entry: dict, strict: bool) -> Iterator[dict]:
     """The records from a verified offset to the end of its range."""
     path, offset = entry["path"], entry["offset"]
-    with _Range(path, offset, entry["end"], entry["length"]) as archive:
+    with _open_range(entry, offset) as archive:
         while offset < entry["end"]:
             record = archive.record_at(offset)
             if record is None and strict:
                 raise ValueError(f"{path} has no whole WARC record at byte {offset}")
             if record is None:
                 return
-            header, after = record
-            http, payload = b"", archive.read(offset + len(header), after - len(_BLANK_LINE))
-            if b"application/http" in header:
+            http, payload = b"", record.block()
+            if b"application/http" in record.header:
                 http, _, payload = payload.partition(_BLANK_LINE)
             yield {
                 "path": path,
                 "offset": offset,
-                "header": header.decode(errors="replace"),
+                "header": record.header.decode(errors="replace"),
                 "http_header": http.decode("latin-1"),
                 "payload": payload,
             }
-            offset = after
+            offset = record.successor
+
+
+def _batches(records: Iterator[dict]) -> Iterator[list[dict]]:
+    """Records in lists of about ``RANGE_BYTES``, however far a compressed range inflates."""
+    batch, size = [], 0
+    for record in records:
+        batch.append(record)
+        size += len(record["header"]) + len(record["payload"])
+        if size >= RANGE_BYTES:
+            yield batch
+            batch, size = [], 0
+    if batch:
+        yield batch
