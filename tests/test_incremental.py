@@ -82,6 +82,25 @@ def test_backfill_rewrites_only_the_months_of_late_rows(spark, tmp_path):
     assert_matches_sql(stored, statement("gold_fact"), data_dir)
 
 
+def test_a_resumed_backfill_takes_just_the_rows_of_new_files(spark, tmp_path):
+    early, late = datetime(2025, 5, 31), datetime(2025, 6, 2)
+    orders = [
+        {"factura": "A", "fecha_orden": "2025-01-05", "received_at": early},
+        {"factura": "B", "fecha_orden": "2025-02-05", "received_at": late},
+    ]
+    lines = [{"factura": invoice, "received_at": early} for invoice in "AB"]
+    tables = {"store_purchases": orders, "purchase_details": lines}
+    data_dir = write_feeds(tmp_path / "feeds", tables)
+    jobs.gold_month_backfill(spark, data_dir, str(tmp_path))
+    february = tmp_path / "gold_fact_by_month" / "order_month=2025-02"
+    first_run = files_under(february)
+
+    write_feeds(tmp_path / "feeds", {"purchase_details": lines[:1]}, part=1)
+    report = rows_of(jobs.gold_month_backfill(spark, data_dir, str(tmp_path)))
+    assert report == [("2025-01", 1, 2, True), ("2025-02", 1, 1, False)]
+    assert first_run and files_under(february) == first_run
+
+
 @pytest.mark.parametrize("name", ["purchases_upsert", "gold_merge_changes"])
 def test_a_merge_job_resumes_from_its_output(spark, awkward_dir, tmp_path, name):
     job, tables = getattr(jobs, name), awkward_tables()

@@ -42,12 +42,22 @@ class MonthlyFact:
         overwrite_table(_fact_by_month(purchases, details), self.path, [MONTH])
         create_marker(self.spark, f"{self.path}/_built")
 
-    def backfill(self, purchases: DataFrame, details: DataFrame, is_late: Column) -> None:
-        """Rebuild the months that late purchases or lines affect, and touch no other.
+    def backfill(
+        self,
+        purchases: DataFrame,
+        details: DataFrame,
+        late_purchases: DataFrame,
+        late_details: DataFrame,
+    ) -> None:
+        """Rebuild the months that the late ones of all purchases and lines affect, and no other.
 
         A month is rebuilt from all its rows and swapped in whole, so a repeat adds nothing.
         """
-        months = affected_months(purchases, details, is_late)
+        affected = union_feeds(
+            _months_of_fact(late_purchases, details), _months_of_fact(purchases, late_details)
+        )
+        # The calendar bounds this list.
+        months = sorted(row[MONTH] for row in affected.distinct().collect())
         if months:
             in_months = purchases.where(_order_month().isin(months))
             overwrite_partitions(_fact_by_month(in_months, details), self.path, [MONTH])
@@ -58,15 +68,6 @@ class MonthlyFact:
         return months.groupBy(MONTH).agg(F.count("*").alias("rows"))
 
 
-def affected_months(purchases: DataFrame, details: DataFrame, is_late: Column) -> list[str]:
-    """The months with a fact row whose purchase or line is late. The calendar bounds the list."""
-    invoices = details.groupBy(INVOICE).agg(F.bool_or(is_late).alias("has_late_line"))
-    orders = purchases.select(INVOICE, _order_month().alias(MONTH), is_late.alias("is_late"))
-    matched = join_lookup(orders, invoices, INVOICE)
-    affected = matched.where(F.col("is_late") | F.col("has_late_line"))
-    return sorted(row[MONTH] for row in affected.select(MONTH).distinct().collect())
-
-
 def backfill_report(before: DataFrame, after: DataFrame) -> DataFrame:
     """Set the months' row counts from before a backfill beside those after it."""
     sides = ("rows_before", "rows_after")
@@ -79,6 +80,13 @@ def _order_month() -> Column:
     return F.coalesce(month_text("fecha_orden"), F.lit(NO_MONTH))
 
 
+def _months_of_fact(purchases: DataFrame, details: DataFrame) -> DataFrame:
+    """The month of each purchase that has one of these lines."""
+    orders = purchases.select(INVOICE, _order_month().alias(MONTH))
+    invoices = details.select(INVOICE).distinct()
+    return join_lookup(orders, invoices, INVOICE, "left_semi").select(MONTH)
+
+
 def _fact_by_month(purchases: DataFrame, details: DataFrame) -> DataFrame:
     """Regroup the fact so that a month has few files, yet no month is left to a single task.
 

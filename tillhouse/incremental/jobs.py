@@ -127,19 +127,23 @@ def gold_month_backfill(
     as_of: date | str = DEFAULT_AS_OF,
     late_from: date | str = "2025-06-01",
 ) -> DataFrame:
-    """Rewrite the months of the stored fact that rows received from ``late_from`` on affect.
+    """Rewrite the months of the stored fact that late rows affect.
 
-    Without a stored fact, it is first built from the rows received before that day.
+    The first run builds the fact from the rows received before ``late_from``, and all others are
+    late. For a later run the late rows are those of new files, whenever they were received.
     """
     feeds, root = Feeds(spark, data_dir, as_of), output_folder(spark, output)
     fact = backfill.MonthlyFact(spark, f"{root}/gold_fact_by_month")
     deliveries = Deliveries(feeds, (*_PURCHASES, _DETAILS), f"{root}/gold_fact_by_month_files")
-    is_late = F.to_date("received_at") >= require_date(late_from)
+    on_time = F.coalesce(F.to_date("received_at") < require_date(late_from), F.lit(False))
     if not fact.exists():
-        fact.reset(feeds.purchases.where(~is_late), feeds.details.where(~is_late))
+        fact.reset(feeds.purchases.where(on_time), feeds.details.where(on_time))
     before = checkpoint(fact.rows_by_month())
     if deliveries.has(*_PURCHASES, _DETAILS):
-        fact.backfill(feeds.purchases, feeds.details, is_late)
+        late = deliveries.new.purchases, deliveries.new.details
+        if deliveries.run == 0:
+            late = tuple(rows.where(~on_time) for rows in late)
+        fact.backfill(feeds.purchases, feeds.details, *late)
     deliveries.record()
     return backfill.backfill_report(before, fact.rows_by_month())
 
