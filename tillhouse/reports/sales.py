@@ -34,17 +34,32 @@ def _total_amount() -> Column:
 
 
 def category_rollup(purchases: DataFrame, details: DataFrame) -> DataFrame:
-    """Sales per month, category and subcategory (``level`` 3), up to the grand total (0)."""
+    """Sales per month, category and subcategory (``level`` 3), up to the grand total (0).
+
+    Only the finest totals are rolled up. An invoice counts in the first of its subcategories
+    within each group, so distinct invoices add up like any other measure.
+    """
     groups = ("month", "categoria", "subcategoria")
     sales = weighted_fact(_monthly_sales(purchases), details, ["month"], groups[1:])
-    totals = sales.rollup(*groups).agg(
+    sums = F.sum("fact_rows").alias("fact_rows"), F.sum("units").alias("units"), _total_amount()
+    parts = sales.groupBy(INVOICE, *groups).agg(*sums)
+
+    # No invoice has more parts than the report has rows, however many lines it has.
+    in_order = Window.partitionBy(INVOICE).orderBy(*groups)
+    opens_level = F.when(F.row_number().over(in_order) == 1, 0)
+    for level, name in enumerate(groups, 1):
+        opens_level = opens_level.when(~F.lag(name).over(in_order).eqNullSafe(F.col(name)), level)
+    opened = {f"invoices_{n}": F.count_if(F.col("opens") <= n) for n in range(len(groups) + 1)}
+    finest = parts.withColumn("opens", opens_level).groupBy(*groups)
+    finest = finest.agg(*sums, *(count.alias(name) for name, count in opened.items()))
+
+    totals = finest.rollup(*groups).agg(
         (len(groups) - F.bit_count(F.grouping_id())).alias("level"),
-        F.count_distinct(INVOICE).alias("invoices"),
-        F.sum("fact_rows").alias("fact_rows"),
-        F.sum("units").alias("units"),
-        _total_amount(),
+        F.array(*map(F.sum, opened)).alias("by_level"),
+        *sums,
     )
-    return totals.select("level", *groups, "invoices", "fact_rows", "units", "amount")
+    invoices = F.get("by_level", "level").alias("invoices")
+    return totals.select("level", *groups, invoices, "fact_rows", "units", "amount")
 
 
 def channel_payment_cube(invoices: DataFrame) -> DataFrame:
