@@ -136,6 +136,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder and return its full path, with the scheme. Fail if it exists."""
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        raise FileExistsError(path)
+    if not file_system.mkdirs(location):
+        raise OSError(f"cannot create {path}")
+    return file_system.makeQualified(location).toString()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, which is atomic on object stores too. Fail if it exists."""
     create_file(spark, path, b"")
