@@ -107,6 +107,31 @@ def test_near_duplicates(spread_spark, monkeypatch, block_members):
     assert in_any_order(found.drop("text").collect()) == in_any_order(brute_force_groups(rows, 4))
 
 
+@pytest.mark.parametrize("shortest_tail", [0, 13])
+def test_texts_that_only_share_boilerplate_are_not_compared_in_pairs(
+    spread_spark, monkeypatch, shortest_tail
+):
+    # Two texts with the 100 shingles of the boilerplate are linked if their tails have 25 words.
+    generator, within_reach, compared = random.Random(4), near_duplicates._within_reach, set()
+    boilerplate = prose(generator, 103)
+    lengths = [shortest_tail, 25, 25, *(generator.randrange(26, 60) for _ in range(150))]
+    lengths += [generator.randrange(13, 26) for _ in range(30)]
+    tails = [[f"t{n}w{at}" for at in range(length)] for n, length in enumerate(lengths)]
+    texts = [boilerplate + tail for tail in tails] + [boilerplate + t[:-1] for t in tails[3:40]]
+    rows = shuffled_ids(generator, [" ".join(words) for words in texts])
+
+    def watched(*arguments):
+        members = within_reach(*arguments)
+        compared.update(row.row_id for row in members.where("NOT in_core").collect())
+        return members
+
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 6)
+    monkeypatch.setattr(near_duplicates, "_within_reach", watched)
+    found = near_duplicates.group_near_duplicates(documents(spread_spark, rows), shingle_words=4)
+    assert in_any_order(found.drop("text").collect()) == in_any_order(brute_force_groups(rows, 4))
+    assert len(compared) < len(rows) / 3
+
+
 def brute_force_passages(rows: list[tuple], size: int) -> list[tuple]:
     def windows(words):
         return [tuple(words[at : at + size]) for at in range(len(words) - size + 1)]

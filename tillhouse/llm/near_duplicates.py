@@ -6,6 +6,8 @@
    It emits a spanning forest, never the pairs. A meeting too large for a task is cut into blocks.
 4. Blocks of one meeting are compared with each other only as far as they still hold members of
    different components, so a huge group of close copies costs linear work.
+5. Before that, members with too many shingles of their own to reach another component leave. So a
+   huge group that only shares boilerplate costs linear work too, and no link is lost.
 """
 
 from __future__ import annotations
@@ -21,7 +23,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import ROW_KEY, Corpus, arrow_schema, list_array, per_chunk, utf8
+from tillhouse.llm.corpus import (
+    ROW_KEY,
+    Corpus,
+    arrow_schema,
+    list_array,
+    map_chunks,
+    per_chunk,
+    row_columns,
+    utf8,
+)
 from tillhouse.llm.superminhash import band_keys, signatures
 from tillhouse.llm.words import ODD, Words, mix, run_starts
 from tillhouse.operators.components import connected_components
@@ -157,19 +168,70 @@ def _link_meetings(
     largest = largest.agg(F.max(F.struct("count", "root"))["root"].alias("core"))
     large = join_lookup(large, store(largest), "leader")
     large = store(large.withColumn("in_core", F.col("root") == F.col("core")))
+    large = _within_reach(large, texts, shingle_words, least, store)
     large = store(_with_blocks(large, ["leader", "in_core"], store))
     sides = large.groupBy("leader").agg(
-        F.max(F.when(F.col("in_core"), F.col("blocks"))).alias("core_blocks"),
+        F.max(F.when(F.col("in_core"), F.col("blocks")).otherwise(0)).alias("core_blocks"),
         F.max(F.when(~F.col("in_core"), F.col("blocks"))).alias("other_blocks"),
     )
     large = join_lookup(large, store(sides.dropna()), "leader")
     return roots.union(compare(large.select("leader", *ROW_KEY, F.inline(_tiles_between()))))
 
 
+def _within_reach(
+    members: DataFrame, texts: DataFrame, shingle_words: int, least: Fraction, store: Store
+) -> DataFrame:
+    """The members, without those that are proven to have no link to another component.
+
+    A shingle is a member's own if no other component has it. Two members of different components
+    have at most the other shingles of one in common, and their union holds all of that one and the
+    partner's own. So each has ``room`` for only so many own shingles of a partner. Meetings with
+    just one block outside the core are cheaper to compare than to count, and stay whole.
+    """
+    outside = members.where("NOT in_core").groupBy("leader").agg(_blocks_needed().alias("blocks"))
+    crowded = store(outside.where("blocks > 1").select("leader"))
+    if crowded.isEmpty():
+        return members
+    crowd = store(join_lookup(members, crowded, "leader", "left_semi"))
+    seated = join_lookup(crowd.select(*ROW_KEY, "root").distinct(), texts, ROW_KEY)
+    crowd = join_lookup(crowd, _count_shared(store(seated), shingle_words, store), ROW_KEY)
+
+    size, shared = F.col("n_shingles"), F.col("n_shared")
+    room = F.call_function("div", shared * least.denominator, F.lit(least.numerator)) - size
+    crowd = store(crowd.withColumns({"own": size - shared, "room": room}).where("room >= 0"))
+    fewest = crowd.groupBy("leader").agg(
+        F.min("own").alias("of_all"),
+        F.min(F.when(~F.col("in_core"), F.col("own"))).alias("of_rest"),
+    )
+    needed = F.when(F.col("in_core"), F.col("of_rest")).otherwise(F.col("of_all"))
+    crowd = join_lookup(crowd, store(fewest), "leader").where(F.col("room") >= needed)
+    others = join_lookup(members, crowded, "leader", "left_anti")
+    return store(others.unionByName(crowd.select(*members.columns)))
+
+
+def _count_shared(texts: DataFrame, shingle_words: int, store: Store) -> DataFrame:
+    """For each text that has any, how many of its shingles a text with another ``root`` has."""
+
+    def explode(chunk: pa.RecordBatch) -> dict:
+        shingles, counts = shingle_sets(utf8(chunk["text"]), shingle_words)
+        owner = np.repeat(np.arange(len(chunk)), counts)
+        return {**row_columns(chunk, [*ROW_KEY, "root"], owner), "shingle": shingles.view(np.int64)}
+
+    shingles = map_chunks(texts, explode, "row_id long, row_hash long, root long, shingle long")
+    holders = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("several"))
+    shared = store(holders.where("several").select("shingle"))
+    found = join_lookup(shingles.drop("root"), shared, "shingle", "left_semi")
+    return store(found.groupBy(*ROW_KEY).agg(F.count("*").alias("n_shared")))
+
+
+def _blocks_needed() -> Column:
+    share = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_MEMBERS))
+    return F.ceil(F.sum(share)).cast("int")
+
+
 def _with_blocks(members: DataFrame, group: list[str], store: Store) -> DataFrame:
     """Add the number of ``blocks`` that each group needs, and each member's ``block``."""
-    share = F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_MEMBERS))
-    blocks = members.groupBy(*group).agg(F.ceil(F.sum(share)).cast("int").alias("blocks"))
+    blocks = members.groupBy(*group).agg(_blocks_needed().alias("blocks"))
     members = join_lookup(members, store(blocks), group)
     return members.withColumn("block", F.pmod(F.hash(*ROW_KEY), "blocks"))
 
