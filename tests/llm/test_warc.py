@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import random
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,11 +53,30 @@ def test_small_payloads_need_not_be_revisits(spark, tmp_path):
     assert revisits.select(page_id_in("record_id"), "payload").collect() == [(4, b"")]
 
 
-def test_no_pages_give_no_records(spark, tmp_path):
-    write_warc(frame(spark, [], PAGES), str(tmp_path / "warc"))
+@pytest.mark.parametrize("compress", [False, True])
+def test_no_pages_give_no_records(spark, tmp_path, compress):
+    write_warc(frame(spark, [], PAGES), str(tmp_path / "warc"), compress=compress)
     assert read_warc(spark, str(tmp_path / "warc")).collect() == []
 
 
+def test_a_compressed_archive_holds_the_bytes_of_a_plain_one(spark, tmp_path):
+    rows = [(n, f"http://example.com/{n}", f"é{n % 9}" + TRAP * (n % 2)) for n in range(24)]
+    pages = frame(spark, [*rows, (None, None, None)], PAGES).coalesce(1)
+    plain, packed = tmp_path / "plain", tmp_path / "gzip 100%"
+    for folder in (plain, packed):
+        at = datetime(2025, 1, 1, tzinfo=timezone.utc)
+        write_warc(pages, str(folder), captured_at=at, compress=folder == packed)
+    (plain_file,), (packed_file,) = plain.glob("*.warc"), packed.glob("*.warc.gz")
+    assert gzip.decompress(packed_file.read_bytes()) == plain_file.read_bytes()
+
+    # Made up: what a task leaves behind when its executor is lost half way.
+    (packed / "_part-lost.warc.gz").write_bytes(packed_file.read_bytes()[:1000])
+    one, other = (read_warc(spark, str(f), 701).drop("path", "offset") for f in (plain, packed))
+    assert in_any_order(one.collect()) == in_any_order(other.collect())
+    with pytest.raises(FileExistsError):
+        write_warc(pages, str(packed), compress=True)
+
+
 def test_a_broken_chain_fails_or_ends_the_file(spark, tmp_path):
     # Deliberately corrupted: junk follows the second record.
     record = f"{QUOTED}\r\n\r\n"

@@ -8,7 +8,9 @@ archive the candidates are gzip members, which a stored payload can quote just a
 
 from __future__ import annotations
 
+import gzip
 import re
+import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from datetime import datetime, timezone
@@ -22,11 +24,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.names import column_named
-from tillhouse.llm.corpus import arrow_schema, ship_package
+from tillhouse.llm.corpus import arrow_schema, release_memory, ship_package
 from tillhouse.llm.words import look_up
 from tillhouse.operators.joins import join_lookup
 from tillhouse.session import shuffle_partitions
-from tillhouse.sources.storage import Store, list_names, materialize, rename_file, scratch_tables
+from tillhouse.sources.storage import (
+    Store,
+    create_folder,
+    create_marker,
+    list_names,
+    materialize,
+    rename_file,
+    scratch_tables,
+)
 
 RANGE_BYTES = 8 << 20
 MAX_HEADER_BYTES = 1 << 20
@@ -36,6 +46,7 @@ _MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
 _MAGIC_BYTES = 10
 _GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
+_GZIP_LEVEL = 6
 # Members are inflated in steps, so that a false or oversized one is given up early.
 _INFLATE_BYTES = 8 << 10
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
@@ -62,9 +73,13 @@ def write_warc(
     min_revisit_bytes: int = 0,
     captured_at: datetime | None = None,
     columns: tuple[str, str, str] = ("page_id", "url", "html"),
+    compress: bool = False,
 ) -> None:
     """Write one record for each row of ``pages`` into ``*.warc`` files in a new ``folder``.
 
+    With ``compress``, the files are ``*.warc.gz`` with one gzip member for each record, and pyarrow
+    must be able to open the folder.
+
     Of pages with the same payload of at least ``min_revisit_bytes``, that with the smallest id is
     a response and the others revisit it. Null html is an empty payload, and a null URL is
     ``about:blank``; control characters in URLs are percent-encoded. Rows that tie on the smallest
@@ -86,12 +101,48 @@ def write_warc(
         firsts = store(firsts.where("pages > 1 AND first IS NOT NULL").drop("pages"))
         marked = join_lookup(pages, firsts, "content", "left")
         record = _record(captured_at or datetime.now(timezone.utc))
-        marked.select(record.cast("string")).write.text(folder, lineSep=_BLANK_LINE.decode())
+        write = _write_compressed if compress else _write_plain
+        write(marked.select(record.alias("record")), folder)
+
+
+def _write_plain(records: DataFrame, folder: str) -> None:
+    spark = records.sparkSession
+    records.select(F.col("record").cast("string")).write.text(folder, lineSep=_BLANK_LINE.decode())
     for name in list_names(spark, folder):
         if name.startswith("part-"):
             rename_file(spark, f"{folder}/{name}", name.removesuffix(".txt") + ".warc")
 
 
+def _write_compressed(records: DataFrame, folder: str) -> None:
+    """Each attempt of a task writes a hidden file. Only those that Spark accepted are revealed."""
+    spark = records.sparkSession
+    ship_package(spark)
+    folder = create_folder(spark, folder)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = f"part-{uuid.uuid4().hex}.warc.gz"
+        file_system, path = _arrow_location(f"{folder}/_{name}")
+        with file_system.open_output_stream(path, compression=None, buffer_size=1 << 20) as file:
+            for batch in batches:
+                for record in batch["record"]:
+                    file.write(gzip.compress(record.as_py() + _BLANK_LINE, _GZIP_LEVEL, mtime=0))
+                release_memory()
+        yield pa.record_batch({"name": [name]})
+
+    for (name,) in records.mapInArrow(write, "name string").collect():
+        rename_file(spark, f"{folder}/_{name}", name)
+    create_marker(spark, f"{folder}/_SUCCESS")
+
+
+def _arrow_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The pyarrow file system of a full Hadoop path, and the path within it."""
+    scheme, _, rest = path.partition(":")
+    if scheme == "file":
+        return pyarrow.fs.LocalFileSystem(), rest
+    uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
+    return pyarrow.fs.FileSystem.from_uri(uri)
+
+
 def _record(captured_at: datetime) -> Column:
     """A record without the blank line that ends it."""
 
@@ -231,13 +282,8 @@ class _Range:
     magic = _MAGIC
 
     def __init__(self, path: str, start: int, end: int, length: int) -> None:
-        scheme, _, rest = path.partition(":")
-        if scheme == "file":
-            self._file = pyarrow.fs.LocalFileSystem().open_input_file(rest)
-        else:
-            uri = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}"
-            file_system, inner = pyarrow.fs.FileSystem.from_uri(uri)
-            self._file = file_system.open_input_file(inner)
+        file_system, inner = _arrow_location(path)
+        self._file = file_system.open_input_file(inner)
         self.start, self.end, self.length = start, end, length
         self.data = self._file.read_at(min(end + _MAGIC_BYTES - 1, length) - start, start)
 
