@@ -57,7 +57,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Archive all pages, with revisits for repeated payloads, and describe what is read back."""
     folder = f"{output_folder(spark, output)}/warc"
-    write_warc(load(spark, data_dir, "pages"), folder)
+    write_warc(load(spark, data_dir, "pages"), folder, compress=True)
     declared = F.substring_index("declared_digest", ":", -1)
     digest = F.when(F.col("record_type") == "revisit", declared)
     return read_warc(spark, folder).select(
