@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections.abc import Iterable
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.support import frame
 
 DOCUMENTS = "doc_id long, text string"
+VECTORS = "vec_id long, embedding array<float>"
 
 # Null, empty, blank and very long texts, a repeated row, a reused id and missing ids.
 ODD_ROWS = [
@@ -59,3 +61,8 @@ def mutate(generator: random.Random, words: list[str], edits: int) -> list[str]:
 def in_any_order(rows: Iterable[tuple]) -> list[str]:
     """Rows in a form that can be compared, whatever nulls they hold."""
     return sorted(repr(tuple(row)) for row in rows)
+
+
+def sha256(text: str) -> str:
+    """The digest of a text in UTF-8, as lower-case hex."""
+    return hashlib.sha256(text.encode()).hexdigest()
