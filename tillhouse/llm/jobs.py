@@ -5,20 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.clustering import cluster_vectors
 from tillhouse.llm.decontamination import find_benchmark_text
 from tillhouse.llm.exact_duplicates import mark_copies, squeeze_spaces
 from tillhouse.llm.language import identify_language, learn_profiles
 from tillhouse.llm.near_duplicates import group_near_duplicates
+from tillhouse.llm.neighbours import build_index, find_neighbours
 from tillhouse.llm.repeated_lines import remove_repeated_lines
 from tillhouse.llm.repeated_passages import remove_repeats
 from tillhouse.llm.sentence_pieces import decode_pieces, encode_pieces
+from tillhouse.llm.spellings import group_spellings, letter_runs
 from tillhouse.llm.toxicity import learn_toxicity, score_toxicity
 from tillhouse.llm.warc import full_payload_bytes, page_id_in, payload_digest, read_warc, write_warc
 from tillhouse.sources.storage import output_folder, read_table
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the tables ``documents``, ``labels``, ``benchmark`` and ``pages``."""
+    """A table such as ``documents``, ``labels``, ``benchmark``, ``pages`` or ``embeddings``."""
     return read_table(spark, f"{data_dir}/{table}.parquet")
 
 
@@ -110,3 +113,27 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_toxicity(docs, model, threshold=0.7).select(
         "doc_id", "held_out", "score", "predicted", F.size("passages").alias("n_passages")
     )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 100, the ten nearest of all the others."""
+    vectors = load(spark, data_dir, "embeddings")
+    return find_neighbours(build_index(vectors), vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each repeated word of seven letters or more, the spelling that it is a variant of."""
+    return group_spellings(letter_runs(load(spark, data_dir, "documents"), 7), min_length=7)
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each embedding of 64 components, which of eight clusters it is in, and how tightly."""
+    found = cluster_vectors(load(spark, data_dir, "embeddings"), 64, k=8, rounds=10, seed=3)
+    clusters = found.clusters.select(
+        "cluster",
+        F.col("inertia").try_cast("long").alias("cluster_inertia"),
+        found.clusters.agg(F.sum("inertia").try_cast("long")).scalar().alias("inertia"),
+        _sha256(F.concat_ws(",", F.col("centroid").cast("array<string>"))).alias("centroid_sha256"),
+    )
+    members = found.members.join(F.broadcast(clusters), "cluster")
+    return members.select("vec_id", "cluster", "distance", *clusters.columns[1:])
