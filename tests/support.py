@@ -124,3 +124,13 @@ def plan_of(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         df.explain("formatted")
     return printed.getvalue()
+
+
+def files_under(folder: Path) -> dict[Path, int]:
+    """Every file below a folder, with the time at which it was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def crash(*args, **kwargs):
+    """Stands in for a step that a run does not survive."""
+    raise OSError("lost the cluster")

@@ -22,6 +22,22 @@ def require_date(value: date | str) -> date:
     raise ValueError(f"expected a yyyy-MM-dd date, got {value!r}")
 
 
+def require_moment(value: datetime | date | str) -> datetime:
+    """Return a job's time parameter, which has no zone, as a datetime. A date means midnight."""
+    try:
+        moment = datetime.fromisoformat(str(value))
+    except ValueError:
+        moment = None
+    if moment is None or moment.tzinfo:
+        raise ValueError(f"expected yyyy-MM-dd or yyyy-MM-dd HH:mm, got {value!r}")
+    return moment
+
+
+def local_time(moment: datetime | None) -> Column:
+    """A literal timestamp without a zone, whatever the zones of the session and the machine."""
+    return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
+
+
 def _shape(date_format: str) -> str:
     """The pattern of texts that have a digit for each letter of a numeric date format."""
     if re.search(r"(?![yMd])[A-Za-z]", date_format):

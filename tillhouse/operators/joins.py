@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.labels import look_up
 from tillhouse.functions.names import column_named
 from tillhouse.operators.frequent import frequent_values
-from tillhouse.session import broadcast_limit, estimated_bytes, shuffle_partitions
+from tillhouse.session import broadcast_limit, estimated_bytes, is_small, shuffle_partitions
 
 # Keys with this share of a table are salted, so there are at most about a hundred of them.
 # Lighter skew is left to adaptive execution, which can split what this module shuffles.
@@ -42,7 +42,7 @@ def join_lookup(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be a {how} join")
     keys = _key_columns(on, rows, lookup)
-    if _is_small(lookup) or _is_small(rows):
+    if is_small(lookup) or is_small(rows):
         return rows.join(lookup, keys, how)
     return _salted_join(rows, lookup, keys, how, hot_keys(rows, keys), {})
 
@@ -53,7 +53,7 @@ def join_header_lines(headers: DataFrame, lines: DataFrame, on: str | Sequence[s
     Null keys and rows without a partner vanish, and repeated keys multiply.
     """
     keys = _key_columns(on, headers, lines)
-    if _is_small(headers) or _is_small(lines):
+    if is_small(headers) or is_small(lines):
         return headers.join(lines, keys)
     hot_lines, hot_headers = hot_keys(lines, keys), hot_keys(headers, keys)
     joined = _salted_join(lines, headers, keys, "inner", hot_lines, hot_headers)
@@ -85,11 +85,6 @@ def _key_columns(on: str | Sequence[str], left: DataFrame, right: DataFrame) ->
     return keys
 
 
-def _is_small(df: DataFrame) -> bool:
-    """A join with such a table is either broadcast by Spark or too small for skew to matter."""
-    return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
-
-
 def _hash_of(columns: Sequence[str]) -> Column:
     return F.hash(*map(column_named, columns))
 

@@ -30,6 +30,15 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_like(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """Another session on the same cluster that differs in some settings, and disturbs no job."""
+    session = spark.newSession()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    return session
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps as concurrent Spark jobs, wait for all, and raise the first error."""
     with ThreadPoolExecutor(len(steps)) as pool:
@@ -47,6 +56,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def is_small(df: DataFrame) -> bool:
+    """Whether Spark would broadcast this table. Neither skew nor layout matters at that size."""
+    return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     """The size that ``explain("cost")`` shows for a table. Finding it runs no job."""
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -6,9 +6,9 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -16,6 +16,8 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 
 # Computes a table once, and returns the stored copy.
 Store = Callable[[DataFrame], DataFrame]
+# Replaces the table at a path, and returns the stored copy.
+Write = Callable[[DataFrame, str], DataFrame]
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
@@ -84,10 +86,25 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def staged_table(writer: DataFrameWriter, spark: SparkSession, path: str) -> Iterator[None]:
+    """Write a table for the length of a block. It stays if the block fails, to recover from."""
+    with freeing_shuffles(spark):
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+    yield
+    file_system, written = _locate(spark, path)
+    file_system.delete(written, True)
+
+
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which each query gives up its shuffle files as soon as it ends."""
+    return _session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true")
+
+
 def _store(df: DataFrame, path: str) -> DataFrame:
     """Write an intermediate table and free the shuffle files behind it, which it replaces."""
     spark = df.sparkSession
-    with _session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+    with freeing_shuffles(spark):
         df.write.option("compression", "zstd").parquet(path)
     return read_table(spark, path, df.schema)
 
@@ -161,6 +178,28 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def move_files(spark: SparkSession, pattern: str, folder: str) -> None:
+    """Move the files that match a pattern into a folder, each named after its old folder too."""
+    file_system, target = _locate(spark, folder)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    file_system.mkdirs(target)
+    for status in file_system.globStatus(hadoop_path(pattern)) or ():
+        source = status.getPath()
+        name = "-".join(source.toString().split("/")[-2:])
+        if not file_system.rename(source, hadoop_path(target, name)):
+            raise OSError(f"cannot move {source.toString()} to {folder}")
+
+
 def rename_file(spark: SparkSession, path: str, new_name: str) -> None:
     """Give a file or folder another name in the folder that holds it."""
     file_system, location = _locate(spark, path)
