@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import gzip
 import json
+import random
 from collections import defaultdict
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,7 +16,7 @@ from tillhouse.feeds import Feeds
 from tillhouse.plans import bronze
 from tillhouse.quality.files import json_schema_profile
 from tillhouse.schema import FEED_SCHEMAS, LOAD_TIME
-from tillhouse.sources import readers, storage
+from tillhouse.sources import folders, readers, storage
 from tillhouse.sources.folders import open_folder
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.landing import FILE_FEEDS, ONLINE_FILES, open_texts
@@ -114,12 +115,13 @@ def test_a_large_file_is_read_by_many_tasks(spark, tmp_path):
     assert lines.select(F.spark_partition_id()).distinct().count() > 5
 
 
-def test_a_large_document_is_read_by_many_tasks(spark, tmp_path):
+@pytest.mark.parametrize("indent", [1, None], ids=["many lines", "one line"])
+def test_a_large_document_is_read_by_many_tasks(spark, tmp_path, indent):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "20000")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     orders = [{"VentaID": n, "Nombres": '}],"[{\\', "Cupones": [{}, {}]} for n in range(3000)]
-    write(tmp_path / "big.json", json.dumps(orders, indent=1))
+    write(tmp_path / "big.json", json.dumps(orders, indent=indent))
     landed = open_folder(session, str(tmp_path), ONLINE_FILES, 1000)
     records = landed.records(["venta_id", "nombres"]).drop("file_path")
     assert sorted(rows_of(records)) == sorted((str(n), '}],"[{\\') for n in range(3000))
@@ -127,6 +129,24 @@ def test_a_large_document_is_read_by_many_tasks(spark, tmp_path):
     assert records.select(F.spark_partition_id()).distinct().count() > 2
 
 
+def test_ranges_of_a_one_line_document_may_start_inside_strings(spark, tmp_path):
+    session, generator = spark.newSession(), random.Random(0)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "3001")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Made up to mislead: notes that look like the borders between orders.
+    bits = ['},{', '"},{"', "\\", "[", "]", "{{", "ñ🎁", '\\"', ",{"]
+    notes = ["".join(generator.choices(bits, k=generator.choice([0, 5, 90]))) for _ in range(600)]
+    orders = [{"id": n, "items": [{"a": 1}, {"a": 2}], "note": note} for n, note in enumerate(notes)]
+    text = json.dumps(orders, separators=(",", ":"), ensure_ascii=False)
+    path = write(tmp_path / "minified.json", "\ufeff" + text)
+
+    parts = folders.json_texts(session, [path], 1000).select("*", F.spark_partition_id())
+    texts, tasks = zip(*parts.collect())
+    assert len(set(tasks)) > 2 and max(map(len, texts)) < len(text) / 15
+    read = readers.read_json_document(session, path, infer_types=True, max_whole_bytes=1000)
+    assert [row.asDict(True) for row in read.orderBy("id").collect()] == orders
+
+
 @pytest.mark.parametrize("lines_per_batch", [1, 5])
 def test_splitting_a_damaged_document_changes_no_verdict(spark, tmp_path, lines_per_batch):
     session = spark.newSession()
@@ -134,7 +154,7 @@ def test_splitting_a_damaged_document_changes_no_verdict(spark, tmp_path, lines_
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", lines_per_batch)
     # A made-up document, and copies of it corrupted on purpose at every place.
     whole = '[\n{"A": [1,\n2]},\n{"B": "],"}, {},\r\n{\n"A": 3,\n"C": {}\n}\n]'
-    harms = [("", 1), (",\n", 0), ("]", 0), ('"', 0), ("\n", 0)]
+    harms = [("", 1), (",\n", 0), ("]", 0), ('"', 0), ("\n", 0), ("{", 0), (",{", 0), ("\\", 0)]
     places = range(len(whole) + 1)
     damaged = {whole[:at] + junk + whole[at + cut :] for at in places for junk, cut in harms}
     others = ['{\n"A": 1,\n"B": 2\n}', '[{"A": 1},\n{"a": 2}]', f"{whole}\n{whole}", "[{},\n{}]"]

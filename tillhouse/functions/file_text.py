@@ -89,9 +89,18 @@ def tagged_json_objects(document: Column) -> Column:
     return _objects(document, F.regexp_replace(strings_tagged, _NEXT_NUMBER, '$1"n$2"'))
 
 
-def json_nesting_change(line: Column) -> Column:
-    """How much deeper a line of JSON ends than it starts. An array is 1 deep, and an object 2."""
-    brackets = F.regexp_replace(line, rf'"{_STRING_BODY}"|[^"\[\]{{}}]++', "")
+def json_skeleton(text: Column) -> Column:
+    """The brackets and the unescaped quotes of a piece of JSON."""
+    return F.regexp_replace(text, r'(?s)\\.?|[^"\\\[\]{}]++', "")
+
+
+def outside_strings(skeleton: Column) -> Column:
+    """The brackets of a skeleton that are in no string, if it starts outside of one."""
+    return F.regexp_replace(skeleton, r'"[^"]*+"?', "")
+
+
+def json_nesting_change(brackets: Column) -> Column:
+    """How much deeper some brackets end than they start. An array is 1 deep, and an object 2."""
 
     def count(bracket: str) -> Column:
         return F.length(brackets) - F.length(F.replace(brackets, F.lit(bracket)))
@@ -108,3 +117,29 @@ def json_scalar(tagged: Column) -> Column:
     """The text of a tagged string, number or boolean; null for the other types."""
     tag = F.substring(tagged, 1, 1)
     return F.when(tag.isin("s", "n"), F.substr(tagged, F.lit(2))).when(tag.isin("t", "f"), tagged)
+
+
+def json_string(tagged: Column) -> Column:
+    """The text of a tagged string; null for the other types."""
+    return F.when(tagged.startswith("s"), F.substr(tagged, F.lit(2)))
+
+
+def json_integer(tagged: Column) -> Column:
+    """A tagged number within 32 bits that is written without fraction or exponent; else null."""
+    return F.when(tagged.rlike(r"\An-?\d++\z"), F.substr(tagged, F.lit(2)).try_cast("int"))
+
+
+def json_array(tagged: Column) -> Column:
+    """The tagged elements of an array; null for the other types."""
+    return F.from_json(F.when(tagged.startswith("["), tagged), "array<string>")
+
+
+def json_object(tagged: Column) -> Column:
+    """The tagged members of an object; null for the other types."""
+    return F.from_json(F.when(tagged.startswith("{"), tagged), "map<string,string>")
+
+
+def json_member(members: Column, key: Column | str) -> Column:
+    """The last value that tagged members have under exactly this key."""
+    place = F.array_position(F.reverse(F.map_keys(members)), F.concat(F.lit("s"), F.lit(key)))
+    return F.get(F.reverse(F.map_values(members)), place.cast("int") - 1)

@@ -12,14 +12,13 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse.functions.file_text import (
     has_content,
-    json_nesting_change,
     split_fields,
     text_lines,
     without_byte_order_mark,
 )
 from tillhouse.functions.text import decode_uri
 from tillhouse.operators.joins import join_lookup
-from tillhouse.operators.ordered import OrderedGroups
+from tillhouse.sources.json_parts import DELIMITER, POSITION, document_parts
 from tillhouse.sources.landing import (
     FILE_URI,
     OK,
@@ -30,15 +29,12 @@ from tillhouse.sources.landing import (
     with_header,
     with_status,
 )
-from tillhouse.sources.storage import checkpoint, materialize
+from tillhouse.sources.storage import materialize
 
 # Files above this size are split over many tasks instead of being read as one value.
 MAX_WHOLE_FILE_BYTES = 32 * 2**20
 
-# Where a line stands in its file.
-_POSITION = ("block", "row")
 _LINES_PER_PIECE = 10_000
-_LAST_COMMA = r",\s*+\z"
 
 Reader = TypeVar("Reader", DataFrameReader, DataStreamReader)
 
@@ -69,19 +65,20 @@ def open_folder(
     """Open a feed's files under one or more folders, files or glob patterns.
 
     Small files take one pass and no shuffle. Large ones give the same rows and verdicts, but are
-    split between their lines; so a large JSON document should not be written on a single line.
+    split by byte ranges: a CSV file between its lines, and a JSON array between its objects.
     """
     paths = [path] if isinstance(path, str) else list(path)
     small = open_texts(read_texts(spark.read, paths, feed, max_whole_bytes), feed)
-    lines = _lines_of_large_files(in_folder(spark.read, feed), paths, max_whole_bytes)
-    if lines is None:
+    reader = in_folder(spark.read, feed)
+    large = _pieces_of_large_files(reader, paths, max_whole_bytes, is_json=not feed.separator)
+    if large is None:
         return small
     if feed.separator:
-        files, data_lines = _open_tables(lines, feed)
+        files, data_lines = _open_tables(large, feed)
         cells = split_fields(F.col("line"), feed.separator)
-        records = data_lines.select(FILE_URI, cells.alias("cells"))
+        records = data_lines.select(FILE_URI, "position", cells.alias("cells"))
     else:
-        files, records = _open_documents(_document_parts(_stretches(lines)), feed)
+        files, records = _open_documents(document_parts(large), feed)
     return replace(small, large=files.select("*", _path_of(FILE_URI)), large_records=records)
 
 
@@ -90,15 +87,15 @@ def file_pieces(spark: SparkSession, paths: list[str], feed: FileFeed) -> DataFr
 
     A file that is rejected becomes one short text that is rejected for the same reason.
     """
-    lines = _lines_of_large_files(spark.read, paths, 0)
+    large = _pieces_of_large_files(spark.read, paths, 0, is_json=not feed.separator)
     if feed.separator:
-        files, data_lines = _open_tables(lines, feed)
+        files, data_lines = _open_tables(large, feed)
         piece = "position.block", F.floor(F.col("position.row") / _LINES_PER_PIECE)
         pieces = data_lines.groupBy(FILE_URI, *piece).agg(F.collect_list("line").alias("lines"))
         text = F.concat_ws("\r\n", "header", "lines", F.lit(""))
         stand_in = F.concat_ws("\r\n", "header", F.lit(""))
     else:
-        pieces = materialize(_document_parts(_stretches(lines)))
+        pieces = materialize(document_parts(large))
         files, _ = _open_documents(pieces, feed)
         text, only_keys = F.col("file_text"), F.to_json(F.map_from_arrays("raw_names", "raw_names"))
         stand_in = F.when(F.col("is_empty"), "").otherwise(F.coalesce(only_keys, F.lit("[")))
@@ -115,23 +112,23 @@ def json_texts(
     whole = spark.read.text(paths, wholetext=True)
     whole = whole.where(F.col("_metadata.file_size") <= max_whole_bytes)
     texts = whole.select(without_byte_order_mark(F.col("value")))
-    lines = _lines_of_large_files(spark.read, paths, max_whole_bytes)
-    if lines is None:
-        return texts
-    return texts.union(_document_parts(_stretches(lines)).select("file_text"))
+    large = _pieces_of_large_files(spark.read, paths, max_whole_bytes, is_json=True)
+    return texts if large is None else texts.union(document_parts(large).select("file_text"))
 
 
-def _lines_of_large_files(
-    reader: DataFrameReader, paths: list[str], max_whole_bytes: int
+def _pieces_of_large_files(
+    reader: DataFrameReader, paths: list[str], max_whole_bytes: int, is_json: bool
 ) -> DataFrame | None:
-    """The lines, cut at line feeds alone, with their file and position; None without such files."""
-    text = reader.text(paths, lineSep="\n").where(F.col("_metadata.file_size") > max_whole_bytes)
+    """JSON fragments, or lines cut at line feeds alone, with their file and position, if any."""
+    text = reader.text(paths, lineSep=DELIMITER if is_json else "\n")
+    text = text.where(F.col("_metadata.file_size") > max_whole_bytes)
     if text.isEmpty():
         return None
     return text.select(
         F.col("_metadata.file_path").alias(FILE_URI),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row"),
+        "_metadata.file_size",
         "value",
     )
 
@@ -151,7 +148,7 @@ def _open_tables(lines: DataFrame, feed: FileFeed) -> tuple[DataFrame, DataFrame
     The lines are stored first, which fixes their positions and reads the files only once.
     """
     line = F.get(text_lines(F.concat("value", F.lit("\n"))), 0)
-    lines = lines.select(FILE_URI, F.struct(*_POSITION).alias("position"), line.alias("line"))
+    lines = lines.select(FILE_URI, F.struct(*POSITION).alias("position"), line.alias("line"))
     lines = materialize(lines)
     position = F.when(has_content(F.col("line")), F.col("position"))
     files = lines.groupBy(FILE_URI).agg(
@@ -170,7 +167,7 @@ def _open_documents(texts: DataFrame, feed: FileFeed) -> tuple[DataFrame, DataFr
     is_valid = (F.col("record_count") > 0) | (F.col("is_whole") & F.col("entries").isNotNull())
     parts = materialize(
         opened.withColumn("is_valid", F.coalesce(is_valid, F.lit(False))).select(
-            FILE_URI, "is_empty", "is_valid", "raw_names", "record_count", "entries"
+            FILE_URI, "part", "is_empty", "is_valid", "raw_names", "record_count", "entries"
         )
     )
     keys = parts.select("*", F.posexplode_outer("raw_names").alias("place", "key"))
@@ -180,62 +177,7 @@ def _open_documents(texts: DataFrame, feed: FileFeed) -> tuple[DataFrame, DataFr
         F.when(F.bool_and("is_valid"), F.collect_set("key")).alias("raw_names"),
         F.sum(F.when(once_per_part, F.col("record_count"))).alias("record_count"),
     )
-    records = json_members(parts.select(FILE_URI, F.explode("entries").alias("entry")))
+    entries = parts.select(FILE_URI, "part", F.posexplode("entries").alias("place", "entry"))
+    position = F.struct("part", "place").alias("position")
+    records = json_members(entries.select(FILE_URI, position, "entry"))
     return materialize(with_status(files, feed)), records
-
-
-def _stretches(lines: DataFrame) -> DataFrame:
-    """Merge each batch of JSON lines into two texts that meet at its least nested comma.
-
-    A JSON string never spans lines, so each line's brackets can be counted on their own.
-    """
-    counted = lines.withColumns(
-        {
-            "nesting_change": json_nesting_change(F.col("value")).cast("long"),
-            "ends_in_comma": F.col("value").rlike(_LAST_COMMA),
-        }
-    )
-    merged = {
-        **dict.fromkeys((FILE_URI, *_POSITION), "first"),
-        "value": "\n".join,
-        "nesting_change": "sum",
-        "ends_in_comma": "last",
-    }
-
-    def merge(batches):
-        for batch in batches:
-            for _, run in batch.groupby([FILE_URI, "block"]):
-                commas = run["nesting_change"].cumsum()[run["ends_in_comma"]]
-                cut = commas.idxmin() if len(commas) else -1
-                yield run.groupby(run.index > cut).agg(merged)
-
-    return counted.mapInPandas(merge, counted.schema)
-
-
-def _document_parts(stretches: DataFrame) -> DataFrame:
-    """Cut each document into small arrays, wherever a stretch ends in a comma of its outer array.
-
-    A document whose brackets do not add up may have no such commas, so its text is not gathered at
-    all; a lone bracket, which is just as invalid, stands in for it.
-    """
-    ends_part = ((F.col("depth") == 1) & F.col("ends_in_comma")).cast("int")
-    numbered = (
-        OrderedGroups.of(checkpoint(stretches), [FILE_URI], _POSITION)
-        .running_total(F.col("nesting_change"), "depth", total_as="last_depth")
-        .running_total(ends_part, "cuts", total_as="last_part")
-        .rows.withColumn("part", F.col("cuts") - ends_part)
-    )
-    part, last_part = F.col("part"), F.col("last_part")
-    is_balanced = F.col("last_depth") == 0
-    gathered = F.collect_list(F.when(is_balanced, F.struct(*_POSITION, "value")))
-    parts = numbered.groupBy(FILE_URI, "part", "last_part", "last_depth").agg(
-        F.array_join(F.sort_array(gathered)["value"], "\n").alias("text")
-    )
-    text = F.col("text")
-    closed = F.when(part < last_part, F.regexp_replace(text, _LAST_COMMA, "]")).otherwise(text)
-    array = F.concat(F.when(part > 0, "[").otherwise(""), closed)
-    return parts.select(
-        FILE_URI,
-        (last_part == 0).alias("is_whole"),
-        F.when(is_balanced, array).otherwise("[").alias("file_text"),
-    )

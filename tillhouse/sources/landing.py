@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 from tillhouse.functions.file_text import (
     has_content,
     json_objects,
+    json_string,
     split_fields,
+    tagged_json_objects,
     text_lines,
     without_byte_order_mark,
 )
 from tillhouse.functions.labels import first_label
 from tillhouse.functions.names import camel_name_column, spaced_name_column
-from tillhouse.operators.frames import evaluate_once
+from tillhouse.operators.frames import evaluate_once, union_feeds
 from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.schema import DETAIL_FIELDS, PURCHASE_FIELDS
 from tillhouse.sources.storage import Store
 
@@ -73,7 +76,8 @@ class LandedFiles:
     """The files of one feed, and their records.
 
     ``whole`` has a row per file that holds its ``entries``: data lines or JSON objects. Files too
-    large for that are in ``large``, and their records in ``large_records``, by ``FILE_URI``.
+    large for that are in ``large``, and their records in ``large_records``, by ``FILE_URI`` and
+    ``position``.
     """
 
     feed: FileFeed
@@ -94,19 +98,24 @@ class LandedFiles:
         return replace(self, whole=store(self.whole.select(*_FILE_COLUMNS, "entries")))
 
     def records(
-        self, columns: Sequence[str], accept: Column | None = None, others_as: str | None = None
+        self,
+        columns: Sequence[str],
+        accept: Column | None = None,
+        others_as: str | None = None,
+        number_as: str | None = None,
     ) -> DataFrame:
         """The given text columns and ``file_path`` for each record, matched by name.
 
         ``accept`` is a condition on ``files``; by default only files whose status is ok count.
-        ``others_as`` names a map column for the values of all further fields.
+        ``others_as`` names a map column for the values of all further fields, and ``number_as`` a
+        column for each record's number in its file, from 1.
         """
         accepted = F.col("status") == OK if accept is None else accept
         layout = self._layout(columns)
         entries = (
             self.whole.where(accepted)
             .withColumns(layout)
-            .select("file_path", *layout, F.explode("entries").alias("entry"))
+            .select("file_path", *layout, F.posexplode("entries").alias("place", "entry"))
         )
         if self.feed.separator:
             cells = split_fields(F.col("entry"), self.feed.separator)
@@ -116,13 +125,19 @@ class LandedFiles:
         if self.large is not None:
             large = self.large.where(accepted).withColumns(layout)
             layouts = large.select(FILE_URI, "file_path", *layout)
-            joined = join_lookup(self.large_records, layouts, FILE_URI)
-            records = records.unionByName(joined.drop(FILE_URI))
+            split = self.large_records
+            if number_as:
+                split = OrderedGroups.of(split, [FILE_URI], ["position"]).numbered("place").rows
+                split = split.withColumn("place", F.col("place") - 1)
+            joined = join_lookup(split.drop("position"), layouts, FILE_URI)
+            records = union_feeds(records, joined.drop(FILE_URI))
 
         value = _CSV_VALUE if self.feed.separator else _JSON_VALUE
         values = {name: value.format(f"slots[{index}]") for index, name in enumerate(columns)}
         if others_as:
             values[others_as] = _OTHER_VALUES.format(value.format("slot"))
+        if number_as:
+            values[number_as] = "bigint(place) + 1"
         return records.selectExpr(*values.values(), "file_path").toDF(*values, "file_path")
 
     def _layout(self, columns: Sequence[str]) -> dict[str, Column]:
@@ -167,8 +182,12 @@ def with_header(files: DataFrame, header: Column, feed: FileFeed) -> DataFrame:
     return with_status(files.withColumns(columns), feed)
 
 
-def open_texts(texts: DataFrame, feed: FileFeed) -> LandedFiles:
-    """Open a table or stream of whole files."""
+def open_texts(texts: DataFrame, feed: FileFeed, tagged: bool = False) -> LandedFiles:
+    """Open a table or stream of whole files.
+
+    With ``tagged``, the ``entries`` of JSON files are those of ``tagged_json_objects``. Then read
+    them directly, since ``records`` expects plain ones.
+    """
     text = without_byte_order_mark(F.col("file_text"))
     if feed.separator:
         all_lines = text_lines(F.concat(text, F.lit("\n")))
@@ -176,7 +195,9 @@ def open_texts(texts: DataFrame, feed: FileFeed) -> LandedFiles:
         data_lines = F.slice("lines", 2, F.size("lines"))
         files = with_header(lines.withColumn("entries", data_lines), F.get("lines", 0), feed)
     else:
-        parsed = evaluate_once(texts, entries=json_objects(text), is_empty=~has_content(text))
+        objects = tagged_json_objects(text) if tagged else json_objects(text)
+        parsed = evaluate_once(texts, entries=objects, is_empty=~has_content(text))
         keys = F.array_distinct(F.flatten(F.transform("entries", F.map_keys)))
+        keys = F.transform(keys, json_string) if tagged else keys
         files = with_status(evaluate_once(parsed, raw_names=keys), feed)
     return LandedFiles(feed, files.withColumn("record_count", F.size("entries").cast("long")))
