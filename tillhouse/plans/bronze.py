@@ -31,7 +31,7 @@ from tillhouse.schema import (
     SOURCE_FILE,
 )
 from tillhouse.sources.landing import OK, ONLINE_FILES, STORE_FILES, LandedFiles
-from tillhouse.sources.storage import overwrite_table, scratch_tables
+from tillhouse.sources.storage import Write, overwrite_table, scratch_tables
 
 log = logging.getLogger(__name__)
 
@@ -129,19 +129,26 @@ def _extra_columns(report: DataFrame) -> list[str]:
 
 
 def store_bronze_purchases(
-    store: LandedFiles, online: LandedFiles, root: str, loaded_at: datetime | None = None
+    store: LandedFiles,
+    online: LandedFiles,
+    root: str,
+    loaded_at: datetime | None = None,
+    write: Write = overwrite_table,
 ) -> DataFrame:
     """Replace ``root/bronze_purchases`` and the verdicts in ``root/purchase_intake``."""
     with scratch_tables(store.whole.sparkSession) as keep:
         store, online = store.parsed_once(keep), online.parsed_once(keep)
         report = store_intake_report(f"{root}/purchase_intake", store, online)
         purchases = landed_purchases(store, online, _extra_columns(report), loaded_at)
-        return overwrite_table(purchases, f"{root}/bronze_purchases")
+        return write(purchases, f"{root}/bronze_purchases")
 
 
 def store_bronze_details(
-    details: LandedFiles, root: str, loaded_at: datetime | None = None
+    details: LandedFiles,
+    root: str,
+    loaded_at: datetime | None = None,
+    write: Write = overwrite_table,
 ) -> DataFrame:
     """Replace ``root/bronze_details`` and the verdicts in ``root/detail_intake``."""
     store_intake_report(f"{root}/detail_intake", details)
-    return overwrite_table(landed_details(details, loaded_at), f"{root}/bronze_details")
+    return write(landed_details(details, loaded_at), f"{root}/bronze_details")

@@ -10,14 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import sum_or_zero, to_money
-from tillhouse.operators.frames import (
-    preview_rows,
-    project_contract,
-    row_counts,
-    stamp_load_time,
-    union_feeds,
-)
+from tillhouse.operators.frames import preview_rows, project_contract, stamp_load_time, union_feeds
 from tillhouse.operators.joins import join_header_lines, join_lookup
+from tillhouse.plans.counting import CountingWriter
 from tillhouse.schema import (
     CANCELLED,
     FACT_COLUMNS,
@@ -26,16 +21,19 @@ from tillhouse.schema import (
     INVOICE,
     LOAD_TIME,
 )
-from tillhouse.sources.storage import overwrite_table, read_table
+from tillhouse.sources.storage import read_table
 
 log = logging.getLogger(__name__)
 
 
-def fact_rows(purchases: DataFrame, details: DataFrame) -> DataFrame:
-    """Join silver purchases to their lines. Unmatched rows vanish and repeats multiply."""
-    headers = project_contract(purchases, FACT_PURCHASE_COLUMNS)
+def fact_rows(purchases: DataFrame, details: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Join silver purchases to their lines. Unmatched rows vanish and repeats multiply.
+
+    The purchases' columns in ``keep`` follow those of the fact.
+    """
+    headers = project_contract(purchases, (*FACT_PURCHASE_COLUMNS, *keep))
     lines = project_contract(details, (INVOICE, *FACT_LINE_COLUMNS))
-    return join_header_lines(headers, lines, INVOICE).select(*FACT_COLUMNS)
+    return join_header_lines(headers, lines, INVOICE).select(*FACT_COLUMNS, *keep)
 
 
 def gold_fact(
@@ -59,16 +57,18 @@ def fact_preview(purchases: DataFrame, details: DataFrame, n: int = 10) -> DataF
     return stamp_load_time(preview_rows(pairs.select(*FACT_COLUMNS), n), LOAD_TIME)
 
 
-def store_gold_fact(spark: SparkSession, root: str, loaded_at: datetime | None = None) -> DataFrame:
+def store_gold_fact(
+    spark: SparkSession, root: str, write: CountingWriter, loaded_at: datetime | None = None
+) -> DataFrame:
     """Replace ``root/gold_fact`` from the stored silver tables, and log counts and ten rows.
 
-    The join runs once: the counts and the preview read what was stored.
+    The join runs once and nothing is scanned again: the counts are those that ``write`` took of
+    this table and the ones before it, and the preview reads what was stored.
     """
-    names = ("silver_purchases", "silver_details")
-    tables = {name: read_table(spark, f"{root}/{name}") for name in names}
-    fact = overwrite_table(gold_fact(*tables.values(), loaded_at), f"{root}/gold_fact")
-    for name, count in row_counts({**tables, "gold_fact": fact}).collect():
-        log.info("%s has %d rows", name, count)
+    silver = (read_table(spark, f"{root}/silver_{name}") for name in ("purchases", "details"))
+    fact = write(gold_fact(*silver, loaded_at), f"{root}/gold_fact")
+    for name, counts in write.counts.items():
+        log.info("%s has %d rows, %d of them without an invoice", name, *counts)
     whole_row = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
     for row in preview_rows(fact).select(whole_row).collect():
         log.info("gold_fact row: %s", row[0])

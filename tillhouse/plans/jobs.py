@@ -11,8 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.feeds import Feeds
-from tillhouse.functions.dates import require_date
-from tillhouse.plans import bronze, current, dimensions, gold, refresh, silver
+from tillhouse.plans import bronze, current, dimensions, gold, lineage, nested, refresh, silver
+from tillhouse.plans.counting import CountingWriter
 from tillhouse.schema import BRONZE_PURCHASE_COLUMNS, DEFAULT_AS_OF, INVOICE, LOAD_TIME
 from tillhouse.session import run_together
 from tillhouse.sources.landing import DETAIL_FILES, ONLINE_FILES, STORE_FILES
@@ -34,6 +34,14 @@ def bronze_details(spark: SparkSession, data_dir: str, output: str | None = None
     return bronze.store_bronze_details(files, output_folder(spark, output))
 
 
+def online_nested_fields(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Open the coupons and pickup points nested in the online documents into two typed tables."""
+    texts = Feeds(spark, data_dir).texts(ONLINE_FILES)
+    return nested.store_nested_fields(texts, output_folder(spark, output))
+
+
 def feed_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack the typed online feed under the all-text store feed, keeping every column."""
     return Feeds(spark, data_dir).raw_purchases
@@ -57,14 +65,14 @@ def gold_fact(
     spark: SparkSession, data_dir: str, output: str | None = None, as_of: date | str = DEFAULT_AS_OF
 ) -> DataFrame:
     """Store both silver tables and join them into the purchase fact."""
-    root = output_folder(spark, output)
-    as_of = require_date(as_of)
+    feeds, root = Feeds(spark, data_dir, as_of), output_folder(spark, output)
+    purchases, write = silver.silver_purchases(feeds.raw_purchases, as_of), CountingWriter()
     run_together(
         spark,
-        lambda: silver_purchases(spark, data_dir, root, as_of),
-        lambda: silver_details(spark, data_dir, root),
+        lambda: write(purchases, f"{root}/silver_purchases"),
+        lambda: write(silver.silver_details(feeds.raw_details), f"{root}/silver_details"),
     )
-    return gold.store_gold_fact(spark, root)
+    return gold.store_gold_fact(spark, root, write)
 
 
 def full_refresh(
@@ -83,6 +91,12 @@ def full_refresh_restart(
     return refresh.recovery_drill(spark, inputs, output_folder(spark, output), as_of)
 
 
+def fact_row_lineage(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Trace every fact row to the files and records of its purchase and its line."""
+    path = f"{output_folder(spark, output)}/fact_lineage"
+    return lineage.store_fact_lineage(Feeds(spark, data_dir).raw_inputs, path)
+
+
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows that go into and come out of the fact join."""
     feeds = Feeds(spark, data_dir)

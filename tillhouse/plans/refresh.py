@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import require_date
 from tillhouse.operators.frames import union_feeds
 from tillhouse.plans.bronze import store_bronze_details, store_bronze_purchases
+from tillhouse.plans.counting import CountingWriter
 from tillhouse.plans.gold import store_gold_fact
 from tillhouse.plans.silver import silver_details, silver_purchases
 from tillhouse.schema import INVOICE
 from tillhouse.session import run_together
 from tillhouse.sources.folders import open_folder
 from tillhouse.sources.landing import DETAIL_FILES, ONLINE_FILES, STORE_FILES, LandedFiles
-from tillhouse.sources.storage import overwrite_table, read_table
+from tillhouse.sources.storage import read_table
 
 TABLES = ("bronze_purchases", "bronze_details", "silver_purchases", "silver_details", "gold_fact")
 
@@ -54,19 +55,21 @@ def run_pipeline(
     as_of: date | str,
     loaded_at: datetime | None = None,
     on_stored: Callable[[str], None] = lambda table: None,
+    write: CountingWriter | None = None,
 ) -> DataFrame:
     """Replace all ``TABLES`` under ``output_root`` and return the stored fact.
 
     Each layer reads the stored tables of the one before. The first error stops the run and is
     raised; since every write replaces its table, recovery is simply another run. ``on_stored``
-    is told the name of each finished table, for instance to report progress to a scheduler.
+    is told the name of each finished table, for instance to report progress to a scheduler. Pass
+    a ``write`` of your own to learn the tables' counts.
     """
-    as_of = require_date(as_of)
+    as_of, write = require_date(as_of), write or CountingWriter()
 
     bronze_purchases, bronze_details = run_together(
         spark,
-        lambda: store_bronze_purchases(inputs.store, inputs.online, output_root, loaded_at),
-        lambda: store_bronze_details(inputs.details, output_root, loaded_at),
+        lambda: store_bronze_purchases(inputs.store, inputs.online, output_root, loaded_at, write),
+        lambda: store_bronze_details(inputs.details, output_root, loaded_at, write),
     )
     on_stored("bronze_purchases")
     on_stored("bronze_details")
@@ -76,10 +79,10 @@ def run_pipeline(
         "silver_details": silver_details(bronze_details, loaded_at),
     }
     for name, table in silver.items():
-        overwrite_table(table, f"{output_root}/{name}")
+        write(table, f"{output_root}/{name}")
         on_stored(name)
 
-    fact = store_gold_fact(spark, output_root, loaded_at)
+    fact = store_gold_fact(spark, output_root, write, loaded_at)
     on_stored("gold_fact")
     return fact
 

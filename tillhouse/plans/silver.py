@@ -59,6 +59,12 @@ def age_bucket(days: Column) -> Column:
     return bucket_labels(days, schema.AGE_BOUNDS, schema.AGE_LABELS)
 
 
+def with_ages(orders: DataFrame, as_of: date | str) -> DataFrame:
+    """Age cleaned purchases or fact rows on another day."""
+    age = days_open(F.col("estado"), F.col("fecha_orden"), as_of, schema.OPEN_STATUSES)
+    return orders.withColumns(dict(zip(schema.AGE_COLUMNS, (age, age_bucket(age)))))
+
+
 @cache
 def _purchase_rules(as_of: date) -> tuple[dict[str, Column], ...]:
     """The cleaning in three steps, each of which reads the columns of the one before."""

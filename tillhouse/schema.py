@@ -39,6 +39,8 @@ DOCUMENT_MIN_LENGTH = 8
 # Age buckets of open orders: the last day of each bounded bucket, and all three labels.
 AGE_BOUNDS = (3, 7)
 AGE_LABELS = ("[0 – 3 días]", "[4 – 7 días]", "[más de 8 días]")
+# The columns that depend on the as-of date.
+AGE_COLUMNS = ("dias_abierto", "grupo_dias_abierto")
 
 # The fields that the feeds deliver.
 PURCHASE_FIELDS = (
