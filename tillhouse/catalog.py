@@ -8,7 +8,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-AREAS = ("plans", "incremental", "streaming", "quality", "reports", "matching", "models", "traces")
+AREAS = (
+    "plans", "publishing", "incremental", "streaming", "maintenance", "quality", "reports",
+    "matching", "models", "traces",
+)
 
 
 def jobs_of(area: str) -> dict[str, Callable[..., DataFrame]]:

@@ -17,6 +17,7 @@ from tillhouse.catalog import AREAS, all_jobs, jobs_of
 from tillhouse.functions.dates import require_date
 from tillhouse.operators.frames import preview_rows
 from tillhouse.plans.refresh import RawInputs, run_pipeline
+from tillhouse.publishing.releases import MAX_NULL_SHARE, Releases
 from tillhouse.session import build_session
 from tillhouse.sources.folders import MAX_WHOLE_FILE_BYTES
 from tillhouse.sources.landing import FILE_FEEDS
@@ -36,6 +37,12 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--details", nargs="+", required=True, help="'|' CSV files or folders")
     refresh.add_argument("--output", required=True, help="folder for the tables")
     refresh.add_argument("--as-of", type=require_date, required=True, help="yyyy-MM-dd")
+    refresh.add_argument(
+        "--publish", action="store_true", help="release the tables together if their audit passes"
+    )
+    refresh.add_argument(
+        "--max-null-share", type=float, default=MAX_NULL_SHARE, help="of invoices, in that audit"
+    )
 
     watch = commands.add_parser("watch", help="append newly landed raw files to the layers")
     watch.add_argument("--store", required=True, help="landing folder of the ';' CSV files")
@@ -61,7 +68,12 @@ def _parser() -> argparse.ArgumentParser:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     inputs = RawInputs.from_paths(spark, args.store, args.online, args.details)
-    run_pipeline(spark, inputs, args.output, args.as_of)
+    if not args.publish:
+        run_pipeline(spark, inputs, args.output, args.as_of)
+        return
+    attempt = Releases(spark, args.output).attempt(inputs, args.as_of, args.max_null_share)
+    if not attempt.passed:
+        raise SystemExit(f"attempt {attempt.number} failed its audit: {attempt.broken_rules}")
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,15 +95,15 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     streams.run_chain(stages())
 
 
-def _job_settings(job, settings: Sequence[str]) -> dict[str, int | str]:
+def _job_settings(job, settings: Sequence[str]) -> dict[str, int | float | str]:
     """Read ``name=value`` pairs. A value is a number where the parameter's default is one."""
     defaults = {name: parameter.default for name, parameter in _optional_parameters(job).items()}
     given = dict(setting.partition("=")[::2] for setting in settings)
     unknown = sorted(given.keys() - defaults.keys())
     if unknown:
         raise ValueError(f"{job.__name__} takes {sorted(defaults)}, not {unknown}")
-    numbers = {name: int(text) for name, text in given.items() if isinstance(defaults[name], int)}
-    return {**given, **numbers}
+    kinds = {name: type(value) for name, value in defaults.items() if type(value) in (int, float)}
+    return {name: kinds.get(name, str)(text) for name, text in given.items()}
 
 
 def _optional_parameters(job) -> dict[str, inspect.Parameter]:
