@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from datetime import datetime
-from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_feeds import awkward_tables
-from tests.support import assert_matches_sql, rows_of, write_feeds
+from tests.support import assert_matches_sql, crash, files_under, rows_of, write_feeds
 from tillhouse.feeds import Feeds
 from tillhouse.incremental import file_ingest, jobs
 from tillhouse.incremental.backfill import MONTH, MonthlyFact
@@ -23,14 +23,6 @@ from tillhouse.sources.landing import DETAIL_FILES
 from tillhouse.sources.storage import materialize, read_table
 
 
-def files_under(folder: Path) -> dict[Path, int]:
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
-
-
-def crash(*args, **kwargs):
-    raise OSError("lost the cluster")
-
-
 def test_merges_survive_disorder_replays_and_a_crash(spark, awkward_dir, tmp_path, monkeypatch):
     feeds = Feeds(spark, awkward_dir)
     changes, details = materialize(feeds.changes), materialize(feeds.details)
@@ -175,3 +167,43 @@ def test_a_merge_opens_no_feed_file_of_an_earlier_run(spark, tmp_path):
     (tmp_path / "feeds/purchase_details.parquet/1.parquet").write_bytes(b"longer or shorter")
     with pytest.raises(ValueError, match="has changed"):
         jobs.gold_merge_changes(spark, data_dir, output)
+
+
+@pytest.mark.parametrize("name", ["purchases_upsert", "gold_merge_changes"])
+def test_a_merge_resumed_on_a_later_day_equals_a_rebuild(spark, awkward_dir, tmp_path, name):
+    job = getattr(jobs, name)
+    first = rows_of(job(spark, awkward_dir, str(tmp_path), batches=1).select("grupo_dias_abierto"))
+    later = job(spark, awkward_dir, str(tmp_path), as_of="2025-08-01", batches=1)
+    assert rows_of(later.select("grupo_dias_abierto")) != first
+    assert_matches_sql(later, statement(name).replace("2025-06-16", "2025-08-01"), awkward_dir)
+
+
+def test_a_change_of_ten_invoices_skips_most_stored_rows(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "4k")
+    session.conf.set("spark.sql.shuffle.partitions", 12)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [{"factura": f"F1-{number * 7919 % 6000:04d}"} for number in range(6000)]
+    tables, output = {"store_purchases": rows, "purchase_details": rows * 2}, tmp_path / "tables"
+    data_dir = write_feeds(tmp_path / "feeds", tables)
+    jobs.gold_merge_changes(session, data_dir, str(output), batches=1)
+
+    # Deliberately corrupted: files that hold none of the invoices lose their first pages.
+    changed = [f"F1-{number:04d}" for number in (*range(5), *range(5995, 6000))]
+    stored = [path for path in output.rglob("*.parquet") if path.parts[-3] in ("lines", "purchases")]
+    spoilt = []
+    for path in stored:
+        if not set(pq.ParquetFile(path).read()["factura"].to_pylist()) & set(changed):
+            spoilt.append(path)
+            path.write_bytes(bytes(500) + path.read_bytes()[500:])
+    assert len(spoilt) >= 0.8 * len(stored) > 0
+
+    change = {"change_id": 1, "change_type": "U", "changed_at": datetime(2025, 6, 1), "estado": "4"}
+    news = {
+        "purchase_changes": [{"factura": invoice, **change} for invoice in changed[::2]],
+        "store_purchases": [{"factura": invoice, "venta_id": "7"} for invoice in changed[1::2]],
+        "purchase_details": [{"factura": changed[0]}],
+    }
+    write_feeds(tmp_path / "feeds", news, part=1)
+    fact = jobs.gold_merge_changes(session, data_dir, str(output), batches=1)
+    assert_matches_sql(fact, statement("gold_merge_changes"), data_dir)

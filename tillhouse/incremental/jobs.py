@@ -19,6 +19,7 @@ from tillhouse.incremental import backfill
 from tillhouse.incremental.deliveries import Deliveries
 from tillhouse.incremental.file_ingest import DetailLoader
 from tillhouse.incremental.merge import FactStore, PurchaseStore, snapshot_diff
+from tillhouse.operators.skipping import clustered
 from tillhouse.schema import DEFAULT_AS_OF, FACT_LINE_COLUMNS, INVOICE
 from tillhouse.sources.landing import DETAIL_FILES
 from tillhouse.sources.storage import checkpoint, output_folder, overwrite_table, read_table
@@ -49,7 +50,7 @@ def _change_batches(deliveries: Deliveries, batches: int) -> list[DataFrame]:
 def _purchase_store(feeds: Feeds, output: str | None) -> tuple[PurchaseStore, Deliveries]:
     """The stored purchases with all delivered ones in them, and the changes still to merge."""
     root = output_folder(feeds.spark, output)
-    store = PurchaseStore(feeds.spark, f"{root}/current_purchases")
+    store = PurchaseStore(feeds.spark, f"{root}/current_purchases", feeds.as_of)
     deliveries = Deliveries(feeds, (*_PURCHASES, _CHANGES), f"{root}/current_purchases_files")
     if not store.exists():
         store.reset(deliveries.new.latest_purchases)
@@ -87,12 +88,12 @@ def gold_merge_changes(
     root = f"{output_folder(spark, output)}/current_fact"
     tables = (*_PURCHASES, _DETAILS, _CHANGES)
     deliveries = Deliveries(Feeds(spark, data_dir, as_of), tables, f"{root}/files")
-    store, new = FactStore(spark, root), deliveries.new
+    store, new = FactStore(spark, root, as_of), deliveries.new
 
     new_lines = new.details.select(INVOICE, *FACT_LINE_COLUMNS).dropna(subset=[INVOICE])
     has_new_lines = deliveries.run == 0 or not new_lines.isEmpty()
     if has_new_lines:
-        by_invoice = new_lines.sortWithinPartitions(INVOICE)
+        by_invoice = clustered(new_lines, INVOICE, "detalle_id")
         new_lines = overwrite_table(by_invoice, f"{root}/lines/run={deliveries.run}")
     lines = read_table(spark, f"{root}/lines", new_lines.schema)
 

@@ -1,24 +1,42 @@
-"""Merging the change log into the stored purchases and the stored fact."""
+"""Merging the change log into the stored purchases and the stored fact.
+
+Purchases and lines are stored in invoice order, so a merge reads only the parts of them that hold
+its invoices. Ages are not stored but added on reading, so they fit whichever day a run is given.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.labels import all_labels, first_label
 from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.skipping import key_filter
 from tillhouse.plans.current import CHANGE_ORDER, last_changes
+from tillhouse.plans.silver import with_ages
 from tillhouse.schema import (
+    AGE_COLUMNS,
+    DEFAULT_AS_OF,
     FACT_COLUMNS,
     FACT_LINE_COLUMNS,
     FACT_PURCHASE_COLUMNS,
     INVOICE,
     SILVER_PURCHASE_COLUMNS,
 )
+from tillhouse.session import is_small
 from tillhouse.sources.keyed_table import KeyedTable
-from tillhouse.sources.storage import materialize
+from tillhouse.sources.storage import Store, scratch_tables
+
+_PURCHASE_COLUMNS = tuple(name for name in SILVER_PURCHASE_COLUMNS if name not in AGE_COLUMNS)
+_HEADER_COLUMNS = tuple(name for name in FACT_PURCHASE_COLUMNS if name not in AGE_COLUMNS)
+_STORED_COLUMNS = (*_PURCHASE_COLUMNS, "received_at", *CHANGE_ORDER, "deleted")
 
-_STORED_COLUMNS = (*SILVER_PURCHASE_COLUMNS, "received_at", *CHANGE_ORDER, "deleted")
+# Is told the rows that a merge is about to store.
+Listener = Callable[[DataFrame, Store], None]
 
 
 class PurchaseStore:
@@ -28,8 +46,8 @@ class PurchaseStore:
     late cannot revive it. Batches may thus come in any order, and more than once.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, INVOICE)
+    def __init__(self, spark: SparkSession, path: str, as_of: date | str = DEFAULT_AS_OF) -> None:
+        self.table, self.as_of = KeyedTable(spark, path, INVOICE, in_key_order=True), as_of
 
     def exists(self) -> bool:
         """Whether there are starting rows to merge into."""
@@ -41,39 +59,35 @@ class PurchaseStore:
 
     def read(self) -> DataFrame:
         """The purchases that exist, with ``last_change_id``; null if no change touched them."""
-        live = self.table.read().where(~F.col("deleted"))
+        live = with_ages(self.table.read().where(~F.col("deleted")), self.as_of)
         return live.select(*SILVER_PURCHASE_COLUMNS, F.col("change_id").alias("last_change_id"))
 
-    def news_in(self, changes: DataFrame) -> DataFrame | None:
-        """Each invoice's last change, if it is later than the stored one; None if none is."""
+    def merge(self, changes: DataFrame, before: Listener | None = None) -> None:
+        """Apply each invoice's last cleaned change, if it is later than the stored one, at once."""
         order = F.struct(*CHANGE_ORDER)
-        applied = self.table.read().where(F.col("change_id").isNotNull())
-        compared = last_changes(changes).join(
-            applied.select(INVOICE, order.alias("applied")), INVOICE, "left"
-        )
-        is_news = F.col("applied").isNull() | (order > F.col("applied"))
-        news = compared.where(is_news).withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
-        return _if_any(news.select(*_STORED_COLUMNS))
-
-    def later_deliveries(self, latest_purchases: DataFrame) -> DataFrame | None:
-        """The delivered purchases that outrank the stored ones, which no changed purchase does."""
-        rank = F.struct("change_id", "received_at", *SILVER_PURCHASE_COLUMNS)
-        delivered = _as_unchanged(latest_purchases)
-        stored = self.table.read().select(INVOICE, rank.alias("stored"))
-        compared = delivered.join(stored, INVOICE, "left")
-        is_news = F.col("stored").isNull() | (rank > F.col("stored"))
-        return _if_any(compared.where(is_news).select(*_STORED_COLUMNS))
-
-    def merge(self, changes: DataFrame) -> None:
-        """Apply a batch of cleaned changes in one atomic step."""
-        self._apply(self.news_in(changes))
-
-    def merge_deliveries(self, latest_purchases: DataFrame) -> None:
-        """Apply newly delivered purchases, one per invoice, in one atomic step."""
-        self._apply(self.later_deliveries(latest_purchases))
-
-    def _apply(self, news: DataFrame | None) -> None:
-        if news is not None:
+        with scratch_tables(self.table.spark) as store:
+            applied = self.table.read_near(changes, store).where(F.col("change_id").isNotNull())
+            applied = applied.select(INVOICE, order.alias("applied"))
+            compared = last_changes(changes).join(applied, INVOICE, "left")
+            news = compared.where(F.col("applied").isNull() | (order > F.col("applied")))
+            news = news.withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+            self._apply(news, store, before)
+
+    def merge_deliveries(self, latest_purchases: DataFrame, before: Listener | None = None) -> None:
+        """Apply newly delivered purchases, one per invoice, at once. None outranks a change."""
+        rank = F.struct("change_id", "received_at", *_PURCHASE_COLUMNS)
+        with scratch_tables(self.table.spark) as store:
+            delivered = store(_as_unchanged(latest_purchases))
+            stored = self.table.read_near(delivered, store).select(INVOICE, rank.alias("stored"))
+            compared = delivered.join(stored, INVOICE, "left")
+            news = compared.where(F.col("stored").isNull() | (rank > F.col("stored")))
+            self._apply(news, store, before)
+
+    def _apply(self, news: DataFrame, store: Store, before: Listener | None) -> None:
+        news = store(news.select(*_STORED_COLUMNS))
+        if not news.isEmpty():
+            if before:
+                before(news, store)
             self.table.patch(news)
 
 
@@ -86,16 +100,11 @@ def _as_unchanged(purchases: DataFrame) -> DataFrame:
     return purchases.withColumns(unchanged).select(*_STORED_COLUMNS)
 
 
-def _if_any(rows: DataFrame) -> DataFrame | None:
-    stored = materialize(rows)
-    return None if stored.isEmpty() else stored
-
-
 class FactStore:
     """The stored fact of current purchases, beside the purchases that it was made from."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.purchases = PurchaseStore(spark, f"{root}/purchases")
+    def __init__(self, spark: SparkSession, root: str, as_of: date | str = DEFAULT_AS_OF) -> None:
+        self.purchases = PurchaseStore(spark, f"{root}/purchases", as_of)
         self.table = KeyedTable(spark, f"{root}/fact", INVOICE)
 
     def exists(self) -> bool:
@@ -105,11 +114,11 @@ class FactStore:
     def reset(self, latest_purchases: DataFrame, details: DataFrame) -> None:
         """Start over from one purchase per invoice and all lines."""
         self.purchases.reset(latest_purchases)
-        self.table.replace(_fact_rows(self.purchases.read(), details))
+        self.table.replace(_fact_rows(self.purchases.table.read(), details))
 
     def read(self) -> DataFrame:
         """The fact rows of the last complete merge."""
-        return self.table.read()
+        return with_ages(self.table.read(), self.purchases.as_of).select(*FACT_COLUMNS)
 
     def merge(self, changes: DataFrame, details: DataFrame) -> None:
         """Replace the fact rows of the invoices that a batch of changes decides.
@@ -117,30 +126,31 @@ class FactStore:
         The purchases record the batch last. If the merge dies before that, a replay finds the
         same news and writes the same fact rows again.
         """
-        self._apply(self.purchases.news_in(changes), details)
+        self.purchases.merge(changes, partial(self._rebuild, details))
 
     def merge_deliveries(self, latest_purchases: DataFrame, details: DataFrame) -> None:
         """Replace the fact rows of the invoices that newly delivered purchases decide."""
-        self._apply(self.purchases.later_deliveries(latest_purchases), details)
+        self.purchases.merge_deliveries(latest_purchases, partial(self._rebuild, details))
 
     def merge_lines(self, new_lines: DataFrame, details: DataFrame) -> None:
         """Rebuild the fact rows of the invoices that have new lines, from all their ``details``."""
-        invoices = new_lines.select(INVOICE).distinct()
-        touched = _if_any(self.purchases.read().join(invoices, INVOICE, "left_semi"))
-        if touched is not None:
-            self.table.patch(_fact_rows(touched, details))
+        with scratch_tables(self.table.spark) as store:
+            invoices = store(new_lines.select(INVOICE).distinct())
+            near = self.purchases.table.read_near(invoices, store)
+            touched = store(near.join(invoices, INVOICE, "left_semi"))
+            if not touched.isEmpty():
+                self._rebuild(details, touched, store)
 
-    def _apply(self, news: DataFrame | None, details: DataFrame) -> None:
-        if news is not None:
-            self.table.patch(_fact_rows(news.where(~F.col("deleted")), details), removed_keys=news)
-            self.purchases.table.patch(news)
+    def _rebuild(self, details: DataFrame, purchases: DataFrame, store: Store) -> None:
+        lines = details if is_small(details) else key_filter(purchases, INVOICE, store)(details)
+        self.table.patch(_fact_rows(purchases, lines), removed_keys=purchases)
 
 
-def _fact_rows(purchases: DataFrame, details: DataFrame) -> DataFrame:
+def _fact_rows(stored: DataFrame, details: DataFrame) -> DataFrame:
     """The fact of purchases that are one per invoice, so that only the lines can have hot keys."""
     lines = details.select(INVOICE, *FACT_LINE_COLUMNS)
-    headers = purchases.select(*FACT_PURCHASE_COLUMNS)
-    return join_lookup(lines, headers, INVOICE).select(*FACT_COLUMNS)
+    headers = stored.where(~F.col("deleted")).select(*_HEADER_COLUMNS)
+    return join_lookup(lines, headers, INVOICE).select(*_HEADER_COLUMNS, *FACT_LINE_COLUMNS)
 
 
 def snapshot_diff(old: DataFrame, new: DataFrame) -> DataFrame:

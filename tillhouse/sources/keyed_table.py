@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_feeds
 from tillhouse.operators.joins import join_lookup
-from tillhouse.sources.storage import create_marker, list_names
+from tillhouse.operators.skipping import clustered, key_filter
+from tillhouse.session import is_small
+from tillhouse.sources.storage import Store, create_marker, list_names
 
 _SNAPSHOT, _PATCH = "snapshot", "patch"
 _VERSION, _REMOVED = "_version", "_removed"
@@ -27,62 +29,86 @@ _VERSION, _REMOVED = "_version", "_removed"
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """The table at ``path``. A ``key`` is never null and may have any number of rows."""
+    """The table at ``path``. A ``key`` is never null and may have any number of rows.
+
+    Set ``in_key_order`` for a table with few rows per key that is searched with ``read_near``.
+    """
 
     spark: SparkSession
     path: str
     key: str
     max_patches: int = 24
+    in_key_order: bool = False
 
     def exists(self) -> bool:
         """Whether any version has been completed."""
         return bool(self._versions())
 
+    def has_version(self, label: str) -> bool:
+        """Whether a write with this label has been completed, so that a replay can skip it."""
+        return any(version.endswith(f"-{label}") for version in self._versions())
+
     def read(self) -> DataFrame:
         """The rows of the last complete version."""
-        versions = self._current_versions()
-        if not versions:
-            raise FileNotFoundError(f"{self.path} has no complete version")
-        snapshot = self.spark.read.parquet(self._folder(versions[0]))
-        if len(versions) == 1:
-            return snapshot
+        return self._resolve(*self._scans())
 
-        columns = snapshot.columns
-        patch_schema = snapshot.withColumns(_patch_columns(0, removed=False)).schema
-        patches = self.spark.read.schema(patch_schema).parquet(*map(self._folder, versions[1:]))
-        patched_keys = patches.select(self.key).distinct()
-        untouched = join_lookup(snapshot, patched_keys, self.key, "left_anti")
-        if len(versions) > 2:
-            newest = patches.groupBy(self.key).agg(F.max(_VERSION).alias("_newest"))
-            is_newest = F.col(_VERSION) == F.col("_newest")
-            patches = join_lookup(patches, newest, self.key).where(is_newest)
-        return union_feeds(untouched, patches.where(~F.col(_REMOVED))).select(*columns)
+    def read_near(self, wanted: DataFrame, store: Store) -> DataFrame:
+        """The current rows of all keys in ``wanted``, and of a large table few or no others."""
+        snapshot, patches, count = self._scans()
+        if not is_small(union_feeds(snapshot, patches)):
+            snapshot, patches = map(key_filter(wanted, self.key, store), (snapshot, patches))
+        return self._resolve(snapshot, patches, count)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, label: str = "") -> None:
         """Make ``rows`` the whole table."""
-        self._commit(rows, _SNAPSHOT, self._next_number())
+        self._commit(rows, _SNAPSHOT, self._next_number(), label)
 
-    def patch(self, rows: DataFrame, removed_keys: DataFrame | None = None) -> None:
+    def patch(
+        self, rows: DataFrame, removed_keys: DataFrame | None = None, label: str = ""
+    ) -> None:
         """Give each key in ``rows`` exactly these rows, and drop the other ``removed_keys``.
 
         The write is as large as the change. Once more than ``max_patches`` have gathered, they are
         folded into a new snapshot to keep reading cheap.
         """
         if not self.exists():
-            self.replace(rows)
+            self.replace(rows, label)
             return
         number = self._next_number()
         patch = rows.withColumns(_patch_columns(number, removed=False))
         if removed_keys is not None:
             removals = removed_keys.select(self.key)
             patch = union_feeds(patch, removals.withColumns(_patch_columns(number, removed=True)))
-        self._commit(patch, _PATCH, number)
+        self._commit(patch, _PATCH, number, label)
         if len(self._current_versions()[1:]) > self.max_patches:
             self.replace(self.read())
 
-    def _commit(self, rows: DataFrame, kind: str, number: int) -> None:
-        version = f"{number:010d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(self._folder(version))
+    def _scans(self) -> tuple[DataFrame, DataFrame, int]:
+        """The snapshot, the rows of all patches since, and how many patches those are."""
+        folders = list(map(self._folder, self._current_versions()))
+        if not folders:
+            raise FileNotFoundError(f"{self.path} has no complete version")
+        snapshot = self.spark.read.parquet(folders[0])
+        patches = snapshot.limit(0).withColumns(_patch_columns(0, removed=False))
+        if len(folders) > 1:
+            patches = self.spark.read.schema(patches.schema).parquet(*folders[1:])
+        return snapshot, patches, len(folders) - 1
+
+    def _resolve(self, snapshot: DataFrame, patches: DataFrame, count: int) -> DataFrame:
+        if not count:
+            return snapshot
+        patched_keys = patches.select(self.key).distinct()
+        untouched = join_lookup(snapshot, patched_keys, self.key, "left_anti")
+        if count > 1:
+            newest = patches.groupBy(self.key).agg(F.max(_VERSION).alias("_newest"))
+            is_newest = F.col(_VERSION) == F.col("_newest")
+            patches = join_lookup(patches, newest, self.key).where(is_newest)
+        return union_feeds(untouched, patches.where(~F.col(_REMOVED))).select(*snapshot.columns)
+
+    def _commit(self, rows: DataFrame, kind: str, number: int, label: str) -> None:
+        version = f"{number:010d}-{kind}-{uuid.uuid4().hex}" + (label and f"-{label}")
+        arranged = clustered(rows, self.key) if self.in_key_order else rows
+        arranged.write.parquet(self._folder(version))
         create_marker(self.spark, f"{self.path}/_commits/{version}")
 
     def _folder(self, version: str) -> str:
