@@ -1,8 +1,9 @@
 """Structured Streaming versions of the layers, and tables that only a stream keeps current.
 
-No stream has a watermark, because no row may be dropped for being late. What a stream remembers
-therefore grows with the data. A few values per key are kept in Spark's state store, on disk in
-RocksDB. Whole rows are kept in Parquet tables instead, which no executor has to hold or reload.
+No row is ever dropped for being late, so what a stream remembers grows with the data. A few values
+per key are kept in Spark's state store, on disk in RocksDB. Whole rows are kept in Parquet tables
+instead, which no executor has to hold or reload. Only ``deliveries`` has a watermark, behind which
+it releases its state and looks into the stored table for late rows.
 
 Every stream resumes from its checkpoint with no row lost or written twice.
 """

@@ -7,7 +7,7 @@ A backlog is taken in micro-batches of at most ``max_files`` files of each table
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +16,7 @@ from tillhouse.schema import BRONZE_PURCHASE_COLUMNS, DEFAULT_AS_OF, LOAD_TIME
 from tillhouse.sources.landing import DETAIL_FILES, FILE_FEEDS, ONLINE_FILES, STORE_FILES
 from tillhouse.sources.storage import output_folder
 from tillhouse.streaming import layers, monitors
+from tillhouse.streaming.deliveries import DeliverySessions
 from tillhouse.streaming.runtime import MAX_FILES, Streams, read_feed, wait_for
 
 
@@ -129,3 +130,23 @@ def stream_order_status(
     feeds, streams = FeedStreams(spark, data_dir, as_of, max_files), _streams(spark, output)
     wait_for(monitors.start_order_status(streams, feeds.table("purchase_changes"), feeds.as_of))
     return monitors.order_status_table(streams).read()
+
+
+def stream_delivery_sessions(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    gap_hours: float = 6.0,
+    lateness_hours: float = 48.0,
+    max_files: int = MAX_FILES,
+) -> DataFrame:
+    """Group the line stream into each retailer's deliveries for an invoice, closing quiet ones.
+
+    A line more than ``lateness_hours`` older than the newest of the earlier batches still counts,
+    and also goes to the table ``late_lines``.
+    """
+    feeds, streams = FeedStreams(spark, data_dir, max_files=max_files), _streams(spark, output)
+    spans = timedelta(hours=gap_hours), timedelta(hours=lateness_hours)
+    deliveries = DeliverySessions(streams, *spans)
+    wait_for(deliveries.start(feeds.details))
+    return deliveries.read()
