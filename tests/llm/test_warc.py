@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import random
 from datetime import datetime, timezone
 
@@ -117,3 +118,50 @@ def test_a_damaged_member_fails_or_ends_the_file(spark, tmp_path, damage):
     assert read_warc(spark, str(tmp_path), strict=False).count() == 1
     with pytest.raises(Exception, match=f"no whole WARC record at byte {len(member)}"):
         read_warc(spark, str(tmp_path)).collect()
+
+
+def read_in_sequence(archive: bytes) -> list[tuple[dict, bytes]]:
+    """The fields and block of each record, as a reader that starts at the first byte finds them."""
+    records, stream = [], io.BytesIO(archive)
+    while stream.readline():
+        fields = dict(line[:-2].decode().split(": ", 1) for line in iter(stream.readline, b"\r\n"))
+        records.append((fields, stream.read(int(fields["Content-Length"]))))
+        assert stream.read(4) == b"\r\n\r\n"
+    return records
+
+
+def test_the_job_equals_a_sequential_reader(spark, sample_dir, tmp_path):
+    pages = jobs.load(spark, sample_dir, "pages")
+    pages = pages.union(pages.withColumn("page_id", -1 - F.col("page_id")).sample(0.3, 1))
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+    firsts, expected = {}, []
+    for page in sorted(jobs.load(spark, str(tmp_path), "pages").collect()):
+        payload = (page.html or "").encode()
+        first = firsts.setdefault(payload, page.page_id)
+        kind = ("response", None) if first == page.page_id else ("revisit", first)
+        digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        expected.append((page.page_id, len(payload), digest, *kind))
+    found = jobs.warc_round_trip(spark, str(tmp_path), str(tmp_path)).collect()
+    assert in_any_order(found) == in_any_order(expected)
+
+    archive = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.glob("warc/*.gz"))
+    plain = ((fields["WARC-Record-ID"], block) for fields, block in read_in_sequence(archive))
+    records = read_warc(spark, f"{tmp_path}/warc", 20_000).collect()
+    blocks = ((r.record_id, r.http_header.encode() + b"\r\n\r\n" + r.payload) for r in records)
+    assert sorted(blocks) == sorted(plain)
+
+
+@pytest.mark.parametrize("compress", [False, True])
+def test_a_huge_url_and_a_flood_of_magic(spark, tmp_path, compress):
+    url = "http://example.com/" + random.Random(0).randbytes(1_000_000).hex()
+    rows = [(1, url, "a"), (2, "u", "WARC/1.1\r\n" * 100_000), (3, "u", "b")]
+    write_warc(frame(spark, rows, PAGES).coalesce(1), f"{tmp_path}/warc", compress=compress)
+    records = read_warc(spark, f"{tmp_path}/warc", 800_000)
+    found = records.select(page_id_in("record_id"), "url", F.col("payload").cast("string"))
+    assert sorted(found.collect()) == rows
+
+
+def test_only_the_content_type_announces_an_http_header(spark, tmp_path):
+    field = b"\r\nWARC-Target-URI: http://example.com/?content-type: application/http\r\n"
+    (tmp_path / "a.warc").write_bytes(_resource(b"whole").replace(b"\r\n", field, 1))
+    assert read_warc(spark, str(tmp_path)).first().payload == b"whole"

@@ -39,17 +39,19 @@ from tillhouse.sources.storage import (
 )
 
 RANGE_BYTES = 8 << 20
-MAX_HEADER_BYTES = 1 << 20
 
 _BLANK_LINE = b"\r\n\r\n"
 _MAGIC = re.compile(rb"WARC/1\.[01]\r\n")
-_MAGIC_BYTES = 10
+_MAGIC_BYTES, _USUAL_HEADER_BYTES = 10, 2048
 _GZIP_MAGIC = re.compile(rb"\x1f\x8b\x08")
 _GZIP_FORMAT = 16 + zlib.MAX_WBITS
 _GZIP_LEVEL = 6
 # Members are inflated in steps, so that a false or oversized one is given up early.
 _INFLATE_BYTES = 8 << 10
 _CONTENT_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r\n", re.IGNORECASE)
+_HOLDS_HTTP = re.compile(rb"\r\ncontent-type:[ \t]*application/http[ \t]*[;\r]", re.IGNORECASE)
+# A header ends at its blank line. One that runs into another record's magic first was none.
+_HEADER_END = re.compile(rb"\r\n(?:\r\n|WARC/)")
 _RECORD_ID = r"^<urn:x-page:(-?\d+):"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ARROW_SCHEMES = {"s3a": "s3"}
@@ -83,7 +85,8 @@ def write_warc(
     Of pages with the same payload of at least ``min_revisit_bytes``, that with the smallest id is
     a response and the others revisit it. Null html is an empty payload, and a null URL is
     ``about:blank``; control characters in URLs are percent-encoded. Rows that tie on the smallest
-    id are all responses. A null id counts as the greatest. Other columns are ignored.
+    id are all responses. A null id counts as the greatest. URLs and payloads may be of any length,
+    and other columns are ignored.
     """
     spark = pages.sparkSession
     page_id, url, html = map(column_named, columns)
@@ -270,9 +273,9 @@ class _Record(NamedTuple):
 
 def _header_and_size(start: bytes) -> tuple[bytes, int] | None:
     """The WARC header with which some bytes start, and the size that it gives its record."""
-    end = start.find(_BLANK_LINE, 0, MAX_HEADER_BYTES)
-    header = start[: end + len(_BLANK_LINE)]
-    length = end >= 0 and _MAGIC.match(header) and _CONTENT_LENGTH.search(header)
+    end = _HEADER_END.search(start)
+    header = start[: end.end()] if end and end[0] == _BLANK_LINE else b""
+    length = _MAGIC.match(header) and _CONTENT_LENGTH.search(header)
     return (header, len(header) + int(length[1]) + len(_BLANK_LINE)) if length else None
 
 
@@ -306,9 +309,11 @@ class _Range:
 
     def record_at(self, offset: int) -> _Record | None:
         """The well-formed record at an offset, if there is one."""
-        for size in (2048, MAX_HEADER_BYTES):
-            if _BLANK_LINE in (start := self.read(offset, offset + size)):
-                break
+        start = self.read(offset, offset + _USUAL_HEADER_BYTES)
+        while _MAGIC.match(start) and not _HEADER_END.search(start):
+            if offset + len(start) >= self.length:
+                return None
+            start = self.read(offset, offset + 4 * len(start))
         if not (found := _header_and_size(start)):
             return None
         header, after = found[0], offset + found[1]
@@ -327,14 +332,17 @@ class _GzipRange(_Range):
         inflater, content, found = zlib.decompressobj(_GZIP_FORMAT), bytearray(), None
         while not inflater.eof:
             packed = self.read(offset, offset + _INFLATE_BYTES)
-            offset += len(packed)
+            offset, searched = offset + len(packed), len(content) - _MAGIC_BYTES
             try:
                 content += inflater.decompress(packed)
             except zlib.error:
                 return None
-            found = found or _header_and_size(content)
-            if not packed or len(content) > (found[1] if found else MAX_HEADER_BYTES):
+            if not packed or (len(content) >= _MAGIC_BYTES and not _MAGIC.match(content)):
                 return None
+            if found or _HEADER_END.search(content, searched):
+                found = found or _header_and_size(content)
+                if not found or len(content) > found[1]:
+                    return None
         if not found or len(content) != found[1] or not content.endswith(_BLANK_LINE):
             return None
         header, after = bytes(found[0]), offset - len(inflater.unused_data)
@@ -372,7 +380,7 @@ def _read_chain(entry: dict, strict: bool) -> Iterator[dict]:
             if record is None:
                 return
             http, payload = b"", record.block()
-            if b"application/http" in record.header:
+            if _HOLDS_HTTP.search(record.header):
                 http, _, payload = payload.partition(_BLANK_LINE)
             yield {
                 "path": path,
