@@ -10,8 +10,9 @@ from pathlib import Path
 import pytest
 import sentencepiece
 import tiktoken
+from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_ROWS, documents
+from tests.llm.support import ODD_ROWS, documents, sha256
 from tests.support import frame
 from tillhouse.llm import jobs
 from tillhouse.llm.backtracking import BacktrackingEncoder
@@ -24,6 +25,7 @@ from tillhouse.llm.token_counts import (
     default_ranks,
 )
 
+EDITS = "doc_id long, seq long, start long, length long, replacement string"
 FRAGMENTS = [" ", "  ", " " * 17, "\n", "\r\n", "\t", "▁", "the", "ing", "Un", "é", "é", "'s"]
 FRAGMENTS += ["'", "ll", "12", ");", "...", "世界", "\U0001f9ff", "\x00", "\x1c", "\xa0", "　"]
 FRAGMENTS += ["<s>", "<0x41>", "<|endoftext|>", "�", "aaaa", "-----"]
@@ -89,8 +91,7 @@ def test_the_round_trip_job(spark, sample_dir, library):
 
 
 def edited(spark, docs, edits):
-    ddl = "doc_id long, seq long, start long, length long, replacement string"
-    return apply_edits(attach_edits(docs, frame(spark, edits, ddl)))
+    return apply_edits(attach_edits(docs, frame(spark, edits, EDITS)))
 
 
 def test_counts_after_edits_equal_a_fresh_count(spark, count_tokens):
@@ -119,3 +120,39 @@ def test_odd_edits_and_a_long_text(spark, count_tokens):
     by_id = {row.doc_id: row for row in rows}
     assert [by_id[n].text[:8] for n in (901, 902, 903, 905)] == ["new", "", "", "the very"]
     assert 0 < by_id[904].reencoded_chars < 1000 < len(by_id[904].text)
+
+
+def test_texts_without_spaces_and_with_millions_of_them(spark, count_tokens):
+    rows = [(1, "天地玄黄，宇宙洪荒。" * 24_000), (2, "a" + " " * 2_000_000 + "b"), (3, "k=7;" * 50_000)]
+    edits = [(doc_id, 1, 100_001, 1, "字") for doc_id in (1, 3)]
+    docs = edited(spark, build_token_trees(documents(spark, rows)), edits)
+    chinese, spaces, code = docs.orderBy("doc_id").collect()
+    for row in (chinese, code):
+        assert row.n_tokens == count_tokens(row.text) and 0 < row.reencoded_chars < 500
+    # The library overflows on that text, but gives each further space a token of its own.
+    assert spaces.n_tokens == count_tokens("a" + " " * 1000 + "b") + 1_999_000
+
+
+def test_edits_attach_to_empty_tables_and_past_clashing_columns(spark):
+    clashing = {name: F.lit(name) for name in ("seq", "start", "edits", "a.b")}
+    docs = build_token_trees(documents(spark, [(1, "one")]).withColumns(clashing))
+    row = edited(spark, docs, [(1, 1, 3, 0, " more")]).first()
+    assert (row.text, row.seq, row.start, row["a.b"]) == ("one more", "seq", "start", "a.b")
+    assert edited(spark, docs, []).first().text == "one"
+    assert edited(spark, docs.limit(0), [(1, 1, 0, 0, "x")]).collect() == []
+
+
+def test_the_edit_job_equals_a_fresh_count(spark, sample_dir, tmp_path, count_tokens):
+    generator, edits, expected = random.Random(4), [], set()
+    docs = jobs.load(spark, sample_dir, "documents")
+    for doc_id, text in docs.select("doc_id", "text").collect():
+        before = count_tokens(text)
+        for seq in range(generator.randrange(3)):
+            start, new = generator.randint(0, len(text)), jumble(generator, 5)
+            text = text[:start] + new + text[start + 3 :]
+            edits.append((doc_id, seq, start, 3, new))
+        expected.add((doc_id, before, count_tokens(text), sha256(text)))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    frame(spark, edits, EDITS).write.parquet(f"{tmp_path}/edits.parquet")
+    counted = jobs.edited_token_counts(spark, str(tmp_path)).drop("reencoded_chars")
+    assert set(map(tuple, counted.collect())) == expected

@@ -13,8 +13,9 @@ from tillhouse.llm.near_duplicates import group_near_duplicates
 from tillhouse.llm.neighbours import build_index, find_neighbours
 from tillhouse.llm.repeated_lines import remove_repeated_lines
 from tillhouse.llm.repeated_passages import remove_repeats
-from tillhouse.llm.sentence_pieces import decode_pieces, encode_pieces
+from tillhouse.llm.sentence_pieces import encode_pieces
 from tillhouse.llm.spellings import group_spellings, letter_runs
+from tillhouse.llm.token_counts import apply_edits, attach_edits, build_token_trees
 from tillhouse.llm.toxicity import learn_toxicity, score_toxicity
 from tillhouse.llm.warc import full_payload_bytes, page_id_in, payload_digest, read_warc, write_warc
 from tillhouse.sources.storage import output_folder, read_table
@@ -42,7 +43,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document into SentencePiece ids and decode them again."""
-    return decode_pieces(encode_pieces(load(spark, data_dir, "documents"))).select(
+    return encode_pieces(load(spark, data_dir, "documents"), decode=True).select(
         "doc_id",
         "n_tokens",
         _sha256(F.concat_ws(",", F.col("ids").cast("array<string>"))).alias("ids_sha256"),
@@ -115,6 +116,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def edited_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each document's token count through its rows of the table ``edits``."""
+    docs, edits = (load(spark, data_dir, table) for table in ("documents", "edits"))
+    return token_count_changes(attach_edits(docs, edits))
+
+
+def token_count_changes(docs: DataFrame) -> DataFrame:
+    """Each document's tokens before and after its ``edits``, and how much was encoded again."""
+    trees = build_token_trees(docs).withColumn("n_tokens_before", F.col("n_tokens"))
+    digest = _sha256("text").alias("edited_sha256")
+    return apply_edits(trees).select(
+        "doc_id", "n_tokens_before", "n_tokens", "reencoded_chars", digest
+    )
+
+
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 100, the ten nearest of all the others."""
     vectors = load(spark, data_dir, "embeddings")

@@ -1,23 +1,24 @@
 """Token counts that follow edits without encoding a document again.
 
-A byte-level BPE tokenizer first splits text into pre-tokens, and no token crosses one. The place
-where a word is followed by white space always ends a pre-token, whatever lies further away, so
-the counts on either side of it are independent. Each document keeps a segment tree whose leaves
-are short runs of pre-tokens between such places, with the characters and tokens of every subtree.
-An edit re-encodes only the leaves that it touches, and those of the character on each side of it.
+A byte-level BPE tokenizer first splits text into pre-tokens, and no token crosses one. Whatever
+lies further away, a pre-token ends where a run of letters or of digits ends and where white space
+begins, so the counts on either side of such a place are independent. Each document keeps a segment
+tree whose leaves are short runs of pre-tokens between such places, with the characters and tokens
+of every subtree. An edit re-encodes only the leaves that it touches, and those of the character on
+each side of it.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Callable
 from functools import lru_cache
 from operator import add
 from pathlib import Path
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +31,9 @@ from tillhouse.operators.joins import join_lookup
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WORDS_PER_LEAF = 32
 
-# Unicode's White_Space characters, which that pattern's \s stands for.
-_SPACE = r"\t-\r \x85\xa0  -     　"
-_SPACED_WORD = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# The few pre-tokens between two such places: white space, other signs, and letters or digits.
+_WORD = regex.compile(r"(?s)(?=.)\s*+[^\s\p{L}\p{N}]*+(?:\p{L}++|\p{N}++)?")
+_PRE_TOKEN = regex.compile(PRE_TOKEN)
 _TREE = "tree struct<chars: array<int>, tokens: array<int>>"
 _EDITS = "array<struct<seq: long, start: long, length: long, replacement: string>>"
 
@@ -101,8 +102,9 @@ def build_token_trees(
 ) -> DataFrame:
     """Add each text's ``n_tokens`` and its ``tree``. Store both to count cheaply after edits.
 
-    Special tokens count as ordinary text. Null and empty texts have no tokens. Each row is counted
-    alone, whatever its id. Executors need no copy of ``ranks_file``.
+    Special tokens count as ordinary text. Null and empty texts have no tokens, and long ones are
+    counted whole. Each row is counted alone, whatever its id. Executors need no copy of
+    ``ranks_file``.
     """
     corpus, ranks = Corpus(docs, id_col, text_col), Path(ranks_file or default_ranks()).read_bytes()
 
@@ -137,7 +139,8 @@ def apply_edits(
     edits before it left. They run in the order of (seq, start, length, replacement), nulls first,
     and a repeated edit runs twice. Ranges are clipped to the text. A null length or replacement is
     empty, and an edit without a start does nothing. A null text counts as empty once it is edited.
-    A tree that is null or does not fit the text's length is built anew.
+    A tree that is null or does not fit the text's length is built anew. However long the text, an
+    edit costs about a leaf, unless a single pre-token there is longer.
     """
     corpus, ranks = Corpus(docs, id_col, text_col), Path(ranks_file or default_ranks()).read_bytes()
     edits = F.sort_array(F.array_compact(corpus.column("edits").cast(_EDITS)))
@@ -169,7 +172,7 @@ def apply_edits(
 
 def _leaves(text: str, count: Callable, room: int = 0) -> tuple[list[int], list[int]]:
     """The characters and tokens of each leaf. Leaves grow to twice their size to fit ``room``."""
-    words = _SPACED_WORD.findall(text)
+    words = _WORD.findall(text)
     size = WORDS_PER_LEAF
     if room * size < len(words) <= 2 * room * size:
         size *= 2
@@ -186,8 +189,12 @@ def _update_ancestors(sums: list[int], first: int, last: int) -> None:
 
 @lru_cache(maxsize=2)
 def _word_counter(ranks_file: bytes) -> Callable[[str], int]:
-    """The number of tokens in a word with the white space before it."""
+    """The number of tokens in a word. It is split here, as tiktoken fails on very long runs."""
     pairs = map(bytes.split, ranks_file.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    encoding = tiktoken.Encoding("bpe", pat_str=PRE_TOKEN, mergeable_ranks=ranks, special_tokens={})
-    return Memo(lambda word: len(encoding.encode_ordinary(word))).__getitem__
+    whole = tiktoken.Encoding("bpe", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+
+    def count(word: str) -> int:
+        return sum(map(len, map(whole.encode_ordinary, _PRE_TOKEN.findall(word))))
+
+    return Memo(count).__getitem__
