@@ -7,8 +7,9 @@ import re
 
 import pytest
 
-from tests.llm.support import ODD_ROWS, documents, in_any_order, lower_ascii, mutate, prose
+from tests.llm.support import ODD_ROWS, documents, in_any_order, lower_ascii, mutate, prose, sha256
 from tests.support import frame
+from tillhouse.llm import decontamination, jobs
 from tillhouse.llm.decontamination import MAX_BROADCAST_BYTES, find_benchmark_text
 
 ITEMS = "item_id long, text string"
@@ -55,6 +56,37 @@ def test_every_shared_window_is_found(spread_spark, limit):
     assert all(sum(end - start for start, end in row.hits) == row.n_hit for row in found)
 
 
-def test_an_empty_benchmark_hits_nothing(spark):
-    found = find_benchmark_text(documents(spark, [(1, "a b")]), frame(spark, [], ITEMS)).first()
+@pytest.mark.parametrize("limit", [MAX_BROADCAST_BYTES, -1], ids=["broadcast", "shuffle"])
+def test_an_empty_benchmark_hits_nothing(spark, limit):
+    docs, benchmark = documents(spark, [(1, "a b")]), frame(spark, [], ITEMS)
+    found = find_benchmark_text(docs, benchmark, max_broadcast_bytes=limit).first()
     assert (found.n_words, found.n_hit, found.item_ids, found.contaminated) == (2, 0, [], False)
+
+
+def test_a_common_phrase_pairs_no_documents_with_items(spark, monkeypatch):
+    generator, join, pairs = random.Random(1), decontamination.join_header_lines, []
+    phrase = prose(generator, 9)
+    texts = [" ".join(prose(generator, 40) + phrase + prose(generator, 40)) for _ in range(1300)]
+    rows, items = list(enumerate(texts[:300])), list(enumerate(texts[300:]))
+
+    def watched(*arguments):
+        pairs.append(join(*arguments).count())
+        return join(*arguments)
+
+    monkeypatch.setattr(decontamination, "join_header_lines", watched)
+    docs, benchmark = documents(spark, rows), frame(spark, items, ITEMS)
+    found = find_benchmark_text(docs, benchmark, max_broadcast_bytes=0)
+    found = found.drop("text", "hits").collect()
+    assert in_any_order(found) == in_any_order(brute_force(rows, items))
+    assert pairs == [sum(len(row.item_ids) for row in found)]
+
+
+def test_the_job_equals_brute_force(spark, sample_dir):
+    rows = jobs.load(spark, sample_dir, "documents").select("doc_id", "text").collect()
+    items = jobs.load(spark, sample_dir, "benchmark").select("item_id", "text").collect()
+    expected = (
+        (*counts, len(ids), sha256(",".join(ids)), is_hit)
+        for *counts, ids, is_hit in brute_force(rows, items)
+    )
+    found = jobs.benchmark_overlap(spark, sample_dir).collect()
+    assert in_any_order(found) == in_any_order(expected)

@@ -7,23 +7,33 @@ window. Each hit is then extended word by word, on the bytes, so no collision co
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import ROW_KEY, Corpus, list_array, map_chunks, per_chunk, utf8
+from tillhouse.llm.corpus import (
+    ROW_KEY,
+    Corpus,
+    flatten,
+    list_array,
+    map_chunks,
+    per_chunk,
+    row_columns,
+    utf8,
+)
 from tillhouse.llm.words import LETTER_OR_DIGIT, HashSet, Words, covered, ranges, run_starts
 from tillhouse.operators.joins import join_header_lines, join_lookup
-from tillhouse.sources.storage import materialize
+from tillhouse.sources.storage import materialize, scratch_tables
 
 MAX_BROADCAST_BYTES = 8 << 20
 
 _ITEM_OVERHEAD_BYTES = 100
 _PAIRS_AT_ONCE = 1 << 18
 _LOW_HALF = np.uint64(0xFFFFFFFF)
+_SIGNS_AS_SPACES = bytes(byte if LETTER_OR_DIGIT[byte] else ord(" ") for byte in range(256))
 _RESULT = (
     "n_words long, n_hit long, item_ids array<string>, "
     "hits array<struct<start: long, end: long>>, contaminated boolean"
@@ -44,7 +54,8 @@ def find_benchmark_text(
     item with fewer words must occur whole. Adds ``n_words``, ``n_hit`` (words inside an
     occurrence), ``item_ids`` (distinct, sorted as text), ``hits`` (half-open spans of word
     positions) and ``contaminated``. Null and empty texts have no words, on either side. An item
-    without an id hits words but is not listed. Each row is judged alone, whatever its id.
+    without an id hits words but is not listed. Each row is judged alone, whatever its id, and
+    texts of any length are searched whole.
 
     A benchmark of up to ``max_broadcast_bytes`` is joined inside the tasks that scan the
     documents. The fingerprints of a larger one are joined by a shuffle, with the same result.
@@ -59,16 +70,25 @@ def find_benchmark_text(
         found = per_chunk(lambda chunk: index.value.search(chunk["text"]), _RESULT, "text")
         return corpus.annotated(corpus.rows, found)
 
-    def search(chunk: pa.RecordBatch) -> dict:
-        near = {(item["item_id"], item["text"]) for item in chunk["items"].flatten().to_pylist()}
-        return _ItemIndex(list(near), window).search(chunk["text"])
+    def describe(chunk: pa.RecordBatch) -> dict:
+        words, (row, spans) = _words_of(utf8(chunk["text"])), flatten(chunk["spans"])
+        starts = words.first[row] + (spans >> 32)
+        hit = covered(starts, starts + (spans & 0xFFFFFFFF), len(words))
+        return _summary(words, hit, [set(ids or ()) for ids in chunk["items"].to_pylist()])
 
-    rows = corpus.joined(_candidate_items(corpus, items, window))
-    return corpus.annotated(rows, per_chunk(search, _RESULT, "text", "items"))
+    rows = corpus.joined(_join_by_shuffle(corpus, items, window))
+    return corpus.annotated(rows, per_chunk(describe, _RESULT, "text", "spans", "items"))
 
 
 def winnow(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The positions and hashes of fingerprints such that every ``window`` words contain one."""
+    chosen, hashes = _least_grams(words, window)
+    once = run_starts(chosen)
+    return chosen[once], hashes[once]
+
+
+def _least_grams(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The position and hash of the fingerprint of each of ``words.window_starts(window)``."""
     gram = _gram_size(window)
     hashes = words.window_hashes(gram)
     # The low bits hold the position, so the minimum names it and ties go to the leftmost k-gram.
@@ -77,7 +97,6 @@ def winnow(words: Words, window: int) -> tuple[np.ndarray, np.ndarray]:
     for step in range(1, window - gram + 1):
         np.minimum(least[:-step], ranked[step:], out=least[:-step])
     chosen = (least[words.window_starts(window)] & _LOW_HALF).view(np.int64)
-    chosen = chosen[run_starts(chosen)]
     return chosen, hashes[chosen]
 
 
@@ -128,20 +147,7 @@ class _ItemIndex:
                 pairs = np.unique(words.row[here[whole]] << 32 | self.words.row[there[whole]])
                 for pair in pairs.tolist():
                     found[pair >> 32].add(self.ids[pair & 0xFFFFFFFF])
-        starts, ends = words.runs(hit)
-        row = words.row[starts]
-        spans = [starts - words.first[row], ends - words.first[row]]
-        n_hit = np.bincount(words.row[hit], minlength=len(texts))
-        return {
-            "n_words": words.counts,
-            "n_hit": n_hit,
-            "item_ids": [sorted(ids - {None}) for ids in found],
-            "hits": list_array(
-                np.bincount(row, minlength=len(texts)),
-                pa.StructArray.from_arrays(spans, ["start", "end"]),
-            ),
-            "contaminated": n_hit > 0,
-        }
+        return _summary(words, hit, found)
 
     def _join(self, words: Words, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The document and item positions of equal fingerprints, a bounded number at a time."""
@@ -178,37 +184,93 @@ class _ItemIndex:
         return here - reach(range(-1, -left - 1, -1)), here + reach(range(size))
 
 
-def _candidate_items(corpus: Corpus, items: DataFrame, window: int) -> DataFrame:
-    """For each document, the ``items`` with which it shares a fingerprint."""
+def _summary(words: Words, hit: np.ndarray, item_ids: list[set]) -> dict:
+    """The result columns of some documents, given their ``hit`` words and the items found."""
+    starts, ends = words.runs(hit)
+    row = words.row[starts]
+    spans = [starts - words.first[row], ends - words.first[row]]
+    n_hit = np.bincount(words.row[hit], minlength=len(item_ids))
+    return {
+        "n_words": words.counts,
+        "n_hit": n_hit,
+        "item_ids": [sorted(ids - {None}) for ids in item_ids],
+        "hits": list_array(
+            np.bincount(row, minlength=len(item_ids)),
+            pa.StructArray.from_arrays(spans, ["start", "end"]),
+        ),
+        "contaminated": n_hit > 0,
+    }
+
+
+def _join_by_shuffle(corpus: Corpus, items: DataFrame, window: int) -> DataFrame:
+    """For each contaminated document, the ``spans`` of its shared windows and their ``items``.
+
+    A document learns only which of its fingerprints any item has. It extends each to the windows
+    that chose it, and those are looked up by their words. So documents and items are first paired
+    where they share a whole window, however many share a phrase.
+    """
 
-    def of_items(chunk: pa.RecordBatch) -> dict:
+    def item_windows(chunk: pa.RecordBatch) -> dict:
         words = _words_of(utf8(chunk["text"]))
-        return _fingerprint_rows(chunk, words, list(_item_fingerprints(words, window)))
+        own_sizes = np.minimum(words.counts, window)
+        starts, lengths, prints = _all_windows(words, {window, *own_sizes.tolist()} - {0})
+        own = lengths == own_sizes[words.row[starts]]
+        return {
+            "item_id": chunk["item_id"].take(words.row[starts[own]]),
+            "size": lengths[own],
+            "fingerprint": prints[own],
+            "words": _spelt(words, starts[own], lengths[own]),
+        }
 
-    def of_documents(chunk: pa.RecordBatch) -> dict:
+    def fingerprints(chunk: pa.RecordBatch) -> dict:
         words = _words_of(utf8(chunk["text"]))
-        return _fingerprint_rows(chunk, words, [(size, *winnow(words, size)) for size in sizes])
-
-    items = items.withColumn("item", F.xxhash64("item_id", "text"))
-    printed = "size int, fingerprint long"
-    tests = map_chunks(items.select("item", "text"), of_items, f"item long, {printed}")
-    tests = materialize(tests.distinct())
-    sizes = [row.size for row in tests.select("size").distinct().collect()]
-    texts = corpus.rows.select(*ROW_KEY, "text")
-    training = map_chunks(texts, of_documents, f"row_id long, row_hash long, {printed}")
-    pairs = join_header_lines(tests, materialize(training), ["size", "fingerprint"])
-    pairs = join_lookup(materialize(pairs.select(*ROW_KEY, "item").distinct()), items, "item")
-    listed = F.collect_set(F.struct("item_id", "text")).alias("items")
-    return materialize(pairs.groupBy(*ROW_KEY).agg(listed))
-
-
-def _fingerprint_rows(chunk: pa.RecordBatch, words: Words, found: list[tuple]) -> dict:
-    """One row for each fingerprint, with the key columns of its text."""
-    positions = np.concatenate([np.empty(0, np.int64), *(at for _, at, _ in found)])
-    hashes = np.concatenate([np.empty(0, np.uint64), *(hashes for _, _, hashes in found)])
-    keys = chunk.drop_columns("text").take(words.row[positions])
-    return {
-        **dict(zip(keys.schema.names, keys.columns)),
-        "size": np.repeat([size for size, _, _ in found], [len(at) for _, at, _ in found]),
-        "fingerprint": hashes.view(np.int64),
-    }
+        at, hashes = map(np.concatenate, zip(*(winnow(words, size) for size in sizes)))
+        return {**row_columns(chunk, ROW_KEY, words.row[at]), "fingerprint": hashes.view(np.int64)}
+
+    def extend(chunk: pa.RecordBatch) -> dict:
+        words = _words_of(utf8(chunk["text"]))
+        starts, lengths, prints = _all_windows(words, sizes)
+        is_hit = np.isin(prints, flatten(chunk["known"])[1])
+        starts, lengths, row = starts[is_hit], lengths[is_hit], words.row[starts[is_hit]]
+        return {
+            **row_columns(chunk, ROW_KEY, row),
+            "span": (starts - words.first[row]) << 32 | lengths,
+            "words": _spelt(words, starts, lengths),
+        }
+
+    row_key, of_item = "row_id long, row_hash long", "item_id string, size long, fingerprint long"
+    with scratch_tables(corpus.spark) as store:
+        tests = store(map_chunks(items, item_windows, f"{of_item}, words binary").distinct())
+        sizes = [row.size for row in tests.select("size").distinct().collect()] or [window]
+        texts = corpus.rows.select(*ROW_KEY, "text")
+        printed = store(map_chunks(texts, fingerprints, f"{row_key}, fingerprint long"))
+        known = _also_in(printed, tests, "fingerprint").groupBy(*ROW_KEY)
+        known = store(known.agg(F.collect_set("fingerprint").alias("known")))
+        suspects = corpus.joined(known, "inner").select(*ROW_KEY, "text", "known")
+        extended = store(map_chunks(suspects, extend, f"{row_key}, span long, words binary"))
+        shared = store(_also_in(extended, tests, "words"))
+
+        spans = shared.groupBy(*ROW_KEY).agg(F.collect_set("span").alias("spans"))
+        once = shared.drop("span").distinct()
+        pairs = join_header_lines(tests.select("words", "item_id"), once, "words")
+        listed = pairs.groupBy(*ROW_KEY).agg(F.collect_set("item_id").alias("items"))
+        return materialize(spans.join(listed.hint("merge"), ROW_KEY))
+
+
+def _also_in(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    return join_lookup(rows, others.select(column).distinct(), column, "left_semi")
+
+
+def _all_windows(words: Words, sizes: Iterable[int]) -> tuple[np.ndarray, ...]:
+    """The start, length and fingerprint of every window of each size."""
+    found = []
+    for size in sizes:
+        starts, (_, hashes) = words.window_starts(size), _least_grams(words, size)
+        found.append((starts, np.full(len(starts), size), hashes.view(np.int64)))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _spelt(words: Words, starts: np.ndarray, lengths: np.ndarray) -> list[bytes]:
+    """The words of each window, joined by spaces."""
+    spans = words.spans(starts, starts + lengths)
+    return [b" ".join(span.translate(_SIGNS_AS_SPACES).split()) for span in spans]
