@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, prose
 from tests.support import frame
 from tillhouse.llm import jobs
 from tillhouse.llm.language import identify_language, learn_profiles
 from tillhouse.llm.toxicity import learn_toxicity, maximal_segments, score_toxicity
+from tillhouse.llm.words import Words
+
+LABELS = "doc_id long, toxic int"
 
 
 def plain_profile(texts: list[str], size: int) -> dict[str, int]:
@@ -89,3 +95,82 @@ def test_toxicity_of_held_out_documents(spark, large_sample_dir):
     rows = scores.join(jobs.load(spark, large_sample_dir, "labels"), "doc_id").collect()
     assert np.mean([row.predicted for row in rows if row.toxic]) >= 0.9
     assert np.mean([row.predicted for row in rows if not row.toxic]) <= 0.005
+
+
+def plain_log_odds(word: str, examples: list[tuple], prior: float, overall: float) -> float:
+    def counts(matches) -> tuple[int, int]:
+        labels = [label for words, label in examples if any(map(matches, words))]
+        return sum(labels), len(labels)
+
+    toxic, holders = counts(lambda other: other == word)
+    stem_toxic, stem_holders = counts(lambda other: other[:5] == word[:5])
+    share = (stem_toxic - toxic + 2 * prior * overall) / (stem_holders - holders + 2 * prior)
+    share = (toxic + prior * share) / (holders + prior)
+    return math.log(share / (1 - share)) - math.log(overall / (1 - overall))
+
+
+def test_log_odds_calibration_and_scores_equal_a_plain_version(spark):
+    generator, examples = random.Random(2), []
+    for number in range(80):
+        label, insults = int(number % 6 == 0), ["grumbok", "grumbel", "snarfle"]
+        words = prose(generator, 25, 90) + generator.choices(insults, k=2 * label + (number < 3))
+        examples.append((generator.sample(words, len(words)), label))
+    # One clean example has far more passages than any other.
+    examples.append(((["snarfle"] + ["calm"] * 3) * 60, 0))
+    docs = documents(spark, ((n, " ".join(words)) for n, (words, _) in enumerate(examples)))
+    model = learn_toxicity(docs, frame(spark, ((n, e[1]) for n, e in enumerate(examples)), LABELS))
+
+    sizes = [(len({*words}) + len({w[:5] for w in words}), label) for words, label in examples]
+    overall = (sum(n * label for n, label in sizes) + 1) / (sum(n for n, _ in sizes) + 2)
+
+    def peaks(words: list[str], known: list[tuple]) -> list[float]:
+        odds = {word: plain_log_odds(word, known, model.prior, overall) for word in {*words}}
+        return [score for *_, score in plain_segments([odds[word] - model.cost for word in words])]
+
+    def chance(words: list[str], scores: list[float]) -> float:
+        evidence = sum(max(model.decay * s - math.log(model.rate * len(words)), 0) for s in scores)
+        return 1 / (1 + math.exp(-model.intercept - model.slope * math.log1p(evidence)))
+
+    left_out = [(*e, peaks(e[0], examples[:n] + examples[n + 1 :])) for n, e in enumerate(examples)]
+    clean = [score for _, label, scores in left_out if not label for score in scores]
+    clean_words = sum(len(words) for words, label in examples if not label)
+    assert len(left_out[-1][2]) == 60
+    assert model.rate == pytest.approx((len(clean) + 1) / (clean_words + 1))
+    assert model.decay == pytest.approx((len(clean) + 1) / (sum(clean) + 1))
+    errors = [label - chance(words, scores) for words, label, scores in left_out]
+    assert abs(sum(errors)) < 0.2 and model.slope > 0
+    found = score_toxicity(docs, model).orderBy("doc_id").collect()
+    expected = [chance(words, peaks(words, examples)) for words, _ in examples]
+    assert [row.score for row in found] == pytest.approx(expected)
+    assert model.log_odds(Words([b"calm"])).item() < 0
+
+
+def test_every_example_is_learnt_from_and_copies_weigh_as_one(spark):
+    generator = random.Random(3)
+    footer = " ".join(prose(generator, 60))
+    texts = [f"only{number} {footer}" for number in range(1000)] + ["the same copied text"] * 500
+    labels = frame(spark, ((number, 1) for number in range(len(texts))), LABELS)
+    model = learn_toxicity(documents(spark, enumerate(texts)), labels)
+    counts = dict(zip(model.tokens, model.toxic))
+    assert all(counts[Words([b"only%d" % number]).hashes[0]] > 0 for number in range(1000))
+    assert counts[Words([b"copied"]).hashes[0]] == pytest.approx(1)
+
+
+@pytest.mark.parametrize(
+    "job, folds, fold, table, column",
+    [
+        (jobs.document_languages, 4, 2, "documents", "lang"),
+        (jobs.toxicity_scores, 3, 1, "labels", "toxic"),
+    ],
+)
+def test_held_out_answers_change_nothing(
+    spark, sample_dir, tmp_path, job, folds, fold, table, column
+):
+    tables = {name: jobs.load(spark, sample_dir, name) for name in ("documents", "labels")}
+    wrong = F.when(jobs.is_held_out(folds, fold), "xx" if column == "lang" else 1 - F.col(column))
+    tables[table] = tables[table].withColumn(column, wrong.otherwise(F.col(column)))
+    for name, rows in tables.items():
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    found, altered = (sorted(job(spark, folder).collect()) for folder in (sample_dir, tmp_path))
+    assert found == altered
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % folds == fold) for row in found)

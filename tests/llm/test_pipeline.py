@@ -63,3 +63,20 @@ def test_every_stage_takes_effect(spark, planted_dir, tmp_path):
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, planted_dir, name, stage):
     assert stage(spark, documents(spark, []), planted_dir).collect() == []
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_labels_of_one_kind_drop_nothing(spark, tmp_path, label):
+    docs = documents(spark, [(1, "one text"), (2, "another text"), (3, "a third"), *ODD_ROWS])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = frame(spark, [(doc_id, label) for doc_id in (1, 2, 3)], "doc_id long, toxic int")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == docs.count()
+
+
+def test_a_row_without_an_id_goes_only_for_its_own_text(spark, planted_dir):
+    leak = spark.read.parquet(f"{planted_dir}/benchmark.parquet").first().text
+    docs = documents(spark, [(None, leak), (None, "grumbok grumbok"), (1, "fine"), (None, "fine")])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = documents(spark, stage(spark, docs, planted_dir).collect())
+    assert Counter(map(tuple, docs.collect())) == {(1, "fine"): 1, (None, "fine"): 1}

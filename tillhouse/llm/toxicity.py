@@ -12,8 +12,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
-from heapq import nlargest
+from itertools import product
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -21,24 +21,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import Corpus, arrow_schema, chunks, map_chunks, per_chunk, utf8
-from tillhouse.llm.words import LETTER_OR_DIGIT, HashSet, Words, mix, run_starts
+from tillhouse.llm.corpus import Corpus, map_chunks, per_chunk, row_columns, utf8
+from tillhouse.llm.words import LETTER_OR_DIGIT, Words, look_up, mix, run_starts
 from tillhouse.sources.storage import Store, scratch_tables
 
 MAX_EXAMPLES = 30_000
 # The model is broadcast, so fitting fails rather than let it grow beyond this many tokens.
 MAX_TOKENS = 5_000_000
+# The prior masses and word costs among which the examples choose.
+SETTINGS = tuple(product((1.0, 4.0, 16.0), (1.0, 2.0)))
 
-# A word's prior is centred on its stem, the first bytes, and a stem's on the corpus. The masses
-# are in documents.
+# A word's prior is centred on its stem, the first bytes. A stem's is centred on all examples, with
+# twice the mass.
 _STEM_BYTES = 5
-_STEM_PRIOR, _WORD_PRIOR = 4.0, 2.0
-# Log-odds up to the margin count as noise, and every word costs a little.
-_MARGIN, _WORD_COST = 2.5, 0.01
-# A passage is significant if clean text of that length has fewer such passages than this.
-_MAX_EXPECTED = 1.0
-# The calibration looks at so many of the best passages of each example.
-_PEAKS_PER_EXAMPLE = 50
+# Texts are one family if so many hash orders all put the same run of so many words first.
+_FAMILY_ORDERS, _FAMILY_WORDS = 3, 8
 _RIDGE = 0.01
 
 _PASSAGE = "struct<start: long, end: long, score: double, p_value: double, text: string>"
@@ -48,45 +45,43 @@ _PASSAGE = "struct<start: long, end: long, score: double, p_value: double, text:
 class ToxicityModel:
     """In how many toxic and clean documents each word and stem occurs, and the calibration.
 
-    Clean text has ``rate * exp(-decay * s)`` passages a word that score ``s`` or more. The label's
-    probability is logistic in the log of the evidence, by ``intercept`` and ``slope``.
+    A word's prior has the mass of ``prior`` documents, and the word scores its log-odds less
+    ``cost``. Clean text has ``rate * exp(-decay * s)`` passages a word that score ``s`` or more.
+    The label's probability is logistic in the log of the evidence, by ``intercept`` and ``slope``.
     """
 
     tokens: np.ndarray
     toxic: np.ndarray
     clean: np.ndarray
     toxic_share: float
+    prior: float = 1.0
+    cost: float = 1.0
     rate: float = 1.0
     decay: float = 1.0
     intercept: float = 0.0
     slope: float = 0.0
 
-    @cached_property
-    def _known(self) -> HashSet:
-        return HashSet(self.tokens)
-
     def log_odds(self, words: Words, own_labels: np.ndarray | None = None) -> np.ndarray:
-        """Each word's log-odds. With ``own_labels``, as if its text had not been learnt from."""
-        stems, exact = _tokens(words)
-        chosen, stem_at = self._known.find(stems)
-        found, word_at = self._known.find(exact[chosen])
-        stem_counts = np.stack([self.toxic[stem_at], self.clean[stem_at]])
-        word_counts = np.zeros_like(stem_counts)
-        word_counts[:, found] = self.toxic[word_at], self.clean[word_at]
+        """Each word's log-odds. With ``own_labels``, as if its text's family were not learnt."""
+        stem_counts, word_counts = map(self._counts, _tokens(words))
         if own_labels is not None:
-            own = np.stack([own_labels, 1 - own_labels])[:, words.row[chosen]]
+            own = np.stack([own_labels, 1 - own_labels])[:, words.row]
             stem_counts, word_counts = (stem_counts - own).clip(0), (word_counts - own).clip(0)
-
-        siblings = (stem_counts - word_counts).clip(0)
-        share = (siblings[0] + _STEM_PRIOR * self.toxic_share) / (siblings.sum(0) + _STEM_PRIOR)
-        share = (word_counts[0] + _WORD_PRIOR * share) / (word_counts.sum(0) + _WORD_PRIOR)
-        log_odds = np.zeros(len(words))
-        log_odds[chosen] = _logit(share) - _logit(self.toxic_share)
-        return log_odds
+        siblings, stem_prior = (stem_counts - word_counts).clip(0), 2 * self.prior
+        share = (siblings[0] + stem_prior * self.toxic_share) / (siblings.sum(0) + stem_prior)
+        share = (word_counts[0] + self.prior * share) / (word_counts.sum(0) + self.prior)
+        return _logit(share) - _logit(self.toxic_share)
+
+    def _counts(self, tokens: np.ndarray) -> np.ndarray:
+        distinct, back = np.unique(tokens, return_inverse=True)
+        found, at = look_up(distinct, self.tokens)
+        counts = np.zeros((2, len(distinct)))
+        counts[:, found] = self.toxic[at], self.clean[at]
+        return counts.take(back, axis=1)
 
     def passages(self, words: Words, own_labels: np.ndarray | None = None) -> list[list[tuple]]:
         """The maximal passages of each text: first word, end and score."""
-        scores = np.maximum(self.log_odds(words, own_labels) - _MARGIN, 0) - _WORD_COST
+        scores = self.log_odds(words, own_labels) - self.cost
         bounds = words.first.tolist()
         return [list(maximal_segments(scores[a:b])) for a, b in zip(bounds, bounds[1:])]
 
@@ -132,10 +127,11 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Fit a model to ``labels`` (doc_id, toxic), or to ``max_examples`` of them chosen by hash.
 
-    Null labels and ids are ignored, and an id with conflicting labels counts as toxic. Near copies
-    count once. The calibration scores each example with its own counts left out. The model keeps
-    every word and stem of the toxic examples. Without examples of both kinds, it gives every text
-    the same score.
+    Every sampled row is learnt from, whole; a family of copies shares the weight of one. Null
+    labels and ids are ignored, and an id with conflicting labels counts as toxic. Each of the
+    ``SETTINGS`` is calibrated on all passages of all examples, scored with their own counts left
+    out, and the one that explains the labels best is kept. Without examples of both kinds, the
+    model gives every text the same score, of at most 0.5.
     """
     corpus = Corpus(docs, id_col, text_col)
     labels = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
@@ -143,20 +139,11 @@ def learn_toxicity(
     sample = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     with scratch_tables(corpus.spark) as store:
         examples = corpus.rows.select("doc_id", "text").join(F.broadcast(store(sample)), "doc_id")
-        family = per_chunk(_family, "family long", "text")["family"]
-        examples = examples.groupBy("toxic", family).agg(F.min("text").alias("text"))
-        examples = store(examples.select("toxic", "text"))
-        model = _count_tokens(examples, store)
-        shared = corpus.spark.sparkContext.broadcast(model)
-
-        def left_out(chunk: pa.RecordBatch) -> dict:
-            words = _words_of(chunk["text"])
-            found = shared.value.passages(words, chunk["toxic"].to_numpy())
-            scores = [nlargest(_PEAKS_PER_EXAMPLE, (p[2] for p in passages)) for passages in found]
-            return {"toxic": chunk["toxic"], "n_words": words.counts, "scores": scores}
-
-        scored = map_chunks(examples, left_out, "toxic int, n_words long, scores array<double>")
-        return _calibrate(model, sorted(scored.collect()))
+        family = per_chunk(_family, "family long", "text")["family"].alias("family")
+        examples = store(examples.select("toxic", "text", family))
+        weights = examples.groupBy("toxic", "family").agg((1 / F.count("*")).alias("weight"))
+        examples = examples.join(store(weights), ["toxic", "family"])
+        return _calibrate(_count_tokens(examples, store), examples, store)
 
 
 def score_toxicity(
@@ -168,8 +155,10 @@ def score_toxicity(
 ) -> DataFrame:
     """Add ``score`` (0 to 1), ``predicted`` (1 from ``threshold`` on) and the ``passages``.
 
-    A passage has its half-open span of word positions, score, p-value and lower-cased text. Only
-    the text counts, and all of it. Null and empty texts have no passage and get the lowest score.
+    A passage has its half-open span of word positions, score, p-value and lower-cased text. It
+    is listed if clean text of that length has fewer than one as good. Only the text counts, and all
+    of it, however long. A text without a passage, such as a null or empty one, gets the lowest
+    score, which is at most 0.5.
     """
     corpus = Corpus(docs, id_col, text_col)
     shared = corpus.spark.sparkContext.broadcast(model)
@@ -181,7 +170,7 @@ def score_toxicity(
             significant.append([])
             for start, end, total in passages:
                 surprise = fitted.surprise(total, words.counts[row])
-                if surprise > -math.log(_MAX_EXPECTED):
+                if surprise > 0:
                     evidence[row] += surprise
                     first = words.first[row : row + 1]
                     text = words.spans(first + start, first + end)[0].decode(errors="replace")
@@ -210,65 +199,103 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _family(chunk: pa.RecordBatch) -> dict:
-    """The least hash of any eight words, which near copies mostly share."""
+    """A hash that copies share, close ones mostly, and texts with a common passage rarely."""
     words = _words_of(chunk["text"])
-    least = np.zeros(len(chunk), np.uint64)
-    np.add.at(least, words.row, words.hashes)
-    least[words.counts >= 8] = np.iinfo(np.uint64).max
-    at = words.window_starts(8)
-    np.minimum.at(least, words.row[at], words.window_hashes(8)[at])
-    return {"family": least.view(np.int64)}
+    at = words.window_starts(_FAMILY_WORDS)
+    runs, family = words.window_hashes(_FAMILY_WORDS)[at], np.zeros(len(chunk), np.uint64)
+    np.add.at(family, words.row, words.hashes * (words.counts < _FAMILY_WORDS)[words.row])
+    for _ in range(_FAMILY_ORDERS):
+        runs, least = mix(runs), np.full(len(chunk), np.iinfo(np.uint64).max)
+        np.minimum.at(least, words.row[at], runs)
+        family = mix(family + least)
+    return {"family": family.view(np.int64)}
 
 
 def _count_tokens(examples: DataFrame, store: Store) -> ToxicityModel:
-    ddl = "token long, toxic long, clean long"
-    schema = arrow_schema(ddl)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in (chunk for batch in batches for chunk in chunks(batch)):
-            words = _words_of(chunk["text"])
-            tokens, row = np.concatenate(_tokens(words)), np.tile(words.row, 2)
-            order = np.argsort(tokens, kind="stable")
-            once = order[run_starts(tokens[order], row[order])]
-            tokens, toxic = tokens[once], chunk["toxic"].to_numpy()[row[once]].astype(np.int64)
-            heads = run_starts(tokens)
-            counts = (np.add.reduceat(kind, heads) for kind in (toxic, 1 - toxic))
-            yield pa.record_batch([tokens[heads].view(np.int64), *counts], schema)
-
-    sums = [F.sum(kind).alias(kind) for kind in ("toxic", "clean")]
-    counts = store(examples.mapInArrow(count, ddl).groupBy("token").agg(*sums))
-    toxic, clean, size = counts.agg(*sums, F.count_if(F.col("toxic") > 0)).first()
-    if size > MAX_TOKENS:
-        raise ValueError(f"the toxic examples have {size} different tokens; lower max_examples")
-    kept = counts.where("toxic > 0").toArrow()
-    tokens = kept["token"].to_numpy().view(np.uint64)
-    order = np.argsort(tokens)
-    toxic_share = ((toxic or 0) + 1) / ((toxic or 0) + (clean or 0) + 2)
-    counted = (kept[kind].to_numpy()[order] for kind in ("toxic", "clean"))
-    return ToxicityModel(tokens[order], *counted, toxic_share)
-
-
-def _calibrate(model: ToxicityModel, examples: list[tuple]) -> ToxicityModel:
-    """Fit the extreme-value law to the clean examples, and then the probability to all."""
-    clean = [(n_words, scores) for toxic, n_words, scores in examples if not toxic]
-    peaks = np.array([score for _, scores in clean for score in scores])
-    floor = float(np.median(peaks)) if len(peaks) else 0.0
-    excess = peaks[peaks > floor] - floor
-    decay = (len(excess) + 1) / (excess.sum() + 1)
-    rate = (len(excess) + 1) / (sum(n for n, _ in clean) + 1) * math.exp(min(decay * floor, 50))
-    model = replace(model, rate=rate, decay=decay)
-
-    surprises = (model.surprise(np.array(scores), n_words) for _, n_words, scores in examples)
-    evidence = [surprise[surprise > -math.log(_MAX_EXPECTED)].sum() for surprise in surprises]
-    features = np.stack([np.ones(len(examples)), np.log1p(evidence)], axis=1)
-    labels = np.array([toxic for toxic, _, _ in examples], float)
+    def count(chunk: pa.RecordBatch) -> dict:
+        words = _words_of(chunk["text"])
+        tokens, row = np.concatenate(_tokens(words)), np.tile(words.row, 2)
+        order = np.argsort(tokens, kind="stable")
+        once = order[run_starts(tokens[order], row[order])]
+        label, weight = (chunk[name].to_numpy()[row[once]] for name in ("toxic", "weight"))
+        heads = run_starts(tokens[once])
+        return {
+            "token": tokens[once][heads].view(np.int64),
+            "toxic": np.add.reduceat(weight * label, heads),
+            "clean": np.add.reduceat(weight * (1 - label), heads),
+        }
+
+    sums = [F.sum(kind).cast("float").alias(kind) for kind in ("toxic", "clean")]
+    counts = map_chunks(examples, count, "token long, toxic double, clean double")
+    counts = store(counts.groupBy("token").agg(*sums))
+    if (size := counts.count()) > MAX_TOKENS:
+        raise ValueError(f"the examples have {size} different tokens; lower max_examples")
+    tokens, toxic, clean = (column.to_numpy() for column in counts.toArrow().columns)
+    order = np.argsort(tokens.view(np.uint64))
+    in_toxic, in_clean = (float(kind[order].sum(dtype=np.float64)) for kind in (toxic, clean))
+    toxic_share = (in_toxic + 1) / (in_toxic + in_clean + 2)
+    return ToxicityModel(tokens[order].view(np.uint64), toxic[order], clean[order], toxic_share)
+
+
+def _calibrate(counted: ToxicityModel, examples: DataFrame, store: Store) -> ToxicityModel:
+    """For each setting, fit the extreme-value law to the clean examples and the probability to all.
+
+    Spark sums up the passages. The driver gets the totals, and a histogram of the evidence.
+    """
+    scored, weight = store(_left_out_passages(counted, examples)), F.col("weight")
+    sums = {"n_words": F.col("n_words"), "peaks": F.size("scores")}
+    sums["total"] = F.aggregate("scores", F.lit(0.0), lambda total, score: total + score)
+    clean = scored.where("toxic = 0").groupBy("setting")
+    models = [replace(counted, prior=prior, cost=cost) for prior, cost in SETTINGS]
+    for law in clean.agg(*((F.sum(weight * c) + 1).alias(n) for n, c in sums.items())).collect():
+        rate, decay = law.peaks / law.n_words, law.peaks / law.total
+        models[law.setting] = replace(models[law.setting], rate=rate, decay=decay)
+
+    rate = F.get(F.lit([model.rate for model in models]), "setting")
+    decay = F.get(F.lit([model.decay for model in models]), "setting")
+    by_chance = F.log(rate * F.greatest("n_words", F.lit(1)))
+    evidence = F.aggregate(
+        "scores", F.lit(0.0), lambda total, s: total + F.greatest(decay * s - by_chance, F.lit(0.0))
+    )
+    histogram = scored.groupBy("setting", "toxic", F.round(F.log1p(evidence), 3)).sum("weight")
+    bins = np.array(sorted(histogram.collect())).reshape(-1, 4)
+    fits = (_fit_probability(m, *bins[bins[:, 0] == n, 1:].T) for n, m in enumerate(models))
+    return min(fits, key=itemgetter(0))[1]
+
+
+def _left_out_passages(counted: ToxicityModel, examples: DataFrame) -> DataFrame:
+    """The ``scores`` of all passages of each example, under each ``setting``."""
+    shared = examples.sparkSession.sparkContext.broadcast(counted)
+
+    def scan(chunk: pa.RecordBatch) -> dict:
+        words, labels = _words_of(chunk["text"]), chunk["toxic"].to_numpy()
+        setting, row = np.divmod(np.arange(len(SETTINGS) * len(chunk)), len(chunk))
+        models = (replace(shared.value, prior=prior, cost=cost) for prior, cost in SETTINGS)
+        found = (passages for model in models for passages in model.passages(words, labels))
+        return {
+            **row_columns(chunk, ["toxic", "weight"], row),
+            "setting": setting.astype(np.int32),
+            "n_words": words.counts[row],
+            "scores": [[score for _, _, score in passages] for passages in found],
+        }
+
+    ddl = "toxic int, weight double, setting int, n_words long, scores array<double>"
+    return map_chunks(examples, scan, ddl)
+
+
+def _fit_probability(
+    model: ToxicityModel, labels: np.ndarray, log_evidence: np.ndarray, weights: np.ndarray
+) -> tuple[float, ToxicityModel]:
+    """The loss of a logistic fit by Newton's method, and the model with that fit."""
     if labels.all() or not labels.any():
-        return replace(model, intercept=float(_logit((labels.sum() + 1) / (len(labels) + 2))))
-    weights = np.zeros(2)
+        return 0.0, replace(model, intercept=-math.log1p(weights[labels == 0].sum()))
+    features, fit = np.stack([np.ones(len(labels)), log_evidence]), np.zeros(2)
     for _ in range(100):
-        fitted = 0.5 + 0.5 * np.tanh(features @ weights / 2)
-        gradient = features.T @ (labels - fitted) - _RIDGE * weights
-        curvature = (features.T * (fitted * (1 - fitted))) @ features + _RIDGE * np.eye(2)
+        chance = 0.5 + 0.5 * np.tanh(fit @ features / 2)
+        gradient = features @ (weights * (labels - chance)) - _RIDGE * fit
+        curvature = (features * weights * chance * (1 - chance)) @ features.T + _RIDGE * np.eye(2)
         step = np.linalg.solve(curvature, gradient)
-        weights += step / max(1, np.abs(step).max())
-    return replace(model, intercept=float(weights[0]), slope=max(float(weights[1]), 0.0))
+        fit += step / max(1, np.abs(step).max())
+    intercept, slope = min(float(fit[0]), 0.0), max(float(fit[1]), 0.0)
+    loss = weights @ np.logaddexp(0, (1 - 2 * labels) * (intercept + slope * log_evidence))
+    return round(float(loss), 6), replace(model, intercept=intercept, slope=slope)
