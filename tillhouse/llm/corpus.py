@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse.session import estimated_bytes, shuffle_partitions
 from tillhouse.sources.storage import create_file, output_folder
 
 # Texts are worked on in chunks of about this size, which bounds the memory of a Python worker.
@@ -26,6 +27,7 @@ MAX_CHUNK_ROWS = 1 << 10
 # The columns that tell rows apart even where ids are repeated or missing.
 ROW_KEY = ["row_id", "row_hash"]
 
+_HASHED_BYTES = 8 << 20
 _PACKAGE = Path(__file__).parents[1]
 _contexts_with_package: weakref.WeakSet = weakref.WeakSet()
 _shipping = Lock()
@@ -61,10 +63,11 @@ class Corpus:
     def joined(self, notes: DataFrame, how: str = "left") -> DataFrame:
         """``rows`` with the columns of ``notes``, which has at most one row for a ``ROW_KEY``.
 
-        Notes grow with the corpus, so they are never broadcast. They are far smaller than the
-        texts, so they are hashed and the texts need no sort.
+        Notes grow with the corpus, so they are never broadcast. Hashing them spares the texts a
+        sort but cannot spill, so it is done only while a partition of them is small.
         """
-        return self.rows.join(notes.hint("shuffle_hash"), ROW_KEY, how)
+        fits = estimated_bytes(notes) <= _HASHED_BYTES * shuffle_partitions(self.spark)
+        return self.rows.join(notes.hint("shuffle_hash" if fits else "merge"), ROW_KEY, how)
 
     def result(self, rows: DataFrame, **results: Column | str) -> DataFrame:
         """The table's own columns, under their names again, followed by the results."""

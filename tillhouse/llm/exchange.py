@@ -1,19 +1,24 @@
 """Grouping billions of tiny keyed records, such as one for each word of a corpus.
 
-As Spark rows they would weigh several times the corpus. So a task sorts its records into buckets
-by key and sends each bucket's share as one compressed Arrow block; Spark shuffles the blocks, and
-each bucket is then worked on as a whole. There are two buckets for each shuffle partition, so size
-``spark.sql.shuffle.partitions`` for a few million words in each.
+As Spark rows they would weigh several times the corpus. So a task sorts a batch of records by
+destination and sends each share as one compressed Arrow block; Spark shuffles and sorts the blocks,
+and each bucket is then worked on as a whole. The corpus's size decides the number of buckets, so a
+task's memory depends on no setting. A batch is never cut into more than ``FAN_OUT`` blocks, which
+would be mostly headers. For more buckets, blocks go to ranges of them and are regrouped on the way.
 
 No key can overload its bucket. Of a key that a batch has more than ``CROWD`` times, only the
-earliest records go there. All of them also go to a bucket salted by the batch, where the later
-ones meet those earliest ones. So every record meets an earlier one of its key if there is any, and
-a group is larger than ``CROWD`` wherever it is met, or nowhere.
+earliest records go on towards it, at every step. All of them also go to a bucket salted by the
+batch, where the later ones meet those earliest ones. So every record meets an earlier one of its
+key if there is any, and a group is larger than ``CROWD`` wherever it is met, or nowhere.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +31,10 @@ from tillhouse.llm.words import HashSet, look_up, mix, run_starts
 from tillhouse.session import shuffle_partitions
 
 CROWD = 32
+# A bucket gets the records of about this much text.
+BUCKET_BYTES = 4 << 20
+# Into how many blocks a batch is cut at first, and on the way, where a byte names the next block.
+FAN_OUT, RELAY_FAN_OUT = 512, 256
 
 _BUCKETS_PER_PARTITION = 2
 _BATCH_BYTES = 16 << 20
@@ -35,57 +44,109 @@ _LOW_HALF = np.uint64(0xFFFFFFFF)
 
 
 class Keyed(NamedTuple):
-    """Records in the order of their ``doc_id`` column, and a 64-bit key for each."""
+    """Records in the order of their ``doc_id`` column, and a 64-bit key for each.
+
+    A ``key`` column, if the records have one, is all that tells their keys apart within a bucket.
+    """
 
     keys: np.ndarray
     records: dict
 
 
+def bucket_count(texts: DataFrame) -> int:
+    """How many buckets the records of these texts need, at least two for each partition."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    for_all_tasks = _BUCKETS_PER_PARTITION * shuffle_partitions(texts.sparkSession)
+    return max(math.ceil(size / BUCKET_BYTES), min(for_all_tasks, FAN_OUT))
+
+
 def regroup(
     rows: DataFrame,
+    buckets: int,
     emit: Callable[[pa.RecordBatch], Keyed],
     work: Callable[[pa.Table], dict],
     ddl: str,
 ) -> DataFrame:
-    """Run ``work`` on buckets of the records that ``emit`` makes from chunks of corpus rows.
+    """Run ``work`` on ``buckets`` of the records that ``emit`` makes from chunks of corpus rows.
 
-    A record may be seen in two buckets. Rows without an id are not passed to ``emit``.
+    A record may be seen in several buckets. Rows without an id are not passed to ``emit``.
     """
-    partitions = shuffle_partitions(rows.sparkSession)
-    buckets, schema = partitions * _BUCKETS_PER_PARTITION, arrow_schema(ddl)
+    partitions, schema = shuffle_partitions(rows.sparkSession), arrow_schema(ddl)
+    spans = _spans(buckets)
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, records, size = [], [], 0
-        for batch in batches:
-            for chunk in chunks(batch):
-                keyed = emit(chunk.filter(chunk["doc_id"].is_valid()))
-                if len(keyed.keys):
-                    keys.append(keyed.keys)
-                    records.append(pa.record_batch(keyed.records))
-                    size += keyed.keys.nbytes + records[-1].nbytes
-                if size >= _BATCH_BYTES:
-                    yield _pack(np.concatenate(keys), pa.concat_batches(records), buckets)
-                    keys, records, size = [], [], 0
-        if keys:
-            yield _pack(np.concatenate(keys), pa.concat_batches(records), buckets)
+        emitted = (emit(c.filter(c["doc_id"].is_valid())) for b in batches for c in chunks(b))
+        tables = (pa.table({**records, "hash": keys}) for keys, records in emitted if len(keys))
+        for records in _in_batches(tables):
+            keys = records["hash"].to_numpy()
+            if len(spans) > 2 and "key" not in records.column_names:
+                records = records.append_column("key", records["hash"])
+            yield _pack(keys, _place(keys, spans[0]), records.drop_columns("hash"), 0, *spans[:2])
 
     def gather(blocks: pa.Table) -> pa.Table:
-        result = work(pa.concat_tables(_unpack(block.as_buffer()) for block in blocks["block"]))
+        result = work(pa.concat_tables(map(_unpack, blocks["block"])))
         release_memory()
         return pa.table(result, schema)
 
     # Sorting also makes the batches, and so the salts, the same when a lost task is run again.
     blocks = rows.sortWithinPartitions(*ROW_KEY).mapInArrow(scatter, _BLOCKS)
+    for span, step in pairwise(spans[1:]):
+        relays = math.ceil(partitions * span / spans[0])
+        task = F.floor(F.col("bucket") / span) * relays + F.pmod(F.hash("block"), F.lit(relays))
+        blocks = blocks.repartitionById(partitions, task.cast("int"))
+        blocks = blocks.sortWithinPartitions("bucket", "block")
+        blocks = blocks.mapInArrow(partial(_relay, span, step), _BLOCKS)
     return blocks.repartitionById(partitions, "bucket").groupBy("bucket").applyInArrow(gather, ddl)
 
 
-def _pack(keys: np.ndarray, records: pa.RecordBatch, buckets: int) -> pa.RecordBatch:
+def _spans(buckets: int) -> list[int]:
+    """All buckets, and then how many of them a block is bound for at each step, down to one."""
+    spans = [1]
+    while buckets > FAN_OUT * spans[0]:
+        spans.insert(0, RELAY_FAN_OUT * spans[0])
+    return [math.ceil(buckets / spans[0]) * spans[0], *spans]
+
+
+def _place(hashes: np.ndarray, span: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(span) >> np.uint64(32)).astype(np.uint32)
+
+
+def _in_batches(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for table in tables:
+        held.append(table)
+        size += table.nbytes
+        if size >= _BATCH_BYTES:
+            yield pa.concat_tables(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_tables(held)
+
+
+def _relay(span: int, step: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Merge sorted blocks that are bound for ``span`` buckets, and cut them for ``step`` each."""
+    blocks = (pair for b in batches for pair in zip(b["bucket"].to_pylist(), b["block"]))
+    for first, alike in groupby(blocks, itemgetter(0)):
+        for records in _in_batches(_unpack(block) for _, block in alike):
+            records = records.take(np.argsort(records["doc_id"].to_numpy(), kind="stable"))
+            places = records["place"].to_numpy()
+            keys = mix(records["key"].to_numpy().astype(np.uint64)) + places
+            yield _pack(keys, places, records.drop_columns("place"), first, span, step)
+
+
+def _pack(
+    keys: np.ndarray, places: np.ndarray, records: pa.Table, first: int, span: int, step: int
+) -> pa.RecordBatch:
+    """Records with places in ``span`` buckets from ``first``, as a block for each ``step``."""
     picked, routes = _spread_crowds(keys, records["doc_id"].to_numpy())
-    bucket = ((routes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-    bucket = bucket.astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    bucket, records = bucket[order], records.take(picked[order])
-    heads = run_starts(bucket)
+    places = np.where(routes == keys[picked], places[picked], _place(routes, span))
+    share = (places // step).astype(np.min_scalar_type(span // step))
+    order = np.argsort(share, kind="stable")
+    share, records = share[order], records.combine_chunks().take(picked[order])
+    heads = run_starts(share)
+    if step > 1:
+        onward = (places[order] % step).astype(np.min_scalar_type(step - 1))
+        records = records.append_column("place", pa.array(onward))
 
     # Ids ascend in a block, so their differences compress to almost nothing.
     ids = records["doc_id"].to_numpy()
@@ -94,16 +155,18 @@ def _pack(keys: np.ndarray, records: pa.RecordBatch, buckets: int) -> pa.RecordB
     records = records.drop_columns("doc_id").append_column("doc_id", pa.array(steps))
     options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
     blocks = []
-    for start, count in zip(heads.tolist(), np.diff(heads, append=len(bucket)).tolist()):
+    for start, count in zip(heads.tolist(), np.diff(heads, append=len(share)).tolist()):
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, records.schema, options=options) as writer:
-            writer.write_batch(records.slice(start, count))
+            writer.write_table(records.slice(start, count))
         blocks.append(sink.getvalue().to_pybytes())
-    return pa.record_batch({"bucket": bucket[heads], "block": blocks}, _BLOCK_SCHEMA)
+    buckets = first + share[heads].astype(np.int32) * step
+    return pa.record_batch({"bucket": buckets, "block": blocks}, _BLOCK_SCHEMA)
 
 
-def _unpack(block: pa.Buffer) -> pa.Table:
-    records = pa.ipc.open_stream(block, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+def _unpack(block: pa.BinaryScalar) -> pa.Table:
+    options = pa.ipc.IpcReadOptions(use_threads=False)
+    records = pa.ipc.open_stream(block.as_buffer(), options=options).read_all()
     ids = np.cumsum(records["doc_id"].to_numpy())
     return records.drop_columns("doc_id").append_column("doc_id", pa.array(ids))
 
@@ -125,7 +188,9 @@ def _spread_crowds(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def shared_keys(
-    rows: DataFrame, emit: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
+    rows: DataFrame,
+    buckets: int,
+    emit: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]],
 ) -> DataFrame:
     """For each ``row_id``, the ``shared`` keys: those in a pair whose earlier record is an anchor.
 
@@ -159,7 +224,7 @@ def shared_keys(
         distinct = run_starts(tagged, ids)
         return {"row_id": ids[distinct], "key": tagged[distinct]}
 
-    found = regroup(rows, records, pair_up, "row_id long, key long")
+    found = regroup(rows, buckets, records, pair_up, "row_id long, key long")
     return found.groupBy("row_id").agg(F.collect_set("key").alias("shared"))
 
 

@@ -26,7 +26,7 @@ from tillhouse.llm.corpus import (
     row_columns,
     utf8,
 )
-from tillhouse.llm.exchange import Keyed, find_shared, regroup, shared_keys
+from tillhouse.llm.exchange import Keyed, bucket_count, find_shared, regroup, shared_keys
 from tillhouse.llm.words import ODD, Words, mix, ranges, run_starts
 from tillhouse.operators.joins import join_lookup
 from tillhouse.sources.storage import Store, materialize, scratch_tables
@@ -55,16 +55,18 @@ def remove_repeated_lines(
 
     Adds ``n_lines``, ``n_removed``, ``removed_lines`` (numbered from 0) and ``kept_text``. Blank
     lines always stay. A null text has no lines and stays null. Lines that tie on id and number
-    both stay, and a row without an id neither gives nor loses lines.
+    both stay, and a row without an id neither gives nor loses lines. Texts and lines of any length
+    are compared whole.
     """
     if max_edits not in (0, 1):
         raise ValueError("max_edits must be 0 or 1")
     corpus = Corpus(docs, id_col, text_col)
     texts = corpus.rows.select(*ROW_KEY, "doc_id", "text")
+    buckets = bucket_count(texts)
     with scratch_tables(corpus.spark) as store:
-        copies = regroup(texts, _line_digests, _later_copies, _PLACE)
+        copies = regroup(texts, buckets, _line_digests, _later_copies, _PLACE)
         notes = store(copies.groupBy(*ROW_KEY).agg(F.collect_set("line").alias("copies")))
-        suspects = _near_lines(texts, notes, min_words if max_edits else None, store)
+        suspects = _near_lines(texts, buckets, notes, min_words if max_edits else None, store)
         witnesses = F.collect_list(F.struct("line", "witness")).alias("near")
         notes = materialize(notes.join(suspects.groupBy(*ROW_KEY).agg(witnesses), ROW_KEY, "full"))
     ddl = "n_lines long, n_removed long, removed_lines array<int>, kept_text string"
@@ -138,7 +140,7 @@ def _variants(chunk: pa.RecordBatch, min_words: int) -> tuple:
 
 
 def _near_lines(
-    texts: DataFrame, copies: DataFrame, min_words: int | None, store: Store
+    texts: DataFrame, buckets: int, copies: DataFrame, min_words: int | None, store: Store
 ) -> DataFrame:
     """The lines whose variants meet an earlier line's, with that line's text as ``witness``."""
     if min_words is None:
@@ -176,7 +178,7 @@ def _near_lines(
     listed = F.map_from_entries(F.collect_list(F.struct("row_hash", "copies"))).alias("copies")
     texts = texts.join(copies.groupBy("row_id").agg(listed).hint("merge"), "row_id", "left")
     texts = texts.withColumn("copies", F.try_element_at("copies", F.col("row_hash")))
-    marked = texts.join(shared_keys(texts, emit).hint("merge"), "row_id", "left")
+    marked = texts.join(shared_keys(texts, buckets, emit).hint("merge"), "row_id", "left")
     suspects = store(map_chunks(marked, cut_out, f"{_NEAR}, offers array<long>, asks array<long>"))
 
     place = F.struct(*_LINE)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import ROW_KEY, Corpus, flatten, list_array, per_chunk, utf8
-from tillhouse.llm.exchange import Keyed, find_shared, regroup, shared_keys
+from tillhouse.llm.exchange import Keyed, bucket_count, find_shared, regroup, shared_keys
 from tillhouse.llm.words import Words, covered, run_starts
 from tillhouse.sources.storage import materialize, scratch_tables
 
@@ -32,11 +32,13 @@ def remove_repeats(
     ``n_words``, ``n_removed``, ``repeats`` (maximal half-open spans of word positions) and
     ``kept_text`` (the other words, joined by spaces). Null and empty texts have no words. Rows with
     equal ids take nothing from each other, and a row without an id neither gives nor loses words.
+    A text is worked on whole, however long; one task then holds a record for each of its words.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
     corpus, block = Corpus(docs, id_col, text_col), (window + 1) // 2
-    texts = corpus.rows.select(*ROW_KEY, "doc_id", "text")
+    texts = corpus.rows.select(*ROW_KEY, "doc_id", "text").where("doc_id IS NOT NULL")
+    buckets = bucket_count(texts)
 
     def probe(chunk: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         words = Words(utf8(chunk["text"]))
@@ -45,9 +47,10 @@ def remove_repeats(
         return row, words.window_hashes(block)[at], (at - words.first[row]) % block == 0
 
     with scratch_tables(corpus.spark) as store:
-        hits = store(shared_keys(texts, probe))
+        hits = store(shared_keys(texts, buckets, probe))
         spans = regroup(
             texts.join(hits.hint("merge"), "row_id"),
+            buckets,
             lambda chunk: _cut_out_hits(chunk, block, window),
             lambda bucket: _extend_hits(bucket, window),
             "row_id long, row_hash long, span long",
