@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,20 +19,34 @@ from tests.llm.support import (
     lower_ascii,
     mutate,
     prose,
+    sha256,
     words_in,
 )
-from tillhouse.llm import exact_duplicates, near_duplicates
+from tillhouse.llm import exact_duplicates, exchange, jobs, near_duplicates
 from tillhouse.llm.exchange import CROWD, _spread_crowds
 from tillhouse.llm.repeated_lines import remove_repeated_lines, within_one_edit
 from tillhouse.llm.repeated_passages import remove_repeats
 from tillhouse.llm.superminhash import signatures
-from tillhouse.llm.words import ODD, mix
+from tillhouse.llm.words import ODD, Words, mix
 
 
 def shuffled_ids(generator: random.Random, texts: list[str]) -> list[tuple]:
     return list(zip(generator.sample(range(-300, 900), len(texts)), texts))
 
 
+@pytest.fixture(params=["direct", "relayed"])
+def any_route(request, monkeypatch):
+    """Records go straight to their buckets, or through relays as those of a huge corpus do."""
+    if request.param == "relayed":
+        for name, value in {"BUCKET_BYTES": 50_000, "FAN_OUT": 3, "RELAY_FAN_OUT": 4}.items():
+            monkeypatch.setattr(exchange, name, value)
+
+
+@pytest.fixture(scope="module")
+def sample_rows(spark, sample_dir) -> list[tuple]:
+    return sorted(jobs.load(spark, sample_dir, "documents").select("doc_id", "text").collect())
+
+
 @pytest.mark.parametrize("collide", [False, True])
 def test_exact_copies(spread_spark, monkeypatch, collide):
     if collide:
@@ -152,7 +169,7 @@ def brute_force_passages(rows: list[tuple], size: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize("window", [13, 4, 1])
-def test_repeated_passages(spread_spark, window):
+def test_repeated_passages(spread_spark, any_route, window):
     generator = random.Random(window)
     common, rare = prose(generator, 11), prose(generator, 60)
     texts = [prose(generator, 5, 2) + common + prose(generator, 5, 2) for _ in range(250)]
@@ -184,7 +201,7 @@ def test_one_edit_is_recognised():
 
 
 @pytest.mark.parametrize("max_edits", [0, 1])
-def test_repeated_lines(spread_spark, max_edits):
+def test_repeated_lines(spread_spark, any_route, max_edits):
     generator = random.Random(3)
     bases = [prose(generator, length) for length in (3, 5, 6, 20)]
 
@@ -227,3 +244,100 @@ def test_a_hot_key_sends_only_its_earliest_records_to_its_bucket():
     picked, routes = _spread_crowds(keys, np.arange(9000))
     assert picked[routes == keys[0]].tolist() == list(range(0, 3 * CROWD + 1, 3))
     assert set(picked.tolist()) == set(range(9000))
+
+
+def packed(first_id: int, count: int, buckets: int, hot: int = 0) -> pa.RecordBatch:
+    """A batch of records, 300 to a document, of which the first ``hot`` have the key 5."""
+    keys = mix(np.arange(count, dtype=np.uint64) + np.uint64(1 + first_id * count))
+    keys[:hot], spans = 5, exchange._spans(buckets)
+    ids = first_id + np.arange(count) // 300
+    records = pa.table({"doc_id": ids, "key": keys.astype(np.uint32)})
+    return exchange._pack(keys, exchange._place(keys, spans[0]), records, 0, *spans[:2])
+
+
+def test_records_stay_small_however_many_buckets_there_are():
+    few, many = (packed(0, 800_000, buckets) for buckets in (102, 100_000))
+    assert len(many) <= exchange.FAN_OUT and many.nbytes < 1.5 * few.nbytes
+
+
+def test_a_relay_thins_out_a_key_that_is_hot_in_no_single_batch():
+    blocks = [packed(first_id, 300, 1000, hot=CROWD)[:1] for first_id in range(100)]
+    (onward,) = exchange._relay(exchange.RELAY_FAN_OUT, 1, iter(blocks[::-1]))
+    buckets = [exchange._unpack(block).to_pandas().query("key == 5") for block in onward["block"]]
+    assert buckets[0].doc_id.tolist() == [0] * CROWD + [1]
+    assert max(map(len, buckets)) == 100 * CROWD
+
+
+def test_colliding_hashes_make_no_link(spark):
+    one, other = "customer99y9z8z9", "javhujzkf5c2jzii"
+    assert len(set(Words([one.encode(), other.encode()]).hashes)) == 1
+    rows = list(enumerate([one, other, f"a b c {one}", f"a b c {other}", f"{one} {other} " * 9]))
+    found = near_duplicates.group_near_duplicates(documents(spark, rows), shingle_words=4)
+    assert in_any_order(found.drop("text").collect()) == in_any_order(brute_force_groups(rows, 4))
+
+
+def templated(count: int, paragraphs: int) -> list[tuple]:
+    """Texts of 100 common words and three of some twelve-word paragraphs."""
+    generator = random.Random(5)
+    head, *parts = (" ".join(prose(generator, size)) for size in [100] + [12] * paragraphs)
+    return [(n, " ".join([head, *generator.sample(parts, 3)])) for n in range(count)]
+
+
+def test_templated_texts_keep_every_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", 10)
+    rows = templated(600, 40)
+    found = near_duplicates.group_near_duplicates(documents(spark, rows), shingle_words=4)
+    assert in_any_order(found.drop("text").collect()) == in_any_order(brute_force_groups(rows, 4))
+
+
+def test_four_times_the_templated_texts_travel_at_most_five_times_as_much(spark, monkeypatch):
+    join, shipped = near_duplicates.join_lookup, []
+
+    def watched(rows, lookup, *arguments):
+        shipped[-1] += rows.count() if "text" in lookup.columns else 0
+        return join(rows, lookup, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "join_lookup", watched)
+    for count in (3000, 12_000):
+        shipped.append(0)
+        near_duplicates.group_near_duplicates(documents(spark, templated(count, 200)), 4)
+    assert 0 < shipped[1] <= 5 * shipped[0]
+
+
+def test_the_near_duplicate_job_equals_brute_force(spark, sample_dir, sample_rows):
+    found = jobs.near_duplicate_groups(spark, sample_dir).collect()
+    assert in_any_order(found) == in_any_order(brute_force_groups(sample_rows, 4))
+
+
+def test_the_exact_copy_job_equals_brute_force(spark, sample_dir, sample_rows):
+    groups = defaultdict(list)
+    for doc_id, text in sample_rows:
+        groups[re.sub(r"[\x20\x09-\x0D]+", " ", text or "")].append(doc_id)
+    expected = [
+        (doc_id, ids[0], len(ids), doc_id == ids[0], sha256(text))
+        for text, ids in groups.items()
+        for doc_id in ids
+    ]
+    assert in_any_order(jobs.exact_copies(spark, sample_dir).collect()) == in_any_order(expected)
+
+
+def test_the_passage_job_equals_brute_force(spark, sample_dir, sample_rows):
+    expected = [(*row[:3], sha256(row[3])) for row in brute_force_passages(sample_rows, 13)]
+    assert sorted(map(tuple, jobs.repeated_passages(spark, sample_dir).collect())) == expected
+
+
+def test_the_line_job_equals_brute_force(spark, sample_dir, sample_rows):
+    # Lines of five words or more that are one edit apart begin or end with the same two words.
+    seen, earlier, expected = set(), defaultdict(set), []
+    for doc_id, text in sample_rows:
+        lines, gone = text.split("\n") if text else [], []
+        for number, words in enumerate(tuple(words_in(line)) for line in lines):
+            ends = [("first", words[:2]), ("last", words[-2:])] if len(words) >= 5 else []
+            near = (within_one_edit(words, other) for end in ends for other in earlier[end])
+            if words and (words in seen or any(near)):
+                gone.append(number)
+            for known in (seen, *(earlier[end] for end in ends)):
+                known.add(words)
+        kept = "\n".join(line for number, line in enumerate(lines) if number not in gone)
+        expected.append((doc_id, len(lines), len(gone), gone, sha256(kept)))
+    assert sorted(map(tuple, jobs.repeated_lines(spark, sample_dir).collect())) == expected

@@ -31,8 +31,8 @@ def brute_force(rows: list[tuple], queries: list[tuple], k: int) -> list[tuple]:
 
     result, rows = [], usable(rows)
     for query_id, query in set(usable(queries)):
-        others = [(distance(query, v), i) for i, v in rows if i != query_id and len(v) == len(query)]
-        ranked = enumerate(sorted(others)[:k], 1)
+        others = [(i, v) for i, v in rows if i != query_id and len(v) == len(query)]
+        ranked = enumerate(sorted((distance(query, v), i) for i, v in others)[:k], 1)
         result += [(query_id, rank, vec_id, score) for rank, (score, vec_id) in ranked]
     return result
 

@@ -57,7 +57,8 @@ def test_the_index_finds_every_word_one_edit_away(width):
     spans = [(0, border) if at < border else (border, len(words)) for at in range(len(words))]
     index = PositionIndex(letters, np.array([len(word) > width for word in words]))
     starts, ends = np.array(spans).T
-    for word, (start, end), count, first in zip(words, spans, *index.near(starts, ends, starts > 0)):
+    found = index.near(starts, ends, at_end=starts > 0)
+    for word, (start, end), count, first in zip(words, spans, *found):
         edits = {w for w in edits_of(word, "abc") if width in (len(w), len(word))}
         edits = {w for w in edits if start > 0 or w[:width] != word[:width]}
         near = [at for at in range(start, end) if words[at] in edits]
@@ -76,7 +77,7 @@ def test_a_dense_vocabulary_with_one_common_beginning(spark, monkeypatch, family
 
     vocabulary = [word("ab", 9) for _ in range(500)]
     vocabulary += ["prefixed" + word("abc", 5) for _ in range(400)]
-    vocabulary += [word("\0 é￿\U0001f9ff", 3) for _ in range(150)]
+    vocabulary += [word("\0 é\uffff\U0001f9ff", 3) for _ in range(150)]
     words = [w for w in sorted(set(vocabulary)) for _ in range(generator.choice([1, 2, 4, 8, 16]))]
     found = group_spellings(word_table(session, [*words, None, ""]), 1, 1, 2).collect()
     assert in_any_order(found) == in_any_order(brute_force(words, 1, 1, 2))

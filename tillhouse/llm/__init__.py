@@ -3,4 +3,6 @@
 They take a table with an integer id column and a text column, by default ``doc_id`` and ``text``,
 and return its rows with their results as further columns. A result replaces an input column of the
 same name; any other column passes through, whatever its name. An empty table gives an empty one.
+
+The operators on embeddings and on the vocabulary return tables of their own instead.
 """

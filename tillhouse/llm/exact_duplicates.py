@@ -31,7 +31,7 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     are aggregated before each shuffle and joined back with salts, so their size does not matter.
 
     Rows that tie on the smallest id all stay. A null id counts as greater than any other, and
-    ``keep_id`` is null only if the whole group has no id.
+    ``keep_id`` is null only if the whole group has no id. Texts of any length are compared whole.
     """
     corpus = Corpus(docs, id_col, text_col)
     content = squeeze_spaces(F.col("text"))

@@ -1,13 +1,13 @@
 """Near-duplicate groups from SuperMinHash bands, verified on full shingle sets.
 
-1. Documents with equal sets become one class; only its smallest id goes on.
+1. Documents whose words have one SHA-256 become one class; only its smallest id goes on.
 2. All band buckets with the same smallest member are merged into that member's *meeting*.
-3. A task compares the members of a meeting on their full sets and unites them with union-find.
+3. A task compares a meeting's members on the words of their full sets, and applies union-find.
    It emits a spanning forest, never the pairs. A meeting too large for a task is cut into blocks.
 4. Blocks of one meeting are compared with each other only as far as they still hold members of
    different components, so a huge group of close copies costs linear work.
-5. Before that, members with too many shingles of their own to reach another component leave. So a
-   huge group that only shares boilerplate costs linear work too, and no link is lost.
+5. Before that, a meeting that is still crowded is broken up by its members' rarest shingles, an
+   exact filter. So texts that only share boilerplate or a template do not meet again.
 """
 
 from __future__ import annotations
@@ -16,25 +16,18 @@ import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from hashlib import sha256
 from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import (
-    ROW_KEY,
-    Corpus,
-    arrow_schema,
-    list_array,
-    map_chunks,
-    per_chunk,
-    row_columns,
-    utf8,
-)
+from tillhouse.llm.corpus import ROW_KEY, Corpus, arrow_schema, list_array, per_chunk, utf8
 from tillhouse.llm.superminhash import band_keys, signatures
-from tillhouse.llm.words import ODD, Words, mix, run_starts
+from tillhouse.llm.words import ODD, Words, mix, numbered, ranges, run_starts
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import join_lookup
 from tillhouse.sources.storage import Store, materialize, scratch_tables
@@ -44,8 +37,20 @@ BLOCK_MEMBERS = 400
 BLOCK_SHINGLES = 400_000
 
 _MATRIX_CELLS = 1 << 21
-_SKETCH = "n_shingles long, set_high long, set_low long, bands array<long>"
-_SET = ["set_high", "set_low"]
+_SKETCH = "n_shingles long, content binary, bands array<long>"
+_MEMBER = [*ROW_KEY, "n_shingles", "root"]
+
+
+class ShingleSets(NamedTuple):
+    """The distinct shingles of some texts, end to end, and in ``counts`` how many each text has.
+
+    ``numbers`` are equal exactly for equal words, but only among these texts. ``hashes`` hold
+    everywhere but may collide, so they only ever propose candidates.
+    """
+
+    numbers: np.ndarray
+    hashes: np.ndarray
+    counts: np.ndarray
 
 
 def group_near_duplicates(
@@ -66,7 +71,7 @@ def group_near_duplicates(
 
     A text without words is linked with nothing. Rows that share an id are one document, linked
     through any of its texts and kept or dropped together. A row without an id is linked with
-    nothing, has a null ``component_id`` and is kept.
+    nothing, has a null ``component_id`` and is kept. Texts of any length are compared whole.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
@@ -77,8 +82,8 @@ def group_near_duplicates(
         sketches = corpus.rows.select(*ROW_KEY, "doc_id", sketch.alias("sketch"))
         sketches = store(sketches.select(*ROW_KEY, "doc_id", "sketch.*"))
         sets = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-        classes = store(sets.groupBy(*_SET).agg(F.min("row_id").alias("first")))
-        sets = store(join_lookup(sets.drop("doc_id"), classes, _SET).drop(*_SET))
+        classes = store(sets.groupBy("content").agg(F.min("row_id").alias("first")))
+        sets = store(join_lookup(sets.drop("doc_id"), classes, "content").drop("content"))
         copies = sets.where("row_id != first").select("row_id", "first")
 
         members = store(_meetings(sets.where("row_id = first"), store))
@@ -96,31 +101,32 @@ def group_near_duplicates(
     )
 
 
-def shingle_sets(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's distinct shingles, end to end, and how many each text has."""
+def shingle_sets(texts: list[bytes], size: int) -> ShingleSets:
+    """The sets of some texts. One with fewer than ``size`` words, but not none, is a shingle."""
     words = Words([text.lower() for text in texts])
-    hashes = words.window_hashes(size)
-    sets = []
-    for first, count in zip(words.first.tolist(), words.counts.tolist()):
-        if count >= size:
-            shingles = np.sort(hashes[first : first + count - size + 1])
-            sets.append(shingles[run_starts(shingles)])
-        else:
-            whole = words.hashes[first : first + count] * np.cumprod(np.full(count, ODD))
-            sets.append(mix(whole.sum(keepdims=True) + np.uint64(count))[:count])
-    return np.concatenate(sets), np.array([len(shingles) for shingles in sets])
+    starts = ranges(words.first[:-1], np.maximum(words.counts - size + 1, words.counts > 0))
+    owner, codes = words.row[starts], words.codes() + 1
+    ends, base = words.first[owner + 1], int(codes.max(initial=0)) + 1
+    numbers, hashes = np.zeros(len(starts), np.int64), np.zeros(len(starts), np.uint64)
+    for at in (starts + step for step in range(size)):
+        if (int(numbers.max(initial=0)) + 1) * base >= 1 << 63:
+            numbers = numbered(numbers)
+        numbers = numbers * base + codes.take(at, mode="clip") * (at < ends)
+        hashes = hashes * ODD + words.hashes.take(at, mode="clip") * (at < ends)
+    numbers = numbered(numbers)
+    _, once = np.unique(owner << 32 | numbers, return_index=True)
+    counts = np.bincount(owner[once], minlength=len(texts))
+    return ShingleSets(numbers[once], mix(hashes[once]), counts)
 
 
 def _sketch(shingle_words: int, bands: int, band_rows: int, chunk: pa.RecordBatch) -> dict:
-    shingles, counts = shingle_sets(utf8(chunk["text"]), shingle_words)
-    owner = np.repeat(np.arange(len(chunk)), counts)
-    keys = band_keys(signatures(owner, shingles, len(chunk), bands * band_rows), bands)
-    digests = np.zeros((2, len(chunk)), np.uint64)
-    np.add.at(digests[0], owner, shingles)
-    np.add.at(digests[1], owner, mix(shingles))
+    texts = utf8(chunk["text"])
+    sets = shingle_sets(texts, shingle_words)
+    owner = np.repeat(np.arange(len(chunk)), sets.counts)
+    keys = band_keys(signatures(owner, sets.hashes, len(chunk), bands * band_rows), bands)
     return {
-        "n_shingles": counts,
-        **dict(zip(_SET, digests.view(np.int64))),
+        "n_shingles": sets.counts,
+        "content": [sha256(b" ".join(text.lower().split())).digest() for text in texts],
         "bands": list_array(np.full(len(chunk), bands), keys.ravel().view(np.int64)),
     }
 
@@ -145,7 +151,7 @@ def _link_meetings(
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for ids, tile_texts in _tiles(batches):
-                one, other = _spanning_links(*shingle_sets(tile_texts, shingle_words), least)
+                one, other = _spanning_links(shingle_sets(tile_texts, shingle_words), least)
                 yield pa.record_batch([ids[one], ids[other]], schema)
 
         tiles = seated.repartition(*tile).sortWithinPartitions(*tile)
@@ -160,14 +166,11 @@ def _link_meetings(
     if large.isEmpty():
         return links
 
-    # Between blocks. Members of a meeting's largest component need not meet each other again.
+    # Between blocks. Members of a meeting's core need not meet each other again.
     roots = connected_components(links)
     large = join_lookup(large, roots.toDF("row_id", "root"), "row_id", "left")
-    large = store(large.withColumn("root", F.coalesce("root", "row_id")))
-    largest = large.groupBy("leader", "root").count().groupBy("leader")
-    largest = largest.agg(F.max(F.struct("count", "root"))["root"].alias("core"))
-    large = join_lookup(large, store(largest), "leader")
-    large = store(large.withColumn("in_core", F.col("root") == F.col("core")))
+    large = large.withColumns({"root": F.coalesce("root", "row_id"), "is_passive": F.lit(False)})
+    large = _with_cores(store(large), store)
     large = _within_reach(large, texts, shingle_words, least, store)
     large = store(_with_blocks(large, ["leader", "in_core"], store))
     sides = large.groupBy("leader").agg(
@@ -178,50 +181,73 @@ def _link_meetings(
     return roots.union(compare(large.select("leader", *ROW_KEY, F.inline(_tiles_between()))))
 
 
+def _with_cores(members: DataFrame, store: Store) -> DataFrame:
+    """Mark each meeting's largest component as ``in_core``, or its passive members if more."""
+    components = members.groupBy("leader", "root").agg(
+        F.count("*").alias("size"), F.count_if("is_passive").alias("passive")
+    )
+    largest = F.when(F.max("size") >= F.sum("passive"), F.max(F.struct("size", "root"))["root"])
+    cores = store(components.groupBy("leader").agg(largest.alias("core")))
+    in_core = F.coalesce(F.col("root") == F.col("core"), "is_passive")
+    return store(join_lookup(members, cores, "leader").withColumn("in_core", in_core).drop("core"))
+
+
 def _within_reach(
     members: DataFrame, texts: DataFrame, shingle_words: int, least: Fraction, store: Store
 ) -> DataFrame:
-    """The members, without those that are proven to have no link to another component.
+    """Replace the crowded meetings by smaller ones that can make all of their links.
 
-    A shingle is a member's own if no other component has it. Two members of different components
-    have at most the other shingles of one in common, and their union holds all of that one and the
-    partner's own. So each has ``room`` for only so many own shingles of a partner. Meetings with
-    just one block outside the core are cheaper to compare than to count, and stay whole.
+    With shingles ordered by rarity, two linked texts have a first one in common (Xiao et al.,
+    2008). Those ``before`` it are in the union but not shared, so each text has ``room`` there for
+    only so many of a partner's. A text that has no room for as many as its own is *passive*, and no
+    two such can be linked. Meetings with just one block outside the core stay as they are.
     """
     outside = members.where("NOT in_core").groupBy("leader").agg(_blocks_needed().alias("blocks"))
     crowded = store(outside.where("blocks > 1").select("leader"))
     if crowded.isEmpty():
         return members
-    crowd = store(join_lookup(members, crowded, "leader", "left_semi"))
-    seated = join_lookup(crowd.select(*ROW_KEY, "root").distinct(), texts, ROW_KEY)
-    crowd = join_lookup(crowd, _count_shared(store(seated), shingle_words, store), ROW_KEY)
-
-    size, shared = F.col("n_shingles"), F.col("n_shared")
-    room = F.call_function("div", shared * least.denominator, F.lit(least.numerator)) - size
-    crowd = store(crowd.withColumns({"own": size - shared, "room": room}).where("room >= 0"))
-    fewest = crowd.groupBy("leader").agg(
-        F.min("own").alias("of_all"),
-        F.min(F.when(~F.col("in_core"), F.col("own"))).alias("of_rest"),
-    )
-    needed = F.when(F.col("in_core"), F.col("of_rest")).otherwise(F.col("of_all"))
-    crowd = join_lookup(crowd, store(fewest), "leader").where(F.col("room") >= needed)
-    others = join_lookup(members, crowded, "leader", "left_anti")
-    return store(others.unionByName(crowd.select(*members.columns)))
+    crowd = join_lookup(members, crowded, "leader", "left_semi").select(*_MEMBER).distinct()
+    crowd = store(join_lookup(store(crowd), texts, ROW_KEY))
+    rare = store(_rarest_shingles(crowd, shingle_words, least, store))
+    fewest = store(rare.groupBy("shingle").agg(F.min("before").alias("fewest")))
+    rare = store(join_lookup(rare, fewest, "shingle").where("room >= fewest"))
+    leaders = rare.groupBy("shingle").agg(F.min("row_id").alias("leader"), _spans_components())
+    leaders = store(leaders.where("spans_components").select("shingle", "leader"))
+    is_passive = F.bool_and(F.col("room") < F.col("before")).alias("is_passive")
+    smaller = join_lookup(rare, leaders, "shingle").groupBy("leader", *_MEMBER).agg(is_passive)
+    others = join_lookup(members.drop("in_core"), crowded, "leader", "left_anti")
+    return _with_cores(store(others.unionByName(smaller).distinct()), store)
+
+
+def _rarest_shingles(
+    texts: DataFrame, shingle_words: int, least: Fraction, store: Store
+) -> DataFrame:
+    """The shingles that can be a text's first in common with one of another component."""
+
+    def list_shingles(chunk: pa.RecordBatch) -> dict:
+        sets = shingle_sets(utf8(chunk["text"]), shingle_words)
+        return {"shingles": list_array(sets.counts, sets.hashes.view(np.int64))}
 
+    listed = per_chunk(list_shingles, "shingles array<long>", "text")["shingles"]
+    sets = store(texts.select(*_MEMBER, listed.alias("shingles")))
+    shingles = sets.select(*_MEMBER, F.explode("shingles").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(F.count("*").alias("holders"), _spans_components())
+    shared = store(holders.where("spans_components").select("shingle", "holders"))
+    by_rarity = F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"]
+    ordered = join_lookup(shingles, shared, "shingle").groupBy(*_MEMBER).agg(by_rarity.alias("all"))
 
-def _count_shared(texts: DataFrame, shingle_words: int, store: Store) -> DataFrame:
-    """For each text that has any, how many of its shingles a text with another ``root`` has."""
+    # Shingles that no other component has are rarer than any of these.
+    size = F.col("n_shingles")
+    own = (size - F.size("all")).alias("own")
+    placed = ordered.select(*_MEMBER, own, F.posexplode("all").alias("place", "shingle"))
+    before = F.col("own") + F.col("place")
+    union = F.call_function("div", (size - before) * least.denominator, F.lit(least.numerator))
+    rare = placed.select(*_MEMBER, "shingle", before.alias("before"), (union - size).alias("room"))
+    return rare.where("room >= 0")
 
-    def explode(chunk: pa.RecordBatch) -> dict:
-        shingles, counts = shingle_sets(utf8(chunk["text"]), shingle_words)
-        owner = np.repeat(np.arange(len(chunk)), counts)
-        return {**row_columns(chunk, [*ROW_KEY, "root"], owner), "shingle": shingles.view(np.int64)}
 
-    shingles = map_chunks(texts, explode, "row_id long, row_hash long, root long, shingle long")
-    holders = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("several"))
-    shared = store(holders.where("several").select("shingle"))
-    found = join_lookup(shingles.drop("root"), shared, "shingle", "left_semi")
-    return store(found.groupBy(*ROW_KEY).agg(F.count("*").alias("n_shared")))
+def _spans_components() -> Column:
+    return (F.min("root") < F.max("root")).alias("spans_components")
 
 
 def _blocks_needed() -> Column:
@@ -262,11 +288,9 @@ def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list
         yield np.array(ids, np.int64), list(texts)
 
 
-def _spanning_links(
-    shingles: np.ndarray, counts: np.ndarray, least: Fraction
-) -> tuple[np.ndarray, np.ndarray]:
+def _spanning_links(sets: ShingleSets, least: Fraction) -> tuple[np.ndarray, np.ndarray]:
     """Each set that is similar to another, with the root that union-find gives it."""
-    common = _intersections(shingles, counts)
+    counts, common = sets.counts, _intersections(sets.numbers, sets.counts)
     union = counts[:, None] + counts - common
     similar = np.triu(common * least.denominator >= union * least.numerator, 1)
     parent = np.arange(len(counts))

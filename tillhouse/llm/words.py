@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -53,6 +54,11 @@ def run_starts(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def numbered(values: np.ndarray | pa.Array) -> np.ndarray:
+    """Each value's number among the different ones, in the order in which they first occur."""
+    return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
 def look_up(values: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions of the ``values`` that the sorted array ``known`` holds, and where in it."""
     if not len(known):
@@ -117,6 +123,13 @@ class Words:
         hashes[longer] = [xxhash.xxh3_64_intdigest(word) for word in self.spans(longer, longer + 1)]
         return hashes
 
+    def codes(self) -> np.ndarray:
+        """A number from 0 for each word, the same exactly for words with the same bytes."""
+        offsets = np.append(np.stack([self.starts, self.ends], axis=1), len(self.data))
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(self.data)]
+        words_and_gaps = pa.Array.from_buffers(pa.large_binary(), 2 * len(self), buffers)
+        return numbered(words_and_gaps.take(2 * np.arange(len(self))))
+
     def window_starts(self, size: int) -> np.ndarray:
         """The words at which ``size`` consecutive words of one text begin."""
         return ranges(self.first[:-1], np.maximum(self.counts - size + 1, 0))
