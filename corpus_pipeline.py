@@ -2,8 +2,15 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
 the last return the columns of ``docs``. ``sf_dir`` holds the tables ``documents``, ``labels`` and
-``benchmark``. Rows with a null or empty text, or without an id, pass every stage and end with no
-ids if they have no text. Repeated rows stay or go together, and an empty table stays empty.
+``benchmark``.
+
+Rows with a null or empty text pass every stage and end with no ids. Very long texts are judged and
+encoded whole. A row without an id takes no part in the two dedup stages, but goes if it is toxic or
+contaminated. Repeated rows stay or go together, further columns pass through to the last stage, and
+an empty table stays empty. Without labels of both kinds, no document counts as toxic.
+
+Each stage sees what the one before left. The line stage takes the unchanged lines out of a near
+copy, and what remains of it may be too unlike its original for the next stage to drop it.
 """
 
 from __future__ import annotations

@@ -190,7 +190,7 @@ def test_a_change_of_ten_invoices_skips_most_stored_rows(spark, tmp_path):
 
     # Deliberately corrupted: files that hold none of the invoices lose their first pages.
     changed = [f"F1-{number:04d}" for number in (*range(5), *range(5995, 6000))]
-    stored = [path for path in output.rglob("*.parquet") if path.parts[-3] in ("lines", "purchases")]
+    stored = [*output.glob("*/lines/*/*.parquet"), *output.glob("*/purchases/*/*.parquet")]
     spoilt = []
     for path in stored:
         if not set(pq.ParquetFile(path).read()["factura"].to_pylist()) & set(changed):

@@ -40,7 +40,7 @@ def assert_compact(table: Path, max_rows: int) -> None:
         assert {f"{MONTH}={row['received_at']:%Y-%m}" for row in rows} == {month.name}
         assert max(map(len, files)) <= max_rows
         assert len(files) <= math.ceil(2 * len(rows) / max_rows)
-        invoices = ([row["factura"] for row in file if row["factura"] is not None] for file in files)
+        invoices = ([r["factura"] for r in file if r["factura"] is not None] for file in files)
         keys = [[invoice.strip(" ").upper() for invoice in file] for file in invoices if file]
         assert all(file == sorted(file) for file in keys)
         ranges = sorted((file[0], file[-1]) for file in keys)

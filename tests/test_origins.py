@@ -6,7 +6,6 @@ import json
 import random
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_feeds import awkward_tables, file_rows, json_texts
@@ -57,13 +56,13 @@ def test_files_that_many_tasks_read_are_numbered_alike(spark, awkward_dir, tmp_p
 def odd_document(generator: random.Random) -> str:
     """Orders whose nested keys are repeated, misspelt or absent, and hold values of any type."""
     scalars = ["null", "true", "2", "-0", "2.0", "1e2", "2147483647", "-2147483649", "9" * 40]
-    scalars += ['"2"', '""', '" a "', '"n1"', r'"ñ\n\"\\"', '"[1]"', '"{}"']
+    scalars += ['"2"', '""', '" a "', '"n1"', r'"\u00f1\n\"\\"', '"[1]"', '"{}"']
 
     def value(depth: int) -> str:
         kind = generator.choice("sao" if depth else "s")
         if kind == "a":
             return f"[{', '.join(value(depth - 1) for _ in range(generator.randrange(4)))}]"
-        keys = ["Punto", "Piso", "piso", r"Piso"]
+        keys = ["Punto", "Piso", "piso", r"Pi\u0073o"]
         return members(keys, depth - 1) if kind == "o" else generator.choice(scalars)
 
     def members(keys: list[str], depth: int, *fixed: str) -> str:
@@ -86,7 +85,7 @@ def plain_nested_rows(path: str, text: str) -> list[tuple]:
     def string(value):
         return value if type(value) is str else None
 
-    orders, rows = json.loads(text.lstrip("﻿"), parse_int=Number, parse_float=Number), []
+    orders, rows = json.loads(text.lstrip("\ufeff"), parse_int=Number, parse_float=Number), []
     for number, order in enumerate(orders if isinstance(orders, list) else [orders], 1):
         invoice = order.get("Factura", order.get("factura"))
         invoice = None if invoice is None else str(invoice).strip(" ").upper()
@@ -97,7 +96,8 @@ def plain_nested_rows(path: str, text: str) -> list[tuple]:
             floor = pickup.get("Piso")
             is_plain = isinstance(floor, Number) and re.fullmatch(r"-?\d+", floor)
             floor = int(floor) if is_plain and -(2**31) <= int(floor) < 2**31 else None
-            rows.append((path, number, "recojo", 1, invoice, None, string(pickup.get("Punto")), floor))
+            point = string(pickup.get("Punto"))
+            rows.append((path, number, "recojo", 1, invoice, None, point, floor))
     return rows
 
 

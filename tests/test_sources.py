@@ -136,7 +136,7 @@ def test_ranges_of_a_one_line_document_may_start_inside_strings(spark, tmp_path)
     # Made up to mislead: notes that look like the borders between orders.
     bits = ['},{', '"},{"', "\\", "[", "]", "{{", "ñ🎁", '\\"', ",{"]
     notes = ["".join(generator.choices(bits, k=generator.choice([0, 5, 90]))) for _ in range(600)]
-    orders = [{"id": n, "items": [{"a": 1}, {"a": 2}], "note": note} for n, note in enumerate(notes)]
+    orders = [{"id": n, "items": [{"a": 1}] * 2, "note": note} for n, note in enumerate(notes)]
     text = json.dumps(orders, separators=(",", ":"), ensure_ascii=False)
     path = write(tmp_path / "minified.json", "\ufeff" + text)
 

@@ -121,6 +121,6 @@ def _mark_due(rows: DataFrame, expired: DataFrame, cutoff: Column) -> DataFrame:
 def _blanks(table: str) -> Mapping[str, Column | str | bool | None]:
     """What an erased row holds. Silver and gold get what cleaning makes of erased bronze."""
     if table == BRONZE:
-        code = F.col(_CUSTOMER).cast("string")
-        return {"cliente_code": code, "nombres": None, "apellidos": None, "nota": None, ERASED: True}
+        nulls = dict.fromkeys(("nombres", "apellidos", "nota"))
+        return {"cliente_code": F.col(_CUSTOMER).cast("string"), **nulls, ERASED: True}
     return {"tipo_documento": None, "num_documento": None, "nombre_cliente": "", ERASED: True}

@@ -62,7 +62,7 @@ class BucketedSilver:
         return union_feeds(self._fact(spread=False), self._fact(spread=True))
 
     def invoice_counts(self) -> DataFrame:
-        """Each invoice's ``bucket``, null if it lies apart, and its rows in each table and the fact.
+        """Each invoice's ``bucket``, null if it lies apart, and its rows in the tables and fact.
 
         The rows without an invoice are one group.
         """

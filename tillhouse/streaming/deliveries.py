@@ -67,7 +67,9 @@ class DeliverySessions:
         spark, label = self.streams.spark, f"batch{batch_id}"
         if self._table.has_version(label):
             return
-        clock = read_table(spark, self._state("clock", batch_id - 1)).first()[0] if batch_id else None
+        clock = None
+        if batch_id:
+            (clock,) = read_table(spark, self._state("clock", batch_id - 1)).first()
         late = lines.where(F.col("received_at") < self._watermark(clock))
         self.streams.store_batch(late, LATE_LINES, batch_id)
 
@@ -87,10 +89,11 @@ class DeliverySessions:
             self._table.patch(rows, changed.select(F.explode("replaces").alias(_KEY)), label)
 
     def _merge(self, new: DataFrame, known: list[DataFrame]) -> DataFrame:
-        """The deliveries, whether new lines ``changed`` them, and the known ones each ``replaces``."""
+        """Each delivery, whether new lines ``changed`` it, and the known ones it ``replaces``."""
         spans = union_feeds(new.withColumn(_KEY, F.lit(None).cast("string")), *known)
         totals = [F.sum(name).alias(name) for name in ("lines", "units")]
-        totals += [F.bool_or(F.isnull(_KEY)).alias("changed"), F.collect_list(_KEY).alias("replaces")]
+        totals.append(F.bool_or(F.isnull(_KEY)).alias("changed"))
+        totals.append(F.collect_list(_KEY).alias("replaces"))
         key = F.to_json(F.struct(*_GROUP, FIRST), _EXACT_TIME)
         return merge_spans(spans, _GROUP, self.gap, *totals).withColumn(_KEY, key)
 
