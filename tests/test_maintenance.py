@@ -203,8 +203,7 @@ def test_erasure_leaves_no_copy_and_a_second_one_changes_nothing(spark, people_d
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
     session.conf.set("spark.checkpoint.dir", str(tmp_path / "scratch"))
-    feeds, layers = Feeds(session, people_dir), ErasableLayers(session, f"{tmp_path}/erasable")
-    layers.store(feeds.raw_purchases, feeds.details, DEFAULT_AS_OF)
+    jobs.expired_customer_erasure(session, people_dir, str(tmp_path), cutoff="2023-01-01")
     march = files_under(tmp_path / "erasable" / GOLD / f"{MONTH}=2024-03")
 
     fact = jobs.expired_customer_erasure(session, people_dir, str(tmp_path))
@@ -259,6 +258,26 @@ def test_the_layers_equal_a_rebuild_from_erased_bronze(spread_spark, awkward_dir
         assert repr(rows_of(stored.select(*rebuilt.columns))) == repr(rows_of(rebuilt))
 
 
+def test_later_files_spare_who_came_back_and_restore_nothing(spark, tmp_path):
+    def order(invoice: str, customer: int, moment: datetime) -> dict:
+        person = {"cliente_code": f"{customer}-1", "nombres": "ana"}
+        return {"factura": invoice, "received_at": moment, **person}
+
+    def run(part: int, orders: list[dict], invoices: str, cutoff: str, **options) -> list[tuple]:
+        tables = {"store_purchases": orders, "purchase_details": [{"factura": i} for i in invoices]}
+        data_dir, output = write_feeds(tmp_path / "feeds", tables, part), f"{tmp_path}/tables"
+        fact = jobs.expired_customer_erasure(spark, data_dir, output, cutoff, **options)
+        return rows_of(fact.select("factura", "nombre_cliente", "erased"))
+
+    first = [order("A", 7, datetime(2024, 1, 1)), order("B", 8, datetime(2024, 7, 1))]
+    erased, kept = ("A", "", True), ("B", "Ana", False)
+    assert run(0, first, "ABC", "2024-06-16") == [erased, kept]
+    second = run(1, [order("C", 8, datetime(2025, 2, 1))], "AC", "2025-01-01")
+    assert second == [erased, erased, kept, *[("C", "Ana", False)] * 2]
+    with pytest.raises(ValueError, match="was begun with"):
+        run(2, [], "", "2025-01-01", as_of="2025-07-01")
+
+
 def test_a_copy_that_a_killed_write_left_is_reported(spark, people_dir, tmp_path):
     jobs.expired_customer_erasure(spark, people_dir, str(tmp_path), "2023-01-01")
     (tmp_path / "erasable" / GOLD / ".spark-staging-1").mkdir()

@@ -11,11 +11,10 @@ import logging
 import math
 from collections.abc import Mapping
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import union_feeds
+from tillhouse.operators.frames import small_table, union_feeds
 from tillhouse.sources.monthly_table import MONTH, MonthlyTable
 from tillhouse.sources.storage import create_marker, list_names
 
@@ -25,9 +24,9 @@ MAX_FILE_ROWS = 1_000_000
 
 # Only the last file of a task is not full, however unevenly the sampled ranges turn out.
 _FILES_PER_TASK = 4
-_SIZES = ("files_before", "bytes_before", "files_after", "bytes_after")
-_REPORT = pa.schema(
-    {MONTH: pa.string(), "compacted": pa.bool_(), **dict.fromkeys(_SIZES, pa.int64())}
+_REPORT = (
+    f"{MONTH} string, compacted boolean, "
+    "files_before long, bytes_before long, files_after long, bytes_after long"
 )
 
 
@@ -56,8 +55,8 @@ def compact(table: MonthlyTable, key: Column, max_file_rows: int = MAX_FILE_ROWS
     for month in sorted(before):
         figures = before[month].files, before[month].bytes, after[month].files, after[month].bytes
         log.info("%s had %d files of %d bytes, and has %d of %d", month, *figures)
-        report.append({MONTH: month, "compacted": month in sizes, **dict(zip(_SIZES, figures))})
-    return table.spark.createDataFrame(pa.Table.from_pylist(report, _REPORT))
+        report.append((month, month in sizes, *figures))
+    return small_table(table.spark, report, _REPORT)
 
 
 def _listing(table: MonthlyTable, max_file_rows: int) -> dict[str, Row]:

@@ -15,8 +15,8 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import local_time, month_text, require_date, require_moment
-from tillhouse.operators.frames import stamp_load_time
+from tillhouse.functions.dates import local_time, month_text, require_moment
+from tillhouse.operators.frames import stamp_load_time, union_feeds
 from tillhouse.operators.joins import join_lookup
 from tillhouse.plans.gold import fact_rows
 from tillhouse.plans.silver import clean_purchases, purchase_conversions
@@ -45,17 +45,29 @@ class ErasableLayers:
         """One of the ``TABLES``."""
         return MonthlyTable(self.spark, f"{self.root}/{name}")
 
-    def exist(self) -> bool:
-        """Whether all three have been stored."""
-        return all(self.table(name).exists() for name in TABLES)
-
-    def store(self, raw_purchases: DataFrame, details: DataFrame, as_of: date | str) -> None:
-        """Replace all three tables, each made from the stored one before it."""
-        as_of = require_date(as_of)
+    def stage_load(
+        self,
+        load: int,
+        raw_purchases: DataFrame,
+        new_details: DataFrame,
+        all_details: DataFrame,
+        as_of: date | str,
+    ) -> None:
+        """Prepare what new raw purchases and new cleaned lines add to each table.
+
+        New lines meet the earlier purchases as they are stored, so they bring no erased value back.
+        """
         bronze, silver, gold = map(self.table, TABLES)
-        bronze.create(raw_purchases.withColumn(ERASED, F.lit(False)))
-        silver.create(stamp_load_time(clean_purchases(bronze.read(), as_of, _CARRIED), LOAD_TIME))
-        gold.create(stamp_load_time(fact_rows(silver.read(), details, _CARRIED), LOAD_TIME))
+        raw = bronze.stage_load(raw_purchases.withColumn(ERASED, F.lit(False)), load)
+        cleaned = stamp_load_time(clean_purchases(raw, as_of, _CARRIED), LOAD_TIME)
+        of_new_purchases = fact_rows(silver.stage_load(cleaned, load), all_details, _CARRIED)
+        pairs = union_feeds(of_new_purchases, fact_rows(silver.read(), new_details, _CARRIED))
+        gold.stage_load(stamp_load_time(pairs, LOAD_TIME), load)
+
+    def reveal_load(self, load: int) -> None:
+        """Add a staged load to the tables. A repeat adds only what is still missing."""
+        for name in TABLES:
+            self.table(name).reveal_load(load)
 
     def erase(self, cutoff: datetime | date | str) -> None:
         """Erase the customers of whom nothing has arrived since ``cutoff``.

@@ -5,20 +5,22 @@ Run one again with the same ``output`` to finish a run that stopped, or to go on
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import Feeds
 from tillhouse.functions.dates import require_moment
-from tillhouse.functions.text import normalize_code
+from tillhouse.functions.text import decode_uri, normalize_code
 from tillhouse.incremental.deliveries import Deliveries
 from tillhouse.maintenance.compaction import MAX_FILE_ROWS, compact
 from tillhouse.maintenance.erasure import ERASED, GOLD, ErasableLayers
 from tillhouse.schema import DEFAULT_AS_OF, FACT_COLUMNS, INVOICE
 from tillhouse.sources.monthly_table import MONTH, MonthlyTable
-from tillhouse.sources.storage import output_folder, overwrite_table
+from tillhouse.sources.storage import output_folder, overwrite_table, pin_settings
 
 
 def compact_details(
@@ -35,22 +37,13 @@ def compact_details(
     """
     root = output_folder(spark, output)
     table = MonthlyTable(spark, f"{root}/stored_details")
-    _load_daily_files(Feeds(spark, data_dir), table, f"{root}/stored_details_files")
+    files = Deliveries(Feeds(spark, data_dir), ["purchase_details"], f"{root}/stored_details_files")
+    stage = partial(table.stage_load, files.new.raw_details, files.run, by_day=True)
+    _load_once(files, stage, table.reveal_load)
     report = compact(table, normalize_code(F.col(INVOICE)), max_file_rows)
-    overwrite_table(report.coalesce(1), f"{root}/compaction_report")
-    return table.read(data_file="file_path").drop(MONTH)
-
-
-def _load_daily_files(feeds: Feeds, table: MonthlyTable, ledger: str) -> None:
-    """A load counts once the ledger has its files. The next run reveals what a broken one hid."""
-    deliveries = Deliveries(feeds, ["purchase_details"], ledger)
-    if not table.exists():
-        table.create(feeds.raw_details.limit(0))
-    table.reveal_load(deliveries.run - 1)
-    if deliveries.has("purchase_details"):
-        table.stage_load(deliveries.new.raw_details, deliveries.run)
-        deliveries.record()
-        table.reveal_load(deliveries.run)
+    overwrite_table(report, f"{root}/compaction_report")
+    stored = table.read(data_file="file_path").drop(MONTH)
+    return stored.withColumn("data_file", decode_uri("data_file"))
 
 
 def expired_customer_erasure(
@@ -62,13 +55,25 @@ def expired_customer_erasure(
 ) -> DataFrame:
     """Erase the names and documents of customers inactive since the cutoff from all three layers.
 
-    Only the first run reads the feeds, so that no later one brings erased values back. Returns the
-    stored fact, with ``erased`` on the rows whose purchase has expired.
+    The rows of new feed files are loaded first, so a customer who has come back is spared. No
+    purchase is loaded twice, so no erased value returns. Later runs must keep ``as_of``. Returns
+    the stored fact, with ``erased`` on the rows whose purchase has expired.
     """
-    cutoff = require_moment(cutoff)
+    feeds, cutoff = Feeds(spark, data_dir, as_of), require_moment(cutoff)
     layers = ErasableLayers(spark, f"{output_folder(spark, output)}/erasable")
-    if not layers.exist():
-        feeds = Feeds(spark, data_dir, as_of)
-        layers.store(feeds.raw_purchases, feeds.details, feeds.as_of)
+    pin_settings(spark, layers.root, as_of=feeds.as_of)
+    names = ("store_purchases", "online_purchases", "purchase_details")
+    files = Deliveries(feeds, names, f"{layers.root}/loaded_files")
+    rows = files.new.raw_purchases, files.new.details, feeds.details
+    _load_once(files, partial(layers.stage_load, files.run, *rows, as_of), layers.reveal_load)
     layers.erase(cutoff)
     return layers.table(GOLD).read().select(*FACT_COLUMNS, ERASED)
+
+
+def _load_once(files: Deliveries, stage: Callable, reveal: Callable[[int], None]) -> None:
+    """A load counts once the ledger has its files. The next run reveals what a broken one hid."""
+    reveal(files.run - 1)
+    if files.new.files:
+        stage()
+        files.record()
+        reveal(files.run)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillhouse.functions.names import camel_name, column_named, spaced_name
 from tillhouse.functions.text import decode_uri
@@ -105,3 +108,10 @@ def evaluate_once(df: DataFrame, **columns: Column) -> DataFrame:
 def one_row_each(spark: SparkSession, name: str, values: Sequence) -> DataFrame:
     """A column of literal values, to give groups without any data a row in a report."""
     return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(values))).alias(name))
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """A few rows of the driver, such as a report, in one partition that needs no Python worker."""
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return spark.createDataFrame(table, ddl).coalesce(1)

@@ -15,8 +15,6 @@ fails rather than miss rows, and other tools should not read while the journal i
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -59,11 +57,8 @@ class MonthlyTable:
 
     def create(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. The schema is kept too, as an empty table has no files."""
-        rows, draft = _with_month(rows), f"{self.path}/_{uuid.uuid4().hex}"
-        with storage.freeing_shuffles(self.spark):
-            storage.overwrite_table(rows, self.path, [MONTH])
-        storage.create_file(self.spark, draft, rows.schema.json().encode())
-        storage.rename_file(self.spark, draft, "_schema.json")
+        stored = storage.overwrite_table(_with_month(rows), self.path, [MONTH])
+        storage.write_note(self.spark, f"{self.path}/_schema.json", stored.schema.jsonValue())
 
     def read(self, **file_facts: str) -> DataFrame:
         """All rows with their ``MONTH``, and any fields of ``_metadata`` under the given names."""
@@ -80,17 +75,24 @@ class MonthlyTable:
         month = F.regexp_extract("path", f"{MONTH}=([^/]*)/[^/]*$", 1).alias(MONTH)
         return listing.select(month, F.substring_index("path", "/", -1).alias("name"), "length")
 
-    def stage_load(self, rows: DataFrame, load: int) -> None:
-        """Write new rows out of sight, in files of one day each. A repeat replaces them."""
-        by_day = _with_month(rows).withColumn("received_on", F.to_date("received_at"))
-        storage.overwrite_table(by_day, f"{self.path}/_loads/{load}", [MONTH, "received_on"])
+    def stage_load(self, rows: DataFrame, load: int, by_day: bool = False) -> DataFrame:
+        """Write new rows out of sight, if need be in files of one day each, and return them.
+
+        A repeat replaces them. The first load also creates the table.
+        """
+        if not self.exists():
+            self.create(rows.limit(0))
+        days = {"received_on": F.to_date("received_at")} if by_day else {}
+        rows, staged = _with_month(rows).withColumns(days), f"{self.path}/_loads/{load}"
+        with storage.freeing_shuffles(self.spark):
+            return storage.overwrite_table(rows, staged, [MONTH, *days]).drop(*days)
 
     def reveal_load(self, load: int) -> None:
         """Move a staged load's files into their months. A repeat moves those that are left."""
         self.recover()
         staged = f"{self.path}/_loads/{load}"
         for folder in (f"{MONTH}={month}" for month in self._months_in(staged)):
-            files = f"{storage.literal_path(staged)}/{folder}/*/*.parquet"
+            files = f"{storage.literal_path(staged)}/{folder}/{{*.parquet,*/*.parquet}}"
             storage.move_files(self.spark, files, f"{self.path}/{folder}")
 
     def rewrites(self) -> int:
@@ -166,8 +168,7 @@ class MonthlyTable:
         return [month for column, _, month in pairs if column == MONTH]
 
     def _schema(self) -> StructType:
-        text = storage.read_file(self.spark, f"{self.path}/_schema.json")
-        return StructType.fromJson(json.loads(text))
+        return StructType.fromJson(storage.read_note(self.spark, f"{self.path}/_schema.json"))
 
     def _scan(self, folder: str) -> DataFrame:
         return storage.read_table(self.spark, folder, self._schema())

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 import tempfile
 import uuid
@@ -178,16 +179,36 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
-def read_file(spark: SparkSession, path: str) -> bytes:
-    """The content of a small file."""
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Create a small JSON file, under another name first so that nobody reads half of it."""
+    folder, _, name = path.rpartition("/")
+    draft = f"{folder}/_{uuid.uuid4().hex}"
+    create_file(spark, draft, json.dumps(note).encode())
+    rename_file(spark, draft, name)
+
+
+def read_note(spark: SparkSession, path: str) -> dict | None:
+    """What ``write_note`` wrote, or None if it has not."""
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes())
+        return json.loads(bytes(stream.readAllBytes()))
     finally:
         stream.close()
 
 
+def pin_settings(spark: SparkSession, folder: str, **settings: object) -> None:
+    """Note the settings with which a folder's tables were begun, and refuse others later."""
+    path, given = f"{folder}/_settings.json", {name: str(value) for name, value in settings.items()}
+    pinned = read_note(spark, path)
+    if pinned is None:
+        write_note(spark, path, given)
+    elif pinned != given:
+        raise ValueError(f"{folder} was begun with {pinned} and cannot go on with {given}")
+
+
 def move_files(spark: SparkSession, pattern: str, folder: str) -> None:
     """Move the files that match a pattern into a folder, each named after its old folder too."""
     file_system, target = _locate(spark, folder)
