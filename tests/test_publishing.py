@@ -106,7 +106,11 @@ def test_buckets_join_without_a_shuffle_and_large_invoices_lie_apart(
         counts = jobs.bucketed_silver_tables(
             spread_spark, data_dir, str(tmp_path), buckets=buckets, prefix="shop"
         )
-    tables = BucketedSilver(spread_spark, "shop")
+    rows, tables = counts.collect(), BucketedSilver(spread_spark, str(tmp_path), "shop")
+    # As in a later session without a metastore, which has only the files.
+    spread_spark.sql("DROP TABLE shop_purchases")
+    spread_spark.sql("DROP TABLE shop_details")
+    tables.attach()
     for name in ("purchases", "details"):
         stored = spread_spark.table(f"shop_{name}").drop(SPREAD, LOAD_TIME)
         assert_matches_sql(stored, statement(f"silver_{name}"), sample_dir)
@@ -122,13 +126,24 @@ def test_buckets_join_without_a_shuffle_and_large_invoices_lie_apart(
         for invoice in pq.ParquetFile(path).read()["factura"].to_pylist():
             buckets[invoice].add(None if path.parent.name == f"{SPREAD}=true" else bucket)
             files[invoice].add(path)
-    rows = counts.collect()
     assert {row.factura: {row.bucket} for row in rows} == buckets
     assert {row.factura for row in rows if row.bucket is None} == {None, "F000-0000000"}
     assert len(files["F000-0000000"]) > 4
     assert max(Counter(row.bucket for row in rows).values()) < 1.2 * len(rows) / 3
 
 
+def test_tables_of_two_publications_are_not_joined(spark, empty_dir, tmp_path, monkeypatch):
+    def save_one(self, layout, large, name, rows, save=BucketedSilver._save):
+        (save if name == "purchases" else crash)(self, layout, large, name, rows)
+
+    jobs.bucketed_silver_tables(spark, empty_dir, str(tmp_path), prefix="halved")
+    monkeypatch.setattr(BucketedSilver, "_save", save_one)
+    with pytest.raises(OSError):
+        jobs.bucketed_silver_tables(spark, empty_dir, str(tmp_path), prefix="halved")
+    with pytest.raises(RuntimeError, match="do not belong together"):
+        BucketedSilver(spark, str(tmp_path), "halved").fact()
+
+
 @pytest.mark.parametrize(
     "counts, limit, broken",
     [((0, 0), 1, ["empty"]), ((100, 29), 0.29, []), ((100, 6), 0.05, ["null_invoices"])],

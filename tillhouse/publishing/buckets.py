@@ -9,6 +9,7 @@ in a partition of their own, written by all tasks, and are joined with salts.
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,6 +21,7 @@ from tillhouse.operators.frequent import frequent_values
 from tillhouse.plans.gold import fact_rows
 from tillhouse.schema import FACT_COLUMNS, INVOICE
 from tillhouse.session import run_together, shuffle_partitions
+from tillhouse.sources.storage import read_note, write_note
 
 BUCKETS = 32
 # The partition column that is true for the rows that lie apart, in both tables alike.
@@ -28,37 +30,53 @@ SPREAD = "spread"
 SPREAD_SHARE = 0.01
 
 _SHARE_ERROR = 0.001
+_SIDES = ("purchases", "details")
 
 
 @dataclass(frozen=True)
 class BucketedSilver:
-    """The catalog tables ``<prefix>_purchases`` and ``<prefix>_details``."""
+    """The catalog tables ``<prefix>_purchases`` and ``<prefix>_details``, stored under ``root``."""
 
     spark: SparkSession
+    root: str
     prefix: str
 
-    def publish(
-        self, purchases: DataFrame, details: DataFrame, root: str, buckets: int = BUCKETS
-    ) -> None:
-        """Replace both tables, with their files under ``root``. Readers should wait for the end."""
+    def publish(self, purchases: DataFrame, details: DataFrame, buckets: int = BUCKETS) -> None:
+        """Replace both tables. Readers should wait for the end."""
         if buckets < 1:
             raise ValueError(f"expected at least one bucket, got {buckets}")
-        save = partial(self._save, root, buckets, _large_invoices(purchases, details))
+        layout = {"publication": uuid.uuid4().hex, "buckets": buckets}
+        save = partial(self._save, layout, _large_invoices(purchases, details))
         run_together(
             self.spark, partial(save, "purchases", purchases), partial(save, "details", details)
         )
 
+    def attach(self) -> None:
+        """Name the published tables in a session whose catalog does not know them."""
+        buckets = self.check()
+        for name in _SIDES:
+            self.spark.sql(
+                f"CREATE TABLE IDENTIFIER(?) ({self._note(name)['columns']}) USING parquet"
+                f" PARTITIONED BY ({SPREAD}) CLUSTERED BY ({INVOICE}) SORTED BY ({INVOICE})"
+                f" INTO {buckets} BUCKETS OPTIONS (path ?)",
+                [self._table(name), self._folder(name)],
+            )
+            self.spark.catalog.recoverPartitions(self._table(name))
+
+    def check(self) -> int:
+        """Fail unless one publication has completed both tables; return its number of buckets."""
+        one, other = (self._note(name).get("layout") for name in _SIDES)
+        if not one or one != other:
+            raise RuntimeError(f"the {self.prefix} tables do not belong together; publish again")
+        return one["buckets"]
+
     def read(self, name: str, spread: bool) -> DataFrame:
         """Of ``purchases`` or ``details``, the rows that lie apart or those in their buckets."""
-        return self.spark.table(f"{self.prefix}_{name}").where(F.col(SPREAD) == spread)
-
-    def buckets(self) -> int:
-        """Into how many buckets the catalog says that the tables are divided."""
-        described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", [f"{self.prefix}_purchases"])
-        return int(described.where("col_name = 'Num Buckets'").first().data_type)
+        return self.spark.table(self._table(name)).where(F.col(SPREAD) == spread)
 
     def fact(self) -> DataFrame:
         """The rows of the gold fact. Only those of large invoices are redistributed."""
+        self.check()
         return union_feeds(self._fact(spread=False), self._fact(spread=True))
 
     def invoice_counts(self) -> DataFrame:
@@ -78,7 +96,7 @@ class BucketedSilver:
         names = ["purchases", "lines", "fact_rows"]
         purchases, lines, pairs = counts(spread=False)
         ordinary = purchases.join(pairs.hint("merge"), INVOICE, "left").join(lines, INVOICE, "full")
-        ordinary = ordinary.withColumn("bucket", F.pmod(F.hash(INVOICE), F.lit(self.buckets())))
+        ordinary = ordinary.withColumn("bucket", F.pmod(F.hash(INVOICE), F.lit(self.check())))
         apart = union_feeds(*counts(spread=True)).groupBy(INVOICE).sum(*names).toDF(INVOICE, *names)
         return union_feeds(ordinary, apart).fillna(0, names).select(INVOICE, "bucket", *names)
 
@@ -88,17 +106,28 @@ class BucketedSilver:
             return fact_rows(purchases, details)
         return purchases.join(details.hint("merge"), INVOICE).select(*FACT_COLUMNS)
 
-    def _save(self, root: str, buckets: int, large: list[str], name: str, rows: DataFrame) -> None:
+    def _save(self, layout: dict, large: list[str], name: str, rows: DataFrame) -> None:
         # With a multiple of the buckets as tasks, each task gets ordinary rows of just one bucket.
+        buckets, invoice = layout["buckets"], F.col(INVOICE)
         tasks = buckets * math.ceil(shuffle_partitions(self.spark) / buckets)
-        invoice, table = F.col(INVOICE), f"{self.prefix}_{name}"
         salt = F.hash(F.spark_partition_id(), *rows.columns).cast("string")
         rows = rows.withColumn(SPREAD, invoice.isNull() | invoice.isin(large))
         routed = rows.withColumn("_route", F.when(F.col(SPREAD), salt).otherwise(invoice))
         writer = routed.repartition(tasks, "_route").drop("_route").write.partitionBy(SPREAD)
         writer = writer.bucketBy(buckets, INVOICE).sortBy(INVOICE)
-        writer = writer.options(path=f"{root}/{table}", partitionOverwriteMode="static")
-        writer.saveAsTable(table, "parquet", "overwrite")
+        writer = writer.options(path=self._folder(name), partitionOverwriteMode="static")
+        writer.saveAsTable(self._table(name), "parquet", "overwrite")
+        note = {"layout": layout, "columns": rows.schema.toNullable().toDDL()}
+        write_note(self.spark, f"{self._folder(name)}/_layout.json", note)
+
+    def _note(self, name: str) -> dict:
+        return read_note(self.spark, f"{self._folder(name)}/_layout.json") or {}
+
+    def _table(self, name: str) -> str:
+        return f"{self.prefix}_{name}"
+
+    def _folder(self, name: str) -> str:
+        return f"{self.root}/{self._table(name)}"
 
 
 def _large_invoices(*tables: DataFrame) -> list[str]:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.feeds import Feeds
 from tillhouse.functions.dates import local_time, require_moment
-from tillhouse.operators.frames import row_counts
+from tillhouse.operators.frames import row_counts, small_table
 from tillhouse.plans.refresh import TABLES
 from tillhouse.plans.silver import silver_details, silver_purchases
 from tillhouse.publishing.buckets import BUCKETS, BucketedSilver
@@ -69,9 +69,10 @@ def bucketed_silver_tables(
     They are ``<prefix>_purchases`` and ``<prefix>_details`` in the session's catalog. Returns each
     invoice's bucket, and its rows in both tables and in their join.
     """
-    feeds, tables = Feeds(spark, data_dir, as_of), BucketedSilver(spark, prefix)
+    feeds = Feeds(spark, data_dir, as_of)
+    tables = BucketedSilver(spark, output_folder(spark, output), prefix)
     silver = silver_purchases(feeds.raw_purchases, as_of), silver_details(feeds.raw_details)
-    tables.publish(*silver, output_folder(spark, output), buckets)
+    tables.publish(*silver, buckets)
     return tables.invoice_counts()
 
 
@@ -102,4 +103,4 @@ def audited_publication(
             (attempt.number, name, *attempt.counts[name], attempt.passed, *visible[name])
             for name in TABLES
         ]
-    return spark.createDataFrame(report, _ATTEMPTS)
+    return small_table(spark, report, _ATTEMPTS)

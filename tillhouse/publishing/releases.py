@@ -13,10 +13,10 @@ from dataclasses import dataclass
 from datetime import date
 from fractions import Fraction
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import require_date
+from tillhouse.operators.frames import small_table
 from tillhouse.plans.counting import CountingWriter, TableCounts
 from tillhouse.plans.refresh import TABLES, RawInputs, run_pipeline
 from tillhouse.sources.storage import (
@@ -107,12 +107,9 @@ class Releases:
         return Release(self.spark, attempt, f"{self.root}/attempts/{attempt:010d}")
 
     def _store_audit(self, attempt: Attempt) -> None:
-        rows = [
-            {"table_name": name, **attempt.counts[name]._asdict(), "broken_rules": rules}
-            for name, rules in attempt.broken_rules.items()
-        ]
-        audit = self.spark.createDataFrame(pa.Table.from_pylist(rows), _AUDIT)
-        overwrite_table(audit.coalesce(1), f"{self.root}/audits/attempt={attempt.number}")
+        rows = ((name, *attempt.counts[name], attempt.broken_rules[name]) for name in TABLES)
+        audit = small_table(self.spark, rows, _AUDIT)
+        overwrite_table(audit, f"{self.root}/audits/attempt={attempt.number}")
 
 
 def broken_rules(counts: TableCounts, max_null_share: float) -> list[str]:
