@@ -75,3 +75,5 @@ def test_the_order_of_batches_does_not_matter(spread_spark, awkward_dir, tmp_pat
     assert_matches_sql(result, expected, awkward_dir)
     assert bool(rows_of(streams.read(LATE_LINES))) == newest_first
     assert DeliverySessions(streams).open_after(2).count() < result.count() / 10
+    with pytest.raises(ValueError, match="was begun with"):
+        jobs.stream_delivery_sessions(spread_spark, str(tmp_path), streams.root, gap_hours=6)

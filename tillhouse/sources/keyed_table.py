@@ -14,7 +14,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_feeds
@@ -48,9 +48,12 @@ class KeyedTable:
         """Whether a write with this label has been completed, so that a replay can skip it."""
         return any(version.endswith(f"-{label}") for version in self._versions())
 
-    def read(self) -> DataFrame:
-        """The rows of the last complete version."""
-        return self._resolve(*self._scans())
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The rows of the last complete version. ``where`` filters the snapshot at its scan."""
+        snapshot, patches, count = self._scans()
+        if where is None:
+            return self._resolve(snapshot, patches, count)
+        return self._resolve(snapshot.where(where), patches, count).where(where)
 
     def read_near(self, wanted: DataFrame, store: Store) -> DataFrame:
         """The current rows of all keys in ``wanted``, and of a large table few or no others."""

@@ -21,20 +21,20 @@ from tillhouse.operators.frames import union_feeds
 from tillhouse.operators.sessions import FIRST, LAST, merge_spans, time_spans
 from tillhouse.schema import INVOICE, SOURCE_FILE
 from tillhouse.sources.keyed_table import KeyedTable
-from tillhouse.sources.storage import overwrite_table, read_table, scratch_tables
+from tillhouse.sources.storage import overwrite_table, pin_settings, read_table, scratch_tables
 from tillhouse.streaming.runtime import Streams, near_invoices_of
 
 LATE_LINES = "late_lines"
 DELIVERY_COLUMNS = (SOURCE_FILE, INVOICE, FIRST, LAST, "lines", "units")
 
-_GROUP = (SOURCE_FILE, INVOICE)
+_GROUP = (INVOICE, SOURCE_FILE)
 _KEY = "delivery_key"
 _EXACT_TIME = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
 class DeliverySessions:
-    """A line more than ``gap`` after the one before starts a delivery. Keep both spans fixed."""
+    """A line more than ``gap`` after the one before starts a new delivery."""
 
     streams: Streams
     gap: timedelta = timedelta(hours=6)
@@ -44,6 +44,8 @@ class DeliverySessions:
         """Follow a stream of cleaned lines that have their file's name and ``received_at``."""
         if min(self.gap, self.lateness) < timedelta(0):
             raise ValueError("neither the gap nor the lateness may be negative")
+        state = self.streams.path("delivery_state")
+        pin_settings(self.streams.spark, state, gap=self.gap, lateness=self.lateness)
         return self.streams.on_batches(details, "deliveries", self._apply)
 
     def read(self) -> DataFrame:
@@ -56,7 +58,8 @@ class DeliverySessions:
 
     @property
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.streams.spark, self.streams.path("deliveries"), _KEY)
+        path = self.streams.path("deliveries")
+        return KeyedTable(self.streams.spark, path, _KEY, in_key_order=True)
 
     def _state(self, part: str, batch_id: int) -> str:
         """Batches take turns in two folders, as a replay needs only the state before it."""
@@ -85,8 +88,8 @@ class DeliverySessions:
             overwrite_table(still_open, self._state("open", batch_id))
 
             changed = merged.where("changed")
-            rows = changed.select(_KEY, *DELIVERY_COLUMNS).sortWithinPartitions(INVOICE)
-            self._table.patch(rows, changed.select(F.explode("replaces").alias(_KEY)), label)
+            replaced = changed.select(F.explode("replaces").alias(_KEY))
+            self._table.patch(changed.select(_KEY, *DELIVERY_COLUMNS), replaced, label)
 
     def _merge(self, new: DataFrame, known: list[DataFrame]) -> DataFrame:
         """Each delivery, whether new lines ``changed`` it, and the known ones it ``replaces``."""
@@ -100,10 +103,8 @@ class DeliverySessions:
     def _reopened(self, new: DataFrame, clock: datetime | None) -> DataFrame:
         """The closed deliveries of the groups with late lines. Parquet skips most others."""
         late = new.where(F.col(FIRST) < self._watermark(clock))
-        closed = self._table.read().where(~self._is_open(clock))
-        if late.isEmpty():
-            return closed.limit(0)
-        closed = closed.where(near_invoices_of(late) | F.isnull(INVOICE))
+        near = F.lit(False) if late.isEmpty() else near_invoices_of(late) | F.isnull(INVOICE)
+        closed = self._table.read(where=near & ~self._is_open(clock))
         groups = late.select(*_GROUP).distinct()
         same_group = [closed[name].eqNullSafe(groups[name]) for name in _GROUP]
         return closed.join(groups, same_group, "left_semi")
