@@ -47,8 +47,8 @@ def frequent_pairs(baskets: Baskets, block_size: int = BLOCK_SIZE) -> DataFrame:
     """
     sizes = baskets.entries.groupBy("basket").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > block_size))
-    sized = join_lookup(baskets.entries, large, "basket", "left")
-    in_small, in_large = sized.where("size IS NULL"), sized.where("size IS NOT NULL")
+    in_small = join_lookup(baskets.entries, large, "basket", "left_anti")
+    in_large = materialize(join_lookup(baskets.entries, large, "basket"))
 
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     held = materialize(
