@@ -53,6 +53,24 @@ def test_languages_of_held_out_documents(spark, sample_dir):
     assert np.mean([row.lang == row.lang_pred for row in rows]) >= 0.97
 
 
+def test_the_language_job_equals_plain_profiles(spark, sample_dir):
+    docs = jobs.load(spark, sample_dir, "documents").collect()
+    known = [row for row in docs if row.lang and zlib.crc32(b"%d" % row.doc_id) % 4 != 2]
+    profiles = {
+        lang: plain_profile([row.text for row in known if row.lang == lang], 500)
+        for lang in sorted({row.lang for row in known})
+    }
+    found = {row.doc_id: row[2:] for row in jobs.document_languages(spark, sample_dir).collect()}
+    for row in docs:
+        own = plain_profile([row.text], 500)
+        scores = {} if own else {"und": 0.0}
+        for lang, theirs in profiles.items() if own else ():
+            distance = sum(abs(rank - theirs[g]) if g in theirs else 500 for g, rank in own.items())
+            scores[lang] = 1 - distance / (500 * len(own))
+        best = max(scores, key=scores.get)
+        assert found[row.doc_id] == (best, pytest.approx(scores[best]))
+
+
 def plain_segments(scores: list[int], offset: int = 0) -> list[tuple]:
     """The best segment that has no shorter one as good inside, and then those on either side."""
     spans = [(a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
