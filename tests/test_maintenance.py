@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from tests.awkward_feeds import awkward_tables
 from tests.support import assert_matches_sql, crash, files_under, frame, rows_of, write_feeds
 from tillhouse.feeds import Feeds
+from tillhouse.functions.text import normalize_code
 from tillhouse.incremental.deliveries import Deliveries
 from tillhouse.maintenance import compaction, jobs
 from tillhouse.maintenance.erasure import BRONZE, GOLD, SILVER, TABLES, ErasableLayers
+from tillhouse.maintenance.file_ranges import FileRanges
 from tillhouse.plain_sql import statement
 from tillhouse.plans.gold import fact_rows
 from tillhouse.plans.silver import clean_purchases
@@ -47,6 +49,11 @@ def assert_compact(table: Path, max_rows: int) -> None:
         assert all(one[1] <= other[0] for one, other in pairwise(ranges))
 
 
+def row_files(table: Path) -> list[Path]:
+    """All files with rows of a table, hidden ones too."""
+    return [path for path in table.rglob("*.parquet") if "_index" not in path.parts]
+
+
 def assert_holds_the_feed(spark, output: Path, data_dir: str) -> None:
     stored = MonthlyTable(spark, f"{output}/stored_details").read().drop(MONTH)
     assert_matches_sql(stored, statement("compact_details"), data_dir)
@@ -79,14 +86,14 @@ def test_files_are_bounded_clustered_and_reported(spread_spark, awkward_dir, tmp
     assert_holds_the_feed(spread_spark, tmp_path, awkward_dir)
     assert_compact(table, FILE_ROWS)
 
-    on_disk = {f"file:{path}": pq.read_metadata(path).num_rows for path in table.rglob("*.parquet")}
+    on_disk = {f"file:{path}": pq.read_metadata(path).num_rows for path in row_files(table)}
     assert Counter(row.data_file for row in result.collect()) == on_disk
     hot = result.where("factura = 'F0-0' AND month(received_at) = 3")
     assert hot.select("data_file").distinct().count() >= hot.count() / FILE_ROWS > 4
     report = spread_spark.read.parquet(f"{tmp_path}/compaction_report").toPandas()
     days = {row["received_at"].date() for row in result.collect()}
     assert (report.files_before.sum(), report.files_after.sum()) == (len(days), len(on_disk))
-    assert report.bytes_after.sum() == sum(path.stat().st_size for path in table.rglob("*.parquet"))
+    assert report.bytes_after.sum() == sum(path.stat().st_size for path in row_files(table))
 
 
 def test_a_rerun_opens_only_the_months_with_new_files(spark, tmp_path):
@@ -110,13 +117,33 @@ def test_a_rerun_opens_only_the_months_with_new_files(spark, tmp_path):
     assert files_under(output)[january] == first_run[january]
 
 
+def test_a_search_opens_one_compact_file_and_those_loaded_since(spark, tmp_path):
+    def lines(*invoices: str):
+        rows = ((invoice, datetime(2025, 1, 1)) for invoice in invoices)
+        return frame(spark, rows, "factura string, received_at timestamp_ntz")
+
+    table, key = MonthlyTable(spark, str(tmp_path)), normalize_code(F.col("factura"))
+    table.create(lines(*(f"{spelt}{n:02d}" for n in range(50) for spelt in ("F", " f"))))
+    assert FileRanges(table, key).rows_with(["F30"]).count() == 2
+    compaction.compact(table, key, FILE_ROWS)
+    # Deliberately corrupted: every file that lacks the invoice.
+    files = {p: pq.ParquetFile(p).read()["factura"] for p in tmp_path.glob(f"{MONTH}=*/*.parquet")}
+    others = [path for path, invoices in files.items() if "F30" not in invoices.to_pylist()]
+    for path in others:
+        path.write_bytes(b"x" * path.stat().st_size)
+    table.stage_load(lines("f30 ", "F31"), 0)
+    table.reveal_load(0)
+    found = FileRanges(table, key).rows_with(["F30", "G1"]).select("factura")
+    assert len(others) == 3 and rows_of(found) == [(" f30",), ("F30",), ("f30 ",)]
+
+
 def test_copies_of_one_row_are_cut_into_ranges_too(spark, tmp_path):
     table = MonthlyTable(spark, str(tmp_path))
     rows = [("F0", datetime(2025, 1, 1))] * 600 + [(None, datetime(2025, 1, 2))] * 200
     table.create(frame(spark, rows, "factura string, received_at timestamp_ntz"))
     compaction.compact(table, F.col("factura"), FILE_ROWS)
     assert_compact(tmp_path, FILE_ROWS)
-    assert len({path.name[:10] for path in tmp_path.rglob("*.parquet")}) >= 800 / FILE_ROWS
+    assert len({path.name[:10] for path in row_files(tmp_path)}) >= 800 / FILE_ROWS
     assert Counter(row[:2] for row in table.read().collect()) == Counter(rows)
 
 
@@ -143,7 +170,7 @@ def test_a_broken_compaction_leaves_every_row_once(spark, tmp_path, monkeypatch,
     jobs.compact_details(spark, data_dir, str(output), 100)
     assert_holds_the_feed(spark, output, data_dir)
     assert_compact(output / "stored_details", 100)
-    files = (output / "stored_details").rglob("*.parquet")
+    files = row_files(output / "stored_details")
     assert sum(pq.read_metadata(path).num_rows for path in files) == 400
 
 

@@ -1,8 +1,8 @@
 """Merging a table's small files into few large ones, each with a range of keys of its own.
 
 A month is *compact* if no file has more than the allowed rows, the files are on average at least
-half full, and two files share at most the key with which one ends and the other begins. A reader
-who looks for a key then needs one file of the month, unless the key fills several.
+half full, and two files share at most the key with which one ends and the other begins. To find a
+key, ``FileRanges`` then opens one file of the month, unless the key fills several.
 """
 
 from __future__ import annotations
@@ -14,9 +14,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tillhouse.maintenance.file_ranges import FileRanges
 from tillhouse.operators.frames import small_table, union_feeds
 from tillhouse.sources.monthly_table import MONTH, MonthlyTable
-from tillhouse.sources.storage import create_marker, list_names
 
 log = logging.getLogger(__name__)
 
@@ -39,18 +39,15 @@ def compact(table: MonthlyTable, key: Column, max_file_rows: int = MAX_FILE_ROWS
     if max_file_rows < 1:
         raise ValueError(f"a file must hold at least one row, not {max_file_rows}")
     table.recover()
-    seals = f"{table.path}/_compact"
-    before, sealed = _listing(table, max_file_rows), set(list_names(table.spark, seals))
-    unsealed = [month for month, files in before.items() if files.seal not in sealed]
-    rows = table.read(_file="file_name", _place="row_index").where(F.col(MONTH).isin(unsealed))
-    sizes = dict(_untidy_months(rows, key, max_file_rows).collect())
+    index = FileRanges(table, key)
+    before = _months(index.refresh(), max_file_rows)
+    sizes = {month: found.rows for month, found in before.items() if found.is_untidy}
     if sizes:
+        rows = table.read(_file="file_name", _place="row_index")
         arranged = _in_ranges(rows, key, sizes, max_file_rows).drop("_file", "_place")
         table.rewrite(list(sizes), arranged, sort_by=[key], max_file_rows=max_file_rows)
 
-    after = _listing(table, max_file_rows)
-    for seal in {files.seal for files in after.values()} - sealed:
-        create_marker(table.spark, f"{seals}/{seal}")
+    after = _months(index.refresh(), max_file_rows) if sizes else before
     report = []
     for month in sorted(before):
         figures = before[month].files, before[month].bytes, after[month].files, after[month].bytes
@@ -59,20 +56,8 @@ def compact(table: MonthlyTable, key: Column, max_file_rows: int = MAX_FILE_ROWS
     return small_table(table.spark, report, _REPORT)
 
 
-def _listing(table: MonthlyTable, max_file_rows: int) -> dict[str, Row]:
-    """Each month's ``files`` and ``bytes``, and a ``seal`` that changes with any of its files."""
-    seal = F.concat_ws("_", MONTH, F.lit(max_file_rows), F.bit_xor(F.xxhash64("name", "length")))
-    months = table.files().groupBy(MONTH).agg(
-        F.count("*").alias("files"), F.sum("length").alias("bytes"), seal.alias("seal")
-    )
-    return {row[MONTH]: row for row in months.collect()}
-
-
-def _untidy_months(rows: DataFrame, key: Column, max_file_rows: int) -> DataFrame:
-    """The months that are not compact, with their numbers of rows."""
-    files = rows.groupBy(MONTH, "_file").agg(
-        F.count("*").alias("rows"), F.min(key).alias("low"), F.max(key).alias("high")
-    )
+def _months(files: DataFrame, max_file_rows: int) -> dict[str, Row]:
+    """Each month's ``files``, ``bytes`` and ``rows``, and whether it ``is_untidy``."""
     in_key_order = Window.partitionBy(MONTH).orderBy("low", "high")
     files = files.withColumn("overlaps", F.col("low") < F.lag("high").over(in_key_order))
     is_untidy = (
@@ -80,8 +65,9 @@ def _untidy_months(rows: DataFrame, key: Column, max_file_rows: int) -> DataFram
         | (F.max("rows") > max_file_rows)
         | (F.count("*") > F.ceil(2 * F.sum("rows") / max_file_rows))
     )
-    months = files.groupBy(MONTH).agg(F.sum("rows"), is_untidy.alias("is_untidy"))
-    return months.where("is_untidy").drop("is_untidy")
+    months = files.groupBy(MONTH).agg(F.count("*"), F.sum("length"), F.sum("rows"), is_untidy)
+    months = months.toDF(MONTH, "files", "bytes", "rows", "is_untidy")
+    return {row[MONTH]: row for row in months.collect()}
 
 
 def _in_ranges(

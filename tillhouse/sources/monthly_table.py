@@ -64,7 +64,7 @@ class MonthlyTable:
         """All rows with their ``MONTH``, and any fields of ``_metadata`` under the given names."""
         facts = {name: F.col(f"_metadata.{field}") for name, field in file_facts.items()}
         stored = self._scan(self.path).withColumns(facts)
-        if not self._is_open():
+        if not self.is_rewriting():
             return stored
         others = stored.where(~F.col(MONTH).isin(self._months_in(self._staging)))
         return others.unionByName(self._scan(self._staging).withColumns(facts))
@@ -95,6 +95,10 @@ class MonthlyTable:
             files = f"{storage.literal_path(staged)}/{folder}/{{*.parquet,*/*.parquet}}"
             storage.move_files(self.spark, files, f"{self.path}/{folder}")
 
+    def is_rewriting(self) -> bool:
+        """Whether the journal is open: some months are staged and checked, but not yet copied."""
+        return any(marker.endswith(_CHECKED) for marker in self._journal()[-1:])
+
     def rewrites(self) -> int:
         """How many rewrites have taken effect, which is also the number of the next."""
         return sum(marker.endswith(_CHECKED) for marker in self._journal())
@@ -112,7 +116,7 @@ class MonthlyTable:
         Each partition of ``rows`` becomes one sorted run of files per month. Call ``recover``
         before you derive the rows from ``read``.
         """
-        if self._is_open():
+        if self.is_rewriting():
             raise RewriteError(f"an earlier rewrite of {self.path} must be recovered first")
         writer = rows.sortWithinPartitions(MONTH, *sort_by).write.partitionBy(MONTH)
         writer = writer.option("maxRecordsPerFile", max_file_rows)
@@ -123,7 +127,7 @@ class MonthlyTable:
 
     def recover(self) -> None:
         """Finish a rewrite that has been checked. Its staged files stay until the next rewrite."""
-        if self._is_open():
+        if self.is_rewriting():
             copier = session_like(self.spark, _ONE_FILE_PER_TASK)
             staged = storage.read_table(copier, self._staging, self._schema())
             storage.overwrite_partitions(staged, self.path, [MONTH])
@@ -160,9 +164,6 @@ class MonthlyTable:
     def _note(self, rewrite: int, step: str) -> None:
         storage.create_marker(self.spark, f"{self.path}/_rewrites/journal/{rewrite:010d}-{step}")
 
-    def _is_open(self) -> bool:
-        return any(marker.endswith(_CHECKED) for marker in self._journal()[-1:])
-
     def _months_in(self, folder: str) -> list[str]:
         pairs = (name.partition("=") for name in storage.list_names(self.spark, folder))
         return [month for column, _, month in pairs if column == MONTH]
