@@ -89,25 +89,6 @@ def tagged_json_objects(document: Column) -> Column:
     return _objects(document, F.regexp_replace(strings_tagged, _NEXT_NUMBER, '$1"n$2"'))
 
 
-def json_skeleton(text: Column) -> Column:
-    """The brackets and the unescaped quotes of a piece of JSON."""
-    return F.regexp_replace(text, r'(?s)\\.?|[^"\\\[\]{}]++', "")
-
-
-def outside_strings(skeleton: Column) -> Column:
-    """The brackets of a skeleton that are in no string, if it starts outside of one."""
-    return F.regexp_replace(skeleton, r'"[^"]*+"?', "")
-
-
-def json_nesting_change(brackets: Column) -> Column:
-    """How much deeper some brackets end than they start. An array is 1 deep, and an object 2."""
-
-    def count(bracket: str) -> Column:
-        return F.length(brackets) - F.length(F.replace(brackets, F.lit(bracket)))
-
-    return count("[") - count("]") + 2 * (count("{") - count("}"))
-
-
 def json_type(tagged: Column) -> Column:
     """The JSON type of a value from ``tagged_json_objects``."""
     return decode_labels(F.substring(tagged, 1, 1), _TYPE_BY_TAG, "null")

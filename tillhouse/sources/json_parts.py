@@ -2,30 +2,38 @@
 
 Spark's text reader splits the file into byte ranges and gives the fragments between its opening
 braces. A task cannot know whether its range starts inside a string, or how deeply nested. So it
-sums up its fragments for both cases, and two running totals over those sums tell each stretch of
-the file its true state. The file is then cut where a stretch ends between two outer elements.
+sums up stretches of its text for both cases, and running totals over those sums tell each stretch
+its true state. The file is then cut where a stretch ends in a comma of the outer array.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.file_text import json_nesting_change, json_skeleton, outside_strings
-from tillhouse.operators.frames import evaluate_once
 from tillhouse.operators.ordered import OrderedGroups
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.landing import FILE_URI
-from tillhouse.sources.storage import checkpoint
+from tillhouse.sources.storage import materialize
 
 # What ends a fragment, and the columns that say where it stands in its file.
 DELIMITER = "{"
 POSITION = ("block", "row")
 
-_NEXT_ELEMENT = r",\s*+\{\z"
-# The depths just inside an object that stands alone, and one that is an element of the outer array.
-_IN_OBJECT, _IN_ELEMENT = 2, 3
+# How much deeper each bracket leads. An object counts twice, so only the outer array is 1 deep.
+_NESTING = {"[": 1, "]": -1, "{": 2, "}": -2}
 _BYTE_ORDER_MARK_BYTES = 3
 _COMPRESSED = r"\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)$"
+_ORDER = (*POSITION, "start")
+_STRETCH = {
+    FILE_URI: "string",
+    **dict.fromkeys(("file_size", *_ORDER), "long"),
+    **dict.fromkeys(("bytes", "quotes", "from_outside", "from_inside"), "long"),
+    "ends_in_comma": "boolean",
+    "value": "binary",
+}
 
 
 def document_parts(fragments: DataFrame) -> DataFrame:
@@ -35,32 +43,20 @@ def document_parts(fragments: DataFrame) -> DataFrame:
     whose quotes or brackets do not add up may have no place to cut, so its text is not gathered at
     all; a lone bracket, which is just as invalid, stands in for it.
     """
-    in_string = F.col("quotes_so_far") % 2 == 1
-    began_in_string = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 1
-    change = F.when(began_in_string, F.col("from_inside")).otherwise(F.col("from_outside"))
-    ends_part = (~in_string & (F.col("depth") == _IN_ELEMENT) & F.col("may_cut")).cast("int")
-    numbered = (
-        OrderedGroups.of(checkpoint(_stretches(fragments)), [FILE_URI], POSITION)
-        .running_total(F.octet_length("value").cast("long"), "offset", total_as="bytes")
-        .running_total(F.col("quotes"), "quotes_so_far", total_as="all_quotes")
-        .running_total(change, "depth", total_as="last_depth")
-        .running_total(ends_part, "cuts", total_as="last_part")
-        .rows
+    stretches = materialize(_stretches(fragments))
+    numbers = materialize(_part_numbers(stretches.drop("value")))
+    gathered = F.collect_list(F.when(F.col("adds_up"), F.struct(*_ORDER, "value")))
+    joined = F.array_join(F.sort_array(gathered)["value"].cast("array<string>"), "")
+    parts = (
+        stretches.join(numbers, [FILE_URI, *_ORDER])
+        .repartition(shuffle_partitions(fragments.sparkSession), FILE_URI, "part")
+        .groupBy(FILE_URI, "part", "last_part", "adds_up")
+        .agg(joined.alias("text"))
     )
-    # The last fragment got a brace that the file should not have. Only the size shows if it had.
-    unread = F.col("file_size") - F.col("bytes")
-    ends_in_brace = unread.isin(0, _BYTE_ORDER_MARK_BYTES) & ~F.col(FILE_URI).rlike(_COMPRESSED)
-    adds_up = (F.col("last_depth") == _IN_OBJECT) & (F.col("all_quotes") % 2 == 0) & ~ends_in_brace
-    numbered = numbered.withColumns({"part": F.col("cuts") - ends_part, "adds_up": adds_up})
-
-    gathered = F.collect_list(F.when(F.col("adds_up"), F.struct(*POSITION, "value")))
-    parts = numbered.groupBy(FILE_URI, "part", "last_part", "adds_up").agg(
-        F.array_join(F.sort_array(gathered)["value"].cast("array<string>"), "").alias("text")
-    )
-    part, last_part, text = F.col("part"), F.col("last_part"), F.col("text")
-    closed = F.when(part < last_part, F.regexp_replace(text, _NEXT_ELEMENT, "]"))
-    closed = closed.otherwise(F.regexp_replace(text, r"\{\z", ""))
-    array = F.concat(F.when(part > 0, "[{").otherwise(""), closed)
+    # A part's last character is the comma that it was cut at, or the brace after the last fragment.
+    part, last_part = F.col("part"), F.col("last_part")
+    elements = F.left("text", F.length("text") - 1)
+    array = F.concat_ws("", F.when(part > 0, "["), elements, F.when(part < last_part, "]"))
     return parts.select(
         FILE_URI,
         part,
@@ -70,47 +66,55 @@ def document_parts(fragments: DataFrame) -> DataFrame:
 
 
 def _stretches(fragments: DataFrame) -> DataFrame:
-    """Merge each batch of fragments into three texts, which meet at its two best places to cut.
+    """Join each batch of fragments, and cut it after its least nested comma for either start.
 
-    One is the least nested place if the batch starts outside a string, the other if it starts
-    inside. A stretch has its ``quotes``, and its change of depth for either start.
+    A stretch has its ``quotes``, and its change of depth if it starts outside or inside a string.
     """
-    closed = fragments.withColumn("value", F.concat("value", F.lit(DELIMITER)))
-    marked = evaluate_once(closed, marks=json_skeleton(F.col("value")))
-    marked = evaluate_once(marked, outer=outside_strings(F.col("marks")))
-    of_all, of_outer = json_nesting_change(F.col("marks")), json_nesting_change(F.col("outer"))
-    counted = marked.select(
-        FILE_URI,
-        *POSITION,
-        "file_size",
-        F.col("value").cast("binary"),
-        F.regexp_count("marks", F.lit('"')).cast("long").alias("quotes"),
-        of_outer.cast("long").alias("from_outside"),
-        (of_all - of_outer).cast("long").alias("from_inside"),
-        F.col("value").rlike(_NEXT_ELEMENT).alias("may_cut"),
-    )
-    merged = {
-        **dict.fromkeys((FILE_URI, *POSITION, "file_size"), "first"),
-        "value": b"".join,
-        **dict.fromkeys(("quotes", "from_outside", "from_inside"), "sum"),
-        "may_cut": "last",
-    }
-    changes = ["from_outside", "from_inside"]
-
-    def swap_after_odd_quotes(rows):
-        """Turn changes from each row's own start into those from the first row's, or back."""
-        odd = (rows["quotes"].cumsum() - rows["quotes"]) % 2 == 1
-        rows.loc[odd, changes] = rows.loc[odd, changes[::-1]].to_numpy()
-        return rows
+    nesting = np.array([_NESTING.get(chr(byte), 0) for byte in range(256)], np.int8)
+    is_mark = bytes(chr(byte) in (*_NESTING, '"', ",") for byte in range(256))
+
+    def cut(text: bytes):
+        unescaped = text.replace(b"\\\\", b"__").replace(b'\\"', b"__")
+        at = np.flatnonzero(np.frombuffer(unescaped.translate(is_mark), bool))
+        marks = np.frombuffer(unescaped, np.uint8)[at]
+        quotes = np.cumsum(marks == ord('"'))
+        outside = np.stack([quotes % 2 == 0, quotes % 2 == 1])
+        depths = np.cumsum(nesting[marks] * outside, axis=1)
+        best = np.where(outside & (marks == ord(",")), depths, np.inf).argmin(axis=1)
+        start, quotes_before, depths_before = 0, 0, 0
+        for last in np.union1d(best, len(marks) - 1):
+            value, changes = text[start : at[last] + 1], depths[:, last] - depths_before
+            sums = len(value), quotes[last] - quotes_before, *np.roll(changes, quotes_before % 2)
+            yield start, *sums, value.endswith(b","), value
+            start, quotes_before, depths_before = at[last] + 1, quotes[last], depths[:, last]
 
     def merge(batches):
         for batch in batches:
-            for _, run in batch.groupby([FILE_URI, "block"]):
-                run, stretch = swap_after_odd_quotes(run.copy()), 0
-                for parity, change in enumerate(changes):
-                    is_place = run["may_cut"] & (run["quotes"].cumsum() % 2 == parity)
-                    depths = run[change].cumsum()[is_place]
-                    stretch += run.index > (depths.idxmin() if len(depths) else -1)
-                yield swap_after_odd_quotes(run.groupby(stretch).agg(merged))
-
-    return counted.mapInPandas(merge, counted.schema)
+            for key, run in batch.groupby([FILE_URI, "file_size", "block"]):
+                text, row = DELIMITER.encode().join([*run["value"], b""]), run["row"].iloc[0]
+                yield pd.DataFrame([(*key, row, *part) for part in cut(text)], columns=[*_STRETCH])
+
+    as_bytes = fragments.withColumn("value", F.col("value").cast("binary"))
+    return as_bytes.mapInPandas(merge, ", ".join(map(" ".join, _STRETCH.items())))
+
+
+def _part_numbers(sums: DataFrame) -> DataFrame:
+    """From the stretches' sums alone: the ``part`` of each, and whether its file ``adds_up``."""
+    in_string = F.col("quotes_so_far") % 2 == 1
+    began_in_string = (F.col("quotes_so_far") - F.col("quotes")) % 2 == 1
+    change = F.when(began_in_string, F.col("from_inside")).otherwise(F.col("from_outside"))
+    ends_part = (~in_string & (F.col("depth") == 1) & F.col("ends_in_comma")).cast("int")
+    carried = (
+        OrderedGroups.of(sums, [FILE_URI], _ORDER)
+        .running_total(F.col("bytes"), "offset", total_as="all_bytes")
+        .running_total(F.col("quotes"), "quotes_so_far", total_as="all_quotes")
+        .running_total(change, "depth", total_as="last_depth")
+        .running_total(ends_part, "cuts", total_as="last_part")
+        .rows
+    )
+    # The last fragment got a brace that the file should not have. Only the size shows if it had.
+    unread = F.col("file_size") - F.col("all_bytes")
+    ends_in_brace = unread.isin(0, _BYTE_ORDER_MARK_BYTES) & ~F.col(FILE_URI).rlike(_COMPRESSED)
+    is_balanced = (F.col("last_depth") == _NESTING[DELIMITER]) & (F.col("all_quotes") % 2 == 0)
+    found = {"part": F.col("cuts") - ends_part, "adds_up": is_balanced & ~ends_in_brace}
+    return carried.withColumns(found).select(FILE_URI, *_ORDER, "last_part", *found)

@@ -35,7 +35,7 @@ def read_json_document(
     infer_types: bool = False,
     max_whole_bytes: int = MAX_WHOLE_FILE_BYTES,
 ) -> DataFrame:
-    """Read multi-line UTF-8 JSON documents, one row per top-level object.
+    """Read UTF-8 JSON documents of one line or many, one row per top-level object.
 
     A broken document fails the scan. Scalars keep their text (``1.50`` stays ``1.50``) unless
     ``infer_types`` is set. Passing a schema saves the pass over the files that finds the keys.
@@ -48,7 +48,7 @@ def read_json_document(
     lines = output_folder(spark)
     # A tab is white space wherever a line break is, and as invalid inside a string. It also takes
     # the place of the zero bytes of other encodings. Compressed files are never split mid-line.
-    one_line = F.translate(texts[0], "\r\n\0", "\t\t\t")
+    one_line = F.regexp_replace(texts[0], r"[\r\n\x00]", "\t")
     texts.select(one_line).write.text(lines, compression="lz4")
     reader = spark.read.options(mode="FAILFAST")
     return reader.json(lines, schema=schema, primitivesAsString=not infer_types)
