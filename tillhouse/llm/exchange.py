@@ -32,7 +32,7 @@ from tillhouse.session import shuffle_partitions
 
 CROWD = 32
 # A bucket gets the records of about this much text.
-BUCKET_BYTES = 4 << 20
+BUCKET_BYTES = 10 << 20
 # Into how many blocks a batch is cut at first, and on the way, where a byte names the next block.
 FAN_OUT, RELAY_FAN_OUT = 512, 256
 
