@@ -13,6 +13,7 @@ from tests.support import assert_matches_sql, crash, files_under, rows_of, write
 from tillhouse.feeds import Feeds
 from tillhouse.incremental import file_ingest, jobs
 from tillhouse.incremental.backfill import MONTH, MonthlyFact
+from tillhouse.incremental.deliveries import Deliveries
 from tillhouse.incremental.file_ingest import DetailLoader
 from tillhouse.incremental.merge import FactStore
 from tillhouse.plain_sql import statement
@@ -207,3 +208,14 @@ def test_a_change_of_ten_invoices_skips_most_stored_rows(spark, tmp_path):
     write_feeds(tmp_path / "feeds", news, part=1)
     fact = jobs.gold_merge_changes(session, data_dir, str(output), batches=1)
     assert_matches_sql(fact, statement("gold_merge_changes"), data_dir)
+
+
+def test_a_file_that_lands_during_a_run_waits_for_the_next(spark, tmp_path):
+    def land(part: int) -> Deliveries:
+        data_dir = write_feeds(tmp_path, {"purchase_details": [{"factura": str(part)}]}, part)
+        return Deliveries(Feeds(spark, data_dir), ["purchase_details"], f"{tmp_path}/ledger")
+
+    land(0).record()
+    running, _ = land(1), land(2)
+    assert rows_of(running.new.details.select("factura")) == [("1",)]
+    assert rows_of(running.so_far("purchase_details").details.select("factura")) == [("0",), ("1",)]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,7 +35,7 @@ class Deliveries:
 
     def __init__(self, feeds: Feeds, tables: Sequence[str], path: str) -> None:
         self._ledger = KeyedTable(feeds.spark, path, "path")
-        landed = union_feeds(*(_files_of(feeds, table) for table in tables))
+        self._landed = landed = union_feeds(*(_files_of(feeds, table) for table in tables))
         self.run = 0
         if self._ledger.exists():
             known = self._ledger.read()
@@ -55,6 +55,11 @@ class Deliveries:
         """Whether any of these tables has a new file."""
         return any(table in self.new.files for table in tables)
 
+    def so_far(self, table: str) -> Feeds:
+        """A table's old and new files, without any that have landed since this run began."""
+        files = self._landed.where(F.col("table") == table).select("path").collect()
+        return replace(self.new, files={table: [literal_path(file.path) for file in files]})
+
     def record(self) -> None:
         """Mark the new files as taken. Call it last, once all that they caused is stored."""
         if self._files:

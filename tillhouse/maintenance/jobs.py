@@ -64,7 +64,7 @@ def expired_customer_erasure(
     pin_settings(spark, layers.root, as_of=feeds.as_of)
     names = ("store_purchases", "online_purchases", "purchase_details")
     files = Deliveries(feeds, names, f"{layers.root}/loaded_files")
-    rows = files.new.raw_purchases, files.new.details, feeds.details
+    rows = files.new.raw_purchases, files.new.details, files.so_far("purchase_details").details
     _load_once(files, partial(layers.stage_load, files.run, *rows, as_of), layers.reveal_load)
     layers.erase(cutoff)
     return layers.table(GOLD).read().select(*FACT_COLUMNS, ERASED)
