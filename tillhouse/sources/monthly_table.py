@@ -84,6 +84,9 @@ class MonthlyTable:
             self.create(rows.limit(0))
         days = {"received_on": F.to_date("received_at")} if by_day else {}
         rows, staged = _with_month(rows).withColumns(days), f"{self.path}/_loads/{load}"
+        if by_day:
+            # Otherwise a backlog that is not in time order would give a file per task and day.
+            rows = rows.hint("rebalance", *days)
         with storage.freeing_shuffles(self.spark):
             return storage.overwrite_table(rows, staged, [MONTH, *days]).drop(*days)
 
