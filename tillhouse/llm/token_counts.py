@@ -32,7 +32,8 @@ PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+
 WORDS_PER_LEAF = 32
 
 # The few pre-tokens between two such places: white space, other signs, and letters or digits.
-_WORD = regex.compile(r"(?s)(?=.)\s*+[^\s\p{L}\p{N}]*+(?:\p{L}++|\p{N}++)?")
+# The first branch is only a short cut for the usual case.
+_WORD = regex.compile(r"(?s) \p{L}++|(?=.)\s*+[^\s\p{L}\p{N}]*+(?:\p{L}++|\p{N}++)?")
 _PRE_TOKEN = regex.compile(PRE_TOKEN)
 _TREE = "tree struct<chars: array<int>, tokens: array<int>>"
 _EDITS = "array<struct<seq: long, start: long, length: long, replacement: string>>"
@@ -172,7 +173,7 @@ def apply_edits(
 
 def _leaves(text: str, count: Callable, room: int = 0) -> tuple[list[int], list[int]]:
     """The characters and tokens of each leaf. Leaves grow to twice their size to fit ``room``."""
-    words = _WORD.findall(text)
+    words = _WORD.findall(text, concurrent=False)
     size = WORDS_PER_LEAF
     if room * size < len(words) <= 2 * room * size:
         size *= 2
@@ -189,12 +190,19 @@ def _update_ancestors(sums: list[int], first: int, last: int) -> None:
 
 @lru_cache(maxsize=2)
 def _word_counter(ranks_file: bytes) -> Callable[[str], int]:
-    """The number of tokens in a word. It is split here, as tiktoken fails on very long runs."""
+    """The number of tokens in a word.
+
+    tiktoken overflows on the pattern's look-ahead in a huge run of white space. That branch matters
+    only where a word starts with several spaces, so it is left out and such words are split here.
+    """
     pairs = map(bytes.split, ranks_file.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-    whole = tiktoken.Encoding("bpe", pat_str="(?s).+", mergeable_ranks=ranks, special_tokens={})
+    pattern = PRE_TOKEN.replace(r"\s+(?!\S)|", "")
+    encoding = tiktoken.Encoding("bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
     def count(word: str) -> int:
-        return sum(map(len, map(whole.encode_ordinary, _PRE_TOKEN.findall(word))))
+        if word[:2].isspace():
+            return sum(len(encoding.encode_ordinary(piece)) for piece in _PRE_TOKEN.findall(word))
+        return len(encoding.encode_ordinary(word))
 
     return Memo(count).__getitem__
