@@ -35,12 +35,12 @@ def compact_details(
     month's files and bytes before and after go to ``compaction_report``. Returns the stored lines,
     unchanged, with the ``data_file`` that holds each.
     """
-    root = output_folder(spark, output)
+    root, key = output_folder(spark, output), normalize_code(F.col(INVOICE))
     table = MonthlyTable(spark, f"{root}/stored_details")
     files = Deliveries(Feeds(spark, data_dir), ["purchase_details"], f"{root}/stored_details_files")
-    stage = partial(table.stage_load, files.new.raw_details, files.run, by_day=True)
+    stage = partial(table.stage_load, files.new.raw_details, files.run, by_day=True, sort_by=[key])
     _load_once(files, stage, table.reveal_load)
-    report = compact(table, normalize_code(F.col(INVOICE)), max_file_rows)
+    report = compact(table, key, max_file_rows)
     overwrite_table(report, f"{root}/compaction_report")
     stored = table.read(data_file="file_path").drop(MONTH)
     return stored.withColumn("data_file", decode_uri("data_file"))

@@ -75,7 +75,9 @@ class MonthlyTable:
         month = F.regexp_extract("path", f"{MONTH}=([^/]*)/[^/]*$", 1).alias(MONTH)
         return listing.select(month, F.substring_index("path", "/", -1).alias("name"), "length")
 
-    def stage_load(self, rows: DataFrame, load: int, by_day: bool = False) -> DataFrame:
+    def stage_load(
+        self, rows: DataFrame, load: int, by_day: bool = False, sort_by: Sequence[Column] = ()
+    ) -> DataFrame:
         """Write new rows out of sight, if need be in files of one day each, and return them.
 
         A repeat replaces them. The first load also creates the table.
@@ -87,6 +89,7 @@ class MonthlyTable:
         if by_day:
             # Otherwise a backlog that is not in time order would give a file per task and day.
             rows = rows.hint("rebalance", *days)
+        rows = rows.sortWithinPartitions(MONTH, *days, *sort_by)
         with storage.freeing_shuffles(self.spark):
             return storage.overwrite_table(rows, staged, [MONTH, *days]).drop(*days)
 
