@@ -46,14 +46,15 @@ def gold_star_schema(
 ) -> DataFrame:
     """Store the fact as a star whose date, customer, product and seller keys survive later loads.
 
-    A new star is first loaded with the rows received before ``late_from``. Every run then loads
-    all rows. Returns the stored fact joined to its dimensions.
+    A new star is first loaded with the rows received before ``late_from``. Every run then brings
+    it up to all rows, and writes only the pairs that are new unless an earlier row has changed.
+    Returns the stored fact joined to its dimensions, with open orders aged on ``as_of``.
     """
     star = Star(spark, f"{output_folder(spark, output)}/star")
     first = [] if star.exists() else [EarlyFeeds(spark, data_dir, as_of, late_from)]
     for feeds in (*first, Feeds(spark, data_dir, as_of)):
         star.load(feeds.purchases, feeds.details)
-    return star.read()
+    return star.read(as_of)
 
 
 def bucketed_silver_tables(

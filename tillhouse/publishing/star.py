@@ -2,34 +2,44 @@
 
 A dimension has one row for each combination of its columns that the fact has ever held. Texts are
 compared exactly, and null equals null. A load only adds a folder of new rows to it, with keys
-above all earlier ones, and does so before it replaces the fact. So the stored fact never names a
+above all earlier ones, and does so before it touches the fact. So the stored fact never names a
 missing row, and repeating a load that stopped gives no combination a second key.
+
+While rows only arrive, a load joins just the invoices that they belong to and appends the new
+pairs. If an earlier row has changed, it writes the whole fact anew. Either way readers see the old
+fact until one commit shows the new. Ages would go stale in it, so they are added on reading.
 """
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.frames import project_contract, stack_columns, union_feeds
+from tillhouse.incremental.arrivals import Arrivals
+from tillhouse.operators.frames import stack_columns, union_feeds
 from tillhouse.operators.joins import join_header_lines, join_lookup
 from tillhouse.operators.ordered import OrderedGroups
-from tillhouse.schema import FACT_COLUMNS, FACT_LINE_COLUMNS, FACT_PURCHASE_COLUMNS, INVOICE
-from tillhouse.session import run_together
-from tillhouse.sources.storage import (
-    Store,
-    list_names,
-    overwrite_table,
-    path_exists,
-    read_table,
-    rename_file,
-    scratch_tables,
+from tillhouse.plans.silver import with_ages
+from tillhouse.schema import (
+    AGE_COLUMNS,
+    DEFAULT_AS_OF,
+    FACT_COLUMNS,
+    FACT_LINE_COLUMNS,
+    FACT_PURCHASE_COLUMNS,
+    INVOICE,
 )
+from tillhouse.session import run_together
+from tillhouse.sources.committed_table import CommittedTable
+from tillhouse.sources.storage import Store, list_names, read_table, rename_file, scratch_tables
+
+log = logging.getLogger(__name__)
 
 # Each dimension and the fact's columns that it stands for.
 DIMENSIONS = {
@@ -39,7 +49,12 @@ DIMENSIONS = {
     "seller": ("vendedor", "departamento"),
 }
 KEYS = tuple(f"{name}_key" for name in DIMENSIONS)
+# What a load can do to the fact.
+REPLACED, APPENDED, UNCHANGED = "replaced", "appended", "unchanged"
 
+_HEADER_COLUMNS = tuple(name for name in FACT_PURCHASE_COLUMNS if name not in AGE_COLUMNS)
+_LINE_COLUMNS = (INVOICE, *FACT_LINE_COLUMNS)
+_NEW_HEADER, _NEW_LINE = "_new_header", "_new_line"
 # A combination as one struct, since structs are equal also where both hold a null.
 _MEMBER = "_member"
 _FAULTS_SHOWN = 5
@@ -100,42 +115,53 @@ class Star:
     root: str
 
     def exists(self) -> bool:
-        """Whether the last load was completed."""
-        return path_exists(self.spark, f"{self.root}/fact/_SUCCESS")
+        """Whether a load has been completed."""
+        return self._fact.last_commit() is not None
 
     def dimension(self, name: str) -> Dimension:
         """One of the ``DIMENSIONS``."""
         return Dimension(self.spark, f"{self.root}/dim_{name}", f"{name}_key", DIMENSIONS[name])
 
     def fact(self) -> DataFrame:
-        """The stored fact, with the ``KEYS`` in place of the dimensions' columns."""
-        return read_table(self.spark, f"{self.root}/fact")
+        """The stored fact, with the ``KEYS`` in place of the dimensions' columns, and no ages."""
+        return self._fact.read()
 
-    def load(self, purchases: DataFrame, details: DataFrame) -> None:
-        """Extend the dimensions, and replace the fact by that of these silver rows.
+    def load(self, purchases: DataFrame, details: DataFrame) -> str:
+        """Make the fact that of these silver rows, which are all there are, old ones included.
 
-        Purchases get their three keys before they meet their lines. So the lines are shuffled only
-        for the fact join, unless the products outgrow a broadcast, and no name travels with them.
+        Returns whether it was ``REPLACED``, ``APPENDED`` to or left ``UNCHANGED``. Rows are told
+        to be new by their ``received_at``; without that column, any change replaces the fact.
         """
-        date, customer, product, seller = map(self.dimension, DIMENSIONS)
-        headers = project_contract(purchases, FACT_PURCHASE_COLUMNS)
-        lines = project_contract(details, (INVOICE, *FACT_LINE_COLUMNS))
+        last = self._fact.last_commit()
+        earlier = last.note if last else {}
+        headers, lines = run_together(
+            self.spark,
+            partial(Arrivals.of, purchases, _HEADER_COLUMNS, earlier.get("purchases")),
+            partial(Arrivals.of, details, _LINE_COLUMNS, earlier.get("details")),
+        )
+        stocks = {"purchases": headers.stock, "details": lines.stock}
         with scratch_tables(self.spark) as store:
-            invoices = lines.select(INVOICE).distinct()
-            headers = store(join_lookup(headers, invoices, INVOICE, "left_semi"))
-            run_together(
-                self.spark,
-                partial(date.extend, headers, store, _calendar),
-                partial(customer.extend, headers, store),
-                partial(seller.extend, headers, store),
-            )
-            headers = seller.to_keys(customer.to_keys(headers)).withColumn(date.key, _date_key())
-            pairs = store(join_header_lines(store(headers.drop(*date.columns)), lines, INVOICE))
-            product.extend(pairs, store)
-            fact = product.to_keys(pairs)
-            self.check_keys(fact)
-            own = [name for name in FACT_COLUMNS if name in fact.columns]
-            overwrite_table(fact.select(*own, *KEYS), f"{self.root}/fact")
+            if not (headers.only_grew and lines.only_grew):
+                outcome = REPLACED
+                sides = headers.all_as_new(_NEW_HEADER), lines.all_as_new(_NEW_LINE)
+                fact = self._new_pairs(*sides, store)
+                self.check_keys(fact)
+                self._fact.replace(fact, stocks)
+            elif stocks != earlier:
+                outcome = APPENDED
+                sides = run_together(
+                    self.spark,
+                    partial(headers.to_meet, lines, INVOICE, _NEW_HEADER, store),
+                    partial(lines.to_meet, headers, INVOICE, _NEW_LINE, store),
+                )
+                added = self._new_pairs(*sides, store)
+                self.check_keys(union_feeds(self.fact(), added))
+                self._fact.append(added, stocks)
+            else:
+                outcome = UNCHANGED
+                self.check_keys(self.fact())
+        log.info("the fact of %s: %s", self.root, outcome)
+        return outcome
 
     def check_keys(self, fact: DataFrame) -> None:
         """Fail unless every key of a fact has exactly one row in its dimension."""
@@ -150,14 +176,41 @@ class Star:
             shown = (f"{key.column_name} {key.value} has {key.rows} rows" for key in faults)
             raise BrokenKeyError(f"in the star at {self.root}, {', '.join(shown)}")
 
-    def read(self) -> DataFrame:
-        """The stored fact joined to its dimensions: the columns of the flat fact, and the keys."""
+    def read(self, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
+        """The stored fact joined to its dimensions: the flat fact on ``as_of``, and the keys."""
         rows = self.fact()
         # The largest comes first, while hot keys can still be sampled from a plain scan.
         for dimension in map(self.dimension, ("customer", "product", "seller", "date")):
             members = dimension.read().select(dimension.key, *dimension.columns)
             rows = join_lookup(rows, members, dimension.key)
-        return rows.select(*FACT_COLUMNS, *KEYS)
+        return with_ages(rows, as_of).select(*FACT_COLUMNS, *KEYS)
+
+    @property
+    def _fact(self) -> CommittedTable:
+        return CommittedTable(self.spark, f"{self.root}/fact")
+
+    def _new_pairs(self, headers: DataFrame, lines: DataFrame, store: Store) -> DataFrame:
+        """The fact rows that have a new purchase or a new line, for which the dimensions grow.
+
+        Purchases get their three keys before they meet their lines. So the lines are shuffled only
+        for the fact join, unless the products outgrow a broadcast, and no name travels with them.
+        """
+        day, customer, product, seller = map(self.dimension, DIMENSIONS)
+        invoices = lines.select(INVOICE).distinct()
+        headers = store(join_lookup(headers, invoices, INVOICE, "left_semi"))
+        run_together(
+            self.spark,
+            partial(day.extend, headers, store, _calendar),
+            partial(customer.extend, headers, store),
+            partial(seller.extend, headers, store),
+        )
+        headers = seller.to_keys(customer.to_keys(headers)).withColumn(day.key, _date_key())
+        pairs = join_header_lines(store(headers.drop(*day.columns)), lines, INVOICE)
+        pairs = pairs.where(F.col(_NEW_HEADER) | F.col(_NEW_LINE))
+        pairs = store(pairs.drop(_NEW_HEADER, _NEW_LINE))
+        product.extend(pairs, store)
+        fact = product.to_keys(pairs)
+        return fact.select(*(name for name in FACT_COLUMNS if name in fact.columns), *KEYS)
 
 
 def _date_key() -> Column:
