@@ -30,6 +30,7 @@ _CANDIDATES_PER_PIVOT = 4
 # Pivot distances are stored in single precision, which loses less than this share of them.
 _ROUNDING = 2.0**-22
 _EXACT_SUM = "decimal(38,0)"
+_MEMBERS = "vec_id long, cluster int, distance long, n_measured int"
 
 
 @dataclass(frozen=True)
@@ -93,6 +94,34 @@ def cluster_vectors(
     return Clustering(members, materialize(clusters))
 
 
+def assign_vectors(
+    vectors: DataFrame,
+    clusters: DataFrame,
+    scale: float = 1024,
+    pivots: int = 16,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+) -> DataFrame:
+    """Give further vectors to the ``clusters`` of a ``Clustering``, in one scan and no shuffle.
+
+    The result is like its ``members``, and ``scale`` must be the one that it was made with. Any
+    of its clusters may be left out. Vectors are taken, left out and tied as in ``cluster_vectors``.
+    Without clusters there are no rows.
+    """
+    if pivots < 1:
+        raise ValueError("pivots must be at least 1")
+    # As many rows as the clustering was asked for.
+    given = sorted(clusters.select("cluster", "centroid").collect())
+    if not given:
+        return vectors.sparkSession.createDataFrame([], _MEMBERS)
+    numbers, points = zip(*given)
+    points = np.array(points, np.int64)
+    centroids = Centroids(points, _spread_out(points, pivots))
+    rows = finite_vectors(vectors, id_col, vector_col).where(F.size("vector") == points.shape[1])
+    members = _members(_pivot_table(rows, centroids.pivots, scale), centroids)
+    return members.withColumn("cluster", F.get(F.lit(np.array(numbers, np.int32)), "cluster"))
+
+
 class Centroids:
     """The centroids of one round, and their distances to the pivots."""
 
@@ -218,4 +247,4 @@ def _members(table: DataFrame, centroids: Centroids) -> DataFrame:
         for ids, _, assigned in centroids.assign_rows(batches):
             yield pa.record_batch([ids, *assigned], ["vec_id", "cluster", "distance", "n_measured"])
 
-    return table.mapInArrow(assign, "vec_id long, cluster int, distance long, n_measured int")
+    return table.mapInArrow(assign, _MEMBERS)
