@@ -73,6 +73,8 @@ class Estimator:
         self, directions: np.ndarray, radius: np.ndarray, margin: float
     ) -> np.ndarray:
         """Lower bounds that hold unless an estimate is ``margin`` standard errors too low."""
+        if math.isinf(margin):
+            return np.zeros((len(directions), len(self._radius)))
         highest = self.cosines(directions) + (margin * self.spread + _COSINE_ROUNDING)
         bounds = highest * (-2 * self._radius)
         bounds += radius[:, None] * (1 - _SQUARE_ROUNDING)

@@ -57,7 +57,7 @@ class Codebook:
 class VectorIndex:
     """``rows`` has ``vec_id``, ``vector``, ``dimension``, ``signs``, ``radius`` and ``alignment``.
 
-    To search often, store ``rows`` and make an index of the stored table and the same codebook.
+    To search often, or to add vectors later, keep it in a ``stored_index.StoredIndex``.
     """
 
     rows: DataFrame
@@ -82,7 +82,17 @@ def build_index(
         sample = store(rows.orderBy(F.xxhash64("vec_id", "vector")).limit(centre_sample))
         sample = sorted((row.vector for row in sample.collect()), key=len)
     centres = {size: np.median(list(alike), axis=0) for size, alike in groupby(sample, len)}
-    codebook = Codebook(centres, min_bits, seed)
+    return code_vectors(vectors, Codebook(centres, min_bits, seed), id_col, vector_col)
+
+
+def code_vectors(
+    vectors: DataFrame, codebook: Codebook, id_col: str = "vec_id", vector_col: str = "embedding"
+) -> VectorIndex:
+    """An index with a given codebook, of the vectors that ``build_index`` would take.
+
+    The bounds hold for any centre, so vectors unlike those it was fitted on only cost more time.
+    """
+    rows = _usable(vectors, id_col, vector_col)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in (chunk for batch in batches for chunk in chunks(batch, "vector")):
@@ -108,7 +118,8 @@ def find_neighbours(
 
     ``score`` is the exact Euclidean distance in double precision, and ties go to the smaller id. A
     true neighbour is missed only if its code errs by ``margin`` standard errors in the wrong
-    direction, which at 3 happens to fewer than two in a thousand.
+    direction, which at 3 happens to fewer than two in a thousand. With an infinite margin every
+    row is measured, and none is missed.
 
     A query is compared with all rows whose vectors have its length, however long, except those
     with its own id. If they are fewer than ``k``, it gets them all. A repeated row of the index is
@@ -140,6 +151,32 @@ def find_neighbours(
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
+def measure_recall(
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int = 10,
+    margin: float = 3.0,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+) -> DataFrame:
+    """For each ``query_id``, its ``n_true`` nearest rows, the ``n_found`` of them, and ``recall``.
+
+    The truth comes from measuring every row for every query, so ask with a sample of queries.
+    Queries that have no neighbour get no row, and those that share an id are counted together.
+    """
+    true, found = (
+        find_neighbours(index, queries, k, width, id_col, vector_col).drop("rank")
+        for width in (math.inf, margin)
+    )
+    names = "in_true", "in_found"
+    both = union_feeds(*(rows.withColumn(n, F.lit(1)) for rows, n in zip((true, found), names)))
+    pairs = both.groupBy(*true.columns).agg(*(F.count(name).alias(name) for name in names))
+    counts = pairs.groupBy("query_id").agg(
+        F.sum("in_true").alias("n_true"), F.sum(F.least(*names)).alias("n_found")
+    )
+    return counts.withColumn("recall", F.col("n_found") / F.col("n_true"))
+
+
 def _usable(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     rows = finite_vectors(table, id_col, vector_col).where("vec_id IS NOT NULL")
     rows = rows.where(F.exists("vector", lambda component: component != 0))
