@@ -121,7 +121,7 @@ def test_buckets_join_without_a_shuffle_and_large_invoices_lie_apart(
     assert re.findall(r"hashpartitioning\((\w+)", plan_of(tables.fact())) == ["_salt"] * 2
 
     buckets, files = defaultdict(set), defaultdict(set)
-    for path in tmp_path.rglob("*.parquet"):
+    for path in tmp_path.glob("*/copy-1/*/*.parquet"):
         bucket = int(re.search(r"_(\d{5})\.", path.name)[1])
         for invoice in pq.ParquetFile(path).read()["factura"].to_pylist():
             buckets[invoice].add(None if path.parent.name == f"{SPREAD}=true" else bucket)
@@ -132,16 +132,42 @@ def test_buckets_join_without_a_shuffle_and_large_invoices_lie_apart(
     assert max(Counter(row.bucket for row in rows).values()) < 1.2 * len(rows) / 3
 
 
-def test_tables_of_two_publications_are_not_joined(spark, empty_dir, tmp_path, monkeypatch):
+def test_tables_of_two_publications_are_not_joined(spark, tmp_path, monkeypatch):
+    def publish(copies: int) -> None:
+        rows = dict.fromkeys(("store_purchases", "purchase_details"), [{"factura": "A"}] * copies)
+        data_dir = write_feeds(tmp_path / f"feeds-{copies}", rows)
+        jobs.bucketed_silver_tables(spark, data_dir, str(tmp_path), buckets=2, prefix="halved")
+
     def save_one(self, layout, large, name, rows, save=BucketedSilver._save):
-        (save if name == "purchases" else crash)(self, layout, large, name, rows)
+        return (save if name == "purchases" else crash)(self, layout, large, name, rows)
+
+    def attach_one(self, table, forget=BucketedSilver._forget):
+        (crash if table == "halved_details" else forget)(self, table)
+
+    tables = BucketedSilver(spark, str(tmp_path), "halved")
+    publish(1)
+    began_before = tables.fact()
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(BucketedSilver, "_save", save_one)
+        publish(2)
+    assert tables.fact().count() == spark.table("halved_purchases").count() == 1
 
-    jobs.bucketed_silver_tables(spark, empty_dir, str(tmp_path), prefix="halved")
-    monkeypatch.setattr(BucketedSilver, "_save", save_one)
-    with pytest.raises(OSError):
-        jobs.bucketed_silver_tables(spark, empty_dir, str(tmp_path), prefix="halved")
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(BucketedSilver, "_forget", attach_one)
+        publish(3)
     with pytest.raises(RuntimeError, match="do not belong together"):
-        BucketedSilver(spark, str(tmp_path), "halved").fact()
+        tables.fact()
+    tables.attach()
+    assert (tables.fact().count(), began_before.count()) == (9, 1)
+    names = [table.name for table in spark.catalog.listTables(pattern="halved*")]
+    assert sorted(names) == ["halved_details", "halved_purchases"]
+
+
+def test_a_name_that_is_taken_is_left_alone(spark, empty_dir, tmp_path):
+    spark.range(3).createOrReplaceTempView("taken_purchases")
+    with pytest.raises(ValueError, match="taken_purchases is taken"):
+        jobs.bucketed_silver_tables(spark, empty_dir, str(tmp_path), prefix="taken")
+    assert spark.table("taken_purchases").count() == 3
 
 
 @pytest.mark.parametrize(

@@ -4,6 +4,9 @@ Publishing pays for one shuffle of each table. Afterwards Spark joins and groups
 bucket by bucket, without any. A bucket is read by one task, so choose about one for each gigabyte
 of lines. Rows of very large invoices, and rows without one, would overload their bucket; they lie
 in a partition of their own, written by all tasks, and are joined with salts.
+
+Publications take turns in two copies. One is written under other names while readers use the
+other, and a commit then makes both of its tables current, so a run that stops spoils nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +24,8 @@ from tillhouse.operators.frequent import frequent_values
 from tillhouse.plans.gold import fact_rows
 from tillhouse.schema import FACT_COLUMNS, INVOICE
 from tillhouse.session import run_together, shuffle_partitions
-from tillhouse.sources.storage import read_note, write_note
+from tillhouse.sources.committed_table import CommitLog
+from tillhouse.sources.storage import session_setting
 
 BUCKETS = 32
 # The partition column that is true for the rows that lie apart, in both tables alike.
@@ -31,6 +35,9 @@ SPREAD_SHARE = 0.01
 
 _SHARE_ERROR = 0.001
 _SIDES = ("purchases", "details")
+# Partitions that the catalog manages are looked up by the table's name only when a query runs. A
+# query made before a publication would then read the new files as if they had the old buckets.
+_CATALOG_PARTITIONS = "spark.sql.hive.manageFilesourcePartitions"
 
 
 @dataclass(frozen=True)
@@ -42,33 +49,41 @@ class BucketedSilver:
     prefix: str
 
     def publish(self, purchases: DataFrame, details: DataFrame, buckets: int = BUCKETS) -> None:
-        """Replace both tables. Readers should wait for the end."""
+        """Replace both tables. Until they are complete, readers go on with the old ones."""
         if buckets < 1:
             raise ValueError(f"expected at least one bucket, got {buckets}")
-        layout = {"publication": uuid.uuid4().hex, "buckets": buckets}
+        last = self._log.last()
+        number = last["number"] + 1 if last else 0
+        layout = {"number": number, "publication": uuid.uuid4().hex, "buckets": buckets}
         save = partial(self._save, layout, _large_invoices(purchases, details))
-        run_together(
+        columns = run_together(
             self.spark, partial(save, "purchases", purchases), partial(save, "details", details)
         )
+        self._log.add(number, {**layout, "columns": dict(zip(_SIDES, columns))})
+        self.attach()
 
     def attach(self) -> None:
-        """Name the published tables in a session whose catalog does not know them."""
-        buckets = self.check()
+        """Point the catalog's two names at the latest publication. No data file is touched."""
+        layout = self._published()
         for name in _SIDES:
-            self.spark.sql(
-                f"CREATE TABLE IDENTIFIER(?) ({self._note(name)['columns']}) USING parquet"
-                f" PARTITIONED BY ({SPREAD}) CLUSTERED BY ({INVOICE}) SORTED BY ({INVOICE})"
-                f" INTO {buckets} BUCKETS OPTIONS (path ?)",
-                [self._table(name), self._folder(name)],
-            )
-            self.spark.catalog.recoverPartitions(self._table(name))
+            self._forget(self._table(name))
+            with session_setting(self.spark, _CATALOG_PARTITIONS, "false"):
+                self.spark.sql(
+                    f"CREATE TABLE IDENTIFIER(?) ({layout['columns'][name]}) USING parquet"
+                    f" PARTITIONED BY ({SPREAD}) CLUSTERED BY ({INVOICE}) SORTED BY ({INVOICE})"
+                    f" INTO {layout['buckets']} BUCKETS OPTIONS (path ?)"
+                    " TBLPROPERTIES ('publication' = ?)",
+                    [self._table(name), self._folder(layout, name), layout["publication"]],
+                )
 
     def check(self) -> int:
-        """Fail unless one publication has completed both tables; return its number of buckets."""
-        one, other = (self._note(name).get("layout") for name in _SIDES)
-        if not one or one != other:
-            raise RuntimeError(f"the {self.prefix} tables do not belong together; publish again")
-        return one["buckets"]
+        """Fail unless both names stand for the latest publication; return its number of buckets."""
+        layout = self._published()
+        if any(self._attached(name) != layout["publication"] for name in _SIDES):
+            raise RuntimeError(
+                f"the {self.prefix} tables are out of date or do not belong together; attach them"
+            )
+        return layout["buckets"]
 
     def read(self, name: str, spread: bool) -> DataFrame:
         """Of ``purchases`` or ``details``, the rows that lie apart or those in their buckets."""
@@ -106,7 +121,8 @@ class BucketedSilver:
             return fact_rows(purchases, details)
         return purchases.join(details.hint("merge"), INVOICE).select(*FACT_COLUMNS)
 
-    def _save(self, layout: dict, large: list[str], name: str, rows: DataFrame) -> None:
+    def _save(self, layout: dict, large: list[str], name: str, rows: DataFrame) -> str:
+        """Write one table of a publication, and return its columns."""
         # With a multiple of the buckets as tasks, each task gets ordinary rows of just one bucket.
         buckets, invoice = layout["buckets"], F.col(INVOICE)
         tasks = buckets * math.ceil(shuffle_partitions(self.spark) / buckets)
@@ -115,19 +131,43 @@ class BucketedSilver:
         routed = rows.withColumn("_route", F.when(F.col(SPREAD), salt).otherwise(invoice))
         writer = routed.repartition(tasks, "_route").drop("_route").write.partitionBy(SPREAD)
         writer = writer.bucketBy(buckets, INVOICE).sortBy(INVOICE)
-        writer = writer.options(path=self._folder(name), partitionOverwriteMode="static")
-        writer.saveAsTable(self._table(name), "parquet", "overwrite")
-        note = {"layout": layout, "columns": rows.schema.toNullable().toDDL()}
-        write_note(self.spark, f"{self._folder(name)}/_layout.json", note)
-
-    def _note(self, name: str) -> dict:
-        return read_note(self.spark, f"{self._folder(name)}/_layout.json") or {}
+        writer = writer.options(path=self._folder(layout, name), partitionOverwriteMode="static")
+        # Spark writes buckets only through a catalog name.
+        draft = f"{self._table(name)}_{layout['publication']}"
+        try:
+            writer.saveAsTable(draft, "parquet", "overwrite")
+        finally:
+            self._forget(draft)
+        return rows.schema.toNullable().toDDL()
+
+    @property
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.root}/{self.prefix}_commits")
+
+    def _published(self) -> dict:
+        if layout := self._log.last():
+            return layout
+        raise FileNotFoundError(f"the {self.prefix} tables have not been published in {self.root}")
+
+    def _attached(self, name: str) -> str | None:
+        """The publication that a name stands for in this session's catalog."""
+        if not self.spark.catalog.tableExists(self._table(name)):
+            return None
+        properties = self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(?)", [self._table(name)])
+        return dict(properties.collect()).get("publication")
+
+    def _forget(self, table: str) -> None:
+        """Take a name out of the catalog. Dropping a managed table would delete its files too."""
+        if self.spark.catalog.tableExists(table):
+            if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
+                raise ValueError(f"the name {table} is taken; choose another prefix")
+            self.spark.sql("DROP TABLE IDENTIFIER(?)", [table])
 
     def _table(self, name: str) -> str:
         return f"{self.prefix}_{name}"
 
-    def _folder(self, name: str) -> str:
-        return f"{self.root}/{self._table(name)}"
+    def _folder(self, layout: dict, name: str) -> str:
+        return f"{self.root}/{self._table(name)}/copy-{layout['number'] % 2}"
 
 
 def _large_invoices(*tables: DataFrame) -> list[str]:

@@ -22,6 +22,23 @@ from tillhouse.sources.storage import list_names, overwrite_table, read_note, re
 _LOAD = "load"
 
 
+@dataclass(frozen=True)
+class CommitLog:
+    """Numbered notes in a ``folder``, each of which appears whole or not at all."""
+
+    spark: SparkSession
+    folder: str
+
+    def last(self) -> dict | None:
+        """The note with the greatest number, if there is any."""
+        names = [name for name in list_names(self.spark, self.folder) if name.endswith(".json")]
+        return read_note(self.spark, f"{self.folder}/{names[-1]}") if names else None
+
+    def add(self, number: int, note: dict) -> None:
+        """Write a note under a number above all earlier ones."""
+        write_note(self.spark, f"{self.folder}/{number:010d}.json", note)
+
+
 @dataclass(frozen=True)
 class Commit:
     """The table is the loads of one ``copy`` up to this ``load``. The ``note`` is the writer's."""
@@ -41,8 +58,8 @@ class CommittedTable:
 
     def last_commit(self) -> Commit | None:
         """The current state, or None if no load has been completed."""
-        names = [name for name in list_names(self.spark, self._commits) if name.endswith(".json")]
-        return Commit(**read_note(self.spark, f"{self._commits}/{names[-1]}")) if names else None
+        last = self._log.last()
+        return Commit(**last) if last else None
 
     def require_commit(self) -> Commit:
         """The current state of a table that must exist."""
@@ -64,7 +81,7 @@ class CommittedTable:
         last = self.last_commit()
         load, copy = (last.load + 1, 1 - last.copy) if last else (0, 0)
         overwrite_table(rows.withColumn(_LOAD, F.lit(load)), self._folder(copy), [_LOAD])
-        self._commit(Commit(load, copy, rows.schema.toNullable().jsonValue(), note))
+        self._log.add(load, asdict(Commit(load, copy, rows.schema.toNullable().jsonValue(), note)))
 
     def append(self, rows: DataFrame, note: dict) -> None:
         """Add rows that have the table's columns and types, and leave its files as they are."""
@@ -74,14 +91,11 @@ class CommittedTable:
             raise ValueError(f"{self.path} holds {stored}, not {rows.schema.simpleString()}")
         commit = Commit(last.load + 1, last.copy, last.schema, note)
         overwrite_table(rows, f"{self._folder(commit.copy)}/{_LOAD}={commit.load}")
-        self._commit(commit)
+        self._log.add(commit.load, asdict(commit))
 
     @property
-    def _commits(self) -> str:
-        return f"{self.path}/_commits"
+    def _log(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.path}/_commits")
 
     def _folder(self, copy: int) -> str:
         return f"{self.path}/copy={copy}"
-
-    def _commit(self, commit: Commit) -> None:
-        write_note(self.spark, f"{self._commits}/{commit.load:010d}.json", asdict(commit))

@@ -99,7 +99,7 @@ def staged_table(writer: DataFrameWriter, spark: SparkSession, path: str) -> Ite
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which each query gives up its shuffle files as soon as it ends."""
-    return _session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true")
+    return session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true")
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
@@ -111,7 +111,7 @@ def _store(df: DataFrame, path: str) -> DataFrame:
 
 
 @contextmanager
-def _session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change a setting for a while. Of overlapping blocks, only the first one changes it back."""
     before = spark.conf.get(name)
     if before == value:
