@@ -28,7 +28,7 @@ from tillhouse.plans.gold import fact_rows
 from tillhouse.plans.silver import clean_purchases
 from tillhouse.schema import DEFAULT_AS_OF
 from tillhouse.sources import storage
-from tillhouse.sources.monthly_table import MONTH, MonthlyTable, RewriteError
+from tillhouse.sources.monthly_table import MONTH, MonthlyTable, RewriteError, in_steps
 
 FILE_ROWS = 25
 CUTOFF = "2025-05-20 12:00"
@@ -317,3 +317,96 @@ def test_a_bad_cutoff_stops_the_run_before_it_writes(spark, people_dir, tmp_path
     with pytest.raises(ValueError, match="yyyy-MM-dd"):
         jobs.expired_customer_erasure(spark, people_dir, str(tmp_path), cutoff)
     assert not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("table", [SILVER, GOLD])
+def test_a_broken_erasure_is_finished_even_if_the_customer_returns(
+    spark, tmp_path, monkeypatch, table
+):
+    def land(part: int, invoice: str, moment: datetime) -> str:
+        order = {"factura": invoice, "cliente_code": "7-1", "nombres": "ana", "received_at": moment}
+        lines = [{"factura": "OLD"}, {"factura": "NEW"}]
+        return write_feeds(tmp_path, {"store_purchases": [order], "purchase_details": lines}, part)
+
+    def break_one(self, *arguments, rewrite=MonthlyTable.rewrite, **options):
+        (crash if self.path.endswith(table) else rewrite)(self, *arguments, **options)
+
+    output = f"{tmp_path}/tables"
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(MonthlyTable, "rewrite", break_one)
+        jobs.expired_customer_erasure(spark, land(0, "OLD", datetime(2024, 1, 1)), output)
+    jobs.expired_customer_erasure(spark, land(1, "NEW", datetime(2025, 1, 1)), output)
+
+    layers = ErasableLayers(spark, f"{output}/erasable")
+    bronze, silver, gold = (layers.table(name).read() for name in TABLES)
+    assert rows_of(bronze.select("factura", "nombres")) == [("NEW", "ana"), ("OLD", None)]
+    for cleaned, copies in ((silver, 1), (gold, 2)):
+        names = Counter(rows_of(cleaned.select("factura", "nombre_cliente", "erased")))
+        assert names == {("NEW", "Ana", False): copies, ("OLD", "", True): copies}
+
+
+def test_steps_are_bounded_and_take_whole_months():
+    sizes = {"2025-03": 30, "2025-01": 4, "2025-02": 6, "2025-04": 1, "2025-05": 1}
+    assert in_steps(sizes, 10) == [["2025-01", "2025-02"], ["2025-03"], ["2025-04", "2025-05"]]
+    assert in_steps({}, 10) == []
+
+
+def test_compaction_keeps_finished_steps_and_spares_the_open_month(spark, tmp_path, monkeypatch):
+    def files(month: int) -> dict:
+        return files_under(tmp_path / f"{MONTH}=2025-0{month}")
+
+    def lose_february(self, months, *arguments, rewrite=MonthlyTable.rewrite, **options):
+        (crash if "2025-02" in months else rewrite)(self, months, *arguments, **options)
+
+    table, key = MonthlyTable(spark, str(tmp_path)), F.col("factura")
+    rows = [(f"F{day}", datetime(2025, month, day)) for month in (1, 2, 3) for day in (1, 2, 3)]
+    table.stage_load(frame(spark, rows, "factura string, received_at timestamp_ntz"), 0, True)
+    table.reveal_load(0)
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(MonthlyTable, "rewrite", lose_february)
+        compaction.compact(table, key, max_step_rows=5)
+    january, march = files(1), files(3)
+    report = compaction.compact(table, key, until="2025-03-31", max_step_rows=5)
+    assert rows_of(report.drop("bytes_before", "bytes_after")) == [
+        ("2025-01", False, 1, 1), ("2025-02", True, 3, 1), ("2025-03", False, 3, 3),
+    ]
+    assert (files(1), files(3)) == (january, march)
+    assert rows_of(table.read().drop(MONTH)) == sorted(rows)
+
+
+def test_requests_erase_only_what_came_before_them(spread_spark, people_dir, tmp_path):
+    asked = [
+        (8, datetime(2024, 1, 1)), (8, datetime(2024, 6, 16)), (8, datetime(2024, 6, 16)),
+        (7, datetime(2024, 1, 5)), (7, None), (None, datetime(2030, 1, 1)),
+        (1 << 32, datetime(2030, 1, 1)), (99, datetime(2030, 1, 1)),
+    ]
+    requests, columns = f"{tmp_path}/requests", "cliente_id long, requested_at timestamp_ntz"
+    frame(spread_spark, asked, columns).write.parquet(requests)
+    fact = jobs.expired_customer_erasure(
+        spread_spark, people_dir, str(tmp_path), "2023-01-01", requests=requests, max_step_rows=3
+    )
+    shown = fact.where("erased").select("factura", "cliente_id", "num_documento", "nombre_cliente")
+    assert rows_of(shown) == [("B", 8, None, ""), ("D", 8, None, "")]
+    stored = repr([pq.ParquetFile(path).read().to_pylist() for path in tmp_path.rglob("*.parquet")])
+    assert "11110002" not in stored and "99990001" in stored
+    layers, erased = ErasableLayers(spread_spark, f"{tmp_path}/erasable"), files_under(tmp_path)
+    entries = layers.read_log().where(F.col("table_name") == GOLD).drop("table_name")
+    assert rows_of(entries) == [(None, 1, 0), (None, 1, 1)]
+    layers.erase_on_request(spread_spark.read.parquet(requests))
+    assert files_under(tmp_path) == erased
+
+
+def test_the_audit_looks_at_values_and_at_staged_copies(spark, people_dir, tmp_path):
+    def exposed() -> list[tuple]:
+        audit = layers.audit("2024-06-16").where("exposed_rows > 0")
+        return rows_of(audit.groupBy("table_name", "staged").sum("exposed_rows"))
+
+    layers = ErasableLayers(spark, str(tmp_path))
+    layers.catch_up(Feeds(spark, people_dir))
+    assert exposed() == [(BRONZE, False, 3), (GOLD, False, 301), (SILVER, False, 3)]
+    layers.erase("2024-06-16")
+    assert exposed() == []
+    # Deliberately corrupted: a staged copy of rows that count as erased has a name.
+    silver = layers.table(SILVER)
+    silver.stage_load(silver.read().where("erased").withColumn("nombre_cliente", F.lit("Ana")), 9)
+    assert exposed() == [(SILVER, True, 3)]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 
 import pyarrow as pa
@@ -66,6 +66,17 @@ class Deliveries:
             rows = [{"path": f.path, "length": f.length, "run": self.run} for f in self._files]
             self._ledger.patch(self._ledger.spark.createDataFrame(pa.Table.from_pylist(rows)))
 
+    def load_once(self, stage: Callable[[], object], reveal: Callable[[int], None]) -> None:
+        """Stage the new rows, record their files and then reveal the rows of this run.
+
+        A load counts once the ledger has its files. The next run reveals what a broken one hid.
+        """
+        reveal(self.run - 1)
+        if self.new.files:
+            stage()
+            self.record()
+            reveal(self.run)
+
 
 def _files_of(feeds: Feeds, table: str) -> DataFrame:
     listing = feeds.spark.read.format("binaryFile").load(feeds.path(table))

@@ -10,13 +10,15 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import require_date
 from tillhouse.maintenance.file_ranges import FileRanges
 from tillhouse.operators.frames import small_table, union_feeds
-from tillhouse.sources.monthly_table import MONTH, MonthlyTable
+from tillhouse.sources.monthly_table import MAX_STEP_ROWS, MONTH, MonthlyTable, in_steps
 
 log = logging.getLogger(__name__)
 
@@ -30,22 +32,37 @@ _REPORT = (
 )
 
 
-def compact(table: MonthlyTable, key: Column, max_file_rows: int = MAX_FILE_ROWS) -> DataFrame:
+def compact(
+    table: MonthlyTable,
+    key: Column,
+    max_file_rows: int = MAX_FILE_ROWS,
+    until: date | str | None = None,
+    max_step_rows: int = MAX_STEP_ROWS,
+) -> DataFrame:
     """Rewrite the months that are not compact, and report each month's files and bytes.
 
-    The rows are shuffled once. A month is not even opened if its files are the very ones that an
-    earlier run left. The driver holds a few numbers per month.
+    The rows are shuffled once, in steps of whole months with up to ``max_step_rows`` rows, and a
+    run that stops keeps its finished steps. With ``until``, only months that ended before that day
+    are taken, so that a daily run does not rewrite the growing month each time. A month is not even
+    opened if its files are the very ones that an earlier run left. The driver holds a few numbers
+    per month.
     """
+    open_month = None if until is None else require_date(until).isoformat()[:7]
     if max_file_rows < 1:
         raise ValueError(f"a file must hold at least one row, not {max_file_rows}")
     table.recover()
     index = FileRanges(table, key)
     before = _months(index.refresh(), max_file_rows)
-    sizes = {month: found.rows for month, found in before.items() if found.is_untidy}
-    if sizes:
+    sizes = {
+        month: found.rows
+        for month, found in before.items()
+        if found.is_untidy and (open_month is None or month < open_month)
+    }
+    for months in in_steps(sizes, max_step_rows):
         rows = table.read(_file="file_name", _place="row_index")
-        arranged = _in_ranges(rows, key, sizes, max_file_rows).drop("_file", "_place")
-        table.rewrite(list(sizes), arranged, sort_by=[key], max_file_rows=max_file_rows)
+        arranged = _in_ranges(rows, key, {month: sizes[month] for month in months}, max_file_rows)
+        arranged = arranged.drop("_file", "_place")
+        table.rewrite(months, arranged, sort_by=[key], max_file_rows=max_file_rows)
 
     after = _months(index.refresh(), max_file_rows) if sizes else before
     report = []

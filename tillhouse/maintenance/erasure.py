@@ -1,8 +1,13 @@
-"""Erasing the names and documents of inactive customers from all three layers, keeping their sales.
+"""Erasing the names and documents of customers from all three layers, keeping their sales.
 
 The layers are stored by the month in which each purchase arrived, and each row carries that
 purchase's ``received_at`` and whether it is ``erased``. So every table can be erased by itself,
-without joining the lines again, and only months before the cutoff are read whole or rewritten.
+without joining the lines again, and only the months that hold such rows are rewritten.
+
+Whom to erase is decided once, from silver, and stored as an *order* before any table changes. An
+order that stopped is finished before anything else is loaded or erased, so the layers always end
+up agreeing. It names only customers who still have a row to erase. On most days those are few
+enough for Spark to broadcast, and the fact is then rewritten without a shuffle.
 """
 
 from __future__ import annotations
@@ -11,18 +16,23 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.feeds import Feeds
 from tillhouse.functions.dates import local_time, month_text, require_moment
+from tillhouse.incremental.deliveries import Deliveries
 from tillhouse.operators.frames import stamp_load_time, union_feeds
 from tillhouse.operators.joins import join_lookup
 from tillhouse.plans.gold import fact_rows
 from tillhouse.plans.silver import clean_purchases, purchase_conversions
-from tillhouse.schema import LOAD_TIME
-from tillhouse.sources.monthly_table import MONTH, MonthlyTable
-from tillhouse.sources.storage import overwrite_table, path_exists, read_table, scratch_tables
+from tillhouse.schema import FACT_COLUMNS, LOAD_TIME
+from tillhouse.sources import storage
+from tillhouse.sources.committed_table import CommitLog
+from tillhouse.sources.monthly_table import MAX_STEP_ROWS, MONTH, MonthlyTable, in_steps
 
 log = logging.getLogger(__name__)
 
@@ -30,7 +40,10 @@ BRONZE, SILVER, GOLD = TABLES = ("bronze_purchases", "silver_purchases", "gold_f
 ERASED = "erased"
 
 _CARRIED = ("received_at", ERASED)
-_CUSTOMER, _EXPIRED, _DUE = "_customer", "_expired", "_due"
+_CUSTOMER, _BEFORE, _DUE = "_customer", "_before", "_due"
+# Stands for all purchases without a customer id. Real ids have 32 bits.
+_ANONYMOUS = 1 << 32
+_ORDER = f"{_CUSTOMER} long, {_BEFORE} timestamp_ntz"
 _LOG = "cutoff timestamp_ntz, rows_erased long, table_name string, rewrite int"
 
 
@@ -40,11 +53,24 @@ class ErasableLayers:
 
     spark: SparkSession
     root: str
+    max_step_rows: int = MAX_STEP_ROWS
 
     def table(self, name: str) -> MonthlyTable:
         """One of the ``TABLES``."""
         return MonthlyTable(self.spark, f"{self.root}/{name}")
 
+    def fact(self) -> DataFrame:
+        """The stored fact, with whether each row's purchase is ``erased``."""
+        return self.table(GOLD).read().select(*FACT_COLUMNS, ERASED)
+
+    def catch_up(self, feeds: Feeds) -> None:
+        """Load the feed files that are new, exactly once. Later calls must keep ``as_of``."""
+        storage.pin_settings(self.spark, self.root, as_of=feeds.as_of)
+        names = ("store_purchases", "online_purchases", "purchase_details")
+        files = Deliveries(feeds, names, f"{self.root}/loaded_files")
+        rows = files.new.raw_purchases, files.new.details, files.so_far("purchase_details").details
+        files.load_once(partial(self.stage_load, files.run, *rows, feeds.as_of), self.reveal_load)
+
     def stage_load(
         self,
         load: int,
@@ -57,6 +83,7 @@ class ErasableLayers:
 
         New lines meet the earlier purchases as they are stored, so they bring no erased value back.
         """
+        self.finish()
         bronze, silver, gold = map(self.table, TABLES)
         raw = bronze.stage_load(raw_purchases.withColumn(ERASED, F.lit(False)), load)
         cleaned = stamp_load_time(clean_purchases(raw, as_of, _CARRIED), LOAD_TIME)
@@ -72,67 +99,165 @@ class ErasableLayers:
     def erase(self, cutoff: datetime | date | str) -> None:
         """Erase the customers of whom nothing has arrived since ``cutoff``.
 
-        A purchase without a customer id is judged by its own arrival. Ids and arrivals survive an
-        erasure, so a run that follows a broken one finds the same rows, and erases the rest.
+        A purchase without a customer id is judged by its own arrival.
         """
-        cutoff = local_time(require_moment(cutoff))
-        for name in TABLES:
-            self.table(name).recover()
-        with scratch_tables(self.spark) as store:
-            expired = store(expired_customers(self.table(SILVER).read(), cutoff))
+        cutoff = require_moment(cutoff)
+        self.finish()
+        due = self._expired(cutoff).where(_DUE)
+        self._order(due.select(_CUSTOMER, local_time(cutoff).alias(_BEFORE)), cutoff)
+
+    def erase_on_request(self, requests: DataFrame) -> None:
+        """Erase what had arrived of each ``cliente_id`` before it was ``requested_at``.
+
+        Later purchases stay until the customer asks again. Requests that lack either value, name
+        nobody or were met already are passed over, so give all requests every time: that also
+        catches old purchases that were loaded late.
+        """
+        self.finish()
+        asked = requests.select(
+            F.col("cliente_id").try_cast("int").cast("long").alias(_CUSTOMER),
+            F.col("requested_at").cast("timestamp_ntz").alias(_BEFORE),
+        )
+        asked = asked.dropna().groupBy(_CUSTOMER).agg(F.max(_BEFORE).alias(_BEFORE))
+        unerased = self._rows(SILVER).where(~F.col(ERASED))
+        first = unerased.groupBy(_CUSTOMER).agg(F.min("received_at").alias("received_at"))
+        due = asked.join(first, _CUSTOMER).where(F.col("received_at") < F.col(_BEFORE))
+        self._order(due.select(_CUSTOMER, _BEFORE), None)
+
+    def finish(self) -> None:
+        """Carry out the last order, unless that is done."""
+        order = self._orders.last()
+        if order and not storage.path_exists(self.spark, self._done(order["number"])):
+            customers = storage.read_table(self.spark, self._customers(order["number"]), _ORDER)
+            cutoff = order["cutoff"] and require_moment(order["cutoff"])
             for name in TABLES:
-                self._erase_from(name, expired, cutoff)
-        if copies := [path for name in TABLES for path in self.table(name).abandoned_writes()]:
-            raise OSError(f"the erasure is complete only once these have been removed: {copies}")
+                self._erase_from(name, customers, order["last_month"], cutoff)
+            storage.create_marker(self.spark, self._done(order["number"]))
+
+    def audit(self, cutoff: datetime | date | str) -> DataFrame:
+        """Count in the stored files what ought to be gone at ``cutoff``, and change nothing.
+
+        One row per ``table_name``, month and whether the files are ``staged`` copies. Of its
+        ``row_count``, the ``expired_rows`` have expired or count as erased, and the
+        ``exposed_rows`` among those still hold a name, document or note. The values are looked at,
+        not the flag. Before an erasure this is a preview, and after one no row may be exposed.
+        """
+        cutoff = require_moment(cutoff)
+        old = (F.col("received_at") < local_time(cutoff)).alias("old")
+        groups = []
+        for name in TABLES:
+            table, blanks = self.table(name), _blanks(name)
+            kept = (~F.col(c).eqNullSafe(blank) for c, blank in blanks.items() if c != ERASED)
+            personal = reduce(or_, kept).alias("personal")
+            for staged, rows in ((False, table.placed_rows()), (True, table.staged_rows())):
+                place = F.lit(name).alias("table_name"), MONTH, F.lit(staged).alias("staged")
+                rows = _with_customer(rows, name).select(*place, _CUSTOMER, ERASED, old, personal)
+                groups.append(rows)
+        rows = union_feeds(*groups)
+        # Counted first, so that no customer is a hot key of the join.
+        rows = rows.groupBy(*rows.columns).count()
+        rows = rows.join(self._expired(cutoff), _CUSTOMER, "left")
+        expired = F.col(ERASED) | (F.col("old") & F.col(_DUE).isNotNull())
+        return rows.groupBy("table_name", MONTH, "staged").agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(expired, F.col("count")).otherwise(0)).alias("expired_rows"),
+            F.sum(F.when(expired & F.col("personal"), F.col("count")).otherwise(0)).alias(
+                "exposed_rows"
+            ),
+        )
 
     def read_log(self) -> DataFrame:
-        """The ``rows_erased`` by each ``rewrite`` of each ``table_name``, and its ``cutoff``."""
-        return read_table(self.spark, f"{self.root}/erasure_log", _LOG)
+        """The ``rows_erased`` by each ``rewrite`` of each ``table_name``, and its ``cutoff``.
 
-    def _erase_from(self, name: str, expired: DataFrame, cutoff: Column) -> None:
+        The cutoff is null where customers had asked for it.
+        """
+        return storage.read_table(self.spark, f"{self.root}/erasure_log", _LOG)
+
+    def _rows(self, name: str) -> DataFrame:
+        return _with_customer(self.table(name).read(), name)
+
+    def _expired(self, cutoff: datetime) -> DataFrame:
+        """The customers whose purchases before the cutoff have expired, and if any is due."""
+        old = (F.col("received_at") < local_time(cutoff)).eqNullSafe(True)
+        customers = self._rows(SILVER).groupBy(_CUSTOMER)
+        customers = customers.agg(
+            F.bool_and(old).alias("all_old"), F.bool_or(old & ~F.col(ERASED)).alias(_DUE)
+        )
+        return customers.where(F.col("all_old") | (F.col(_CUSTOMER) == _ANONYMOUS)).drop("all_old")
+
+    def _order(self, due: DataFrame, cutoff: datetime | None) -> None:
+        """Store an order, unless nobody is due, and carry it out."""
+        with storage.scratch_tables(self.spark) as store:
+            due = store(due)
+            if last_month := due.agg(month_text(F.max(_BEFORE))).first()[0]:
+                number = (self._orders.last() or {"number": -1})["number"] + 1
+                storage.overwrite_table(due, self._customers(number))
+                note = {"number": number, "last_month": last_month}
+                self._orders.add(number, {**note, "cutoff": cutoff and cutoff.isoformat()})
+        self.finish()
+        for name in TABLES:
+            if not storage.path_exists(self.spark, self._log_of(name)):
+                self._log(name, cutoff, 0)
+        if copies := [path for name in TABLES for path in self.table(name).abandoned_writes()]:
+            raise OSError(f"the erasure is complete only once these have been removed: {copies}")
+
+    def _erase_from(
+        self, name: str, customers: DataFrame, last_month: str, cutoff: datetime | None
+    ) -> None:
         table = self.table(name)
-        customer = purchase_conversions()["cliente_code"] if name == BRONZE else F.col("cliente_id")
-        rows = table.read().where(F.col(MONTH) <= month_text(cutoff))
-        rows = rows.withColumn(_CUSTOMER, customer)
-        due = _mark_due(rows.select(MONTH, _CUSTOMER, *_CARRIED), expired, cutoff).where(_DUE)
+        table.recover()
+        rows = self._rows(name).where(F.col(MONTH) <= last_month)
+        marked = _mark_due(rows.select(MONTH, _CUSTOMER, *_CARRIED), customers)
         # The calendar bounds this list.
-        months = dict(due.groupBy(MONTH).count().collect())
-
-        # Logged beforehand under the rewrite's number, so that a repeat replaces the entry.
-        entries, count = f"{self.root}/erasure_log/table_name={name}", sum(months.values())
-        if months or not path_exists(self.spark, entries):
-            entry = self.spark.range(0, 1, 1, 1).select(cutoff, F.lit(count).cast("long"))
-            entry = entry.toDF("cutoff", "rows_erased")
-            overwrite_table(entry, f"{entries}/rewrite={table.rewrites()}")
-        if months:
-            marked = _mark_due(rows.where(F.col(MONTH).isin(list(months))), expired, cutoff)
-            blanks = {
-                column: F.when(F.col(_DUE), blank).otherwise(F.col(column))
-                for column, blank in _blanks(name).items()
-            }
+        counts = marked.groupBy(MONTH).agg(F.count("*"), F.count_if(_DUE)).collect()
+        due = {month: count for month, _, count in counts if count}
+        sizes = {month: size for month, size, _ in counts if month in due}
+        blanks = {
+            column: F.when(F.col(_DUE), blank).otherwise(F.col(column))
+            for column, blank in _blanks(name).items()
+        }
+        for months in in_steps(sizes, self.max_step_rows):
+            self._log(name, cutoff, sum(due[month] for month in months))
+            marked = _mark_due(rows.where(F.col(MONTH).isin(months)), customers)
             erased = marked.withColumns(blanks).select(*rows.drop(_CUSTOMER).columns)
-            table.rewrite(list(months), erased, changing=list(blanks))
-        log.info("erased %d rows of %s in %d months", count, name, len(months))
+            table.rewrite(months, erased, changing=list(blanks))
+        log.info("erased %d rows of %s in %d months", sum(due.values()), name, len(due))
+
+    def _log(self, name: str, cutoff: datetime | None, count: int) -> None:
+        """Log a rewrite beforehand and under its number, so that a repeat replaces the entry."""
+        entry = self.spark.range(0, 1, 1, 1).select(local_time(cutoff), F.lit(count).cast("long"))
+        path = f"{self._log_of(name)}/rewrite={self.table(name).rewrites()}"
+        storage.overwrite_table(entry.toDF("cutoff", "rows_erased"), path)
+
+    def _log_of(self, name: str) -> str:
+        return f"{self.root}/erasure_log/table_name={name}"
+
+    @property
+    def _orders(self) -> CommitLog:
+        return CommitLog(self.spark, f"{self.root}/orders")
+
+    def _customers(self, order: int) -> str:
+        return f"{self.root}/orders/customers/{order}"
+
+    def _done(self, order: int) -> str:
+        return f"{self.root}/orders/done/{order}"
 
 
-def expired_customers(purchases: DataFrame, cutoff: Column) -> DataFrame:
-    """The ``cliente_id`` of everyone whose purchases, of any status, all arrived before a time."""
-    all_old = F.bool_and((F.col("received_at") < cutoff).eqNullSafe(True)).alias("all_old")
-    customers = purchases.dropna(subset=["cliente_id"]).groupBy("cliente_id").agg(all_old)
-    return customers.where("all_old").select("cliente_id")
+def _with_customer(rows: DataFrame, table: str) -> DataFrame:
+    customer = purchase_conversions()["cliente_code"] if table == BRONZE else F.col("cliente_id")
+    return rows.withColumn(_CUSTOMER, F.coalesce(customer.cast("long"), F.lit(_ANONYMOUS)))
 
 
-def _mark_due(rows: DataFrame, expired: DataFrame, cutoff: Column) -> DataFrame:
-    """Mark the rows that have expired and are not erased yet."""
-    expired = expired.toDF(_CUSTOMER).withColumn(_EXPIRED, F.lit(True))
-    alone = F.col(_CUSTOMER).isNull() & (F.col("received_at") < cutoff)
-    joined = join_lookup(rows, expired, _CUSTOMER, "left")
-    return joined.withColumn(_DUE, (F.col(_EXPIRED) | alone) & ~F.col(ERASED))
+def _mark_due(rows: DataFrame, customers: DataFrame) -> DataFrame:
+    """Mark the rows that an order covers and that are not erased yet."""
+    joined = join_lookup(rows, customers, _CUSTOMER, "left")
+    return joined.withColumn(_DUE, (F.col("received_at") < F.col(_BEFORE)) & ~F.col(ERASED))
 
 
 def _blanks(table: str) -> Mapping[str, Column | str | bool | None]:
     """What an erased row holds. Silver and gold get what cleaning makes of erased bronze."""
     if table == BRONZE:
         nulls = dict.fromkeys(("nombres", "apellidos", "nota"))
-        return {"cliente_code": F.col(_CUSTOMER).cast("string"), **nulls, ERASED: True}
+        customer = F.when(F.col(_CUSTOMER) != _ANONYMOUS, F.col(_CUSTOMER).cast("string"))
+        return {"cliente_code": customer, **nulls, ERASED: True}
     return {"tipo_documento": None, "num_documento": None, "nombre_cliente": "", ERASED: True}

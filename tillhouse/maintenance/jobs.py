@@ -5,7 +5,6 @@ Run one again with the same ``output`` to finish a run that stopped, or to go on
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date, datetime
 from functools import partial
 
@@ -13,14 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.feeds import Feeds
-from tillhouse.functions.dates import require_moment
+from tillhouse.functions.dates import require_date, require_moment
 from tillhouse.functions.text import decode_uri, normalize_code
 from tillhouse.incremental.deliveries import Deliveries
 from tillhouse.maintenance.compaction import MAX_FILE_ROWS, compact
-from tillhouse.maintenance.erasure import ERASED, GOLD, ErasableLayers
-from tillhouse.schema import DEFAULT_AS_OF, FACT_COLUMNS, INVOICE
-from tillhouse.sources.monthly_table import MONTH, MonthlyTable
-from tillhouse.sources.storage import output_folder, overwrite_table, pin_settings
+from tillhouse.maintenance.erasure import ErasableLayers
+from tillhouse.schema import DEFAULT_AS_OF, INVOICE
+from tillhouse.sources.monthly_table import MAX_STEP_ROWS, MONTH, MonthlyTable
+from tillhouse.sources.storage import output_folder, overwrite_table, read_table
+
+_CUTOFF = "2024-06-16"
 
 
 def compact_details(
@@ -28,19 +29,23 @@ def compact_details(
     data_dir: str,
     output: str | None = None,
     max_file_rows: int = MAX_FILE_ROWS,
+    until: date | str | None = None,
+    max_step_rows: int = MAX_STEP_ROWS,
 ) -> DataFrame:
     """Merge the small files that daily loads leave in the stored lines, clustered by invoice.
 
-    The lines of new feed files are loaded first, exactly once and in files of one day each. Each
-    month's files and bytes before and after go to ``compaction_report``. Returns the stored lines,
-    unchanged, with the ``data_file`` that holds each.
+    The lines of new feed files are loaded first, exactly once and in files of one day each. With
+    ``until``, months that had not ended before that day stay as they are. Each month's files and
+    bytes before and after go to ``compaction_report``. Returns the stored lines, unchanged, with
+    the ``data_file`` that holds each.
     """
+    until = None if until is None else require_date(until)
     root, key = output_folder(spark, output), normalize_code(F.col(INVOICE))
     table = MonthlyTable(spark, f"{root}/stored_details")
     files = Deliveries(Feeds(spark, data_dir), ["purchase_details"], f"{root}/stored_details_files")
     stage = partial(table.stage_load, files.new.raw_details, files.run, by_day=True, sort_by=[key])
-    _load_once(files, stage, table.reveal_load)
-    report = compact(table, key, max_file_rows)
+    files.load_once(stage, table.reveal_load)
+    report = compact(table, key, max_file_rows, until, max_step_rows)
     overwrite_table(report, f"{root}/compaction_report")
     stored = table.read(data_file="file_path").drop(MONTH)
     return stored.withColumn("data_file", decode_uri("data_file"))
@@ -50,30 +55,40 @@ def expired_customer_erasure(
     spark: SparkSession,
     data_dir: str,
     output: str | None = None,
-    cutoff: datetime | date | str = "2024-06-16",
+    cutoff: datetime | date | str = _CUTOFF,
     as_of: date | str = DEFAULT_AS_OF,
+    requests: str | None = None,
+    max_step_rows: int = MAX_STEP_ROWS,
 ) -> DataFrame:
     """Erase the names and documents of customers inactive since the cutoff from all three layers.
 
     The rows of new feed files are loaded first, so a customer who has come back is spared. No
-    purchase is loaded twice, so no erased value returns. Later runs must keep ``as_of``. Returns
-    the stored fact, with ``erased`` on the rows whose purchase has expired.
+    purchase is loaded twice, so no erased value returns. Later runs must keep ``as_of``.
+    ``requests`` may name a Parquet table with the ``cliente_id`` and ``requested_at`` of further
+    customers who asked to be erased. Returns the stored fact, with ``erased`` on all such rows.
     """
     feeds, cutoff = Feeds(spark, data_dir, as_of), require_moment(cutoff)
-    layers = ErasableLayers(spark, f"{output_folder(spark, output)}/erasable")
-    pin_settings(spark, layers.root, as_of=feeds.as_of)
-    names = ("store_purchases", "online_purchases", "purchase_details")
-    files = Deliveries(feeds, names, f"{layers.root}/loaded_files")
-    rows = files.new.raw_purchases, files.new.details, files.so_far("purchase_details").details
-    _load_once(files, partial(layers.stage_load, files.run, *rows, as_of), layers.reveal_load)
+    layers = ErasableLayers(spark, f"{output_folder(spark, output)}/erasable", max_step_rows)
+    layers.catch_up(feeds)
     layers.erase(cutoff)
-    return layers.table(GOLD).read().select(*FACT_COLUMNS, ERASED)
+    if requests:
+        layers.erase_on_request(read_table(spark, requests))
+    return layers.fact()
 
 
-def _load_once(files: Deliveries, stage: Callable, reveal: Callable[[int], None]) -> None:
-    """A load counts once the ledger has its files. The next run reveals what a broken one hid."""
-    reveal(files.run - 1)
-    if files.new.files:
-        stage()
-        files.record()
-        reveal(files.run)
+def erasure_audit(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    cutoff: datetime | date | str = _CUTOFF,
+    as_of: date | str = DEFAULT_AS_OF,
+) -> DataFrame:
+    """Count the stored rows that still hold personal values past the cutoff, by table and month.
+
+    New feed files are loaded first, as for an erasure, but no erasure is begun. So it shows what
+    one would blank, or with the ``output`` of one that no file, staged ones included, has any left.
+    """
+    feeds, cutoff = Feeds(spark, data_dir, as_of), require_moment(cutoff)
+    layers = ErasableLayers(spark, f"{output_folder(spark, output)}/erasable")
+    layers.catch_up(feeds)
+    return layers.audit(cutoff)

@@ -15,7 +15,7 @@ fails rather than miss rows, and other tools should not read while the journal i
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,6 +29,8 @@ from tillhouse.sources import storage
 
 MONTH = "received_month"
 NO_MONTH = "sin_fecha"
+# A rewrite stages this many rows at most, or one month. That is about half a terabyte of lines.
+MAX_STEP_ROWS = 10_000_000_000
 
 _CHECKED, _COPIED = "checked", "copied"
 # With these settings a task reads one whole file, so that a copy keeps the files as they are.
@@ -75,6 +77,19 @@ class MonthlyTable:
         month = F.regexp_extract("path", f"{MONTH}=([^/]*)/[^/]*$", 1).alias(MONTH)
         return listing.select(month, F.substring_index("path", "/", -1).alias("name"), "length")
 
+    def staged_rows(self) -> DataFrame:
+        """The rows that lie beside the months, in unrevealed loads and in a staged rewrite."""
+        schema = StructType([field for field in self._schema() if field.name != MONTH])
+        loads = f"{self.path}/_loads"
+        folders = [f"{loads}/{load}" for load in storage.list_names(self.spark, loads)]
+        folders += [self._staging] if storage.path_exists(self.spark, self._staging) else []
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
+        return _with_month(reader.parquet(*map(storage.literal_path, folders)))
+
+    def placed_rows(self) -> DataFrame:
+        """The rows in the months' own files. Unlike ``read``, it ignores an open journal."""
+        return self._scan(self.path)
+
     def stage_load(
         self, rows: DataFrame, load: int, by_day: bool = False, sort_by: Sequence[Column] = ()
     ) -> DataFrame:
@@ -181,5 +196,20 @@ class MonthlyTable:
         return storage.read_table(self.spark, folder, self._schema())
 
 
+def in_steps(month_rows: Mapping[str, int], max_rows: int) -> list[list[str]]:
+    """Months in order, in groups of at most ``max_rows`` rows. A larger month is a group alone.
+
+    Rewriting group by group bounds the room for staging, and the work that a crash can undo.
+    """
+    steps, room = [], 0
+    for month, rows in sorted(month_rows.items()):
+        if not steps or rows > room:
+            steps.append([])
+            room = max_rows
+        steps[-1].append(month)
+        room -= rows
+    return steps
+
+
 def _with_month(rows: DataFrame) -> DataFrame:
     return rows.withColumn(MONTH, F.coalesce(month_text("received_at"), F.lit(NO_MONTH)))
