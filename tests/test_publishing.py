@@ -251,3 +251,32 @@ def test_the_command_line_publishes_only_what_passes(spark, tmp_path):
         cli.main(command)
     cli.main([*command, "--max-null-share=0.5"])
     assert Releases(spark, f"{tmp_path}/lake").current().attempt == 2
+
+
+def test_a_release_that_shrank_is_refused_and_a_wrong_one_withdrawn(spark, files_dir, tmp_path):
+    published = Releases(spark, str(tmp_path))
+    published.attempt(Feeds(spark, files_dir).raw_inputs, DEFAULT_AS_OF, max_shrink=0)
+    partial = jobs.EarlyFeeds(spark, files_dir).raw_inputs
+    refused = published.attempt(partial, DEFAULT_AS_OF, max_shrink=0.895)
+    shrunk = {name for name, rules in refused.broken_rules.items() if rules == ["shrunk"]}
+    assert shrunk == {"bronze_details", "silver_details"} and published.current().attempt == 1
+    assert published.attempt(partial, DEFAULT_AS_OF, max_shrink=0.9).passed
+    began_before = published.current().table("gold_fact")
+
+    with pytest.raises(ValueError, match="never published"):
+        published.withdraw(2)
+    for _ in range(2):
+        cli.main(["withdraw", f"--output={tmp_path}", "--attempt=3"])
+        assert published.current().attempt == 1
+    assert (published.current().table("gold_fact").count(), began_before.count()) == (19, 2)
+    assert published.withdraw(1) is None
+
+
+def test_readers_are_not_sent_back_to_tables_that_are_gone(spark, tmp_path):
+    # Made-up markers of two releases whose folders have passed their retention.
+    (tmp_path / "published").mkdir()
+    for attempt in (1, 2):
+        (tmp_path / "published" / f"{attempt:010d}").touch()
+    with pytest.raises(FileNotFoundError, match="no longer whole"):
+        Releases(spark, str(tmp_path)).withdraw(2)
+    assert Releases(spark, str(tmp_path)).withdraw(1).attempt == 2

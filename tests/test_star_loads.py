@@ -3,14 +3,25 @@
 from __future__ import annotations
 
 from datetime import datetime
+from itertools import pairwise
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import crash, files_under, frame, rows_of, write_feeds
+from tests.support import (
+    assert_matches_sql,
+    crash,
+    files_under,
+    frame,
+    plan_of,
+    rows_of,
+    write_feeds,
+)
 from tillhouse.feeds import Feeds
 from tillhouse.incremental.arrivals import Arrivals
+from tillhouse.plain_sql import expand
 from tillhouse.plans.gold import fact_rows
 from tillhouse.publishing.star import APPENDED, KEYS, REPLACED, UNCHANGED, Star
 from tillhouse.sources import committed_table
@@ -151,3 +162,55 @@ def test_a_committed_table_shows_whole_loads_in_at_most_two_copies(spark, tmp_pa
         table.append(spark.range(1).select(F.col("id").cast("int")), {})
     with pytest.raises(ValueError, match="named load"):
         table.replace(spark.range(1).toDF("Load"), {})
+
+
+def test_totals_read_only_the_period_and_the_named_dimensions(spread_spark, awkward_dir, tmp_path):
+    stored, feeds = Star(spread_spark, str(tmp_path)), Feeds(spread_spark, awkward_dir)
+    stored.load(feeds.purchases, feeds.details)
+    sums = "count(*) AS lines, CAST(coalesce(sum(unidades), 0) AS BIGINT) AS units"
+    sums += ", CAST(coalesce(sum({{cents: subtotal}}), 0) AS DECIMAL(38, 2)) AS amount"
+
+    def check(totals, columns: str, condition: str) -> None:
+        sql = f"SELECT {columns} {sums} FROM {{{{gold_fact}}}} WHERE {condition} GROUP BY ALL"
+        totals = totals.withColumn("amount", F.col("amount").cast("decimal(38,2)"))
+        assert_matches_sql(totals, expand(sql), awkward_dir)
+
+    totals = stored.totals(["categoria", "year", "estado"], until="2025-01-31")
+    columns = "categoria, CAST(year(fecha_orden) AS INTEGER) AS year, estado,"
+    check(totals, columns, "fecha_orden <= DATE '2025-01-31'")
+    plan = plan_of(totals)
+    assert "LessThanOrEqual(date_key,20250131)" in plan and totals.count() > 1
+    assert "customer_key" not in plan and "seller_key" not in plan
+    check(stored.totals(["vendedor", "tipo_cliente"]), "vendedor, tipo_cliente,", "true")
+    check(stored.totals([], since="2024-03-05"), "", "fecha_orden >= DATE '2024-03-05'")
+    check(stored.totals([], since="9999-01-01"), "", "fecha_orden >= DATE '9999-01-01'")
+    with pytest.raises(ValueError, match="no columns .'colour'."):
+        stored.totals(["colour"])
+
+
+def test_consolidation_clusters_by_date_and_changes_no_row(spread_spark, tmp_path, monkeypatch):
+    def dates(pattern: str) -> list[list[int]]:
+        files = (pq.ParquetFile(path).read() for path in tmp_path.glob(f"star/fact/{pattern}"))
+        return sorted(file["date_key"].to_pylist() for file in files if len(file))
+
+    stored = Star(spread_spark, f"{tmp_path}/star")
+    for part in (0, 1):
+        days = {f"{part}-{n}": f"2025-05-{n + 1:02d}" for n in range(20)}
+        purchases = [purchase(name, part + 1) | {"fecha_orden": on} for name, on in days.items()]
+        invoices = enumerate([*days, *[f"{part}-7"] * 100])
+        lines = [line(name, part + 1) | {"detalle_id": str(n)} for n, name in invoices]
+        feeds = land(spread_spark, tmp_path, part, purchases, lines)
+        stored.load(feeds.purchases, feeds.details)
+    assert all(file == sorted(file) for file in dates("copy=0/*/*.parquet"))
+
+    before = rows_of(stored.fact())
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(committed_table, "write_note", crash)
+        stored.consolidate()
+    assert rows_of(stored.fact()) == before
+    stored.consolidate()
+    assert rows_of(stored.fact()) == before
+    files = dates("copy=1/load=2/*.parquet")
+    assert all(file == sorted(file) for file in files) and max(map(len, files)) < 100
+    assert all(one[-1] <= other[0] for one, other in pairwise(files))
+    assert stored.load(feeds.purchases, feeds.details) == UNCHANGED

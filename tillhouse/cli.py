@@ -43,6 +43,13 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument(
         "--max-null-share", type=float, default=MAX_NULL_SHARE, help="of invoices, in that audit"
     )
+    refresh.add_argument(
+        "--max-shrink", type=float, default=1, help="share of its rows that a table may lose"
+    )
+
+    withdraw = commands.add_parser("withdraw", help="send readers back to the release before")
+    withdraw.add_argument("--output", required=True, help="folder of a refresh with --publish")
+    withdraw.add_argument("--attempt", type=int, required=True, help="the release to take back")
 
     watch = commands.add_parser("watch", help="append newly landed raw files to the layers")
     watch.add_argument("--store", required=True, help="landing folder of the ';' CSV files")
@@ -71,11 +78,17 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     if not args.publish:
         run_pipeline(spark, inputs, args.output, args.as_of)
         return
-    attempt = Releases(spark, args.output).attempt(inputs, args.as_of, args.max_null_share)
+    releases = Releases(spark, args.output)
+    attempt = releases.attempt(inputs, args.as_of, args.max_null_share, args.max_shrink)
     if not attempt.passed:
         raise SystemExit(f"attempt {attempt.number} failed its audit: {attempt.broken_rules}")
 
 
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    release = Releases(spark, args.output).withdraw(args.attempt)
+    print(f"readers now find attempt {release.attempt}" if release else "nothing is published now")
+
+
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     streams = Streams(spark, args.output, args.interval)
     folders = [
@@ -146,5 +159,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
-    command = {"refresh": _refresh, "watch": _watch, "run": _run}[args.command]
-    command(SparkSession.getActiveSession() or build_session(), args)
+    commands = {"refresh": _refresh, "withdraw": _withdraw, "watch": _watch, "run": _run}
+    commands[args.command](SparkSession.getActiveSession() or build_session(), args)

@@ -3,7 +3,8 @@
 Each attempt builds its tables in a new folder that no reader knows, and counts their rows as it
 writes them. If the counts pass, one empty marker file names the attempt as the current release.
 Nothing is ever overwritten, so a reader can finish on an old release, and an attempt that died
-needs no clean-up. Give the folders of old attempts a retention rule.
+needs no clean-up. A release that proves wrong is withdrawn by one more marker, which sends readers
+back to the one before. Give the folders of old attempts a retention rule.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from tillhouse.sources.storage import (
     create_marker,
     list_names,
     overwrite_table,
+    path_exists,
     read_table,
 )
 
@@ -69,31 +71,60 @@ class Releases:
     root: str
 
     def current(self) -> Release | None:
-        """The latest published attempt, if there is one."""
-        published = list_names(self.spark, f"{self.root}/published")
-        return self._release(int(published[-1])) if published else None
+        """The latest published attempt that has not been withdrawn, if there is one."""
+        standing = self._standing()
+        return self._release(standing[-1]) if standing else None
+
+    def withdraw(self, attempt: int) -> Release | None:
+        """Take back a published attempt, all five tables at once, and return the current release.
+
+        Its files stay, so a reader can finish on them. Withdrawing it again changes nothing. It is
+        refused if readers would be sent back to a release whose tables are gone.
+        """
+        if attempt not in self._marked("published"):
+            raise ValueError(f"attempt {attempt} under {self.root} was never published")
+        standing = self._standing()
+        if attempt in standing:
+            if attempt == standing[-1] and len(standing) > 1:
+                folder = self._release(standing[-2]).folder
+                if not all(path_exists(self.spark, f"{folder}/{name}") for name in TABLES):
+                    raise FileNotFoundError(f"the earlier release in {folder} is no longer whole")
+            create_marker(self.spark, f"{self.root}/withdrawn/{attempt:010d}")
+            log.warning("withdrew attempt %d", attempt)
+        return self.current()
 
     def audits(self) -> DataFrame:
         """The counts and broken rules of every ``attempt`` that got as far as its audit."""
         return read_table(self.spark, f"{self.root}/audits", f"{_AUDIT}, attempt int")
 
     def attempt(
-        self, inputs: RawInputs, as_of: date | str, max_null_share: float = MAX_NULL_SHARE
+        self,
+        inputs: RawInputs,
+        as_of: date | str,
+        max_null_share: float = MAX_NULL_SHARE,
+        max_shrink: float = 1,
     ) -> Attempt:
         """Rebuild all layers out of sight, store their audit, and publish them if they pass.
 
         No table may be empty, or have more than ``max_null_share`` of its rows without an invoice.
+        Nor may it have lost more than the share ``max_shrink`` of its rows in the current release,
+        as it does when a landing folder is incomplete. Those counts come from the stored audit.
         """
         as_of = require_date(as_of)
-        if not 0 <= max_null_share <= 1:
-            raise ValueError(f"expected a share from 0 to 1, got {max_null_share}")
+        for share in (max_null_share, max_shrink):
+            if not 0 <= share <= 1:
+                raise ValueError(f"expected a share from 0 to 1, got {share}")
+        least = self._least_rows(max_shrink)
         earlier = list_names(self.spark, f"{self.root}/attempts")
         release = self._release(int(earlier[-1]) + 1 if earlier else 1)
         create_folder(self.spark, release.folder)
 
         write = CountingWriter()
         run_pipeline(self.spark, inputs, release.folder, as_of, write=write)
-        broken = {name: broken_rules(write.counts[name], max_null_share) for name in TABLES}
+        broken = {
+            name: broken_rules(write.counts[name], max_null_share, least.get(name, 0))
+            for name in TABLES
+        }
         attempt = Attempt(release.attempt, write.counts, broken)
         self._store_audit(attempt)
         if attempt.passed:
@@ -103,6 +134,19 @@ class Releases:
             log.warning("attempt %d was not published: %s", attempt.number, broken)
         return attempt
 
+    def _marked(self, state: str) -> set[int]:
+        return set(map(int, list_names(self.spark, f"{self.root}/{state}")))
+
+    def _standing(self) -> list[int]:
+        return sorted(self._marked("published") - self._marked("withdrawn"))
+
+    def _least_rows(self, max_shrink: float) -> dict[str, Fraction]:
+        current, kept = self.current(), 1 - Fraction(str(max_shrink))
+        if not current or not kept:
+            return {}
+        audit = read_table(self.spark, f"{self.root}/audits/attempt={current.attempt}", _AUDIT)
+        return {table.table_name: kept * table.row_count for table in audit.collect()}
+
     def _release(self, attempt: int) -> Release:
         return Release(self.spark, attempt, f"{self.root}/attempts/{attempt:010d}")
 
@@ -112,8 +156,14 @@ class Releases:
         overwrite_table(audit, f"{self.root}/audits/attempt={attempt.number}")
 
 
-def broken_rules(counts: TableCounts, max_null_share: float) -> list[str]:
+def broken_rules(
+    counts: TableCounts, max_null_share: float, least_rows: Fraction | int = 0
+) -> list[str]:
     """The names of the rules that a table breaks. A share exactly at the limit passes."""
     most_nulls = Fraction(str(max_null_share)) * counts.row_count
-    rules = {"empty": counts.row_count == 0, "null_invoices": counts.null_invoices > most_nulls}
+    rules = {
+        "empty": counts.row_count == 0,
+        "null_invoices": counts.null_invoices > most_nulls,
+        "shrunk": counts.row_count < least_rows,
+    }
     return [rule for rule, is_broken in rules.items() if is_broken]

@@ -8,6 +8,8 @@ missing row, and repeating a load that stopped gives no combination a second key
 While rows only arrive, a load joins just the invoices that they belong to and appends the new
 pairs. If an earlier row has changed, it writes the whole fact anew. Either way readers see the old
 fact until one commit shows the new. Ages would go stale in it, so they are added on reading.
+
+Reports mostly ask for a period, so every file of the fact is in the order of its dates.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import require_date
+from tillhouse.functions.numbers import sum_money, sum_or_zero, to_money
 from tillhouse.incremental.arrivals import Arrivals
 from tillhouse.operators.frames import stack_columns, union_feeds
 from tillhouse.operators.joins import join_header_lines, join_lookup
@@ -58,6 +62,7 @@ _NEW_HEADER, _NEW_LINE = "_new_header", "_new_line"
 # A combination as one struct, since structs are equal also where both hold a null.
 _MEMBER = "_member"
 _FAULTS_SHOWN = 5
+_CALENDAR = ("year", "quarter", "month", "weekday")
 
 
 class BrokenKeyError(RuntimeError):
@@ -122,9 +127,18 @@ class Star:
         """One of the ``DIMENSIONS``."""
         return Dimension(self.spark, f"{self.root}/dim_{name}", f"{name}_key", DIMENSIONS[name])
 
-    def fact(self) -> DataFrame:
-        """The stored fact, with the ``KEYS`` in place of the dimensions' columns, and no ages."""
-        return self._fact.read()
+    def fact(self, since: date | str | None = None, until: date | str | None = None) -> DataFrame:
+        """The stored fact, with the ``KEYS`` in place of the dimensions' columns, and no ages.
+
+        ``since`` and ``until`` are the first and last order date to take. They become a filter on
+        the scan, and either one leaves out the rows without a date.
+        """
+        rows, key = self._fact.read(), F.col("date_key")
+        if since is not None:
+            rows = rows.where(key >= _key_of(since))
+        if until is not None:
+            rows = rows.where(key.between(1, _key_of(until)))
+        return rows
 
     def load(self, purchases: DataFrame, details: DataFrame) -> str:
         """Make the fact that of these silver rows, which are all there are, old ones included.
@@ -163,6 +177,17 @@ class Star:
         log.info("the fact of %s: %s", self.root, outcome)
         return outcome
 
+    def consolidate(self) -> None:
+        """Merge all loads of the fact into one, whose files each hold a range of order dates.
+
+        It shuffles the stored fact once and commits like a load. No key or row changes, and the
+        next load may append as before. A day of any size is cut, even if it is all one invoice.
+        """
+        last = self._fact.require_commit()
+        rows = self._fact.read(last)
+        ranges = rows.repartitionByRange("date_key", F.xxhash64(*rows.columns))
+        self._fact.replace(ranges, last.note)
+
     def check_keys(self, fact: DataFrame) -> None:
         """Fail unless every key of a fact has exactly one row in its dimension."""
         used = stack_columns(fact, KEYS).withColumn("in_fact", F.lit(True))
@@ -185,9 +210,37 @@ class Star:
             rows = join_lookup(rows, members, dimension.key)
         return with_ages(rows, as_of).select(*FACT_COLUMNS, *KEYS)
 
+    def totals(
+        self, by: Sequence[str], since: date | str | None = None, until: date | str | None = None
+    ) -> DataFrame:
+        """The ``lines``, ``units`` and ``amount`` of a period, by columns of any of the tables.
+
+        The fact is summed by key first, so only those sums meet a dimension and no key is hot. A
+        dimension of which ``by`` names no column is not read. Each line counts in whole cents.
+        """
+        rows = self.fact(since, until)
+        offered = {**DIMENSIONS, "date": (*DIMENSIONS["date"], *_CALENDAR)}
+        wanted = {name: [c for c in columns if c in by] for name, columns in offered.items()}
+        joined = [(self.dimension(name), columns) for name, columns in wanted.items() if columns]
+        own = [column for column in by if not any(column in named for named in wanted.values())]
+        if unknown := [column for column in own if column not in rows.columns]:
+            raise ValueError(f"the star at {self.root} has no columns {unknown}")
+        keys = dict.fromkeys([*own, *(dimension.key for dimension, _ in joined)])
+        sums = rows.groupBy(*keys).agg(
+            F.count("*").alias("lines"),
+            F.sum("unidades").alias("units"),
+            sum_money(to_money(F.col("subtotal"))).alias("amount"),
+        )
+        for dimension, columns in joined:
+            sums = sums.join(dimension.read().select(dimension.key, *columns), dimension.key)
+        return sums.groupBy(*by).agg(
+            *(sum_or_zero(F.col(name)).alias(name) for name in ("lines", "units")),
+            sum_money(F.col("amount")).alias("amount"),
+        )
+
     @property
     def _fact(self) -> CommittedTable:
-        return CommittedTable(self.spark, f"{self.root}/fact")
+        return CommittedTable(self.spark, f"{self.root}/fact", ["date_key"])
 
     def _new_pairs(self, headers: DataFrame, lines: DataFrame, store: Store) -> DataFrame:
         """The fact rows that have a new purchase or a new line, for which the dimensions grow.
@@ -219,6 +272,10 @@ def _date_key() -> Column:
     return F.coalesce(F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day), F.lit(0))
 
 
+def _key_of(day: date | str) -> int:
+    return int(require_date(day).isoformat().replace("-", ""))
+
+
 def _calendar(days: DataFrame) -> DataFrame:
     """Order dates with their key and what reports group them by. Monday is weekday 1."""
     day = F.col("fecha_orden")

@@ -11,6 +11,7 @@ There must be one writer at a time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,10 +52,14 @@ class Commit:
 
 @dataclass(frozen=True)
 class CommittedTable:
-    """The table at ``path``. It cannot have a column named ``load``."""
+    """The table at ``path``. It cannot have a column named ``load``.
+
+    Each file is in the order of ``sort_by``, so that a filter on those columns skips Parquet pages.
+    """
 
     spark: SparkSession
     path: str
+    sort_by: Sequence[str] = ()
 
     def last_commit(self) -> Commit | None:
         """The current state, or None if no load has been completed."""
@@ -80,7 +85,8 @@ class CommittedTable:
             raise ValueError(f"the rows of {self.path} cannot have a column named {_LOAD}")
         last = self.last_commit()
         load, copy = (last.load + 1, 1 - last.copy) if last else (0, 0)
-        overwrite_table(rows.withColumn(_LOAD, F.lit(load)), self._folder(copy), [_LOAD])
+        numbered = rows.withColumn(_LOAD, F.lit(load)).sortWithinPartitions(_LOAD, *self.sort_by)
+        overwrite_table(numbered, self._folder(copy), [_LOAD])
         self._log.add(load, asdict(Commit(load, copy, rows.schema.toNullable().jsonValue(), note)))
 
     def append(self, rows: DataFrame, note: dict) -> None:
@@ -90,6 +96,7 @@ class CommittedTable:
         if rows.schema.simpleString() != stored:
             raise ValueError(f"{self.path} holds {stored}, not {rows.schema.simpleString()}")
         commit = Commit(last.load + 1, last.copy, last.schema, note)
+        rows = rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
         overwrite_table(rows, f"{self._folder(commit.copy)}/{_LOAD}={commit.load}")
         self._log.add(commit.load, asdict(commit))
 
