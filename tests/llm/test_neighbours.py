@@ -46,8 +46,8 @@ def test_estimates_are_unbiased_and_keep_within_their_spread():
     for seed in range(400):
         quantizer = Quantizer(np.zeros(64), 128, seed)
         codes = quantizer.encode(vectors[:1])
-        estimator = Estimator(codes)
-        estimate = estimator.cosines(quantizer.rotate(vectors[1:])[0])
+        estimator = Estimator(codes, quantizer)
+        estimate = estimator.cosines(vectors[1:] / np.linalg.norm(vectors[1]))
         errors.append((estimate.item() - true) / estimator.spread.item())
     assert codes.signs.shape == (1, 16)
     assert abs(np.mean(errors)) < 0.15 and np.std(errors) < 1.1
@@ -68,6 +68,27 @@ def test_bounds_spare_most_exact_distances():
     assert search.measured < 0.05 * 50 * len(vectors)
 
 
+@pytest.mark.parametrize("blur", [0, 1e-12, 1e-2], ids=["copies", "rounding", "near copies"])
+@pytest.mark.parametrize("margin", [6, math.inf])
+def test_queries_in_and_beside_a_crowd_find_its_nearest(blur, margin):
+    generator = np.random.default_rng(4)
+    vectors, ids = generator.standard_normal((900, 16)), np.arange(900) // 4
+    vectors[::3] = vectors[0] + blur * vectors[::3]
+    asked = vectors[:40] + np.arange(40)[:, None] % 2 * 0.01 * generator.standard_normal((40, 16))
+    quantizer = Quantizer(np.zeros(16), 256, 0)
+    codes = quantizer.encode(vectors)._asdict()
+    codes["signs"] = list(map(bytes, codes["signs"]))
+    rows = pa.record_batch({"vec_id": ids, "vector": as_lists(vectors), **codes})
+    own = np.arange(40)
+    queries = pa.record_batch({"vec_id": own, "query_hash": own, "vector": as_lists(asked)})
+    search = BlockSearch(queries, quantizer, 5, margin)
+    for start in range(0, len(rows), 300):
+        search.scan(rows[start : start + 300])
+    found = search.found().drop_columns("query_hash").to_pylist()
+    expected = brute_force([*zip(ids, vectors.tolist())], [*enumerate(asked.tolist())], 5)
+    assert [tuple(row.values()) for row in found] == [(q, *r) for q, _, *r in sorted(expected)]
+
+
 def test_the_job_finds_the_true_neighbours(spark, large_sample_dir):
     rows = jobs.load(spark, large_sample_dir, "embeddings").select("vec_id", "embedding").collect()
     expected = brute_force(rows, [row for row in rows if row.vec_id % 100 == 0], 10)
@@ -80,7 +101,7 @@ def test_the_job_finds_the_true_neighbours(spark, large_sample_dir):
     assert not any(join in plan_of(result) for join in ("Cartesian", "Broadcast"))
 
 
-@pytest.mark.parametrize("block_components", [1 << 22, 4000], ids=["one block", "many blocks"])
+@pytest.mark.parametrize("block_components", [1 << 22, 600], ids=["one block", "many blocks"])
 def test_odd_rows_ties_and_a_crowd_of_copies(spread_spark, monkeypatch, block_components):
     monkeypatch.setattr(neighbours, "BLOCK_COMPONENTS", block_components)
     grid = np.random.default_rng(2).integers(-2, 3, (200, 5)) + 1000.0

@@ -4,6 +4,9 @@ A vector's direction from a centre is padded with zeros and rotated at random, a
 are kept. They name a corner of a cube. The inner product of any other direction with that corner,
 divided by the vector's own, is an unbiased estimate of the inner product of the two directions.
 Thanks to the rotation its error is nearly normal with a known spread, whatever the data.
+
+Rotating a corner back once is the same as rotating every query, and spares each pair the padding.
+All bounds between some queries and some codes are then one product of two matrices.
 """
 
 from __future__ import annotations
@@ -40,13 +43,16 @@ class Quantizer:
         """The length of a code: whole bytes, and no fewer bits than a vector has components."""
         return math.ceil(max(self.min_bits, len(self.centre)) / 8) * 8
 
+    @property
+    def rotation(self) -> np.ndarray:
+        """A row of ``bits`` numbers for each component."""
+        return _rotation(len(self.centre), self.bits, self.seed)
+
     def rotate(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's rotated direction from the centre, and its distance from there."""
-        offsets = vectors - self.centre
-        radius = np.hypot.reduce(offsets, axis=1, initial=0)
+        offsets, radius = self._from_centre(vectors)
         directions = offsets / np.where(radius > 0, radius, 1)[:, None]
-        rotation = _rotation(len(self.centre), self.bits, self.seed)
-        return directions.astype(np.float32) @ rotation, radius
+        return directions.astype(np.float32) @ self.rotation, radius
 
     def encode(self, vectors: np.ndarray) -> Codes:
         """The codes of some vectors. The centre itself has no direction, and needs none."""
@@ -54,33 +60,50 @@ class Quantizer:
         alignment = np.where(radius > 0, np.abs(rotated).sum(axis=1) / math.sqrt(self.bits), 1)
         return Codes(np.packbits(rotated > 0, axis=1), radius, alignment.astype(np.float32))
 
+    def query_terms(self, queries: np.ndarray) -> np.ndarray:
+        """A row for each query, which times a column of terms bounds a squared distance."""
+        offsets, radius = self._from_centre(queries)
+        return np.column_stack([offsets, radius, _least_square(radius), np.ones(len(queries))])
+
+    def exact_terms(self, vectors: np.ndarray) -> np.ndarray:
+        """Columns of terms from the vectors themselves, whose bounds are short only by rounding."""
+        return _terms(*self._from_centre(vectors), error=0)
+
+    def _from_centre(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        offsets = vectors - self.centre
+        return offsets, np.hypot.reduce(offsets, axis=1, initial=0)
+
 
 class Estimator:
-    """Compares rotated queries with some codes, without looking at the coded vectors."""
+    """Compares queries with some codes, without looking at the coded vectors."""
 
-    def __init__(self, codes: Codes) -> None:
+    def __init__(self, codes: Codes, quantizer: Quantizer) -> None:
         corners = np.unpackbits(codes.signs, axis=1).astype(np.float32) * 2 - 1
         bits = corners.shape[1]
-        self._corrected = corners.T / (codes.alignment * math.sqrt(bits))
+        self._corrected = corners @ quantizer.rotation.T / (codes.alignment * bits**0.5)[:, None]
         self._radius = codes.radius
         self.spread = np.sqrt((codes.alignment**-2 - 1).clip(0) / (bits - 1))
 
     def cosines(self, directions: np.ndarray) -> np.ndarray:
-        """One row of estimates for each query. Their standard errors are at most ``spread``."""
-        return directions @ self._corrected
+        """A row of estimates for each unit vector. Their standard errors are at most ``spread``."""
+        return directions @ self._corrected.T
 
-    def least_squared_distances(
-        self, directions: np.ndarray, radius: np.ndarray, margin: float
-    ) -> np.ndarray:
-        """Lower bounds that hold unless an estimate is ``margin`` standard errors too low."""
+    def terms(self, margin: float) -> np.ndarray:
+        """Columns whose bounds hold unless an estimate is ``margin`` standard errors too low."""
         if math.isinf(margin):
-            return np.zeros((len(directions), len(self._radius)))
-        highest = self.cosines(directions) + (margin * self.spread + _COSINE_ROUNDING)
-        bounds = highest * (-2 * self._radius)
-        bounds += radius[:, None] * (1 - _SQUARE_ROUNDING)
-        bounds *= radius[:, None]
-        bounds += self._radius**2 * (1 - _SQUARE_ROUNDING)
-        return bounds
+            return np.zeros_like(self.terms(0))
+        offsets = self._corrected * self._radius[:, None]
+        return _terms(offsets, self._radius, margin * self.spread + _COSINE_ROUNDING)
+
+
+def _terms(offsets: np.ndarray, radius: np.ndarray, error: np.ndarray | float) -> np.ndarray:
+    """The law of cosines as a sum of products, for a cosine that may be too low by ``error``."""
+    ones = np.ones(len(radius))
+    return np.vstack([-2 * offsets.T, -2 * radius * error, ones, _least_square(radius)])
+
+
+def _least_square(radius: np.ndarray) -> np.ndarray:
+    return radius**2 * (1 - _SQUARE_ROUNDING)
 
 
 @lru_cache(maxsize=4)

@@ -4,6 +4,9 @@ The queries are cut into blocks and the index into shards, and Spark brings each
 shard. A task holds one block and lets the shard stream past it. The codes bound every distance
 from below, and only a vector whose bound is within a query's k-th distance so far is measured.
 Just k neighbours of a query leave a task, so no pairs are shuffled and no query is broadcast.
+
+Codes cannot tell near copies apart, so a query among them has all of them as candidates. Those are
+measured together by a matrix product, and only the ones that may win are added up in a fixed order.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -34,7 +37,9 @@ CENTRE_SAMPLE = 256
 BLOCK_COMPONENTS = 1 << 22
 
 _QUERIES_AT_ONCE = 1 << 10
-_COMPONENTS_AT_ONCE = 1 << 20
+_COMPONENTS_AT_ONCE = 1 << 16
+# For a query with this share of a chunk as candidates, a product with all of it is cheaper.
+_CROWDED_SHARE = 1 / 64
 _TILE = ["tile", "dimension"]
 _FOUND = "query_id long, query_hash long, vec_id long, score double"
 _NO_ID = np.iinfo(np.int64).max
@@ -129,7 +134,7 @@ def find_neighbours(
     if k < 1 or margin < 0:
         raise ValueError("k must be at least 1, and margin at least 0")
     queries = materialize(_usable(queries, id_col, vector_col).distinct())
-    held = F.greatest("dimension", F.lit(index.codebook.min_bits // 4), F.lit(k))
+    held = F.greatest("dimension", F.lit(k))
     blocks = max(math.ceil((queries.agg(F.sum(held)).first()[0] or 0) / BLOCK_COMPONENTS), 1)
     shards = math.ceil(shuffle_partitions(queries.sparkSession) / blocks)
 
@@ -218,8 +223,8 @@ class BlockSearch:
     ) -> None:
         self._ids, self._hashes = (queries[name].to_numpy() for name in ("vec_id", "query_hash"))
         self._vectors = as_matrix(queries["vector"], np.float64)
-        self._directions, self._radius = quantizer.rotate(self._vectors)
-        self._k, self._margin = k, margin
+        self._terms = quantizer.query_terms(self._vectors)
+        self._quantizer, self._k, self._margin = quantizer, k, margin
         # A free place holds NaN, which sorts last and is below no bound.
         self._scores = np.full((len(queries), k), np.nan)
         self._nearest = np.full((len(queries), k), _NO_ID)
@@ -227,24 +232,33 @@ class BlockSearch:
 
     def scan(self, rows: pa.RecordBatch) -> None:
         """Let some rows of the index compete for every query's places."""
+        rows = rows.filter(_may_win_a_tie(rows, self._k))
         signs = np.frombuffer(b"".join(rows["signs"].to_pylist()), np.uint8).reshape(len(rows), -1)
-        estimator = Estimator(Codes(signs, rows["radius"].to_numpy(), rows["alignment"].to_numpy()))
+        codes = Codes(signs, rows["radius"].to_numpy(), rows["alignment"].to_numpy())
+        estimated = Estimator(codes, self._quantizer).terms(self._margin)
         ids, vectors = rows["vec_id"].to_numpy(), as_matrix(rows["vector"], np.float64)
+        exact = cache(partial(self._quantizer.exact_terms, vectors))
         for start in range(0, len(self._ids), _QUERIES_AT_ONCE):
             # A query that has k exact copies is done, since later rows lose the tie.
             some = start + np.flatnonzero(self._scores[start : start + _QUERIES_AT_ONCE, -1] != 0)
-            bounds = estimator.least_squared_distances(
-                self._directions[some], self._radius[some], self._margin
-            )
+            bounds = self._terms[some] @ estimated
             pending = self._ids[some, None] != ids
             if len(rows) > 2 * self._k and np.isnan(self._scores[some, -1]).any():
                 # The most promising rows go first, to set a distance for the others to beat.
                 first = np.zeros_like(pending)
                 best = np.argpartition(bounds, 2 * self._k, axis=1)[:, : 2 * self._k]
                 np.put_along_axis(first, best, True, axis=1)
+                self.measured += np.count_nonzero(pending & first)
                 self._rerank(some, pending & first, ids, vectors)
                 pending &= ~first
-            self._rerank(some, pending & ~(bounds > self._scores[some, -1:] ** 2), ids, vectors)
+            pending &= self._within_reach(some, bounds)
+            candidates = np.count_nonzero(pending, axis=1)
+            self.measured += candidates.sum()
+            crowded = np.flatnonzero(candidates > _CROWDED_SHARE * len(rows))
+            if len(crowded):
+                queries = some[crowded]
+                pending[crowded] &= self._within_reach(queries, self._terms[queries] @ exact())
+            self._rerank(some, pending, ids, vectors)
 
     def found(self) -> pa.RecordBatch:
         """One row for each place that has been taken."""
@@ -254,18 +268,22 @@ class BlockSearch:
             {"query_id": self._ids[query], "query_hash": self._hashes[query], **neighbours}
         )
 
+    def _within_reach(self, queries: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        return ~(bounds > self._scores[queries, -1:] ** 2)
+
     def _rerank(
         self, queries: np.ndarray, chosen: np.ndarray, ids: np.ndarray, vectors: np.ndarray
     ) -> None:
         """Measure the chosen pairs of a query and a row, and keep each query's best."""
-        query, row = np.nonzero(chosen)
+        query, row = np.divmod(np.flatnonzero(chosen), len(ids))
         query, scores = queries[query], np.empty(len(row))
         step = math.ceil(_COMPONENTS_AT_ONCE / vectors.shape[1])
         for pairs in (slice(start, start + step) for start in range(0, len(row), step)):
             squares = np.square(self._vectors[query[pairs]] - vectors[row[pairs]])
             # Added from left to right, so that equal vectors tie exactly on every machine.
             scores[pairs] = np.sqrt(np.cumsum(squares, axis=1)[:, -1])
-        self.measured += len(row)
+        contends = ~(scores > self._scores[query, -1])
+        query, row, scores = query[contends], row[contends], scores[contends]
 
         touched = np.unique(query)
         owner = np.concatenate([np.repeat(touched, self._k), query])
@@ -274,3 +292,15 @@ class BlockSearch:
         order = np.lexsort((nearest, scores, owner))
         best = order[run_starts(owner[order])[:, None] + np.arange(self._k)]
         self._scores[touched], self._nearest[touched] = scores[best], nearest[best]
+
+
+def _may_win_a_tie(rows: pa.RecordBatch, k: int) -> np.ndarray:
+    """Of equal vectors, only the least k ids beside a query's own can be among its nearest."""
+    vectors, ids = as_matrix(rows["vector"], np.float64), rows["vec_id"].to_numpy()
+    order = np.lexsort((ids, rows["alignment"].to_numpy(), rows["radius"].to_numpy()))
+    vectors, ids = vectors[order], ids[order]
+    begins = np.r_[True, (vectors[1:] != vectors[:-1]).any(axis=1)]
+    id_number = np.cumsum(begins | np.r_[True, ids[1:] != ids[:-1]])
+    may_win = np.empty(len(rows), bool)
+    may_win[order] = id_number - np.maximum.accumulate(id_number * begins) <= k
+    return may_win
