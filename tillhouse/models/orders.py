@@ -7,7 +7,7 @@ from datetime import date
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -64,13 +64,15 @@ def _predict(
 
     The means are a table with a row for every trait, however many there are, and the learner has
     one weight for each kind of trait. An example's own outcome is left out of its means.
+    Adds the ``linear`` term of the model. It is computed from the weights, since Spark cannot send
+    a fitted regression to its tasks from a session that has ever used an ``Observation``.
     """
     sums = F.sum("weight").alias("orders"), F.sum(F.col("weight") * F.col("label")).alias("total")
     seen = examples.withColumn("trait", F.explode("traits")).groupBy("trait").agg(*sums)
     seen = materialize(seen)
+    kinds = [f"effect_{kind}" for kind in range(len(_LABELS) + 1)]
 
     def with_features(rows: DataFrame, own_orders: int, own_total: Column) -> DataFrame:
-        kinds = [f"effect_{kind}" for kind in range(len(_LABELS) + 1)]
         total = F.col("total") - own_total + _PRIOR_ORDERS * mean
         effect = link(total / (F.col("orders") - own_orders + _PRIOR_ORDERS)) - link(F.lit(mean))
         for kind, name in enumerate(kinds):
@@ -80,7 +82,10 @@ def _predict(
         return materialize(rows).withColumn("features", array_to_vector(F.array(*kinds)))
 
     model = learner.fit(with_features(examples, 1, F.col("label")))
-    return model.transform(with_features(scored, 0, F.lit(0.0)))
+    weights = model.coefficients.toArray().tolist()
+    terms = (F.col(name) * weight for name, weight in zip(kinds, weights))
+    linear = sum(terms, F.lit(model.intercept))
+    return with_features(scored, 0, F.lit(0.0)).withColumn("linear", linear)
 
 
 def cancellation_risk(invoices: DataFrame, cutoff: date) -> DataFrame:
@@ -98,7 +103,7 @@ def cancellation_risk(invoices: DataFrame, cutoff: date) -> DataFrame:
             weightCol="weight", regParam=1 / closed, standardization=False, maxIter=40, tol=1e-4
         )
         scored = _predict(learner, examples, scored, cancelled / closed, _logit)
-        probability = vector_to_array(F.col("probability"))[1]
+        probability = 1 / (1 + F.exp(-F.col("linear")))
     else:
         probability = F.lit((cancelled + 1) / (closed + 2))
     return scored.select(INVOICE, "outcome", probability).toDF(INVOICE, "cancelled", "probability")
@@ -121,7 +126,7 @@ def delivery_days(invoices: DataFrame, cutoff: date) -> DataFrame:
             solver="normal",
         )
         scored = _predict(learner, examples, scored, total_days / delivered)
-        estimate = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(float(MAX_DELIVERY_DAYS)))
+        estimate = F.least(F.greatest("linear", F.lit(0.0)), F.lit(float(MAX_DELIVERY_DAYS)))
     else:
         estimate = F.lit(total_days / delivered if delivered else 0.0)
     estimates = scored.select(INVOICE, "outcome", estimate)
