@@ -9,6 +9,7 @@ from tillhouse.functions.text import fold_text, is_filled
 from tillhouse.operators.frames import union_feeds
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.near_match import one_edit_apart
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.storage import materialize, scratch_tables
 
 # A name is a variant of another only if that one is on at least this many times as many lines.
@@ -41,7 +42,9 @@ def consolidate_names(details: DataFrame) -> DataFrame:
             F.min(F.struct(-F.col("lines"), "producto"))["producto"].alias("spelling"),
         )
     )
-    candidates = union_feeds(_lengthened(names), _misspelt(names))
+    # Names are stored in few files, but each becomes a row per word and per character.
+    spread = names.repartition(shuffle_partitions(names.sparkSession), "name")
+    candidates = union_feeds(_lengthened(spread), _misspelt(spread))
     best = F.max(F.struct(F.length("parent"), "parent_lines", "parent", "match"))
     parents = candidates.groupBy("name").agg(
         best["parent"].alias("parent"), best["match"].alias("match")
@@ -75,18 +78,24 @@ def _as_parents(names: DataFrame) -> DataFrame:
 
 
 def _lengthened(names: DataFrame) -> DataFrame:
-    """Each name offers its leading words, however many; a stem joins by its hash."""
+    """Each name offers its leading words, however many; a stem joins by its hash.
+
+    Stems carry only the hash of their name, or a name would cost the square of its length. They
+    are stored, since Spark takes exploded rows to be as few as their source and may broadcast them.
+    """
+    names = names.withColumn("id", F.xxhash64("name"))
     words = F.size(F.split("name", " "))
     first_words = F.expr("substring_index(name, ' ', words)")
-    stems = (
+    stems = materialize(
         names.where(words > _MIN_STEM_WORDS)
         .withColumn("words", F.explode(F.sequence(F.lit(_MIN_STEM_WORDS), words - 1)))
-        .select("name", "lines", F.xxhash64(first_words).alias("stem"))
+        .select("id", F.xxhash64(first_words).alias("stem"))
     )
     parents = _as_parents(names).withColumn("stem", F.xxhash64("parent"))
     return (
         join_lookup(stems, parents, "stem")
-        .where(F.col("name").startswith(F.col("parent")))
+        .join(names.hint("merge"), "id")
+        .where(F.col("name").startswith(F.concat("parent", F.lit(" "))))
         .where((F.size(_model_codes("parent")) > 0) | (F.size(_model_codes("name")) == 0))
         .where((F.col("parent_lines") >= F.col("lines") * _COMMONER_RATIO) | (F.col("lines") == 1))
         .select("name", "parent", "parent_lines", F.lit("lengthened").alias("match"))
