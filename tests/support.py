@@ -126,6 +126,18 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def shuffled_rows(df: DataFrame) -> int:
+    """Run a query of a session without adaptive execution, and count the rows that it shuffles."""
+
+    def count(node) -> int:
+        children, written = node.children(), node.metrics().get("shuffleRecordsWritten")
+        own = written.get().value() if node.nodeName() == "Exchange" else 0
+        return own + sum(count(children.apply(index)) for index in range(children.size()))
+
+    df.collect()
+    return count(df._jdf.queryExecution().executedPlan())
+
+
 def files_under(folder: Path) -> dict[Path, int]:
     """Every file below a folder, with the time at which it was written."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from hashlib import sha256
 from itertools import pairwise
 from pathlib import Path
 
@@ -17,6 +18,7 @@ from tests.support import (
     frame,
     plan_of,
     rows_of,
+    shuffled_rows,
     write_feeds,
 )
 from tillhouse.feeds import Feeds
@@ -24,6 +26,7 @@ from tillhouse.incremental.arrivals import Arrivals
 from tillhouse.plain_sql import expand
 from tillhouse.plans.gold import fact_rows
 from tillhouse.publishing.star import APPENDED, KEYS, REPLACED, UNCHANGED, Star
+from tillhouse.session import session_like
 from tillhouse.sources import committed_table
 from tillhouse.sources.committed_table import CommittedTable
 from tillhouse.sources.storage import materialize
@@ -214,3 +217,18 @@ def test_consolidation_clusters_by_date_and_changes_no_row(spread_spark, tmp_pat
     assert all(file == sorted(file) for file in files) and max(map(len, files)) < 100
     assert all(one[-1] <= other[0] for one, other in pairwise(files))
     assert stored.load(feeds.purchases, feeds.details) == UNCHANGED
+
+
+def test_lines_of_common_products_are_not_shuffled_to_meet_them(spark, tmp_path):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "8k"}
+    session = session_like(spark, settings)
+    # Made up: more one-off names than can be broadcast, beside two that nearly all lines have.
+    names = [sha256(str(n).encode()).hexdigest() for n in range(400)] + ["Pan", None] * 4000
+    lines = [line(f"F{n % 9}", 1, name) | {"detalle_id": str(n)} for n, name in enumerate(names)]
+    lines += [line("NO PURCHASE", 1, "Sal"), line(None, 1, "Sal")]
+    feeds = land(session, tmp_path, 0, [purchase(f"F{n}", 1) for n in range(9)], lines)
+    stored = Star(session, f"{tmp_path}/star")
+    stored.load(feeds.purchases, feeds.details)
+    assert_equals_a_rebuild(stored, feeds)
+    assert stored.dimension("product").read().count() == 402
+    assert shuffled_rows(stored.read()) < len(lines) / 4

@@ -18,6 +18,8 @@ from tillhouse.functions.dates import local_time
 from tillhouse.functions.names import column_named
 from tillhouse.operators.frames import project_contract, union_feeds
 from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.sieves import sieve
+from tillhouse.session import is_small
 from tillhouse.sources.storage import Store
 
 _ARRIVAL = "received_at"
@@ -67,7 +69,9 @@ class Arrivals:
         """
         keys = store(other.rows.where(_is_after(other.since)).select(key).distinct())
         rows = self.rows.withColumn(flag, _is_after(self.since)).drop(_ARRIVAL)
-        partners = join_lookup(rows.where(~F.col(flag)), keys, key, "left_semi")
+        old = rows.where(~F.col(flag))
+        near = old if is_small(keys) else sieve(old, keys, key)
+        partners = join_lookup(near, keys, key, "left_semi")
         return store(union_feeds(rows.where(flag), partners))
 
 

@@ -8,7 +8,7 @@ each into pieces by a salt, and copy the key's rows on the other side to every p
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +18,7 @@ from tillhouse.functions.labels import look_up
 from tillhouse.functions.names import column_named
 from tillhouse.operators.frequent import frequent_values
 from tillhouse.session import broadcast_limit, estimated_bytes, is_small, shuffle_partitions
+from tillhouse.sources.storage import Store
 
 # Keys with this share of a table are salted, so there are at most about a hundred of them.
 # Lighter skew is left to adaptive execution, which can split what this module shuffles.
@@ -29,6 +30,9 @@ _PIECES_PER_PARTITION = 8
 # Hot keys are looked for in about this many bytes of keys, but in no less than this share of them.
 _SAMPLE_BYTES = 2**18
 _MIN_SAMPLE_SHARE = 0.01
+# Of a long-tailed lookup, at most so many keys of so many bytes each are broadcast. They are the
+# commonest in this share of the rows.
+_COMMON_KEYS, _COMMON_KEY_BYTES, _COMMON_SAMPLE_SHARE = 30_000, 512, 0.05
 
 
 def join_lookup(
@@ -47,6 +51,33 @@ def join_lookup(
     return _salted_join(rows, lookup, keys, how, hot_keys(rows, keys), {})
 
 
+def join_long_tailed(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str,
+    store: Store,
+    first: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
+    """``join_lookup`` for a large lookup of which a few keys serve most rows, as with products.
+
+    The common keys are broadcast, and only the rows of the others are shuffled. A sample decides
+    which way a row takes, never what it is joined to. ``rows`` are scanned several times, so give a
+    costly row-by-row step that should precede the join as ``first``.
+    """
+    if is_small(lookup) or is_small(rows):
+        return join_lookup(first(rows), lookup, key, how)
+    sample = rows.select(column_named(key)).sample(_COMMON_SAMPLE_SHARE, seed=0)
+    uses = sample.groupBy(column_named(key)).agg(F.count("*").alias("_uses"))
+    size = F.sum(F.octet_length(F.to_json(F.struct("*")))).alias("_bytes")
+    short = lookup.groupBy(column_named(key)).agg(size).where(F.col("_bytes") <= _COMMON_KEY_BYTES)
+    ranked = uses.join(short.hint("merge"), key).orderBy(F.desc("_uses"))
+    keys = F.broadcast(store(ranked.limit(_COMMON_KEYS).select(column_named(key))))
+    common, rare = (first(rows.join(keys, key, side)) for side in ("left_semi", "left_anti"))
+    common = common.join(F.broadcast(lookup.join(keys, key, "left_semi")), key, how)
+    return common.unionByName(join_lookup(rare, lookup, key, how))
+
+
 def join_header_lines(headers: DataFrame, lines: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Inner join in which either side may have hot keys. The key comes first, and only once.
 

@@ -28,8 +28,10 @@ from tillhouse.functions.dates import require_date
 from tillhouse.functions.numbers import sum_money, sum_or_zero, to_money
 from tillhouse.incremental.arrivals import Arrivals
 from tillhouse.operators.frames import stack_columns, union_feeds
-from tillhouse.operators.joins import join_header_lines, join_lookup
+from tillhouse.operators.joins import join_header_lines, join_long_tailed, join_lookup
 from tillhouse.operators.ordered import OrderedGroups
+from tillhouse.operators.sieves import without_keys
+from tillhouse.plans.gold import invoice_presence
 from tillhouse.plans.silver import with_ages
 from tillhouse.schema import (
     AGE_COLUMNS,
@@ -41,7 +43,14 @@ from tillhouse.schema import (
 )
 from tillhouse.session import run_together
 from tillhouse.sources.committed_table import CommittedTable
-from tillhouse.sources.storage import Store, list_names, read_table, rename_file, scratch_tables
+from tillhouse.sources.storage import (
+    Store,
+    list_names,
+    materialize,
+    read_table,
+    rename_file,
+    scratch_tables,
+)
 
 log = logging.getLogger(__name__)
 
@@ -96,11 +105,11 @@ class Dimension:
             (keyed(new) if keyed else self._numbered(new, loads)).write.parquet(hidden)
             rename_file(self.spark, hidden, f"load={loads}")
 
-    def to_keys(self, rows: DataFrame) -> DataFrame:
+    def to_keys(self, rows: DataFrame, join: Callable[..., DataFrame] = join_lookup) -> DataFrame:
         """Put the key in place of the columns; null for a combination that the dimension lacks."""
         keys = self._with_member(self.read()).select(_MEMBER, self.key)
         rows = self._with_member(rows).drop(*self.columns)
-        return join_lookup(rows, keys, _MEMBER, "left").drop(_MEMBER)
+        return join(rows, keys, _MEMBER, "left").drop(_MEMBER)
 
     def _with_member(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_MEMBER, F.struct(*self.columns))
@@ -203,11 +212,18 @@ class Star:
 
     def read(self, as_of: date | str = DEFAULT_AS_OF) -> DataFrame:
         """The stored fact joined to its dimensions: the flat fact on ``as_of``, and the keys."""
+
+        def members(name: str) -> DataFrame:
+            return self.dimension(name).read().select(f"{name}_key", *DIMENSIONS[name])
+
+        def joined(name: str, rows: DataFrame) -> DataFrame:
+            return join_lookup(rows, members(name), f"{name}_key")
+
+        # The largest comes first, while rows are narrow and hot keys can be sampled from a scan.
+        products, customers = members("product"), partial(joined, "customer")
         rows = self.fact()
-        # The largest comes first, while hot keys can still be sampled from a plain scan.
-        for dimension in map(self.dimension, ("customer", "product", "seller", "date")):
-            members = dimension.read().select(dimension.key, *dimension.columns)
-            rows = join_lookup(rows, members, dimension.key)
+        rows = join_long_tailed(rows, products, "product_key", "inner", materialize, customers)
+        rows = joined("date", joined("seller", rows))
         return with_ages(rows, as_of).select(*FACT_COLUMNS, *KEYS)
 
     def totals(
@@ -245,24 +261,26 @@ class Star:
     def _new_pairs(self, headers: DataFrame, lines: DataFrame, store: Store) -> DataFrame:
         """The fact rows that have a new purchase or a new line, for which the dimensions grow.
 
-        Purchases get their three keys before they meet their lines. So the lines are shuffled only
-        for the fact join, unless the products outgrow a broadcast, and no name travels with them.
+        Both sides get their keys before they meet, so no name travels through the fact join. That
+        is the only shuffle of a line, unless its product is rare or its invoice has no purchase.
         """
         day, customer, product, seller = map(self.dimension, DIMENSIONS)
-        invoices = lines.select(INVOICE).distinct()
-        headers = store(join_lookup(headers, invoices, INVOICE, "left_semi"))
+        headers, lines = (side.dropna(subset=[INVOICE]) for side in (headers, lines))
+        is_lone = F.least("purchase_rows", "line_rows") == 0
+        lone = store(invoice_presence(headers, lines).where(is_lone).select(INVOICE))
+        headers = store(without_keys(headers, lone, INVOICE))
         run_together(
             self.spark,
             partial(day.extend, headers, store, _calendar),
             partial(customer.extend, headers, store),
             partial(seller.extend, headers, store),
+            partial(product.extend, without_keys(lines, lone, INVOICE), store),
         )
-        headers = seller.to_keys(customer.to_keys(headers)).withColumn(day.key, _date_key())
-        pairs = join_header_lines(store(headers.drop(*day.columns)), lines, INVOICE)
+        headers = customer.to_keys(seller.to_keys(headers)).withColumn(day.key, _date_key())
+        lines = product.to_keys(lines, partial(join_long_tailed, store=store))
+        pairs = join_header_lines(store(headers.drop(*day.columns)), store(lines), INVOICE)
         pairs = pairs.where(F.col(_NEW_HEADER) | F.col(_NEW_LINE))
-        pairs = store(pairs.drop(_NEW_HEADER, _NEW_LINE))
-        product.extend(pairs, store)
-        fact = product.to_keys(pairs)
+        fact = store(pairs.drop(_NEW_HEADER, _NEW_LINE))
         return fact.select(*(name for name in FACT_COLUMNS if name in fact.columns), *KEYS)
 
 
