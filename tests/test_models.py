@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
@@ -15,6 +15,7 @@ from tillhouse.feeds import Feeds
 from tillhouse.matching import jobs as matching
 from tillhouse.models import forecast, jobs, orders, recommendations, segments
 from tillhouse.plain_sql import expand
+from tillhouse.session import session_like
 
 CUTOFF = jobs.DEFAULT_CUTOFF
 
@@ -236,3 +237,17 @@ def test_product_names_are_consolidated_without_merging_products(spark, spread_s
     for session in (spark, spread_spark):
         mapping = rows_of(matching.product_name_consolidation(session, data_dir))
         assert {row[0]: row[1:] for row in mapping} == expected
+
+
+def test_long_new_names_are_classified_without_a_large_broadcast(spark, tmp_path):
+    known = {"Tetera Sol": "Hogar", "Gorra Sol": "Moda", "Gorra Luna": "Moda"}
+    lines = [
+        {"producto": name, "categoria": category, "received_at": datetime(2024, 5, 1)}
+        for name, category in known.items()
+    ]
+    # Made up: names with a whole description pasted in.
+    new = [f"Tetera {number} " + "con tapa " * 900 + "roja" for number in range(12)]
+    lines += [{"producto": name} for name in new]
+    session = session_like(spark, {"spark.sql.maxBroadcastTableSize": "100m"})
+    found = jobs.new_product_categories(session, write_feeds(tmp_path, {"purchase_details": lines}))
+    assert Counter(rows_of(found)) == Counter((name, None, "Hogar") for name in new)

@@ -16,12 +16,15 @@ _PRIOR_WEIGHT = 0.5
 
 
 def _words(products: DataFrame) -> DataFrame:
-    """One row per word of ``producto``. Names lead with the thing, so early words weigh more."""
+    """One row per word in place of ``producto``, which would cost the square of its length.
+
+    Names lead with the thing, so early words weigh more.
+    """
     words = F.regexp_extract_all(F.lower("producto"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
     return (
         products.select("*", F.posexplode(words).alias("place", "word"))
         .withColumn("emphasis", 1 / F.pow(F.col("place") + 1, 2))
-        .drop("place")
+        .drop("producto", "place")
     )
 
 
@@ -44,30 +47,33 @@ def predict_categories(details: DataFrame, cutoff: date) -> DataFrame:
     stated = named.groupBy("producto", category, is_known).count()
     count = F.col("count")
     products = materialize(
-        stated.groupBy("producto").agg(
+        stated.groupBy("producto")
+        .agg(
             F.bool_or("is_known").alias("is_known"),
             _category_with_most(F.when(F.col("is_known"), count)).alias("categoria"),
             _category_with_most(count).alias("stated_categoria"),
         )
+        .withColumn("id", F.monotonically_increasing_id())
     )
     examples = products.dropna(subset=["categoria"]).select("producto", "categoria")
-    new = products.where(~F.col("is_known")).select("producto", "stated_categoria")
+    new = products.where(~F.col("is_known")).select("id", "producto", "stated_categoria")
 
     evidence = F.sum("weight").over(Window.partitionBy("word"))
     vote = F.pow(F.col("weight") / (evidence + _PRIOR_WEIGHT), 2)
-    votes = (
+    # Both sides are stored, since Spark takes exploded rows to be as few as their source.
+    votes = materialize(
         _words(examples)
         .groupBy("word", "categoria")
         .agg(F.sum("emphasis").alias("weight"))
         .select("word", "categoria", vote.alias("vote"))
     )
-    cast = join_lookup(_words(new.select("producto")), votes, "word")
+    cast = join_lookup(materialize(_words(new.select("id", "producto"))), votes, "word")
     elected = (
-        cast.groupBy("producto", "categoria")
+        cast.groupBy("id", "categoria")
         .agg(F.sum((F.col("vote") * F.col("emphasis")).cast("decimal(18,12)")).alias("score"))
-        .groupBy("producto")
+        .groupBy("id")
         .agg(_category_with_most(F.col("score")).alias("elected"))
     )
     commonest = examples.groupBy("categoria").count().agg(_category_with_most(count)).first()[0]
     predicted = F.coalesce("elected", F.lit(commonest).cast("string")).alias("predicted_categoria")
-    return new.join(elected, "producto", "left").select("producto", "stated_categoria", predicted)
+    return new.join(elected, "id", "left").select("producto", "stated_categoria", predicted)
