@@ -9,16 +9,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward_feeds import awkward_tables
-from tests.support import assert_matches_sql, crash, files_under, rows_of, write_feeds
+from tests.support import (
+    assert_matches_sql,
+    crash,
+    files_under,
+    rows_of,
+    shuffled_rows,
+    write_feeds,
+)
 from tillhouse.feeds import Feeds
 from tillhouse.incremental import file_ingest, jobs
 from tillhouse.incremental.backfill import MONTH, MonthlyFact
 from tillhouse.incremental.deliveries import Deliveries
 from tillhouse.incremental.file_ingest import DetailLoader
 from tillhouse.incremental.merge import FactStore
+from tillhouse.operators.skipping import key_filter
 from tillhouse.plain_sql import statement
 from tillhouse.quality import jobs as quality
 from tillhouse.schema import LOAD_TIME
+from tillhouse.session import session_like
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.landing import DETAIL_FILES
 from tillhouse.sources.storage import materialize, read_table
@@ -219,3 +228,17 @@ def test_a_file_that_lands_during_a_run_waits_for_the_next(spark, tmp_path):
     running, _ = land(1), land(2)
     assert rows_of(running.new.details.select("factura")) == [("1",)]
     assert rows_of(running.so_far("purchase_details").details.select("factura")) == [("0",), ("1",)]
+
+
+def test_many_changed_keys_leave_the_other_rows_unshuffled(spread_spark, tmp_path):
+    session = session_like(spread_spark, {"spark.sql.adaptive.enabled": "false"})
+    rows = session.range(20_000).selectExpr("CAST(id % 5000 AS STRING) AS key", "id")
+    changed = rows.where("id < 5000 AND id % 50 = 0").withColumn("id", F.lit(-1).cast("long"))
+    near = key_filter(changed, "key", materialize)(rows)
+    assert near.where("id % 50 = 0").count() == 400 and near.count() < 500
+
+    table = KeyedTable(session, str(tmp_path), "key")
+    table.replace(rows)
+    table.patch(changed)
+    assert rows_of(table.read()) == rows_of(rows.where("id % 50 != 0").union(changed))
+    assert shuffled_rows(table.read()) < 2000

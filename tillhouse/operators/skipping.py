@@ -9,6 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.sieves import sieve
 from tillhouse.session import is_small
 from tillhouse.sources.storage import Store
 
@@ -25,15 +26,16 @@ def clustered(rows: DataFrame, key: str, *tie_breakers: str) -> DataFrame:
 def key_filter(wanted: DataFrame, key: str, store: Store) -> Callable[[DataFrame], DataFrame]:
     """A step that passes all rows with a ``key`` of ``wanted``, and drops most others unshuffled.
 
-    Parquet skips the files, row groups and pages outside the keys' ranges. If the keys are few
-    enough to broadcast, they also sieve what is left.
+    Parquet skips the files, row groups and pages outside the keys' ranges. What is left is sieved
+    by the keys themselves if they are few enough to broadcast, and else by a Bloom filter of them.
     """
     keys = store(wanted.select(key).dropna().distinct())
     in_ranges = _ranges(keys, key)
 
     def apply(rows: DataFrame) -> DataFrame:
         near = rows.where(in_ranges)
-        return near.join(keys, key, "left_semi").select(*rows.columns) if is_small(keys) else near
+        near = near.join(keys, key, "left_semi") if is_small(keys) else sieve(near, keys, key)
+        return near.select(*rows.columns)
 
     return apply
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import union_feeds
 from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.sieves import without_keys
 from tillhouse.operators.skipping import clustered, key_filter
 from tillhouse.session import is_small
 from tillhouse.sources.storage import Store, create_marker, list_names
@@ -101,7 +102,7 @@ class KeyedTable:
         if not count:
             return snapshot
         patched_keys = patches.select(self.key).distinct()
-        untouched = join_lookup(snapshot, patched_keys, self.key, "left_anti")
+        untouched = without_keys(snapshot, patched_keys, self.key)
         if count > 1:
             newest = patches.groupBy(self.key).agg(F.max(_VERSION).alias("_newest"))
             is_newest = F.col(_VERSION) == F.col("_newest")
