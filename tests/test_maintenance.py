@@ -147,6 +147,23 @@ def test_copies_of_one_row_are_cut_into_ranges_too(spark, tmp_path):
     assert Counter(row[:2] for row in table.read().collect()) == Counter(rows)
 
 
+def test_a_task_compacts_one_file_of_one_month(spark, tmp_path, monkeypatch):
+    def watched(table, months, rows, rewrite=MonthlyTable.rewrite, **options):
+        tasks.extend(rows.groupBy(F.spark_partition_id().alias("task"), MONTH).count().collect())
+        rewrite(table, months, rows, **options)
+
+    sizes = {**dict.fromkeys(range(1, 12), 20), 12: 90}
+    rows = [(f"F{n}", datetime(2024, month, 1)) for month in sizes for n in range(sizes[month])]
+    table, tasks = MonthlyTable(spark, str(tmp_path)), []
+    table.create(frame(spark, rows, "factura string, received_at timestamp_ntz"))
+    monkeypatch.setattr(MonthlyTable, "rewrite", watched)
+    compaction.compact(table, F.col("factura"), FILE_ROWS)
+    assert len({row.task for row in tasks}) == len(tasks) == 15
+    assert max(row["count"] for row in tasks) <= FILE_ROWS
+    assert_compact(tmp_path, FILE_ROWS)
+    assert Counter(row[:2] for row in table.read().collect()) == Counter(rows)
+
+
 @pytest.mark.parametrize("step", [*REWRITE_CRASHES, "before the ledger", "while files move"])
 def test_a_broken_compaction_leaves_every_row_once(spark, tmp_path, monkeypatch, step):
     def move_once(*arguments, move=storage.move_files):

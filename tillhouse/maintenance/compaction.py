@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import require_date
+from tillhouse.functions.labels import look_up
 from tillhouse.maintenance.file_ranges import FileRanges
 from tillhouse.operators.frames import small_table, union_feeds
 from tillhouse.sources.monthly_table import MAX_STEP_ROWS, MONTH, MonthlyTable, in_steps
@@ -24,8 +25,6 @@ log = logging.getLogger(__name__)
 
 MAX_FILE_ROWS = 1_000_000
 
-# Only the last file of a task is not full, however unevenly the sampled ranges turn out.
-_FILES_PER_TASK = 4
 _REPORT = (
     f"{MONTH} string, compacted boolean, "
     "files_before long, bytes_before long, files_after long, bytes_after long"
@@ -90,17 +89,20 @@ def _months(files: DataFrame, max_file_rows: int) -> dict[str, Row]:
 def _in_ranges(
     rows: DataFrame, key: Column, sizes: Mapping[str, int], max_file_rows: int
 ) -> DataFrame:
-    """Partitions that each hold whole small months, or one range of a large month's keys.
+    """Partitions of about one file each: one small month, or one range of a large month's keys.
 
-    Where a row lay breaks the ties, so that a hot key is cut even if its rows are all alike.
+    Only the last file of a task is not full, so the files are on average half full however unevenly
+    the sampled ranges turn out. Where a row lay breaks the ties, so that a hot key is cut even if
+    its rows are all alike.
     """
-    task_rows = _FILES_PER_TASK * max_file_rows
-    tasks = {month: math.ceil(size / task_rows) for month, size in sizes.items()}
+    tasks = {month: math.ceil(size / max_file_rows) for month, size in sizes.items()}
     parts = [
         rows.where(F.col(MONTH) == month).repartitionByRange(count, key, "_file", "_place")
         for month, count in tasks.items()
         if count > 1
     ]
     if small := [month for month, count in tasks.items() if count == 1]:
-        parts.append(rows.where(F.col(MONTH).isin(small)).repartition(len(small), MONTH))
+        # Numbered rather than hashed, which would give some tasks several months and others none.
+        task = look_up(F.col(MONTH), {month: number for number, month in enumerate(small)})
+        parts.append(rows.where(F.col(MONTH).isin(small)).repartitionById(len(small), task))
     return union_feeds(*parts)
