@@ -221,6 +221,15 @@ def move_files(spark: SparkSession, pattern: str, folder: str) -> None:
             raise OSError(f"cannot move {source.toString()} to {folder}")
 
 
+def move_file(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file within its file system, and create the folders that lead to its new place."""
+    file_system, location = _locate(spark, path)
+    target = spark._jvm.org.apache.hadoop.fs.Path(new_path)
+    file_system.mkdirs(target.getParent())
+    if not file_system.rename(location, target):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
 def rename_file(spark: SparkSession, path: str, new_name: str) -> None:
     """Give a file or folder another name in the folder that holds it."""
     file_system, location = _locate(spark, path)
